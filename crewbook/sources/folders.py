@@ -1,0 +1,69 @@
+"""Small file operations on whichever file system Spark reads and writes."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or local disk. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = path.rstrip("/")
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._fs.exists(self._at(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """The sorted entries of a subfolder, without hidden ones; empty if it doesn't exist."""
+        if not self.exists(name):
+            return []
+        entries = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
+        return sorted(entry for entry in entries if not entry.startswith((".", "_")))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._fs.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. Fails if the name is taken."""
+        draft = self._at(f".draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(name) or not self._fs.rename(draft, self._at(name)):
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+
+class OwnSubfolders(Folder):
+    """A folder that hands out new subfolder names, and can remove those and no others."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._handed_out: set[str] = set()
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has used before."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._handed_out.add(name)
+        return name
+
+    def discard_all_but(self, needed: set[str]) -> None:
+        """Remove the subfolders that this object named and that aren't `needed` any more."""
+        for name in self._handed_out - needed:
+            self._fs.delete(self._at(name), True)
+        self._handed_out &= needed
