@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain cast would also accept `8d`, `8f`, `nan` and hexadecimal.
-_DECIMAL = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+_NOT_DECIMAL = "[^0-9. eE+-]"
 _INTEGER = r"^[+-]?[0-9]++\z"
 
 
@@ -20,7 +20,7 @@ def finite(number: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """Read a finite decimal number, which may be padded with spaces."""
-    return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+    return finite(F.when(~text.rlike(_NOT_DECIMAL), text.try_cast("double")))
 
 
 def to_integer(text: Column) -> Column:

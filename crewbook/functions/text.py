@@ -36,7 +36,7 @@ def is_blank(text: Column) -> Column:
 
 def first_token(text: Column) -> Column:
     """The first word between white space, or null if there is none."""
-    return F.get(F.regexp_extract_all(text, F.lit(f"[^{_WHITE_SPACE}]+"), 0), 0)
+    return F.regexp_substr(text, F.lit(f"[^{_WHITE_SPACE}]+"))
 
 
 def fold_text(text: Column) -> Column:

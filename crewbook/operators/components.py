@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewbook.operators.joins import join_lookup, left_enrich
-from crewbook.session import materialise, save_step
+from crewbook.sources.scratch import materialise, save_step
 
 
 def edges_by_shared_value(df: DataFrame, node: str, value: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewbook.operators.aggregates import sums
 from crewbook.operators.joins import exclude_flagged, join_lookup, keep_known_keys, mark_known_keys
-from crewbook.session import save_step
+from crewbook.sources.scratch import save_step
 
 
 class Hierarchy:
@@ -26,21 +26,19 @@ class Hierarchy:
             "parent IS NULL AS rooted",
             "parent AS lowest",
             "parent AS loop_id",
-            "true AS lowered",
+            "true AS changed",
         )
         # In the i-th state, `reach` of an unrooted node lies exactly 2 ** i steps above it.
         self._states = [save_step(start)]
-        before = None
+        reached = None
         while True:
             self._states.append(save_step(_double(self._states[-1])))
             self._looped = self._states[-1].where("NOT rooted")
-            nodes, reached, lowered = self._looped.selectExpr(
-                "count(*)", "count(DISTINCT reach)", "count_if(lowered)"
-            ).first()
-            # Once the set of reached nodes stops shrinking, it is exactly the nodes on loops.
-            if nodes == 0 or ((nodes, reached) == before and not lowered):
-                break
-            before = nodes, reached
+            if self._states[-1].where("changed").isEmpty():
+                # Once the set of reached nodes stops shrinking, it is exactly the nodes on loops.
+                before, reached = reached, self._looped.select("reach").distinct().count()
+                if reached in (0, before):
+                    break
         self._on_loops = self._looped.selectExpr("reach AS node")
         self.links = self._states[0].select("node", "parent")
 
@@ -99,6 +97,7 @@ def _double(state: DataFrame) -> DataFrame:
         "above.rooted",
         "least(lowest, above.lowest) AS lowest",
         "above.lowest AS loop_id",
-        "above.lowest < lowest AS lowered",
+        "above.rooted OR above.lowest < lowest AS changed",
     )
-    return climbed.unionByName(state.where("rooted"))
+    finished = state.where("rooted").withColumn("changed", F.lit(False))
+    return climbed.unionByName(finished)

@@ -23,16 +23,17 @@ from pyspark.sql import functions as F
 from crewbook.operators.aggregates import top_per_key
 from crewbook.operators.columns import quoted
 from crewbook.operators.joins import join_lookup
-from crewbook.session import materialise, shuffle_width
+from crewbook.session import shuffle_width
+from crewbook.sources.scratch import materialise
 
 # Cells per search that a question may start from.
-START_CELLS = 400
+START_CELLS = 200
 # A level is broadcast up to this many cells, of a few hundred bytes each, and shuffled beyond.
 BROADCAST_CELLS = 200_000
 
-_CELL_BITS = 2
-_SEARCH = ["pool", "target", "known"]
-_QUESTION = ["pool", "target", "vector"]
+# A cell is 2 ** _LEVEL_BITS times as wide as its children, and one of the top level spans 16,384.
+_LEVEL_BITS = 2
+_TOP_LEVEL = 7
 
 
 def feature_vector(features: Sequence[str]) -> Column:
@@ -43,8 +44,8 @@ def feature_vector(features: Sequence[str]) -> Column:
 class DonorIndex:
     """The donors of some target features, arranged for repeated searches.
 
-    `pool` names a non-null column; a receiver then sees only donors with its own value. Giving
-    `receivers` limits the index to the patterns of gaps that occur among them.
+    A receiver sees only donors that equal it in the non-null columns `within`. Giving `receivers`
+    limits the index to the patterns of gaps that occur among them.
     """
 
     def __init__(
@@ -55,7 +56,7 @@ class DonorIndex:
         key: str,
         k: int,
         *,
-        pool: str | None = None,
+        within: Sequence[str] = (),
         receivers: DataFrame | None = None,
         start_cells: int = START_CELLS,
         broadcast_cells: int = BROADCAST_CELLS,
@@ -63,27 +64,30 @@ class DonorIndex:
         self._features = list(features)
         self._targets = ", ".join(str(self._features.index(name)) for name in targets)
         self._k = k
-        self._pool = F.col(pool) if pool else F.lit(0)
+        self._within = list(within)
+        self._search = [*within, "target", "known"]
+        self._question = ["lot", *within, "target", "vector"]
         self._unit = math.lcm(*range(1, len(features) + 1))
         points = materialise(self._points(donors, key, self._searches(donors, receivers)))
         self._levels = self._grid(points, start_cells, broadcast_cells)
 
     def nearest(self, receivers: DataFrame) -> DataFrame:
-        """Up to k rows for each distinct `pool`, feature `vector` and `target` that it lacks.
+        """Up to k rows for each distinct `within`, feature `vector` and `target` that it lacks.
 
         They hold `donor_rank`, `donor_key`, `donor_value` and `distance`. A receiver that shares
         no feature with any donor has none.
         """
-        (_, coarsest), *finer = self._levels
-        questions = self._questions(receivers).repartition(shuffle_width(receivers), *_QUESTION)
-        found = self._prune(join_lookup(questions.withColumn("bound", F.lit(None)), coarsest, _SEARCH))
-        for _, cells in finer:
-            parents = found.selectExpr(*_QUESTION, "known", "bound", "cell AS parent")
-            found = self._prune(join_lookup(parents, cells, [*_SEARCH, "parent"]))
-        candidates = found.selectExpr(*_QUESTION, "near", "inline(donors)")
+        found = self._questions(receivers).repartition(shuffle_width(receivers), "lot")
+        found, keys = found.withColumn("bound", F.lit(None)), self._search
+        for cells in self._levels[:-1]:
+            found = self._prune(self._measure(join_lookup(found, cells, keys)))
+            keys = [*self._search, "parent"]
+        points = self._measure(join_lookup(found, self._levels[-1], keys))
+        leading = top_per_key(points, self._question, ["near", F.expr("donors[0]")], self._k, "place")
+        candidates = leading.selectExpr(*self._question, "near", "inline(donors)")
         order = ["near", "donor_key", "donor_value"]
-        return top_per_key(candidates, _QUESTION, order, self._k, "donor_rank").select(
-            "pool",
+        return top_per_key(candidates, self._question, order, self._k, "donor_rank").select(
+            *self._within,
             "vector",
             F.get(F.lit(self._features), "target").alias("target"),
             "donor_rank",
@@ -93,19 +97,18 @@ class DonorIndex:
         )
 
     def _each(self, template: str, separator: str = ", ") -> str:
-        return separator.join(template.format(i=i) for i in range(len(self._features)))
-
-    def _vectors(self, df: DataFrame, *others: Column) -> DataFrame:
-        vector = feature_vector(self._features)
-        return df.select(self._pool.alias("pool"), vector.alias("vector"), *others)
+        """SQL that repeats `template` with every feature's index in place of `#`."""
+        return separator.join(template.replace("#", str(i)) for i in range(len(self._features)))
 
     def _questions(self, receivers: DataFrame) -> DataFrame:
-        known = self._each("if(vector[{i}] IS NULL, 0, shiftleft(1, {i}))", " + ")
+        """The distinct questions. `lot` is a hash that spreads them, and sorts faster than they do."""
+        known = self._each("if(vector[#] IS NULL, 0, shiftleft(1, #))", " + ")
         return (
-            self._vectors(receivers)
-            .selectExpr("*", f"{known} AS known", f"explode(array({self._targets})) AS target")
+            receivers.select(*self._within, feature_vector(self._features).alias("vector"))
+            .selectExpr("*", f"explode(array({self._targets})) AS target")
             .where("vector[target] IS NULL")
             .distinct()
+            .selectExpr("*", f"{known} AS known", "xxhash64(*) AS lot")
         )
 
     def _searches(self, donors: DataFrame, receivers: DataFrame | None) -> DataFrame:
@@ -119,76 +122,80 @@ class DonorIndex:
         )
 
     def _points(self, donors: DataFrame, key: str, searches: DataFrame) -> DataFrame:
-        rows = self._vectors(donors, F.col(key).alias("key"))
+        rows = donors.select(*self._within, feature_vector(self._features).alias("vector"), key)
         vectors = (
-            top_per_key(rows, ["pool", "vector"], ["key"], self._k, "place")
-            .groupBy("pool", "vector")
-            .agg(F.expr("sort_array(collect_list(struct(key))).key AS donor_key"))
+            top_per_key(rows, [*self._within, "vector"], [key], self._k, "place")
+            .groupBy(*self._within, "vector")
+            .agg(F.sort_array(F.collect_list(F.struct(key)))[key].alias("donor_key"))
         )
         projected = (
             vectors.selectExpr("*", "posexplode(vector) AS (target, value)")
             .where("value IS NOT NULL")
             .join(F.broadcast(searches), "target")
             .selectExpr(
-                *_SEARCH,
-                f"array({self._each('if(getbit(known, {i}) = 1, vector[{i}], NULL)')}) AS point",
+                *self._search,
+                f"array({self._each('if(getbit(known, #) = 1, vector[#], NULL)')}) AS cell",
                 "donor_key",
                 "array_repeat(value, size(donor_key)) AS donor_value",
             )
-            .where(f"coalesce({self._each('point[{i}]')}) IS NOT NULL")
+            .where(f"coalesce({self._each('cell[#]')}) IS NOT NULL")
         )
         # The first k donors of a point all belong to the k vectors with the earliest first donors.
         first_donor = [F.expr("donor_key[0]"), F.expr("donor_value[0]")]
         merged = "sort_array(flatten(collect_list(arrays_zip(donor_key, donor_value))))"
         return (
-            top_per_key(projected, [*_SEARCH, "point"], first_donor, self._k, "place")
-            .groupBy(*_SEARCH, "point")
+            top_per_key(projected, [*self._search, "cell"], first_donor, self._k, "place")
+            .groupBy(*self._search, "cell")
             .agg(F.expr(f"slice({merged}, 1, {self._k}) AS donors"))
         )
 
-    def _cells(self, points: DataFrame, bits: int) -> DataFrame:
-        """Cells that are `2 ** bits` wide, with their donor counts and tight corners."""
-        if bits == 0:
-            return points.selectExpr(
-                *_SEARCH, "point AS cell", "point AS low", "point AS high", "size(donors) AS n", "donors"
+    def _grid(self, points: DataFrame, start_cells: int, broadcast_cells: int) -> list[DataFrame]:
+        """The levels to descend, ending with the points. Cells have donor counts and tight corners."""
+        cell = F.expr(f"array({self._each(f'shiftright(cell[#], level * {_LEVEL_BITS})')}) AS cell")
+        pyramid = materialise(
+            points.selectExpr("*", f"explode(sequence(1, {_TOP_LEVEL})) AS level")
+            .groupBy(*self._search, "level", cell)
+            .agg(
+                F.expr(f"array({self._each('min(cell[#])')}) AS low"),
+                F.expr(f"array({self._each('max(cell[#])')}) AS high"),
+                F.expr("sum(size(donors)) AS n"),
+                F.expr("count(*) AS points"),
             )
-        cell = self._each(f"shiftright(point[{{i}}], {bits})")
-        return points.groupBy(*_SEARCH, F.expr(f"array({cell}) AS cell")).agg(
-            F.expr(f"array({self._each('min(point[{i}])')}) AS low"),
-            F.expr(f"array({self._each('max(point[{i}])')}) AS high"),
-            F.expr("sum(size(donors)) AS n"),
         )
-
-    def _grid(
-        self, points: DataFrame, start_cells: int, broadcast_cells: int
-    ) -> list[tuple[int, DataFrame]]:
-        """The levels of the grid, coarsest first."""
-        parent = F.expr(f"array({self._each(f'shiftright(cell[{{i}}], {_CELL_BITS})')})")
+        sizes = (
+            pyramid.selectExpr(*self._search, "stack(2, level, 1L, 0, if(level = 1, points, 0))")
+            .groupBy(*self._search, F.col("col0").alias("level"))
+            .agg(F.sum("col1").alias("cells"))
+            .groupBy("level")
+            .agg(F.max("cells"), F.sum("cells"))
+        )
+        parent = F.expr(f"array({self._each(f'shiftright(cell[#], {_LEVEL_BITS})')})")
+        leaves = points.selectExpr("*", "cell AS low", "cell AS high")
         levels = []
-        for bits in range(0, 32, _CELL_BITS):
-            cells = self._cells(points, bits).withColumn("parent", parent)
-            sizes = cells.groupBy(*_SEARCH).count()
-            widest, total = sizes.selectExpr("zeroifnull(max(count))", "zeroifnull(sum(count))").first()
-            levels.insert(0, (bits, F.broadcast(cells) if total <= broadcast_cells else cells))
+        for level, widest, total in sorted(sizes.collect()) or [(0, 0, 0)]:
+            cells = (pyramid.where(f"level = {level}") if level else leaves).withColumn("parent", parent)
+            levels.insert(0, F.broadcast(cells) if total <= broadcast_cells else cells)
             if widest <= start_cells:
                 break
         return levels
 
-    def _prune(self, candidates: DataFrame) -> DataFrame:
-        """Keep the cells that can hold one of their question's k nearest donors."""
-        weight = f"{self._unit} div ({self._each('int(low[{i}] IS NOT NULL)', ' + ')})"
-        least_gap = "greatest(bigint(low[{i}]) - vector[{i}], bigint(vector[{i}]) - high[{i}], 0)"
-        most_gap = "greatest(bigint(vector[{i}]) - low[{i}], bigint(high[{i}]) - vector[{i}], 0)"
-        question = f"PARTITION BY {', '.join(_QUESTION)}"
-        within_bound = "bound IS NULL OR near <= bound"
+    def _measure(self, candidates: DataFrame) -> DataFrame:
+        """Add the scaled squared distances to a cell's `near` and `far` side; drop those too far."""
+        weight = f"({self._unit} div ({self._each('int(low[#] IS NOT NULL)', ' + ')}))"
+        least = "greatest(low[#] - vector[#], vector[#] - high[#], 0L)"
+        most = "greatest(vector[#] - low[#], high[#] - vector[#], 0L)"
+        return candidates.selectExpr(
+            "*",
+            f"{weight} * ({self._each(f'{least} * {least}', ' + ')}) AS near",
+            f"{weight} * ({self._each(f'{most} * {most}', ' + ')}) AS far",
+        ).where("bound IS NULL OR near <= bound")
+
+    def _prune(self, cells: DataFrame) -> DataFrame:
+        """Keep, as `parent`, the cells that can hold one of their question's k nearest donors."""
+        question = f"PARTITION BY {', '.join(self._question)}"
         return (
-            candidates.selectExpr(
-                "*",
-                f"({weight}) * ({self._each(f'{least_gap} * {least_gap}', ' + ')}) AS near",
-                f"({weight}) * ({self._each(f'{most_gap} * {most_gap}', ' + ')}) AS far",
-            )
-            .where(within_bound)
-            .selectExpr("*", f"sum(n) OVER ({question} ORDER BY far ROWS UNBOUNDED PRECEDING) AS sure")
+            cells.selectExpr("*", f"sum(n) OVER ({question} ORDER BY far ROWS UNBOUNDED PRECEDING) AS sure")
             .withColumn("bound", F.expr(f"min(if(sure >= {self._k}, far, NULL)) OVER ({question})"))
-            .where(within_bound)
+            .where("bound IS NULL OR near <= bound")
+            .selectExpr(*self._question, "known", "bound", "cell AS parent")
         )

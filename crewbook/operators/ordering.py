@@ -9,15 +9,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crewbook.operators.joins import distinct_keys
-from crewbook.session import materialise
+from crewbook.sources.scratch import materialise
 
 _PIECE = ["_group", "_block"]
 
 
-def sort_rows(df: DataFrame, column: str, ascending: bool = True) -> DataFrame:
-    """Sort by one column, nulls last. A hash of the row spreads a hot value over many tasks."""
-    order = F.asc_nulls_last(column) if ascending else F.desc_nulls_last(column)
-    return df.orderBy(order, F.xxhash64(F.struct(*(df[i] for i in range(len(df.columns))))))
+def sort_rows(
+    df: DataFrame, column: str, ascending: bool = True, then: Sequence[str] = ()
+) -> DataFrame:
+    """Sort by one column, nulls last. Name an id in `then` to spread a hot value over many tasks."""
+    return df.orderBy(F.asc_nulls_last(column) if ascending else F.desc_nulls_last(column), *then)
 
 
 def sorted_keys(df: DataFrame, key: str) -> DataFrame:
@@ -41,6 +42,7 @@ class SortedBlocks:
 
     _rows: DataFrame
     _order: tuple[str, ...]
+    _is_one_block: bool
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SortedBlocks:
@@ -48,7 +50,7 @@ class SortedBlocks:
         piece = {"_group": group_id(keys), "_block": F.spark_partition_id()}
         # Range bounds are drawn at random, so all readers must share one computed copy.
         blocks = materialise(df.repartitionByRange(*keys, *order).withColumns(piece))
-        return cls(blocks, tuple(order))
+        return cls(blocks, tuple(order), blocks.rdd.getNumPartitions() <= 1)
 
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
@@ -91,11 +93,11 @@ class SortedBlocks:
         return replace(self, _rows=carried.withColumn(name, adjacent).drop("_beyond"))
 
     def _carry(self, summary: Column, **from_other_pieces: Column) -> DataFrame:
-        is_split = F.count("*").over(Window.partitionBy("_group")) > 1
+        pieces = F.lit(1) if self._is_one_block else F.count("*").over(Window.partitionBy("_group"))
         split_pieces = (
             self._rows.groupBy(*_PIECE)
             .agg(summary.alias("_summary"))
-            .withColumns({**from_other_pieces, "_is_split": is_split})
+            .withColumns({**from_other_pieces, "_is_split": pieces > 1})
             .where("_is_split")
             .drop("_summary", "_is_split")
         )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from crewbook.functions.labels import first_match
 from crewbook.operators.joins import join_lookup
 from crewbook.operators.ordering import SortedBlocks, group_id
-from crewbook.session import materialise
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -34,31 +33,32 @@ def histogram(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame
     )
 
 
-def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `upto`, the weight up to and including each entry, and the group's `total` weight."""
-    blocks = SortedBlocks.of(counts, keys, ["value"])
-    return blocks.running_sum("upto", F.col("weight"), total="total").rows()
-
-
-def quantile(probability: float) -> Column:
-    """Aggregate over `rank_values`: the value interpolated at position `probability * (n - 1)`."""
+def _quantile(probability: float) -> Column:
+    """Aggregate: the value interpolated at zero-based position `probability * (total - 1)`."""
     position = f"{float(probability)!r}D * (total - 1)"
     below = f"min(if(upto > floor({position}), value, NULL))"
     above = f"min(if(upto > ceil({position}), value, NULL))"
     return F.expr(f"{below} + max({position} % 1) * ({above} - {below})")
 
 
-def summarise(
-    counts: DataFrame, probabilities: Mapping[str, float], keys: Sequence[str] = ()
+def _summarise_blocks(
+    blocks: SortedBlocks, probabilities: Mapping[str, float], keys: Sequence[str]
 ) -> DataFrame:
-    """Per group of a histogram: `value_count`, `mean` and the named quantiles."""
-    return rank_values(counts, keys).groupBy(*keys).agg(
+    ranked = blocks.running_sum("upto", F.col("weight"), total="total").rows()
+    return ranked.groupBy(*keys).agg(
         F.expr("coalesce(sum(weight), 0) AS value_count"),
         F.expr("sum(value * weight) / sum(weight) AS mean"),
-        *(quantile(probability).alias(name) for name, probability in probabilities.items()),
+        *(_quantile(probability).alias(name) for name, probability in probabilities.items()),
     )
 
 
+def summarise(
+    counts: DataFrame, probabilities: Mapping[str, float], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Per group of a histogram: `value_count`, `mean` and the named quantiles."""
+    return _summarise_blocks(SortedBlocks.of(counts, keys, ["value"]), probabilities, keys)
+
+
 def exact_quantiles(
     df: DataFrame, column: str, probabilities: Mapping[str, float], keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -79,8 +79,9 @@ def outlier_side(value: Column, lower: Column, upper: Column) -> Column:
 
 
 def judge_values(counts: DataFrame, keys: Sequence[str], factor: float = FENCE_FACTOR) -> DataFrame:
-    """Add the group's quartiles and fences, and the entry's `side`, to a materialised histogram."""
-    quartiles = summarise(counts, QUARTILES, keys)
+    """Add the group's quartiles and fences, and the entry's `side`, to a histogram."""
+    blocks = SortedBlocks.of(counts, keys, ["value"])
+    counts, quartiles = blocks.rows(), _summarise_blocks(blocks, QUARTILES, keys)
     if keys:
         by_group = quartiles.select(group_id(keys).alias("_group"), *QUARTILES)
         judged = join_lookup(counts.withColumn("_group", group_id(keys)), by_group, "_group")
@@ -95,7 +96,7 @@ def fence_report(
     counts: DataFrame, keys: Sequence[str] = (), factor: float = FENCE_FACTOR
 ) -> DataFrame:
     """Per group of a histogram: size, quartiles, fences, `low_count` and `high_count`."""
-    return judge_values(materialise(counts), keys, factor).groupBy(*keys).agg(
+    return judge_values(counts, keys, factor).groupBy(*keys).agg(
         F.expr("coalesce(sum(weight), 0) AS value_count"),
         *(F.max(name).alias(name) for name in (*QUARTILES, "lower_fence", "upper_fence")),
         F.expr("coalesce(sum(weight) FILTER (WHERE side = 'low'), 0) AS low_count"),

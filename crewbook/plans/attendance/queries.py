@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewbook.operators.ordering import sort_rows
 from crewbook.plans.attendance import corrections, days, hours, projects, punches, summary, uploads
-from crewbook.session import scratch_folder
+from crewbook.sources.scratch import scratch_folder
 from crewbook.sources.inputs import read_table, read_tables
-from crewbook.sources.schemas import EMPLOYEE
 from crewbook.sources.store import Table
 
 
@@ -23,7 +21,7 @@ def attendance_shift_offsets(
     """Publish the worked records with their lateness and early leaving, sorted by employee."""
     offsets = summary.shift_offsets(*read_tables(spark, data_dir, "attendance", "employees"))
     table = Table(spark, f"{out_dir or scratch_folder(spark)}/shift_offsets")
-    table.replace(sort_rows(offsets, EMPLOYEE))
+    table.replace(offsets)
     return table.read()
 
 

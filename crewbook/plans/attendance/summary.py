@@ -16,6 +16,7 @@ from crewbook.functions.text import set_text
 from crewbook.operators.aggregates import member_set, sums
 from crewbook.operators.columns import require_columns
 from crewbook.operators.joins import keep_known_keys
+from crewbook.operators.ordering import sort_rows
 from crewbook.plans.attendance.records import PROJECT, seconds_late, valid_records, worked_records
 from crewbook.sources.schemas import EMPLOYEE
 
@@ -99,9 +100,11 @@ def attendance_summary(attendance: DataFrame, employees: DataFrame) -> DataFrame
 
 
 def shift_offsets(attendance: DataFrame, employees: DataFrame) -> DataFrame:
-    """The worked rows behind the summary, each with its own lateness and early leaving."""
+    """The worked rows behind the summary with their lateness and early leaving, by employee."""
+    worked = keep_known_keys(worked_records(attendance), employees, EMPLOYEE)
     late, early = _shift_minutes()
-    worked = worked_records(attendance).select(
+    # A sort reads its input twice to choose its ranges, so the clocks are parsed after it.
+    in_minutes = sort_rows(worked, EMPLOYEE, then=["attendance_id"]).select(
         "attendance_id",
         EMPLOYEE,
         PROJECT,
@@ -109,11 +112,10 @@ def shift_offsets(attendance: DataFrame, employees: DataFrame) -> DataFrame:
         late.alias("late_minutes"),
         early.alias("leave_early_minutes"),
     )
-    return keep_known_keys(worked, employees, EMPLOYEE).withColumns(
-        {
-            "late_hours": minutes_to_hours(F.col("late_minutes")),
-            "leave_early_hours": minutes_to_hours(F.col("leave_early_minutes")),
-        }
+    return in_minutes.select(
+        "*",
+        minutes_to_hours(F.col("late_minutes")).alias("late_hours"),
+        minutes_to_hours(F.col("leave_early_minutes")).alias("leave_early_hours"),
     )
 
 

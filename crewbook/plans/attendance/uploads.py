@@ -12,6 +12,7 @@ from crewbook.functions.numbers import to_integer, to_number
 from crewbook.functions.text import missing_to_null
 from crewbook.operators.columns import require_columns
 from crewbook.operators.joins import exclude_flagged, left_enrich
+from crewbook.session import shuffle_width
 from crewbook.sources.schemas import EMPLOYEE, EXPORT_HEADERS
 from crewbook.sources.store import Table
 
@@ -23,6 +24,10 @@ _READERS = {
     "out_date": parse_date,
     "hourly_time": to_number,
 }
+_SECTIONS = ("accepted", "header", "quarantine")
+
+# Lines are dealt to tasks in chunks, so that one huge file is parsed by many.
+_LINES_PER_CHUNK = 500
 
 
 def _judge_files(files: DataFrame) -> DataFrame:
@@ -85,6 +90,7 @@ def _judge_lines(files: DataFrame) -> DataFrame:
     )
     return (
         lines.where("outcome != 'accepted' OR raw_text != ''")
+        .repartition(shuffle_width(files), "file_id", F.expr(f"place div {_LINES_PER_CHUNK}"))
         .withColumn("line_no", F.when(is_line, F.expr("place + 1L")))
         .withColumn("fields", F.when(is_line, split_fields(F.col("raw_text"))))
         .withColumns(typed)
@@ -128,7 +134,7 @@ class UploadStore:
             "if(verdict = 'accepted', NULL, raw_text) AS raw_text",
             "verdict AS reason",
         )
-        self._table.append(rows)
+        self._table.append(rows, _SECTIONS)
 
     def accepted(self) -> DataFrame:
         """The typed records, with the file and line that each came from."""

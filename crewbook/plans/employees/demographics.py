@@ -15,7 +15,7 @@ from crewbook.operators.imputation import knn_impute
 from crewbook.operators.joins import join_lookup
 from crewbook.operators.neighbours import DonorIndex, feature_vector
 from crewbook.plans.employees.repair import repair_status, repair_title, without_identity
-from crewbook.session import materialise
+from crewbook.sources.scratch import materialise
 from crewbook.sources.schemas import EMPLOYEE
 
 NEIGHBOURS = 10
@@ -142,9 +142,9 @@ def imputation_backtest(
 
     donors = known.withColumn("fold", other_folds)
     index = DonorIndex(
-        donors, FEATURES, [BIRTH_YEAR], EMPLOYEE, max(neighbour_counts), pool="fold", receivers=hidden
+        donors, FEATURES, [BIRTH_YEAR], EMPLOYEE, max(neighbour_counts), within=["fold"], receivers=hidden
     )
-    fills = index.nearest(hidden).groupBy(F.col("pool").alias("fold"), "vector").agg(
+    fills = index.nearest(hidden).groupBy("fold", "vector").agg(
         *(F.expr(f"avg(if(donor_rank <= {k}, donor_value, NULL)) AS fill_{k}") for k in neighbour_counts)
     )
 

@@ -26,14 +26,17 @@ def leave_date() -> Column:
     return parse_date(F.col("leave_date"), _DATE_FORMS)
 
 
-def applied_date() -> Column:
-    """The day of the application, without the time that often follows it."""
-    return parse_date(first_token(F.col("applied_date")), _DATE_FORMS)
+def with_dates(leaves: DataFrame) -> DataFrame:
+    """Turn `leave_date` and `applied_date` into dates, ignoring the time that follows the latter."""
+    return leaves.withColumn("applied_date", first_token(F.col("applied_date"))).withColumns(
+        {"leave_date": leave_date(), "applied_date": parse_date(F.col("applied_date"), _DATE_FORMS)}
+    )
 
 
 def with_lag(leaves: DataFrame) -> DataFrame:
-    """Add `lag`: days from the leave to its application, so negative if asked for in advance."""
-    return with_parsed(leaves, lag=days_between(applied_date(), leave_date()))
+    """`with_dates` and `lag`: days from the leave to its application, negative if in advance."""
+    lag = days_between(F.col("applied_date"), F.col("leave_date"))
+    return with_parsed(with_dates(leaves), lag=lag)
 
 
 def leave_days(leaves: DataFrame) -> DataFrame:
@@ -46,6 +49,5 @@ def leave_days(leaves: DataFrame) -> DataFrame:
 def load_leave_export(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
     """Publish the leave CSV export as a typed table. Unreadable dates become null."""
     table = Table(spark, f"{out_dir}/leaves")
-    dates = {"leave_date": leave_date(), "applied_date": applied_date()}
-    table.replace(read_export(spark, csv_path, "leaves").withColumns(dates))
+    table.replace(with_dates(read_export(spark, csv_path, "leaves")))
     return table.read()

@@ -18,7 +18,7 @@ from crewbook.operators.joins import (
     mark_known_keys,
 )
 from crewbook.plans.leave.records import with_lag
-from crewbook.session import materialise
+from crewbook.sources.scratch import materialise
 from crewbook.sources.schemas import EMPLOYEE
 
 MAX_TYPOS = 2

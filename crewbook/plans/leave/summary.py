@@ -20,7 +20,7 @@ from crewbook.plans.leave.records import (
     leave_days,
     with_lag,
 )
-from crewbook.session import materialise
+from crewbook.sources.scratch import materialise
 from crewbook.sources.schemas import EMPLOYEE
 
 REQUIRED_COLUMNS = (EMPLOYEE, "leave_date", "applied_date", "leave_type", "apply_type")

@@ -9,7 +9,7 @@ from crewbook.operators.joins import keep_known_keys
 from crewbook.plans.attendance.projects import with_project
 from crewbook.plans.attendance.records import PROJECT, dated, worked_records
 from crewbook.plans.leave.holidays import mark_holidays
-from crewbook.session import materialise
+from crewbook.sources.scratch import materialise
 from crewbook.sources.schemas import EMPLOYEE
 
 # Crews move between sites often, so a day's weight in a project's level halves this quickly.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewbook.plans.attendance.summary import HABITS, attendance_habits
 from crewbook.plans.employees.repair import is_employed
-from crewbook.session import materialise
+from crewbook.sources.scratch import materialise
 from crewbook.sources.schemas import EMPLOYEE
 
 SEED = 7

@@ -11,7 +11,7 @@ from crewbook.functions.dates import parse_month
 from crewbook.operators.joins import mark_known_keys
 from crewbook.operators.profiling import keep_numeric_columns, numeric_census
 from crewbook.plans.pay.payslips import TOTALS, judge_payslips
-from crewbook.session import cached, materialise
+from crewbook.sources.scratch import materialise
 from crewbook.sources.schemas import EMPLOYEE
 from crewbook.sources.store import Table
 
@@ -47,12 +47,10 @@ class CleanPay:
             *TOTALS,
             "if(is_known, problem, 'unknown_employee') AS reason",
         )
-        with cached(judged):
-            rejected = judged.where("reason IS NOT NULL").drop("pay", "repaired")
-            self.quarantine.replace(rejected, months)
-            remaining = due.count() - self.quarantine.read(months).count()
-            kept = judged.where("reason IS NULL").drop("posted_month", *TOTALS, "reason")
-            self.kept.replace(kept, months, expect_rows=remaining)
+        self.quarantine.replace(judged.where("reason IS NOT NULL").drop("pay", "repaired"), months)
+        remaining = due.count() - self.quarantine.read(months).count()
+        kept = judged.where("reason IS NULL").drop("posted_month", *TOTALS, "reason")
+        self.kept.replace(kept, months, expect_rows=remaining)
 
 
 def publish_numeric_payroll(salary: DataFrame, out_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crewbook.plans.pay import audit, components, publish, reports, summary
-from crewbook.session import scratch_folder
+from crewbook.sources.scratch import scratch_folder
 from crewbook.sources.inputs import read_table, read_tables
 
 

@@ -41,7 +41,7 @@ class PayTotals:
             to_cents(F.col("pay")).alias("total_cents"),
             F.col("received_at").alias("last_received_at"),
         )
-        self._table.merge(keep_known_keys(terms, employees, EMPLOYEE), _add_up, batch)
+        self._table.merge(keep_known_keys(terms, employees, EMPLOYEE), _add_up, batch=batch)
 
     def catch_up(self, salary: DataFrame, employees: DataFrame, batches: int = 3) -> None:
         """Add the payslips that arrived after the last applied batch, in `batches` steps."""

@@ -12,7 +12,7 @@ from crewbook.plans.leave.holidays import holiday_calendar
 from crewbook.plans.leave.summary import leave_summary
 from crewbook.plans.pay.summary import salary_summary
 from crewbook.plans.profile.table import attach_summaries
-from crewbook.session import materialise
+from crewbook.sources.scratch import materialise
 from crewbook.sources.csv_files import csv_sink, holiday_scan, read_export, read_published_csv
 from crewbook.sources.schemas import EMPLOYEE
 

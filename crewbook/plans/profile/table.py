@@ -19,7 +19,7 @@ from crewbook.plans.attendance.summary import attendance_summary
 from crewbook.plans.employees.demographics import clean_employees
 from crewbook.plans.leave.summary import leave_summary
 from crewbook.plans.pay.summary import salary_summary
-from crewbook.session import materialise, save_step
+from crewbook.sources.scratch import materialise, save_step
 from crewbook.sources.schemas import EMPLOYEE
 from crewbook.sources.store import Table, stripe
 

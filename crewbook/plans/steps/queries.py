@@ -162,7 +162,7 @@ def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All payslips by their gap, largest first."""
-    return ordering.sort_rows(abs_residual(spark, data_dir), "gap", ascending=False)
+    return ordering.sort_rows(abs_residual(spark, data_dir), "gap", ascending=False, then=["pay_id"])
 
 
 def sorted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,9 +225,8 @@ def first_token(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each leave record's two dates, read from either form."""
-    return read_table(spark, data_dir, "leaves").select(
-        EMPLOYEE, leave.leave_date().alias("leave_day"), leave.applied_date().alias("applied_day")
-    )
+    requests = leave.with_dates(read_table(spark, data_dir, "leaves"))
+    return requests.select(EMPLOYEE, "leave_date", "applied_date")
 
 
 def days_between(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-SELECT employee_no, leave_day, applied_day FROM requests
+SELECT employee_no, leave_day AS leave_date, applied_day AS applied_date FROM requests

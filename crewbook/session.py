@@ -1,16 +1,11 @@
-"""The Spark session for stand-alone runs, and the shared folder for intermediate results."""
+"""The Spark session for stand-alone runs."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 # No result depends on these, so the library also runs in a session that somebody else built.
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -30,52 +25,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which all executors can reach.
-
-    Only a local session falls back on a temporary folder when the setting is absent.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="crewbook-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A new path in the shared folder, for output that the caller named no place for."""
-    return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-
-
-def materialise(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder; the result survives the loss of executors."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
-def save_step(df: DataFrame) -> DataFrame:
-    """Write one step of an iteration to the shared folder as a table, and read it back.
-
-    A checkpoint inherits the size estimate of its plan, which a self-join squares at every step.
-    A table has its true size, so Spark also knows when it is small enough to broadcast.
-    """
-    path = scratch_folder(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache `df` for the length of a block. Lineage stays, so lost partitions are rebuilt."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def shuffle_width(df: DataFrame) -> int:
     """Task count for a step whose work is far larger than its input, which AQE would coalesce."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, StructType
 
-from crewbook.functions.numbers import to_integer, to_number
+from crewbook.functions.numbers import to_number
 from crewbook.functions.text import missing_to_null, set_text
 from crewbook.operators.columns import columns_of_type, quoted, require_columns
 from crewbook.sources.folders import Folder
@@ -22,6 +22,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Tools that lack nullable integers print 17 as 17.0 in a column with gaps.
+_WHOLE_NUMBER = r"^ *[+-]?[0-9]++(?:\.0*)? *\z"
+
 
 def _require_file(spark: SparkSession, path: str) -> None:
     if not Folder(spark, path).exists():
@@ -32,8 +35,7 @@ def _typed(text: Column, kind: DataType) -> Column:
     if isinstance(kind, DoubleType):
         return to_number(text)
     if isinstance(kind, IntegralType):
-        # Tools that lack nullable integers print a column with gaps as 17.0.
-        return to_integer(F.regexp_replace(F.trim(text), r"\.0*\z", "")).try_cast(kind)
+        return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
     return missing_to_null(text).try_cast(kind)
 
 

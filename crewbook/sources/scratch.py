@@ -1,0 +1,60 @@
+"""Intermediate results in the cluster's shared folder, where they survive the loss of executors."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from crewbook.sources.folders import OwnSubfolders
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`, which all executors can reach.
+
+    Only a local session falls back on a temporary folder when the setting is absent.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="crewbook-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder, for output that the caller named no place for."""
+    return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute `df` once for several readers, and cut its lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def save_step(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write `df` to a new table, and read it back.
+
+    A checkpoint inherits the size estimate of its plan, which each step of an iteration multiplies.
+    A table has its true size, so Spark also knows when it is small enough to broadcast.
+    """
+    path = path or scratch_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """`save_step` for the length of a block, so that an endless stream leaves nothing behind."""
+    folder = OwnSubfolders(df.sparkSession, shared_folder(df.sparkSession))
+    try:
+        yield save_step(df, f"{folder.path}/{folder.new_name('staged-')}")
+    finally:
+        folder.discard_all_but(set())

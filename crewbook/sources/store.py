@@ -16,23 +16,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewbook.operators.columns import select_columns
-from crewbook.operators.joins import Keys, exclude_flagged, key_list
-from crewbook.operators.ordering import group_id
+from crewbook.operators.aggregates import latest_per_key
+from crewbook.operators.joins import Keys
 from crewbook.sources.folders import Folder, OwnSubfolders
+from crewbook.sources.scratch import staged
+
+# Partition values as text; None stands for the whole table.
+Partitions = Collection[str] | None
 
 _DERIVED_PARTITION = "part"
+# Each task may write a file to this many partitions; for more, rows are first brought together.
+_FEW_PARTITIONS = 16
 
 
 class RowCountError(RuntimeError):
     """A write held other rows than expected, and was not published."""
 
 
-def stripe(key: str, run_length: int = 2**20, stripes: int = 1024) -> Column:
-    """A partition for an integer key, with at most `stripes` values.
+def stripe(key: str) -> Column:
+    """A partition for an integer key that rises over time; there are at most 650.
 
-    Runs of consecutive keys share a stripe, so a batch of recent keys touches only a few.
+    A stripe spans about 4% of the keys below it, and 700,000 at least. At any size of table, a
+    batch of recent keys so touches only the last few stripes.
     """
-    return F.expr(f"pmod({key} div {run_length}, {stripes})")
+    return F.expr(f"floor(16 * log2(1 + abs({key} / {2**24})))")
+
+
+def period(day: str, days: int = 64) -> Column:
+    """A partition for a date column: consecutive numbers for stretches of `days` days."""
+    return F.expr(f"floor(unix_date({day}) / {days})")
 
 
 @dataclass(frozen=True)
@@ -86,7 +98,7 @@ class Table:
         """The folders that hold the current rows, for tools other than this class."""
         return [f"{self._data.path}/{folder}" for folder in self._published().folders]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows, or those of some partitions."""
         commit = self._published()
         wanted = [f for f in commit.folders if partitions is None or _value(f) in partitions]
@@ -94,7 +106,13 @@ class Table:
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return {_value(folder) for folder in self._published().folders}
+        commit = self._latest()
+        return {_value(folder) for folder in commit.folders} if commit and self._partition else set()
+
+    def last_written_partitions(self) -> set[str]:
+        """The partitions of the latest write that held any rows."""
+        writes = [folder.partition("/") for folder in self._published().folders]
+        return {_value(partition) for write, _, partition in writes if write == writes[-1][0]}
 
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The partitions that `rows` belong to; None if the table has none."""
@@ -106,43 +124,61 @@ class Table:
     def replace(
         self,
         rows: DataFrame,
-        partitions: Collection[str] | None = None,
+        partitions: Partitions = None,
         batch: int | None = None,
         expect_rows: int | None = None,
     ) -> None:
         """Put `rows` in place of the whole table, or of the given partitions."""
         base = self._latest()
-        kept = [] if base is None or partitions is None else base.folders
-        self._write(rows, base, [f for f in kept if _value(f) not in partitions], batch, expect_rows)
+        written = self._save(rows, partitions)
+        if expect_rows is not None:
+            found = self._load(written, rows.schema).count()
+            if found != expect_rows:
+                raise RowCountError(f"{self.path}: wrote {found} rows, expected {expect_rows}")
+        others = [] if base is None or partitions is None else base.folders
+        self._commit(base, [f for f in others if _value(f) not in partitions] + written, rows, batch)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add `rows` to the table."""
+    def append(self, rows: DataFrame, partitions: Partitions = None, batch: int | None = None) -> None:
+        """Add `rows`, which lie in `partitions` if those are given."""
         base = self._latest()
-        self._write(rows, base, base.folders if base else [], batch, None)
+        self._commit(base, (base.folders if base else []) + self._save(rows, partitions), rows, batch)
+
+    def append_new(self, rows: DataFrame, partitions: Partitions, batch: int | None = None) -> None:
+        """Add the distinct `rows` that aren't stored yet, looking only at their `partitions`."""
+        candidates = rows.withColumn("_stored", F.lit(False))
+        stored = self._stored_like(rows, partitions).withColumn("_stored", F.lit(True))
+        seen = stored.unionByName(candidates).groupBy(*rows.columns).agg(F.max("_stored").alias("_stored"))
+        self.append(seen.where("NOT _stored").drop("_stored"), partitions, batch)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
+        partitions: Partitions = None,
         batch: int | None = None,
     ) -> None:
-        """Rewrite the partitions that `changes` touch as `combine(stored rows, changes)`.
+        """Rewrite the `partitions` that `changes` touch as `combine(stored rows, changes)`.
 
-        `changes` has the table's columns, and is evaluated more than once.
+        `changes` has the table's columns and is computed once. Give `partitions` if they can be
+        told cheaply; otherwise the changes are set aside to find them.
         """
-        if self.exists():
-            touched = self.partitions_of(changes)
-            self.replace(combine(self.read(touched), changes), touched, batch)
+        if partitions is None and len(self.partitions()) > 1:
+            with staged(changes) as saved:
+                self.merge(saved, combine, self.partitions_of(saved), batch)
         else:
-            self.replace(combine(changes.limit(0), changes), batch=batch)
+            self.replace(combine(self._stored_like(changes, partitions), changes), partitions, batch)
 
     def upsert(self, changes: DataFrame, keys: Keys, batch: int | None = None) -> None:
-        """Put `changes` in place of the stored rows with the same keys; null matches null."""
-        self.merge(changes, lambda old, new: _without(old, new, keys).unionByName(new), batch)
+        """Put each of `changes` in place of the stored row with the same keys, or insert it."""
 
-    def unseen(self, rows: DataFrame, keys: Keys) -> DataFrame:
-        """Those of `rows` whose keys the table lacks. The keys must determine the partition."""
-        return _without(rows, self.read(self.partitions_of(rows)), keys) if self.exists() else rows
+        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = stored.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
+            return latest_per_key(both, keys, ["_new"]).drop("_new")
+
+        self.merge(changes, newest, batch=batch)
+
+    def _stored_like(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
+        return self.read(partitions) if self.exists() else self._load([], rows.schema)
 
     def _latest(self) -> _Commit | None:
         names = self._commits.names()
@@ -164,43 +200,29 @@ class Table:
         paths = [f"{self._data.path}/{folder}" for folder in folders]
         return select_columns(reader.load(paths, self._format, schema), schema.names)
 
-    def _write(
-        self,
-        rows: DataFrame,
-        base: _Commit | None,
-        kept: list[str],
-        batch: int | None,
-        expect_rows: int | None,
-    ) -> None:
-        number = base.number + 1 if base else 1
-        written = self._save(rows, self._data.new_name(f"write=v{number}-"))
-        if expect_rows is not None:
-            found = self._load(written, rows.schema).count()
-            if found != expect_rows:
-                raise RowCountError(f"{self.path}: wrote {found} rows, expected {expect_rows}")
-        if batch is None and base:
-            batch = base.batch
-        commit = _Commit(number, rows.schema.jsonValue(), kept + written, batch)
-        self._commits.create_text(f"{number:012}.json", json.dumps(asdict(commit)))
-        # The previous state stays for readers that are still at work on it.
-        needed = commit.folders + (base.folders if base else [])
-        self._data.discard_all_but({folder.partition("/")[0] for folder in needed})
-
-    def _save(self, rows: DataFrame, name: str) -> list[str]:
+    def _save(self, rows: DataFrame, partitions: Partitions) -> list[str]:
+        name = self._data.new_name("write=w")
         target = f"{self._data.path}/{name}"
         if self._partition is None:
             rows.write.save(target, self._format, **self._options)
             return [name]
-        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-        balanced = self._with_partition(rows).hint("rebalance", self._partition)
-        balanced.write.save(target, self._format, partitionBy=self._partition, **self._options)
+        rows = self._with_partition(rows)
+        if partitions is None or len(partitions) > _FEW_PARTITIONS:
+            # Rebalancing gives a small partition one file, and splits a large one over many tasks.
+            rows = rows.hint("rebalance", self._partition)
+        rows.write.save(target, self._format, partitionBy=self._partition, **self._options)
         return [f"{name}/{partition}" for partition in self._data.names(name)]
 
+    def _commit(
+        self, base: _Commit | None, folders: list[str], rows: DataFrame, batch: int | None
+    ) -> None:
+        base = base or _Commit(0, {}, [], None)
+        batch = base.batch if batch is None else batch
+        commit = _Commit(base.number + 1, rows.schema.jsonValue(), folders, batch)
+        self._commits.create_text(f"{commit.number:012}.json", json.dumps(asdict(commit)))
+        # The previous state stays for readers that are still at work on it.
+        self._data.discard_all_but({folder.partition("/")[0] for folder in folders + base.folders})
+
 
 def _value(folder: str) -> str:
     return folder.rpartition("=")[2]
-
-
-def _without(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
-    key = group_id(key_list(keys)).alias("_key")
-    return exclude_flagged(rows.select("*", key), others.select(key), "_key").drop("_key")

@@ -18,22 +18,25 @@ from crewbook.plans.attendance.records import (
     worked_records,
 )
 from crewbook.plans.attendance.summary import summarise_totals, summary_terms, total_terms
-from crewbook.session import cached
+from crewbook.sources.scratch import staged
 from crewbook.sources.schemas import ATTENDANCE, EMPLOYEE
-from crewbook.sources.store import Table, stripe
+from crewbook.sources.store import Table, period, stripe
 from crewbook.streaming.feeds import maintain_table
 
 # A record is late if it arrives more than this many days after its work date.
 LATE_AFTER_DAYS = 7
 # Working this many days in a row is reported.
 LONG_RUN_DAYS = 7
-# Tables that grow along the calendar have one partition per this many days.
-PERIOD_DAYS = 91
 
 # Deliveries that agree in these columns are the same record.
 _RECORD = [name for name in ATTENDANCE.names if name != "received_at"]
 
 
+def _work_days(attendance: DataFrame, name: str) -> DataFrame:
+    """The distinct work dates as `name`, found without parsing every row."""
+    return dated(attendance.select("work_date").distinct()).select(F.col("day").alias(name))
+
+
 def maintain_attendance_summary(
     attendance: DataFrame, employees: DataFrame, out_dir: str, every: str | None = None
 ) -> DataFrame:
@@ -42,8 +45,8 @@ def maintain_attendance_summary(
     totals = total_terms(summary_terms(attendance.where(F.isnotnull(EMPLOYEE))))
 
     def upsert(changed: DataFrame, batch: int) -> None:
-        with cached(changed):
-            summary = keep_known_keys(summarise_totals(changed), employees, EMPLOYEE)
+        with staged(changed) as saved:
+            summary = keep_known_keys(summarise_totals(saved), employees, EMPLOYEE)
             table.upsert(summary, EMPLOYEE, batch)
 
     return maintain_table(table, totals, upsert, every, "update")
@@ -53,8 +56,7 @@ def maintain_project_daily_hours(
     attendance: DataFrame, employees: DataFrame, out_dir: str, every: str | None = None
 ) -> DataFrame:
     """Keep hours and absences per project and work day, revising a day whenever records come."""
-    period = stripe("unix_date(work_date)", PERIOD_DAYS)
-    table = Table(employees.sparkSession, f"{out_dir}/project_daily_hours", period)
+    table = Table(employees.sparkSession, f"{out_dir}/project_daily_hours", period("work_date"))
     keys = [PROJECT, "work_date"]
     delay = days_between(utc_date(F.col("received_at")), F.col("day"))
     measures = {
@@ -73,8 +75,7 @@ def maintain_project_daily_hours(
             .groupBy(PROJECT, F.col("day").alias("work_date"))
             .agg(*(measure.alias(name) for name, measure in measures.items()))
         )
-        with cached(days):
-            table.merge(days, add_up, batch)
+        table.merge(days, add_up, table.partitions_of(_work_days(rows, "work_date")), batch)
 
     return maintain_table(table, attendance, revise, every)
 
@@ -96,14 +97,12 @@ def land_attendance(
     reason = F.when(F.col("is_known"), hours_problem()).otherwise("unknown_employee")
 
     def land(rows: DataFrame, batch: int) -> None:
-        records = with_hours(rows.select(*_RECORD).distinct())
-        judged = mark_known_keys(records, employees, EMPLOYEE, "is_known").withColumn("reason", reason)
-        with cached(judged):
-            # A repeated batch finds its rejects stored already, and adds nothing.
-            rejects = judged.where("reason IS NOT NULL").select(*_RECORD, "reason")
-            quarantine.append(quarantine.unseen(rejects, _RECORD))
-            passed = judged.where("reason IS NULL").select(*_RECORD, "hours")
-            accepted.append(accepted.unseen(passed, _RECORD), batch)
+        stripes = accepted.partitions_of(rows)
+        records = mark_known_keys(with_hours(rows), employees, EMPLOYEE, "is_known")
+        # A repeated batch finds its rejects stored already, and adds nothing.
+        rejects = records.withColumn("reason", reason).where("reason IS NOT NULL")
+        quarantine.append_new(rejects.select(*_RECORD, "reason"), stripes)
+        accepted.append_new(records.where(F.isnull(reason)).select(*_RECORD, "hours"), stripes, batch)
 
     landed = maintain_table(accepted, attendance, land, every)
     return landed.selectExpr(*("hours AS work_hours" if n == "hourly_time" else n for n in _RECORD))
@@ -117,20 +116,19 @@ def watch_work_runs(
     Short runs are stored too, since a late record can join two of them. Runs are partitioned by
     their last day: one that ended before a batch's earliest day cannot change.
     """
-    period = F.expr(f"floor((unix_date(last_day) + 1) / {PERIOD_DAYS})")
-    table = Table(employees.sparkSession, f"{out_dir}/work_runs", period)
+    table = Table(employees.sparkSession, f"{out_dir}/work_runs", period("last_day"))
 
     def extend(rows: DataFrame, batch: int) -> None:
         days = dated(worked_records(rows)).selectExpr(
             EMPLOYEE, "day AS first_day", "day AS last_day", "hours AS total_hours"
         )
-        with cached(keep_known_keys(days, employees, EMPLOYEE)) as spans:
-            open_periods = None
-            if table.exists():
-                (earliest,) = spans.agg(F.min(period)).first()
-                open_periods = [p for p in table.partitions() if earliest is not None and int(p) >= earliest]
-                spans = table.read(open_periods).unionByName(spans)
-            table.replace(merge_day_runs(spans, EMPLOYEE, ["total_hours"]), open_periods, batch)
+        spans = keep_known_keys(days, employees, EMPLOYEE)
+        touched = table.partitions_of(_work_days(rows, "last_day"))
+        if touched and table.exists():
+            earliest = min(map(int, touched))
+            touched |= {stored for stored in table.partitions() if int(stored) >= earliest - 1}
+            spans = table.read(touched).unionByName(spans)
+        table.replace(merge_day_runs(spans, EMPLOYEE, ["total_hours"]), touched, batch)
 
     runs = maintain_table(table, attendance, extend, every).selectExpr(
         EMPLOYEE, "first_day", "last_day", "datediff(last_day, first_day) + 1L AS run_days", "total_hours"

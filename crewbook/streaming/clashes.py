@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crewbook.operators.columns import stack
-from crewbook.operators.joins import keep_known_keys
+from crewbook.operators.joins import join_lookup, keep_known_keys
 from crewbook.plans.attendance.records import dated, worked_records
 from crewbook.plans.leave.records import leave_days
-from crewbook.session import cached
 from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.store import Table, stripe
-from crewbook.streaming.attendance import PERIOD_DAYS
+from crewbook.sources.store import Table, period
 from crewbook.streaming.feeds import maintain_table
 
 _DAY = [EMPLOYEE, "clash_date"]
@@ -30,23 +29,22 @@ def watch_leave_work_clashes(
     sides are kept as bookings in a table instead; a booking without an attendance id is leave.
     """
     spark = employees.sparkSession
-    period = stripe("unix_date(clash_date)", PERIOD_DAYS)
-    bookings = Table(spark, f"{out_dir}/day_bookings", period)
-    clashes = Table(spark, f"{out_dir}/leave_work_clashes", period)
+    bookings = Table(spark, f"{out_dir}/day_bookings", period("clash_date"))
+    clashes = Table(spark, f"{out_dir}/leave_work_clashes", period("clash_date"))
     arriving = [
         dated(worked_records(attendance)).selectExpr(EMPLOYEE, "day AS clash_date", "attendance_id"),
         leave_days(leaves).where("length = 1").selectExpr(EMPLOYEE, "day AS clash_date"),
     ]
 
     def match(rows: DataFrame, batch: int) -> None:
-        with cached(keep_known_keys(rows, employees, EMPLOYEE)) as fresh:
-            if not bookings.has_applied(batch):
-                bookings.append(fresh, batch)
-            periods = bookings.partitions_of(fresh)
-            booked = bookings.read(periods)
-            on_leave = keep_known_keys(booked.where("attendance_id IS NULL"), fresh, _DAY)
-            found = keep_known_keys(booked.where("attendance_id IS NOT NULL"), on_leave, _DAY)
-            new = found.subtract(clashes.read(periods)) if clashes.exists() else found.distinct()
-            clashes.append(new, batch)
+        if not bookings.has_applied(batch):
+            bookings.append(rows.withColumn("batch", F.lit(batch).cast("bigint")), batch=batch)
+        periods = bookings.last_written_partitions()
+        booked = bookings.read(periods)
+        work = booked.where("attendance_id IS NOT NULL")
+        on_leave = booked.where("attendance_id IS NULL").groupBy(*_DAY).agg(F.min("batch").alias("since"))
+        found = join_lookup(work, keep_known_keys(on_leave, employees, EMPLOYEE), _DAY)
+        new = found.where(f"{batch} IN (batch, since)").select(*_DAY, "attendance_id")
+        clashes.append_new(new, periods, batch)
 
     return maintain_table(clashes, stack(arriving), match, every)

@@ -17,7 +17,7 @@ from crewbook.plans.employees.demographics import (
     imputation_features,
     with_features,
 )
-from crewbook.session import cached
+from crewbook.operators.joins import exclude_flagged
 from crewbook.sources.schemas import EMPLOYEE
 from crewbook.sources.store import Table, stripe
 from crewbook.streaming.feeds import maintain_table
@@ -41,8 +41,7 @@ def maintain_employee_state(updates: DataFrame, out_dir: str, every: str | None
     )
 
     def upsert(changed: DataFrame, batch: int) -> None:
-        with cached(changed):
-            table.upsert(changed, EMPLOYEE, batch)
+        table.upsert(changed, EMPLOYEE, batch)
 
     return maintain_table(table, latest, upsert, every, "update")
 
@@ -58,10 +57,13 @@ def complete_updates(
     )
 
     def complete(rows: DataFrame, batch: int) -> None:
-        with cached(rows.distinct()) as arrived:
-            completed = decode_fills(imputer.fill(table.unseen(arrived, "update_id"))).select(
-                "update_id", EMPLOYEE, BIRTH_YEAR, "marital_status", "was_incomplete"
-            )
-            table.append(completed, batch)
+        stripes = table.partitions_of(rows)
+        new = rows.distinct()
+        if table.exists():
+            new = exclude_flagged(new, table.read(stripes), "update_id")
+        completed = decode_fills(imputer.fill(new)).select(
+            "update_id", EMPLOYEE, BIRTH_YEAR, "marital_status", "was_incomplete"
+        )
+        table.append(completed, stripes, batch)
 
     return maintain_table(table, records, complete, every)
