@@ -72,7 +72,7 @@ class SortedBlocks:
         added = {name: F.zeroifnull("_before") + F.zeroifnull(so_far)}
         if total:
             whole = self._within().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            added[total] = F.coalesce("_total", F.sum(value).over(whole))
+            added[total] = F.coalesce("_total", F.sum(value).over(whole), F.lit(0))
         return replace(self, _rows=carried.withColumns(added).drop("_before", "_total"))
 
     def lag(self, name: str, value: Column) -> SortedBlocks:

@@ -2,7 +2,7 @@ WITH pairs AS (
     SELECT r.row_id, r.v[5] AS truth, d.v[5] AS donor_year, d.employee_no,
         [(r.v[i] - d.v[i]) * (r.v[i] - d.v[i]) FOR i IN range(1, 5)] AS squares,
         list_sum(squares) * 12 // nullif(list_count(squares), 0) AS distance
-    FROM encoded r JOIN encoded d ON (r.employee_no - d.employee_no) % 5 <> 0
+    FROM encoded r JOIN encoded d ON (r.employee_no::HUGEINT - d.employee_no) % 5 <> 0
     WHERE r.v[5] IS NOT NULL AND d.v[5] IS NOT NULL
 ),
 guesses AS (

@@ -30,7 +30,7 @@ def payslip_anomaly_scores(salary: DataFrame, employees: DataFrame) -> DataFrame
     """Score each reconciled payslip against the employee's own pay and that of their designation.
 
     `own_score` and `peer_score` are signed robust z-scores, from median and interquartile range.
-    `anomaly_score` is the geometric mean of their sizes, so it is high only if both are: steady
+    `anomaly_score` is the harmonic mean of their sizes, so it is high only if both are: steady
     high earners score low, and so does a rise to what peers earn. With only one norm it is the
     size of that score, and without any it is 0.
     """
@@ -47,7 +47,6 @@ def payslip_anomaly_scores(salary: DataFrame, employees: DataFrame) -> DataFrame
         )
         score = F.expr(f"(pay - {name}_median) / spread")
         payslips = left_enrich(payslips, norm, key).withColumn(f"{name}_score", score).drop("spread")
-    combined = "coalesce(sqrt(abs(own_score * peer_score)), abs(own_score), abs(peer_score), 0)"
-    return payslips.selectExpr(
-        "*", f"{combined} AS anomaly_score", f"{combined} >= {AUDIT_SCORE} AS needs_audit"
-    )
+    own, peer = F.abs("own_score"), F.abs("peer_score")
+    combined = F.coalesce(F.try_divide(own * peer * 2, own + peer), own, peer, F.lit(0.0))
+    return payslips.withColumns({"anomaly_score": combined, "needs_audit": combined >= AUDIT_SCORE})

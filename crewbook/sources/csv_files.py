@@ -50,7 +50,8 @@ def csv_scan(
 
     A column is found under its name in `headers` or else its own, in any position; others are
     ignored. Missing tokens and unreadable numbers become null. Spark cannot split a file that may
-    have line breaks inside quotes, so pass `multi_line=False` for a large file that has none.
+    have line breaks inside quotes, so pass `multi_line=False` for a large file that has none. In a
+    file whose lines end in CRLF, Spark reads a quoted CRLF as LF.
     """
     _require_file(spark, path)
     raw = spark.read.csv(path, header=True, multiLine=multi_line, enforceSchema=False, **CSV_DIALECT)

@@ -211,7 +211,10 @@ class Table:
             # Rebalancing gives a small partition one file, and splits a large one over many tasks.
             rows = rows.hint("rebalance", self._partition)
         rows.write.save(target, self._format, partitionBy=self._partition, **self._options)
-        return [f"{name}/{partition}" for partition in self._data.names(name)]
+        written = [f"{name}/{partition}" for partition in self._data.names(name)]
+        if partitions is not None and (strays := set(map(_value, written)) - set(partitions)):
+            raise ValueError(f"{self.path}: rows lie outside the given partitions: {sorted(strays)}")
+        return written
 
     def _commit(
         self, base: _Commit | None, folders: list[str], rows: DataFrame, batch: int | None
