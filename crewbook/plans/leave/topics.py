@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crewbook.functions.text import fold_text
 from crewbook.operators.fuzzy import near_matches
-from crewbook.operators.joins import exclude_flagged, join_lookup, left_enrich
+from crewbook.operators.joins import exclude_flagged, join_lookup
 from crewbook.plans.leave.remarks import MAX_TYPOS, remark_uses
 from crewbook.sources.scratch import materialise
 
