@@ -15,13 +15,14 @@ from crewbook.operators.joins import join_lookup
 def near_matches(
     texts: DataFrame, text: str, phrases: DataFrame, phrase: str, max_edits: int
 ) -> DataFrame:
-    """The distinct pairs of `text` and `phrase` within `max_edits`, with their number of `edits`."""
+    """The distinct pairs of `text` and `phrase` within `max_edits`, with their `edits`."""
     begin = f"(size * part div {max_edits + 1})"
     width = f"(size * (part + 1) div {max_edits + 1} - {begin})"
     segments = (
         phrases.select(phrase)
         .distinct()
-        .selectExpr(phrase, f"length({phrase}) AS size", f"explode(sequence(0, {max_edits})) AS part")
+        .withColumn("size", F.length(phrase))
+        .selectExpr("*", f"explode(sequence(0, {max_edits})) AS part")
         .selectExpr("*", f"substring({phrase}, {begin} + 1, {width}) AS segment")
     )
     longest = phrases.select(F.max(F.length(phrase))).scalar()

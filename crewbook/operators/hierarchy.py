@@ -43,7 +43,7 @@ class Hierarchy:
         self.links = self._states[0].select("node", "parent")
 
     def chains(self) -> DataFrame:
-        """Per `node`: its `parent`, its `top` and `depth` if it has any, and whether it's `in_loop`."""
+        """Per `node`: `parent`, `top` and `depth` if its chain ends, and whether it's `in_loop`."""
         return mark_known_keys(self._states[-1], self._on_loops, "node", "in_loop").selectExpr(
             "node",
             "parent",
@@ -80,7 +80,8 @@ class Hierarchy:
         labelled = values.join(self._looped.select("node", "loop_id"), "node")
         totals = labelled.groupBy("loop_id").agg(F.struct(*sums(*measures)).alias("total"))
         members = join_lookup(keep_known_keys(labelled, self._on_loops, "node"), totals, "loop_id")
-        return members.selectExpr("node", *(f"total.{name} - {name} AS {name}" for name in measures))
+        others = (f"total.{name} - {name} AS {name}" for name in measures)
+        return members.selectExpr("node", *others)
 
 
 def _double(state: DataFrame) -> DataFrame:

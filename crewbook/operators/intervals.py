@@ -27,7 +27,9 @@ def overlap_profile(df: DataFrame, key: str, start: str, end: str, slot_length:
                 {last}, {end}, 0, 1, int({last} > {first}), 0L
             ) AS (slot, instant, starts, ends, carried, booked)""",
     )
-    instants = events.groupBy(key, "slot", "instant").agg(*sums("starts", "ends", "carried", "booked"))
+    instants = events.groupBy(key, "slot", "instant").agg(
+        *sums("starts", "ends", "carried", "booked")
+    )
 
     sweep = f"PARTITION BY {key}, slot ORDER BY instant"
     swept = instants.selectExpr(
@@ -64,15 +66,14 @@ def merge_day_runs(spans: DataFrame, key: str, measures: Sequence[str]) -> DataF
 
     Spans with the same first day are combined beforehand, which bounds a window by the calendar.
     """
-    by_first_day = spans.groupBy(key, "first_day").agg(
-        F.max("last_day").alias("last_day"), *sums(*measures)
-    )
+    combined = [F.max("last_day").alias("last_day"), *sums(*measures)]
+    by_first_day = spans.groupBy(key, "first_day").agg(*combined)
     in_order = f"PARTITION BY {key} ORDER BY first_day ROWS BETWEEN UNBOUNDED PRECEDING AND"
     gap = f"datediff(first_day, max(last_day) OVER ({in_order} 1 PRECEDING))"
     return (
         by_first_day.selectExpr("*", f"{gap} > 1 AS after_gap")
         .selectExpr("*", f"count_if(after_gap) OVER ({in_order} CURRENT ROW) AS run")
         .groupBy(key, "run")
-        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), *sums(*measures))
+        .agg(F.min("first_day").alias("first_day"), *combined)
         .drop("run")
     )

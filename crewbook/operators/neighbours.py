@@ -26,14 +26,13 @@ from crewbook.operators.joins import join_lookup
 from crewbook.session import shuffle_width
 from crewbook.sources.scratch import materialise
 
-# Cells per search that a question may start from.
+# The grid is coarse enough to start from once a search has this many cells on average.
 START_CELLS = 200
 # A level is broadcast up to this many cells, of a few hundred bytes each, and shuffled beyond.
 BROADCAST_CELLS = 200_000
 
-# A cell is 2 ** _LEVEL_BITS times as wide as its children, and one of the top level spans 16,384.
-_LEVEL_BITS = 2
-_TOP_LEVEL = 7
+# The grid's levels, as the number of low bits that a cell ignores. The last one spans any year.
+_LEVEL_BITS = (0, 2, 4, 6, 8, 11, 14)
 
 
 def feature_vector(features: Sequence[str]) -> Column:
@@ -62,11 +61,11 @@ class DonorIndex:
         broadcast_cells: int = BROADCAST_CELLS,
     ):
         self._features = list(features)
-        self._targets = ", ".join(str(self._features.index(name)) for name in targets)
+        self._targets = [self._features.index(name) for name in targets]
         self._k = k
         self._within = list(within)
         self._search = [*within, "target", "known"]
-        self._question = ["lot", *within, "target", "vector"]
+        self._question = ["lot", *self._search, *self._each("x#")]
         self._unit = math.lcm(*range(1, len(features) + 1))
         points = materialise(self._points(donors, key, self._searches(donors, receivers)))
         self._levels = self._grid(points, start_cells, broadcast_cells)
@@ -77,18 +76,25 @@ class DonorIndex:
         They hold `donor_rank`, `donor_key`, `donor_value` and `distance`. A receiver that shares
         no feature with any donor has none.
         """
-        found = self._questions(receivers).repartition(shuffle_width(receivers), "lot")
-        found, keys = found.withColumn("bound", F.lit(None)), self._search
+        # `lot` spreads the questions over tasks, and sorts faster than their features do.
+        found = (
+            self._questions(receivers)
+            .distinct()
+            .selectExpr("*", "xxhash64(*) AS lot", "bigint(NULL) AS bound")
+            .repartition(shuffle_width(receivers), "lot")
+        )
+        keys = self._search
         for cells in self._levels[:-1]:
-            found = self._prune(self._measure(join_lookup(found, cells, keys)))
+            found = self._prune(join_lookup(found, cells, keys))
             keys = [*self._search, "parent"]
-        points = self._measure(join_lookup(found, self._levels[-1], keys))
-        leading = top_per_key(points, self._question, ["near", F.expr("donors[0]")], self._k, "place")
+        points = self._within_bound(join_lookup(found, self._levels[-1], keys))
+        points = points.selectExpr(*self._question, "near", "donors", "donors[0] AS first")
+        leading = top_per_key(points, self._question, ["near", "first"], self._k, "place")
         candidates = leading.selectExpr(*self._question, "near", "inline(donors)")
         order = ["near", "donor_key", "donor_value"]
         return top_per_key(candidates, self._question, order, self._k, "donor_rank").select(
             *self._within,
-            "vector",
+            feature_vector(self._each("x#")).alias("vector"),
             F.get(F.lit(self._features), "target").alias("target"),
             "donor_rank",
             "donor_key",
@@ -96,20 +102,27 @@ class DonorIndex:
             F.expr(f"sqrt(near * {len(self._features)} / {self._unit}) AS distance"),
         )
 
-    def _each(self, template: str, separator: str = ", ") -> str:
-        """SQL that repeats `template` with every feature's index in place of `#`."""
-        return separator.join(template.replace("#", str(i)) for i in range(len(self._features)))
+    def _each(self, template: str) -> list[str]:
+        """`template` once per feature, with the feature's index in place of `#`."""
+        return [template.replace("#", str(index)) for index in range(len(self._features))]
+
+    def _sum(self, template: str) -> str:
+        return f"({' + '.join(self._each(template))})"
+
+    def _numbered(self, df: DataFrame, *others: str) -> DataFrame:
+        features = (f"int({quoted(name)}) AS x{i}" for i, name in enumerate(self._features))
+        return df.selectExpr(*self._within, *features, *others)
+
+    def _per_target(self, df: DataFrame) -> DataFrame:
+        """Each row once per `target`, with its `value` of that feature."""
+        pairs = ", ".join(f"{target}, x{target}" for target in self._targets)
+        return df.selectExpr("*", f"explode(map({pairs})) AS (target, value)")
 
     def _questions(self, receivers: DataFrame) -> DataFrame:
-        """The distinct questions. `lot` is a hash that spreads them, and sorts faster than they do."""
-        known = self._each("if(vector[#] IS NULL, 0, shiftleft(1, #))", " + ")
-        return (
-            receivers.select(*self._within, feature_vector(self._features).alias("vector"))
-            .selectExpr("*", f"explode(array({self._targets})) AS target")
-            .where("vector[target] IS NULL")
-            .distinct()
-            .selectExpr("*", f"{known} AS known", "xxhash64(*) AS lot")
-        )
+        """One row per gap; bit i of `known` tells whether the receiver has feature i."""
+        known = self._sum("if(x# IS NULL, 0, shiftleft(1, #))")
+        gaps = self._per_target(self._numbered(receivers)).where("value IS NULL")
+        return gaps.selectExpr("* EXCEPT (value)", f"{known} AS known")
 
     def _searches(self, donors: DataFrame, receivers: DataFrame | None) -> DataFrame:
         """At most one row per target and subset of the features."""
@@ -117,85 +130,87 @@ class DonorIndex:
             return self._questions(receivers).select("target", "known").distinct()
         return (
             donors.sparkSession.range(2 ** len(self._features), numPartitions=1)
-            .selectExpr(f"explode(array({self._targets})) AS target", "int(id) AS known")
+            .select(F.explode(F.lit(self._targets)).alias("target"), F.expr("int(id) AS known"))
             .where("getbit(known, target) = 0")
         )
 
     def _points(self, donors: DataFrame, key: str, searches: DataFrame) -> DataFrame:
-        rows = donors.select(*self._within, feature_vector(self._features).alias("vector"), key)
+        vector = [*self._within, *self._each("x#")]
         vectors = (
-            top_per_key(rows, [*self._within, "vector"], [key], self._k, "place")
-            .groupBy(*self._within, "vector")
+            top_per_key(self._numbered(donors, key), vector, [key], self._k, "place")
+            .groupBy(*vector)
             .agg(F.sort_array(F.collect_list(F.struct(key)))[key].alias("donor_key"))
         )
         projected = (
-            vectors.selectExpr("*", "posexplode(vector) AS (target, value)")
+            self._per_target(vectors)
             .where("value IS NOT NULL")
             .join(F.broadcast(searches), "target")
             .selectExpr(
                 *self._search,
-                f"array({self._each('if(getbit(known, #) = 1, vector[#], NULL)')}) AS cell",
+                *self._each("if(getbit(known, #) = 1, x#, NULL) AS p#"),
                 "donor_key",
                 "array_repeat(value, size(donor_key)) AS donor_value",
             )
-            .where(f"coalesce({self._each('cell[#]')}) IS NOT NULL")
+            .dropna(how="all", subset=self._each("p#"))
         )
         # The first k donors of a point all belong to the k vectors with the earliest first donors.
+        point = [*self._search, *self._each("p#")]
         first_donor = [F.expr("donor_key[0]"), F.expr("donor_value[0]")]
         merged = "sort_array(flatten(collect_list(arrays_zip(donor_key, donor_value))))"
         return (
-            top_per_key(projected, [*self._search, "cell"], first_donor, self._k, "place")
-            .groupBy(*self._search, "cell")
+            top_per_key(projected, point, first_donor, self._k, "place")
+            .groupBy(*point)
             .agg(F.expr(f"slice({merged}, 1, {self._k}) AS donors"))
         )
 
-    def _grid(self, points: DataFrame, start_cells: int, broadcast_cells: int) -> list[DataFrame]:
-        """The levels to descend, ending with the points. Cells have donor counts and tight corners."""
-        cell = F.expr(f"array({self._each(f'shiftright(cell[#], level * {_LEVEL_BITS})')}) AS cell")
-        pyramid = materialise(
-            points.selectExpr("*", f"explode(sequence(1, {_TOP_LEVEL})) AS level")
-            .groupBy(*self._search, "level", cell)
-            .agg(
-                F.expr(f"array({self._each('min(cell[#])')}) AS low"),
-                F.expr(f"array({self._each('max(cell[#])')}) AS high"),
-                F.expr("sum(size(donors)) AS n"),
-                F.expr("count(*) AS points"),
-            )
+    def _cell(self, corner: str, bits: int) -> str:
+        return f"array({', '.join(self._each(f'shiftright({corner}#, {bits})'))})"
+
+    def _cells(self, points: DataFrame, bits: int) -> DataFrame:
+        """The cells of one level, each with its number of donors and its tight corners."""
+        if bits == 0:
+            corners = [*self._each("p# AS low#"), *self._each("p# AS high#")]
+            return points.selectExpr(*self._search, *corners, "donors")
+        return points.groupBy(*self._search, F.expr(self._cell("p", bits)).alias("cell")).agg(
+            F.expr("sum(size(donors)) AS n"),
+            *map(F.expr, [*self._each("min(p#) AS low#"), *self._each("max(p#) AS high#")]),
         )
-        sizes = (
-            pyramid.selectExpr(*self._search, "stack(2, level, 1L, 0, if(level = 1, points, 0))")
-            .groupBy(*self._search, F.col("col0").alias("level"))
-            .agg(F.sum("col1").alias("cells"))
-            .groupBy("level")
-            .agg(F.max("cells"), F.sum("cells"))
-        )
-        parent = F.expr(f"array({self._each(f'shiftright(cell[#], {_LEVEL_BITS})')})")
-        leaves = points.selectExpr("*", "cell AS low", "cell AS high")
+
+    def _grid(self, points: DataFrame, start_cells: int, broadcast_cells: int) -> list[DataFrame]:
+        """The levels to descend, ending with the points. Estimated sizes only steer the work."""
+        search = ", ".join(self._search)
+        cell_ids = [f"xxhash64({search}, {self._cell('p', bits)})" for bits in _LEVEL_BITS]
+        count_of = "hll_sketch_estimate(hll_sketch_agg({}))".format
+        point_count, searches, *sizes = points.selectExpr(
+            "count(*)", count_of(f"xxhash64({search})"), *map(count_of, cell_ids)
+        ).first()
         levels = []
-        for level, widest, total in sorted(sizes.collect()) or [(0, 0, 0)]:
-            cells = (pyramid.where(f"level = {level}") if level else leaves).withColumn("parent", parent)
-            levels.insert(0, F.broadcast(cells) if total <= broadcast_cells else cells)
-            if widest <= start_cells:
+        for bits, size in zip(_LEVEL_BITS, sizes):
+            if levels:
+                levels[0] = levels[0].withColumn("parent", F.expr(self._cell("low", bits)))
+            levels.insert(0, self._cells(points, bits))
+            if size <= start_cells * searches:
                 break
-        return levels
-
-    def _measure(self, candidates: DataFrame) -> DataFrame:
-        """Add the scaled squared distances to a cell's `near` and `far` side; drop those too far."""
-        weight = f"({self._unit} div ({self._each('int(low[#] IS NOT NULL)', ' + ')}))"
-        least = "greatest(low[#] - vector[#], vector[#] - high[#], 0L)"
-        most = "greatest(vector[#] - low[#], high[#] - vector[#], 0L)"
-        return candidates.selectExpr(
-            "*",
-            f"{weight} * ({self._each(f'{least} * {least}', ' + ')}) AS near",
-            f"{weight} * ({self._each(f'{most} * {most}', ' + ')}) AS far",
-        ).where("bound IS NULL OR near <= bound")
+        return [F.broadcast(cells) if point_count <= broadcast_cells else cells for cells in levels]
+
+    def _squared_distance(self, gap: str) -> Column:
+        weight = f"{self._unit} div {self._sum('int(low# IS NOT NULL)')}"
+        return F.expr(f"({weight}) * bigint({self._sum(f'pow({gap}, 2)')})")
+
+    def _within_bound(self, cells: DataFrame) -> DataFrame:
+        """Add the scaled squared distance to each cell's `near` side, and drop those too far."""
+        near = self._squared_distance("greatest(low# - x#, x# - high#, 0)")
+        return cells.withColumn("near", near).where("bound IS NULL OR near <= bound")
 
     def _prune(self, cells: DataFrame) -> DataFrame:
         """Keep, as `parent`, the cells that can hold one of their question's k nearest donors."""
         question = f"PARTITION BY {', '.join(self._question)}"
+        donors_within_far = f"sum(n) OVER ({question} ORDER BY far ROWS UNBOUNDED PRECEDING)"
         return (
-            cells.selectExpr("*", f"sum(n) OVER ({question} ORDER BY far ROWS UNBOUNDED PRECEDING) AS sure")
+            self._within_bound(cells)
+            .withColumn("far", self._squared_distance("greatest(x# - low#, high# - x#, 0)"))
+            .withColumn("sure", F.expr(donors_within_far))
             .withColumn("bound", F.expr(f"min(if(sure >= {self._k}, far, NULL)) OVER ({question})"))
             .where("bound IS NULL OR near <= bound")
-            .selectExpr(*self._question, "known", "bound", "cell AS parent")
+            .selectExpr(*self._question, "bound", "cell AS parent")
         )

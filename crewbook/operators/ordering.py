@@ -17,7 +17,7 @@ _PIECE = ["_group", "_block"]
 def sort_rows(
     df: DataFrame, column: str, ascending: bool = True, then: Sequence[str] = ()
 ) -> DataFrame:
-    """Sort by one column, nulls last. Name an id in `then` to spread a hot value over many tasks."""
+    """Sort by one column, nulls last. An id in `then` spreads a hot value over many tasks."""
     return df.orderBy(F.asc_nulls_last(column) if ascending else F.desc_nulls_last(column), *then)
 
 
@@ -62,11 +62,11 @@ class SortedBlocks:
 
     def running_sum(self, name: str, value: Column, total: str | None = None) -> SortedBlocks:
         """Add the sum of `value` up to and including each row, and optionally the group's total."""
-        group = Window.partitionBy("_group")
+        earlier = self._across().rowsBetween(Window.unboundedPreceding, -1)
         carried = self._carry(
             F.sum(value),
-            _before=F.sum("_summary").over(self._across().rowsBetween(Window.unboundedPreceding, -1)),
-            _total=F.sum("_summary").over(group),
+            _before=F.sum("_summary").over(earlier),
+            _total=F.sum("_summary").over(Window.partitionBy("_group")),
         )
         so_far = F.sum(value).over(self._within().rowsBetween(Window.unboundedPreceding, 0))
         added = {name: F.zeroifnull("_before") + F.zeroifnull(so_far)}
@@ -93,6 +93,7 @@ class SortedBlocks:
         return replace(self, _rows=carried.withColumn(name, adjacent).drop("_beyond"))
 
     def _carry(self, summary: Column, **from_other_pieces: Column) -> DataFrame:
+        # With one block nothing is split, and the constant lets Catalyst drop the whole join.
         pieces = F.lit(1) if self._is_one_block else F.count("*").over(Window.partitionBy("_group"))
         split_pieces = (
             self._rows.groupBy(*_PIECE)

@@ -62,7 +62,7 @@ def summarise(
 def exact_quantiles(
     df: DataFrame, column: str, probabilities: Mapping[str, float], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """`value_count`, `mean` and the named, linearly interpolated quantiles of `column` per group."""
+    """Per group: `value_count`, `mean` and the named, linearly interpolated quantiles."""
     return summarise(histogram(df, column, keys), probabilities, keys)
 
 

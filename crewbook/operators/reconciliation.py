@@ -9,7 +9,7 @@ from crewbook.functions.numbers import abs_residual, truncate_to_int
 
 
 def is_unreconciled(net: str, gross: str, deductions: str, tolerance: float) -> Column:
-    """Whether the gap reaches `tolerance`. A net or gross of 0 means "not filled in" and is exempt."""
+    """Whether the gap reaches `tolerance`. A net or gross of 0 was left unfilled, and is exempt."""
     gap = abs_residual(F.col(net), F.col(gross), F.col(deductions))
     return (F.col(net) != 0) & (F.col(gross) != 0) & (gap >= tolerance)
 

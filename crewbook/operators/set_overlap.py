@@ -33,9 +33,9 @@ def overlapping_sets(
             F.count("*").alias("size"), F.max(F.struct("degree", "member")).alias("busiest")
         )
     )
-    pairing = join_lookup(ranked.where("degree > 1"), sets, "owner").where("member != busiest.member")
+    shared = join_lookup(ranked.where("degree > 1"), sets, "owner")
 
-    pairs = _count_pairs(pairing, chunk_sets)
+    pairs = _count_pairs(shared.where("member != busiest.member"), chunk_sets)
     for side in "ab":
         details = sets.toDF(f"set_{side}", f"size_{side}", f"busiest_{side}")
         pairs = join_lookup(pairs, details, f"set_{side}")

@@ -19,8 +19,9 @@ def current_attendance(spark: SparkSession, out_dir: str) -> Table:
 
 
 def merge_load(table: Table, load: DataFrame, mark: int | None = None) -> None:
-    """Merge one load. The latest delivery of an id wins, so loads may repeat or come in any order."""
-    rows = select_columns(load, ATTENDANCE.names).withColumn("first_received_at", F.col("received_at"))
+    """Merge one load. An id's latest delivery wins, so loads may repeat or come in any order."""
+    rows = select_columns(load, ATTENDANCE.names)
+    rows = rows.withColumn("first_received_at", F.col("received_at"))
     table.merge(rows, _latest_deliveries, table.partitions_of(rows), mark)
 
 

@@ -30,7 +30,8 @@ from crewbook.sources.schemas import EMPLOYEE
 
 def absence_spells(attendance: DataFrame, employees: DataFrame) -> DataFrame:
     """Unbroken spells of absent days. Only a worked day ends one; a day without records doesn't."""
-    days = dated(valid_records(attendance)).groupBy(EMPLOYEE, "day").agg(F.max("hours").alias("hours"))
+    records = dated(valid_records(attendance))
+    days = records.groupBy(EMPLOYEE, "day").agg(F.max("hours").alias("hours"))
     backwards = Window.partitionBy(EMPLOYEE).orderBy(F.desc("day"))
     next_worked = F.expr("min(if(hours > 0, day, NULL))").over(
         backwards.rowsBetween(Window.unboundedPreceding, 0)

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crewbook.operators.filters import filter_range
 from crewbook.operators.joins import keep_known_keys
 from crewbook.operators.quantiles import fence_columns, fence_report, iqr_outliers
+from crewbook.operators.sketches import approx_quantiles
 from crewbook.operators.trimming import trim_until_stable
 from crewbook.plans.attendance.records import MAX_HOURS, PROJECT, with_hours
 from crewbook.sources.schemas import EMPLOYEE
 
-# The rank of an estimated quartile is off by at most one part in this many.
-_QUARTILE_ACCURACY = 4_000
+# The rank of an estimated quartile is off by less than this share of all values.
+QUARTILE_RANK_ERROR = 0.001
 
 
 def recorded_hours(attendance: DataFrame, employees: DataFrame) -> DataFrame:
@@ -43,13 +43,9 @@ def hours_quartile_fences(attendance: DataFrame, employees: DataFrame) -> DataFr
 
 def approx_hours_quartiles(attendance: DataFrame, employees: DataFrame) -> DataFrame:
     """One row: quartiles and fences from a sketch of fixed size, in a single pass."""
-    quartiles = F.percentile_approx("hours", [0.25, 0.75], _QUARTILE_ACCURACY)
-    return (
-        recorded_hours(attendance, employees)
-        .agg(F.count("*").alias("value_count"), quartiles.alias("quartiles"))
-        .selectExpr("value_count", "quartiles[0] AS q1", "quartiles[1] AS q3")
-        .withColumns(fence_columns())
-    )
+    records = recorded_hours(attendance, employees)
+    quartiles = approx_quantiles(records, "hours", {"q1": 0.25, "q3": 0.75}, QUARTILE_RANK_ERROR)
+    return quartiles.withColumns(fence_columns())
 
 
 def hours_outlier_records(attendance: DataFrame, employees: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from crewbook.plans.attendance.records import (
     dated,
     seconds_late,
     valid_records,
+    with_project,
     worked_records,
 )
 from crewbook.sources.schemas import EMPLOYEE
@@ -23,11 +24,6 @@ from crewbook.sources.schemas import EMPLOYEE
 _SKETCH_BITS = 13
 
 
-def with_project(attendance: DataFrame) -> DataFrame:
-    """Rows that name a project."""
-    return attendance.where(F.isnotnull(PROJECT))
-
-
 def project_month_rollup(attendance: DataFrame, employees: DataFrame) -> DataFrame:
     """Staffing, hours and absence per project and month, per project, and overall."""
     measures = ("worked_rows", "absent_rows", "total_hours")
@@ -59,7 +55,8 @@ def approx_project_headcount(attendance: DataFrame, employees: DataFrame) -> Dat
     # Sketches are slow to update, so repeats of a person are counted away before they reach one.
     per_person = dated(worked_records(attendance)).groupBy(PROJECT, year, EMPLOYEE).count()
     per_year = keep_known_keys(per_person, employees, EMPLOYEE).groupBy(PROJECT, "work_year").agg(
-        F.sum("count").alias("worked_rows"), F.hll_sketch_agg(EMPLOYEE, _SKETCH_BITS).alias("people")
+        F.sum("count").alias("worked_rows"),
+        F.hll_sketch_agg(EMPLOYEE, _SKETCH_BITS).alias("people"),
     )
     grains = {"year": [PROJECT, "work_year"], "project": [PROJECT], "total": []}
     estimate = F.hll_sketch_estimate(F.hll_union_agg("people"))
@@ -86,7 +83,8 @@ def project_most_late(attendance: DataFrame, employees: DataFrame, top: int = 3)
 
 def project_assignments(attendance: DataFrame, employees: DataFrame) -> DataFrame:
     """Runs of recorded days on which an employee's most-booked project stayed the same."""
-    bookings = dated(valid_records(with_project(attendance))).groupBy(EMPLOYEE, "day", PROJECT).count()
+    records = dated(valid_records(with_project(attendance)))
+    bookings = records.groupBy(EMPLOYEE, "day", PROJECT).count()
     days = top_per_key(bookings, [EMPLOYEE, "day"], [F.desc("count"), PROJECT], 1, "place")
     by_day = Window.partitionBy(EMPLOYEE).orderBy("day")
     moves = F.expr(f"count_if({PROJECT} != came_from)")
@@ -101,8 +99,8 @@ def project_assignments(attendance: DataFrame, employees: DataFrame) -> DataFram
         )
     )
     previous = F.lag(PROJECT).over(Window.partitionBy(EMPLOYEE).orderBy("moves"))
-    report = assignments.select(
-        EMPLOYEE, "first_day", "last_day", PROJECT, "recorded_days", previous.alias("previous_project")
+    report = assignments.withColumn("previous_project", previous).select(
+        EMPLOYEE, "first_day", "last_day", PROJECT, "recorded_days", "previous_project"
     )
     return keep_known_keys(report, employees, EMPLOYEE)
 

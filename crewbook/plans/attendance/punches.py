@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewbook.functions.dates import DAY_SECONDS, days_between, parse_clock, parse_date, parse_instant
+from crewbook.functions.dates import (
+    DAY_SECONDS,
+    days_between,
+    parse_clock,
+    parse_date,
+    parse_instant,
+)
 from crewbook.functions.numbers import round_to_int
 from crewbook.operators.columns import with_parsed
 from crewbook.operators.intervals import overlap_profile
@@ -48,11 +54,13 @@ def punch_hours_mismatch(attendance: DataFrame, employees: DataFrame) -> DataFra
 
 def overnight_punctuality(attendance: DataFrame, employees: DataFrame) -> DataFrame:
     """Lateness, early leaving and overtime per employee, with shifts that may end the next day."""
-    clocks = {"entered": "in_time", "exited": "out_time", "opens": "shift_start", "closes": "shift_end"}
     shifts = with_parsed(
         worked_records(attendance),
         nights=days_between(parse_date(F.col("out_date")), parse_date(F.col("work_date"))),
-        **{name: parse_clock(F.col(text)) for name, text in clocks.items()},
+        entered=parse_clock(F.col("in_time")),
+        exited=parse_clock(F.col("out_time")),
+        opens=parse_clock(F.col("shift_start")),
+        closes=parse_clock(F.col("shift_end")),
     ).selectExpr(
         EMPLOYEE,
         "entered - opens AS late",

@@ -35,6 +35,11 @@ def worked_records(attendance: DataFrame) -> DataFrame:
     return filter_range(with_hours(attendance), "hours", 0, MAX_HOURS, closed="right")
 
 
+def with_project(attendance: DataFrame) -> DataFrame:
+    """Rows that name a project."""
+    return attendance.where(F.isnotnull(PROJECT))
+
+
 def dated(records: DataFrame) -> DataFrame:
     """Rows with a readable work date, which is added as `day`."""
     return with_parsed(records, day=parse_date(F.col("work_date"))).where("day IS NOT NULL")
@@ -43,7 +48,8 @@ def dated(records: DataFrame) -> DataFrame:
 def hours_problem() -> Column:
     """Why a row's `hours` make it invalid; null if they don't."""
     hours = F.col("hours")
-    return first_match({"unreadable": F.isnull(hours), "out_of_range": ~hours.between(0, MAX_HOURS)})
+    in_range = hours.between(0, MAX_HOURS)
+    return first_match({"unreadable": F.isnull(hours), "out_of_range": ~in_range})
 
 
 def seconds_late() -> Column:

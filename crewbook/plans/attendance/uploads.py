@@ -99,7 +99,7 @@ def _judge_lines(files: DataFrame) -> DataFrame:
 
 
 def upload_audit(files: DataFrame) -> DataFrame:
-    """Per file: whether it was usable, what it lacked, its line counts, and what it is a copy of."""
+    """Per file: its outcome, missing columns and line counts, and which file it is a copy of."""
     counts = _judge_lines(files).groupBy("file_id", "outcome", "missing_columns", "data_lines").agg(
         F.expr("count_if(verdict = 'ragged') AS ragged_lines"),
         F.expr("count_if(verdict = 'bad_key') AS bad_key_lines"),

@@ -31,7 +31,8 @@ def _problem() -> Column:
 
 def valid_updates(updates: DataFrame) -> DataFrame:
     """Upserts and deletes that name an employee, with `is_delete`."""
-    return updates.where(F.isnull(_problem())).selectExpr("*", "change_kind = 'delete' AS is_delete")
+    valid = updates.where(F.isnull(_problem()))
+    return valid.withColumn("is_delete", F.col("change_kind") == "delete")
 
 
 def invalid_updates(updates: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def employee_history(updates: DataFrame) -> DataFrame:
     """
     # A delete leaves no state, so it differs from any upsert but not from another delete.
     state = F.when(~F.col("is_delete"), F.struct(*HISTORY_FIELDS))
-    states = latest_per_key(valid_updates(updates), [EMPLOYEE, "effective_at"], ["update_id"]).select(
+    deciding = latest_per_key(valid_updates(updates), [EMPLOYEE, "effective_at"], ["update_id"])
+    states = deciding.select(
         EMPLOYEE, F.col("effective_at").alias("valid_from"), state.alias("state")
     )
     return (

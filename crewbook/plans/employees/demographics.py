@@ -81,7 +81,7 @@ def knn_imputed_features(employees: DataFrame, k: int = NEIGHBOURS) -> DataFrame
 
 
 def marital_vote_comparison(employees: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """Each filled marital status as any one married donor decides it, and as their majority does."""
+    """Each filled marital status as any one married donor decides it, and as a majority does."""
     features = imputation_features(employees).withColumn("was_missing", F.isnull(MARITAL))
     return knn_impute(features, FEATURES, [MARITAL], EMPLOYEE, k).where("was_missing").select(
         EMPLOYEE,
@@ -141,12 +141,12 @@ def imputation_backtest(
     )
 
     donors = known.withColumn("fold", other_folds)
+    most = max(neighbour_counts)
     index = DonorIndex(
-        donors, FEATURES, [BIRTH_YEAR], EMPLOYEE, max(neighbour_counts), within=["fold"], receivers=hidden
-    )
-    fills = index.nearest(hidden).groupBy("fold", "vector").agg(
-        *(F.expr(f"avg(if(donor_rank <= {k}, donor_value, NULL)) AS fill_{k}") for k in neighbour_counts)
+        donors, FEATURES, [BIRTH_YEAR], EMPLOYEE, most, within=["fold"], receivers=hidden
     )
+    means = (f"avg(if(donor_rank <= {k}, donor_value, NULL)) AS fill_{k}" for k in neighbour_counts)
+    fills = index.nearest(hidden).groupBy("fold", "vector").agg(*map(F.expr, means))
 
     def error(guess: str) -> str:
         return f"sum(rows * abs({guess} - truth)) / sum(rows)"

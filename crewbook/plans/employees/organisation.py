@@ -28,7 +28,8 @@ def _reporting_lines(employees: DataFrame) -> Hierarchy:
     claims = employees.selectExpr(f"{EMPLOYEE} AS node", "reporting_emp_1 AS parent")
     numbers = employees.selectExpr(f"{EMPLOYEE} AS parent")
     manager = F.expr("min(if(is_known AND parent != node, parent, NULL)) AS parent")
-    return Hierarchy(mark_known_keys(claims, numbers, "parent", "is_known").groupBy("node").agg(manager))
+    checked = mark_known_keys(claims, numbers, "parent", "is_known")
+    return Hierarchy(checked.groupBy("node").agg(manager))
 
 
 def reporting_chains(employees: DataFrame) -> DataFrame:
@@ -54,12 +55,13 @@ def manager_rollup(employees: DataFrame, attendance: DataFrame) -> DataFrame:
         "zeroifnull(team_hours) AS team_hours",
         "zeroifnull(team_absent_rows) AS team_absent_rows",
     )
-    direct = lines.links.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("direct_reports"))
-    return direct.join(lines.roll_up(own), "node").withColumnRenamed("node", "manager_no")
+    teams = lines.roll_up(own).withColumnRenamed("node", "manager_no")
+    reports = lines.links.groupBy(F.col("parent").alias("manager_no"))
+    return reports.agg(F.count("*").alias("direct_reports")).join(teams, "manager_no")
 
 
 def rehire_identity_groups(employees: DataFrame) -> DataFrame:
-    """Group employee numbers that share a staff card, or a name and birth year, through any chain."""
+    """Group numbers that share a staff card, or a name and birth year, through any chain."""
     code, name = F.col("employee_code"), fold_text(F.col("full_name"))
     year = parse_year(F.col("year_of_birth"))
     identities = F.array(

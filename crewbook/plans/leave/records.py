@@ -27,7 +27,7 @@ def leave_date() -> Column:
 
 
 def with_dates(leaves: DataFrame) -> DataFrame:
-    """Turn `leave_date` and `applied_date` into dates, ignoring the time that follows the latter."""
+    """Turn `leave_date` and `applied_date` into dates, ignoring a time after the latter."""
     return leaves.withColumn("applied_date", first_token(F.col("applied_date"))).withColumns(
         {"leave_date": leave_date(), "applied_date": parse_date(F.col("applied_date"), _DATE_FORMS)}
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +15,13 @@ from crewbook.operators.joins import (
     left_enrich,
     mark_known_keys,
 )
+from crewbook.operators.sketches import frequent_values
 from crewbook.plans.leave.records import with_lag
 from crewbook.sources.schemas import EMPLOYEE
 from crewbook.sources.scratch import materialise
 
 MAX_TYPOS = 2
 
-# With this many counters, a remark's count is off by less than 0.05% of all remarks.
-_SKETCH_COUNTERS = 6_000
-
 
 def _listed(reason_phrases: DataFrame) -> DataFrame:
     return reason_phrases.selectExpr("phrase AS remarks")
@@ -81,16 +77,7 @@ def unlisted_remark_matches(leaves: DataFrame, reason_phrases: DataFrame) -> Dat
 def approx_frequent_remarks(
     leaves: DataFrame, reason_phrases: DataFrame, min_share: float = 0.005
 ) -> DataFrame:
-    """Remarks that make up at least `min_share` of all, from a sketch instead of a shuffle of texts.
-
-    The sketch never underestimates, so none is missed; one just short of the share may appear too.
-    """
-    top = f"approx_top_k(remarks, {2 * math.ceil(1 / min_share)}, {_SKETCH_COUNTERS})"
-    frequent = (
-        _written(leaves)
-        .selectExpr("count(*) AS total", f"{top} AS top")
-        .selectExpr("total", "inline(top) AS (remarks, use_estimate)")
-        .where(F.col("use_estimate") >= F.floor(F.col("total") * min_share - 1e-9) + 1)
-        .drop("total")
-    )
-    return mark_known_keys(frequent, _listed(reason_phrases), "remarks", "is_listed")
+    """Remarks that make up `min_share` of all or more, from a sketch, so no text is shuffled."""
+    frequent = frequent_values(_written(leaves), "remarks", min_share)
+    marked = mark_known_keys(frequent, _listed(reason_phrases), "remarks", "is_listed")
+    return marked.withColumnRenamed("estimate", "use_estimate")

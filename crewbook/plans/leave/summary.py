@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewbook.functions.labels import first_match
-from crewbook.operators.aggregates import expand_grains, group_count_if
+from crewbook.operators.aggregates import group_count_if, sums
 from crewbook.operators.columns import require_columns, stack
 from crewbook.operators.filters import filter_range
 from crewbook.operators.joins import keep_known_keys
@@ -74,20 +74,19 @@ def leave_notice_profile(leaves: DataFrame, employees: DataFrame) -> DataFrame:
         "same_day": lag == 0,
         "after": lag <= MAX_LAG_DAYS,
     }
-    requests = keep_known_keys(with_lag(leaves), employees, EMPLOYEE).withColumn(
-        "notice_band", first_match(bands, "too_late")
-    )
-    # One scan counts the requests both per person and per lag.
-    counts = materialise(
-        expand_grains(requests, {"person": [EMPLOYEE], "lag": ["lag"]})
-        .groupBy(*keys, EMPLOYEE, "lag")
+    counts = (
+        with_lag(leaves)
+        .groupBy("apply_type", EMPLOYEE, "lag")
         .agg(F.count("*").alias("weight"))
+        .transform(keep_known_keys, employees, EMPLOYEE)
+        .withColumn("notice_band", first_match(bands, "too_late"))
+        .transform(materialise)
     )
-    lags = counts.where("lag IS NOT NULL").selectExpr(*keys, "double(lag) AS value", "weight")
-    people = counts.where(F.isnotnull(EMPLOYEE))
-    return stack([people, summarise(lags, {"median": 0.5}, keys)]).groupBy(*keys).agg(
+    lags = counts.groupBy(*keys, lag.cast("double").alias("value")).agg(*sums("weight"))
+    # Stacking and regrouping matches the null category with itself, which a join would not.
+    return stack([counts, summarise(lags, {"median": 0.5}, keys)]).groupBy(*keys).agg(
         F.sum("weight").alias("request_count"),
-        F.count(EMPLOYEE).alias("employee_count"),
+        F.count_distinct(EMPLOYEE).alias("employee_count"),
         F.max("mean").alias("mean_lag"),
         F.max("median").alias("median_lag"),
     )

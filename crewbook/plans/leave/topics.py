@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewbook.functions.labels import first_match
 from crewbook.functions.text import fold_text
 from crewbook.operators.fuzzy import near_matches
 from crewbook.operators.joins import exclude_flagged, join_lookup
@@ -56,23 +58,21 @@ def leave_remark_topics(leaves: DataFrame, topics: Mapping[str, str] = TOPIC_WOR
         .select("remark_id", "uses", "pos", fold_text(F.col("col")).alias("clause"))
         .where(F.col("clause").rlike(r"\p{L}"))
     )
-    wordings = _standard_wordings(materialise(clauses.groupBy("clause").agg(F.sum("uses").alias("n"))))
-    labelled = wordings.withColumn("topic", _topic_of("reason", topics))
+    counted = materialise(clauses.groupBy("clause").agg(F.sum("uses").alias("n")))
+    topic = first_match({name: _mentions("reason", words) for name, words in topics.items()})
+    meanings = _standard_wordings(counted).withColumn("topic", topic)
+    labelled = join_lookup(clauses, meanings, "clause")
     leading = F.min(F.struct(F.isnull("topic").alias("no_topic"), "pos", "reason", "topic"))
-    reasons = join_lookup(clauses, labelled, "clause").groupBy("remark_id").agg(leading.alias("best"))
+    reasons = labelled.groupBy("remark_id").agg(leading.alias("best"))
     return remarks.join(reasons, "remark_id", "left").select(
         "remarks", "uses", "best.reason", F.coalesce("best.topic", F.lit(OTHER)).alias("topic")
     )
 
 
-def _topic_of(column: str, topics: Mapping[str, str]) -> Column:
-    text = F.col(column)
-    return F.coalesce(
-        *(
-            F.when(text.rlike(rf"(?<!\p{{L}})(?:{'|'.join(words.split())})(?:e?s)?(?!\p{{L}})"), topic)
-            for topic, words in topics.items()
-        )
-    )
+def _mentions(column: str, words: str) -> Column:
+    """Whether the text has one of `words`, or its plural, as a whole word."""
+    choices = "|".join(map(re.escape, words.split()))
+    return F.col(column).rlike(rf"(?<!\p{{L}})(?:{choices})(?:e?s)?(?!\p{{L}})")
 
 
 def _misspellings(clauses: DataFrame, wordings: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def payslip_anomaly_scores(salary: DataFrame, employees: DataFrame) -> DataFrame
             *key, f"median AS {name}_median", f"{spread} AS spread"
         )
         score = F.expr(f"(pay - {name}_median) / spread")
-        payslips = left_enrich(payslips, norm, key).withColumn(f"{name}_score", score).drop("spread")
+        compared = left_enrich(payslips, norm, key)
+        payslips = compared.withColumn(f"{name}_score", score).drop("spread")
     own, peer = F.abs("own_score"), F.abs("peer_score")
     combined = F.coalesce(F.try_divide(own * peer * 2, own + peer), own, peer, F.lit(0.0))
     return payslips.withColumns({"anomaly_score": combined, "needs_audit": combined >= AUDIT_SCORE})

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewbook.operators.joins import keep_known_keys
-from crewbook.plans.attendance.projects import with_project
-from crewbook.plans.attendance.records import PROJECT, dated, worked_records
+from crewbook.plans.attendance.records import PROJECT, dated, with_project, worked_records
 from crewbook.plans.leave.holidays import mark_holidays
 from crewbook.sources.schemas import EMPLOYEE
 from crewbook.sources.scratch import materialise
 
 # Crews move between sites often, so a day's weight in a project's level halves this quickly.
 HALF_LIFE_DAYS = 3.0
+# The weekly and holiday pattern is that of the last 52 weeks before the test.
+PATTERN_DAYS = 364
 
 
 def project_hours_forecast(
@@ -31,20 +32,20 @@ def project_hours_forecast(
     """
     worked = keep_known_keys(dated(worked_records(with_project(attendance))), employees, EMPLOYEE)
     daily = materialise(worked.groupBy(PROJECT, "day").agg(F.sum("hours").alias("hours")))
-    # One row per day, and four-digit years have 3.7 million days: safe to broadcast.
     calendar = F.broadcast(materialise(_calendar(daily, holidays, horizon_days, half_life_days)))
+    test_days = calendar.where("age < 0")
 
-    history = daily.join(calendar.where("age >= 0"), "day").groupBy(PROJECT).agg(
-        F.expr("sum(weight * hours) AS recent_hours"), F.min("day").alias("day")
+    levels = (
+        daily.join(calendar, "day", "left")
+        .where("age IS NULL OR age >= 0")
+        .groupBy(PROJECT)
+        .agg(F.expr("zeroifnull(try_divide(sum(weight * hours), max(factors_since))) AS level"))
     )
-    levels = history.join(calendar, "day").selectExpr(
-        PROJECT, "zeroifnull(try_divide(recent_hours, factors_since)) AS level"
-    )
-    test_days = calendar.where("age < 0").selectExpr("collect_list(struct(day, factor))").scalar()
+    factors = test_days.selectExpr("collect_list(struct(day, factor))").scalar()
     return (
-        levels.withColumn("test_days", test_days)
-        .selectExpr(PROJECT, "level", "inline(test_days)")
-        .join(daily.join(calendar.where("age < 0"), "day", "left_semi"), [PROJECT, "day"], "left")
+        levels.withColumn("factors", factors)
+        .selectExpr(PROJECT, "level", "inline(factors)")
+        .join(daily.join(test_days, "day", "left_semi"), [PROJECT, "day"], "left")
         .selectExpr(
             PROJECT,
             "day AS work_date",
@@ -55,31 +56,30 @@ def project_hours_forecast(
 
 
 def _calendar(daily: DataFrame, holidays: DataFrame, horizon: int, half_life: float) -> DataFrame:
-    """Every day of the data, with its `factor` and its `age`, which is negative for a test day.
+    """The `horizon + PATTERN_DAYS` last days with their `factor` and `age`, negative in the test.
 
     `factors_since` sums the weighted factors from that day up to the test, so that a new project
     is not averaged over the days before it began.
     """
-    days = daily.selectExpr("min(day) AS first", "max(day) AS last").selectExpr(
-        "explode(sequence(first, last)) AS day", "last"
+    days = (
+        daily.selectExpr("min(day) AS first", "max(day) AS last")
+        .selectExpr("*", f"explode(sequence({-horizon}, {PATTERN_DAYS - 1})) AS age")
+        .selectExpr("*", f"date_sub(last, age + {horizon}) AS day")
+        .where("day >= first")
     )
     totals = daily.groupBy("day").agg(F.sum("hours").alias("total"))
-    kinds = mark_holidays(days.join(F.broadcast(totals), "day", "left"), holidays).selectExpr(
-        "day",
-        "last",
-        "zeroifnull(total) AS total",
-        f"datediff(last, day) - {horizon} AS age",
-        "if(is_holiday, -1, weekday(day)) AS kind",
-    )
-    past_mean = "avg(if(age >= 0, total, NULL)) OVER"
-    return kinds.selectExpr(
-        "*",
-        f"coalesce({past_mean} (PARTITION BY last, kind), {past_mean} (PARTITION BY last)) AS factor",
-        f"if(age >= 0, pow(0.5, age / {half_life}), 0) AS weight",
-    ).selectExpr(
-        "day",
-        "age",
-        "factor",
-        "weight",
-        "sum(weight * factor) OVER (PARTITION BY last ORDER BY age) AS factors_since",
+    past_mean = "avg(if(age >= 0, zeroifnull(total), NULL))"
+    of_kind = f"{past_mean} OVER (PARTITION BY last, if(is_holiday, -1, weekday(day)))"
+    return (
+        mark_holidays(days.join(totals, "day", "left"), holidays)
+        .selectExpr(
+            "last",
+            "day",
+            "age",
+            f"coalesce({of_kind}, {past_mean} OVER (PARTITION BY last)) AS factor",
+            f"if(age >= 0, pow(0.5, age / {half_life}), 0) AS weight",
+        )
+        .selectExpr(
+            "*", "sum(weight * factor) OVER (PARTITION BY last ORDER BY age) AS factors_since"
+        )
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -43,12 +44,12 @@ def net_pay_feature_importance(salary: DataFrame, trees: int = 12, depth: int =
         forest = RandomForestRegressor(
             labelCol=NET, numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.6", seed=SEED
         )
-        importances = forest.fit(_assembled(payslips, features)).featureImportances.toArray().tolist()
-    ranked = sorted(zip(features, importances), key=lambda pair: (-pair[1], pair[0]))
-    return salary.sparkSession.createDataFrame(
-        [(name, share, rank) for rank, (name, share) in enumerate(ranked, start=1)],
-        "feature_name string, importance double, importance_rank int",
+        importances = forest.fit(_assembled(payslips, features)).featureImportances.toArray()
+    ranking = pa.table({"feature_name": features, "importance": importances}).sort_by(
+        [("importance", "descending"), ("feature_name", "ascending")]
     )
+    ranks = pa.array(range(1, len(features) + 1), pa.int32())
+    return salary.sparkSession.createDataFrame(ranking.append_column("importance_rank", ranks))
 
 
 def net_pay_estimate(salary: DataFrame) -> DataFrame:
@@ -80,5 +81,6 @@ def _linear_fit(training: DataFrame, features: list[str]) -> Column:
     # A trace of ridge penalty keeps the solution unique when columns depend on each other.
     regression = LinearRegression(labelCol=NET, solver="normal", regParam=1e-3)
     model = regression.fit(_assembled(training, features))
-    terms = (F.zeroifnull(name) * float(weight) for name, weight in zip(features, model.coefficients))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.zeroifnull(name) * weight for name, weight in zip(features, weights))
     return finite(sum(terms, F.lit(model.intercept)))

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from crewbook.sources.schemas import EMPLOYEE
 from crewbook.sources.scratch import materialise
 
 SEED = 7
+_K_MEANS_ATTEMPTS = 10
 
 # Every fifth employee number is kept out of training, so that the scores can be tested.
 _HOLD_OUT_EVERY = 5
@@ -26,7 +26,7 @@ def attrition_risk(attendance: DataFrame, employees: DataFrame) -> DataFrame:
     people = attendance_habits(attendance, employees).join(labels, EMPLOYEE).selectExpr(
         "*", f"{EMPLOYEE} % {_HOLD_OUT_EVERY} = 0 AS is_test", "double(has_left) AS label"
     )
-    people = VectorAssembler(inputCols=list(HABITS), outputCol="features").transform(materialise(people))
+    people = materialise(people).withColumn("features", array_to_vector(F.array(*HABITS)))
     training = people.where("NOT is_test")
     (base_rate,) = training.agg(F.avg("label")).first()
     if base_rate in (None, 0, 1):
@@ -42,18 +42,28 @@ def employee_segments(attendance: DataFrame, employees: DataFrame, segments: int
     people = _standardised(materialise(attendance_habits(attendance, employees)))
     # Weighted distinct points keep two starting centres from falling on the same spot.
     points = materialise(people.groupBy("point").count())
-    if points.limit(segments + 1).count() > segments:
-        features = array_to_vector(F.col("point")).alias("features")
-        means = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=SEED)
-        assigned = means.fit(points.select("count", features)).transform(people.select("*", features))
-        people = assigned.withColumn("cluster", F.col("prediction"))
+    if points.count() > segments:
+        clustered = _k_means(points, segments).transform(_with_vector(people))
     else:
-        people = people.withColumn("cluster", F.col("point"))
-    # There is one row per segment.
-    sizes = people.groupBy("cluster").agg(F.expr("-count(*) AS smallness"))
-    by_size = sizes.selectExpr("sort_array(collect_list(struct(smallness, cluster))).cluster").scalar()
-    segment = F.array_position(by_size, F.col("cluster")).cast("int")
-    return people.select(EMPLOYEE, *HABITS, segment.alias("segment"))
+        clustered = people.withColumn("cluster", F.col("point"))
+    sizes = clustered.groupBy("cluster").count()
+    by_size = sizes.selectExpr("sort_array(collect_list(struct(count, cluster)), false).cluster")
+    segment = F.array_position(by_size.scalar(), F.col("cluster")).cast("int")
+    return clustered.select(EMPLOYEE, *HABITS, segment.alias("segment"))
+
+
+def _with_vector(points: DataFrame) -> DataFrame:
+    return points.withColumn("features", array_to_vector(F.col("point")))
+
+
+def _k_means(points: DataFrame, k: int) -> KMeansModel:
+    """Fit k non-empty clusters, starting anew in the rare case that one runs empty."""
+    means = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=100, tol=5e-3)
+    for attempt in range(_K_MEANS_ATTEMPTS):
+        model = means.setSeed(SEED + attempt).fit(_with_vector(points))
+        if all(model.summary.clusterSizes):
+            return model
+    raise RuntimeError(f"k-means left a cluster empty in all {_K_MEANS_ATTEMPTS} attempts")
 
 
 def _standardised(people: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from itertools import starmap
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -41,8 +44,9 @@ def pay_component_totals(salary: DataFrame, salary_dictionary: DataFrame) -> Dat
         .groupBy("component")
         .agg(F.get(F.lit(CATEGORIES), F.min("category")).alias("category"))
     )
+    amounts = [quoted(name) for name in columns_of_type(salary, DoubleType)]
     totals = (
-        salary.unpivot("pay_month", [*map(quoted, columns_of_type(salary, DoubleType))], "component", "amount")
+        salary.unpivot("pay_month", amounts, "component", "amount")
         .where(finite(F.col("amount")) != 0)
         .groupBy("pay_month", "component")
         .agg(F.count("*").alias("payslip_count"), F.sum("amount").alias("total_amount"))
@@ -57,25 +61,19 @@ def pay_component_check(salary: DataFrame, salary_dictionary: DataFrame) -> Data
     """Payslips whose gross or total deduction is not the sum of its listed components."""
     # At most one row per category and column of `salary`.
     listed = component_lookup(salary_dictionary, salary).where("has_column").collect()
-    sides = []
-    for side, total in _TOTAL_OF.items():
-        parts = [quoted(row.component) for row in listed if CATEGORIES[row.category] == side]
-        sides.append(f"'{side}', {total}, " + " + ".join(["0L", *map("zeroifnull({})".format, parts)]))
-    amounts = {*_TOTAL_OF.values(), *(row.component for row in listed)}
-    return (
-        salary.withColumns({name: to_cents(F.col(quoted(name))) for name in amounts})
-        .selectExpr(
-            "pay_id",
+
+    def compared(side: str, total: str) -> Column:
+        names = [row.component for row in listed if CATEGORIES[row.category] == side]
+        parts = (F.zeroifnull(to_cents(F.col(quoted(name)))) for name in names)
+        return F.struct(
+            F.lit(side).alias("side"),
             EMPLOYEE,
-            f"stack({len(sides)}, {', '.join(sides)}) AS (side, stated_cents, component_cents)",
+            to_cents(F.col(total)).alias("stated_cents"),
+            reduce(F.try_add, parts, F.expr("0L")).alias("component_cents"),
         )
+
+    return (
+        salary.select("pay_id", F.inline(F.array(*starmap(compared, _TOTAL_OF.items()))))
         .where("stated_cents != component_cents")
-        .selectExpr(
-            "pay_id",
-            "side",
-            EMPLOYEE,
-            "stated_cents",
-            "component_cents",
-            "try_subtract(stated_cents, component_cents) AS difference_cents",
-        )
+        .withColumn("difference_cents", F.try_subtract("stated_cents", "component_cents"))
     )

@@ -14,6 +14,7 @@ from crewbook.operators.aggregates import expand_grains, latest_per_key, sums
 from crewbook.operators.columns import stack
 from crewbook.operators.joins import join_lookup, keep_known_keys
 from crewbook.operators.quantiles import exact_quantiles
+from crewbook.operators.sketches import approx_quantiles
 from crewbook.plans.attendance.records import PROJECT, dated, worked_records
 from crewbook.plans.employees.changes import UPDATE_ORDER, valid_updates
 from crewbook.plans.employees.organisation import employee_groups
@@ -24,8 +25,8 @@ from crewbook.sources.scratch import materialise
 
 PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# The rank of an estimated percentile is off by at most one part in this many.
-_PERCENTILE_ACCURACY = 1_000
+# The rank of an estimated percentile is off by less than this share of the month's payslips.
+PERCENTILE_RANK_ERROR = 0.005
 
 
 def _monthly_pay(salary: DataFrame) -> DataFrame:
@@ -37,27 +38,25 @@ def _monthly_pay(salary: DataFrame) -> DataFrame:
 
 
 def pay_progression(salary: DataFrame, employees: DataFrame) -> DataFrame:
-    """Each employee's pay per month, with the change since the last paid month and the year so far."""
+    """Each employee's monthly pay, its change since the last paid month, and the year so far."""
     in_order = f"OVER (PARTITION BY {EMPLOYEE} ORDER BY month)"
     in_year = f"OVER (PARTITION BY {EMPLOYEE}, year(month) ORDER BY month)"
-    progression = _monthly_pay(salary).withColumn("pay_month", month_text(F.col("month"))).selectExpr(
+    progression = _monthly_pay(salary).select(
         EMPLOYEE,
-        "pay_month",
+        month_text(F.col("month")).alias("pay_month"),
         "pay_cents",
-        f"try_subtract(pay_cents, lag(pay_cents) {in_order}) AS change_cents",
-        f"int(months_between(month, lag(month) {in_order})) AS months_since_previous",
-        f"try_sum(pay_cents) {in_year} AS year_to_date_cents",
+        F.expr(f"try_subtract(pay_cents, lag(pay_cents) {in_order}) AS change_cents"),
+        F.expr(f"int(months_between(month, lag(month) {in_order})) AS months_since_previous"),
+        F.expr(f"try_sum(pay_cents) {in_year} AS year_to_date_cents"),
     )
     return keep_known_keys(progression, employees, EMPLOYEE)
 
 
 def approx_pay_percentiles(salary: DataFrame, employees: DataFrame) -> DataFrame:
     """Estimated percentiles of pay in each month, from sketches that merge across tasks."""
-    estimates = F.percentile_approx("pay", list(PERCENTILES.values()), _PERCENTILE_ACCURACY)
-    return keep_known_keys(reconciled(salary), employees, EMPLOYEE).groupBy("pay_month").agg(
-        F.count("*").alias("payslip_count"),
-        *(estimates[index].alias(name) for index, name in enumerate(PERCENTILES)),
-    )
+    paid = keep_known_keys(reconciled(salary), employees, EMPLOYEE)
+    months = approx_quantiles(paid, "pay", PERCENTILES, PERCENTILE_RANK_ERROR, ["pay_month"])
+    return months.withColumnRenamed("value_count", "payslip_count")
 
 
 def workforce_pay_cube(employees: DataFrame, salary: DataFrame) -> DataFrame:
@@ -98,7 +97,9 @@ def pay_by_designation_as_of(
     )
 
 
-def project_labour_cost(salary: DataFrame, attendance: DataFrame, employees: DataFrame) -> DataFrame:
+def project_labour_cost(
+    salary: DataFrame, attendance: DataFrame, employees: DataFrame
+) -> DataFrame:
     """Split each employee's monthly pay over projects in proportion to the hours worked on them.
 
     Pay for a month without hours goes to the null project, so a month's costs add up to its pay.

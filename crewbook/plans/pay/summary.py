@@ -35,13 +35,12 @@ class PayTotals:
         """Add payslips under a rising `batch` number; a batch that is already in is skipped."""
         if batch is not None and self._table.has_applied(batch):
             return
-        terms = reconciled(payslips).select(
-            EMPLOYEE,
-            F.expr("1L AS pay_rows"),
-            to_cents(F.col("pay")).alias("total_cents"),
-            F.col("received_at").alias("last_received_at"),
+        totals = reconciled(payslips).groupBy(EMPLOYEE).agg(
+            F.count("*").alias("pay_rows"),
+            F.try_sum(to_cents(F.col("pay"))).alias("total_cents"),
+            F.max("received_at").alias("last_received_at"),
         )
-        self._table.merge(keep_known_keys(terms, employees, EMPLOYEE), _add_up, batch=batch)
+        self._table.merge(keep_known_keys(totals, employees, EMPLOYEE), _add_up, batch=batch)
 
     def catch_up(self, salary: DataFrame, employees: DataFrame, batches: int = 3) -> None:
         """Add the payslips that arrived after the last applied batch, in `batches` steps."""
@@ -56,8 +55,8 @@ class PayTotals:
         )
 
 
-def _add_up(stored: DataFrame, terms: DataFrame) -> DataFrame:
-    return stored.unionByName(terms).groupBy(EMPLOYEE).agg(
+def _add_up(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    return stored.unionByName(totals).groupBy(EMPLOYEE).agg(
         F.sum("pay_rows").alias("pay_rows"),
         F.try_sum("total_cents").alias("total_cents"),
         F.max("last_received_at").alias("last_received_at"),

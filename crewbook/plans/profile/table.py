@@ -68,7 +68,7 @@ class StoredProfile:
         stored = self.table.read()
         people = clean_employees(master)
         hires = save_step(key_difference(master, stored, EMPLOYEE))
-        records = (keep_known_keys(table, hires, EMPLOYEE) for table in (attendance, salary, leaves))
+        records = (keep_known_keys(df, hires, EMPLOYEE) for df in (attendance, salary, leaves))
         new_measures = attach_summaries(hires, _summaries(hires, *records))
         measures = stored.select(*new_measures.columns).distinct().unionByName(new_measures)
         wanted = materialise(attach_summaries(people, [measures]))

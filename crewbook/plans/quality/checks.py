@@ -70,9 +70,10 @@ def activity_after_leaving(
     # ISO dates sort like their texts, so only the few rows after the leaving date get parsed.
     later_days = join_lookup(attendance, gone, EMPLOYEE).where("work_date > string(left_on)")
     payslips = monthly(finite_amounts(salary, [NET]).where(f"{NET} > 0"))
+    later_pay = join_lookup(payslips, gone, EMPLOYEE).where("month > left_on")
     activity = [
         dated(worked_records(later_days)).select(EMPLOYEE, "left_on", "hours"),
-        join_lookup(payslips, gone, EMPLOYEE).where("month > left_on").select(EMPLOYEE, "left_on", NET),
+        later_pay.select(EMPLOYEE, "left_on", NET),
     ]
     return stack(activity).groupBy(EMPLOYEE, "left_on").agg(
         F.count("hours").alias("worked_rows_after"),

@@ -97,7 +97,9 @@ components AS (
     FROM salary_dictionary UNPIVOT (cell FOR list IN (COLUMNS(*)))
     WHERE trim(cell, ' ') <> '' GROUP BY ALL
 ),
-leave_words AS (SELECT *, nullif(regexp_extract(applied_date, '[^ \t\r\n]+'), '') AS word FROM leaves),
+leave_words AS (
+    SELECT *, nullif(regexp_extract(applied_date, '[^ \t\r\n]+'), '') AS word FROM leaves
+),
 requests AS (
     SELECT *,
         CASE WHEN leave_date SIMILAR TO '\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}'
@@ -209,7 +211,8 @@ superiors AS (
     WITH RECURSIVE climb AS (
         SELECT employee_no, manager_no AS superior FROM managers WHERE manager_no IS NOT NULL
         UNION
-        SELECT c.employee_no, m.manager_no FROM climb c JOIN managers m ON m.employee_no = c.superior
+        SELECT c.employee_no, m.manager_no
+        FROM climb c JOIN managers m ON m.employee_no = c.superior
         WHERE m.manager_no IS NOT NULL
     )
     FROM climb

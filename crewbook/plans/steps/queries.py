@@ -1,5 +1,4 @@
-"""Single operators over a data folder, each named after the operator and applied where the
-preparation needs it."""
+"""Single operators over a data folder; each entry point is named after its operator."""
 
 from __future__ import annotations
 
@@ -99,7 +98,8 @@ def left_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def overwrite_from(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master with the birth year and marital status that each one's last upsert states."""
     updates = changes.valid_updates(read_table(spark, data_dir, "employee_updates"))
-    latest = aggregates.latest_per_key(updates.where("NOT is_delete"), EMPLOYEE, changes.UPDATE_ORDER)
+    upserts = updates.where("NOT is_delete")
+    latest = aggregates.latest_per_key(upserts, EMPLOYEE, changes.UPDATE_ORDER)
     fields = ["year_of_birth", "marital_status"]
     return joins.overwrite_from(drop_columns(spark, data_dir), latest, EMPLOYEE, fields)
 
@@ -162,7 +162,8 @@ def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All payslips by their gap, largest first."""
-    return ordering.sort_rows(abs_residual(spark, data_dir), "gap", ascending=False, then=["pay_id"])
+    gaps = abs_residual(spark, data_dir)
+    return ordering.sort_rows(gaps, "gap", ascending=False, then=["pay_id"])
 
 
 def sorted_keys(spark: SparkSession, data_dir: str) -> DataFrame:

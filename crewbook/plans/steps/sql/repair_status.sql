@@ -1,2 +1,3 @@
-SELECT employee_no, new_status AS status, new_resigned AS date_resigned, new_inactive AS inactive_date
+SELECT employee_no, new_status AS status, new_resigned AS date_resigned,
+    new_inactive AS inactive_date
 FROM master

@@ -54,7 +54,9 @@ def csv_scan(
     file whose lines end in CRLF, Spark reads a quoted CRLF as LF.
     """
     _require_file(spark, path)
-    raw = spark.read.csv(path, header=True, multiLine=multi_line, enforceSchema=False, **CSV_DIALECT)
+    raw = spark.read.csv(
+        path, header=True, multiLine=multi_line, enforceSchema=False, **CSV_DIALECT
+    )
     source = {}
     for name in schema.names:
         header = (headers or {}).get(name, name)

@@ -2,14 +2,13 @@
 
 Spark's overwrite mode deletes the old files before it writes, so a stop leaves nothing to read and
 a job cannot merge into the table that it reads. Here every write goes to a new folder under
-`data/`, and a small numbered file under `commits/` then lists the folders that make up the table.
+`data/`, and a small file under `commits/` then lists the folders that make up the table.
 """
 
 from __future__ import annotations
 
-import json
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,8 @@ from pyspark.sql.types import StructType
 from crewbook.operators.aggregates import latest_per_key
 from crewbook.operators.columns import select_columns
 from crewbook.operators.joins import Keys
-from crewbook.sources.folders import Folder, OwnSubfolders
+from crewbook.sources.commits import Commit, CommitLog
+from crewbook.sources.folders import OwnSubfolders
 from crewbook.sources.scratch import staged
 
 # Partition values as text; None stands for the whole table.
@@ -30,11 +30,11 @@ _FEW_PARTITIONS = 16
 
 
 class RowCountError(RuntimeError):
-    """A write held other rows than expected, and was not published."""
+    """A write held another number of rows than expected, and was not published."""
 
 
 def stripe(key: str) -> Column:
-    """A partition for an integer key that rises over time; there are at most 650.
+    """A partition for an integer key that rises over time; there are at most 625.
 
     A stripe spans about 4% of the keys below it, and 700,000 at least. At any size of table, a
     batch of recent keys so touches only the last few stripes.
@@ -47,14 +47,6 @@ def period(day: str, days: int = 64) -> Column:
     return F.expr(f"floor(unix_date({day}) / {days})")
 
 
-@dataclass(frozen=True)
-class _Commit:
-    number: int
-    schema: dict
-    folders: list[str]
-    batch: int | None
-
-
 class Table:
     """A stored table with one writer at a time.
 
@@ -74,7 +66,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._data = OwnSubfolders(spark, f"{path}/data")
-        self._commits = Folder(spark, f"{path}/commits")
+        self._log = CommitLog(spark, f"{path}/commits")
         self._derived = partition_by if isinstance(partition_by, Column) else None
         self._partition = partition_by if self._derived is None else _DERIVED_PARTITION
         self._format = file_format
@@ -82,12 +74,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return self._latest() is not None
+        return self._log.latest().number > 0
 
     def last_batch(self) -> int | None:
         """The number of the latest applied batch, if there is one."""
-        commit = self._latest()
-        return commit.batch if commit else None
+        return self._log.latest().batch
 
     def has_applied(self, batch: int) -> bool:
         """Whether this batch is in the table already."""
@@ -98,28 +89,22 @@ class Table:
         """The folders that hold the current rows, for tools other than this class."""
         return [f"{self._data.path}/{folder}" for folder in self._published().folders]
 
-    def read(self, partitions: Partitions = None) -> DataFrame:
-        """The current rows, or those of some partitions."""
-        commit = self._published()
-        wanted = [f for f in commit.folders if partitions is None or _value(f) in partitions]
-        return self._load(wanted, StructType.fromJson(commit.schema))
-
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        commit = self._latest()
-        return {_value(folder) for folder in commit.folders} if commit and self._partition else set()
-
-    def last_written_partitions(self) -> set[str]:
-        """The partitions of the latest write that held any rows."""
-        writes = [folder.partition("/") for folder in self._published().folders]
-        return {_value(partition) for write, _, partition in writes if write == writes[-1][0]}
+        return {_partition_of(folder) for folder in self._log.latest().folders} - {None}
 
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The partitions that `rows` belong to; None if the table has none."""
         if self._partition is None:
             return None
-        values = self._with_partition(rows).selectExpr(f"string({self._partition})").distinct()
-        return {value for (value,) in values.collect()}
+        values = self._with_partition(rows).select(self._partition).distinct()
+        return {str(value) for (value,) in values.collect()}
+
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """The current rows, or those of some partitions."""
+        commit = self._published()
+        wanted = [folder for folder in commit.folders if _lies_in(folder, partitions)]
+        return self._load(wanted, StructType.fromJson(commit.schema))
 
     def replace(
         self,
@@ -129,26 +114,27 @@ class Table:
         expect_rows: int | None = None,
     ) -> None:
         """Put `rows` in place of the whole table, or of the given partitions."""
-        base = self._latest()
+        base = self._log.latest()
         written = self._save(rows, partitions)
         if expect_rows is not None:
             found = self._load(written, rows.schema).count()
             if found != expect_rows:
                 raise RowCountError(f"{self.path}: wrote {found} rows, expected {expect_rows}")
-        others = [] if base is None or partitions is None else base.folders
-        self._commit(base, [f for f in others if _value(f) not in partitions] + written, rows, batch)
+        others = [folder for folder in base.folders if not _lies_in(folder, partitions)]
+        self._commit(base, others + written, rows.schema, batch)
 
-    def append(self, rows: DataFrame, partitions: Partitions = None, batch: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, partitions: Partitions = None, batch: int | None = None
+    ) -> None:
         """Add `rows`, which lie in `partitions` if those are given."""
-        base = self._latest()
-        self._commit(base, (base.folders if base else []) + self._save(rows, partitions), rows, batch)
+        base = self._log.latest()
+        self._commit(base, base.folders + self._save(rows, partitions), rows.schema, batch)
 
     def append_new(self, rows: DataFrame, partitions: Partitions, batch: int | None = None) -> None:
         """Add the distinct `rows` that aren't stored yet, looking only at their `partitions`."""
-        candidates = rows.withColumn("_stored", F.lit(False))
-        stored = self._stored_like(rows, partitions).withColumn("_stored", F.lit(True))
-        seen = stored.unionByName(candidates).groupBy(*rows.columns).agg(F.max("_stored").alias("_stored"))
-        self.append(seen.where("NOT _stored").drop("_stored"), partitions, batch)
+        both = _marked_union(self._stored_like(rows, partitions), rows)
+        distinct = both.groupBy(*rows.columns).agg(F.bool_and("_is_new").alias("_is_new"))
+        self.append(distinct.where("_is_new").drop("_is_new"), partitions, batch)
 
     def merge(
         self,
@@ -166,33 +152,34 @@ class Table:
             with staged(changes) as saved:
                 self.merge(saved, combine, self.partitions_of(saved), batch)
         else:
-            self.replace(combine(self._stored_like(changes, partitions), changes), partitions, batch)
+            stored = self._stored_like(changes, partitions)
+            self.replace(combine(stored, changes), partitions, batch)
 
     def upsert(self, changes: DataFrame, keys: Keys, batch: int | None = None) -> None:
         """Put each of `changes` in place of the stored row with the same keys, or insert it."""
 
         def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = stored.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
-            return latest_per_key(both, keys, ["_new"]).drop("_new")
+            return latest_per_key(_marked_union(stored, new), keys, ["_is_new"]).drop("_is_new")
 
         self.merge(changes, newest, batch=batch)
 
-    def _stored_like(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
-        return self.read(partitions) if self.exists() else self._load([], rows.schema)
-
-    def _latest(self) -> _Commit | None:
-        names = self._commits.names()
-        return _Commit(**json.loads(self._commits.read_text(names[-1]))) if names else None
+    def compact(self, max_folders: int = 50) -> None:
+        """Rewrite the partitions that appends have spread over more than `max_folders` folders."""
+        spread = Counter(map(_partition_of, self._log.latest().folders))
+        if crowded := [partition for partition, folders in spread.items() if folders > max_folders]:
+            self.replace(self.read(crowded), crowded)
 
-    def _published(self) -> _Commit:
-        commit = self._latest()
-        if commit is None:
+    def _published(self) -> Commit:
+        if not self.exists():
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        return commit
+        return self._log.latest()
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows if self._derived is None else rows.withColumn(self._partition, self._derived)
 
+    def _stored_like(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
+        return self.read(partitions) if self.exists() else self._load([], rows.schema)
+
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
@@ -201,6 +188,7 @@ class Table:
         return select_columns(reader.load(paths, self._format, schema), schema.names)
 
     def _save(self, rows: DataFrame, partitions: Partitions) -> list[str]:
+        # Named like a partition, so that Spark reads the folders of many writes as one table.
         name = self._data.new_name("write=w")
         target = f"{self._data.path}/{name}"
         if self._partition is None:
@@ -212,20 +200,27 @@ class Table:
             rows = rows.hint("rebalance", self._partition)
         rows.write.save(target, self._format, partitionBy=self._partition, **self._options)
         written = [f"{name}/{partition}" for partition in self._data.names(name)]
-        if partitions is not None and (strays := set(map(_value, written)) - set(partitions)):
-            raise ValueError(f"{self.path}: rows lie outside the given partitions: {sorted(strays)}")
+        if strays := [_partition_of(f) for f in written if not _lies_in(f, partitions)]:
+            raise ValueError(f"{self.path}: rows lie outside the given partitions: {strays}")
         return written
 
     def _commit(
-        self, base: _Commit | None, folders: list[str], rows: DataFrame, batch: int | None
+        self, base: Commit, folders: list[str], schema: StructType, batch: int | None
     ) -> None:
-        base = base or _Commit(0, {}, [], None)
         batch = base.batch if batch is None else batch
-        commit = _Commit(base.number + 1, rows.schema.jsonValue(), folders, batch)
-        self._commits.create_text(f"{commit.number:012}.json", json.dumps(asdict(commit)))
+        self._log.add(Commit(base.number + 1, schema.jsonValue(), folders, batch))
         # The previous state stays for readers that are still at work on it.
         self._data.discard_all_but({folder.partition("/")[0] for folder in folders + base.folders})
 
 
-def _value(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _partition_of(folder: str) -> str | None:
+    return folder.rpartition("=")[2] if "/" in folder else None
+
+
+def _lies_in(folder: str, partitions: Partitions) -> bool:
+    return partitions is None or _partition_of(folder) in partitions
+
+
+def _marked_union(stored: DataFrame, new: DataFrame) -> DataFrame:
+    new = new.withColumn("_is_new", F.lit(True))
+    return stored.withColumn("_is_new", F.lit(False)).unionByName(new)

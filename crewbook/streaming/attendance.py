@@ -92,7 +92,7 @@ def landing_tables(spark: SparkSession, out_dir: str) -> tuple[Table, Table]:
 def land_attendance(
     attendance: DataFrame, employees: DataFrame, out_dir: str, every: str | None = None
 ) -> DataFrame:
-    """Append each distinct record once, to the accepted table or with a reason to the quarantine."""
+    """Append each distinct record once: to the accepted table, or with a reason to quarantine."""
     accepted, quarantine = landing_tables(employees.sparkSession, out_dir)
     reason = F.when(F.col("is_known"), hours_problem()).otherwise("unknown_employee")
 
@@ -102,7 +102,9 @@ def land_attendance(
         # A repeated batch finds its rejects stored already, and adds nothing.
         rejects = records.withColumn("reason", reason).where("reason IS NOT NULL")
         quarantine.append_new(rejects.select(*_RECORD, "reason"), stripes)
-        accepted.append_new(records.where(F.isnull(reason)).select(*_RECORD, "hours"), stripes, batch)
+        quarantine.compact()
+        passed = keep_known_keys(valid_records(rows), employees, EMPLOYEE)
+        accepted.append_new(passed.select(*_RECORD, "hours"), stripes, batch)
 
     landed = maintain_table(accepted, attendance, land, every)
     return landed.selectExpr(*("hours AS work_hours" if n == "hourly_time" else n for n in _RECORD))
@@ -114,23 +116,25 @@ def watch_work_runs(
     """Keep every run of consecutive worked days, and return those of `LONG_RUN_DAYS` or more.
 
     Short runs are stored too, since a late record can join two of them. Runs are partitioned by
-    their last day: one that ended before a batch's earliest day cannot change.
+    their last day: one that ended well before a batch's earliest day cannot change.
     """
     table = Table(employees.sparkSession, f"{out_dir}/work_runs", period("last_day"))
 
     def extend(rows: DataFrame, batch: int) -> None:
-        days = dated(worked_records(rows)).selectExpr(
+        spans = dated(worked_records(rows)).selectExpr(
             EMPLOYEE, "day AS first_day", "day AS last_day", "hours AS total_hours"
         )
-        spans = keep_known_keys(days, employees, EMPLOYEE)
         touched = table.partitions_of(_work_days(rows, "last_day"))
         if touched and table.exists():
             earliest = min(map(int, touched))
             touched |= {stored for stored in table.partitions() if int(stored) >= earliest - 1}
             spans = table.read(touched).unionByName(spans)
-        table.replace(merge_day_runs(spans, EMPLOYEE, ["total_hours"]), touched, batch)
+        runs = merge_day_runs(spans, EMPLOYEE, ["total_hours"])
+        table.replace(keep_known_keys(runs, employees, EMPLOYEE), touched, batch)
 
-    runs = maintain_table(table, attendance, extend, every).selectExpr(
-        EMPLOYEE, "first_day", "last_day", "datediff(last_day, first_day) + 1L AS run_days", "total_hours"
+    return (
+        maintain_table(table, attendance, extend, every)
+        .withColumn("run_days", F.expr("datediff(last_day, first_day) + 1L"))
+        .where(f"run_days >= {LONG_RUN_DAYS}")
+        .select(EMPLOYEE, "first_day", "last_day", "run_days", "total_hours")
     )
-    return runs.where(f"run_days >= {LONG_RUN_DAYS}")

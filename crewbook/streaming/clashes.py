@@ -31,20 +31,23 @@ def watch_leave_work_clashes(
     spark = employees.sparkSession
     bookings = Table(spark, f"{out_dir}/day_bookings", period("clash_date"))
     clashes = Table(spark, f"{out_dir}/leave_work_clashes", period("clash_date"))
-    arriving = [
-        dated(worked_records(attendance)).selectExpr(EMPLOYEE, "day AS clash_date", "attendance_id"),
-        leave_days(leaves).where("length = 1").selectExpr(EMPLOYEE, "day AS clash_date"),
-    ]
+    work = dated(worked_records(attendance)).select(EMPLOYEE, "day", "attendance_id")
+    full_leave = leave_days(leaves).where("length = 1").select(EMPLOYEE, "day")
+    arriving = stack([work, full_leave]).withColumnRenamed("day", "clash_date")
 
     def match(rows: DataFrame, batch: int) -> None:
+        periods = bookings.partitions_of(rows)
         if not bookings.has_applied(batch):
-            bookings.append(rows.withColumn("batch", F.lit(batch).cast("bigint")), batch=batch)
-        periods = bookings.last_written_partitions()
-        booked = bookings.read(periods)
-        work = booked.where("attendance_id IS NOT NULL")
-        on_leave = booked.where("attendance_id IS NULL").groupBy(*_DAY).agg(F.min("batch").alias("since"))
-        found = join_lookup(work, keep_known_keys(on_leave, employees, EMPLOYEE), _DAY)
-        new = found.where(f"{batch} IN (batch, since)").select(*_DAY, "attendance_id")
-        clashes.append_new(new, periods, batch)
-
-    return maintain_table(clashes, stack(arriving), match, every)
+            bookings.append(rows.withColumn("batch", F.lit(batch).cast("bigint")), periods, batch)
+            bookings.compact()
+        clashes.append_new(_clashes_of(batch, bookings.read(periods), employees), periods, batch)
+
+    return maintain_table(clashes, arriving, match, every)
+
+
+def _clashes_of(batch: int, bookings: DataFrame, employees: DataFrame) -> DataFrame:
+    """The clashes of which `batch` brought the work, or the first leave booking."""
+    leave = bookings.where("attendance_id IS NULL").groupBy(*_DAY)
+    on_leave = keep_known_keys(leave.agg(F.min("batch").alias("since")), employees, EMPLOYEE)
+    found = join_lookup(bookings.where("attendance_id IS NOT NULL"), on_leave, _DAY)
+    return found.where(f"{batch} IN (batch, since)").select(*_DAY, "attendance_id")

@@ -25,7 +25,9 @@ from crewbook.streaming.feeds import maintain_table
 STATE_FIELDS = ("designation_id", "reporting_emp_1", "status")
 
 
-def maintain_employee_state(updates: DataFrame, out_dir: str, every: str | None = None) -> DataFrame:
+def maintain_employee_state(
+    updates: DataFrame, out_dir: str, every: str | None = None
+) -> DataFrame:
     """Keep each changed employee's latest state by effective time, whatever the arrival order.
 
     A deleted employee stays as a marked row, so that an older upsert cannot bring them back.
@@ -51,9 +53,11 @@ def complete_updates(
 ) -> DataFrame:
     """Append each upsert once, with birth year and marital status filled from the master."""
     table = Table(employees.sparkSession, f"{out_dir}/completed_updates", stripe("update_id"))
-    imputer = KnnImputer(imputation_features(employees), FEATURES, WRITTEN_BACK, EMPLOYEE, NEIGHBOURS)
-    records = with_features(valid_updates(updates).where("NOT is_delete")).selectExpr(
-        "update_id", EMPLOYEE, *FEATURES, f"{BIRTH_YEAR} IS NULL OR {MARITAL} IS NULL AS was_incomplete"
+    donors = imputation_features(employees)
+    imputer = KnnImputer(donors, FEATURES, WRITTEN_BACK, EMPLOYEE, NEIGHBOURS)
+    was_incomplete = F.isnull(BIRTH_YEAR) | F.isnull(MARITAL)
+    records = with_features(valid_updates(updates).where("NOT is_delete")).select(
+        "update_id", EMPLOYEE, *FEATURES, was_incomplete.alias("was_incomplete")
     )
 
     def complete(rows: DataFrame, batch: int) -> None:

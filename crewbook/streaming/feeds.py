@@ -50,9 +50,10 @@ def maintain_table(
             rows.write.format("noop").mode("append").save()
         else:
             apply_batch(rows, number)
+            table.compact()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(once)
     run_stream(writer, f"{table.path}/checkpoint", every)
     if not table.exists():
-        apply_batch(table.spark.createDataFrame([], stream.schema), -1)
+        apply_batch(table.spark.createDataFrame([], stream.schema).limit(0), -1)
     return table.read()

@@ -18,7 +18,9 @@ def nearest_donors(receiver: tuple, donors: list[tuple[int, tuple]], target: int
     for key, donor in donors:
         squares = [(a - b) ** 2 for a, b in zip(receiver, donor) if a is not None and b is not None]
         if squares and donor[target] is not None:
-            ranked.append((Fraction(len(receiver) * sum(squares), len(squares)), key, donor[target]))
+            ranked.append(
+                (Fraction(len(receiver) * sum(squares), len(squares)), key, donor[target])
+            )
     return sorted(ranked)[:k]
 
 
@@ -57,7 +59,8 @@ def iso_date(text: str | None) -> date | None:
 
 
 def _integer(text: str) -> int | None:
-    return int(text) if re.fullmatch("[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63 else None
+    fits = re.fullmatch("[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63
+    return int(text) if fits else None
 
 
 def read_sheet(text: str | None) -> tuple[str, list[str], list[tuple]]:

@@ -39,10 +39,14 @@ class _Maker(random.Random):
         return self.choice(odd) if self.random() < share else usual
 
     def number(self):
-        return HOT if self.random() < 1 / 3 else self.mostly(self.choice(NUMBERS[:30]), [None, 900, 901])
+        return HOT if self.random() < 1 / 3 else self.mostly(
+            self.choice(NUMBERS[:30]), [None, 900, 901]
+        )
 
     def day(self) -> date:
-        return date(2021, 12, 20) + timedelta(self.mostly(self.randrange(25), [50, 51, 52, 130, 400]))
+        return date(2021, 12, 20) + timedelta(
+            self.mostly(self.randrange(25), [50, 51, 52, 130, 400])
+        )
 
     def us_date(self, first_year: int) -> str:
         usual = f"{self.randint(1, 12)}/{self.randint(1, 28)}/{self.randint(first_year, 2022)}"
@@ -50,7 +54,9 @@ class _Maker(random.Random):
 
     def clock(self, hour: int) -> str:
         hour, minute = self.mostly(hour, list(range(24))), self.choice([0, 0, 7, 22, 30, 59])
-        usual = self.choice([f"{hour}:{minute:02}", f"{hour:02}:{minute:02}:{self.choice([0, 18, 30]):02}"])
+        usual = self.choice(
+            [f"{hour}:{minute:02}", f"{hour:02}:{minute:02}:{self.choice([0, 18, 30]):02}"]
+        )
         return self.mostly(usual, BAD_CLOCKS, 0.05)
 
     def person(self, number) -> dict:
@@ -58,10 +64,16 @@ class _Maker(random.Random):
         return {
             "employee_no": number,
             "employee_code": self.mostly(f"W-{self.randrange(160)}", [None, "", "\\N", "NA"]),
-            "full_name": self.choice(["Ann Example", " ann \t EXAMPLE", "Änn Example", "Bo", " ", None]),
-            "title": self.choice(["Mr", "Ms", "Miss", "Single", "Married", " Dr, \"x\"", "None", None]),
+            "full_name": self.choice(
+                ["Ann Example", " ann \t EXAMPLE", "Änn Example", "Bo", " ", None]
+            ),
+            "title": self.choice(
+                ["Mr", "Ms", "Miss", "Single", "Married", " Dr, \"x\"", "None", None]
+            ),
             "gender": self.mostly(self.choice(["Male", "Female"]), [None, "male", "Male "]),
-            "marital_status": self.mostly(self.choice(["Single"] * 5 + ["Married"]), [None, "single"], 0.3),
+            "marital_status": self.mostly(
+                self.choice(["Single"] * 5 + ["Married"]), [None, "single"], 0.3
+            ),
             "year_of_birth": self.mostly(
                 str(self.randint(1975, 1990)), [None, "'0000'", "0000", "1980\n", "198", "N/A"], 0.3
             ),
@@ -79,12 +91,16 @@ class _Maker(random.Random):
         return {
             "attendance_id": record_id * 3001,
             "employee_no": self.number(),
-            "project_code": self.mostly(self.choice("1129"), [None, "10", "01", " 1", "é", "😀", "￮"]),
+            "project_code": self.mostly(
+                self.choice("1129"), [None, "10", "01", " 1", "é", "😀", "￮"]
+            ),
             "work_date": self.mostly(str(day), BAD_DATES, 0.05),
             "out_date": self.mostly(str(day + timedelta(night)), BAD_DATES, 0.05),
             "in_time": self.clock(22 if night else 8),
             "out_time": self.clock(6 if night else 16),
-            "hourly_time": self.mostly(self.mostly(f"{self.gauss(8, 0.5):.2f}", ["0", "8"], 0.4), ODD_HOURS),
+            "hourly_time": self.mostly(
+                self.mostly(f"{self.gauss(8, 0.5):.2f}", ["0", "8"], 0.4), ODD_HOURS
+            ),
             "shift_start": self.clock(22 if night else 8),
             "shift_end": self.clock(6 if night else 16),
             "received_at": moment(self.randrange(480) / 8),
@@ -92,14 +108,18 @@ class _Maker(random.Random):
 
     def payslip(self, pay_id: int) -> dict:
         def amount(usual: float):
-            return self.mostly(round(usual, 2), [None, 0.0, 0.0, -0.0, math.nan, math.inf, -math.inf], 0.1)
+            return self.mostly(
+                round(usual, 2), [None, 0.0, 0.0, -0.0, math.nan, math.inf, -math.inf], 0.1
+            )
 
         base, bonus, levy = self.choice([30000, self.uniform(2e4, 6e4)]), 500.25, 1200.1
         gap = self.mostly(0, [0.01, 999.5, 1000, -1000, 5000.5, -90000], 0.3)
         return {
             "pay_id": pay_id,
             "employee_no": self.number(),
-            "pay_month": self.mostly(str(self.day())[:7], [None, "2022-13", "2022-1", "0000-00", "a/b"]),
+            "pay_month": self.mostly(
+                str(self.day())[:7], [None, "2022-13", "2022-1", "0000-00", "a/b"]
+            ),
             "total_earnings_2": amount(base + bonus),
             "total_deduction": amount(levy),
             "net_salary": amount(base + bonus - levy + gap),
@@ -117,7 +137,9 @@ class _Maker(random.Random):
         day = self.day()
         applied = day + timedelta(self.choice([-30, -1, 0, 1, 2, 9, 600, 601]))
         forms = ["{0}", "{0.month}/{0.day}/{0.year}"]
-        stamp = self.choice(["{}", "{} 09:00:00", " \t{}\n9:00"]).format(self.choice(forms).format(applied))
+        stamp = self.choice(["{}", "{} 09:00:00", " \t{}\n9:00"]).format(
+            self.choice(forms).format(applied)
+        )
         return {
             "employee_no": self.number(),
             "leave_date": self.mostly(self.choice(forms).format(day), BAD_DATES),
@@ -140,7 +162,9 @@ class _Maker(random.Random):
 
     def sheet(self) -> str | None:
         columns = self.sample(list(EXPORT_HEADERS["attendance"].items()), 10)
-        columns = self.mostly(columns, [columns[2:], columns + columns[:1], [*columns, ("x", "Note")]], 0.4)
+        columns = self.mostly(
+            columns, [columns[2:], columns + columns[:1], [*columns, ("x", "Note")]], 0.4
+        )
         styles = ["{}"] * 12 + ['"{}"', '"{}"', '"{},""x"""', '"{}"tail', 'a"{}', '"NA"']
 
         def line(cells: list, odd_share: float) -> str:
@@ -151,7 +175,9 @@ class _Maker(random.Random):
         lines = [header]
         for record in map(self.attendance, range(self.randrange(12))):
             usual = line([record.get(name) for name, _ in columns], 0.5)
-            lines.append(self.mostly(usual, ["", " ", header, usual + ",", usual[:9], '"' + usual], 0.3))
+            lines.append(
+                self.mostly(usual, ["", " ", header, usual + ",", usual[:9], '"' + usual], 0.3)
+            )
         text = self.choice(["", "\ufeff", "\n\r\n"]) + self.choice(["\n", "\r\n"]).join(lines)
         return self.mostly(text + self.choice(["", "\n"]), [None, "", "\ufeff\r\n\n"])
 
@@ -179,11 +205,17 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "salary": payslips + reposted,
         "leaves": make.with_copies([make.leave() for _ in range(500)]),
         "employee_updates": make.with_copies([make.update(i * 70001) for i in range(120)]),
-        "holidays": [{"holiday_date": d} for d in ["2022-01-01", "2021-12-25", "2019-05-05"] * 2 + BAD_DATES],
+        "holidays": [
+            {"holiday_date": d} for d in ["2022-01-01", "2021-12-25", "2019-05-05"] * 2 + BAD_DATES
+        ],
         "salary_dictionary": [
             {"earnings": "Base Pay", "deductions": "INCOME  levy", "display_totals": "Base Pay"},
             {"earnings": " base pay ", "deductions": " ", "display_other": "Days Paid"},
-            {"earnings": "Site-Bonus", "display_totals": "Net Salary", "display_other": "Pay Grade"},
+            {
+                "earnings": "Site-Bonus",
+                "display_totals": "Net Salary",
+                "display_other": "Pay Grade",
+            },
             {"earnings": "Fund 0.5%", "deductions": "Loan Repayment", "display_totals": ""},
         ],
         "reason_phrases": [{"phrase": phrase} for phrase in [*PHRASES, *PHRASES[:2], None]],

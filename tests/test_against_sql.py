@@ -1,5 +1,7 @@
 """Every query that plain SQL can state gives that statement's result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from crewbook.plans.catalog import all_queries
@@ -8,28 +10,42 @@ from tests.compare import assert_matches_sql, duck_over
 
 QUERIES = all_queries()
 STATEMENTS = statements()
+CASES = [(name, data) for data in ("sample", "messy") for name in STATEMENTS]
+CASES += [(name, "empty") for name in QUERIES]
 
+ROWS_FROM_NOTHING = {"approx_hours_quartiles": 1, "net_pay_feature_importance": 15}
 
-def test_every_statement_belongs_to_a_query():
-    assert STATEMENTS.keys() <= QUERIES.keys()
 
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), duck_over(data_dir), STATEMENTS[name])
+def check(name, session, data_dir):
+    result = QUERIES[name](session, data_dir)
+    if name in STATEMENTS:
+        assert_matches_sql(result, duck_over(data_dir), STATEMENTS[name])
+    else:
+        assert len(result.collect()) == ROWS_FROM_NOTHING.get(name, 0)
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, strained, data_root, messy_dir, empty_dir):
+    """The selected cases, run a few at a time: on small tables a query keeps only one core busy."""
+    inputs = {
+        "sample": (spark, str(data_root / "sf0.001")),
+        "messy": (strained, messy_dir),
+        "empty": (spark, empty_dir),
+    }
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if "checks" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, data): pool.submit(check, name, *inputs[data]) for name, data in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_messy_data_without_broadcasts(strained, messy_dir, name):
-    assert_matches_sql(QUERIES[name](strained, messy_dir), duck_over(messy_dir), STATEMENTS[name])
+def test_every_statement_belongs_to_a_query():
+    assert STATEMENTS.keys() <= QUERIES.keys()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, duck_over(empty_dir), STATEMENTS[name])
-    else:
-        fixed_rows = {"approx_hours_quartiles": 1, "net_pay_feature_importance": 15}
-        assert len(result.collect()) == fixed_rows.get(name, 0)
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query(checks, name, data):
+    checks[name, data].result()

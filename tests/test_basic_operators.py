@@ -56,7 +56,9 @@ def test_membership_ignores_repeats_and_never_matches_null(spark, values):
 
 def test_overwriting_keeps_rows_and_column_order(spark, values):
     source = small_frame(spark, "v long, k long, extra long", [(None, 1, 0), (7, 2, 0)])
-    assert_rows(joins.overwrite_from(values, source, "k", ["v"]), [(1, 0), (1, 5), (2, 7), (None, 9)])
+    assert_rows(
+        joins.overwrite_from(values, source, "k", ["v"]), [(1, 0), (1, 5), (2, 7), (None, 9)]
+    )
 
 
 def test_groups_skip_a_null_key_and_sets_keep_a_null_member(values):

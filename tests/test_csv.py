@@ -125,19 +125,34 @@ def test_a_missing_file_or_column_is_named_before_anything_is_written(spark, exp
 def test_free_text_survives_the_leave_load(spark, tmp_path, line_end, encoding):
     with open(tmp_path / "leaves.csv", "w", newline="", encoding=encoding) as file:
         writer = csv.writer(file, lineterminator=line_end)
-        writer.writerow(["Remarks", "Applied Date", "Type", "apply_type", "leave_date", "Employee_No"])
-        writer.writerows([text, " 1/2/2022 9:00", "NA", "\\N", "2022-02-30", n] for n, text in enumerate(REMARKS))
+        writer.writerow(
+            ["Remarks", "Applied Date", "Type", "apply_type", "leave_date", "Employee_No"]
+        )
+        writer.writerows(
+            [text, " 1/2/2022 9:00", "NA", "\\N", "2022-02-30", n] for n, text in enumerate(REMARKS)
+        )
     expected = [
-        (n, None, date(2022, 1, 2), None, "\\N", None if text in MISSING_TOKENS else text and text.replace(line_end, "\n"))
+        (
+            n,
+            None,
+            date(2022, 1, 2),
+            None,
+            "\\N",
+            None if text in MISSING_TOKENS else text and text.replace(line_end, "\n"),
+        )
         for n, text in enumerate(REMARKS)
     ]
     assert_rows(load_leave_export(spark, str(tmp_path / "leaves.csv"), str(tmp_path)), expected)
 
 
 def test_a_part_with_another_column_order_is_refused_not_misread(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("employee_no,Total Earnings_2,Total Deduction,Net Salary\n1,9,2,7")
+    (tmp_path / "a.csv").write_text(
+        "employee_no,Total Earnings_2,Total Deduction,Net Salary\n1,9,2,7"
+    )
     assert_rows(read_export(spark, str(tmp_path), "salary"), [(1, 9.0, 2.0, 7.0)])
-    (tmp_path / "b.csv").write_text("Net Salary,employee_no,Total Deduction,Total Earnings_2\n5,2,3,8")
+    (tmp_path / "b.csv").write_text(
+        "Net Salary,employee_no,Total Deduction,Total Earnings_2\n5,2,3,8"
+    )
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_export(spark, str(tmp_path), "salary").collect()
 

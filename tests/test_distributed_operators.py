@@ -44,7 +44,9 @@ def test_windows_carry_across_blocks(strained, rng):
     rows = [(hot_key(rng), place, rng.choice([None, 1, 2, 7])) for place in range(400)]
     value = F.col("v")
     found = (
-        SortedBlocks.of(small_frame(strained, "k string, place long, v long", rows), ["k"], ["place"])
+        SortedBlocks.of(
+            small_frame(strained, "k string, place long, v long", rows), ["k"], ["place"]
+        )
         .where(~F.col("place").between(60, 340))
         .running_sum("so_far", value, total="total")
         .lag("before", value)
@@ -63,7 +65,9 @@ def test_quantiles_equal_numpy(strained, rng):
     rows = [(hot_key(rng), rng.choice([8.0, -0.0, 0.0, rng.gauss(8, 3)])) for _ in range(900)]
     rows += [("single", 1.5), ("hot", None)]
     probabilities = {"low": 0, "a": 0.1, "b": 0.25, "c": 0.5, "high": 1}
-    found = exact_quantiles(small_frame(strained, "k string, v double", rows), "v", probabilities, ["k"])
+    found = exact_quantiles(
+        small_frame(strained, "k string, v double", rows), "v", probabilities, ["k"]
+    )
     expected = [
         (key, len(vs), np.mean(vs), *np.quantile(vs, list(probabilities.values())))
         for key, vs in grouped(rows[:-1]).items()
@@ -80,7 +84,9 @@ def test_trimming_is_the_same_in_one_task_and_across_tasks(spark, rng, task_entr
         kept, passes = values, 0
         while True:
             q1, q3 = np.quantile(kept, [0.25, 0.75])
-            inside = [v for v in kept if q1 - 3 * (q3 - q1) - 1e-9 <= v <= q3 + 3 * (q3 - q1) + 1e-9]
+            inside = [
+                v for v in kept if q1 - 3 * (q3 - q1) - 1e-9 <= v <= q3 + 3 * (q3 - q1) + 1e-9
+            ]
             if inside == kept:
                 break
             kept, passes = inside, passes + 1
@@ -91,14 +97,23 @@ def test_trimming_is_the_same_in_one_task_and_across_tasks(spark, rng, task_entr
 
 
 @pytest.mark.parametrize(
-    ("k", "limits"), [(10, {}), (3, {"start_cells": 1}), (1, {"start_cells": 20, "broadcast_cells": 0})]
+    ("k", "limits"), [
+        (10, {}), (3, {"start_cells": 1}), (1, {"start_cells": 20, "broadcast_cells": 0})
+    ]
 )
 def test_grid_search_finds_the_true_nearest_donors(strained, rng, k, limits):
     def feature(usual):
         return rng.choices([usual, None, rng.randint(-3000, 9999)], [15, 4, 1])[0]
 
     donors = [
-        (rng.randrange(40), (feature(rng.randrange(2)), feature(rng.randint(1990, 2020)), feature(rng.randrange(30))))
+        (
+            rng.randrange(40),
+            (
+                feature(rng.randrange(2)),
+                feature(rng.randint(1990, 2020)),
+                feature(rng.randrange(30)),
+            ),
+        )
         for _ in range(400)
     ]
     donors += [(rng.randrange(40), (1, 2000, 15)) for _ in range(200)] + [(0, (None, None, None))]
@@ -107,7 +122,9 @@ def test_grid_search_finds_the_true_nearest_donors(strained, rng, k, limits):
         (list(vector), "abc"[target], rank, key, value, math.sqrt(squared))
         for vector, target in product({v for _, v in donors}, range(3))
         if vector[target] is None
-        for rank, (squared, key, value) in enumerate(brute_force.nearest_donors(vector, donors, target, k), 1)
+        for rank, (squared, key, value) in enumerate(
+            brute_force.nearest_donors(vector, donors, target, k), 1
+        )
     ]
     assert_rows(DonorIndex(df, "abc", "abc", "key", k, **limits).nearest(df), expected)
 
@@ -115,7 +132,9 @@ def test_grid_search_finds_the_true_nearest_donors(strained, rng, k, limits):
 def test_imputation_falls_back_on_the_mean_and_leaves_an_empty_feature_null(spark):
     rows = [(1, 10, None, None), (1, 10, None, None), (2, 40, None, None), (3, None, 5, None)]
     df = small_frame(spark, "key long, a int, b int, c int", rows)
-    expected = [(1, 10.0, 5.0, None), (1, 10.0, 5.0, None), (2, 40.0, 5.0, None), (3, 20.0, 5.0, None)]
+    expected = [
+        (1, 10.0, 5.0, None), (1, 10.0, 5.0, None), (2, 40.0, 5.0, None), (3, 20.0, 5.0, None)
+    ]
     assert_rows(knn_impute(df, "abc", "abc", "key"), expected)
 
 
@@ -144,7 +163,8 @@ def test_hierarchy_follows_chains_into_loops(spark, rng, shape):
 
 
 def test_components_of_a_path_a_star_and_a_pair(spark):
-    edges = [(n, n + 1) for n in range(99)] + [(999, n) for n in range(200, 500)] + [(-5, -6), (-6, -5)]
+    path, star = [(n, n + 1) for n in range(99)], [(999, n) for n in range(200, 500)]
+    edges = [*path, *star, (-5, -6), (-6, -5)]
     found = connected_components(small_frame(spark, "a long, b long", [*edges, (700, 700)]))
     groups = [range(100), [*range(200, 500), 999], [-6, -5]]
     assert_rows(found, [(node, min(group), len(group)) for group in groups for node in group])
@@ -172,7 +192,9 @@ def test_overlapping_sets_with_members_of_nearly_all(spark, rng, chunk_sets):
         for a, b in combinations(sets, 2)
         if len(sets[a] & sets[b]) >= 2
     ]
-    assert_rows(overlapping_sets(small_frame(spark, "s int, m int", rows), "s", "m", chunk_sets), expected)
+    assert_rows(
+        overlapping_sets(small_frame(spark, "s int, m int", rows), "s", "m", chunk_sets), expected
+    )
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])

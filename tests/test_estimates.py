@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewbook.functions.text import MISSING_TOKENS, NO_VALUE
+from crewbook.operators.sketches import approx_quantiles
 from crewbook.plans.attendance.projects import approx_project_headcount
 from crewbook.plans.attendance.queries import approx_hours_quartiles
 from crewbook.plans.leave import queries as leave
@@ -31,15 +32,23 @@ def assert_rank(values, estimate, probability, error):
     assert sum(v <= estimate for v in values) >= (probability - error) * len(values) - 1
 
 
-def test_hours_quartiles(spark, data_dir):
-    ((values,),) = exact(data_dir, "SELECT list(hours) FROM records WHERE is_known AND hours NOT NULL")
-    row = approx_hours_quartiles(spark, data_dir).first()
+def test_hours_quartiles(strained, data_dir):
+    ((values,),) = exact(
+        data_dir, "SELECT list(hours) FROM records WHERE is_known AND hours NOT NULL"
+    )
+    row = approx_hours_quartiles(strained, data_dir).first()
     assert row.value_count == len(values)
     assert_rank(values, row.q1, 0.25, 0.001)
     assert_rank(values, row.q3, 0.75, 0.001)
     assert row.upper_fence == row.q3 + 3 * (row.q3 - row.q1)
 
 
+def test_quantile_sketches_of_many_tasks_keep_their_rank_error(spark):
+    values = spark.range(3_000_000, numPartitions=300)
+    row = approx_quantiles(values, "id", {"q1": 0.25, "q3": 0.75}, rank_error=0.001).first()
+    assert tuple(row) == pytest.approx((3_000_000, 750_000, 2_250_000), abs=3_000)
+
+
 def test_pay_percentiles(spark, data_dir):
     months = dict(exact(data_dir, "SELECT pay_month, list(pay) FROM paid GROUP BY 1"))
     rows = approx_pay_percentiles(spark, data_dir).collect()
@@ -58,28 +67,36 @@ def test_project_headcount(spark, data_dir):
         FROM (SELECT *, year(work_day) AS work_year FROM worked WHERE work_day IS NOT NULL)
         GROUP BY ROLLUP (project_code, work_year)""",
     )
-    rows = approx_project_headcount(*read_tables(spark, data_dir, "attendance", "employees")).collect()
-    assert {r[:4]: r[4] for r in rows} == pytest.approx({r[:4]: r[4] for r in truth}, rel=0.05, abs=2)
+    tables = read_tables(spark, data_dir, "attendance", "employees")
+    rows = approx_project_headcount(*tables).collect()
+    assert {r[:4]: r[4] for r in rows} == pytest.approx(
+        {r[:4]: r[4] for r in truth}, rel=0.05, abs=2
+    )
 
 
 def test_project_headcount_beyond_the_exact_range_of_the_sketch(spark):
     people = spark.range(200_000).toDF("employee_no")
     day = {"project_code": "7", "work_date": "2022-01-03", "hourly_time": "8"}
-    rows = approx_project_headcount(people.withColumns({k: F.lit(v) for k, v in day.items()}), people)
-    assert [row.employee_estimate for row in rows.collect()] == pytest.approx([200_000] * 3, rel=0.05)
+    rows = approx_project_headcount(
+        people.withColumns({k: F.lit(v) for k, v in day.items()}), people
+    )
+    estimates = [row.employee_estimate for row in rows.collect()]
+    assert estimates == pytest.approx([200_000] * 3, rel=0.05)
 
 
-def test_few_distinct_remarks_are_counted_exactly(spark, messy_dir, messy):
+def test_few_distinct_remarks_are_counted_exactly(strained, messy_dir, messy):
     blank = {None, NO_VALUE, *MISSING_TOKENS}
     uses = Counter(row["remarks"] for row in messy["leaves"] if row["remarks"] not in blank)
     listed = {row["phrase"] for row in messy["reason_phrases"]}
     expected = [(text, n, text in listed) for text, n in uses.items() if n >= 0.005 * uses.total()]
-    assert_rows(leave.approx_frequent_remarks(spark, messy_dir), expected)
+    assert_rows(leave.approx_frequent_remarks(strained, messy_dir), expected)
 
 
 def test_frequent_remarks_among_more_rare_ones_than_the_sketch_holds(spark):
     remark = """CASE WHEN id % 1000 < 300 THEN 'hot' WHEN id % 1000 < 305 THEN 'just frequent'
         WHEN id % 1000 < 308 THEN 'too rare' ELSE string(id) END AS remarks"""
-    found = approx_frequent_remarks(spark.range(400_000).selectExpr(remark), frame(spark, "reason_phrases", []))
+    found = approx_frequent_remarks(
+        spark.range(400_000).selectExpr(remark), frame(spark, "reason_phrases", [])
+    )
     estimates = {row.remarks: row.use_estimate for row in found.collect()}
     assert estimates == pytest.approx({"hot": 120_000, "just frequent": 2_000}, abs=400)

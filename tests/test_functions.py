@@ -38,7 +38,8 @@ def test_integers_must_fit_and_be_bare(spark):
 
 def test_truncation_goes_toward_zero_and_never_fails(spark):
     values = [999.9, -999.9, 1e30, math.nan, None]
-    assert evaluate(spark, numbers.truncate_to_int, values, "double") == [999, -999, None, None, None]
+    found = evaluate(spark, numbers.truncate_to_int, values, "double")
+    assert found == [999, -999, None, None, None]
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -50,7 +51,9 @@ def test_rounding_to_int_takes_halves_away_from_zero(spark, values):
 
 
 def test_half_even_rounding_gives_no_negative_zero(spark):
-    rounded = evaluate(spark, lambda c: numbers.round_half_even(c, 2), [0.125, 0.375, -0.001], "double")
+    rounded = evaluate(
+        spark, lambda c: numbers.round_half_even(c, 2), [0.125, 0.375, -0.001], "double"
+    )
     assert list(map(repr, rounded)) == ["0.12", "0.38", "0.0"]
 
 
@@ -60,13 +63,17 @@ def test_whole_number_quotients_are_exact(spark):
     found = small_frame(spark, "total long, divisor long", pairs).select(
         numbers.half_even_quotient(total, divisor), numbers.whole_quotient(total, divisor)
     )
-    expected = [(round(Fraction(t, d)), int(Fraction(t, d))) if d else (None, None) for t, d in pairs]
+    expected = [
+        (round(Fraction(t, d)), int(Fraction(t, d))) if d else (None, None) for t, d in pairs
+    ]
     assert list(map(tuple, found.collect())) == expected
 
 
 def test_clocks_must_fit_the_whole_form(spark):
     readable = {"0:00": 0, "8:05": 29100, "08:05": 29100, "8:05:07": 29107, "23:59:59": 86399}
-    unreadable = ["24:00:00", "8:5", "8:60", "8:05:60", "008:05", "8:05\n", " 8:05", "8:05:07.1", ""]
+    unreadable = [
+        "24:00:00", "8:5", "8:60", "8:05:60", "008:05", "8:05\n", " 8:05", "8:05:07.1", ""
+    ]
     found = evaluate(spark, dates.parse_clock, [*readable, *unreadable])
     assert found == [*readable.values(), *[None] * len(unreadable)]
 
@@ -82,7 +89,11 @@ def test_every_offset_within_a_day_rounds_as_double_arithmetic_does(spark):
 @pytest.mark.parametrize(
     ("formats", "readable", "unreadable"),
     [
-        ([dates.ISO_DATE], ["2020-02-29"], ["2021-02-29", "2020-2-29", "2020-02-29 ", "0000-01-01"]),
+        (
+            [dates.ISO_DATE],
+            ["2020-02-29"],
+            ["2021-02-29", "2020-2-29", "2020-02-29 ", "0000-01-01"],
+        ),
         ([dates.US_DATE], ["2/29/2020", "02/29/2020"], ["29/2/2020", "2/29/20", "2020-02-29"]),
         ([dates.ISO_DATE, "dd.MM.yyyy"], ["2020-02-29", "29.02.2020"], ["0000-00-00", ""]),
     ],

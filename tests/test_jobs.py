@@ -36,10 +36,18 @@ def duck(messy_dir):
 
 @pytest.mark.parametrize(
     ("table", "column"),
-    [("employees", "religion_id"), ("attendance", "shift_end"), ("salary", "net_salary"), ("leaves", "apply_type")],
+    [
+        ("employees", "religion_id"),
+        ("attendance", "shift_end"),
+        ("salary", "net_salary"),
+        ("leaves", "apply_type"),
+    ],
 )
 def test_the_profile_names_a_missing_column(spark, messy_dir, tmp_path, table, column):
-    inputs = {name: read_table(spark, messy_dir, name) for name in ("employees", "attendance", "salary", "leaves")}
+    inputs = {
+        name: read_table(spark, messy_dir, name)
+        for name in ("employees", "attendance", "salary", "leaves")
+    }
     inputs[table] = inputs[table].drop(column)
     with pytest.raises(SchemaError, match=f"{table} lacks required columns: {column}"):
         StoredProfile(spark, str(tmp_path)).publish(**inputs)
@@ -48,10 +56,14 @@ def test_the_profile_names_a_missing_column(spark, messy_dir, tmp_path, table, c
 def test_pay_totals_must_be_numeric(spark, messy_dir, tmp_path):
     salary, employees = read_tables(spark, messy_dir, "salary", "employees")
     with pytest.raises(SchemaError, match="non-numeric columns: net_salary"):
-        CleanPay(spark, str(tmp_path)).publish(salary.withColumn("net_salary", F.lit("1")), employees)
+        CleanPay(spark, str(tmp_path)).publish(
+            salary.withColumn("net_salary", F.lit("1")), employees
+        )
 
 
-def test_a_refreshed_profile_equals_one_built_from_the_merged_master(spark, messy_dir, duck, tmp_path):
+def test_a_refreshed_profile_equals_one_built_from_the_merged_master(
+    spark, messy_dir, duck, tmp_path
+):
     with pytest.raises(Stopped), stop_at_commit(2):
         employee_profile_refresh(spark, messy_dir, str(tmp_path))
     stored = StoredProfile(spark, str(tmp_path)).table
@@ -130,7 +142,9 @@ def test_numeric_text_columns_are_published_as_numbers(spark, messy_dir, messy,
     publish_numeric_payroll(read_table(spark, messy_dir, "salary"), str(tmp_path))
     stored = Table(spark, str(tmp_path / "numeric_payroll")).read()
     assert not {"pay_month", "day_wage", "pay_note"} & set(stored.columns)
-    grades = [(slip["pay_id"], {"1": 1, " 2 ": 2}.get(slip["pay_grade"])) for slip in messy["salary"]]
+    grades = [
+        (slip["pay_id"], {"1": 1, " 2 ": 2}.get(slip["pay_grade"])) for slip in messy["salary"]
+    ]
     assert_rows(stored.select("pay_id", "pay_grade"), grades)
 
 

@@ -27,7 +27,8 @@ def workers(spark, hours):
 
 def area_under_curve(scores, labels):
     positives = labels.sum()
-    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / positives / (~labels).sum()
+    wins = scores.rank()[labels].sum() - positives * (positives + 1) / 2
+    return wins / positives / (~labels).sum()
 
 
 def test_habits(spark, messy_dir):
@@ -49,7 +50,10 @@ def test_attrition_risk_ranks_held_out_leavers_as_well_as_absence_does(spark, la
 
 
 def test_attrition_risk_without_leavers_or_without_training_rows(spark):
-    assert_rows(workforce.attrition_risk(*workers(spark, [8, 9])), [(0, False, True, 0.0), (1, False, False, 0.0)])
+    assert_rows(
+        workforce.attrition_risk(*workers(spark, [8, 9])),
+        [(0, False, True, 0.0), (1, False, False, 0.0)],
+    )
     assert_rows(workforce.attrition_risk(*workers(spark, [8])), [(0, False, True, None)])
 
 
@@ -62,7 +66,8 @@ def test_segments_are_compact(spark, data_root, size):
     squares = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [1, 2, 3, 4, 5]
     assert (squares.argmin(axis=1) + 1 == people.segment).mean() >= 0.95
-    assert squares[np.arange(len(people)), people.segment - 1].sum() <= 0.6 * (points**2).sum().sum()
+    to_own_centre = squares[np.arange(len(people)), people.segment - 1]
+    assert to_own_centre.sum() <= 0.6 * (points**2).sum().sum()
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5, 6, 8])
@@ -74,18 +79,22 @@ def test_there_are_five_segments_unless_there_are_fewer_points(spark, distinct):
 
 
 def test_the_most_important_amount_tracks_net_pay(spark, data_root):
-    salary = read_table(spark, str(data_root / "sf0.01"), "salary").withColumn("back_pay", F.lit(5.0))
+    salary = read_table(spark, str(data_root / "sf0.01"), "salary")
+    salary = salary.withColumn("back_pay", F.lit(5.0))
     ranking = net_pay.net_pay_feature_importance(salary).orderBy("importance_rank").collect()
     shares = {row.feature_name: row.importance for row in ranking}
     assert [row.importance_rank for row in ranking] == list(range(1, 16))
     assert list(shares) == sorted(shares, key=lambda name: (-shares[name], name))
     assert sum(shares.values()) == pytest.approx(1) and shares["back_pay"] == 0
-    assert salary.dropna(subset="net_salary").fillna(0).corr("net_salary", ranking[0].feature_name) > 0.8
+    payslips = salary.dropna(subset="net_salary").fillna(0)
+    assert payslips.corr("net_salary", ranking[0].feature_name) > 0.8
 
 
 def test_net_pay_is_recovered_on_held_out_payslips(spark, data_root):
     salary = read_table(spark, str(data_root / "sf0.01"), "salary")
-    hidden = salary.withColumn("total_earnings_2", F.expr("if(pay_id % 7 = 0, NULL, total_earnings_2)"))
+    hidden = salary.withColumn(
+        "total_earnings_2", F.expr("if(pay_id % 7 = 0, NULL, total_earnings_2)")
+    )
     slips = net_pay.net_pay_estimate(hidden).join(salary, "pay_id").toPandas()
     errors = (slips.estimated_net - slips.net_salary).abs()
     assert errors[slips.row_role == "test"].mean() < 100
@@ -96,10 +105,14 @@ def test_pay_models_cope_with_messy_amounts(spark, messy_dir, messy):
     estimates = queries.net_pay_estimate(spark, messy_dir)
     roles = """SELECT pay_id, if(net <> 0 AND gross <> 0 AND gap < 1000,
         if(pay_id % 5 = 0, 'test', 'train'), 'suspect') AS row_role FROM payslips"""
-    assert_matches_sql(estimates.drop("estimated_net"), duck_over(messy_dir), with_shared_terms(roles))
+    assert_matches_sql(
+        estimates.drop("estimated_net"), duck_over(messy_dir), with_shared_terms(roles)
+    )
     assert np.isfinite(estimates.toPandas().estimated_net).all()
-    assert np.isfinite(queries.payslip_anomaly_scores(spark, messy_dir).toPandas().anomaly_score).all()
-    assert queries.net_pay_feature_importance(spark, messy_dir).toPandas().importance.sum() == pytest.approx(1)
+    scores = queries.payslip_anomaly_scores(spark, messy_dir).toPandas()
+    assert np.isfinite(scores.anomaly_score).all()
+    ranking = queries.net_pay_feature_importance(spark, messy_dir).toPandas()
+    assert ranking.importance.sum() == pytest.approx(1)
 
 
 def test_pay_models_with_a_single_payslip(spark):
@@ -115,10 +128,18 @@ def test_only_pay_that_is_odd_for_both_person_and_peers_needs_an_audit(spark):
     pay |= {(1, month): 12_000.0 for month in range(10)}
     pay |= {(2, 5): 95_000.0, (3, 7): 2_000.0}
     slips = [
-        {"pay_id": 100 * n + month, "employee_no": n, "net_salary": net, "total_earnings_2": net, "total_deduction": 0.0}
+        {
+            "pay_id": 100 * n + month,
+            "employee_no": n,
+            "net_salary": net,
+            "total_earnings_2": net,
+            "total_deduction": 0.0,
+        }
         for (n, month), net in pay.items()
     ]
-    employees = frame(spark, "employees", [{"employee_no": n, "designation_id": 1} for n in range(20)] * 2)
+    employees = frame(
+        spark, "employees", [{"employee_no": n, "designation_id": 1} for n in range(20)] * 2
+    )
     scores = anomalies.payslip_anomaly_scores(frame(spark, "salary", slips), employees)
     assert scores.count() == len(slips)
     assert_rows(scores.where("needs_audit").select("pay_id"), [(205,), (307,)])
@@ -145,7 +166,12 @@ def test_the_forecast_follows_the_calendar_and_never_sees_the_test_days(spark):
     days_off = {days[9], days[50]}
     usual = {day: 0.0 if day in days_off or day.isoweekday() == 7 else 8.0 for day in days}
     records = [
-        {"employee_no": 1, "project_code": "7", "work_date": str(day), "hourly_time": str(hours * (1 + (day > days[41])))}
+        {
+            "employee_no": 1,
+            "project_code": "7",
+            "work_date": str(day),
+            "hourly_time": str(hours * (1 + (day > days[41]))),
+        }
         for day, hours in usual.items()
     ]
     found = forecast.project_hours_forecast(

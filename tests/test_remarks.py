@@ -1,4 +1,4 @@
-"""Matching and grouping free-text remarks. The remarks and their typos are made up for the tests."""
+"""Matching and grouping free-text remarks. They and their typos are made up for the tests."""
 
 import re
 from collections import Counter
@@ -41,7 +41,9 @@ def test_topics_see_through_typos_and_side_notes(spark):
     }
     remarks = [*common] * 50 + [*rare, None, "\\N", "N/A"]
     found = leave_remark_topics(frame(spark, "leaves", [{"remarks": text} for text in remarks]))
-    assert_rows(found, [(text, remarks.count(text), *meaning) for text, meaning in (common | rare).items()])
+    assert_rows(
+        found, [(text, remarks.count(text), *meaning) for text, meaning in (common | rare).items()]
+    )
 
 
 def test_topics_cover_most_sample_remarks(spark, data_root):

@@ -22,9 +22,13 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, join)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    facts = session.range(90_000).selectExpr("if(id % 3 = 0, 7, id % 5000) AS k", "xxhash64(id) AS v")
+    facts = session.range(90_000).selectExpr(
+        "if(id % 3 = 0, 7, id % 5000) AS k", "xxhash64(id) AS v"
+    )
     lookup = session.range(8000).groupBy(F.expr("id div 2 AS k")).count()
-    assert "skew=true" in final_plan(join(facts, lookup, "k").groupBy("k").agg(F.max(F.struct("*"))))
+    assert "skew=true" in final_plan(
+        join(facts, lookup, "k").groupBy("k").agg(F.max(F.struct("*")))
+    )
 
 
 def test_a_hot_key_is_trimmed_before_the_shuffle(spark):

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from crewbook.sources.commits import Commit, CommitLog
 from crewbook.sources.scratch import shared_folder, staged
 from crewbook.sources.store import RowCountError, Table, stripe
 from tests.compare import assert_rows
@@ -25,7 +26,9 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(rows(spark, ("a", 1)))
     with pytest.raises(Exception, match="stopped"):
-        table.replace(spark.range(9).selectExpr("if(id = 5, raise_error('stopped'), 'b') AS month", "id"))
+        table.replace(
+            spark.range(9).selectExpr("if(id = 5, raise_error('stopped'), 'b') AS month", "id")
+        )
     with pytest.raises(RowCountError):
         table.replace(rows(spark, ("c", 3)), expect_rows=2)
     assert_rows(Table(spark, str(tmp_path)).read(), [("a", 1)])
@@ -64,6 +67,24 @@ def test_only_new_rows_are_appended(spark, tmp_path):
     assert_rows(table.read(), [("a", 1), ("a", 2), (None, None)])
 
 
+def test_compaction_keeps_the_rows_and_the_batch_number(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by="month")
+    for batch, month in enumerate("aaab"):
+        table.append(rows(spark, (month, batch)), batch=batch)
+    table.compact(max_folders=2)
+    reopened = Table(spark, str(tmp_path))
+    assert len(reopened.folders()) == 2 and reopened.last_batch() == 3
+    assert_rows(reopened.read(), zip("aaab", range(4)))
+
+
+def test_the_newest_commit_is_found_and_a_taken_number_is_refused(spark, tmp_path):
+    for number in range(1, 20):
+        CommitLog(spark, str(tmp_path)).add(Commit(number))
+        assert CommitLog(spark, str(tmp_path)).latest().number == number
+    with pytest.raises(FileExistsError):
+        CommitLog(spark, str(tmp_path)).add(Commit(19))
+
+
 def test_a_run_removes_only_what_it_wrote_itself(spark, tmp_path):
     earlier = Table(spark, str(tmp_path))
     earlier.replace(rows(spark, ("a", 0)))

@@ -29,17 +29,21 @@ def follow(spark, messy, messy_dir, tmp_path):
 
         def deliver(part):
             for table in job.feeds:
-                write_file(tmp_path / "feeds" / table / f"{part}.parquet", table, messy[table][part::3])
+                write_file(
+                    tmp_path / "feeds" / table / f"{part}.parquet", table, messy[table][part::3]
+                )
 
         def start():
-            return job.run(spark, str(tmp_path / "feeds"), messy_dir, str(tmp_path), files_per_batch=1)
+            return job.run(
+                spark, str(tmp_path / "feeds"), messy_dir, str(tmp_path), files_per_batch=1
+            )
 
         deliver(0)
         start()
         deliver(1)
         deliver(2)
         for after in stops:
-            with pytest.raises(StreamingQueryException, match="stopped by"), stop_at_commit(1, after):
+            with pytest.raises(StreamingQueryException, match="stopped"), stop_at_commit(1, after):
                 start()
         return start()
 
@@ -55,7 +59,9 @@ def records(messy):
         hours = brute_force.number(row["hourly_time"])
         reason = "unreadable" if hours is None else None if 0 <= hours <= 24 else "out_of_range"
         reason = reason if row["employee_no"] in known else "unknown_employee"
-        judged.append({**row, "hours": hours, "day": brute_force.iso_date(row["work_date"]), "reason": reason})
+        judged.append(
+            {**row, "hours": hours, "day": brute_force.iso_date(row["work_date"]), "reason": reason}
+        )
     return judged
 
 
@@ -67,7 +73,11 @@ def worked(records):
 @pytest.fixture(scope="module")
 def updates(messy):
     kinds = ("upsert", "delete")
-    return [u for u in messy["employee_updates"] if u["employee_no"] is not None and u["change_kind"] in kinds]
+    return [
+        u
+        for u in messy["employee_updates"]
+        if u["employee_no"] is not None and u["change_kind"] in kinds
+    ]
 
 
 def test_summary_equals_the_batch_summary(spark, messy_dir, follow):
@@ -78,7 +88,9 @@ def test_summary_equals_the_batch_summary(spark, messy_dir, follow):
 def test_every_distinct_record_lands_once(spark, follow, records, tmp_path):
     raw = ATTENDANCE.names[:-1]
     typed = ["hours" if name == "hourly_time" else name for name in raw]
-    accepted = {tuple(map(r.get, raw)): tuple(map(r.get, typed)) for r in records if not r["reason"]}
+    accepted = {
+        tuple(map(r.get, raw)): tuple(map(r.get, typed)) for r in records if not r["reason"]
+    }
     assert_rows(follow("attendance_landing"), accepted.values())
     rejected = {tuple(map(r.get, [*raw, "reason"])) for r in records if r["reason"]}
     assert_rows(landing_tables(spark, str(tmp_path))[1].read(), rejected)
@@ -89,8 +101,12 @@ def test_late_records_revise_their_day(follow, records):
     for row in records:
         if not row["reason"] and row["day"]:
             is_late = (row["received_at"].date() - row["day"]).days > 7
-            days[row["project_code"], row["day"]].append((row["hours"] > 0, row["hours"] == 0, row["hours"], is_late))
-    assert_rows(follow("project_daily_hours"), [(*key, *map(sum, zip(*rows))) for key, rows in days.items()])
+            days[row["project_code"], row["day"]].append(
+                (row["hours"] > 0, row["hours"] == 0, row["hours"], is_late)
+            )
+    assert_rows(
+        follow("project_daily_hours"), [(*key, *map(sum, zip(*rows))) for key, rows in days.items()]
+    )
 
 
 def test_late_records_extend_and_join_runs(follow, worked):
@@ -103,7 +119,9 @@ def test_late_records_extend_and_join_runs(follow, worked):
         while (employee, run[-1] + timedelta(1)) in hours:
             run.append(run[-1] + timedelta(1))
         if len(run) >= 7 and (employee, first - timedelta(1)) not in hours:
-            expected.append((employee, first, run[-1], len(run), sum(hours[employee, day] for day in run)))
+            expected.append(
+                (employee, first, run[-1], len(run), sum(hours[employee, day] for day in run))
+            )
     assert len(expected) > 3
     assert_rows(follow("work_runs"), expected)
 
@@ -125,21 +143,29 @@ def test_an_older_update_never_overwrites_a_newer_one(follow, updates):
     latest = {}
     for u in sorted(updates, key=lambda u: (u["effective_at"], u["update_id"])):
         deleted = u["change_kind"] == "delete"
-        fields = [None if deleted else u[name] for name in ("designation_id", "reporting_emp_1", "status")]
-        latest[u["employee_no"]] = (u["employee_no"], u["update_id"], u["effective_at"], deleted, *fields)
+        fields = [
+            None if deleted else u[name] for name in ("designation_id", "reporting_emp_1", "status")
+        ]
+        latest[u["employee_no"]] = (
+            u["employee_no"], u["update_id"], u["effective_at"], deleted, *fields
+        )
     assert_rows(follow("employee_state"), latest.values())
 
 
 def test_arriving_records_are_filled_from_the_master(spark, messy_dir, follow, updates):
     employees, feed = read_tables(spark, messy_dir, "employees", "employee_updates")
     donors = [(row[0], row[1:]) for row in imputation_features(employees).collect()]
-    vectors = {row[0]: row[1:] for row in with_features(feed).select("update_id", *FEATURES).collect()}
+    vectors = {
+        row[0]: row[1:] for row in with_features(feed).select("update_id", *FEATURES).collect()
+    }
     expected = set()
     for u in (u for u in updates if u["change_kind"] == "upsert"):
         vector = vectors[u["update_id"]]
         married, year = (brute_force.filled_value(vector, donors, target, 10) for target in (1, 4))
         status = "Married" if married else "Single"
-        expected.add((u["update_id"], u["employee_no"], round(year), status, None in (vector[1], vector[4])))
+        expected.add(
+            (u["update_id"], u["employee_no"], round(year), status, None in (vector[1], vector[4]))
+        )
     assert_rows(follow("update_imputation", stops=[True]), expected)
 
 
