@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 # A quote counts only at the start of a field, and the end of the line closes it.
 _FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"?)?([^,]*+)'
 
 
 def split_lines(text: Column) -> Column:
     """All lines of a file, empty ones included, without line ends or byte order mark."""
-    return F.split(F.regexp_replace(text, "^﻿", ""), r"\r?\n")
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def split_fields(line: Column) -> Column:

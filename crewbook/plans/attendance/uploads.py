@@ -12,7 +12,6 @@ from crewbook.functions.numbers import to_integer, to_number
 from crewbook.functions.text import missing_to_null
 from crewbook.operators.columns import require_columns
 from crewbook.operators.joins import exclude_flagged, left_enrich
-from crewbook.session import shuffle_width
 from crewbook.sources.schemas import EMPLOYEE, EXPORT_HEADERS
 from crewbook.sources.store import Table
 
@@ -90,7 +89,7 @@ def _judge_lines(files: DataFrame) -> DataFrame:
     )
     return (
         lines.where("outcome != 'accepted' OR raw_text != ''")
-        .repartition(shuffle_width(files), "file_id", F.expr(f"place div {_LINES_PER_CHUNK}"))
+        .repartition("file_id", F.expr(f"place div {_LINES_PER_CHUNK}"))
         .withColumn("line_no", F.when(is_line, F.expr("place + 1L")))
         .withColumn("fields", F.when(is_line, split_fields(F.col("raw_text"))))
         .withColumns(typed)

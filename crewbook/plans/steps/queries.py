@@ -27,8 +27,10 @@ from crewbook.plans.employees import changes, demographics, repair
 from crewbook.plans.leave import records as leave
 from crewbook.plans.pay.audit import flagged_payslips
 from crewbook.plans.pay.payslips import DEDUCTIONS, GROSS, NET, TOTALS, finite_amounts, with_gap
+from crewbook.sources import csv_files
 from crewbook.sources.inputs import read_table, read_tables
 from crewbook.sources.schemas import EMPLOYEE
+from crewbook.sources.scratch import scratch_folder
 
 
 def _pay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,3 +304,10 @@ def knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of each record with only the birth year filled in, unrounded."""
     features = demographics.imputation_features(read_table(spark, data_dir, "employees"))
     return imputation.knn_impute(features, demographics.FEATURES, ["year_of_birth"], EMPLOYEE)
+
+
+def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the leave records as CSV with NA for null, and return the cells as written."""
+    path = f"{out_dir or scratch_folder(spark)}/leaves_csv"
+    csv_files.csv_sink(read_table(spark, data_dir, "leaves"), path)
+    return csv_files.read_published_csv(spark, path)

@@ -32,4 +32,6 @@ def build_session(
 
 def shuffle_width(df: DataFrame) -> int:
     """Task count for a step whose work is far larger than its input, which AQE would coalesce."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, 2 * spark.sparkContext.defaultParallelism)

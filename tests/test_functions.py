@@ -121,7 +121,7 @@ def test_missing_tokens_match_exactly(spark):
 
 
 def test_white_space_is_space_tab_and_line_ends_only(spark):
-    assert evaluate(spark, text.first_token, [" \ta\r\nb", "a b", " "]) == ["a", "a b", None]
+    assert evaluate(spark, text.first_token, [" \ta\r\nb", "a\xa0b", " "]) == ["a", "a\xa0b", None]
     assert evaluate(spark, text.fold_text, ["\tCafé \n AU\x0blait "]) == ["café au\x0blait"]
 
 
