@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,17 +14,18 @@ from crewbook.plans.leave.holidays import holiday_calendar
 from crewbook.plans.leave.summary import leave_summary
 from crewbook.plans.pay.summary import salary_summary
 from crewbook.plans.profile.table import attach_summaries
+from crewbook.session import side_by_side
 from crewbook.sources.csv_files import csv_sink, holiday_scan, read_export, read_published_csv
 from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.scratch import materialise
+from crewbook.sources.scratch import save_step
 
 log = logging.getLogger(__name__)
 
 
-def _finish_stage(name: str, result: DataFrame) -> DataFrame:
-    finished = materialise(result)
+def _run_stage(name: str, stage: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+    result = save_step(stage(*inputs))
     log.info("%s stage complete", name)
-    return finished
+    return result
 
 
 def export_profile(
@@ -48,13 +51,14 @@ def export_profile(
     log.info("inputs checked; the calendar has %d holidays", holiday_calendar(holidays).count())
 
     # Every stage reads the master, so it is parsed once.
-    employees = materialise(employees)
-    summaries = [
-        _finish_stage("attendance", attendance_summary(attendance, employees)),
-        _finish_stage("salary", salary_summary(salary, employees)),
-    ]
-    leave_counts = _finish_stage("leave", leave_summary(leaves, employees))
-    people = _finish_stage("employee", clean_employees(employees))
+    employees = save_step(employees)
+    people, *summaries, leave_counts = side_by_side(
+        spark,
+        partial(_run_stage, "employee", clean_employees, employees),
+        partial(_run_stage, "attendance", attendance_summary, attendance, employees),
+        partial(_run_stage, "salary", salary_summary, salary, employees),
+        partial(_run_stage, "leave", leave_summary, leaves, employees),
+    )
 
     path = f"{output_dir}/employee_profile_csv"
     profile = attach_summaries(people, [*summaries, leave_counts] if with_leave else summaries)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbook.operators.columns import require_columns
 from crewbook.operators.joins import (
     distinct_keys,
     exclude_flagged,
@@ -19,8 +20,9 @@ from crewbook.plans.attendance.summary import attendance_summary
 from crewbook.plans.employees.demographics import clean_employees
 from crewbook.plans.leave.summary import leave_summary
 from crewbook.plans.pay.summary import salary_summary
-from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.scratch import materialise, save_step
+from crewbook.session import side_by_side
+from crewbook.sources.schemas import EMPLOYEE, EMPLOYEES
+from crewbook.sources.scratch import save_step
 from crewbook.sources.store import Table, stripe
 
 
@@ -36,12 +38,21 @@ def _summaries(
     return summaries if leaves is None else [*summaries, leave_summary(leaves, employees)]
 
 
+def _assemble(employees: DataFrame, summaries: Iterable[DataFrame]) -> DataFrame:
+    require_columns(employees, EMPLOYEES.names, "employees")
+    people, *computed = side_by_side(
+        employees.sparkSession,
+        lambda: save_step(clean_employees(employees)),
+        *(partial(save_step, summary) for summary in summaries),
+    )
+    return attach_summaries(people, computed)
+
+
 def employee_profile(
     employees: DataFrame, attendance: DataFrame, salary: DataFrame, leaves: DataFrame | None = None
 ) -> DataFrame:
     """Every master record, cleaned, with its attendance and pay summaries and optionally leave."""
-    summaries = _summaries(employees, attendance, salary, leaves)
-    return attach_summaries(clean_employees(employees), summaries)
+    return _assemble(employees, _summaries(employees, attendance, salary, leaves))
 
 
 class StoredProfile:
@@ -66,14 +77,13 @@ class StoredProfile:
         Imputation runs anew, because a change to one record can alter the donors of any other.
         """
         stored = self.table.read()
-        people = clean_employees(master)
         hires = save_step(key_difference(master, stored, EMPLOYEE))
         records = (keep_known_keys(df, hires, EMPLOYEE) for df in (attendance, salary, leaves))
         new_measures = attach_summaries(hires, _summaries(hires, *records))
         measures = stored.select(*new_measures.columns).distinct().unionByName(new_measures)
-        wanted = materialise(attach_summaries(people, [measures]))
+        wanted = _assemble(master, [measures])
 
-        changed = materialise(_changed_employees(stored, wanted))
+        changed = save_step(_changed_employees(stored, wanted))
         stripes = self.table.partitions_of(changed)
         if stripes:
             unchanged = exclude_flagged(self.table.read(stripes), changed, EMPLOYEE)

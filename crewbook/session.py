@@ -1,9 +1,11 @@
-"""The Spark session for stand-alone runs."""
+"""The Spark session, and how jobs share it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these, so the library also runs in a session that somebody else built.
@@ -35,3 +37,10 @@ def shuffle_width(df: DataFrame) -> int:
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(configured, 2 * spark.sparkContext.defaultParallelism)
+
+
+def side_by_side[T](spark: SparkSession, *stages: Callable[[], T]) -> list[T]:
+    """Run independent stages at once, so that one made of small steps leaves no executor idle."""
+    with ThreadPoolExecutor(len(stages)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(stage)) for stage in stages]
+        return [stage.result() for stage in running]

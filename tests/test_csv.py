@@ -99,9 +99,8 @@ def published_lines(spark, path) -> list[str]:
 def test_the_whole_run_from_files_to_file(spark, exports, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "crewbook"):
         main(["export", "--input", str(exports), "--out", str(tmp_path), "--with-leave"])
-    assert [m.split()[0] for m in caplog.messages if "stage complete" in m] == [
-        "attendance", "salary", "leave", "employee",
-    ]
+    finished = {m.split()[0] for m in caplog.messages if m.endswith("stage complete")}
+    assert finished == {"attendance", "salary", "leave", "employee"}
     counts = [",1,0,1,0", ",0,2,0,1", *[",NA,NA,NA,NA"] * 3]
     output = tmp_path / "employee_profile_csv"
     assert published_lines(spark, output) == [a + b for a, b in zip(PROFILE, counts)]
