@@ -39,7 +39,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    export_profile(spark, args.input, args.out, args.with_leave, not args.splittable)
+    export_profile(
+        spark,
+        args.input,
+        args.out,
+        with_leave=args.with_leave,
+        keep=args.keep,
+        export_headers=args.export_headers,
+        multi_line=not args.splittable,
+    )
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,6 +79,10 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", _export, "turn the five CSV exports into the profile CSV")
     export.add_argument("--input", required=True, help="folder of the raw <table>.csv")
     export.add_argument("--with-leave", action="store_true", help="add the four leave counts")
+    export.add_argument("--keep", nargs="+", default=[], help="further employee columns to include")
+    export.add_argument(
+        "--export-headers", action="store_true", help="name columns in the style of the exports"
+    )
     export.add_argument(
         "--splittable", action="store_true", help="attendance has no line breaks inside quotes"
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewbook.operators.columns import select_columns
 from crewbook.operators.joins import left_enrich
 from crewbook.operators.neighbours import DonorIndex, feature_vector
 
@@ -46,7 +47,7 @@ class KnnImputer:
             name: F.coalesce(name, fill, F.lit(self._means[name])) for name, fill in fill_of.items()
         }
         keyed = df.withColumn("_vector", feature_vector(self._features))
-        return left_enrich(keyed, fills, "_vector").withColumns(filled).select(*df.columns)
+        return select_columns(left_enrich(keyed, fills, "_vector").withColumns(filled), df.columns)
 
 
 def knn_impute(

@@ -7,37 +7,29 @@ integers; ties go to the smaller donor key, then to the smaller donor value.
 1. Receivers with equal features ask the same *question*, so it is answered once.
 2. Questions with the same target and the same known features form a *search*. Within it, donors
    that agree on those features are one *point*, of which only the first k can ever be chosen.
-3. Points are summarised in ever coarser grid cells, until every search has only a few. A question
-   starts from those and descends by equi-joins. At each level it drops the cells that lie wholly
-   beyond a distance within which k donors are certain.
+3. A `Grid` over each search's points gives every question a few candidates to rank.
+
+Only the first two steps see every row, and both reduce the rows before their shuffle.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from crewbook.operators.aggregates import top_per_key
-from crewbook.operators.columns import quoted
-from crewbook.operators.joins import join_lookup
+from crewbook.operators.columns import SchemaError, columns_of_type, quoted
+from crewbook.operators.grid import Axes, Grid
 from crewbook.session import shuffle_width
 from crewbook.sources.scratch import materialise
 
-# The grid is coarse enough to start from once a search has this many cells on average.
-START_CELLS = 200
-# A level is broadcast up to this many cells, of a few hundred bytes each, and shuffled beyond.
-BROADCAST_CELLS = 200_000
-
-# The grid's levels, as the number of low bits that a cell ignores. The last one spans any year.
-_LEVEL_BITS = (0, 2, 4, 6, 8, 11, 14)
-
 
 def feature_vector(features: Sequence[str]) -> Column:
     """The features as one array, which equals another array that has nulls in the same places."""
-    return F.expr(f"array({', '.join(f'int({quoted(name)})' for name in features)})")
+    return F.expr(f"array({', '.join(map(quoted, features))})").cast("array<int>")
 
 
 class DonorIndex:
@@ -57,18 +49,17 @@ class DonorIndex:
         *,
         within: Sequence[str] = (),
         receivers: DataFrame | None = None,
-        start_cells: int = START_CELLS,
-        broadcast_cells: int = BROADCAST_CELLS,
     ):
+        if fractional := set(features) - set(columns_of_type(donors, IntegralType)):
+            raise SchemaError(f"features must be integers: {', '.join(sorted(fractional))}")
         self._features = list(features)
+        self._axes = Axes(len(features))
         self._targets = [self._features.index(name) for name in targets]
         self._k = k
         self._within = list(within)
         self._search = [*within, "target", "known"]
-        self._question = ["lot", *self._search, *self._each("x#")]
-        self._unit = math.lcm(*range(1, len(features) + 1))
         points = materialise(self._points(donors, key, self._searches(donors, receivers)))
-        self._levels = self._grid(points, start_cells, broadcast_cells)
+        self._grid = Grid(points, self._search, self._axes)
 
     def nearest(self, receivers: DataFrame) -> DataFrame:
         """Up to k rows for each distinct `within`, feature `vector` and `target` that it lacks.
@@ -77,39 +68,35 @@ class DonorIndex:
         no feature with any donor has none.
         """
         # `lot` spreads the questions over tasks, and sorts faster than their features do.
-        found = (
+        questions = (
             self._questions(receivers)
             .distinct()
-            .selectExpr("*", "xxhash64(*) AS lot", "bigint(NULL) AS bound")
+            .selectExpr("xxhash64(*) AS lot", "*")
             .repartition(shuffle_width(receivers), "lot")
         )
-        keys = self._search
-        for cells in self._levels[:-1]:
-            found = self._prune(join_lookup(found, cells, keys))
-            keys = [*self._search, "parent"]
-        points = self._within_bound(join_lookup(found, self._levels[-1], keys))
-        points = points.selectExpr(*self._question, "near", "donors", "donors[0] AS first")
-        leading = top_per_key(points, self._question, ["near", "first"], self._k, "place")
-        candidates = leading.selectExpr(*self._question, "near", "inline(donors)")
-        order = ["near", "donor_key", "donor_value"]
-        return top_per_key(candidates, self._question, order, self._k, "donor_rank").select(
-            *self._within,
-            feature_vector(self._each("x#")).alias("vector"),
-            F.get(F.lit(self._features), "target").alias("target"),
-            "donor_rank",
-            "donor_key",
-            "donor_value",
-            F.expr(f"sqrt(near * {len(self._features)} / {self._unit}) AS distance"),
+        question = questions.columns
+        return (
+            self._grid.candidates(questions, self._k)
+            .selectExpr(*question, "near", "donors", "donors[0] AS first")
+            .transform(self._first_k, question, ["near", "first"])
+            .selectExpr(*question, "near", "inline(donors)")
+            .transform(self._first_k, question, ["near", "donor_key", "donor_value"])
+            .select(
+                *self._within,
+                feature_vector(self._axes.each("x#")).alias("vector"),
+                F.get(F.lit(self._features), "target").alias("target"),
+                "donor_rank",
+                "donor_key",
+                "donor_value",
+                F.expr(f"sqrt(near * {self._axes.count} / {self._axes.unit}) AS distance"),
+            )
         )
 
-    def _each(self, template: str) -> list[str]:
-        """`template` once per feature, with the feature's index in place of `#`."""
-        return [template.replace("#", str(index)) for index in range(len(self._features))]
-
-    def _sum(self, template: str) -> str:
-        return f"({' + '.join(self._each(template))})"
+    def _first_k(self, df: DataFrame, keys: list[str], order: Sequence[Column | str]) -> DataFrame:
+        return top_per_key(df, keys, order, self._k, "donor_rank")
 
     def _numbered(self, df: DataFrame, *others: str) -> DataFrame:
+        """The features as `x0`, `x1` and so on."""
         features = (f"int({quoted(name)}) AS x{i}" for i, name in enumerate(self._features))
         return df.selectExpr(*self._within, *features, *others)
 
@@ -120,24 +107,25 @@ class DonorIndex:
 
     def _questions(self, receivers: DataFrame) -> DataFrame:
         """One row per gap; bit i of `known` tells whether the receiver has feature i."""
-        known = self._sum("if(x# IS NULL, 0, shiftleft(1, #))")
+        known = self._axes.total("if(x# IS NULL, 0, shiftleft(1, #))")
         gaps = self._per_target(self._numbered(receivers)).where("value IS NULL")
         return gaps.selectExpr("* EXCEPT (value)", f"{known} AS known")
 
     def _searches(self, donors: DataFrame, receivers: DataFrame | None) -> DataFrame:
-        """At most one row per target and subset of the features."""
+        """At most one row per target and subset of the features: safe to broadcast."""
         if receivers is not None:
             return self._questions(receivers).select("target", "known").distinct()
         return (
-            donors.sparkSession.range(2 ** len(self._features), numPartitions=1)
+            donors.sparkSession.range(2**self._axes.count, numPartitions=1)
             .select(F.explode(F.lit(self._targets)).alias("target"), F.expr("int(id) AS known"))
             .where("getbit(known, target) = 0")
         )
 
     def _points(self, donors: DataFrame, key: str, searches: DataFrame) -> DataFrame:
-        vector = [*self._within, *self._each("x#")]
+        """Each search's points `p#`, with their first k `donors` in order."""
+        vector = [*self._within, *self._axes.each("x#")]
         vectors = (
-            top_per_key(self._numbered(donors, key), vector, [key], self._k, "place")
+            self._first_k(self._numbered(donors, key), vector, [key])
             .groupBy(*vector)
             .agg(F.sort_array(F.collect_list(F.struct(key)))[key].alias("donor_key"))
         )
@@ -147,70 +135,18 @@ class DonorIndex:
             .join(F.broadcast(searches), "target")
             .selectExpr(
                 *self._search,
-                *self._each("if(getbit(known, #) = 1, x#, NULL) AS p#"),
+                *self._axes.each("if(getbit(known, #) = 1, x#, NULL) AS p#"),
                 "donor_key",
                 "array_repeat(value, size(donor_key)) AS donor_value",
             )
-            .dropna(how="all", subset=self._each("p#"))
+            .dropna(how="all", subset=self._axes.each("p#"))
         )
         # The first k donors of a point all belong to the k vectors with the earliest first donors.
-        point = [*self._search, *self._each("p#")]
-        first_donor = [F.expr("donor_key[0]"), F.expr("donor_value[0]")]
+        point = [*self._search, *self._axes.each("p#")]
         merged = "sort_array(flatten(collect_list(arrays_zip(donor_key, donor_value))))"
         return (
-            top_per_key(projected, point, first_donor, self._k, "place")
+            self._first_k(projected, point, [F.expr("donor_key[0]"), F.expr("donor_value[0]")])
             .groupBy(*point)
             .agg(F.expr(f"slice({merged}, 1, {self._k}) AS donors"))
-        )
-
-    def _cell(self, corner: str, bits: int) -> str:
-        return f"array({', '.join(self._each(f'shiftright({corner}#, {bits})'))})"
-
-    def _cells(self, points: DataFrame, bits: int) -> DataFrame:
-        """The cells of one level, each with its number of donors and its tight corners."""
-        if bits == 0:
-            corners = [*self._each("p# AS low#"), *self._each("p# AS high#")]
-            return points.selectExpr(*self._search, *corners, "donors")
-        return points.groupBy(*self._search, F.expr(self._cell("p", bits)).alias("cell")).agg(
-            F.expr("sum(size(donors)) AS n"),
-            *map(F.expr, [*self._each("min(p#) AS low#"), *self._each("max(p#) AS high#")]),
-        )
-
-    def _grid(self, points: DataFrame, start_cells: int, broadcast_cells: int) -> list[DataFrame]:
-        """The levels to descend, ending with the points. Estimated sizes only steer the work."""
-        search = ", ".join(self._search)
-        cell_ids = [f"xxhash64({search}, {self._cell('p', bits)})" for bits in _LEVEL_BITS]
-        count_of = "hll_sketch_estimate(hll_sketch_agg({}))".format
-        point_count, searches, *sizes = points.selectExpr(
-            "count(*)", count_of(f"xxhash64({search})"), *map(count_of, cell_ids)
-        ).first()
-        levels = []
-        for bits, size in zip(_LEVEL_BITS, sizes):
-            if levels:
-                levels[0] = levels[0].withColumn("parent", F.expr(self._cell("low", bits)))
-            levels.insert(0, self._cells(points, bits))
-            if size <= start_cells * searches:
-                break
-        return [F.broadcast(cells) if point_count <= broadcast_cells else cells for cells in levels]
-
-    def _squared_distance(self, gap: str) -> Column:
-        weight = f"{self._unit} div {self._sum('int(low# IS NOT NULL)')}"
-        return F.expr(f"({weight}) * bigint({self._sum(f'pow({gap}, 2)')})")
-
-    def _within_bound(self, cells: DataFrame) -> DataFrame:
-        """Add the scaled squared distance to each cell's `near` side, and drop those too far."""
-        near = self._squared_distance("greatest(low# - x#, x# - high#, 0)")
-        return cells.withColumn("near", near).where("bound IS NULL OR near <= bound")
-
-    def _prune(self, cells: DataFrame) -> DataFrame:
-        """Keep, as `parent`, the cells that can hold one of their question's k nearest donors."""
-        question = f"PARTITION BY {', '.join(self._question)}"
-        donors_within_far = f"sum(n) OVER ({question} ORDER BY far ROWS UNBOUNDED PRECEDING)"
-        return (
-            self._within_bound(cells)
-            .withColumn("far", self._squared_distance("greatest(x# - low#, high# - x#, 0)"))
-            .withColumn("sure", F.expr(donors_within_far))
-            .withColumn("bound", F.expr(f"min(if(sure >= {self._k}, far, NULL)) OVER ({question})"))
-            .where("bound IS NULL OR near <= bound")
-            .selectExpr(*self._question, "bound", "cell AS parent")
+            .withColumn("n", F.size("donors"))
         )

@@ -11,6 +11,7 @@ from crewbook.functions.dates import parse_year, year_suffix
 from crewbook.functions.labels import decode_binary, encode_labels
 from crewbook.functions.numbers import round_half_even, truncate_to_int
 from crewbook.functions.text import NO_VALUE
+from crewbook.operators.columns import select_columns
 from crewbook.operators.imputation import knn_impute
 from crewbook.operators.joins import join_lookup
 from crewbook.operators.neighbours import DonorIndex, feature_vector
@@ -62,15 +63,16 @@ def decode_fills(filled: DataFrame, married_above: float = 0) -> DataFrame:
 
 
 def clean_employees(
-    employees: DataFrame, k: int = NEIGHBOURS, married_above: float = 0
+    employees: DataFrame, k: int = NEIGHBOURS, married_above: float = 0, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The master without identifying columns, repaired, with birth year and marital status filled.
 
     By default one married donor makes a fill `Married`; `married_above=0.5` asks for a majority.
+    Columns beyond the standard ones pass through only if `keep` names them.
     """
-    records = repair_title(without_identity(employees))
+    records = repair_title(without_identity(employees, keep))
     filled = knn_impute(with_features(records), FEATURES, WRITTEN_BACK, EMPLOYEE, k)
-    return decode_fills(filled, married_above).select(*records.columns)
+    return select_columns(decode_fills(filled, married_above), records.columns)
 
 
 def knn_imputed_features(employees: DataFrame, k: int = NEIGHBOURS) -> DataFrame:

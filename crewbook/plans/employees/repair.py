@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from crewbook.functions.labels import first_match
 from crewbook.functions.text import NO_VALUE, UNKNOWN_YEAR, UNSET_DATE
 from crewbook.operators.aggregates import drop_duplicate_rows
 from crewbook.operators.cleaning import sentinel_to_null
-from crewbook.operators.columns import drop_columns, require_columns
+from crewbook.operators.columns import drop_columns, require_columns, select_columns
 from crewbook.operators.filters import differs
 from crewbook.sources.schemas import EMPLOYEE, EMPLOYEES
 
@@ -22,10 +24,11 @@ IDENTIFYING_COLUMNS = (
 )
 
 
-def without_identity(employees: DataFrame) -> DataFrame:
-    """The master's other columns, in their standard order."""
-    require_columns(employees, EMPLOYEES.names, "employees")
-    return drop_columns(employees.select(*EMPLOYEES.names), IDENTIFYING_COLUMNS)
+def without_identity(employees: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The master's standard columns that identify nobody, and the extra ones named in `keep`."""
+    names = [*EMPLOYEES.names, *keep]
+    require_columns(employees, names, "employees")
+    return drop_columns(select_columns(employees, names), IDENTIFYING_COLUMNS)
 
 
 def _title_by_rule(marital_column: str) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewbook.plans.attendance.summary import attendance_summary
 from crewbook.plans.employees.demographics import clean_employees
@@ -16,7 +17,7 @@ from crewbook.plans.pay.summary import salary_summary
 from crewbook.plans.profile.table import attach_summaries
 from crewbook.session import side_by_side
 from crewbook.sources.csv_files import csv_sink, holiday_scan, read_export, read_published_csv
-from crewbook.sources.schemas import EMPLOYEE
+from crewbook.sources.schemas import PROFILE_HEADERS
 from crewbook.sources.scratch import save_step
 
 log = logging.getLogger(__name__)
@@ -32,21 +33,28 @@ def export_profile(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
+    *,
     with_leave: bool = False,
+    keep: Sequence[str] = (),
+    export_headers: bool = False,
     multi_line: bool = True,
 ) -> DataFrame:
     """Turn the exports in `input_dir` into a profile CSV, and return that as it was written.
 
     `employees.csv`, `attendance.csv`, `salary.csv`, `leaves.csv` and `holidays.csv` may each be a
-    file or a folder of parts. All are checked before anything is computed. Leave counts are added
-    only `with_leave`. Pass `multi_line=False` if attendance has no line breaks inside quotes, so
-    that Spark can split one large file.
+    file or a folder of parts. All are checked before anything is computed.
+
+    Args:
+        with_leave: Add the four leave counts.
+        keep: Further columns of the employee export to pass through.
+        export_headers: Name the columns in the style of the exports, as in `Employee_No`.
+        multi_line: False promises that attendance has no line breaks inside quotes, which lets
+            Spark split one large file.
     """
-    employees, salary, leaves = (
-        read_export(spark, f"{input_dir}/{table}.csv", table)
-        for table in ("employees", "salary", "leaves")
-    )
+    employees = read_export(spark, f"{input_dir}/employees.csv", "employees", extra=keep)
     attendance = read_export(spark, f"{input_dir}/attendance.csv", "attendance", multi_line)
+    salary = read_export(spark, f"{input_dir}/salary.csv", "salary")
+    leaves = read_export(spark, f"{input_dir}/leaves.csv", "leaves")
     holidays = holiday_scan(spark, f"{input_dir}/holidays.csv")
     log.info("inputs checked; the calendar has %d holidays", holiday_calendar(holidays).count())
 
@@ -54,14 +62,16 @@ def export_profile(
     employees = save_step(employees)
     people, *summaries, leave_counts = side_by_side(
         spark,
-        partial(_run_stage, "employee", clean_employees, employees),
+        partial(_run_stage, "employee", partial(clean_employees, keep=keep), employees),
         partial(_run_stage, "attendance", attendance_summary, attendance, employees),
         partial(_run_stage, "salary", salary_summary, salary, employees),
         partial(_run_stage, "leave", leave_summary, leaves, employees),
     )
+    profile = attach_summaries(people, [*summaries, leave_counts] if with_leave else summaries)
+    if export_headers:
+        profile = profile.withColumnsRenamed(PROFILE_HEADERS)
 
     path = f"{output_dir}/employee_profile_csv"
-    profile = attach_summaries(people, [*summaries, leave_counts] if with_leave else summaries)
     log.info("profile written to %s", csv_sink(profile, path))
-    written = read_published_csv(spark, path)
-    return written.withColumn(EMPLOYEE, written[EMPLOYEE].try_cast("bigint"))
+    number = profile.columns[0]
+    return read_published_csv(spark, path).withColumn(number, F.col(number).try_cast("bigint"))

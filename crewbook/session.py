@@ -39,7 +39,7 @@ def shuffle_width(df: DataFrame) -> int:
     return min(configured, 2 * spark.sparkContext.defaultParallelism)
 
 
-def side_by_side[T](spark: SparkSession, *stages: Callable[[], T]) -> list[T]:
+def side_by_side(spark: SparkSession, *stages: Callable[[], DataFrame]) -> list[DataFrame]:
     """Run independent stages at once, so that one made of small steps leaves no executor idle."""
     with ThreadPoolExecutor(len(stages)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(stage)) for stage in stages]

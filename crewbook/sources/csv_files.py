@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from crewbook.functions.numbers import to_number
 from crewbook.functions.text import missing_to_null, set_text
@@ -67,11 +75,14 @@ def csv_scan(
     )
 
 
-def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
-    """Read the required columns of the HR system's export of `table`."""
+def read_export(
+    spark: SparkSession, path: str, table: str, multi_line: bool = True, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Read the required columns of the HR system's export of `table`, and `extra` ones as text."""
     headers = EXPORT_HEADERS[table]
-    schema = StructType([SCHEMAS[table][name] for name in headers])
-    return csv_scan(spark, path, schema, headers, multi_line)
+    fields = [SCHEMAS[table][name] for name in headers]
+    fields += [StructField(name, StringType()) for name in extra]
+    return csv_scan(spark, path, StructType(fields), headers, multi_line)
 
 
 def holiday_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -168,3 +168,18 @@ EXPORT_HEADERS = {
         "remarks": "Remarks",
     },
 }
+
+# The profile's headers in the style of those exports, for tools that expect it.
+PROFILE_HEADERS = {
+    **EXPORT_HEADERS["employees"],
+    "average_work_time": "Average_work_Time",
+    "average_late_hours": "Average_late_hours",
+    "average_leave_early_hours": "Average_leave_early_hours",
+    "project_codes": "Project_Codes",
+    "absent_count": "absent count",
+    "average_salary": "Average Salary",
+    "half_day_count": "Half_Day_Count",
+    "full_day_count": "Full_Day_Count",
+    "anual_count": "Anual_Count",
+    "casual_count": "Casual_Count",
+}

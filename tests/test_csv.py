@@ -110,6 +110,19 @@ def test_the_whole_run_from_files_to_file(spark, exports, tmp_path, caplog):
     assert_rows(returned, [(int(row[0]), *row[1:]) for row in csv.reader(PROFILE)])
 
 
+def test_further_columns_and_export_style_headers(spark, exports, tmp_path):
+    header, *lines = (exports / "employees.csv").read_text().splitlines()
+    graded = [f"{header},Grade 1.5", *(f"{line},07" for line in lines)]
+    (exports / "employees.csv").write_text("\n".join(graded))
+    options = {"keep": ["Grade 1.5"], "export_headers": True}
+    profile = export_profile(spark, str(exports), str(tmp_path), **options)
+    assert ",".join(profile.columns) == (
+        f"{EXPORTS['employees'].split()[0]},Grade 1.5,Average_work_Time,Average_late_hours,"
+        "Average_leave_early_hours,Project_Codes,absent count,Average Salary"
+    )
+    assert_rows(profile, [(int(r[0]), *r[1:9], "07", *r[9:]) for r in csv.reader(PROFILE)])
+
+
 def test_a_missing_file_or_column_is_named_before_anything_is_written(spark, exports, tmp_path):
     out = tmp_path / "out"
     with pytest.raises(FileNotFoundError, match="employees.csv"):

@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from crewbook.operators import grid
+from crewbook.operators.columns import SchemaError
 from crewbook.operators.components import connected_components
 from crewbook.operators.fuzzy import near_matches
 from crewbook.operators.hierarchy import Hierarchy
@@ -98,10 +100,13 @@ def test_trimming_is_the_same_in_one_task_and_across_tasks(spark, rng, task_entr
 
 @pytest.mark.parametrize(
     ("k", "limits"), [
-        (10, {}), (3, {"start_cells": 1}), (1, {"start_cells": 20, "broadcast_cells": 0})
+        (10, {}), (3, {"START_CELLS": 1}), (1, {"START_CELLS": 20, "BROADCAST_CELLS": 0})
     ]
 )
-def test_grid_search_finds_the_true_nearest_donors(strained, rng, k, limits):
+def test_grid_search_finds_the_true_nearest_donors(strained, rng, monkeypatch, k, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(grid, name, limit)
+
     def feature(usual):
         return rng.choices([usual, None, rng.randint(-3000, 9999)], [15, 4, 1])[0]
 
@@ -126,7 +131,7 @@ def test_grid_search_finds_the_true_nearest_donors(strained, rng, k, limits):
             brute_force.nearest_donors(vector, donors, target, k), 1
         )
     ]
-    assert_rows(DonorIndex(df, "abc", "abc", "key", k, **limits).nearest(df), expected)
+    assert_rows(DonorIndex(df, "abc", "abc", "key", k).nearest(df), expected)
 
 
 def test_imputation_falls_back_on_the_mean_and_leaves_an_empty_feature_null(spark):
@@ -138,6 +143,11 @@ def test_imputation_falls_back_on_the_mean_and_leaves_an_empty_feature_null(spar
     assert_rows(knn_impute(df, "abc", "abc", "key"), expected)
 
 
+def test_fractional_features_are_refused_not_truncated(spark):
+    with pytest.raises(SchemaError, match="must be integers: b"):
+        knn_impute(small_frame(spark, "key long, a int, b double", []), "ab", "a", "key")
+
+
 @pytest.mark.parametrize("shape", ["random", "long tails"])
 def test_hierarchy_follows_chains_into_loops(spark, rng, shape):
     if shape == "random":
