@@ -25,9 +25,13 @@ _CSV_LOADS = {"leaves": load_leave_export, "holidays": load_holiday_list}
 
 def _list() -> None:
     streams = {name: job.function for name, job in STREAM_JOBS.items()}
-    for command, functions in (("run", all_queries()), ("load", _CSV_LOADS), ("stream", streams)):
-        for name, function in functions.items():
-            print(f"{command + ' ' + name:<32} {function.__doc__.splitlines()[0]}")
+    commands = {"run": all_queries(), "load": _CSV_LOADS, "stream": streams}
+    lines = [
+        f"{command + ' ' + name:<32} {function.__doc__.splitlines()[0]}\n"
+        for command, functions in commands.items()
+        for name, function in functions.items()
+    ]
+    print("".join(lines), end="")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -46,7 +50,6 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
         with_leave=args.with_leave,
         keep=args.keep,
         export_headers=args.export_headers,
-        multi_line=not args.splittable,
     )
 
 
@@ -83,9 +86,6 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument(
         "--export-headers", action="store_true", help="name columns in the style of the exports"
     )
-    export.add_argument(
-        "--splittable", action="store_true", help="attendance has no line breaks inside quotes"
-    )
 
     load = command("load", _load, "load one CSV export into a typed table", _CSV_LOADS)
     load.add_argument("--csv", required=True, help="the file, or a folder of parts")

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\ufeff"
 
-# A quote counts only at the start of a field, and the end of the line closes it.
-_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"?)?([^,]*+)'
+# A quote opens only at the start of a field, and the end of the line closes it.
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf',(?:"({_QUOTED_TEXT})"?)?([^,]*+)'
+_OPEN_LINE = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
 
 def split_lines(text: Column) -> Column:
@@ -30,3 +32,8 @@ def split_fields(line: Column) -> Column:
         lambda quoted, bare: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), bare),
     )
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the last field of `line` opens a quote and doesn't close it."""
+    return line.contains('"') & line.rlike(_OPEN_LINE)

@@ -37,7 +37,6 @@ def export_profile(
     with_leave: bool = False,
     keep: Sequence[str] = (),
     export_headers: bool = False,
-    multi_line: bool = True,
 ) -> DataFrame:
     """Turn the exports in `input_dir` into a profile CSV, and return that as it was written.
 
@@ -48,11 +47,9 @@ def export_profile(
         with_leave: Add the four leave counts.
         keep: Further columns of the employee export to pass through.
         export_headers: Name the columns in the style of the exports, as in `Employee_No`.
-        multi_line: False promises that attendance has no line breaks inside quotes, which lets
-            Spark split one large file.
     """
     employees = read_export(spark, f"{input_dir}/employees.csv", "employees", extra=keep)
-    attendance = read_export(spark, f"{input_dir}/attendance.csv", "attendance", multi_line)
+    attendance = read_export(spark, f"{input_dir}/attendance.csv", "attendance")
     salary = read_export(spark, f"{input_dir}/salary.csv", "salary")
     leaves = read_export(spark, f"{input_dir}/leaves.csv", "leaves")
     holidays = holiday_scan(spark, f"{input_dir}/holidays.csv")

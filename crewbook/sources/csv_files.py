@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from crewbook.functions.csv_text import ends_inside_quotes
 from crewbook.functions.numbers import to_number
 from crewbook.functions.text import missing_to_null, set_text
 from crewbook.operators.columns import columns_of_type, quoted, require_columns
@@ -30,6 +31,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A file of up to this size is simply read by one task.
+WHOLE_FILE_BYTES = 256 * 2**20
+
 # Tools that lack nullable integers print 17 as 17.0 in a column with gaps.
 _WHOLE_NUMBER = r"^ *[+-]?[0-9]++(?:\.0*)? *\z"
 
@@ -47,23 +51,30 @@ def _typed(text: Column, kind: DataType) -> Column:
     return missing_to_null(text).try_cast(kind)
 
 
+def _is_read_in_splits(spark: SparkSession, path: str) -> bool:
+    """Whether some file is too large for one task, and no quote stays open at the end of a line."""
+    if Folder(spark, path).size() <= WHOLE_FILE_BYTES:
+        return False
+    files = spark.read.format("binaryFile").load(path)
+    if files.where(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
+        return False
+    return spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
+
+
 def csv_scan(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    headers: Mapping[str, str] | None = None,
-    multi_line: bool = True,
+    spark: SparkSession, path: str, schema: StructType, headers: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read the columns of `schema` from a CSV file, or from a folder of files with one layout.
 
     A column is found under its name in `headers` or else its own, in any position; others are
-    ignored. Missing tokens and unreadable numbers become null. Spark cannot split a file that may
-    have line breaks inside quotes, so pass `multi_line=False` for a large file that has none. In a
-    file whose lines end in CRLF, Spark reads a quoted CRLF as LF.
+    ignored. Missing tokens and unreadable numbers become null. A large file is split over many
+    tasks unless it has line breaks inside quotes. Where lines end in CRLF, Spark reads a quoted
+    CRLF as LF.
     """
     _require_file(spark, path)
+    whole_files = not _is_read_in_splits(spark, path)
     raw = spark.read.csv(
-        path, header=True, multiLine=multi_line, enforceSchema=False, **CSV_DIALECT
+        path, header=True, multiLine=whole_files, enforceSchema=False, **CSV_DIALECT
     )
     source = {}
     for name in schema.names:
@@ -75,14 +86,12 @@ def csv_scan(
     )
 
 
-def read_export(
-    spark: SparkSession, path: str, table: str, multi_line: bool = True, extra: Sequence[str] = ()
-) -> DataFrame:
+def read_export(spark: SparkSession, path: str, table: str, extra: Sequence[str] = ()) -> DataFrame:
     """Read the required columns of the HR system's export of `table`, and `extra` ones as text."""
     headers = EXPORT_HEADERS[table]
     fields = [SCHEMAS[table][name] for name in headers]
     fields += [StructField(name, StringType()) for name in extra]
-    return csv_scan(spark, path, StructType(fields), headers, multi_line)
+    return csv_scan(spark, path, StructType(fields), headers)
 
 
 def holiday_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -22,6 +22,10 @@ class Folder:
         """Whether there is a file or folder of this name."""
         return self._fs.exists(self._at(name))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._at("")).getLength()
+
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, without hidden ones; empty if it doesn't exist."""
         if not self.exists(name):

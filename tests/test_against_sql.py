@@ -1,5 +1,6 @@
 """Every query that plain SQL can state gives that statement's result."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -18,6 +19,8 @@ ROWS_FROM_NOTHING = {"approx_hours_quartiles": 1, "net_pay_feature_importance":
 
 def check(name, session, data_dir):
     result = QUERIES[name](session, data_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     if name in STATEMENTS:
         assert_matches_sql(result, duck_over(data_dir), STATEMENTS[name])
     else:

@@ -13,7 +13,9 @@ from crewbook.operators.columns import SchemaError
 from crewbook.plans.leave.holidays import load_holiday_list
 from crewbook.plans.leave.records import load_leave_export
 from crewbook.plans.profile.export import export_profile
+from crewbook.sources import csv_files
 from crewbook.sources.csv_files import csv_sink, read_export
+from crewbook.sources.schemas import LEAVES
 from crewbook.sources.store import Table
 from tests.compare import assert_rows
 from tests.messy import REMARKS
@@ -105,7 +107,7 @@ def test_the_whole_run_from_files_to_file(spark, exports, tmp_path, caplog):
     output = tmp_path / "employee_profile_csv"
     assert published_lines(spark, output) == [a + b for a, b in zip(PROFILE, counts)]
 
-    returned = export_profile(spark, str(exports), str(tmp_path), multi_line=False)
+    returned = export_profile(spark, str(exports), str(tmp_path))
     assert published_lines(spark, output) == PROFILE
     assert_rows(returned, [(int(row[0]), *row[1:]) for row in csv.reader(PROFILE)])
 
@@ -157,6 +159,19 @@ def test_free_text_survives_the_leave_load(spark, tmp_path, line_end, encoding):
     assert_rows(load_leave_export(spark, str(tmp_path / "leaves.csv"), str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize(("remark", "is_split"), [('a "b", c', True), ("a\nb", False)])
+def test_a_large_file_is_split_when_that_is_safe(spark, tmp_path, monkeypatch, remark, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
+    rows = [(n, None, None, None, None, remark if n == 400 else "x") for n in range(500)]
+    with open(tmp_path / "leaves.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([LEAVES.names, *rows])
+    leaves = read_export(session, str(tmp_path / "leaves.csv"), "leaves")
+    assert (leaves.rdd.getNumPartitions() > 1) == is_split
+    assert_rows(leaves, rows)
+
+
 def test_a_part_with_another_column_order_is_refused_not_misread(spark, tmp_path):
     (tmp_path / "a.csv").write_text(
         "employee_no,Total Earnings_2,Total Deduction,Net Salary\n1,9,2,7"

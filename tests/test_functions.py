@@ -137,6 +137,12 @@ def test_fields_split_as_a_csv_reader_does(spark):
     assert evaluate(spark, csv_text.split_fields, lines) == [next(csv.reader([t])) for t in lines]
 
 
+def test_an_open_quote_is_one_that_swallows_the_next_line(spark):
+    lines = all_texts('a,"', 7)
+    expected = [len(list(csv.reader([line, "next"]))) == 1 for line in lines]
+    assert evaluate(spark, csv_text.ends_inside_quotes, lines) == expected
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark):
     (fields,) = evaluate(spark, csv_text.split_fields, ['"' + 'x"",' * 50_000 + '",b'])
     assert fields == ['x",' * 50_000, "b"]
