@@ -80,7 +80,13 @@ def _cell_counts(field: StructField) -> Column:
         kinds = cell, cell, cell
     else:
         kinds = cell, F.lit(None), F.lit(None)
-    return F.array(*map(F.count, kinds)).alias(field.name)
+    filled, numbers, integers = map(F.count, kinds)
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        filled.alias("filled"),
+        numbers.alias("numbers"),
+        integers.alias("integers"),
+    )
 
 
 def numeric_census(df: DataFrame) -> DataFrame:
@@ -88,14 +94,15 @@ def numeric_census(df: DataFrame) -> DataFrame:
 
     A column `is_numeric` if it has no text cell, and `is_whole` if all its numbers are integers.
     """
-    counts = df.agg(F.count("*").alias("_rows"), *map(_cell_counts, df.schema))
-    return counts.unpivot("_rows", None, "column_name", "counts").selectExpr(
+    per_column = F.array(*map(_cell_counts, df.schema))
+    counts = df.agg(F.count("*").alias("rows"), per_column.alias("per_column"))
+    return counts.selectExpr("rows", "inline(per_column)").selectExpr(
         "column_name",
-        "_rows - counts[0] AS missing_cells",
-        "counts[1] AS number_cells",
-        "counts[0] - counts[1] AS text_cells",
-        "counts[0] = counts[1] AS is_numeric",
-        "counts[1] = counts[2] AS is_whole",
+        "rows - filled AS missing_cells",
+        "numbers AS number_cells",
+        "filled - numbers AS text_cells",
+        "filled = numbers AS is_numeric",
+        "numbers = integers AS is_whole",
     )
 
 

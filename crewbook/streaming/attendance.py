@@ -30,6 +30,7 @@ LONG_RUN_DAYS = 7
 
 # Deliveries that agree in these columns are the same record.
 _RECORD = [name for name in ATTENDANCE.names if name != "received_at"]
+_DATED_HOURS = [EMPLOYEE, "work_date", "hourly_time"]
 
 
 def _work_days(attendance: DataFrame, name: str) -> DataFrame:
@@ -77,7 +78,8 @@ def maintain_project_daily_hours(
         )
         table.merge(days, add_up, table.partitions_of(_work_days(rows, "work_date")), batch)
 
-    return maintain_table(table, attendance, revise, every)
+    needed = attendance.select(*_DATED_HOURS, PROJECT, "received_at")
+    return maintain_table(table, needed, revise, every)
 
 
 def landing_tables(spark: SparkSession, out_dir: str) -> tuple[Table, Table]:
@@ -106,7 +108,7 @@ def land_attendance(
         passed = keep_known_keys(valid_records(rows), employees, EMPLOYEE)
         accepted.append_new(passed.select(*_RECORD, "hours"), stripes, batch)
 
-    landed = maintain_table(accepted, attendance, land, every)
+    landed = maintain_table(accepted, attendance.select(*_RECORD), land, every)
     return landed.selectExpr(*("hours AS work_hours" if n == "hourly_time" else n for n in _RECORD))
 
 
@@ -133,7 +135,7 @@ def watch_work_runs(
         table.replace(keep_known_keys(runs, employees, EMPLOYEE), touched, batch)
 
     return (
-        maintain_table(table, attendance, extend, every)
+        maintain_table(table, attendance.select(*_DATED_HOURS), extend, every)
         .withColumn("run_days", F.expr("datediff(last_day, first_day) + 1L"))
         .where(f"run_days >= {LONG_RUN_DAYS}")
         .select(EMPLOYEE, "first_day", "last_day", "run_days", "total_hours")

@@ -41,7 +41,8 @@ def maintain_table(
     """Call `apply_batch(rows, number)` for each micro-batch, and return the table's rows.
 
     Its last act must be one write to `table` under that number. Spark repeats a batch that was
-    under way at a stop, and the committed number tells whether that batch is in already.
+    under way at a stop, and the committed number tells whether that batch is in already. Spark
+    prunes no columns for `apply_batch`, so `stream` should hold only those that it needs.
     """
 
     def once(rows: DataFrame, number: int) -> None:
