@@ -56,8 +56,11 @@ def year_suffix(text: Column, sentinel: str | None = None, default: int | None =
     return year if sentinel is None else F.when(text == sentinel, default).otherwise(year)
 
 
-def parse_clock(text: Column) -> Column:
-    """Read `H:mm` or `H:mm:ss` as seconds since midnight."""
+def parse_clock(text: Column, pattern: str | None = None) -> Column:
+    """Read `H:mm[:ss]`, or another Spark datetime `pattern`, as seconds since midnight."""
+    if pattern:
+        in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+        return F.pmod(F.unix_seconds(in_utc), DAY_SECONDS).cast("int")
     hour = F.substring_index(text, ":", 1).try_cast("int")
     last = F.substring(text, -2, 2).try_cast("int")
     middle = F.substring(text, -5, 2).try_cast("int")

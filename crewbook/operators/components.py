@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewbook.operators.joins import join_lookup, left_enrich
-from crewbook.sources.scratch import materialise, save_step
+from crewbook.scratch import materialise, save_step
 
 
 def edges_by_shared_value(df: DataFrame, node: str, value: str) -> DataFrame:
@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = save_step(_simple(edges))
     while not edges.isEmpty():
         merges.append(_merge_targets(edges, seed=len(merges)))
-        edges = save_step(_simple(_rename(_rename(edges, "a", merges[-1]), "b", merges[-1])))
+        contracted = _rename(_rename(edges, "a", merges[-1]), "b", merges[-1])
+        edges = save_step(_simple(contracted))
 
     labels = merges.pop() if merges else _merge_targets(edges, seed=0)
     for earlier in reversed(merges):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewbook.operators.aggregates import sums
 from crewbook.operators.joins import exclude_flagged, join_lookup, keep_known_keys, mark_known_keys
-from crewbook.sources.scratch import save_step
+from crewbook.scratch import save_step
 
 
 class Hierarchy:

@@ -23,8 +23,8 @@ from pyspark.sql.types import IntegralType
 from crewbook.operators.aggregates import top_per_key
 from crewbook.operators.columns import SchemaError, columns_of_type, quoted
 from crewbook.operators.grid import Axes, Grid
+from crewbook.scratch import materialise
 from crewbook.session import shuffle_width
-from crewbook.sources.scratch import materialise
 
 
 def feature_vector(features: Sequence[str]) -> Column:

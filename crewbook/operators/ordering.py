@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crewbook.operators.joins import distinct_keys
-from crewbook.sources.scratch import materialise
+from crewbook.scratch import materialise
 
 _PIECE = ["_group", "_block"]
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewbook.operators.joins import join_lookup, mark_known_keys
+from crewbook.scratch import materialise
 from crewbook.session import shuffle_width
-from crewbook.sources.scratch import materialise
 
 # A member's sets are paired in chunks of about this many.
 CHUNK_SETS = 256

@@ -14,7 +14,7 @@ from crewbook.operators.columns import stack
 from crewbook.operators.joins import exclude_flagged, keep_known_keys
 from crewbook.operators.ordering import group_id
 from crewbook.operators.quantiles import FENCE_FACTOR, FENCE_SLACK, judge_values
-from crewbook.sources.scratch import materialise
+from crewbook.scratch import materialise
 
 # Histogram entries of one group that a single task may hold; about 10 MB.
 TASK_ENTRIES = 500_000

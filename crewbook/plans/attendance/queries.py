@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crewbook.plans.attendance import corrections, days, hours, projects, punches, summary, uploads
+from crewbook.scratch import scratch_folder
 from crewbook.sources.inputs import read_table, read_tables
-from crewbook.sources.scratch import scratch_folder
 from crewbook.sources.store import Table
 
 

@@ -16,8 +16,8 @@ from crewbook.operators.imputation import knn_impute
 from crewbook.operators.joins import join_lookup
 from crewbook.operators.neighbours import DonorIndex, feature_vector
 from crewbook.plans.employees.repair import repair_status, repair_title, without_identity
+from crewbook.scratch import materialise
 from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.scratch import materialise
 
 NEIGHBOURS = 10
 

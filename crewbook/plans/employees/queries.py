@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewbook.operators.profiling import field_conflicts
 from crewbook.plans.employees import changes, demographics, organisation, repair, tenure
+from crewbook.scratch import scratch_folder
 from crewbook.sources.inputs import read_table, read_tables
 from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.scratch import scratch_folder
 
 
 def clean_employees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from crewbook.operators.joins import (
 )
 from crewbook.operators.sketches import frequent_values
 from crewbook.plans.leave.records import with_lag
+from crewbook.scratch import materialise
 from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.scratch import materialise
 
 MAX_TYPOS = 2
 

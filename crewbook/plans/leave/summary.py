@@ -20,8 +20,8 @@ from crewbook.plans.leave.records import (
     leave_days,
     with_lag,
 )
+from crewbook.scratch import materialise
 from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.scratch import materialise
 
 REQUIRED_COLUMNS = (EMPLOYEE, "leave_date", "applied_date", "leave_type", "apply_type")
 

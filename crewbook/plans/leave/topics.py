@@ -13,7 +13,7 @@ from crewbook.functions.text import fold_text
 from crewbook.operators.fuzzy import near_matches
 from crewbook.operators.joins import exclude_flagged, join_lookup
 from crewbook.plans.leave.remarks import MAX_TYPOS, remark_uses
-from crewbook.sources.scratch import materialise
+from crewbook.scratch import materialise
 
 # Words that point to a topic. Where a clause has words of several topics, the first topic wins.
 TOPIC_WORDS = {

@@ -10,8 +10,8 @@ from crewbook.operators.joins import join_lookup, left_enrich
 from crewbook.operators.quantiles import QUARTILES, exact_quantiles
 from crewbook.plans.employees.organisation import employee_groups
 from crewbook.plans.pay.payslips import reconciled
+from crewbook.scratch import save_step
 from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.scratch import save_step
 
 # Fewer payslips than this make no norm.
 MIN_PAYSLIPS = 4

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from crewbook.operators.joins import keep_known_keys
 from crewbook.plans.attendance.records import PROJECT, dated, with_project, worked_records
 from crewbook.plans.leave.holidays import mark_holidays
+from crewbook.scratch import materialise
 from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.scratch import materialise
 
 # Crews move between sites often, so a day's weight in a project's level halves this quickly.
 HALF_LIFE_DAYS = 3.0

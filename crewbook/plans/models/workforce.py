@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from crewbook.plans.attendance.summary import HABITS, attendance_habits
 from crewbook.plans.employees.repair import is_employed
+from crewbook.scratch import materialise
 from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.scratch import materialise
 
 SEED = 7
 _K_MEANS_ATTEMPTS = 10

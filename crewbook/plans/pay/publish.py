@@ -11,8 +11,8 @@ from crewbook.functions.dates import parse_month
 from crewbook.operators.joins import mark_known_keys
 from crewbook.operators.profiling import keep_numeric_columns, numeric_census
 from crewbook.plans.pay.payslips import TOTALS, judge_payslips
+from crewbook.scratch import materialise
 from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.scratch import materialise
 from crewbook.sources.store import Table
 
 UNKNOWN_MONTH = "unknown"

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crewbook.plans.pay import audit, components, publish, reports, summary
+from crewbook.scratch import scratch_folder
 from crewbook.sources.inputs import read_table, read_tables
-from crewbook.sources.scratch import scratch_folder
 
 
 def salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ from crewbook.plans.employees.changes import UPDATE_ORDER, valid_updates
 from crewbook.plans.employees.organisation import employee_groups
 from crewbook.plans.pay.payslips import monthly, reconciled
 from crewbook.plans.pay.summary import salary_summary
+from crewbook.scratch import materialise
 from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.scratch import materialise
 
 PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 

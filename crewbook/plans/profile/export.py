@@ -15,10 +15,10 @@ from crewbook.plans.leave.holidays import holiday_calendar
 from crewbook.plans.leave.summary import leave_summary
 from crewbook.plans.pay.summary import salary_summary
 from crewbook.plans.profile.table import attach_summaries
+from crewbook.scratch import save_step
 from crewbook.session import side_by_side
 from crewbook.sources.csv_files import csv_sink, holiday_scan, read_export, read_published_csv
 from crewbook.sources.schemas import PROFILE_HEADERS
-from crewbook.sources.scratch import save_step
 
 log = logging.getLogger(__name__)
 

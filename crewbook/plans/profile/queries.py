@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewbook.plans.employees.changes import apply_updates
 from crewbook.plans.profile import panel, table
+from crewbook.scratch import save_step, scratch_folder
 from crewbook.sources.inputs import read_table, read_tables
-from crewbook.sources.scratch import save_step, scratch_folder
 
 _INPUTS = ("employees", "attendance", "salary", "leaves")
 

@@ -20,9 +20,9 @@ from crewbook.plans.attendance.summary import attendance_summary
 from crewbook.plans.employees.demographics import clean_employees
 from crewbook.plans.leave.summary import leave_summary
 from crewbook.plans.pay.summary import salary_summary
+from crewbook.scratch import save_step
 from crewbook.session import side_by_side
 from crewbook.sources.schemas import EMPLOYEE, EMPLOYEES
-from crewbook.sources.scratch import save_step
 from crewbook.sources.store import Table, stripe
 
 

@@ -27,10 +27,10 @@ from crewbook.plans.employees import changes, demographics, repair
 from crewbook.plans.leave import records as leave
 from crewbook.plans.pay.audit import flagged_payslips
 from crewbook.plans.pay.payslips import DEDUCTIONS, GROSS, NET, TOTALS, finite_amounts, with_gap
+from crewbook.scratch import scratch_folder
 from crewbook.sources import csv_files
 from crewbook.sources.inputs import read_table, read_tables
 from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.scratch import scratch_folder
 
 
 def _pay_totals(spark: SparkSession, data_dir: str) -> DataFrame:

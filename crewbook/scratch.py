@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewbook.sources.folders import OwnSubfolders
+from crewbook.folders import OwnSubfolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
-from crewbook.sources.folders import Folder
+from crewbook.folders import Folder
 
 
 @dataclass(frozen=True)

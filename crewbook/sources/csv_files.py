@@ -16,11 +16,11 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from crewbook.folders import Folder
 from crewbook.functions.csv_text import ends_inside_quotes
 from crewbook.functions.numbers import to_number
 from crewbook.functions.text import missing_to_null, set_text
 from crewbook.operators.columns import columns_of_type, quoted, require_columns
-from crewbook.sources.folders import Folder
 from crewbook.sources.schemas import EXPORT_HEADERS, HOLIDAYS, SCHEMAS
 from crewbook.sources.store import Table
 

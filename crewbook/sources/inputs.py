@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from crewbook.session import side_by_side
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its own schema; a declared one would hide a missing column."""
@@ -11,5 +15,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several raw tables, in the order given."""
-    return [read_table(spark, data_dir, name) for name in names]
+    """Read several raw tables, in the order given. Their files are listed at the same time."""
+    return side_by_side(spark, *(partial(read_table, spark, data_dir, name) for name in names))

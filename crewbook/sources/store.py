@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crewbook.folders import OwnSubfolders
 from crewbook.operators.aggregates import latest_per_key
 from crewbook.operators.columns import select_columns
 from crewbook.operators.joins import Keys
+from crewbook.scratch import staged
 from crewbook.sources.commits import Commit, CommitLog
-from crewbook.sources.folders import OwnSubfolders
-from crewbook.sources.scratch import staged
 
 # Partition values as text; None stands for the whole table.
 Partitions = Collection[str] | None

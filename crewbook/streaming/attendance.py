@@ -18,8 +18,8 @@ from crewbook.plans.attendance.records import (
     worked_records,
 )
 from crewbook.plans.attendance.summary import summarise_totals, summary_terms, total_terms
+from crewbook.scratch import staged
 from crewbook.sources.schemas import ATTENDANCE, EMPLOYEE
-from crewbook.sources.scratch import staged
 from crewbook.sources.store import Table, period, stripe
 from crewbook.streaming.feeds import maintain_table
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from unittest import mock
 
-from crewbook.sources.folders import Folder
+from crewbook.folders import Folder
 
 
 class Stopped(Exception):

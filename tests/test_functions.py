@@ -78,6 +78,13 @@ def test_clocks_must_fit_the_whole_form(spark):
     assert found == [*readable.values(), *[None] * len(unreadable)]
 
 
+def test_clocks_in_another_pattern(strained):
+    def twelve_hour(clock):
+        return dates.parse_clock(clock, "h:mm a")
+
+    assert evaluate(strained, twelve_hour, ["12:01 AM", "1:30 PM", "13:30"]) == [60, 48600, None]
+
+
 def test_every_offset_within_a_day_rounds_as_double_arithmetic_does(spark):
     hours = dates.minutes_to_hours(dates.minutes_between(F.col("id"), F.lit(0)))
     found = spark.range(-86400, 86401).select(hours, hours.cast("string")).toArrow()

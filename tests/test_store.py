@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from crewbook.scratch import shared_folder, staged
 from crewbook.sources.commits import Commit, CommitLog
-from crewbook.sources.scratch import shared_folder, staged
 from crewbook.sources.store import RowCountError, Table, stripe
 from tests.compare import assert_rows
 from tests.rows import small_frame
