@@ -51,7 +51,10 @@ def _assemble(employees: DataFrame, summaries: Iterable[DataFrame]) -> DataFrame
 def employee_profile(
     employees: DataFrame, attendance: DataFrame, salary: DataFrame, leaves: DataFrame | None = None
 ) -> DataFrame:
-    """Every master record, cleaned, with its attendance and pay summaries and optionally leave."""
+    """Every master record, cleaned, with its attendance and pay summaries and optionally leave.
+
+    The parts are computed right away, side by side; only their join is left to the caller.
+    """
     return _assemble(employees, _summaries(employees, attendance, salary, leaves))
 
 

@@ -41,6 +41,6 @@ def shuffle_width(df: DataFrame) -> int:
 
 def side_by_side(spark: SparkSession, *stages: Callable[[], DataFrame]) -> list[DataFrame]:
     """Run independent stages at once, so that one made of small steps leaves no executor idle."""
-    with ThreadPoolExecutor(len(stages)) as pool:
+    with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(stage)) for stage in stages]
         return [stage.result() for stage in running]

@@ -42,7 +42,7 @@ def maintain_attendance_summary(
     attendance: DataFrame, employees: DataFrame, out_dir: str, every: str | None = None
 ) -> DataFrame:
     """Keep the attendance summary current, upserting the employees that each batch changes."""
-    table = Table(employees.sparkSession, f"{out_dir}/attendance_summary", stripe(EMPLOYEE))
+    table = Table(employees.sparkSession, f"{out_dir}/live_attendance_summary", stripe(EMPLOYEE))
     totals = total_terms(summary_terms(attendance.where(F.isnotnull(EMPLOYEE))))
 
     def upsert(changed: DataFrame, batch: int) -> None:

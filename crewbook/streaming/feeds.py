@@ -7,18 +7,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from crewbook.folders import Folder
 from crewbook.sources.schemas import SCHEMAS
 from crewbook.sources.store import Table
 
 FILES_PER_BATCH = 1000
 
+# By default Spark skips a file whose time stamp is a week older than the newest one's.
+_ANY_AGE = "36500d"
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that arrive in `folder`, with the declared schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
 
 
 def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -> None:
@@ -44,6 +48,9 @@ def maintain_table(
     under way at a stop, and the committed number tells whether that batch is in already. Spark
     prunes no columns for `apply_batch`, so `stream` should hold only those that it needs.
     """
+    if table.has_applied(0) and not Folder(table.spark, table.path).exists("checkpoint"):
+        # Batch numbers would start again, and new batches would pass for repeats.
+        raise FileNotFoundError(f"{table.path} has lost its checkpoint; use a new output folder")
 
     def once(rows: DataFrame, number: int) -> None:
         if table.has_applied(number):

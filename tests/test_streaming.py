@@ -1,7 +1,9 @@
 """Streaming jobs on feeds that arrive in random order, with stops and restarts on the way."""
 
+import os
+import time
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from crewbook.plans.employees.demographics import FEATURES, imputation_features,
 from crewbook.plans.leave.records import leave_days
 from crewbook.sources.inputs import read_table, read_tables
 from crewbook.sources.schemas import ATTENDANCE
+from crewbook.sources.store import Table
 from crewbook.streaming.attendance import landing_tables
 from crewbook.streaming.catalog import STREAM_JOBS
 from crewbook.streaming.pay import pay_alerts
@@ -126,6 +129,30 @@ def test_late_records_extend_and_join_runs(follow, worked):
     assert_rows(follow("work_runs"), expected)
 
 
+def test_an_old_file_joins_runs_of_different_periods(spark, messy_dir, tmp_path):
+    def day(n):
+        return date(2022, 1, 1) + timedelta(n)
+
+    def deliver(name, days, written_at):
+        file = tmp_path / "attendance" / f"{name}.parquet"
+        rows = [{"employee_no": 1, "work_date": str(day(n)), "hourly_time": "8"} for n in days]
+        write_file(file, "attendance", rows)
+        os.utime(file, (written_at, written_at))
+        return STREAM_JOBS["work_runs"].run(spark, str(tmp_path), messy_dir, str(tmp_path / "out"))
+
+    # Day 15 is the first of its period, so the run before it lies in the period before.
+    apart = deliver("recent", set(range(200)) - {15}, time.time())
+    assert_rows(apart.select("run_days"), [(15,), (184,)])
+    assert_rows(deliver("late", [15], 1e9), [(1, day(0), day(199), 200, 1600.0)])
+
+
+def test_a_table_without_its_checkpoint_is_not_continued(spark, messy_dir, tmp_path):
+    (tmp_path / "attendance").mkdir()
+    Table(spark, str(tmp_path / "work_runs")).replace(spark.range(1), batch=3)
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        STREAM_JOBS["work_runs"].run(spark, str(tmp_path), messy_dir, str(tmp_path))
+
+
 def test_a_clash_is_found_once_whichever_side_comes_first(spark, messy_dir, follow, worked):
     full_days = leave_days(read_table(spark, messy_dir, "leaves")).where("leave_type = 'Full Day'")
     on_leave = set(full_days.select("employee_no", "day").collect())
