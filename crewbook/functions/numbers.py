@@ -52,6 +52,11 @@ def to_cents(amount: Column) -> Column:
     return round_to_int(amount * 100)
 
 
+def complete_sum(number: Column) -> Column:
+    """Aggregate: the sum of all rows; null, not a partial sum, on a null value or an overflow."""
+    return F.when(F.count(number) == F.count("*"), F.try_sum(number))
+
+
 def abs_residual(net: Column, gross: Column, deductions: Column) -> Column:
     """How far `net` lies from `gross` minus `deductions`."""
     return F.abs(net - (gross - deductions))

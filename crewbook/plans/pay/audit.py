@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewbook.functions.labels import first_match
-from crewbook.functions.numbers import truncate_to_int
+from crewbook.functions.numbers import complete_sum, truncate_to_int
 from crewbook.operators.ordering import number_rows
 from crewbook.operators.reconciliation import reconcile_totals
 from crewbook.plans.pay.payslips import (
@@ -48,7 +48,7 @@ def pay_mismatch_by_month(salary: DataFrame) -> DataFrame:
     return with_gap(salary).withColumn("kind", first_match(classes)).groupBy("pay_month").agg(
         F.count("*").alias("pay_rows"),
         *(F.count_if(kind == name).alias(name) for name in classes),
-        F.try_sum(flagged_gap).alias("flagged_gap_total"),
+        complete_sum(flagged_gap).alias("flagged_gap_total"),
     )
 
 

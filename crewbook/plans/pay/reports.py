@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewbook.functions.dates import month_start, month_text, utc_date
-from crewbook.functions.numbers import to_cents
+from crewbook.functions.numbers import complete_sum, to_cents
 from crewbook.operators.aggregates import expand_grains, latest_per_key, sums
 from crewbook.operators.columns import stack
 from crewbook.operators.joins import join_lookup, keep_known_keys
@@ -33,7 +33,7 @@ def _monthly_pay(salary: DataFrame) -> DataFrame:
     return monthly(reconciled(salary)).groupBy(EMPLOYEE, "month").agg(
         F.count("*").alias("payslip_count"),
         F.sum("pay").alias("total_pay"),
-        F.try_sum(to_cents(F.col("pay"))).alias("pay_cents"),
+        complete_sum(to_cents(F.col("pay"))).alias("pay_cents"),
     )
 
 

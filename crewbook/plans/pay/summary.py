@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewbook.functions.numbers import to_cents, whole_quotient
+from crewbook.functions.numbers import complete_sum, to_cents, truncate_to_int, whole_quotient
 from crewbook.operators.columns import require_columns
 from crewbook.operators.joins import keep_known_keys
 from crewbook.plans.pay.payslips import reconciled
@@ -21,7 +21,10 @@ def _average_salary(total_cents: Column, pay_rows: Column) -> Column:
 def salary_summary(salary: DataFrame, employees: DataFrame) -> DataFrame:
     """The exact mean of each known employee's reconciled pay, truncated to a whole amount."""
     require_columns(employees, [EMPLOYEE], "employees")
-    average = _average_salary(F.try_sum(to_cents(F.col("pay"))), F.count("*"))
+    pay = F.col("pay")
+    # Summed as decimals, cents cannot overflow while the amounts themselves fit 64 bits.
+    cents = F.coalesce(to_cents(pay), truncate_to_int(pay).cast("decimal(19, 0)") * 100)
+    average = _average_salary(complete_sum(cents), F.count("*"))
     return keep_known_keys(reconciled(salary).groupBy(EMPLOYEE).agg(average), employees, EMPLOYEE)
 
 
@@ -37,7 +40,7 @@ class PayTotals:
             return
         totals = reconciled(payslips).groupBy(EMPLOYEE).agg(
             F.count("*").alias("pay_rows"),
-            F.try_sum(to_cents(F.col("pay"))).alias("total_cents"),
+            complete_sum(to_cents(F.col("pay"))).alias("total_cents"),
             F.max("received_at").alias("last_received_at"),
         )
         self._table.merge(keep_known_keys(totals, employees, EMPLOYEE), _add_up, batch=batch)
@@ -58,6 +61,6 @@ class PayTotals:
 def _add_up(stored: DataFrame, totals: DataFrame) -> DataFrame:
     return stored.unionByName(totals).groupBy(EMPLOYEE).agg(
         F.sum("pay_rows").alias("pay_rows"),
-        F.try_sum("total_cents").alias("total_cents"),
+        complete_sum("total_cents").alias("total_cents"),
         F.max("last_received_at").alias("last_received_at"),
     )
