@@ -25,16 +25,17 @@ def join_lookup(df: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner"
     """Equi-join a possibly skewed `df` with a `lookup` that has few rows per key.
 
     AQE splits a skewed partition only if both sides come straight from a shuffle and no later step
-    reuses the join's partitioning. A lookup made by `groupBy`, or a `groupBy` on the key after the
-    join, would each keep the hot key in one task. Joining on `greatest(key, key)` gives the same
-    matches, but a partitioning that belongs to this join alone.
+    reuses the join's partitioning. A lookup made by `groupBy`, or a later `groupBy` or join on the
+    key, would each keep the hot key in one task. So the join is on throwaway copies of the keys,
+    made by `greatest(key, key)` since Catalyst sees through a plain alias.
     """
-    aliases = {key: f"_lookup_{index}" for index, key in enumerate(key_list(keys))}
-    matches = " AND ".join(
-        f"greatest({quoted(key)}, {quoted(key)}) = greatest({alias}, {alias})"
-        for key, alias in aliases.items()
-    )
-    return df.join(lookup.withColumnsRenamed(aliases), F.expr(matches), how).drop(*aliases.values())
+    names = key_list(keys)
+    copies = [F.expr(f"greatest({quoted(name)}, {quoted(name)})") for name in names]
+    left, right = ([f"_{side}_{i}" for i in range(len(names))] for side in ("left", "right"))
+    matches = F.expr(" AND ".join(f"{a} = {b}" for a, b in zip(left, right)))
+    keyed_lookup = lookup.withColumns(dict(zip(right, copies))).drop(*names)
+    joined = df.withColumns(dict(zip(left, copies))).join(keyed_lookup, matches, how)
+    return joined.drop(*left, *right)
 
 
 def distinct_keys(df: DataFrame, keys: Keys) -> DataFrame:

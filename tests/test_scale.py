@@ -16,7 +16,7 @@ def final_plan(df) -> str:
 
 
 @pytest.mark.parametrize("join", [keep_known_keys, exclude_flagged, left_enrich])
-def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, join):
+def test_a_hot_key_is_split_even_amid_other_joins_and_aggregates_on_that_key(spark, join):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
@@ -26,9 +26,9 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, join)
         "if(id % 3 = 0, 7, id % 5000) AS k", "xxhash64(id) AS v"
     )
     lookup = session.range(8000).groupBy(F.expr("id div 2 AS k")).count()
-    assert "skew=true" in final_plan(
-        join(facts, lookup, "k").groupBy("k").agg(F.max(F.struct("*")))
-    )
+    twice = join(left_enrich(facts, lookup.toDF("k", "before"), "k"), lookup, "k")
+    plan = final_plan(twice.groupBy("k").agg(F.max(F.struct("*"))))
+    assert plan.count("skew=true") == 2
 
 
 def test_a_hot_key_is_trimmed_before_the_shuffle(spark):
