@@ -2,7 +2,8 @@
 
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 Each node merges into whichever of itself and its neighbours has the smallest hash. The graph never
-grows, and any shape of it vanishes in an expected logarithmic number of steps.
+grows, and any shape of it vanishes in an expected logarithmic number of steps. Every other step goes
+by the nodes' own order instead, which takes a star around its smallest node in one go.
 """
 
 from __future__ import annotations
@@ -48,11 +49,14 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    winner = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS winner"
+    def rank(node: str) -> str:
+        return f"xxhash64({seed}, {node})" if seed % 2 else node
+
+    winner = f"if({rank('a')} < {rank('b')}, a, b) AS winner"
     return (
         edges.selectExpr("explode(array(a, b)) AS node", winner)
         .groupBy("node")
-        .agg(F.expr(f"min_by(winner, xxhash64({seed}, winner)) AS target"))
+        .agg(F.expr(f"min_by(winner, {rank('winner')}) AS target"))
     )
 
 
