@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from crewbook.llm.arrays import Ragged
 from crewbook.llm.decontamination import find_contamination
+from crewbook.llm.jaccard import jaccard_join
+from crewbook.llm.language_model import InterpolatedModel
 from crewbook.llm.mixing import Mix, cyclic_weights
+from crewbook.llm.personal_data import KINDS
 from crewbook.llm.quality import QualityModel, train_quality_model
+from crewbook.llm.repeats import Repeats
+from crewbook.llm.sanitisation import GENERALISED, REMOVED, sanitise
 from crewbook.llm.token_files import read_token_files, write_token_files
 from crewbook.scratch import scratch_folder
 from crewbook.sources.inputs import read_table
@@ -83,3 +88,49 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("containment"),
         F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte passages that an earlier one has."""
+    cleaned = Repeats(read_table(spark, data_dir, "documents")).remove()
+    removed = F.expr("aggregate(removed, 0L, (total, run) -> total + run.end - run.start)")
+    return cleaned.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and how many documents it is 75% alike with."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of six sevenths of the corpus."""
+    scores = InterpolatedModel(read_table(spark, data_dir, "documents"), _fold(7) != 2).scores()
+    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scores.select("doc_id", (~F.col("is_training")).alias("held_out"), *figures)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data or terms that reveal it, and its text without them."""
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"] == kind)
+
+    def printed(kinds: list[str]) -> Column:
+        spans = F.concat(*map(of_kind, kinds))
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(parts, ",")
+
+    direct = [kind.name for kind in KINDS]
+    return sanitise(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in direct),
+        F.sha2(printed(direct), 256).alias("base_sha256"),
+        printed([*direct, GENERALISED, REMOVED]).alias("spans"),
+        F.col("text").alias("sanitised_text"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -11,17 +11,18 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewbook.llm.arrays import Ragged, small_batches
+from crewbook.llm.arrays import Ragged, small_batches, whole
 
 SHARD_BYTES = 8 << 20
 _BYTES_PER_ROW = 32
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """Just `doc_id` as a long and `text`, with a null text made empty."""
+def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
+    """Just `doc_id` as a long, `text` with a null made empty, and the columns `more`."""
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+        *more,
     )
 
 
@@ -43,23 +44,29 @@ class Shards:
     all visits read the same shuffle, which holds the texts compressed.
     """
 
-    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
-        texts = texts_of(docs)
+    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES, more: Sequence[Column] = ()):
+        texts = texts_of(docs, *more)
         self.count = piece_count(texts, shard_bytes)
         self.capacity = self.count * shard_bytes
-        shard = self.shard_of(F.coalesce("doc_id", F.xxhash64("text")))
-        packed = texts.mapInArrow(_compress, "doc_id long, text binary")
-        self._rows = packed.withColumn("shard", shard).repartition("shard")
-
-    def shard_of(self, doc_id: Column) -> Column:
-        """The shard that holds a document."""
-        return F.pmod(F.xxhash64(doc_id), F.lit(self.count))
-
-    def visit(self, work: Callable[..., pa.Table], schema: str, *extras: DataFrame) -> DataFrame:
+        placed = texts.withColumns({"shard": self.shard(), "text": F.col("text").cast("binary")})
+        self._rows = placed.mapInArrow(_compress, placed.schema).repartition("shard")
+
+    def shard(self) -> Column:
+        """The shard that holds a row of `texts_of(docs)`."""
+        return F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(self.count))
+
+    def visit(
+        self,
+        work: Callable[..., pa.Table],
+        schema: str,
+        *extras: DataFrame,
+        constant: Column | None = None,
+    ) -> DataFrame:
         """Call `work(shard, docs, *extras)` for each shard that has documents, on Arrow tables.
 
-        `docs` has `doc_id` and `text`, always in the same order: by id, a null one first. Each of
-        `extras` has a column `shard`, and `work` gets the other columns of the shard's rows.
+        `docs` are always in the same order: by id, a null one first. Each of `extras` has a column
+        `shard`, and `work` gets the other columns of the shard's rows. If these are never absent, a
+        `constant` such as a scalar subquery may follow as the last argument.
         """
         names = [f"extra_{index}" for index in range(len(extras))]
 
@@ -69,28 +76,34 @@ class Shards:
         def with_extras(key: tuple, rows: pa.Table, boxes: pa.Table) -> pa.Table:
             if not len(rows):
                 return pa.table({})
-            tables = (pa.Table.from_struct_array(boxes[name].combine_chunks().drop_null()) for name in names)
-            return work(key[0].as_py(), _decompress(rows), *tables)
+            given = [pa.Table.from_struct_array(whole(boxes[name]).drop_null()) for name in names]
+            if "constant" in boxes.column_names:
+                given.append(boxes["constant"][0].as_py())
+            return work(key[0].as_py(), _decompress(rows), *given)
 
+        shards = self._rows.groupBy("shard")
         if not extras:
-            return self._rows.groupBy("shard").applyInArrow(alone, schema)
+            return shards.applyInArrow(alone, schema)
         boxed = [
             extra.select("shard", F.struct(*extra.drop("shard").columns).alias(name))
             for name, extra in zip(names, extras)
         ]
-        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), boxed)
-        return self._rows.groupBy("shard").cogroup(together.groupBy("shard")).applyInArrow(with_extras, schema)
+        dealt = reduce(lambda a, b: a.unionByName(b, True), boxed).repartition("shard")
+        # Added after the shuffle, so that visits with the same extras share that one too.
+        dealt = dealt if constant is None else dealt.withColumn("constant", constant)
+        return shards.cogroup(dealt.groupBy("shard")).applyInArrow(with_extras, schema)
 
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compress = zstandard.ZstdCompressor(level=1).compress
     for batch in small_batches(batches):
         texts = pa.array(map(compress, Ragged.of_bytes(batch["text"]).rows()), pa.binary())
-        yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
+        yield batch.set_column(batch.column_names.index("text"), "text", texts)
 
 
 def _decompress(rows: pa.Table) -> pa.Table:
-    by_id = [("doc_id", "ascending"), ("text", "ascending")]
+    by_id = [(name, "ascending") for name in rows.column_names]
     rows = rows.take(pc.sort_indices(rows, by_id, null_placement="at_start"))
     texts = map(zstandard.ZstdDecompressor().decompress, Ragged.of_bytes(rows["text"]).rows())
-    return pa.table({"doc_id": rows["doc_id"], "text": pa.array(texts, pa.binary()).view(pa.string())})
+    plain = pa.array(texts, pa.binary()).view(pa.string())
+    return rows.set_column(rows.column_names.index("text"), "text", plain)
