@@ -54,7 +54,7 @@ class Mix:
 
     A null source is a source of its own, and one without a positive weight gives nothing. Nor does
     a null or empty text. Repeated rows are documents of their own. Tied bids go to the source that
-    sorts first. An empty table gives an empty mix, and the same recipe always gives the same mix.
+    sorts first, null last. An empty table gives an empty mix. One recipe always gives the same mix.
     """
 
     def __init__(self, docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()):
@@ -77,10 +77,10 @@ class Mix:
         blocks = self._cut_into_blocks(self._copies()).where(
             (F.col("block") * size >= F.col("begin")) & ((F.col("block") + 1) * size <= line_end)
         )
-        bids = join_lookup(blocks, self._sources.select("stream", "weight"), "stream").select(
-            "stream", "block", (-F.col("weight") / (2 * F.col("block") + 1)).alias("bid")
+        bids = join_lookup(blocks, self._sources.select("stream", "weight"), "stream").selectExpr(
+            "stream", "block", "-weight / (2 * block + 1) AS bid", "isnull(stream.source) AS unnamed"
         )
-        ranked = number_rows(bids, ["bid", "stream"], "rank").where(F.col("rank") <= seats)
+        ranked = number_rows(bids, ["bid", "unnamed", "stream"], "rank").where(F.col("rank") <= seats)
         return ranked.select("stream", "block", (F.col("rank") - 1).alias("seat"))
 
     def _copies(self) -> DataFrame:
