@@ -14,6 +14,8 @@ from crewbook.plans.leave.holidays import load_holiday_list
 from crewbook.plans.leave.records import load_leave_export
 from crewbook.plans.profile.export import export_profile
 from crewbook.session import build_session
+from crewbook.sources.csv_records import MalformedCsvError
+from crewbook.sources.exports import TimeForms, import_exports
 from crewbook.sources.store import Table
 from crewbook.streaming.catalog import STREAM_JOBS
 from crewbook.streaming.feeds import FILES_PER_BATCH
@@ -50,9 +52,14 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
         with_leave=args.with_leave,
         keep=args.keep,
         export_headers=args.export_headers,
+        forms=TimeForms(args.clocks, args.dates),
     )
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    import_exports(spark, args.input, args.out, TimeForms(args.clocks, args.dates))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     _CSV_LOADS[args.name](spark, args.csv, args.out)
 
@@ -80,7 +87,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the raw <table>.parquet")
 
     export = command("export", _export, "turn the five CSV exports into the profile CSV")
-    export.add_argument("--input", required=True, help="folder of the raw <table>.csv")
+    tables = command("import", _import, "turn the five CSV exports into tables for `run`")
+    for sub in (export, tables):
+        sub.add_argument("--input", required=True, help="folder of the raw <table>.csv")
+        sub.add_argument("--clocks", nargs="+", default=[], help="clock patterns, as in 'h:mm a'")
+        sub.add_argument("--dates", nargs="+", default=[], help="date patterns, as in d.M.yyyy")
     export.add_argument("--with-leave", action="store_true", help="add the four leave counts")
     export.add_argument("--keep", nargs="+", default=[], help="further employee columns to include")
     export.add_argument(
@@ -109,6 +120,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     log.setLevel(logging.INFO)
     try:
         args.action(build_session(args.master), args)
-    except (SchemaError, FileNotFoundError) as error:
+    except (SchemaError, MalformedCsvError, FileNotFoundError) as error:
         parser.exit(1, f"crewbook: {error}\n")
     log.info("done; the output is under %s", args.out)

@@ -22,10 +22,6 @@ class Folder:
         """Whether there is a file or folder of this name."""
         return self._fs.exists(self._at(name))
 
-    def size(self) -> int:
-        """The bytes of all files in the folder."""
-        return self._fs.getContentSummary(self._at("")).getLength()
-
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, without hidden ones; empty if it doesn't exist."""
         if not self.exists(name):
@@ -43,13 +39,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. Fails if the name is taken."""
-        draft = self._at(f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._at(name)):
+        self.move(draft, name)
+
+    def move(self, old_name: str, name: str) -> None:
+        """Give a file or folder a name that isn't taken."""
+        self._fs.mkdirs(self._at(name).getParent())
+        if self.exists(name) or not self._fs.rename(self._at(old_name), self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
 

@@ -1,4 +1,4 @@
-"""CSV files that are held in a column.
+"""CSV files or records that are held in a column.
 
 `from_csv` needs one schema for all rows and hides a line's field count, so it cannot serve files
 that each bring a header of their own.
@@ -14,6 +14,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 # A quote opens only at the start of a field, and the end of the line closes it.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf',(?:"({_QUOTED_TEXT})"?)?([^,]*+)'
+_STRICT_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
 _OPEN_LINE = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
 
@@ -37,3 +38,8 @@ def split_fields(line: Column) -> Column:
 def ends_inside_quotes(line: Column) -> Column:
     """Whether the last field of `line` opens a quote and doesn't close it."""
     return line.contains('"') & line.rlike(_OPEN_LINE)
+
+
+def is_well_quoted(record: Column) -> Column:
+    """Whether each field that starts with a quote ends where that quote closes."""
+    return record.rlike(rf"^{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z")

@@ -1,7 +1,7 @@
 """Many-to-one joins that never multiply rows and let Spark split a hot key.
 
-The lookup side grows with the data, so nothing here forces a broadcast: Spark broadcasts it while
-its measured size allows, and shuffles otherwise.
+The lookup side grows with the data, so it is broadcast only while its measured size allows, and
+shuffled otherwise.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from crewbook.operators.columns import quoted, require_columns
 
 Keys = str | Sequence[str]
 
+# A batch's keys, which are numbers or dates, are broadcast up to this many rows.
+BROADCAST_KEYS = 2_000_000
+
 
 def key_list(keys: Keys) -> list[str]:
     """One key name or several, as a list."""
@@ -48,6 +51,34 @@ def keep_known_keys(df: DataFrame, master: DataFrame, keys: Keys) -> DataFrame:
     return join_lookup(df, distinct_keys(master, keys), keys, "left_semi")
 
 
+def keep_known_groups(summary: DataFrame, master: DataFrame | None, key: str) -> DataFrame:
+    """`keep_known_keys` for a result that was just grouped by `key`; all rows if there is no master.
+
+    No key can be hot any more, so this is a plain join that reuses the grouping's shuffle.
+    """
+    if master is None:
+        return summary
+    require_columns(master, [key], "employees")
+    return summary.join(distinct_keys(master, key), key, "left_semi")
+
+
+def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
+    """The rows of a large table whose keys occur in a `batch`, null included; it is read twice.
+
+    The range of the batch's keys is pushed into the scan. Up to `BROADCAST_KEYS` rows, the stored
+    rows aren't shuffled at all.
+    """
+    names = key_list(keys)
+    edges = (F.array(F.min(name), F.max(name)) for name in names)
+    count, *ranges = batch.agg(F.count("*"), *edges).first()
+    for name, (low, high) in zip(names, ranges):
+        stored = stored.where(F.col(name).between(low, high) | F.isnull(name))
+    wanted = batch.select(F.struct(*names).alias("_key")).distinct()
+    wanted = F.broadcast(wanted) if count <= BROADCAST_KEYS else wanted
+    keyed = stored.withColumn("_key", F.struct(*names))
+    return join_lookup(keyed, wanted, "_key", "left_semi").drop("_key")
+
+
 def exclude_flagged(df: DataFrame, flagged: DataFrame, keys: Keys) -> DataFrame:
     """Rows whose key does not occur in `flagged`. Rows with a null key stay."""
     return join_lookup(df, distinct_keys(flagged, keys), keys, "left_anti")

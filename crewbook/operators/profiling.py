@@ -108,9 +108,14 @@ def numeric_census(df: DataFrame) -> DataFrame:
 
 def keep_numeric_columns(df: DataFrame, census: DataFrame) -> DataFrame:
     """The columns that a `numeric_census` of `df` found numeric, typed as numbers."""
+    return select_numeric(type_numeric_columns(df, census))
+
+
+def type_numeric_columns(df: DataFrame, census: DataFrame) -> DataFrame:
+    """All columns, with those that a `numeric_census` found numeric turned into numbers."""
     is_whole = dict(census.where("is_numeric").select("column_name", "is_whole").collect())
     typed = {name: finite(F.col(quoted(name))) for name in columns_of_type(df, FractionalType)}
     for name in is_whole.keys() & set(columns_of_type(df, StringType)):
         text = F.trim(F.col(quoted(name)))
         typed[name] = to_integer(text) if is_whole[name] else to_number(text)
-    return select_numeric(df.withColumns(typed))
+    return df.withColumns(typed)

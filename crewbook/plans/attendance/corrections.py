@@ -8,39 +8,31 @@ from pyspark.sql import functions as F
 from crewbook.operators.columns import select_columns
 from crewbook.sources.arrivals import pending_loads
 from crewbook.sources.schemas import ATTENDANCE
-from crewbook.sources.store import Table, stripe
+from crewbook.sources.store import Merge, Table, stripe
 
 _ID = "attendance_id"
+_LATEST_DELIVERY = Merge(
+    [_ID],
+    {name: f"max_by({name}, received_at)" for name in ATTENDANCE.names if name != _ID}
+    | {"first_received_at": "min(first_received_at)"},
+)
 
 
 def current_attendance(spark: SparkSession, out_dir: str) -> Table:
-    """The stored table. Ids rise over time, so a load rewrites only the most recent stripes."""
-    return Table(spark, f"{out_dir}/current_attendance", partition_by=stripe(_ID))
+    """The stored table. Ids rise over time, so only the most recent stripes need compacting."""
+    return Table(spark, f"{out_dir}/current_attendance", stripe(_ID), _LATEST_DELIVERY)
 
 
-def merge_load(table: Table, load: DataFrame, mark: int | None = None) -> None:
+def merge_load(table: Table, load: DataFrame, number: int | None = None) -> None:
     """Merge one load. An id's latest delivery wins, so loads may repeat or come in any order."""
     rows = select_columns(load, ATTENDANCE.names)
-    rows = rows.withColumn("first_received_at", F.col("received_at"))
-    table.merge(rows, _latest_deliveries, table.partitions_of(rows), mark)
+    table.append(rows.withColumn("first_received_at", F.col("received_at")), batch=number)
+    table.compact()
 
 
 def merge_deliveries(attendance: DataFrame, out_dir: str, loads: int = 3) -> DataFrame:
-    """Merge what has arrived since the last finished load, in `loads` steps; return the table."""
+    """Merge the deliveries that no finished load had, in `loads` steps; return the table."""
     table = current_attendance(attendance.sparkSession, out_dir)
-    for mark, load in pending_loads(attendance, table.last_batch(), loads):
-        merge_load(table, load, mark)
+    for number, load in pending_loads(attendance, _ID, table, loads):
+        merge_load(table, load, number)
     return table.read()
-
-
-def _latest_deliveries(stored: DataFrame, load: DataFrame) -> DataFrame:
-    record = F.struct(*(name for name in ATTENDANCE.names if name != _ID))
-    return (
-        stored.unionByName(load)
-        .groupBy(_ID)
-        .agg(
-            F.max_by(record, "received_at").alias("latest"),
-            F.min("first_received_at").alias("first_received_at"),
-        )
-        .select(_ID, "latest.*", "first_received_at")
-    )

@@ -15,7 +15,7 @@ from crewbook.functions.numbers import half_even_quotient
 from crewbook.functions.text import set_text
 from crewbook.operators.aggregates import member_set, sums
 from crewbook.operators.columns import require_columns
-from crewbook.operators.joins import keep_known_keys
+from crewbook.operators.joins import keep_known_groups, keep_known_keys
 from crewbook.operators.ordering import sort_rows
 from crewbook.plans.attendance.records import PROJECT, seconds_late, valid_records, worked_records
 from crewbook.sources.schemas import EMPLOYEE
@@ -24,15 +24,22 @@ REQUIRED_COLUMNS = (
     EMPLOYEE, PROJECT, "hourly_time", "in_time", "out_time", "shift_start", "shift_end",
 )
 
-# Everything that the summary needs, as whole numbers. These add up the same in any order, so a
+# Everything that the summary needs, as exact numbers. These add up the same in any order, so a
 # mean that lies on a rounding boundary doesn't depend on partitioning or on batch boundaries.
 TERMS = (
-    "worked_rows", "absent_count", "hours_high", "hours_low",
+    "worked_rows", "absent_count", "hours_high", "hours_low", "hours_rest",
     "late_rows", "late_total", "early_rows", "early_total",
 )
 
-# Hours are counted to twelve decimals, in two parts so that neither sum can overflow.
-_UNITS_PER_HOUR = 10**12
+# The first twelve decimals of the hours are counted in whole units, in two parts so that neither sum
+# can overflow. Only a text with more of them needs slow decimal arithmetic, for the rest.
+_UNIT_DECIMALS = 12
+_UNITS_PER_HOUR = 10**_UNIT_DECIMALS
+_HOURS_REST = f"""
+    CASE WHEN octet_length(hourly_time) > {_UNIT_DECIMALS} OR units / {_UNITS_PER_HOUR} != hours
+    THEN try_cast(hourly_time AS decimal(37, 35))
+        - (units * 1E-{_UNIT_DECIMALS}BD)::decimal(14, {_UNIT_DECIMALS}) END
+"""
 _LOW_UNITS = 10**7
 
 
@@ -56,6 +63,7 @@ def summary_terms(attendance: DataFrame) -> DataFrame:
         "int(hours = 0) AS absent_count",
         f"units div {_LOW_UNITS} AS hours_high",
         f"units % {_LOW_UNITS} AS hours_low",
+        f"{_HOURS_REST} AS hours_rest",
         "int(late IS NOT NULL) AS late_rows",
         "late AS late_total",
         "int(early IS NOT NULL) AS early_rows",
@@ -74,11 +82,17 @@ def summarise_totals(totals: DataFrame) -> DataFrame:
     def mean(total: str, per_hundredth: str) -> Column:
         return half_even_quotient(F.expr(total), F.expr(per_hundredth)) / 100
 
+    # Any fraction of a unit rounds like half a unit, so the total is taken in halves.
+    rest = f"decimal(18, {_UNIT_DECIMALS})"
+    rest_halves = " + ".join(
+        f"zeroifnull(bigint({edge}(hours_rest, {_UNIT_DECIMALS})::{rest} * {_UNITS_PER_HOUR}))"
+        for edge in ("floor", "ceil")
+    )
     return totals.where("worked_rows > 0").select(
         EMPLOYEE,
         mean(
-            f"hours_high::decimal(20, 0) * {_LOW_UNITS} + hours_low",
-            f"worked_rows::decimal(20, 0) * {_UNITS_PER_HOUR // 100}",
+            f"2 * (hours_high::decimal(20, 0) * {_LOW_UNITS} + hours_low) + {rest_halves}",
+            f"worked_rows::decimal(20, 0) * {2 * _UNITS_PER_HOUR // 100}",
         ).alias("average_work_time"),
         mean("late_total", "late_rows").alias("average_late_hours"),
         mean("early_total", "early_rows").alias("average_leave_early_hours"),
@@ -87,16 +101,15 @@ def summarise_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def attendance_summary(attendance: DataFrame, employees: DataFrame) -> DataFrame:
+def attendance_summary(attendance: DataFrame, employees: DataFrame | None) -> DataFrame:
     """Mean hours, lateness and early leaving over worked rows, with projects and absences.
 
     Projects include those of absent days. Someone who was always absent has no row.
     """
     require_columns(attendance, REQUIRED_COLUMNS, "attendance")
-    require_columns(employees, [EMPLOYEE], "employees")
     # Collecting the project set from raw rows would take the scan out of the compiled aggregate.
     per_project = summary_terms(attendance).groupBy(EMPLOYEE, PROJECT).agg(*sums(*TERMS))
-    return keep_known_keys(summarise_totals(total_terms(per_project)), employees, EMPLOYEE)
+    return keep_known_groups(summarise_totals(total_terms(per_project)), employees, EMPLOYEE)
 
 
 def shift_offsets(attendance: DataFrame, employees: DataFrame) -> DataFrame:
@@ -133,7 +146,7 @@ def absence_rates(attendance: DataFrame, employees: DataFrame) -> DataFrame:
             F.expr("sum(absent_count) = sum(valid_rows) AS always_absent"),
         )
     )
-    return keep_known_keys(rates, employees, EMPLOYEE)
+    return keep_known_groups(rates, employees, EMPLOYEE)
 
 
 HABITS = ("mean_hours", "absent_share", "late_share")
@@ -151,4 +164,4 @@ def attendance_habits(attendance: DataFrame, employees: DataFrame) -> DataFrame:
             F.expr("try_divide(count_if(is_late), count_if(hours > 0)) AS late_share"),
         )
     )
-    return keep_known_keys(habits.where("mean_hours IS NOT NULL"), employees, EMPLOYEE)
+    return keep_known_groups(habits.where("mean_hours IS NOT NULL"), employees, EMPLOYEE)

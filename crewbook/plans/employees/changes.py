@@ -44,11 +44,13 @@ def apply_updates(employees: DataFrame, updates: DataFrame) -> DataFrame:
     """The master after each employee's last valid update, which replaces or removes all their rows.
 
     `origin` is `kept`, `updated` or `inserted`, and `update_id` names the update that was applied.
+    If `employees` is such a result itself, whoever was inserted stays so.
     """
     require_columns(updates, EMPLOYEE_UPDATES.names, "employee_updates")
     master = select_columns(employees, EMPLOYEES.names)
     winners = latest_per_key(valid_updates(updates), EMPLOYEE, UPDATE_ORDER).where("NOT is_delete")
-    written = mark_known_keys(winners, master, EMPLOYEE, "existed").selectExpr(
+    original = employees.where("origin != 'inserted'") if "origin" in employees.columns else master
+    written = mark_known_keys(winners, original, EMPLOYEE, "existed").selectExpr(
         *EMPLOYEES.names, "if(existed, 'updated', 'inserted') AS origin", "update_id"
     )
     untouched = exclude_flagged(master, valid_updates(updates), EMPLOYEE)

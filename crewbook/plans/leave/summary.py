@@ -9,7 +9,7 @@ from crewbook.functions.labels import first_match
 from crewbook.operators.aggregates import group_count_if, sums
 from crewbook.operators.columns import require_columns, stack
 from crewbook.operators.filters import filter_range
-from crewbook.operators.joins import keep_known_keys
+from crewbook.operators.joins import keep_known_groups, keep_known_keys
 from crewbook.operators.quantiles import summarise
 from crewbook.plans.leave.records import (
     ANNUAL,
@@ -27,11 +27,10 @@ REQUIRED_COLUMNS = (EMPLOYEE, "leave_date", "applied_date", "leave_type", "apply
 
 
 def leave_summary(
-    leaves: DataFrame, employees: DataFrame, min_lag: int = 1, max_lag: int = MAX_LAG_DAYS
+    leaves: DataFrame, employees: DataFrame | None, min_lag: int = 1, max_lag: int = MAX_LAG_DAYS
 ) -> DataFrame:
     """Count each employee's leave that was applied for after the fact, by length and category."""
     require_columns(leaves, REQUIRED_COLUMNS, "leaves")
-    require_columns(employees, [EMPLOYEE], "employees")
     length, category = F.col("leave_type"), F.col("apply_type")
     counts = {
         "half_day_count": length == HALF_DAY,
@@ -40,7 +39,7 @@ def leave_summary(
         "casual_count": category == CASUAL,
     }
     backdated = filter_range(with_lag(leaves), "lag", min_lag, max_lag)
-    return keep_known_keys(group_count_if(backdated, EMPLOYEE, counts), employees, EMPLOYEE)
+    return keep_known_groups(group_count_if(backdated, EMPLOYEE, counts), employees, EMPLOYEE)
 
 
 def leave_days_by_year(leaves: DataFrame, employees: DataFrame) -> DataFrame:

@@ -6,49 +6,55 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbook.functions.numbers import complete_sum, to_cents, truncate_to_int, whole_quotient
-from crewbook.operators.columns import require_columns
-from crewbook.operators.joins import keep_known_keys
+from crewbook.operators.joins import keep_known_groups
 from crewbook.plans.pay.payslips import reconciled
 from crewbook.sources.arrivals import pending_loads
 from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.store import Table, stripe
+from crewbook.sources.store import Merge, Table, stripe
+
+# A total is null, not partial, once one of its parts is.
+_ADDED_UP = Merge(
+    [EMPLOYEE],
+    {
+        "pay_rows": "sum(pay_rows)",
+        "total_cents": "if(count(total_cents) = count(*), try_sum(total_cents), NULL)",
+        "last_received_at": "max(last_received_at)",
+    },
+)
 
 
 def _average_salary(total_cents: Column, pay_rows: Column) -> Column:
     return whole_quotient(total_cents, pay_rows * 100).alias("average_salary")
 
 
-def salary_summary(salary: DataFrame, employees: DataFrame) -> DataFrame:
+def salary_summary(salary: DataFrame, employees: DataFrame | None) -> DataFrame:
     """The exact mean of each known employee's reconciled pay, truncated to a whole amount."""
-    require_columns(employees, [EMPLOYEE], "employees")
     pay = F.col("pay")
     # Summed as decimals, cents cannot overflow while the amounts themselves fit 64 bits.
     cents = F.coalesce(to_cents(pay), truncate_to_int(pay).cast("decimal(19, 0)") * 100)
     average = _average_salary(complete_sum(cents), F.count("*"))
-    return keep_known_keys(reconciled(salary).groupBy(EMPLOYEE).agg(average), employees, EMPLOYEE)
+    return keep_known_groups(reconciled(salary).groupBy(EMPLOYEE).agg(average), employees, EMPLOYEE)
 
 
 class PayTotals:
     """Stored running totals, from which the average follows without rereading old payslips."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self._table = Table(spark, f"{out_dir}/pay_totals", partition_by=stripe(EMPLOYEE))
-
-    def add_batch(self, payslips: DataFrame, employees: DataFrame, batch: int | None) -> None:
-        """Add payslips under a rising `batch` number; a batch that is already in is skipped."""
-        if batch is not None and self._table.has_applied(batch):
-            return
-        totals = reconciled(payslips).groupBy(EMPLOYEE).agg(
-            F.count("*").alias("pay_rows"),
-            complete_sum(to_cents(F.col("pay"))).alias("total_cents"),
-            F.max("received_at").alias("last_received_at"),
-        )
-        self._table.merge(keep_known_keys(totals, employees, EMPLOYEE), _add_up, batch=batch)
+        self._table = Table(spark, f"{out_dir}/pay_totals", stripe(EMPLOYEE), _ADDED_UP)
 
     def catch_up(self, salary: DataFrame, employees: DataFrame, batches: int = 3) -> None:
-        """Add the payslips that arrived after the last applied batch, in `batches` steps."""
-        for mark, payslips in pending_loads(salary, self._table.last_batch(), batches):
-            self.add_batch(payslips, employees, mark)
+        """Add the payslips that no applied batch had, in `batches` steps.
+
+        `salary` may be the whole table or any delivery of it, in any order; a replay adds nothing.
+        """
+        for number, payslips in pending_loads(salary, "pay_id", self._table, batches):
+            totals = reconciled(payslips).groupBy(EMPLOYEE).agg(
+                F.count("*").alias("pay_rows"),
+                complete_sum(to_cents(F.col("pay"))).alias("total_cents"),
+                F.max("received_at").alias("last_received_at"),
+            )
+            self._table.append(keep_known_groups(totals, employees, EMPLOYEE), batch=number)
+            self._table.compact()
 
     def read(self) -> DataFrame:
         """The totals and the average of each employee."""
@@ -56,11 +62,3 @@ class PayTotals:
         return self._table.read().select(
             EMPLOYEE, "pay_rows", "total_cents", average, "last_received_at"
         )
-
-
-def _add_up(stored: DataFrame, totals: DataFrame) -> DataFrame:
-    return stored.unionByName(totals).groupBy(EMPLOYEE).agg(
-        F.sum("pay_rows").alias("pay_rows"),
-        complete_sum("total_cents").alias("total_cents"),
-        F.max("last_received_at").alias("last_received_at"),
-    )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from crewbook.plans.profile.table import attach_summaries
 from crewbook.scratch import save_step
 from crewbook.session import side_by_side
 from crewbook.sources.csv_files import csv_sink, holiday_scan, read_export, read_published_csv
+from crewbook.sources.exports import TimeForms
 from crewbook.sources.schemas import PROFILE_HEADERS
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,7 @@ def export_profile(
     with_leave: bool = False,
     keep: Sequence[str] = (),
     export_headers: bool = False,
+    forms: TimeForms = TimeForms(),
 ) -> DataFrame:
     """Turn the exports in `input_dir` into a profile CSV, and return that as it was written.
 
@@ -47,22 +49,23 @@ def export_profile(
         with_leave: Add the four leave counts.
         keep: Further columns of the employee export to pass through.
         export_headers: Name the columns in the style of the exports, as in `Employee_No`.
+        forms: Other forms in which the exports write clock times and dates.
     """
     employees = read_export(spark, f"{input_dir}/employees.csv", "employees", extra=keep)
-    attendance = read_export(spark, f"{input_dir}/attendance.csv", "attendance")
+    attendance = forms.standardise(read_export(spark, f"{input_dir}/attendance.csv", "attendance"))
     salary = read_export(spark, f"{input_dir}/salary.csv", "salary")
-    leaves = read_export(spark, f"{input_dir}/leaves.csv", "leaves")
+    leaves = forms.standardise(read_export(spark, f"{input_dir}/leaves.csv", "leaves"))
     holidays = holiday_scan(spark, f"{input_dir}/holidays.csv")
     log.info("inputs checked; the calendar has %d holidays", holiday_calendar(holidays).count())
 
-    # Every stage reads the master, so it is parsed once.
+    # Imputation reads the master several times, so it is parsed once.
     employees = save_step(employees)
     people, *summaries, leave_counts = side_by_side(
         spark,
         partial(_run_stage, "employee", partial(clean_employees, keep=keep), employees),
-        partial(_run_stage, "attendance", attendance_summary, attendance, employees),
-        partial(_run_stage, "salary", salary_summary, salary, employees),
-        partial(_run_stage, "leave", leave_summary, leaves, employees),
+        partial(_run_stage, "attendance", attendance_summary, attendance, None),
+        partial(_run_stage, "salary", salary_summary, salary, None),
+        partial(_run_stage, "leave", leave_summary, leaves, None),
     )
     profile = attach_summaries(people, [*summaries, leave_counts] if with_leave else summaries)
     if export_headers:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,6 @@ from crewbook.plans.employees.demographics import clean_employees
 from crewbook.plans.leave.summary import leave_summary
 from crewbook.plans.pay.summary import salary_summary
 from crewbook.scratch import save_step
-from crewbook.session import side_by_side
 from crewbook.sources.schemas import EMPLOYEE, EMPLOYEES
 from crewbook.sources.store import Table, stripe
 
@@ -31,21 +30,15 @@ def attach_summaries(people: DataFrame, summaries: Iterable[DataFrame]) -> DataF
     return reduce(lambda rows, summary: left_enrich(rows, summary, EMPLOYEE), summaries, people)
 
 
-def _summaries(
-    employees: DataFrame, attendance: DataFrame, salary: DataFrame, leaves: DataFrame | None
-) -> list[DataFrame]:
-    summaries = [attendance_summary(attendance, employees), salary_summary(salary, employees)]
-    return summaries if leaves is None else [*summaries, leave_summary(leaves, employees)]
+def _summaries(attendance: DataFrame, salary: DataFrame, leaves: DataFrame | None) -> list[DataFrame]:
+    """Summaries of all employee numbers; attaching them to the master leaves out unknown ones."""
+    summaries = [attendance_summary(attendance, None), salary_summary(salary, None)]
+    return summaries if leaves is None else [*summaries, leave_summary(leaves, None)]
 
 
 def _assemble(employees: DataFrame, summaries: Iterable[DataFrame]) -> DataFrame:
     require_columns(employees, EMPLOYEES.names, "employees")
-    people, *computed = side_by_side(
-        employees.sparkSession,
-        lambda: save_step(clean_employees(employees)),
-        *(partial(save_step, summary) for summary in summaries),
-    )
-    return attach_summaries(people, computed)
+    return attach_summaries(clean_employees(employees), summaries)
 
 
 def employee_profile(
@@ -53,9 +46,9 @@ def employee_profile(
 ) -> DataFrame:
     """Every master record, cleaned, with its attendance and pay summaries and optionally leave.
 
-    The parts are computed right away, side by side; only their join is left to the caller.
+    Only the index of donors is built right away; the rest is one plan.
     """
-    return _assemble(employees, _summaries(employees, attendance, salary, leaves))
+    return _assemble(employees, _summaries(attendance, salary, leaves))
 
 
 class StoredProfile:
@@ -82,9 +75,9 @@ class StoredProfile:
         stored = self.table.read()
         hires = save_step(key_difference(master, stored, EMPLOYEE))
         records = (keep_known_keys(df, hires, EMPLOYEE) for df in (attendance, salary, leaves))
-        new_measures = attach_summaries(hires, _summaries(hires, *records))
+        new_measures = attach_summaries(hires, _summaries(*records))
         measures = stored.select(*new_measures.columns).distinct().unionByName(new_measures)
-        wanted = _assemble(master, [measures])
+        wanted = save_step(_assemble(master, [measures]))
 
         changed = save_step(_changed_employees(stored, wanted))
         stripes = self.table.partitions_of(changed)

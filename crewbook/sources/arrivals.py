@@ -1,4 +1,4 @@
-"""Read a growing table in successive loads, by arrival time."""
+"""Read a growing table in successive loads, each row once, however late it turns up."""
 
 from __future__ import annotations
 
@@ -7,27 +7,57 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewbook.functions.dates import utc_date
+from crewbook.scratch import staged
+from crewbook.sources.store import Table
 
-def _received_after(df: DataFrame, mark: int | None) -> DataFrame:
-    return df if mark is None else df.where(F.col("received_at") > F.timestamp_micros(F.lit(mark)))
+_ARRIVAL = "received_at"
 
 
 def pending_loads(
-    df: DataFrame, after: int | None, loads: int
-) -> Iterator[tuple[int | None, DataFrame]]:
-    """Cut the rows received later than the mark `after` into `loads` equal stretches of time.
-
-    Each load comes with its mark: the end of its stretch in microseconds. A job that commits the
-    mark with its output resumes from there, whatever cuts the next run chooses. An empty source
-    gives one empty first load, so that the job still creates its table.
+    source: DataFrame, key: str, target: Table, loads: int
+) -> Iterator[tuple[int, DataFrame]]:
+    """The numbered loads that `target` lacks. Commit each to it under its number before the next.
+
+    A row is known by its `key` and its arrival time. A ledger beside `target` lists the load of every
+    row. Rows that it lacks are cut into `loads` stretches of arrival time and entered first, so a
+    stopped run is continued with the same loads. `source` must hold the rows of unfinished loads;
+    it may hold applied ones too.
     """
-    arrival = F.unix_micros("received_at")
-    first, last = _received_after(df, after).agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        if after is None:
-            yield None, df
-        return
-    for mark in sorted({first + (last - first) * step // loads for step in range(1, loads + 1)}):
-        due = F.col("received_at") <= F.timestamp_micros(F.lit(mark))
-        yield mark, _received_after(df, after).where(due)
-        after = mark
+    ledger = Table(target.spark, f"{target.path}/ledger")
+    _enter_new_rows(ledger, source.select(key, _ARRIVAL), loads)
+    for number in range((target.last_batch() or 0) + 1, ledger.last_batch() + 1):
+        entries = ledger.read().where(F.col("load") == number)
+        first, last = _arrival_range(entries)
+        in_range = F.col(_ARRIVAL).between(*(F.timestamp_micros(F.lit(t)) for t in (first, last)))
+        yield number, source.where(in_range).join(entries, [key, _ARRIVAL], "left_semi")
+
+
+def _arrival_range(rows: DataFrame) -> tuple[int, int]:
+    """The first and last arrival in microseconds; an empty range if there are no rows."""
+    first, last = rows.agg(*(F.unix_micros(edge(_ARRIVAL)) for edge in (F.min, F.max))).first()
+    return (0, -1) if first is None else (first, last)
+
+
+def _enter_new_rows(ledger: Table, arrivals: DataFrame, loads: int) -> None:
+    new = _unlisted(arrivals, ledger.read()) if ledger.exists() else arrivals
+    with staged(new) as rows:
+        first, last = _arrival_range(rows)
+        if first <= last or not ledger.exists():
+            before = ledger.last_batch() or 0
+            stretch = F.expr(f"(unix_micros({_ARRIVAL}) - {first}) div {abs(last - first) // loads + 1}")
+            ledger.append(rows.withColumn("load", before + 1 + stretch), batch=before + loads)
+            ledger.compact()
+
+
+def _unlisted(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
+    """The arrivals without an entry. Only days whose count or checksum differs are compared."""
+    identity, day = arrivals.columns, utc_date(F.col(_ARRIVAL))
+
+    def daily(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(day.alias("day")).agg(F.count("*"), F.sum(F.hash(*identity)))
+
+    # The calendar bounds the broadcast.
+    changed = F.broadcast(daily(arrivals).subtract(daily(entries)).select("day"))
+    ours, listed = (rows.join(changed, day == F.col("day"), "left_semi") for rows in (arrivals, entries))
+    return ours.join(listed, identity, "left_anti")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +18,11 @@ from pyspark.sql.types import (
 )
 
 from crewbook.folders import Folder
-from crewbook.functions.csv_text import ends_inside_quotes
 from crewbook.functions.numbers import to_number
 from crewbook.functions.text import missing_to_null, set_text
 from crewbook.operators.columns import columns_of_type, quoted, require_columns
+from crewbook.sources.csv_records import read_fields
 from crewbook.sources.schemas import EXPORT_HEADERS, HOLIDAYS, SCHEMAS
-from crewbook.sources.store import Table
 
 # Standard CSV: quotes are doubled, backslashes are ordinary and spaces belong to the value.
 CSV_DIALECT = {
@@ -31,19 +31,15 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file of up to this size is simply read by one task.
-WHOLE_FILE_BYTES = 256 * 2**20
+# The subfolder in which `csv_sink` publishes.
+CURRENT = "current"
 
 # Tools that lack nullable integers print 17 as 17.0 in a column with gaps.
 _WHOLE_NUMBER = r"^ *[+-]?[0-9]++(?:\.0*)? *\z"
 
 
-def _require_file(spark: SparkSession, path: str) -> None:
-    if not Folder(spark, path).exists():
-        raise FileNotFoundError(f"input file is missing: {path}")
-
-
-def _typed(text: Column, kind: DataType) -> Column:
+def typed(text: Column, kind: DataType) -> Column:
+    """A field as `kind`; null if it is a missing token or unreadable."""
     if isinstance(kind, DoubleType):
         return to_number(text)
     if isinstance(kind, IntegralType):
@@ -51,14 +47,15 @@ def _typed(text: Column, kind: DataType) -> Column:
     return missing_to_null(text).try_cast(kind)
 
 
-def _is_read_in_splits(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and no quote stays open at the end of a line."""
-    if Folder(spark, path).size() <= WHOLE_FILE_BYTES:
-        return False
-    files = spark.read.format("binaryFile").load(path)
-    if files.where(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
-        return False
-    return spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
+def named_columns(fields: DataFrame, headers: Mapping[str, str], path: str) -> DataFrame:
+    """Give each required column its name. It may stand under its header or under that name."""
+    present = set(fields.columns)
+    found = {
+        name if header not in present and name in present else header: name
+        for name, header in headers.items()
+    }
+    require_columns(fields, found, path)
+    return fields.toDF(*(found.get(header, header) for header in fields.columns))
 
 
 def csv_scan(
@@ -67,23 +64,12 @@ def csv_scan(
     """Read the columns of `schema` from a CSV file, or from a folder of files with one layout.
 
     A column is found under its name in `headers` or else its own, in any position; others are
-    ignored. Missing tokens and unreadable numbers become null. A large file is split over many
-    tasks unless it has line breaks inside quotes. Where lines end in CRLF, Spark reads a quoted
-    CRLF as LF.
+    ignored. Missing tokens and unreadable numbers become null. `read_fields` tells how records are
+    found, and which files are refused.
     """
-    _require_file(spark, path)
-    whole_files = not _is_read_in_splits(spark, path)
-    raw = spark.read.csv(
-        path, header=True, multiLine=whole_files, enforceSchema=False, **CSV_DIALECT
-    )
-    source = {}
-    for name in schema.names:
-        header = (headers or {}).get(name, name)
-        source[name] = name if header not in raw.columns and name in raw.columns else header
-    require_columns(raw, source.values(), path)
-    return raw.select(
-        *(_typed(F.col(quoted(source[f.name])), f.dataType).alias(f.name) for f in schema)
-    )
+    wanted = {name: (headers or {}).get(name, name) for name in schema.names}
+    fields = named_columns(read_fields(spark, path), wanted, path)
+    return fields.select(*(typed(F.col(quoted(f.name)), f.dataType).alias(f.name) for f in schema))
 
 
 def read_export(spark: SparkSession, path: str, table: str, extra: Sequence[str] = ()) -> DataFrame:
@@ -96,23 +82,26 @@ def read_export(spark: SparkSession, path: str, table: str, extra: Sequence[str]
 
 def holiday_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read the holiday list. It has no header, so its first line is a date like any other."""
-    _require_file(spark, path)
-    return spark.read.csv(path, schema=HOLIDAYS, header=False, multiLine=True, **CSV_DIALECT)
+    (name,) = HOLIDAYS.names
+    return read_fields(spark, path, [name]).select(F.nullif(name, F.lit("")).alias(name))
 
 
 def csv_sink(df: DataFrame, path: str, null: str = "NA") -> str:
-    """Publish `df` at `path` as CSV with a header, superseding what was there.
+    """Publish `df` as CSV parts with a header in `<path>/current`, and return that folder.
 
-    Arrays are printed as sets. Returns the folder that holds the new part files.
+    Arrays are printed as sets. The parts are written aside and then moved in together, so `current`
+    never holds a part of a run or parts of two. What it held before is kept under `<path>/earlier`.
     """
     printed = {name: set_text(F.col(quoted(name))) for name in columns_of_type(df, ArrayType)}
-    options = {**CSV_DIALECT, "header": "true", "nullValue": null}
-    table = Table(df.sparkSession, path, file_format="csv", options=options)
-    table.replace(df.withColumns(printed))
-    return table.folders()[0]
+    folder, run = Folder(df.sparkSession, path), uuid.uuid4().hex
+    rows = df.withColumns(printed)
+    rows.write.csv(f"{folder.path}/drafts/{run}", header=True, nullValue=null, **CSV_DIALECT)
+    if folder.exists(CURRENT):
+        folder.move(CURRENT, f"earlier/{run}")
+    folder.move(f"drafts/{run}", CURRENT)
+    return f"{folder.path}/{CURRENT}"
 
 
 def read_published_csv(spark: SparkSession, path: str) -> DataFrame:
     """The current output of `csv_sink`, with every cell as the text that was written."""
-    folders = Table(spark, path).folders()
-    return spark.read.csv(folders, header=True, multiLine=True, **CSV_DIALECT)
+    return read_fields(spark, f"{path}/{CURRENT}")

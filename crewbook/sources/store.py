@@ -3,27 +3,30 @@
 Spark's overwrite mode deletes the old files before it writes, so a stop leaves nothing to read and
 a job cannot merge into the table that it reads. Here every write goes to a new folder under
 `data/`, and a small file under `commits/` then lists the folders that make up the table.
+
+A table with a `Merge` rule takes changes by appending them, so a write costs only as much as its
+batch. They are merged on reading, and for good by `compact`.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewbook.folders import OwnSubfolders
-from crewbook.operators.aggregates import latest_per_key
-from crewbook.operators.columns import select_columns
-from crewbook.operators.joins import Keys
-from crewbook.scratch import staged
+from crewbook.operators.columns import quoted, select_columns
+from crewbook.operators.joins import sharing_keys
 from crewbook.sources.commits import Commit, CommitLog
 
 # Partition values as text; None stands for the whole table.
 Partitions = Collection[str] | None
 
+_WRITE = "write"
 _DERIVED_PARTITION = "part"
 # Each task may write a file to this many partitions; for more, rows are first brought together.
 _FEW_PARTITIONS = 16
@@ -47,6 +50,27 @@ def period(day: str, days: int = 64) -> Column:
     return F.expr(f"floor(unix_date({day}) / {days})")
 
 
+@dataclass(frozen=True)
+class Merge:
+    """How the stored rows with the same `keys` make one row.
+
+    `rules` are SQL aggregates by column, which must be able to take their own results as input. Any
+    other column has its value from the latest write. A merged row counts only if `keep` holds.
+    """
+
+    keys: Sequence[str]
+    rules: Mapping[str, str] = field(default_factory=dict)
+    keep: str = "true"
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        merged = (
+            F.expr(self.rules.get(name, f"max_by({quoted(name)}, {_WRITE})")).alias(name)
+            for name in rows.drop(*self.keys, _WRITE).columns
+        )
+        return rows.groupBy(*self.keys).agg(*merged).where(self.keep)
+
+
 class Table:
     """A stored table with one writer at a time.
 
@@ -60,8 +84,7 @@ class Table:
         spark: SparkSession,
         path: str,
         partition_by: str | Column | None = None,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
+        merge: Merge | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -69,8 +92,7 @@ class Table:
         self._log = CommitLog(spark, f"{path}/commits")
         self._derived = partition_by if isinstance(partition_by, Column) else None
         self._partition = partition_by if self._derived is None else _DERIVED_PARTITION
-        self._format = file_format
-        self._options = dict(options or {})
+        self._merge = merge and asdict(merge)
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -86,7 +108,7 @@ class Table:
         return last is not None and batch <= last
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows, for tools other than this class."""
+        """The folders of the stored rows, for other tools. `compact(1)` first merges any changes."""
         return [f"{self._data.path}/{folder}" for folder in self._published().folders]
 
     def partitions(self) -> set[str]:
@@ -100,11 +122,16 @@ class Table:
         values = self._with_partition(rows).select(self._partition).distinct()
         return {str(value) for (value,) in values.collect()}
 
-    def read(self, partitions: Partitions = None) -> DataFrame:
-        """The current rows, or those of some partitions."""
+    def read(
+        self, partitions: Partitions = None, only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows, or those of some partitions. `only` picks keys before they are merged."""
         commit = self._published()
-        wanted = [folder for folder in commit.folders if _lies_in(folder, partitions)]
-        return self._load(wanted, StructType.fromJson(commit.schema))
+        schema = StructType.fromJson(commit.schema)
+        rows = self._load([f for f in commit.folders if _lies_in(f, partitions)], schema)
+        rows = only(rows) if only else rows
+        rows = Merge(**commit.merge).apply(rows) if commit.merge else rows
+        return select_columns(rows, schema.names)
 
     def replace(
         self,
@@ -130,38 +157,18 @@ class Table:
         base = self._log.latest()
         self._commit(base, base.folders + self._save(rows, partitions), rows.schema, batch)
 
-    def append_new(self, rows: DataFrame, partitions: Partitions, batch: int | None = None) -> None:
-        """Add the distinct `rows` that aren't stored yet, looking only at their `partitions`."""
-        both = _marked_union(self._stored_like(rows, partitions), rows)
-        distinct = both.groupBy(*rows.columns).agg(F.bool_and("_is_new").alias("_is_new"))
-        self.append(distinct.where("_is_new").drop("_is_new"), partitions, batch)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        partitions: Partitions = None,
-        batch: int | None = None,
+    def append_new(
+        self, rows: DataFrame, key: str, partitions: Partitions, batch: int | None = None
     ) -> None:
-        """Rewrite the `partitions` that `changes` touch as `combine(stored rows, changes)`.
+        """Add the distinct `rows` that aren't stored yet. They are read several times.
 
-        `changes` has the table's columns and is computed once. Give `partitions` if they can be
-        told cheaply; otherwise the changes are set aside to find them.
+        Only the stored rows of `partitions` that share a value of `key` with them are compared.
         """
-        if partitions is None and len(self.partitions()) > 1:
-            with staged(changes) as saved:
-                self.merge(saved, combine, self.partitions_of(saved), batch)
-        else:
-            stored = self._stored_like(changes, partitions)
-            self.replace(combine(stored, changes), partitions, batch)
-
-    def upsert(self, changes: DataFrame, keys: Keys, batch: int | None = None) -> None:
-        """Put each of `changes` in place of the stored row with the same keys, or insert it."""
-
-        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return latest_per_key(_marked_union(stored, new), keys, ["_is_new"]).drop("_is_new")
-
-        self.merge(changes, newest, batch=batch)
+        new = rows.distinct()
+        if self.exists():
+            stored = self.read(partitions, lambda all_rows: sharing_keys(all_rows, rows, key))
+            new = rows.subtract(stored)
+        self.append(new, partitions, batch)
 
     def compact(self, max_folders: int = 50) -> None:
         """Rewrite the partitions that appends have spread over more than `max_folders` folders."""
@@ -177,28 +184,25 @@ class Table:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows if self._derived is None else rows.withColumn(self._partition, self._derived)
 
-    def _stored_like(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
-        return self.read(partitions) if self.exists() else self._load([], rows.schema)
-
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
+        schema = StructType(list(schema)).add(_WRITE, "string")
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.options(**self._options, basePath=self._data.path)
-        paths = [f"{self._data.path}/{folder}" for folder in folders]
-        return select_columns(reader.load(paths, self._format, schema), schema.names)
+        reader = self.spark.read.option("basePath", self._data.path).schema(schema)
+        return reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
 
     def _save(self, rows: DataFrame, partitions: Partitions) -> list[str]:
         # Named like a partition, so that Spark reads the folders of many writes as one table.
-        name = self._data.new_name("write=w")
+        name = self._data.new_name(f"{_WRITE}=w{self._log.latest().number + 1:012}-")
         target = f"{self._data.path}/{name}"
         if self._partition is None:
-            rows.write.save(target, self._format, **self._options)
+            rows.write.parquet(target)
             return [name]
         rows = self._with_partition(rows)
         if partitions is None or len(partitions) > _FEW_PARTITIONS:
             # Rebalancing gives a small partition one file, and splits a large one over many tasks.
             rows = rows.hint("rebalance", self._partition)
-        rows.write.save(target, self._format, partitionBy=self._partition, **self._options)
+        rows.write.parquet(target, partitionBy=self._partition)
         written = [f"{name}/{partition}" for partition in self._data.names(name)]
         if strays := [_partition_of(f) for f in written if not _lies_in(f, partitions)]:
             raise ValueError(f"{self.path}: rows lie outside the given partitions: {strays}")
@@ -208,7 +212,8 @@ class Table:
         self, base: Commit, folders: list[str], schema: StructType, batch: int | None
     ) -> None:
         batch = base.batch if batch is None else batch
-        self._log.add(Commit(base.number + 1, schema.jsonValue(), folders, batch))
+        merge = self._merge or base.merge
+        self._log.add(Commit(base.number + 1, schema.jsonValue(), folders, batch, merge))
         # The previous state stays for readers that are still at work on it.
         self._data.discard_all_but({folder.partition("/")[0] for folder in folders + base.folders})
 
@@ -219,8 +224,3 @@ def _partition_of(folder: str) -> str | None:
 
 def _lies_in(folder: str, partitions: Partitions) -> bool:
     return partitions is None or _partition_of(folder) in partitions
-
-
-def _marked_union(stored: DataFrame, new: DataFrame) -> DataFrame:
-    new = new.withColumn("_is_new", F.lit(True))
-    return stored.withColumn("_is_new", F.lit(False)).unionByName(new)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbook.functions.dates import days_between, utc_date
-from crewbook.operators.aggregates import sums
+from crewbook.operators.columns import stack
 from crewbook.operators.intervals import merge_day_runs
-from crewbook.operators.joins import keep_known_keys, mark_known_keys
+from crewbook.operators.joins import keep_known_keys, mark_known_keys, sharing_keys
 from crewbook.plans.attendance.records import (
     PROJECT,
     dated,
@@ -20,7 +20,7 @@ from crewbook.plans.attendance.records import (
 from crewbook.plans.attendance.summary import summarise_totals, summary_terms, total_terms
 from crewbook.scratch import staged
 from crewbook.sources.schemas import ATTENDANCE, EMPLOYEE
-from crewbook.sources.store import Table, period, stripe
+from crewbook.sources.store import Merge, Table, period, stripe
 from crewbook.streaming.feeds import maintain_table
 
 # A record is late if it arrives more than this many days after its work date.
@@ -31,24 +31,21 @@ LONG_RUN_DAYS = 7
 # Deliveries that agree in these columns are the same record.
 _RECORD = [name for name in ATTENDANCE.names if name != "received_at"]
 _DATED_HOURS = [EMPLOYEE, "work_date", "hourly_time"]
-
-
-def _work_days(attendance: DataFrame, name: str) -> DataFrame:
-    """The distinct work dates as `name`, found without parsing every row."""
-    return dated(attendance.select("work_date").distinct()).select(F.col("day").alias(name))
+_RUN = [EMPLOYEE, "first_day", "last_day"]
 
 
 def maintain_attendance_summary(
     attendance: DataFrame, employees: DataFrame, out_dir: str, every: str | None = None
 ) -> DataFrame:
     """Keep the attendance summary current, upserting the employees that each batch changes."""
-    table = Table(employees.sparkSession, f"{out_dir}/live_attendance_summary", stripe(EMPLOYEE))
+    path = f"{out_dir}/live_attendance_summary"
+    table = Table(employees.sparkSession, path, stripe(EMPLOYEE), Merge([EMPLOYEE]))
     totals = total_terms(summary_terms(attendance.where(F.isnotnull(EMPLOYEE))))
 
     def upsert(changed: DataFrame, batch: int) -> None:
         with staged(changed) as saved:
             summary = keep_known_keys(summarise_totals(saved), employees, EMPLOYEE)
-            table.upsert(summary, EMPLOYEE, batch)
+            table.append(summary, batch=batch)
 
     return maintain_table(table, totals, upsert, every, "update")
 
@@ -57,7 +54,6 @@ def maintain_project_daily_hours(
     attendance: DataFrame, employees: DataFrame, out_dir: str, every: str | None = None
 ) -> DataFrame:
     """Keep hours and absences per project and work day, revising a day whenever records come."""
-    table = Table(employees.sparkSession, f"{out_dir}/project_daily_hours", period("work_date"))
     keys = [PROJECT, "work_date"]
     delay = days_between(utc_date(F.col("received_at")), F.col("day"))
     measures = {
@@ -66,9 +62,9 @@ def maintain_project_daily_hours(
         "total_hours": F.sum("hours"),
         "late_rows": F.count_if(delay > LATE_AFTER_DAYS),
     }
-
-    def add_up(stored: DataFrame, days: DataFrame) -> DataFrame:
-        return stored.unionByName(days).groupBy(*keys).agg(*sums(*measures))
+    added_up = Merge(keys, {name: f"sum({name})" for name in measures})
+    path = f"{out_dir}/project_daily_hours"
+    table = Table(employees.sparkSession, path, period("work_date"), added_up)
 
     def revise(rows: DataFrame, batch: int) -> None:
         days = (
@@ -76,7 +72,7 @@ def maintain_project_daily_hours(
             .groupBy(PROJECT, F.col("day").alias("work_date"))
             .agg(*(measure.alias(name) for name, measure in measures.items()))
         )
-        table.merge(days, add_up, table.partitions_of(_work_days(rows, "work_date")), batch)
+        table.append(days, batch=batch)
 
     needed = attendance.select(*_DATED_HOURS, PROJECT, "received_at")
     return maintain_table(table, needed, revise, every)
@@ -99,14 +95,15 @@ def land_attendance(
     reason = F.when(F.col("is_known"), hours_problem()).otherwise("unknown_employee")
 
     def land(rows: DataFrame, batch: int) -> None:
-        stripes = accepted.partitions_of(rows)
         records = mark_known_keys(with_hours(rows), employees, EMPLOYEE, "is_known")
-        # A repeated batch finds its rejects stored already, and adds nothing.
-        rejects = records.withColumn("reason", reason).where("reason IS NOT NULL")
-        quarantine.append_new(rejects.select(*_RECORD, "reason"), stripes)
-        quarantine.compact()
-        passed = keep_known_keys(valid_records(rows), employees, EMPLOYEE)
-        accepted.append_new(passed.select(*_RECORD, "hours"), stripes, batch)
+        with staged(records.withColumn("reason", reason)) as judged:
+            stripes = accepted.partitions_of(judged)
+            # A repeated batch finds its rejects stored already, and adds nothing.
+            rejects = judged.where("reason IS NOT NULL").select(*_RECORD, "reason")
+            quarantine.append_new(rejects, "attendance_id", stripes)
+            quarantine.compact()
+            passed = judged.where("reason IS NULL").select(*_RECORD, "hours")
+            accepted.append_new(passed, "attendance_id", stripes, batch)
 
     landed = maintain_table(accepted, attendance.select(*_RECORD), land, every)
     return landed.selectExpr(*("hours AS work_hours" if n == "hourly_time" else n for n in _RECORD))
@@ -118,21 +115,25 @@ def watch_work_runs(
     """Keep every run of consecutive worked days, and return those of `LONG_RUN_DAYS` or more.
 
     Short runs are stored too, since a late record can join two of them. Runs are partitioned by
-    their last day: one that ended well before a batch's earliest day cannot change.
+    their last day: one that ended well before a batch's earliest day cannot change. A batch reads
+    the runs of its own employees, and writes only those that it changes.
     """
-    table = Table(employees.sparkSession, f"{out_dir}/work_runs", period("last_day"))
+    current = Merge(_RUN, keep="total_hours IS NOT NULL")
+    table = Table(employees.sparkSession, f"{out_dir}/work_runs", period("last_day"), current)
 
     def extend(rows: DataFrame, batch: int) -> None:
-        spans = dated(worked_records(rows)).selectExpr(
+        days = dated(worked_records(rows)).selectExpr(
             EMPLOYEE, "day AS first_day", "day AS last_day", "hours AS total_hours"
         )
-        touched = table.partitions_of(_work_days(rows, "last_day"))
-        if touched and table.exists():
-            earliest = min(map(int, touched))
-            touched |= {stored for stored in table.partitions() if int(stored) >= earliest - 1}
-            spans = table.read(touched).unionByName(spans)
-        runs = merge_day_runs(spans, EMPLOYEE, ["total_hours"])
-        table.replace(keep_known_keys(runs, employees, EMPLOYEE), touched, batch)
+        own_runs = merge_day_runs(days, EMPLOYEE, ["total_hours"])
+        with staged(keep_known_keys(own_runs, employees, EMPLOYEE)) as spans:
+            changes = spans
+            if table.exists() and (touched := table.partitions_of(spans)):
+                earliest = min(map(int, touched))
+                periods = {stored for stored in table.partitions() if int(stored) >= earliest - 1}
+                runs = table.read(periods, lambda stored: sharing_keys(stored, spans, EMPLOYEE))
+                changes = _run_changes(runs, spans)
+            table.append(changes, batch=batch)
 
     return (
         maintain_table(table, attendance.select(*_DATED_HOURS), extend, every)
@@ -140,3 +141,16 @@ def watch_work_runs(
         .where(f"run_days >= {LONG_RUN_DAYS}")
         .select(EMPLOYEE, "first_day", "last_day", "run_days", "total_hours")
     )
+
+
+def _run_changes(stored: DataFrame, spans: DataFrame) -> DataFrame:
+    """The runs that hold one of the new `spans`, and with null hours the runs that they absorb."""
+    both = stack([stored, spans.withColumn("arrivals", F.lit(1))])
+    runs = merge_day_runs(both, EMPLOYEE, ["total_hours", "arrivals"])
+    return (
+        stack([runs, stored.select(*_RUN)])
+        .groupBy(*_RUN)
+        .agg(F.max("total_hours").alias("total_hours"), F.max("arrivals").alias("arrivals"))
+        .where("total_hours IS NULL OR arrivals > 0")
+        .drop("arrivals")
+    )

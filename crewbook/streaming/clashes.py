@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewbook.operators.columns import stack
-from crewbook.operators.joins import join_lookup, keep_known_keys
+from crewbook.operators.joins import join_lookup, keep_known_keys, sharing_keys
 from crewbook.plans.attendance.records import dated, worked_records
 from crewbook.plans.leave.records import leave_days
+from crewbook.scratch import staged
 from crewbook.sources.schemas import EMPLOYEE
 from crewbook.sources.store import Table, period
 from crewbook.streaming.feeds import maintain_table
@@ -27,6 +28,7 @@ def watch_leave_work_clashes(
 
     A partner may arrive any time later, so a stream-stream join could never evict a row. Both
     sides are kept as bookings in a table instead; a booking without an attendance id is leave.
+    A batch reads only the bookings of its own employees and days.
     """
     spark = employees.sparkSession
     bookings = Table(spark, f"{out_dir}/day_bookings", period("clash_date"))
@@ -36,18 +38,21 @@ def watch_leave_work_clashes(
     arriving = stack([work, full_leave]).withColumnRenamed("day", "clash_date")
 
     def match(rows: DataFrame, batch: int) -> None:
-        periods = bookings.partitions_of(rows)
-        if not bookings.has_applied(batch):
-            bookings.append(rows.withColumn("batch", F.lit(batch).cast("bigint")), periods, batch)
-            bookings.compact()
-        clashes.append_new(_clashes_of(batch, bookings.read(periods), employees), periods, batch)
+        with staged(rows.withColumn("batch", F.lit(batch).cast("bigint"))) as new:
+            periods = bookings.partitions_of(new)
+            if not bookings.has_applied(batch):
+                bookings.append(new, periods, batch)
+                bookings.compact()
+            related = bookings.read(periods, lambda stored: sharing_keys(stored, new, _DAY))
+            clashes.append(_clashes_of(batch, related, employees), periods, batch)
 
     return maintain_table(clashes, arriving, match, every)
 
 
 def _clashes_of(batch: int, bookings: DataFrame, employees: DataFrame) -> DataFrame:
-    """The clashes of which `batch` brought the work, or the first leave booking."""
-    leave = bookings.where("attendance_id IS NULL").groupBy(*_DAY)
-    on_leave = keep_known_keys(leave.agg(F.min("batch").alias("since")), employees, EMPLOYEE)
-    found = join_lookup(bookings.where("attendance_id IS NOT NULL"), on_leave, _DAY)
-    return found.where(f"{batch} IN (batch, since)").select(*_DAY, "attendance_id")
+    """The clashes that `batch` completed, by bringing the first booking of the later side."""
+    first = bookings.groupBy(*_DAY, "attendance_id").agg(F.min("batch").alias("batch"))
+    leave = first.where("attendance_id IS NULL").selectExpr(*_DAY, "batch AS leave_batch")
+    found = join_lookup(first.where("attendance_id IS NOT NULL"), leave, _DAY)
+    completed = found.where(F.greatest("batch", "leave_batch") == batch)
+    return keep_known_keys(completed, employees, EMPLOYEE).select(*_DAY, "attendance_id")

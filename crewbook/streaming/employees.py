@@ -19,7 +19,7 @@ from crewbook.plans.employees.demographics import (
     with_features,
 )
 from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.store import Table, stripe
+from crewbook.sources.store import Merge, Table, stripe
 from crewbook.streaming.feeds import maintain_table
 
 STATE_FIELDS = ("designation_id", "reporting_emp_1", "status")
@@ -32,7 +32,8 @@ def maintain_employee_state(
 
     A deleted employee stays as a marked row, so that an older upsert cannot bring them back.
     """
-    table = Table(updates.sparkSession, f"{out_dir}/employee_state", stripe(EMPLOYEE))
+    path = f"{out_dir}/employee_state"
+    table = Table(updates.sparkSession, path, stripe(EMPLOYEE), Merge([EMPLOYEE]))
     fields = (F.expr(f"if(is_delete, NULL, {name}) AS {name}") for name in STATE_FIELDS)
     state = F.struct("update_id", "effective_at", F.col("is_delete").alias("is_deleted"), *fields)
     latest = (
@@ -43,7 +44,7 @@ def maintain_employee_state(
     )
 
     def upsert(changed: DataFrame, batch: int) -> None:
-        table.upsert(changed, EMPLOYEE, batch)
+        table.append(changed, batch=batch)
 
     return maintain_table(table, latest, upsert, every, "update")
 

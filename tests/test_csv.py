@@ -2,6 +2,7 @@
 
 import csv
 import logging
+import random
 from datetime import date
 from pathlib import Path
 
@@ -13,10 +14,11 @@ from crewbook.operators.columns import SchemaError
 from crewbook.plans.leave.holidays import load_holiday_list
 from crewbook.plans.leave.records import load_leave_export
 from crewbook.plans.profile.export import export_profile
-from crewbook.sources import csv_files
-from crewbook.sources.csv_files import csv_sink, read_export
-from crewbook.sources.schemas import LEAVES
-from crewbook.sources.store import Table
+from crewbook.plans.profile.queries import employee_profile_table
+from crewbook.sources.csv_files import csv_sink, read_export, read_published_csv
+from crewbook.sources.csv_records import MalformedCsvError, read_fields
+from crewbook.sources.inputs import read_table
+from crewbook.sources.schemas import SCHEMAS
 from tests.compare import assert_rows
 from tests.messy import REMARKS
 from tests.rows import small_frame
@@ -91,9 +93,8 @@ def exports(tmp_path) -> Path:
     return folder
 
 
-def published_lines(spark, path) -> list[str]:
-    (folder,) = Table(spark, str(path)).folders()
-    parts = [part.read_text().splitlines() for part in Path(folder).glob("*.csv")]
+def published_lines(path) -> list[str]:
+    parts = [part.read_text().splitlines() for part in path.glob("current/*.csv")]
     assert all(part[0].startswith("employee_no,title,") for part in parts)
     return sorted(line for part in parts for line in part[1:])
 
@@ -105,10 +106,10 @@ def test_the_whole_run_from_files_to_file(spark, exports, tmp_path, caplog):
     assert finished == {"attendance", "salary", "leave", "employee"}
     counts = [",1,0,1,0", ",0,2,0,1", *[",NA,NA,NA,NA"] * 3]
     output = tmp_path / "employee_profile_csv"
-    assert published_lines(spark, output) == [a + b for a, b in zip(PROFILE, counts)]
+    assert published_lines(output) == [a + b for a, b in zip(PROFILE, counts)]
 
     returned = export_profile(spark, str(exports), str(tmp_path))
-    assert published_lines(spark, output) == PROFILE
+    assert published_lines(output) == PROFILE
     assert_rows(returned, [(int(row[0]), *row[1:]) for row in csv.reader(PROFILE)])
 
 
@@ -146,30 +147,68 @@ def test_free_text_survives_the_leave_load(spark, tmp_path, line_end, encoding):
             [text, " 1/2/2022 9:00", "NA", "\\N", "2022-02-30", n] for n, text in enumerate(REMARKS)
         )
     expected = [
-        (
-            n,
-            None,
-            date(2022, 1, 2),
-            None,
-            "\\N",
-            None if text in MISSING_TOKENS else text and text.replace(line_end, "\n"),
-        )
+        (n, None, date(2022, 1, 2), None, "\\N", None if text in MISSING_TOKENS else text)
         for n, text in enumerate(REMARKS)
     ]
     assert_rows(load_leave_export(spark, str(tmp_path / "leaves.csv"), str(tmp_path)), expected)
 
 
-@pytest.mark.parametrize(("remark", "is_split"), [('a "b", c', True), ("a\nb", False)])
-def test_a_large_file_is_split_when_that_is_safe(spark, tmp_path, monkeypatch, remark, is_split):
+@pytest.fixture(scope="module")
+def small_splits(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
-    rows = [(n, None, None, None, None, remark if n == 400 else "x") for n in range(500)]
-    with open(tmp_path / "leaves.csv", "w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file).writerows([LEAVES.names, *rows])
-    leaves = read_export(session, str(tmp_path / "leaves.csv"), "leaves")
-    assert (leaves.rdd.getNumPartitions() > 1) == is_split
-    assert_rows(leaves, rows)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    return session
+
+
+@pytest.mark.parametrize("breaks", [[], ["\n", "\r\n", "\n\n"]])
+def test_one_file_is_read_whole_by_many_tasks(small_splits, tmp_path, breaks):
+    rng = random.Random(2)
+    bits = ["x", " ", ",", '"', "\r", "é", *breaks]
+    rows = [tuple("".join(rng.choices(bits, k=rng.randrange(4))) for _ in "ab") for _ in range(900)]
+    rows[400] = "long", "".join(["line", *breaks] * 500)
+    lines = [",".join('"' + field.replace('"', '""') + '"' for field in row) for row in rows]
+    lines[::50], rows[::50] = ['5" pipe,bare'] * 18, [('5" pipe', "bare")] * 18
+    text = "".join(line + rng.choice(["\n", "\r\n", "\n  \n"]) for line in ["a,b", *lines])
+    (tmp_path / "file.csv").write_bytes(text.encode("utf-8-sig"))
+    assert small_splits.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+    assert_rows(read_fields(small_splits, str(tmp_path)), rows)
+
+
+@pytest.mark.parametrize("later_line", ["2,plain", '2,"quoted"'])
+def test_an_unclosed_quote_is_reported(small_splits, tmp_path, later_line):
+    (tmp_path / "broken.csv").write_text("\n".join(["a,b", '1,"oops', *[later_line] * 200]))
+    with pytest.raises(MalformedCsvError, match="broken.csv has a quote that is not closed"):
+        read_fields(small_splits, str(tmp_path))
+
+
+def test_a_short_record_ends_in_nulls_and_a_long_one_is_reported(spark, tmp_path):
+    (tmp_path / "short.csv").write_text("a,b\n1\n")
+    assert_rows(read_fields(spark, str(tmp_path)), [("1", None)])
+    (tmp_path / "long.csv").write_text("a,b\n1,2,3\n")
+    with pytest.raises(Exception, match="long.csv has a record with more fields"):
+        read_fields(spark, str(tmp_path)).select("a").collect()
+
+
+def test_exports_with_other_time_forms_become_tables_for_all_jobs(spark, exports, tmp_path):
+    def respell(table, spellings):
+        text = (exports / table).read_text()
+        for old, new in spellings.items():
+            text = text.replace(old, new)
+        (exports / table).write_text(text)
+
+    respell("attendance.csv", {"08:30:00": "8:30 AM", "15:45:00": "2022-01-03 15:45:00"})
+    respell("leaves.csv", {"2022-01-11": "11.1.2022"})
+    respell("salary.csv", {"OT 1.5,1,": "2.5,1,", "\nOT 1.5": "\nNA"})
+    data = str(tmp_path / "data")
+    forms = ["--clocks", "h:mm a", "yyyy-MM-dd H:mm:ss", "--dates", "d.M.yyyy"]
+    main(["import", "--input", str(exports), "--out", data, *forms])
+
+    for table in [*EXPORTS, "holidays"]:
+        assert set(SCHEMAS[table]) <= set(read_table(spark, data, table).schema)
+    assert ("OT 1.5", "double") in read_table(spark, data, "salary").dtypes
+    first = employee_profile_table(spark, data).where("employee_no = 1")
+    measures = first.select("average_late_hours", "average_leave_early_hours", "half_day_count")
+    assert_rows(measures, [(0.12, 0.62, 1)])
 
 
 def test_a_part_with_another_column_order_is_refused_not_misread(spark, tmp_path):
@@ -196,3 +235,13 @@ def test_the_sink_writes_standard_csv(spark, tmp_path):
         with open(part, newline="", encoding="utf-8") as file:
             written += [tuple(row.values()) for row in csv.DictReader(file)]
     assert_rows(written, [("NA" if text is None else text, "{1, nan}") for text in REMARKS])
+    assert_rows(read_published_csv(spark, str(tmp_path)), written)
+
+
+def test_the_sink_keeps_one_whole_output_in_one_place(spark, tmp_path):
+    folder = csv_sink(spark.range(3), str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        csv_sink(spark.range(9).selectExpr("if(id = 5, raise_error('stopped'), id)"), str(tmp_path))
+    assert_rows(spark.read.csv(folder, header=True), zip("012"))
+    assert csv_sink(spark.range(7, 9), str(tmp_path)) == folder
+    assert_rows(spark.read.csv(folder, header=True), zip("78"))

@@ -20,7 +20,6 @@ from crewbook.plans.plain_sql import statements
 from crewbook.plans.profile.queries import employee_profile_refresh
 from crewbook.plans.profile.table import StoredProfile
 from crewbook.sources.inputs import read_table, read_tables
-from crewbook.sources.schemas import EMPLOYEES
 from crewbook.sources.store import Table
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, duck_over
@@ -80,13 +79,13 @@ def test_a_refreshed_profile_equals_one_built_from_the_merged_master(
     assert stored.folders() == folders
 
 
-def test_applying_the_change_feed_again_changes_no_master_field(spark, messy_dir, messy, tmp_path):
+def test_applying_the_change_feed_again_changes_nothing(spark, messy_dir, messy, tmp_path):
     master = StoredMaster(spark, str(tmp_path))
     tables = read_tables(spark, messy_dir, "employees", "employee_updates")
     master.merge(*tables)
-    once = master.table.read().select(*EMPLOYEES.names)
+    once = master.table.read()
     master.merge(*tables)
-    assert_rows(master.table.read().select(*EMPLOYEES.names), once)
+    assert_rows(master.table.read(), once)
     refused = {
         (u["update_id"], "no_employee_no" if u["employee_no"] is None else "unknown_change_kind")
         for u in messy["employee_updates"]
@@ -101,7 +100,21 @@ def test_corrections_resume_after_a_stop(spark, messy_dir, duck, tmp_path):
         corrections.merge_deliveries(attendance, str(tmp_path), loads=4)
     merged = corrections.merge_deliveries(attendance, str(tmp_path), loads=1)
     assert_matches_sql(merged, duck, SQL["attendance_correction_merge"])
-    assert len(list(tmp_path.glob("*/commits/*.json"))) == 3
+    stored = spark.read.parquet(*corrections.current_attendance(spark, str(tmp_path)).folders())
+    assert stored.count() == attendance.count()
+    assert len(list(tmp_path.glob("*/commits/*.json"))) == 4
+
+
+def test_a_second_run_takes_rows_that_claim_an_earlier_arrival(spark, messy_dir, duck, tmp_path):
+    attendance, salary, employees = read_tables(spark, messy_dir, "attendance", "salary", "employees")
+    corrections.merge_deliveries(attendance.where("attendance_id % 3 = 0"), str(tmp_path))
+    merged = corrections.merge_deliveries(attendance, str(tmp_path))
+    assert_matches_sql(merged, duck, SQL["attendance_correction_merge"])
+
+    totals = PayTotals(spark, str(tmp_path))
+    for delivery in ("pay_id % 3 = 0", "pay_id % 2 = 0", "pay_id % 2 != 0"):
+        totals.catch_up(salary.where(delivery), employees, batches=1)
+    assert_matches_sql(totals.read(), duck, SQL["salary_summary_refresh"])
 
 
 def test_loads_may_repeat_and_come_in_any_order(spark, messy_dir, duck, tmp_path):
@@ -114,12 +127,11 @@ def test_loads_may_repeat_and_come_in_any_order(spark, messy_dir, duck, tmp_path
 
 def test_pay_totals_count_no_batch_twice(spark, messy_dir, duck, tmp_path):
     tables = read_tables(spark, messy_dir, "salary", "employees")
-    with pytest.raises(Stopped), stop_at_commit(2):
+    with pytest.raises(Stopped), stop_at_commit(3):
         PayTotals(spark, str(tmp_path)).catch_up(*tables, batches=5)
     totals = PayTotals(spark, str(tmp_path))
     totals.catch_up(*tables, batches=2)
     totals.catch_up(*tables)
-    totals.add_batch(*tables, batch=0)
     assert_matches_sql(totals.read(), duck, SQL["salary_summary_refresh"])
 
 

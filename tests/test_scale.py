@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewbook.operators.aggregates import latest_per_key
-from crewbook.operators.joins import exclude_flagged, keep_known_keys, left_enrich
+from crewbook.operators.joins import exclude_flagged, keep_known_keys, left_enrich, sharing_keys
 from crewbook.plans.attendance.queries import attendance_summary
+from crewbook.plans.leave.queries import leave_summary
+from crewbook.plans.pay.queries import salary_summary
+from crewbook.scratch import save_step
 
 
 def final_plan(df) -> str:
@@ -44,3 +47,18 @@ def test_the_attendance_summary_is_one_pruned_scan_that_parses_hours_once(spark,
     assert "hourly_time" in scan and "work_date" not in scan and "received_at" not in scan
     assert plan.count("RLIKE(hourly_time") == 1
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize(
+    ("summary", "shuffles"), [(salary_summary, 2), (leave_summary, 2), (attendance_summary, 3)]
+)
+def test_a_summary_checks_the_master_without_shuffling_again(strained, messy_dir, summary, shuffles):
+    assert final_plan(summary(strained, messy_dir)).count("Exchange hashpartitioning") == shuffles
+
+
+def test_stored_rows_are_cut_to_the_keys_of_a_batch_before_any_shuffle(strained):
+    stored = save_step(strained.range(100_000).selectExpr("nullif(id, 0) AS id"))
+    related = sharing_keys(stored, stored.where("id IN (70, 90) OR id IS NULL"), "id")
+    plan = final_plan(related)
+    assert "BroadcastHashJoin" in plan and "GreaterThanOrEqual(id,70)" in plan
+    assert {row.id for row in related.collect()} == {None, 70, 90}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crewbook.scratch import shared_folder, staged
 from crewbook.sources.commits import Commit, CommitLog
-from crewbook.sources.store import RowCountError, Table, stripe
+from crewbook.sources.store import Merge, RowCountError, Table, stripe
 from tests.compare import assert_rows
 from tests.rows import small_frame
 
@@ -50,20 +50,29 @@ def test_rows_outside_the_replaced_partitions_are_refused(spark, tmp_path):
     assert_rows(table.read(), [("01", 1)])
 
 
-def test_an_upsert_rewrites_only_the_stripes_that_it_touches(spark, tmp_path):
-    table = Table(spark, str(tmp_path), partition_by=stripe("id"))
-    table.upsert(rows(spark, ("old", 1), ("old", 10**12), ("old", -(2**63))), "id", batch=0)
+def test_an_upsert_writes_only_its_own_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path), stripe("id"), Merge(["id"]))
+    old = spark.range(100_000).selectExpr("'old' AS month", "id")
+    table.append(old.union(rows(spark, ("old", 10**12), ("old", -(2**63)))), batch=0)
     before = set(table.folders())
-    table.upsert(rows(spark, ("new", 10**12), ("new", 10**12 + 1)), "id", batch=1)
-    assert len(before & set(table.folders())) == 2
-    assert_rows(table.read(), [("old", 1), ("old", -(2**63)), ("new", 10**12), ("new", 10**12 + 1)])
+    changes = [(None, 7), ("new", 10**12), ("new", 10**12 + 1)]
+    table.append(rows(spark, *changes), batch=1)
+    assert before < set(table.folders())
+    assert spark.read.parquet(*set(table.folders()) - before).count() == 3
     assert table.has_applied(1) and not table.has_applied(2)
 
+    for max_folders in (2, 1):
+        table.compact(max_folders)
+        merged = Table(spark, str(tmp_path)).read()
+        assert merged.count() == 100_003
+        assert_rows(merged.where("NOT month <=> 'old'"), changes)
+    assert spark.read.parquet(*table.folders()).count() == 100_003
+
 
 def test_only_new_rows_are_appended(spark, tmp_path):
     table = Table(spark, str(tmp_path))
-    table.append_new(rows(spark, ("a", 1), ("a", 1), (None, None)), None)
-    table.append_new(rows(spark, ("a", 1), ("a", 2), (None, None)), None)
+    table.append_new(rows(spark, ("a", 1), ("a", 1), (None, None)), "id", None)
+    table.append_new(rows(spark, ("a", 1), ("a", 2), (None, None)), "id", None)
     assert_rows(table.read(), [("a", 1), ("a", 2), (None, None)])
 
 

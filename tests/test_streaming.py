@@ -19,7 +19,7 @@ from crewbook.streaming.catalog import STREAM_JOBS
 from crewbook.streaming.pay import pay_alerts
 from tests import brute_force
 from tests.compare import assert_rows
-from tests.rows import write_file
+from tests.rows import moment, write_file
 from tests.stops import stop_at_commit
 
 
@@ -166,6 +166,29 @@ def test_alerts_equal_the_batch_alerts(spark, messy_dir, follow):
     assert_rows(follow("pay_gap_alerts", stops=()), batch)
 
 
+def test_each_alert_is_raised_once_despite_a_stop_within_a_batch(spark, messy_dir, tmp_path):
+    def deliver(name, *slips):
+        names = ["pay_id", "employee_no", "total_earnings_2", "total_deduction", "net_salary"]
+        rows = [{**dict(zip(names, slip)), "received_at": moment(0)} for slip in slips]
+        write_file(tmp_path / "salary" / name, "salary", rows)
+
+    def start():
+        return STREAM_JOBS["pay_gap_alerts"].run(spark, str(tmp_path), messy_dir, str(tmp_path))
+
+    deliver("a", (1, 1, 5000.0, 500.0, 4500.0), (2, 1, 5000.0, 500.0, 5500.0))
+    start()
+    deliver("b", (3, 1, 5000.0, 500.0, 5499.5), (4, 1, 5000.0, 500.0, 0.0))
+    # A file that is corrupted for the test stops the batch.
+    (tmp_path / "salary" / "c").write_text("half an upload")
+    with pytest.raises(StreamingQueryException):
+        start()
+    deliver("c", (5, None, 10.0, 0.0, 7.5), (6, 1, 10.0, 0.0, None))
+    assert_rows(
+        start().select("pay_id", "alert", "difference"),
+        [(2, "gap", 1000), (4, "no_net", 4500), (5, "unknown_employee", 2), (6, "no_net", None)],
+    )
+
+
 def test_an_older_update_never_overwrites_a_newer_one(follow, updates):
     latest = {}
     for u in sorted(updates, key=lambda u: (u["effective_at"], u["update_id"])):

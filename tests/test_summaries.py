@@ -25,6 +25,19 @@ def test_mean_hours_round_half_to_even_on_the_exact_decimal(spark):
     assert_rows(means, [(1, 1.02), (2, 8.04), (3, 8.05), (4, 2.68)])
 
 
+def test_mean_hours_use_every_printed_decimal(spark):
+    hours = {
+        1: ["8.045000000000002"],
+        2: ["7.374999999999999"],
+        3: ["8.0450000000000004", " 8.0449999999999996 "],
+        4: ["16.09", "1e-20"],
+        5: ["8.04500000000000000000000000000001"],
+    }
+    attendance = frame(spark, "attendance", rows_of("hourly_time", hours))
+    means = attendance_summary(attendance, master(spark)).select("employee_no", "average_work_time")
+    assert_rows(means, [(1, 8.05), (2, 7.37), (3, 8.04), (4, 8.05), (5, 8.05)])
+
+
 def test_average_pay_is_exact_or_else_null(spark):
     pay = {1: [0.1] * 10 + [10.0], 2: [-7.5, -8.0], 3: [1e18, 2.0], 4: [9e16] * 3, 5: [1e300, 5.0]}
     averages = salary_summary(frame(spark, "salary", rows_of("net_salary", pay)), master(spark))
