@@ -8,7 +8,7 @@ which k neighbours are certain, so a far-off question is no more work than one i
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +21,9 @@ START_CELLS = 200
 # A level is broadcast up to this many cells, of a few hundred bytes each, and shuffled beyond.
 BROADCAST_CELLS = 200_000
 
-# The levels, as the number of low bits that a cell ignores. The last spans any four-digit year.
-_LEVEL_BITS = (0, 2, 4, 6, 8, 10, 12, 14)
+# A cell's side is this many times that of its parts. So many sides are measured in one job.
+_SIDE_RATIO = 4
+_SIDES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class Axes:
 class Grid:
     """A grid over materialised `points`, which lie in separate spaces named by `space` columns.
 
-    A point has the integer coordinates `p#` and counts as `n` neighbours; a question has `x#`. Only
+    A point has the finite coordinates `p#` and counts as `n` neighbours; a question has `x#`. Only
     the axes on which the point is not null count, and on those the question must not be null.
     """
 
@@ -69,49 +70,62 @@ class Grid:
         return self._within_bound(join_lookup(found, self._levels[-1], keys))
 
     def _build_levels(self, points: DataFrame) -> list[DataFrame]:
-        """The levels to descend, ending with the points. Estimated sizes only steer the work."""
-
-        def estimated_count(*parts: str) -> Column:
-            identity = F.expr(f"xxhash64({', '.join([*self._space, *parts])})")
-            return F.hll_sketch_estimate(F.hll_sketch_agg(identity))
-
-        level_sizes = (estimated_count(self._cell("p", bits)) for bits in _LEVEL_BITS)
-        spaces, *sizes = points.agg(estimated_count(), *level_sizes).first()
-        levels = []
-        for bits, size in zip(_LEVEL_BITS, sizes):
-            if levels:
-                levels[0] = levels[0].withColumn("parent", F.expr(self._cell("low", bits)))
-            cells = self._cells(points, bits)
-            levels.insert(0, F.broadcast(cells) if size <= BROADCAST_CELLS else cells)
-            if size <= START_CELLS * spaces:
-                break
+        """The levels to descend, ending with the points. Their sides follow from the points' range."""
+        reach = F.max(F.greatest(F.lit(0.0), *map(F.expr, self._axes.each("abs(double(p#))"))))
+        spaces, count, reach = points.agg(F.count_distinct(*self._space), F.count("*"), reach).first()
+        sides: dict[int, float] = {}
+        if count > START_CELLS * spaces:
+            for side, size, fullest in self._censuses(points, reach):
+                sides = {} if size <= START_CELLS * spaces else sides
+                if size < count:
+                    sides[size] = side
+                if fullest <= START_CELLS:
+                    break
+
+        levels, parent = [], None
+        for size, side in [*sides.items(), (count, None)]:
+            cells = self._cells(points, side)
+            cells = cells.withColumn("parent", self._cell("low", f"{parent}D")) if parent else cells
+            levels.append(F.broadcast(cells) if size <= BROADCAST_CELLS else cells)
+            parent = side
         return levels
 
-    def _cell(self, corner: str, bits: int) -> str:
-        coordinates = self._axes.each(f"shiftright({corner}#, {bits})")
-        return f"array({', '.join(coordinates)})"
-
-    def _cells(self, points: DataFrame, bits: int) -> DataFrame:
+    def _censuses(self, points: DataFrame, reach: float) -> Iterator[tuple[float, int, int]]:
+        """Ever smaller sides, each with its number of cells and the points in the fullest."""
+        side = float(_SIDE_RATIO) ** (math.frexp(reach)[1] // 2 - 1)
+        while True:
+            sides = [side / _SIDE_RATIO**step for step in range(_SIDES_AT_ONCE)]
+            placed = points.withColumn("side", F.explode(F.lit(sides)))
+            cells = placed.groupBy("side", *self._space, self._cell("p", "side")).count()
+            census = cells.groupBy("side").agg(F.count("*"), F.max("count")).collect()
+            yield from sorted(census, reverse=True)
+            side = sides[-1] / _SIDE_RATIO
+
+    def _cell(self, corner: str, side: str) -> Column:
+        """The coordinates cut off at a multiple of `side`, which is exact for a power of two."""
+        return F.array(*map(F.expr, self._axes.each(f"{corner}# - {corner}# % {side}")))
+
+    def _cells(self, points: DataFrame, side: float | None) -> DataFrame:
         """The cells of one level, each with its `n` and its tight corners `low#` and `high#`."""
         each = self._axes.each
-        if bits == 0:
+        if side is None:
             return points.selectExpr("*", *each("p# AS low#"), *each("p# AS high#"))
         summary = ["sum(n) AS n", *each("min(p#) AS low#"), *each("max(p#) AS high#")]
-        cell = F.expr(self._cell("p", bits)).alias("cell")
+        cell = self._cell("p", f"{side}D").alias("cell")
         return points.groupBy(*self._space, cell).agg(*map(F.expr, summary))
 
     def _scaled_square(self, gap: str) -> Column:
         weight = f"{self._axes.unit} div {self._axes.total('int(low# IS NOT NULL)')}"
-        return F.expr(f"({weight}) * bigint({self._axes.total(f'pow({gap}, 2)')})")
+        return F.expr(f"({weight}) * {self._axes.total(f'pow({gap}, 2)')}")
 
     def _within_bound(self, cells: DataFrame) -> DataFrame:
         """Add the distance to each cell's `near` side, and drop cells beyond the `bound`."""
-        near = self._scaled_square("greatest(low# - x#, x# - high#, 0)")
+        near = self._scaled_square("greatest(low# - double(x#), double(x#) - high#, 0)")
         return cells.withColumn("near", near).where("bound IS NULL OR near <= bound")
 
     def _prune(self, cells: DataFrame, question: list[str], k: int) -> DataFrame:
         """Tighten each question's `bound`, and keep the cells within it as `parent`."""
-        far = self._scaled_square("greatest(x# - low#, high# - x#, 0)")
+        far = self._scaled_square("greatest(double(x#) - low#, high# - double(x#), 0)")
         its_cells = Window.partitionBy(*question)
         outward = its_cells.orderBy("far").rowsBetween(Window.unboundedPreceding, 0)
         return (

@@ -1,4 +1,4 @@
-"""Fill missing integer features with the mean of their nearest donors."""
+"""Fill missing numeric features with the mean of their nearest donors."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from crewbook.operators.columns import select_columns
 from crewbook.operators.joins import left_enrich
-from crewbook.operators.neighbours import DonorIndex, feature_vector
+from crewbook.operators.neighbours import DonorIndex, feature_value, feature_vector
+from crewbook.scratch import save_step
 
 
 class KnnImputer:
@@ -32,7 +33,7 @@ class KnnImputer:
         self._features = features
         self._targets = targets
         self._index = DonorIndex(donors, features, targets, key, k, receivers=receivers)
-        self._means = donors.agg(*(F.avg(name).alias(name) for name in targets)).first()
+        self._means = donors.agg(*(F.avg(feature_value(n)).alias(n) for n in targets)).first()
 
     def fill(self, df: DataFrame) -> DataFrame:
         """All rows of `df`, with the targets as doubles and their gaps filled."""
@@ -44,7 +45,8 @@ class KnnImputer:
             .agg(*(F.avg(F.when(target == n, value)).alias(fill) for n, fill in fill_of.items()))
         )
         filled = {
-            name: F.coalesce(name, fill, F.lit(self._means[name])) for name, fill in fill_of.items()
+            name: F.coalesce(feature_value(name), fill, F.lit(self._means[name]))
+            for name, fill in fill_of.items()
         }
         keyed = df.withColumn("_vector", feature_vector(self._features))
         return select_columns(left_enrich(keyed, fills, "_vector").withColumns(filled), df.columns)
@@ -54,4 +56,6 @@ def knn_impute(
     df: DataFrame, features: Sequence[str], targets: Sequence[str], key: str, k: int = 10
 ) -> DataFrame:
     """Fill the `targets` of `df` from its own rows; `key` breaks ties between donors."""
+    # The search reads the features several times, so they are worked out once.
+    df = save_step(df)
     return KnnImputer(df, features, targets, key, k, receivers=df).fill(df)

@@ -1,8 +1,8 @@
-"""Exact nearest donors over integer features with gaps, without comparing all pairs.
+"""Exact nearest donors over numeric features with gaps, without comparing all pairs.
 
 A *receiver* lacks a target feature and a *donor* has it. Their squared distance is the mean squared
-difference over the features both have, times the number of features. Distances are compared as
-integers; ties go to the smaller donor key, then to the smaller donor value.
+difference over the features both have, times the number of features. Between whole numbers
+it is exact. Ties go to the smaller donor key, then to the smaller donor value.
 
 1. Receivers with equal features ask the same *question*, so it is answered once.
 2. Questions with the same target and the same known features form a *search*. Within it, donors
@@ -18,18 +18,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegerType
 
+from crewbook.functions.numbers import finite
 from crewbook.operators.aggregates import top_per_key
-from crewbook.operators.columns import SchemaError, columns_of_type, quoted
+from crewbook.operators.columns import columns_of_type, quoted, require_numeric
 from crewbook.operators.grid import Axes, Grid
 from crewbook.scratch import materialise
 from crewbook.session import shuffle_width
 
 
+def feature_value(name: str) -> Column:
+    """A feature as a double. NaN and the infinities are gaps."""
+    return finite(F.col(quoted(name)).cast("double"))
+
+
 def feature_vector(features: Sequence[str]) -> Column:
     """The features as one array, which equals another array that has nulls in the same places."""
-    return F.expr(f"array({', '.join(map(quoted, features))})").cast("array<int>")
+    return F.array(*map(feature_value, features))
 
 
 class DonorIndex:
@@ -50,8 +56,7 @@ class DonorIndex:
         within: Sequence[str] = (),
         receivers: DataFrame | None = None,
     ):
-        if fractional := set(features) - set(columns_of_type(donors, IntegralType)):
-            raise SchemaError(f"features must be integers: {', '.join(sorted(fractional))}")
+        require_numeric(donors, features, "donors")
         self._features = list(features)
         self._axes = Axes(len(features))
         self._targets = [self._features.index(name) for name in targets]
@@ -97,8 +102,12 @@ class DonorIndex:
 
     def _numbered(self, df: DataFrame, *others: str) -> DataFrame:
         """The features as `x0`, `x1` and so on."""
-        features = (f"int({quoted(name)}) AS x{i}" for i, name in enumerate(self._features))
-        return df.selectExpr(*self._within, *features, *others)
+        whole = columns_of_type(df, IntegerType)
+        features = (
+            (F.col(quoted(name)) if name in whole else feature_value(name)).alias(f"x{axis}")
+            for axis, name in enumerate(self._features)
+        )
+        return df.select(*self._within, *features, *others)
 
     def _per_target(self, df: DataFrame) -> DataFrame:
         """Each row once per `target`, with its `value` of that feature."""

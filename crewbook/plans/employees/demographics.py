@@ -115,7 +115,7 @@ def imputation_donors(employees: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
 def birth_year_donors_by_features(employees: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The nearest birth-year donors, listed once per distinct combination of the other features."""
     donors = _birth_year_donors(imputation_features(employees), k)
-    others = [f"vector[{i}] AS {name}" for i, name in enumerate(FEATURES) if name != BIRTH_YEAR]
+    others = [f"int(vector[{i}]) AS {n}" for i, n in enumerate(FEATURES) if n != BIRTH_YEAR]
     return donors.selectExpr(*others, "* EXCEPT (vector)")
 
 

@@ -19,7 +19,7 @@ def nearest_donors(receiver: tuple, donors: list[tuple[int, tuple]], target: int
         squares = [(a - b) ** 2 for a, b in zip(receiver, donor) if a is not None and b is not None]
         if squares and donor[target] is not None:
             ranked.append(
-                (Fraction(len(receiver) * sum(squares), len(squares)), key, donor[target])
+                (Fraction(len(receiver) * sum(squares)) / len(squares), key, donor[target])
             )
     return sorted(ranked)[:k]
 

@@ -31,6 +31,10 @@ def rng():
     return random.Random(5)
 
 
+def as_doubles(vector):
+    return [None if value is None else float(value) for value in vector]
+
+
 def hot_key(rng):
     return rng.choice(["hot", "hot", "hot", None, f"k{rng.randrange(20)}"])
 
@@ -124,7 +128,7 @@ def test_grid_search_finds_the_true_nearest_donors(strained, rng, monkeypatch, k
     donors += [(rng.randrange(40), (1, 2000, 15)) for _ in range(200)] + [(0, (None, None, None))]
     df = small_frame(strained, "key long, a int, b int, c int", [(key, *v) for key, v in donors])
     expected = [
-        (list(vector), "abc"[target], rank, key, value, math.sqrt(squared))
+        (as_doubles(vector), "abc"[target], rank, key, value, math.sqrt(squared))
         for vector, target in product({v for _, v in donors}, range(3))
         if vector[target] is None
         for rank, (squared, key, value) in enumerate(
@@ -143,9 +147,32 @@ def test_imputation_falls_back_on_the_mean_and_leaves_an_empty_feature_null(spar
     assert_rows(knn_impute(df, "abc", "abc", "key"), expected)
 
 
-def test_fractional_features_are_refused_not_truncated(spark):
-    with pytest.raises(SchemaError, match="must be integers: b"):
-        knn_impute(small_frame(spark, "key long, a int, b double", []), "ab", "a", "key")
+def test_fractional_features_are_filled_as_by_brute_force(spark, rng, monkeypatch):
+    monkeypatch.setattr(grid, "START_CELLS", 10)
+
+    def feature(spread):
+        return rng.choices([rng.gauss(0, spread), None], [6, 1])[0]
+
+    donors = [(key, (feature(0.01), feature(0.02), feature(0.5))) for key in range(300)]
+    rows = [(key, math.nan if a is None else a, b, c) for key, (a, b, c) in donors]
+    df = small_frame(spark, "key long, a double, b double, c double", rows)
+    expected = [
+        (key, *(brute_force.filled_value(vector, donors, target, 5) for target in range(3)))
+        for key, vector in donors
+    ]
+    assert_rows(knn_impute(df, "abc", "abc", "key", 5), expected)
+
+
+def test_text_features_are_refused(spark):
+    with pytest.raises(SchemaError, match="non-numeric columns: b"):
+        knn_impute(small_frame(spark, "key long, a int, b string", []), "ab", "a", "key")
+
+
+def test_wide_features_start_from_few_cells(spark):
+    coordinates = (f"int(pmod(xxhash64(id, {axis}), 10000000)) AS p{axis}" for axis in range(2))
+    points = spark.range(18_000).selectExpr("0 AS space", "1 AS n", *coordinates)
+    sizes = [level.count() for level in grid.Grid(points, ["space"], grid.Axes(2))._levels]
+    assert sizes[0] <= grid.START_CELLS and sizes[-1] == 18_000
 
 
 @pytest.mark.parametrize("shape", ["random", "long tails"])
