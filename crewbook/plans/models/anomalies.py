@@ -9,7 +9,7 @@ from crewbook.operators.aggregates import expand_grains
 from crewbook.operators.joins import join_lookup, left_enrich
 from crewbook.operators.quantiles import QUARTILES, exact_quantiles
 from crewbook.plans.employees.organisation import employee_groups
-from crewbook.plans.pay.payslips import reconciled
+from crewbook.plans.pay.payslips import GAP_TOLERANCE, reconciled
 from crewbook.scratch import save_step
 from crewbook.sources.schemas import EMPLOYEE
 
@@ -33,8 +33,12 @@ def payslip_anomaly_scores(salary: DataFrame, employees: DataFrame) -> DataFrame
     `anomaly_score` is the harmonic mean of their sizes, so it is high only if both are: steady
     high earners score low, and so does a rise to what peers earn. With only one norm it is the
     size of that score, and without any it is 0.
+
+    A payslip that lacks one of its totals, or whose net pay was left at 0, cannot be shown to add
+    up. It is neither scored nor part of a norm.
     """
-    payslips = join_lookup(reconciled(salary), employee_groups(employees), EMPLOYEE).select(
+    adding_up = reconciled(salary).where(f"gap < {GAP_TOLERANCE} AND NOT repaired")
+    payslips = join_lookup(adding_up, employee_groups(employees), EMPLOYEE).select(
         "pay_id", EMPLOYEE, "designation_id", "pay_month", "pay"
     )
     keys = ["grain", EMPLOYEE, "designation_id"]

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from crewbook.operators.joins import keep_known_keys
 from crewbook.plans.attendance.records import PROJECT, dated, with_project, worked_records
 from crewbook.plans.leave.holidays import mark_holidays
-from crewbook.scratch import materialise
+from crewbook.scratch import materialise, save_step
 from crewbook.sources.schemas import EMPLOYEE
 
 # Crews move between sites often, so a day's weight in a project's level halves this quickly.
 HALF_LIFE_DAYS = 3.0
-# The weekly and holiday pattern is that of the last 52 weeks before the test.
-PATTERN_DAYS = 364
 
 
 def project_hours_forecast(
@@ -27,17 +25,17 @@ def project_hours_forecast(
     """Forecast the last `horizon_days` from the days before them, beside the hours really worked.
 
     The forecast is a project's level times the factor of the kind of day: a weekday, or a holiday.
-    Factors are pooled over all projects, since a small site alone is too noisy to give them. The
-    level is the project's recent hours over the recent factors, both weighted toward the latest.
+    Factors are learnt from the whole history, pooled over all projects, since a small site alone is
+    too noisy to give them. The level is the project's hours over the factors, both weighted toward
+    the latest.
     """
     worked = keep_known_keys(dated(worked_records(with_project(attendance))), employees, EMPLOYEE)
     daily = materialise(worked.groupBy(PROJECT, "day").agg(F.sum("hours").alias("hours")))
-    calendar = F.broadcast(materialise(_calendar(daily, holidays, horizon_days, half_life_days)))
+    calendar = save_step(_calendar(daily, holidays, horizon_days, half_life_days))
     test_days = calendar.where("age < 0")
 
     levels = (
-        daily.join(calendar, "day", "left")
-        .where("age IS NULL OR age >= 0")
+        daily.join(calendar.where("age >= 0"), "day")
         .groupBy(PROJECT)
         .agg(F.expr("zeroifnull(try_divide(sum(weight * hours), max(factors_since))) AS level"))
     )
@@ -56,22 +54,25 @@ def project_hours_forecast(
 
 
 def _calendar(daily: DataFrame, holidays: DataFrame, horizon: int, half_life: float) -> DataFrame:
-    """The `horizon + PATTERN_DAYS` last days with their `factor` and `age`, negative in the test.
+    """The days with their `factor` and `age`, which is negative in the test.
 
+    Weeks in which nobody worked are left out, so that a stray date doesn't add idle centuries.
     `factors_since` sums the weighted factors from that day up to the test, so that a new project
     is not averaged over the days before it began.
     """
+    totals = daily.groupBy("day").agg(F.sum("hours").alias("total"))
     days = (
-        daily.selectExpr("min(day) AS first", "max(day) AS last")
-        .selectExpr("*", f"explode(sequence({-horizon}, {PATTERN_DAYS - 1})) AS age")
-        .selectExpr("*", f"date_sub(last, age + {horizon}) AS day")
-        .where("day >= first")
+        totals.selectExpr("min(day) AS first", "max(day) AS last")
+        .selectExpr("last", "explode(sequence(first, last)) AS day")
+        .selectExpr("*", f"datediff(last, day) - {horizon} AS age")
+        .join(totals, "day", "left")
+        .selectExpr("*", "count(total) OVER (PARTITION BY floor(age / 7)) AS busy_days")
+        .where("age < 0 OR busy_days > 0")
     )
-    totals = daily.groupBy("day").agg(F.sum("hours").alias("total"))
     past_mean = "avg(if(age >= 0, zeroifnull(total), NULL))"
     of_kind = f"{past_mean} OVER (PARTITION BY last, if(is_holiday, -1, weekday(day)))"
     return (
-        mark_holidays(days.join(totals, "day", "left"), holidays)
+        mark_holidays(days, holidays)
         .selectExpr(
             "last",
             "day",

@@ -140,7 +140,9 @@ def test_only_pay_that_is_odd_for_both_person_and_peers_needs_an_audit(spark):
     employees = frame(
         spark, "employees", [{"employee_no": n, "designation_id": 1} for n in range(20)] * 2
     )
-    scores = anomalies.payslip_anomaly_scores(frame(spark, "salary", slips), employees)
+    doubts = [{"net_salary": 0.0}, {"total_earnings_2": 0.0}, {"total_deduction": None}]
+    doubtful = [{**slips[29], **doubt} for doubt in doubts] * 9
+    scores = anomalies.payslip_anomaly_scores(frame(spark, "salary", slips + doubtful), employees)
     assert scores.count() == len(slips)
     assert_rows(scores.where("needs_audit").select("pay_id"), [(205,), (307,)])
 
@@ -180,3 +182,19 @@ def test_the_forecast_follows_the_calendar_and_never_sees_the_test_days(spark):
         frame(spark, "holidays", [{"holiday_date": str(day)} for day in days_off]),
     )
     assert_rows(found, [("7", day, 2 * usual[day], usual[day]) for day in days[42:]])
+
+
+def test_a_holiday_long_before_the_test_shapes_the_forecast(spark):
+    days = [date(2021, 1, 4) + timedelta(n) for n in range(430)]
+    days_off = {days[10], days[425]}
+    records = [
+        {"employee_no": 1, "project_code": "7", "work_date": str(day), "hourly_time": "8"}
+        for day in days
+        if day not in days_off
+    ]
+    found = forecast.project_hours_forecast(
+        frame(spark, "attendance", records),
+        frame(spark, "employees", [{"employee_no": 1}]),
+        frame(spark, "holidays", [{"holiday_date": str(day)} for day in days_off]),
+    )
+    assert_rows(found, [("7", day, *[8.0 * (day not in days_off)] * 2) for day in days[-14:]])
