@@ -5,17 +5,18 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewbook.functions.labels import first_match
 from crewbook.functions.text import fold_text
 from crewbook.operators.fuzzy import near_matches
-from crewbook.operators.joins import exclude_flagged, join_lookup
+from crewbook.operators.joins import exclude_flagged, join_lookup, left_enrich
 from crewbook.plans.leave.remarks import MAX_TYPOS, remark_uses
-from crewbook.scratch import materialise
+from crewbook.scratch import save_step
 
-# Words that point to a topic. Where a clause has words of several topics, the first topic wins.
+# Seed words that give groups a familiar name. Of several topics in one wording, the first wins.
 TOPIC_WORDS = {
     "family": (
         "family child children baby son daughter wife husband mother father parent grandparent "
@@ -36,39 +37,76 @@ TOPIC_WORDS = {
 }
 OTHER = "other"
 
-# A clause in at least this share of all clauses is taken for an intended wording, unless it is a
-# misspelling of a more common one. There can be at most 1 / share of them.
-COMMON_SHARE = 0.0005
-
 # A typo needs this many letters around it to be told from a different word.
 _LETTERS_PER_TYPO = 4
 
+_WORD = r"\p{L}{3,}+"
+# The first five letters of a word, without a plural ending.
+_STEM = r"^\p{L}{3}(?:(?!s\z)\p{L}){0,2}"
+
 
 def leave_remark_topics(leaves: DataFrame, topics: Mapping[str, str] = TOPIC_WORDS) -> DataFrame:
     """One row per distinct remark: its `uses`, its `reason` in standard wording, and its `topic`.
 
-    A remark is cut into clauses, and each clause is corrected to the common wording that it
-    misspells, learned from the remarks themselves. The reason is the first clause with a topic
-    word, or else the first clause, under the topic `other`. Frequent reasons in `other` show which
-    words `topics` still lacks.
+    A remark is cut into clauses, and each clause is corrected to the commoner wording that it
+    misspells. Wordings are then grouped by the word stems that they share. Both steps are learnt from
+    the remarks; the seed words of `topics` supply names. A group without any is named after its own
+    key word, and a wording that resembles no other comes under `other`. A remark's reason is its
+    first clause that has the most direct tie to a named topic.
     """
-    remarks = materialise(remark_uses(leaves).withColumn("remark_id", F.sha2("remarks", 256)))
+    remarks = save_step(remark_uses(leaves).withColumn("remark_id", F.sha2("remarks", 256)))
     clauses = (
         remarks.select("remark_id", "uses", F.posexplode(F.split("remarks", r"[,;.!?\n]| - ")))
         .select("remark_id", "uses", "pos", fold_text(F.col("col")).alias("clause"))
         .where(F.col("clause").rlike(r"\p{L}"))
     )
-    counted = materialise(clauses.groupBy("clause").agg(F.sum("uses").alias("n")))
-    topic = first_match({name: _mentions("reason", words) for name, words in topics.items()})
-    meanings = _standard_wordings(counted).withColumn("topic", topic)
-    labelled = join_lookup(clauses, meanings, "clause")
-    leading = F.min(F.struct(F.isnull("topic").alias("no_topic"), "pos", "reason", "topic"))
-    reasons = labelled.groupBy("remark_id").agg(leading.alias("best"))
+    counted = save_step(clauses.groupBy("clause").agg(F.sum("uses").alias("n")))
+    corrected = save_step(_standard_wordings(counted))
+    meanings = join_lookup(corrected, _topics(corrected.select("reason").distinct(), topics), "reason")
+    leading = F.min(F.struct("remoteness", "pos", "reason", "topic")).alias("best")
+    reasons = join_lookup(clauses, meanings, "clause").groupBy("remark_id").agg(leading)
     return remarks.join(reasons, "remark_id", "left").select(
         "remarks", "uses", "best.reason", F.coalesce("best.topic", F.lit(OTHER)).alias("topic")
     )
 
 
+def _topics(wordings: DataFrame, topics: Mapping[str, str]) -> DataFrame:
+    """Each `reason` with its `topic`; `remoteness` tells whether seed words named it, and whose.
+
+    The wordings with one stem are a group. It takes the name of the topic that most of its seeded
+    wordings have. A wording without seed words joins a named group if it can, and among those the
+    one whose stem has the highest TF-IDF weight over all wordings.
+    """
+    seeds = {name: _mentions("reason", words) for name, words in topics.items()}
+    seeded = wordings.withColumn("seed", first_match(seeds) if seeds else F.lit(None).cast("string"))
+    stems = (
+        seeded.withColumn("word", F.explode(F.regexp_extract_all("reason", F.lit(_WORD), 0)))
+        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .groupBy("reason", "seed", F.regexp_extract("word", _STEM, 0).alias("stem"))
+        .agg(F.min("word").alias("word"))
+    )
+    votes = stems.groupBy("stem", "seed").agg(
+        F.count("*").alias("size"), F.count("seed").alias("votes"), F.min("word").alias("word")
+    )
+    groups = votes.groupBy("stem").agg(
+        F.sum("size").alias("size"),
+        F.min("word").alias("key_word"),
+        F.expr("if(2 * max(votes) > sum(votes), max_by(seed, votes), NULL) AS name"),
+    )
+    weight = F.col("size") * F.log1p(wordings.select(F.count("*")).scalar() / F.col("size"))
+    choice = F.struct(F.isnotnull("name").alias("is_named"), "weight", "key_word", "name")
+    joined = (
+        join_lookup(stems, groups.where("size > 1").withColumn("weight", weight), "stem")
+        .groupBy("reason")
+        .agg(F.max(choice).alias("group"))
+    )
+    return left_enrich(seeded, joined, "reason").selectExpr(
+        "reason",
+        "coalesce(seed, group.name, group.key_word) AS topic",
+        "int(seed IS NULL) + int(coalesce(seed, group.name) IS NULL) AS remoteness",
+    )
+
+
 def _mentions(column: str, words: str) -> Column:
     """Whether the text has one of `words`, or its plural, as a whole word."""
     choices = "|".join(map(re.escape, words.split()))
@@ -79,18 +117,17 @@ def _misspellings(clauses: DataFrame, wordings: DataFrame) -> DataFrame:
     """Pairs of a `clause` and a near `reason` among `wordings`, with that wording's `weight`."""
     reasons = wordings.selectExpr("clause AS reason", "n AS weight")
     matches = near_matches(clauses, "clause", reasons, "reason", MAX_TYPOS)
-    return matches.where(f"edits * {_LETTERS_PER_TYPO} <= length(reason)").join(
-        F.broadcast(reasons), "reason"
-    )
+    plausible = matches.where(f"edits * {_LETTERS_PER_TYPO} <= length(reason)")
+    return join_lookup(plausible, reasons, "reason")
 
 
 def _standard_wordings(clauses: DataFrame) -> DataFrame:
     """Each counted `clause` with the `reason` that it stands for, which may be itself."""
-    common = clauses.where(F.col("n") >= clauses.select(F.sum("n")).scalar() * COMMON_SHARE)
-    common = materialise(common)
-    variants = _misspellings(common, common).join(common, "clause").where("weight > n")
-    intended = materialise(exclude_flagged(common, variants, "clause"))
+    # A clause that occurs once is commoner than no other.
+    near = _misspellings(clauses, clauses.where("n > 1")).join(clauses, "clause")
+    variants = save_step(near.where("weight > n"))
+    intended = exclude_flagged(variants, variants.selectExpr("clause AS reason"), "reason")
     nearest = F.min(F.struct("edits", F.expr("-weight AS rarity"), "reason"))["reason"]
-    corrections = _misspellings(clauses, intended).groupBy("clause").agg(nearest.alias("reason"))
+    corrections = intended.groupBy("clause").agg(nearest.alias("reason"))
     corrected = clauses.join(corrections, "clause", "left")
     return corrected.select("clause", F.coalesce("reason", "clause").alias("reason"))

@@ -46,6 +46,29 @@ def test_topics_see_through_typos_and_side_notes(spark):
     )
 
 
+def test_topics_are_learnt_for_remarks_without_seed_words(spark):
+    expected = {
+        "Doctor says migraine": "illness",
+        "Bad migraines": "illness",
+        "Curfew in town": "curfew",
+        "Curfew extended": "curfew",
+        "Curfews": "curfew",
+        "Goat ran away": "goat",
+        "Buying goats": "goat",
+        "Eclipse": "other",
+    }
+    leaves = frame(spark, "leaves", [{"remarks": text} for text in expected])
+    assert_rows(leave_remark_topics(leaves).select("remarks", "topic"), expected.items())
+    unseeded = leave_remark_topics(leaves, topics={}).where("topic = 'migraine'")
+    assert unseeded.count() == 2
+
+
+def test_a_rare_wording_has_its_typos_corrected_too(spark):
+    remarks = ["Clinic visit"] * 20_000 + ["Goat went missing"] * 2 + ["Goat wnet missing"]
+    found = leave_remark_topics(frame(spark, "leaves", [{"remarks": text} for text in remarks]))
+    assert_rows(found.select("reason").distinct(), zip(["clinic visit", "goat went missing"]))
+
+
 def test_topics_cover_most_sample_remarks(spark, data_root):
     topics = queries.leave_remark_topics(spark, str(data_root / "sf0.01"))
     uses = Counter(dict(topics.groupBy("topic").sum("uses").collect()))
