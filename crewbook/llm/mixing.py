@@ -1,7 +1,7 @@
 """Mixing sources to target weights, by Sainte-Laguë apportionment of equal blocks of words.
 
 The documents of a source are laid end to end in a seeded order, once per allowed pass, and that
-line is cut into blocks. A source's k-th block, counted from 0, bids weight / (2k + 1), and the
+line is cut into equal blocks, of which only the last may be short. A source's k-th block, counted from 0, bids weight / (2k + 1), and the
 highest bids win the seats of the mix. Consecutive seats make a shard, so every shard, and every run
 of shards from the first, has whole-number quotas that follow the weights. A seeded draw then selects
 the blocks that fill each quota.
@@ -71,12 +71,9 @@ class Mix:
 
     def _apportion(self, seats: int) -> DataFrame:
         """The winning bids: `stream`, `block`, and the `seat` from 0."""
-        size = self._recipe.block_words
-        line_end = F.col("source_size") * self._recipe.passes
-        # Each block is listed by the copy that holds its first word, so no row lists a whole source.
-        blocks = self._cut_into_blocks(self._copies()).where(
-            (F.col("block") * size >= F.col("begin")) & ((F.col("block") + 1) * size <= line_end)
-        )
+        # A block is listed by the copy that holds its first word, so no row lists a whole source.
+        starts_here = F.col("block") * self._recipe.block_words >= F.col("begin")
+        blocks = self._cut_into_blocks(self._copies()).where(starts_here)
         bids = join_lookup(blocks, self._sources.select("stream", "weight"), "stream").selectExpr(
             "stream", "block", "-weight / (2 * block + 1) AS bid", "isnull(stream.source) AS unnamed"
         )

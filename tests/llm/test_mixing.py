@@ -33,7 +33,7 @@ def mix(strained):
 def seats():
     won = Counter()
     for _ in range(round(1.5 * SIZES.total() / 10)):
-        bidding = [source for source in WEIGHTS if won[source] < 2 * SIZES[source] // 10]
+        bidding = [source for source in WEIGHTS if 10 * won[source] < 2 * SIZES[source]]
         winner = max(bidding, key=lambda source: Fraction(WEIGHTS[source], 2 * won[source] + 1))
         won[winner] += 1
         yield winner
@@ -44,17 +44,20 @@ def test_each_shard_has_the_quotas_of_the_highest_quotients(mix):
     assert_rows(mix.quotas(), [(*key, blocks) for key, blocks in wanted.items()])
 
 
-def test_every_seat_is_one_full_block_of_its_source(mix):
+def test_every_seat_is_a_full_block_of_its_source_unless_that_runs_out(mix):
     filled = Counter()
     for piece in mix.pieces().collect():
         filled[piece.seat, piece.source] += piece.words
-    assert filled == dict.fromkeys(enumerate(seats()), 10)
+    assert filled.keys() == set(enumerate(seats()))
+    short = [(source, words) for (_, source), words in filled.items() if words != 10]
+    assert short == [("B", 2 * SIZES["B"] % 10)]
 
 
 def test_taken_words_follow_the_targets(mix):
-    # Source B is full at twice its size, and so is the one without words; the rest share by weight.
-    level = (1.5 * SIZES.total() - 2 * SIZES["B"]) / 5
-    targets = {"B": 2 * SIZES["B"], "empty": 0, "a": level, "é": 3 * level, None: level}
+    # The three small sources are full at twice their size; the two large ones share by weight.
+    full = {source: 2 * SIZES[source] for source in ("B", "empty", None)}
+    level = (1.5 * SIZES.total() - sum(full.values())) / 4
+    targets = {**full, "a": level, "é": 3 * level}
     report, taken = mix.report().collect(), Counter()
     assert_rows([row[:2] for row in report], [(n, len(words_of(text))) for n, text, _ in ROWS])
     for row in report:
