@@ -2,8 +2,8 @@
 
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 Each node merges into whichever of itself and its neighbours has the smallest hash. The graph never
-grows, and any shape of it vanishes in an expected logarithmic number of steps. Every other step goes
-by the nodes' own order instead, which takes a star around its smallest node in one go.
+grows, and any shape of it vanishes in an expected logarithmic number of steps. Every other step
+goes by the nodes' own order instead, which takes a star around its smallest node in one go.
 """
 
 from __future__ import annotations

@@ -70,9 +70,11 @@ class Grid:
         return self._within_bound(join_lookup(found, self._levels[-1], keys))
 
     def _build_levels(self, points: DataFrame) -> list[DataFrame]:
-        """The levels to descend, ending with the points. Their sides follow from the points' range."""
+        """The levels to descend, ending with the points, whose range decides the cells' sides."""
         reach = F.max(F.greatest(F.lit(0.0), *map(F.expr, self._axes.each("abs(double(p#))"))))
-        spaces, count, reach = points.agg(F.count_distinct(*self._space), F.count("*"), reach).first()
+        spaces, count, reach = points.agg(
+            F.count_distinct(*self._space), F.count("*"), reach
+        ).first()
         sides: dict[int, float] = {}
         if count > START_CELLS * spaces:
             for side, size, fullest in self._censuses(points, reach):

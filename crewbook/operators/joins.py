@@ -52,7 +52,7 @@ def keep_known_keys(df: DataFrame, master: DataFrame, keys: Keys) -> DataFrame:
 
 
 def keep_known_groups(summary: DataFrame, master: DataFrame | None, key: str) -> DataFrame:
-    """`keep_known_keys` for a result that was just grouped by `key`; all rows if there is no master.
+    """`keep_known_keys` for a result just grouped by `key`; all rows if there is no master.
 
     No key can be hot any more, so this is a plain join that reuses the grouping's shuffle.
     """

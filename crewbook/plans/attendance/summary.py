@@ -31,8 +31,8 @@ TERMS = (
     "late_rows", "late_total", "early_rows", "early_total",
 )
 
-# The first twelve decimals of the hours are counted in whole units, in two parts so that neither sum
-# can overflow. Only a text with more of them needs slow decimal arithmetic, for the rest.
+# The first twelve decimals of the hours are counted in whole units, in two parts so that neither
+# sum can overflow. Only a text with more of them needs slow decimal arithmetic, for the rest.
 _UNIT_DECIMALS = 12
 _UNITS_PER_HOUR = 10**_UNIT_DECIMALS
 _HOURS_REST = f"""

@@ -49,10 +49,10 @@ def leave_remark_topics(leaves: DataFrame, topics: Mapping[str, str] = TOPIC_WOR
     """One row per distinct remark: its `uses`, its `reason` in standard wording, and its `topic`.
 
     A remark is cut into clauses, and each clause is corrected to the commoner wording that it
-    misspells. Wordings are then grouped by the word stems that they share. Both steps are learnt from
-    the remarks; the seed words of `topics` supply names. A group without any is named after its own
-    key word, and a wording that resembles no other comes under `other`. A remark's reason is its
-    first clause that has the most direct tie to a named topic.
+    misspells. Wordings are then grouped by the word stems that they share. Both steps are learnt
+    from the remarks; the seed words of `topics` supply names. A group without any is named after
+    its own key word, and a wording that resembles no other comes under `other`. A remark's reason
+    is its first clause that has the most direct tie to a named topic.
     """
     remarks = save_step(remark_uses(leaves).withColumn("remark_id", F.sha2("remarks", 256)))
     clauses = (
@@ -62,7 +62,9 @@ def leave_remark_topics(leaves: DataFrame, topics: Mapping[str, str] = TOPIC_WOR
     )
     counted = save_step(clauses.groupBy("clause").agg(F.sum("uses").alias("n")))
     corrected = save_step(_standard_wordings(counted))
-    meanings = join_lookup(corrected, _topics(corrected.select("reason").distinct(), topics), "reason")
+    meanings = join_lookup(
+        corrected, _topics(corrected.select("reason").distinct(), topics), "reason"
+    )
     leading = F.min(F.struct("remoteness", "pos", "reason", "topic")).alias("best")
     reasons = join_lookup(clauses, meanings, "clause").groupBy("remark_id").agg(leading)
     return remarks.join(reasons, "remark_id", "left").select(
@@ -78,7 +80,9 @@ def _topics(wordings: DataFrame, topics: Mapping[str, str]) -> DataFrame:
     one whose stem has the highest TF-IDF weight over all wordings.
     """
     seeds = {name: _mentions("reason", words) for name, words in topics.items()}
-    seeded = wordings.withColumn("seed", first_match(seeds) if seeds else F.lit(None).cast("string"))
+    seeded = wordings.withColumn(
+        "seed", first_match(seeds) if seeds else F.lit(None).cast("string")
+    )
     stems = (
         seeded.withColumn("word", F.explode(F.regexp_extract_all("reason", F.lit(_WORD), 0)))
         .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))

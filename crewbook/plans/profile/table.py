@@ -30,7 +30,9 @@ def attach_summaries(people: DataFrame, summaries: Iterable[DataFrame]) -> DataF
     return reduce(lambda rows, summary: left_enrich(rows, summary, EMPLOYEE), summaries, people)
 
 
-def _summaries(attendance: DataFrame, salary: DataFrame, leaves: DataFrame | None) -> list[DataFrame]:
+def _summaries(
+    attendance: DataFrame, salary: DataFrame, leaves: DataFrame | None
+) -> list[DataFrame]:
     """Summaries of all employee numbers; attaching them to the master leaves out unknown ones."""
     summaries = [attendance_summary(attendance, None), salary_summary(salary, None)]
     return summaries if leaves is None else [*summaries, leave_summary(leaves, None)]

@@ -19,10 +19,10 @@ def pending_loads(
 ) -> Iterator[tuple[int, DataFrame]]:
     """The numbered loads that `target` lacks. Commit each to it under its number before the next.
 
-    A row is known by its `key` and its arrival time. A ledger beside `target` lists the load of every
-    row. Rows that it lacks are cut into `loads` stretches of arrival time and entered first, so a
-    stopped run is continued with the same loads. `source` must hold the rows of unfinished loads;
-    it may hold applied ones too.
+    A row is known by its `key` and its arrival time. A ledger beside `target` lists the load of
+    every row. Rows that it lacks are cut into `loads` stretches of arrival time and entered first,
+    so a stopped run is continued with the same loads. `source` must hold the rows of unfinished
+    loads; it may hold applied ones too.
     """
     ledger = Table(target.spark, f"{target.path}/ledger")
     _enter_new_rows(ledger, source.select(key, _ARRIVAL), loads)
@@ -45,7 +45,9 @@ def _enter_new_rows(ledger: Table, arrivals: DataFrame, loads: int) -> None:
         first, last = _arrival_range(rows)
         if first <= last or not ledger.exists():
             before = ledger.last_batch() or 0
-            stretch = F.expr(f"(unix_micros({_ARRIVAL}) - {first}) div {abs(last - first) // loads + 1}")
+            stretch = F.expr(
+                f"(unix_micros({_ARRIVAL}) - {first}) div {abs(last - first) // loads + 1}"
+            )
             ledger.append(rows.withColumn("load", before + 1 + stretch), batch=before + loads)
             ledger.compact()
 
@@ -59,5 +61,7 @@ def _unlisted(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
 
     # The calendar bounds the broadcast.
     changed = F.broadcast(daily(arrivals).subtract(daily(entries)).select("day"))
-    ours, listed = (rows.join(changed, day == F.col("day"), "left_semi") for rows in (arrivals, entries))
+    ours, listed = (
+        rows.join(changed, day == F.col("day"), "left_semi") for rows in (arrivals, entries)
+    )
     return ours.join(listed, identity, "left_anti")

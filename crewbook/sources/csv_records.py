@@ -59,7 +59,7 @@ def _without_line_end() -> Column:
 
 
 def _survey(lines: DataFrame, has_header: bool) -> tuple[dict[str, str], bool]:
-    """Each distinct header line with a file that has it, and whether any line leaves a quote open."""
+    """Each distinct header with a file that has it, and whether a line leaves a quote open."""
     header = F.min_by(_without_line_end(), "line") if has_header else F.lit("")
     opens = F.bool_or("opens").alias("opens")
     layouts = (

@@ -32,7 +32,9 @@ class TimeForms:
         clocks = {name: self._clock(name) for name in _CLOCKS if self.clocks}
         dates = {name: self._date(name) for name in _DATES if self.dates}
         present = (clocks | dates).keys() & set(records.columns)
-        return records.withColumns({name: F.coalesce((clocks | dates)[name], name) for name in present})
+        return records.withColumns(
+            {name: F.coalesce((clocks | dates)[name], name) for name in present}
+        )
 
     def _clock(self, name: str) -> Column:
         seconds = F.coalesce(*(parse_clock(F.col(name), pattern) for pattern in self.clocks))
@@ -52,7 +54,9 @@ def import_exports(
     The tables get their declared columns and types. Further columns stay, as numbers if they hold
     nothing else. Payslips are numbered, and rows count as received now, unless the export says.
     """
-    tables = {name: _whole_export(spark, f"{input_dir}/{name}.csv", name) for name in EXPORT_HEADERS}
+    tables = {
+        name: _whole_export(spark, f"{input_dir}/{name}.csv", name) for name in EXPORT_HEADERS
+    }
     tables["holidays"] = holiday_scan(spark, f"{input_dir}/holidays.csv")
     for name, rows in tables.items():
         forms.standardise(rows).write.parquet(f"{data_dir}/{name}.parquet")

@@ -108,7 +108,7 @@ class Table:
         return last is not None and batch <= last
 
     def folders(self) -> list[str]:
-        """The folders of the stored rows, for other tools. `compact(1)` first merges any changes."""
+        """The stored rows' folders, for other tools. Merge changes first, with `compact(0)`."""
         return [f"{self._data.path}/{folder}" for folder in self._published().folders]
 
     def partitions(self) -> set[str]:
@@ -125,7 +125,7 @@ class Table:
     def read(
         self, partitions: Partitions = None, only: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
-        """The current rows, or those of some partitions. `only` picks keys before they are merged."""
+        """The current rows, or those of some partitions. `only` picks keys before the merge."""
         commit = self._published()
         schema = StructType.fromJson(commit.schema)
         rows = self._load([f for f in commit.folders if _lies_in(f, partitions)], schema)

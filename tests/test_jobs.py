@@ -106,7 +106,9 @@ def test_corrections_resume_after_a_stop(spark, messy_dir, duck, tmp_path):
 
 
 def test_a_second_run_takes_rows_that_claim_an_earlier_arrival(spark, messy_dir, duck, tmp_path):
-    attendance, salary, employees = read_tables(spark, messy_dir, "attendance", "salary", "employees")
+    attendance, salary, employees = read_tables(
+        spark, messy_dir, "attendance", "salary", "employees"
+    )
     corrections.merge_deliveries(attendance.where("attendance_id % 3 = 0"), str(tmp_path))
     merged = corrections.merge_deliveries(attendance, str(tmp_path))
     assert_matches_sql(merged, duck, SQL["attendance_correction_merge"])

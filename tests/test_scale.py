@@ -52,7 +52,9 @@ def test_the_attendance_summary_is_one_pruned_scan_that_parses_hours_once(spark,
 @pytest.mark.parametrize(
     ("summary", "shuffles"), [(salary_summary, 2), (leave_summary, 2), (attendance_summary, 3)]
 )
-def test_a_summary_checks_the_master_without_shuffling_again(strained, messy_dir, summary, shuffles):
+def test_a_summary_checks_the_master_without_shuffling_again(
+    strained, messy_dir, summary, shuffles
+):
     assert final_plan(summary(strained, messy_dir)).count("Exchange hashpartitioning") == shuffles
 
 
