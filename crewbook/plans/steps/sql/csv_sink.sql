@@ -1 +1 @@
-SELECT nullif(coalesce(COLUMNS(*)::VARCHAR, 'NA'), '') FROM leaves
+SELECT coalesce(COLUMNS(*)::VARCHAR, 'NA') FROM leaves
