@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewbook.operators.imputation import KnnImputer
-from crewbook.operators.joins import exclude_flagged
+from crewbook.operators.joins import exclude_flagged, sharing_keys
 from crewbook.plans.employees.changes import UPDATE_ORDER, valid_updates
 from crewbook.plans.employees.demographics import (
     BIRTH_YEAR,
@@ -65,7 +65,8 @@ def complete_updates(
         stripes = table.partitions_of(rows)
         new = rows.distinct()
         if table.exists():
-            new = exclude_flagged(new, table.read(stripes), "update_id")
+            done = sharing_keys(table.read(stripes), rows, "update_id")
+            new = exclude_flagged(new, done, "update_id")
         completed = decode_fills(imputer.fill(new)).select(
             "update_id", EMPLOYEE, BIRTH_YEAR, "marital_status", "was_incomplete"
         )
