@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from crewbook.llm.arrays import ArrowColumn, Ragged, ranges, text_slices, whole
+from crewbook.llm.arrays import ArrowColumn, Ragged, ranges, run_starts, text_slices, whole
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # 2**64 divided by the golden ratio: the usual odd multiplier of multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SHORT_STRETCH = 32
 
 
 def chain(hashes: np.ndarray, following: np.ndarray | int) -> np.ndarray:
@@ -22,6 +25,39 @@ def chain(hashes: np.ndarray, following: np.ndarray | int) -> np.ndarray:
     return (mixed + following) * _MULTIPLIER
 
 
+class Grouped(NamedTuple):
+    """Equal hashes brought together: the sorted distinct `keys`, and the ascending places of each."""
+
+    keys: np.ndarray
+    members: Ragged
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> Grouped:
+        """Sorts with the place in the low bits, which is several times faster than `argsort`."""
+        low = np.uint64((1 << len(hashes).bit_length()) - 1)
+        order = hashes & ~low
+        order |= np.arange(len(hashes), dtype=np.uint64)
+        order.sort()
+        order &= low
+        order = order.view(np.int64)
+        ordered = hashes[order]
+        if (ordered[1:] < ordered[:-1]).any():
+            by_low_bits = np.argsort(ordered, kind="stable")
+            order, ordered = order[by_low_bits], ordered[by_low_bits]
+        firsts = np.flatnonzero(run_starts(ordered))
+        return cls(ordered[firsts], Ragged(order, np.append(firsts, len(order))))
+
+    def sums(self, amounts: np.ndarray) -> np.ndarray:
+        """From an amount per place, the sum per key."""
+        return self.members.sums(amounts[self.members.values])
+
+    def spread(self, per_key: np.ndarray) -> np.ndarray:
+        """From a value per key, the value at each place."""
+        per_place = np.empty(len(self.members.values), per_key.dtype)
+        per_place[self.members.values] = np.repeat(per_key, self.members.sizes)
+        return per_place
+
+
 def split_words(texts: ArrowColumn) -> tuple[pa.Array, Ragged]:
     """The distinct words of the texts, and each text as indices into them."""
     pieces = pc.ascii_split_whitespace(whole(texts).fill_null(""))
@@ -33,19 +69,44 @@ def split_words(texts: ArrowColumn) -> tuple[pa.Array, Ragged]:
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """One hash per string."""
-    raw = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
+    spelled = Ragged.of_bytes(strings)
+    return _stretch_hashes(spelled.values, spelled.offsets[:-1], spelled.sizes)
 
 
 def word_hashes(texts: ArrowColumn) -> Ragged:
     """The words of each text, with A to Z in lower case."""
     parts = [Ragged.of_sizes(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     for rows in text_slices(texts):
-        vocabulary, words = split_words(pc.ascii_lower(texts[rows]))
-        parts.append(words._replace(values=string_hashes(vocabulary)[words.values]))
+        data, offsets = Ragged.of_bytes(pc.ascii_lower(texts[rows]))
+        spaced = np.insert(data, offsets, ord(" "))
+        in_word = (spaced != ord(" ")) & (spaced - ord("\t") > ord("\r") - ord("\t"))
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+        starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+        bounds = np.searchsorted(starts, offsets + np.arange(len(offsets)))
+        parts.append(Ragged(_stretch_hashes(spaced, starts, lengths), bounds))
     return Ragged.stacked(parts)
 
 
+def _stretch_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Short stretches are hashed together, eight bytes at a time, and long ones one by one."""
+    eight_bytes = _eight_bytes(data)
+    hashes = lengths.astype(np.uint64)
+    rest = np.flatnonzero(lengths)
+    for skip in range(0, _SHORT_STRETCH, 8):
+        left = lengths[rest] - skip
+        part = eight_bytes[starts[rest] + skip] << (64 - 8 * np.minimum(left, 8)).view(np.uint64)
+        hashes[rest] = chain(hashes[rest], part)
+        rest = rest[left > 8]
+    for place in rest:
+        hashes[place] = xxhash.xxh3_64_intdigest(data[starts[place] :][: lengths[place]])
+    return chain(hashes, 0)
+
+
+def _eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The number that starts at each byte."""
+    return np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
+
+
 def shingle_hashes(words: Ragged, width: int) -> Ragged:
     """Each `width` consecutive words, in text order. Fewer words make one shingle, none make none."""
     counts = np.where(words.sizes > 0, np.maximum(words.sizes - width + 1, 1), 0)
@@ -62,8 +123,7 @@ def shingle_hashes(words: Ragged, width: int) -> Ragged:
 def substring_hashes(data: np.ndarray, width: int, starts: np.ndarray | None = None) -> np.ndarray:
     """The hash of the `width` bytes at each of `starts`, or at every place where they fit."""
     count = max(len(data) - width + 1, 0)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_bytes = np.ndarray(len(data), "<u8", padded, strides=1)
+    eight_bytes = _eight_bytes(data)
     hashes = np.full(1, width, np.uint64)
     for skip in range(0, width, 8):
         part = eight_bytes[skip : skip + count] if starts is None else eight_bytes[starts + skip]

@@ -8,6 +8,9 @@ is deleted from the counts and predicted from all the others.
 Every n-gram of the corpus is counted, with no cut-off, and the counts never meet in one place (see
 `Totals`). Held-out events are pooled by bucket and by their estimates rounded to half a bit, so the
 table that the weights are fitted on has a bounded size. Scores use the exact estimates.
+
+Words are known by 64-bit hashes and longer n-grams by 56 bits. Among the 10**13 n-grams of 100 TB,
+about one in 7,000 would share its count with another.
 """
 
 from __future__ import annotations
@@ -20,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewbook.llm.arrays import Ragged
-from crewbook.llm.hashing import chain, word_hashes
+from crewbook.llm.arrays import Ragged, run_starts
+from crewbook.llm.hashing import Grouped, chain, word_hashes
 from crewbook.llm.shards import Shards
 from crewbook.llm.totals import QUESTION_SCHEMA, Totals
 
@@ -33,6 +36,7 @@ _SCORES_SCHEMA = (
 )
 _END_OF_TEXT = 1
 _ANY_TOKEN = 0
+_NGRAM_BITS = 56
 _FREQUENCY_CLASSES = 64
 _IMPOSSIBLE = 255
 _VOCABULARY_CELL = -1
@@ -78,54 +82,54 @@ class InterpolatedModel:
 
 
 class _Ngrams(NamedTuple):
-    """A shard's tokens, its distinct n-grams, and `places[n - 1]`: the n-gram that each token ends.
-
-    The first key stands for any token, so that its total is the size of the training set.
-    """
+    """A shard's tokens, and the n-grams that they end: first all unigrams, then bigrams and so on."""
 
     tokens: Ragged
     is_training: np.ndarray
-    keys: np.ndarray
-    places: np.ndarray
+    grams: Grouped
 
     @classmethod
     def of(cls, docs: pa.Table, order: int) -> _Ngrams:
         words = word_hashes(docs["text"])
-        tokens = Ragged.of_sizes(np.insert(words.values, words.offsets[1:], _END_OF_TEXT), words.sizes + 1)
-        grams = np.tile(tokens.values, (order, 1))
+        ended = np.insert(words.values, words.offsets[1:], _END_OF_TEXT)
+        tokens = Ragged.of_sizes(ended, words.sizes + 1)
+        grams = np.tile(ended, (order, 1))
         for shorter in range(order - 1):
             contexts = np.roll(grams[shorter], 1)
             contexts[tokens.offsets[:-1]] = _END_OF_TEXT + shorter
-            grams[shorter + 1] = chain(contexts, tokens.values)
-        keys, places = np.unique(grams, return_inverse=True)
+            grams[shorter + 1] = chain(contexts, ended)
+        grams[1:] &= 2**64 - 2 ** (64 - _NGRAM_BITS)
         is_training = np.repeat(docs["is_training"].to_numpy(), tokens.sizes)
-        return cls(tokens, is_training, np.insert(keys, 0, _ANY_TOKEN), (places + 1).astype(np.int32))
+        return cls(tokens, is_training, Grouped.of(grams.ravel()))
 
 
 @dataclass(frozen=True)
 class _ShardWork:
+    """The visits to a shard. Its first key stands for any token, and so counts the training set."""
+
     order: int
     totals: Totals
 
     def count(self, shard: int, docs: pa.Table) -> pa.Table:
-        _, is_training, keys, places = _Ngrams.of(docs, self.order)
-        counts = np.bincount(places[:, is_training].ravel(), minlength=len(keys))
-        counts[0] = is_training.sum()
-        return self.totals.ask(shard, keys, counts)
+        _, is_training, grams = _Ngrams.of(docs, self.order)
+        counts = np.insert(grams.sums(np.tile(is_training, self.order)), 0, is_training.sum())
+        return self.totals.ask(shard, np.insert(grams.keys, 0, _ANY_TOKEN), counts)
+
+    def _counts(self, grams: Grouped, replies: pa.Table) -> tuple[int, np.ndarray]:
+        """The size of the training set, and per order the count of the n-gram that each token ends."""
+        totals = self.totals.read(replies)
+        return totals[0], grams.spread(totals[1:]).reshape(self.order, -1)
 
     def hold_out(self, _: int, docs: pa.Table, replies: pa.Table) -> pa.Table:
         """How many training tokens fall in each cell when their own document is deleted."""
-        tokens, is_training, _, places = _Ngrams.of(docs, self.order)
-        totals, owners = self.totals.read(replies), tokens.owners()
-        counts = totals[places]
+        tokens, is_training, grams = _Ngrams.of(docs, self.order)
+        train_tokens, counts = self._counts(grams, replies)
         # Over all shards, the occurrences of each word add up to one.
         vocabulary_share = (1 / counts[0, is_training]).sum()
-        for others, grams in zip(counts, places):
-            in_document = grams.astype(np.int64) * len(docs) + owners
-            _, which, own = np.unique(in_document, return_inverse=True, return_counts=True)
-            others -= own[which]
+        owners = tokens.owners()
+        counts -= _counts_within(grams, np.tile(owners, self.order)).reshape(counts.shape)
 
-        cells, estimates = _estimates(tokens, counts, totals[0] - tokens.sizes[owners])
+        cells, estimates = _estimates(tokens, counts, train_tokens - tokens.sizes[owners])
         for estimate in estimates:
             half_bits = np.rint(-2 * np.log2(np.maximum(estimate, 2.0 ** (-_IMPOSSIBLE / 2))))
             cells = cells << 8 | half_bits.astype(np.int64)
@@ -135,9 +139,9 @@ class _ShardWork:
         )
 
     def score(self, _: int, docs: pa.Table, replies: pa.Table, fit: dict) -> pa.Table:
-        tokens, _, _, places = _Ngrams.of(docs, self.order)
-        totals = self.totals.read(replies)
-        counts, train_tokens, outcomes = totals[places], totals[0], fit["vocabulary"] + 1
+        tokens, _, grams = _Ngrams.of(docs, self.order)
+        train_tokens, counts = self._counts(grams, replies)
+        outcomes = fit["vocabulary"] + 1
         buckets, estimates = _estimates(tokens, counts, train_tokens)
         uniform, *weights = np.array(fit["weights"]).T
         mixed = uniform[buckets] / outcomes
@@ -156,6 +160,17 @@ class _ShardWork:
         )
 
 
+def _counts_within(grams: Grouped, documents: np.ndarray) -> np.ndarray:
+    """How often the n-gram at each place occurs in the document of that place."""
+    places, bounds = grams.members
+    is_first = run_starts(documents[places])
+    is_first[bounds[:-1]] = True
+    runs = np.diff(np.flatnonzero(np.append(is_first, True)).astype(np.int32))
+    counts = np.empty(len(places), np.int32)
+    counts[places] = np.repeat(runs, runs)
+    return counts
+
+
 def _estimates(
     tokens: Ragged, counts: np.ndarray, train_tokens: np.ndarray | int
 ) -> tuple[np.ndarray, list[np.ndarray]]:

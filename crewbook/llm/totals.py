@@ -20,7 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewbook.llm.arrays import Ragged, run_starts
+from crewbook.llm.arrays import Ragged, offsets_of, run_starts
+from crewbook.llm.hashing import Grouped
 
 QUESTION_SCHEMA = "sender long, prefix long, gaps binary, amounts binary"
 _REPLY_SCHEMA = "sender long, prefix long, totals binary"
@@ -79,8 +80,8 @@ class Totals:
         grouped = by_relay.groupBy("relay", "prefix")
 
         def reply(parcels: pa.Table) -> pa.Table:
-            _, sums, places = _merge(parcels)
-            return _reply_table(parcels, sums, places)
+            merged = _Merged(parcels)
+            return merged.replies(merged.sums())
 
         if self.senders <= self.fan:
             return grouped.applyInArrow(reply, _REPLY_SCHEMA)
@@ -89,12 +90,11 @@ class Totals:
         above = replace(self, senders=relays, routed_bits=self.routed_bits + self._bits)
 
         def pass_up(key: tuple, parcels: pa.Table) -> pa.Table:
-            keys, sums, _ = _merge(parcels)
-            return above.ask(key[0].as_py(), keys, sums)
+            merged = _Merged(parcels)
+            return above.ask(key[0].as_py(), merged.keys, merged.sums())
 
         def pass_down(parcels: pa.Table, replies: pa.Table) -> pa.Table:
-            _, _, places = _merge(parcels)
-            return _reply_table(parcels, above.read(replies), places)
+            return _Merged(parcels).replies(above.read(replies))
 
         from_above = above._replies(grouped.applyInArrow(pass_up, QUESTION_SCHEMA))
         addressed = from_above.withColumn("asked_by", F.shiftright("prefix", above._bits))
@@ -103,25 +103,37 @@ class Totals:
         )
 
 
-def _merge(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, Ragged]:
-    """The distinct keys, their sums, and for each parcel the places of its keys among them."""
-    asked = [np.cumsum(gaps) for gaps in _unpack(parcels["gaps"])]
-    keys, places = np.unique(np.concatenate(asked), return_inverse=True)
-    sums = np.zeros(len(keys), np.uint64)
-    np.add.at(sums, places, np.concatenate(_unpack(parcels["amounts"])))
-    return keys, sums, Ragged.of_sizes(places, [len(parcel) for parcel in asked])
+class _Merged:
+    """The parcels that several senders made for one range of keys."""
 
+    def __init__(self, parcels: pa.Table):
+        asked = [np.cumsum(gaps, out=gaps) for gaps in _unpack(parcels["gaps"])]
+        self._parcels = parcels
+        self._bounds = offsets_of([len(keys) for keys in asked])
+        self._grouped = Grouped.of(np.concatenate(asked))
+        self.keys = self._grouped.keys
 
-def _reply_table(parcels: pa.Table, totals: np.ndarray, places: Ragged) -> pa.Table:
-    packed = _pack(places._replace(values=totals[places.values]))
-    return pa.table({"sender": parcels["sender"], "prefix": parcels["prefix"], "totals": packed})
+    def sums(self) -> np.ndarray:
+        return self._grouped.sums(np.concatenate(_unpack(self._parcels["amounts"])))
+
+    def replies(self, totals: np.ndarray) -> pa.Table:
+        packed = _pack(Ragged(self._grouped.spread(totals), self._bounds))
+        return self._parcels.select(["sender", "prefix"]).append_column("totals", packed)
 
 
 def _pack(numbers: Ragged) -> pa.Array:
-    """Compress each row byte plane by byte plane, which makes the high zero bytes vanish."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    planes = (row.astype("<u8").view(np.uint8).reshape(-1, 8).T for row in numbers.rows())
-    return pa.array((compress(row.tobytes()) for row in planes), pa.binary())
+    """Compress each row with a code of its own for each byte plane, so high zero bytes vanish."""
+    compressor = zstandard.ZstdCompressor(level=1)
+
+    def packed(row: np.ndarray) -> bytes:
+        stream = compressor.compressobj(size=8 * len(row))
+        blocks = [
+            stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            for plane in row.astype("<u8").view(np.uint8).reshape(-1, 8).T
+        ]
+        return b"".join(blocks) + stream.flush()
+
+    return pa.array(map(packed, numbers.rows()), pa.binary())
 
 
 def _unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
