@@ -26,16 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from crewbook.llm.arrays import Ragged, ranges, run_starts, sliding_min, whole
-from crewbook.llm.hashing import chain, substring_hashes
+from crewbook.llm.hashing import Grouped, chain, substring_hashes
 from crewbook.llm.shards import SHARD_BYTES, Shards
 from crewbook.llm.suffix_array import maximal_repeats, padded_rows
 from crewbook.llm.totals import QUESTION_SCHEMA, Totals, shortened
 
 _PIECES_SCHEMA = "bucket long, shard long, piece int, first_doc_id long, copies int, text binary"
-_FOUND_SCHEMA = (
-    "shard long, piece int, offset int, length int, first_doc_id long, repeat_id long, "
-    "n_occurrences long"
-)
+_FOUND_SCHEMA = "shard long, piece int, offset int, length int, repeat_id long, n_occurrences long"
+_CUTS_SCHEMA = "shard long, piece int, offset int, length int, spares_first boolean"
 _GROUPS_SCHEMA = "repeat_id long, length int, n_occurrences long, doc_id long, start long"
 _CLEANED_SCHEMA = "doc_id long, kept binary, removed array<struct<start: long, end: long>>"
 _BUCKETS_PER_SHARD = 8
@@ -65,13 +63,12 @@ class Repeats:
         self._work = work = _ShardWork(least_bytes, hot_pieces, totals, shards.capacity)
         self._counts = totals.answer(shards.visit(work.count_anchors, QUESTION_SCHEMA))
         pieces = shards.visit(work.send_pieces, _PIECES_SCHEMA, self._counts)
-        self._found = pieces.groupBy("bucket").applyInArrow(
-            lambda bucket: _scan_bucket(bucket, least_bytes), _FOUND_SCHEMA
-        )
+        self._buckets = pieces.groupBy("bucket")
 
     def groups(self) -> DataFrame:
         """One row per occurrence: `repeat_id`, `length`, `n_occurrences`, `doc_id`, `start`."""
-        found = self._found.drop("first_doc_id")
+        least = self._work.least
+        found = self._buckets.applyInArrow(lambda sent: _Bucket(sent, least).found(), _FOUND_SCHEMA)
         return self._shards.visit(self._work.list_groups, _GROUPS_SCHEMA, self._counts, found)
 
     def remove(self) -> DataFrame:
@@ -80,8 +77,9 @@ class Repeats:
         Per row: `doc_id`, the `kept` bytes, and the `removed` runs (`start`, `end` exclusive). A run
         may end inside a character, so the kept bytes need not be valid UTF-8.
         """
-        found = self._found.drop("repeat_id", "n_occurrences")
-        return self._shards.visit(self._work.cut_repeats, _CLEANED_SCHEMA, self._counts, found)
+        least = self._work.least
+        cuts = self._buckets.applyInArrow(lambda sent: _Bucket(sent, least).cuts(), _CUTS_SCHEMA)
+        return self._shards.visit(self._work.cut_repeats, _CLEANED_SCHEMA, self._counts, cuts)
 
 
 class _Pieces(NamedTuple):
@@ -116,11 +114,11 @@ class _ShardWork:
         """Count each anchor's different pieces here, and at least two if it occurs twice."""
         texts = Ragged.of_bytes(docs["text"])
         pieces = self._cut(texts)
-        anchors, which, occurrences = np.unique(pieces.anchors, return_inverse=True, return_counts=True)
-        recurring = np.flatnonzero(occurrences[which] > 1)
-        _, different = np.unique(self._contents(texts, pieces.take(recurring)), return_index=True)
-        variants = np.bincount(which[recurring[different]], minlength=len(anchors))
-        return self.totals.ask(shard, anchors, np.maximum(variants, np.minimum(occurrences, 2)))
+        anchors, members = Grouped.of(pieces.anchors)
+        recurring = members.where(np.repeat(members.sizes > 1, members.sizes))
+        _, alike = Grouped.of(self._contents(texts, pieces.take(recurring.values)))
+        variants = np.bincount(recurring.owners()[_firsts(alike)], minlength=len(anchors))
+        return self.totals.ask(shard, anchors, np.maximum(variants, np.minimum(members.sizes, 2)))
 
     def send_pieces(self, shard: int, docs: pa.Table, counts: pa.Table) -> pa.Table:
         texts = Ragged.of_bytes(docs["text"])
@@ -142,17 +140,18 @@ class _ShardWork:
 
     def list_groups(self, _: int, docs: pa.Table, counts: pa.Table, found: pa.Table) -> pa.Table:
         texts = Ragged.of_bytes(docs["text"])
-        repeats, starts = self._occurrences(texts, counts, found)
-        rows = _row_at(texts, starts)
-        groups = found.select(["repeat_id", "length", "n_occurrences"]).take(repeats)
+        places = self._occurrences(texts, counts, found)
+        rows = _row_at(texts, places.values)
+        groups = found.select(["repeat_id", "length", "n_occurrences"]).take(places.owners())
         placed = groups.append_column("doc_id", docs["doc_id"].take(rows))
-        return placed.append_column("start", pa.array(starts - texts.offsets[rows]))
+        return placed.append_column("start", pa.array(places.values - texts.offsets[rows]))
 
-    def cut_repeats(self, _: int, docs: pa.Table, counts: pa.Table, found: pa.Table) -> pa.Table:
+    def cut_repeats(self, _: int, docs: pa.Table, counts: pa.Table, cuts: pa.Table) -> pa.Table:
         texts = Ragged.of_bytes(docs["text"])
-        repeats, starts = self._occurrences(texts, counts, found)
-        is_later = _ids(docs)[_row_at(texts, starts)] > found["first_doc_id"].to_numpy()[repeats]
-        starts, lengths = starts[is_later], found["length"].to_numpy()[repeats[is_later]]
+        places = self._occurrences(texts, counts, cuts)
+        cut, ids = places.owners(), _ids(docs)[_row_at(texts, places.values)]
+        applies = (ids > ids[places.offsets[cut]]) | ~cuts["spares_first"].to_numpy()[cut]
+        starts, lengths = places.values[applies], cuts["length"].to_numpy()[cut[applies]]
         depth = np.zeros(len(texts.values) + 1, np.int32)
         np.add.at(depth, starts, np.int32(1))
         np.add.at(depth, starts + lengths, np.int32(-1))
@@ -189,49 +188,82 @@ class _ShardWork:
     def _shared(self, texts: Ragged, counts: pa.Table) -> tuple[_Pieces, Ragged]:
         """The first of each set of equal pieces whose anchor recurs, and the starts of them all."""
         pieces = self._cut(texts)
-        anchors, which = np.unique(pieces.anchors, return_inverse=True)
-        totals = self.totals.read(counts)
-        hot = anchors[totals > self.hot_pieces]
-        pieces = pieces.take(totals[which] > 1)
-        pieces = pieces.split(np.where(np.isin(pieces.anchors, hot), 1, pieces.windows))
+        totals = Grouped.of(pieces.anchors).spread(self.totals.read(counts))
+        pieces, is_hot = pieces.take(totals > 1), totals[totals > 1] > self.hot_pieces
+        parts = np.where(is_hot, pieces.windows, 1)
+        pieces, is_hot = pieces.split(pieces.windows // parts), np.repeat(is_hot, parts)
         contents = self._contents(texts, pieces)
-        pieces = pieces._replace(anchors=np.where(np.isin(pieces.anchors, hot), contents, pieces.anchors))
-        order = np.argsort(contents, kind="stable")
-        firsts = np.flatnonzero(run_starts(contents[order]))
-        return pieces.take(order[firsts]), Ragged(pieces.starts[order], np.append(firsts, len(order)))
-
-    def _occurrences(self, texts: Ragged, counts: pa.Table, found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """For every occurrence in this shard, its row of `found` and its start."""
-        places = self._shared(texts, counts)[1].take(found["piece"].to_numpy())
-        repeats = places.owners()
-        return repeats, places.values + found["offset"].to_numpy()[repeats]
-
-
-def _scan_bucket(sent: pa.Table, least: int) -> pa.Table:
-    """For each maximal repeat of a bucket, one row per place in each piece that was sent."""
-    coded = whole(sent["text"]).dictionary_encode()
-    pieces, codes = Ragged.of_bytes(coded.dictionary), coded.indices.to_numpy()
-    senders = Ragged.of_sizes(np.argsort(codes), np.bincount(codes))
-    copies = senders.sums(sent["copies"].to_numpy()[senders.values])
-    first_ids = _minima(senders, sent["first_doc_id"].to_numpy()[senders.values])
-
-    lengths, places = maximal_repeats(pieces, copies, least)
-    holders = _row_at(pieces, places.values)
-    ids = _content_hashes(pieces.values, places.values[places.offsets[:-1]], lengths - least + 1, least)
-    receivers = senders.take(holders)
-    place = receivers.owners()
-    repeat = places.owners()[place]
-    return pa.table(
-        {
-            "shard": sent["shard"].take(receivers.values),
-            "piece": sent["piece"].take(receivers.values),
-            "offset": (places.values - pieces.offsets[holders]).astype(np.int32)[place],
-            "length": lengths.astype(np.int32)[repeat],
-            "first_doc_id": _minima(places, first_ids[holders])[repeat],
-            "repeat_id": ids.view(np.int64)[repeat],
-            "n_occurrences": places.sums(copies[holders])[repeat],
+        pieces = pieces._replace(anchors=np.where(is_hot, contents, pieces.anchors))
+        _, alike = Grouped.of(contents)
+        return pieces.take(_firsts(alike)), alike._replace(values=pieces.starts[alike.values])
+
+    def _occurrences(self, texts: Ragged, counts: pa.Table, stretches: pa.Table) -> Ragged:
+        """For each stretch (`piece`, `offset`), its ascending starts in this shard."""
+        places = self._shared(texts, counts)[1].take(stretches["piece"].to_numpy())
+        offsets = np.repeat(stretches["offset"].to_numpy(), places.sizes)
+        return places._replace(values=places.values + offsets)
+
+
+class _Bucket:
+    """The maximal repeats among the pieces that shards sent, and their places in distinct pieces."""
+
+    def __init__(self, sent: pa.Table, least: int):
+        coded = whole(sent["text"]).dictionary_encode()
+        codes = coded.indices.to_numpy()
+        self._sent, self._least = sent, least
+        self._pieces = Ragged.of_bytes(coded.dictionary)
+        self._senders = Ragged.of_sizes(np.argsort(codes), np.bincount(codes))
+        self._copies = self._senders.sums(sent["copies"].to_numpy()[self._senders.values])
+        self._lengths, self._places = maximal_repeats(self._pieces, self._copies, least)
+        self._repeats = self._places.owners()
+        self._holders = _row_at(self._pieces, self._places.values)
+
+    def found(self) -> pa.Table:
+        """Every place of every repeat, for each shard that sent its piece."""
+        windows = self._lengths - self._least + 1
+        ids = _content_hashes(self._pieces.values, _firsts(self._places), windows, self._least)
+        occurrences = self._places.sums(self._copies[self._holders])
+        receivers = self._senders.take(self._holders)
+        places = receivers.owners()
+        repeats = self._repeats[places]
+        groups = {"repeat_id": ids.view(np.int64)[repeats], "n_occurrences": occurrences[repeats]}
+        return pa.table({**self._addressed(receivers.values, places), **groups})
+
+    def cuts(self) -> pa.Table:
+        """The places that some document loses, without those that a longer cut makes needless.
+
+        A cut that `spares_first` doesn't apply to the first document of the shard that has the piece.
+        """
+        sent_ids = self._sent["first_doc_id"].to_numpy()
+        piece_ids = _minima(self._senders, sent_ids[self._senders.values])[self._holders]
+        earliest = _minima(self._places, piece_ids)[self._repeats]
+        starts, lengths = self._places.values, self._lengths[self._repeats]
+        is_whole = lengths == self._pieces.sizes[self._holders]
+
+        # Later holders lose the whole piece, so only its first holder needs to hear of parts.
+        lost = np.flatnonzero(earliest < piece_ids)
+        lost = lost[np.lexsort([-lengths[lost], starts[lost]])]
+        outermost = lost[run_starts(np.maximum.accumulate(starts[lost] + lengths[lost]))]
+        chosen = np.union1d(outermost, np.flatnonzero(is_whole))
+        receivers = self._senders.take(self._holders[chosen])
+        rows, places = receivers.values, chosen[receivers.owners()]
+        spares_first = sent_ids[rows] == earliest[places]
+        matters = np.where(
+            is_whole[places],
+            ~spares_first | (self._sent["copies"].to_numpy()[rows] > 1),
+            sent_ids[rows] == piece_ids[places],
+        )
+        addressed = self._addressed(rows[matters], places[matters])
+        return pa.table({**addressed, "spares_first": spares_first[matters]})
+
+    def _addressed(self, rows: np.ndarray, places: np.ndarray) -> dict[str, np.ndarray]:
+        offsets = self._places.values[places] - self._pieces.offsets[self._holders[places]]
+        return {
+            "shard": self._sent["shard"].to_numpy()[rows],
+            "piece": self._sent["piece"].to_numpy()[rows],
+            "offset": offsets.astype(np.int32),
+            "length": self._lengths[self._repeats[places]].astype(np.int32),
         }
-    )
 
 
 def _content_hashes(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, least: int) -> np.ndarray:
@@ -252,6 +284,10 @@ def _runs(texts: Ragged, is_marked: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(starts, texts.offsets).astype(np.int32), spans)
 
 
+def _firsts(groups: Ragged) -> np.ndarray:
+    return groups.values[groups.offsets[:-1]]
+
+
 def _minima(groups: Ragged, amounts: np.ndarray) -> np.ndarray:
     return np.minimum.reduceat(amounts, groups.offsets[:-1])
 
