@@ -1,8 +1,9 @@
 """Preparing a text corpus for language-model training. Nothing else in crewbook depends on this.
 
-Operators read the columns `doc_id` (a whole number) and `text`, and take no notice of other columns
-unless they say so. A null text is an empty text. A word is a run of characters other than space,
-tab, line feed, vertical tab, form feed and carriage return.
+Operators read the columns `doc_id` (a whole number) and `text`, and take no notice of other
+columns, whatever their names, unless they say so. A null text is an empty text. A text of any
+length is processed whole, by one task. A word is a run of characters other than space, tab, line
+feed, vertical tab, form feed and carriage return.
 """
 
 import sys

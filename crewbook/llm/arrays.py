@@ -21,6 +21,11 @@ class Ragged(NamedTuple):
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def empty(cls, dtype: type) -> Ragged:
+        """No rows."""
+        return cls(np.zeros(0, dtype), np.zeros(1, np.int64))
+
     @classmethod
     def of_sizes(cls, values: np.ndarray, sizes: np.ndarray) -> Ragged:
         """Rows that take `sizes` values each."""
@@ -76,7 +81,7 @@ class Ragged(NamedTuple):
 
     def take(self, rows: np.ndarray) -> Ragged:
         """The given rows, in the given order."""
-        sizes = self.sizes[rows]
+        sizes = self.offsets[rows + 1] - self.offsets[rows]
         return self.of_sizes(self.values[ranges(self.offsets[rows], sizes)], sizes)
 
     def distinct(self) -> Ragged:

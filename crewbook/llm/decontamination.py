@@ -49,13 +49,16 @@ class Search:
         return math.ceil(math.log(self.miss_rate) / math.log(1 - jaccard))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """Per row of `docs`: `doc_id`, and its `matches` (`item_id`, `containment`) in ascending order.
 
     `benchmark` has `item_id` and `text`. A to Z count as lower case. A text of fewer words than a
     shingle is one shingle, so such an item matches only a document of just its words. Null and
     empty texts match nothing, on either side. Repeated documents each get their row, and a repeated
-    item is listed once. Either table may be empty.
+    item is listed once. Either table may be empty. Texts of any length are searched whole, a
+    containment right at the threshold counts, and other columns are ignored.
     """
     marked = _with_matches(docs.select("doc_id", "text"), benchmark, search)
     return marked.select("doc.doc_id", "matches")
@@ -104,7 +107,7 @@ def _short(hashes: np.ndarray) -> np.ndarray:
 
 
 class _Index:
-    """One block of items: their shingle sets, and a `_Partition` per power of two of their length."""
+    """One block of items: their shingle sets, and a `_Partition` per power of two in length."""
 
     def __init__(self, items: pa.Table, search: Search):
         self._search = search
@@ -123,7 +126,9 @@ class _Index:
         owners = np.concatenate([varied, repetitive[loose.owners()]])
         spans = np.concatenate([spans[varied], ones])
         self._partitions = [
-            _Partition(span, owners[spans == span], entries.take(np.flatnonzero(spans == span)), search)
+            _Partition(
+                span, owners[spans == span], entries.take(np.flatnonzero(spans == span)), search
+            )
             for span in np.unique(spans)
         ]
 
@@ -154,7 +159,10 @@ class _Partition:
         self._multipliers = _short(chain(np.arange(1, count + 1, dtype=np.uint64), 0)) | 1
         values = _short(sets.values)
         minima = np.concatenate(
-            [np.minimum.reduceat(values * factor, sets.offsets[:-1]) for factor in self._multipliers]
+            [
+                np.minimum.reduceat(values * factor, sets.offsets[:-1])
+                for factor in self._multipliers
+            ]
         )
         order = np.argsort(minima)
         self._minima, self._items = minima[order], np.tile(items, count)[order].astype(np.int32)
@@ -182,7 +190,7 @@ class _Partition:
             yield doc, np.unique(self._items[ranges(starts, ends - starts)])
 
     def _blocks(self, shingles: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """Half-windows as columns, and their documents. A last shingle repeats to fill its block."""
+        """Half-windows as columns, and their documents. A last shingle repeats as filling."""
         counts = -(-shingles.sizes // self._span)
         docs = np.repeat(np.arange(len(counts)), counts)
         starts = shingles.offsets[docs] + ranges(0, counts) * self._span

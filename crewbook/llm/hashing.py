@@ -26,7 +26,7 @@ def chain(hashes: np.ndarray, following: np.ndarray | int) -> np.ndarray:
 
 
 class Grouped(NamedTuple):
-    """Equal hashes brought together: the sorted distinct `keys`, and the ascending places of each."""
+    """Equal hashes together: the sorted distinct `keys`, and the ascending places of each."""
 
     keys: np.ndarray
     members: Ragged
@@ -75,7 +75,7 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
 
 def word_hashes(texts: ArrowColumn) -> Ragged:
     """The words of each text, with A to Z in lower case."""
-    parts = [Ragged.of_sizes(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    parts = [Ragged.empty(np.uint64)]
     for rows in text_slices(texts):
         data, offsets = Ragged.of_bytes(pc.ascii_lower(texts[rows]))
         spaced = np.insert(data, offsets, ord(" "))
@@ -108,7 +108,7 @@ def _eight_bytes(data: np.ndarray) -> np.ndarray:
 
 
 def shingle_hashes(words: Ragged, width: int) -> Ragged:
-    """Each `width` consecutive words, in text order. Fewer words make one shingle, none make none."""
+    """Each `width` consecutive words, in order. Fewer words make one shingle, none make none."""
     counts = np.where(words.sizes > 0, np.maximum(words.sizes - width + 1, 1), 0)
     starts = ranges(words.offsets[:-1], counts)
     lengths = np.repeat(np.minimum(words.sizes, width).astype(np.int16), counts)

@@ -6,11 +6,13 @@
 3. Each prefix shingle names the first node that holds it as its hub. The nodes of one hub are a
    forest of signature trees, and any two similar nodes are in some forest together.
 4. A forest is cut by size into trees of bounded weight. Spark pairs the trees whose size ranges are
-   close enough, and a task traverses each pair, pruning by bitmaps and sizes down to exact overlaps.
+   close enough, and a task traverses each pair, pruning by bitmaps and sizes down to exact
+   overlaps.
 5. A task returns counts and a spanning star for its links, never the links themselves.
 
-Counting the links in a group of n different near copies takes n²/2 bitmap comparisons, spread evenly
-over tasks. Finding just the groups doesn't: nodes already known to be connected aren't compared.
+Counting the links in a group of n different near copies takes n²/2 bitmap comparisons, spread
+evenly over tasks. Finding just the groups doesn't: nodes already known to be connected aren't
+compared.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewbook.llm.arrays import ArrowColumn, Ragged, small_batches, text_slices
-from crewbook.llm.hashing import shingle_hashes, word_hashes
+from crewbook.llm.hashing import Grouped, shingle_hashes, word_hashes
 from crewbook.llm.shards import SHARD_BYTES, Shards, texts_of
 from crewbook.llm.signature_tree import Nodes, bitmaps_of, common_bits, similar_pairs
 from crewbook.llm.totals import QUESTION_SCHEMA, Totals, shortened
@@ -67,9 +69,11 @@ class Similarity:
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id`, and `n_links` to other rows.
 
-    The component is the smallest `doc_id` that links lead to. A to Z count as lower case, and a text
-    of fewer words than a shingle is one shingle. A null, empty or blank text links with nothing.
-    Repeated rows link with each other like any copies. An empty table gives an empty result.
+    The component is the smallest `doc_id` that links lead to. A to Z count as lower case, and a
+    text of fewer words than a shingle is one shingle. A null, empty or blank text links with
+    nothing. Repeated rows link with each other like any copies. A similarity right at the threshold
+    links. Texts of any length are compared whole, and other columns are ignored. An empty table
+    gives no rows.
     """
     join = _Join(docs, similarity)
     stars = join.all_links()
@@ -107,7 +111,7 @@ def _identity(text_hash: Column) -> Column:
 
 
 class _Join:
-    """The stored steps of a join: `rows`, their nodes, the nodes' sets, and the forests' members."""
+    """The stored steps of a join: `rows`, their nodes, these nodes' sets, and the forests."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity):
         self._similarity = similarity
@@ -132,12 +136,17 @@ class _Join:
 
     def _forest_members(self) -> DataFrame:
         """One row per `hub` of each `node`, with the node's `earlier` hubs."""
-        holders = self._sets.selectExpr("node", "size", "explode(slice(shared, 1, prefix)) AS shingle")
-        hubs = holders.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-        pairs = join_lookup(holders, hubs.where("hub < last"), "shingle").select("node", "size", "hub")
-        listed = pairs.distinct().groupBy("node", "size").agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
-        return listed.select("*", F.posexplode("hubs").alias("place", "hub")).selectExpr(
-            "node", "size", "hub", "slice(hubs, 1, place) AS earlier"
+        prefix = F.explode(F.slice("shared", 1, F.col("prefix"))).alias("shingle")
+        holders = self._sets.select("node", "size", prefix)
+        ends = F.min("node").alias("hub"), F.max("node").alias("last")
+        hubs = holders.groupBy("shingle").agg(*ends).where("hub < last")
+        joined = join_lookup(holders, hubs, "shingle").select("node", "size", "hub").distinct()
+        return (
+            _with_peers(save_step(joined), self._similarity.percent)
+            .groupBy("node", "size")
+            .agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
+            .select("*", F.posexplode("hubs").alias("place", "hub"))
+            .selectExpr("node", "size", "hub", "slice(hubs, 1, place) AS earlier")
         )
 
     def all_links(self) -> DataFrame:
@@ -174,7 +183,9 @@ class _Join:
         leaves = save_step(filled.withColumn("tree", tree))
 
         roots = leaves.groupBy("hub", "tree").agg(
-            F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("is_open").alias("is_open")
+            F.min("size").alias("smallest"),
+            F.max("size").alias("largest"),
+            F.max("is_open").alias("is_open"),
         )
         # Open members sort last, so the later tree of a pair is open if either is.
         tree_pairs = (
@@ -183,7 +194,9 @@ class _Join:
             .where(f"x.tree <= y.tree AND 100 * x.largest >= {percent} * y.smallest")
             .selectExpr("hub", "x.tree AS ours", "y.tree AS theirs")
         )
-        meetings = tree_pairs.withColumn("tree", F.explode(F.array_distinct(F.array("ours", "theirs"))))
+        meetings = tree_pairs.withColumn(
+            "tree", F.explode(F.array_distinct(F.array("ours", "theirs")))
+        )
         invited = leaves.select("hub", "tree", "node", "earlier").join(meetings, ["hub", "tree"])
         tasks = invited.join(self._sets.drop("prefix"), "node").groupBy("hub", "ours", "theirs")
         return save_step(tasks.applyInArrow(lambda rows: _traverse(rows, percent), _STARS_SCHEMA))
@@ -191,11 +204,24 @@ class _Join:
     def grouped_nodes(self, stars: DataFrame) -> DataFrame:
         """Each node with the `keeper` of its component: the `first` row of all its nodes."""
         linked = connected_components(stars).select("node", "component")
-        keepers = linked.join(self._nodes, "node").groupBy("component").agg(F.min("first").alias("keeper"))
+        keepers = linked.join(self._nodes, "node").groupBy("component").agg(
+            F.min("first").alias("keeper")
+        )
         nodes = left_enrich(self._nodes, join_lookup(linked, keepers, "component"), "node")
         return nodes.withColumn("keeper", F.coalesce("keeper", "first"))
 
 
+def _with_peers(members: DataFrame, percent: int) -> DataFrame:
+    """The members with another of about their size in the forest.
+
+    A long text that quotes many short ones would otherwise be sent to the forest of each.
+    """
+    banded = members.withColumn("band", F.floor(F.log(101 / percent, "size")))
+    nearby = banded.withColumn("band", F.expr("explode(sequence(band - 1, band + 1))"))
+    crowded = nearby.groupBy("hub", "band").count().where("count > 1")
+    return join_lookup(banded, crowded, ["hub", "band"], "left_semi")
+
+
 def _outside_main_circle(members: DataFrame) -> DataFrame:
     """Members of one `circle` need no comparing. Close the largest circle of each forest."""
     circles = members.where(F.isnotnull("circle")).groupBy("hub", "circle").count()
@@ -206,25 +232,29 @@ def _outside_main_circle(members: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _ShardWork:
+    """What tasks do with texts. A count that is too high only changes the order of shingles."""
+
     similarity: Similarity
     totals: Totals
     most_shingles: int
 
     def digest(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows with the digest and size of their set in place of their text."""
         for batch in small_batches(batches):
             sets = self.similarity.sets(batch["text"])
             named = batch.drop_columns("text").append_column("digest", _digests(sets))
             yield named.append_column("n_shingles", pa.array(sets.sizes))
 
     def count_shingles(self, shard: int, docs: pa.Table, nodes: pa.Table) -> pa.Table:
+        """Count the shingles of the `nodes` that are at home in this shard."""
         keys = shortened(self._sets_of(docs, nodes).values, self.most_shingles)
         return self.totals.ask(shard, *np.unique(keys, return_counts=True))
 
     def linkable_sets(self, _: int, docs: pa.Table, nodes: pa.Table, counts: pa.Table) -> pa.Table:
         """The `shared` shingles of each set, rarest first, and how many are in its `prefix`."""
         sets = self._sets_of(docs, nodes)
-        _, keys = np.unique(shortened(sets.values, self.most_shingles), return_inverse=True)
-        holders = self.totals.read(counts)[keys]
+        keys = Grouped.of(shortened(sets.values, self.most_shingles))
+        holders = keys.spread(self.totals.read(counts))
         needed = -(-self.similarity.percent * sets.sizes // 100)
         prefix = sets.sums(holders > 1) - needed + 1
         linkable = np.flatnonzero(prefix > 0)
@@ -253,9 +283,15 @@ def _digests(sets: Ragged) -> pa.Array:
 
 
 def _traverse(leaves: pa.Table, percent: int) -> pa.Table:
-    """Join two trees, or one with itself: per linked node `a`, a centre `b` and the rows it `links`."""
+    """Join two trees, or one with itself.
+
+    Per linked node `a`: the smallest node `b` that it is connected to, and the rows it `links`
+    with.
+    """
     leaves = leaves.sort_by([("tree", "ascending"), ("size", "ascending")])
-    nodes, trees, sizes, copies = (leaves[name].to_numpy() for name in ("node", "tree", "size", "copies"))
+    nodes, trees, sizes, copies = (
+        leaves[name].to_numpy() for name in ("node", "tree", "size", "copies")
+    )
     bitmaps = bitmaps_of(Ragged.of_lists(leaves["shared"]))
     cut = np.searchsorted(trees, trees[-1])
     theirs = Nodes(bitmaps[cut:], sizes[cut:], sizes[cut:])

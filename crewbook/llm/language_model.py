@@ -47,12 +47,15 @@ _EM_TOLERANCE = 1e-5
 class InterpolatedModel:
     """A model of `order` 1 to 6, learnt from the rows of `docs` where `is_training` holds.
 
-    Tokens are the words, with A to Z in lower case, and then one end token, which is all that a null
-    or empty text has. Repeated rows count as often as they occur. With nothing to learn from, every
-    token is the one unknown token and every score is 0. An empty table gives no scores.
+    Tokens are the words, with A to Z in lower case, and then one end token, which is all that a
+    null or empty text has. Repeated rows count as often as they occur. With nothing to learn from,
+    every token is the one unknown token and every score is 0. An empty table gives no scores. Texts
+    of any length are counted and scored whole, and other columns matter only to `is_training`.
     """
 
-    def __init__(self, docs: DataFrame, is_training: Column, order: int = 3, shard_bytes: int = 6 << 20):
+    def __init__(
+        self, docs: DataFrame, is_training: Column, order: int = 3, shard_bytes: int = 6 << 20
+    ):
         if not 1 <= order <= 6:
             raise ValueError("the order must be from 1 to 6")
         flag = F.coalesce(is_training, F.lit(False)).alias("is_training")
@@ -65,8 +68,10 @@ class InterpolatedModel:
         self._fit = pooled.groupBy().applyInArrow(lambda cells: _fit(cells, order), _FIT_SCHEMA)
 
     def weights(self) -> DataFrame:
-        """Per bucket: the `orders` whose context was seen, the `least_count` of the longest of these
-        contexts, and the `weights` of the uniform, unigram and higher estimates."""
+        """Per bucket, the `weights` of the uniform, unigram and higher estimates.
+
+        A bucket is the number of `orders` with a seen context, and the longest one's `least_count`.
+        """
         return self._fit.select(F.posexplode("weights").alias("bucket", "weights")).selectExpr(
             f"bucket div {_FREQUENCY_CLASSES} AS orders",
             f"pow(2, bucket % {_FREQUENCY_CLASSES}) AS least_count",
@@ -74,15 +79,17 @@ class InterpolatedModel:
         )
 
     def scores(self) -> DataFrame:
-        """Per row: `doc_id`, `is_training`, `n_tokens`, `n_known` (those seen in training), the
-        corpus's `train_tokens`, and the text's log10 probability: `base_score` under add-one
-        unigrams, for comparison, and `score` under the model."""
+        """Each text's log10 probability: `score`, and `base_score` under add-one unigrams.
+
+        With them come `doc_id`, `is_training`, `n_tokens`, `n_known` (those seen in training), and
+        the corpus's `train_tokens`.
+        """
         fit = self._fit.select(F.struct("*")).scalar()
         return self._shards.visit(self._work.score, _SCORES_SCHEMA, self._counts, constant=fit)
 
 
 class _Ngrams(NamedTuple):
-    """A shard's tokens, and the n-grams that they end: first all unigrams, then bigrams and so on."""
+    """A shard's tokens, and the n-grams that they end: all unigrams, then bigrams and so on."""
 
     tokens: Ragged
     is_training: np.ndarray
@@ -116,7 +123,7 @@ class _ShardWork:
         return self.totals.ask(shard, np.insert(grams.keys, 0, _ANY_TOKEN), counts)
 
     def _counts(self, grams: Grouped, replies: pa.Table) -> tuple[int, np.ndarray]:
-        """The size of the training set, and per order the count of the n-gram that each token ends."""
+        """The training set's size, and per order the count of the n-gram that each token ends."""
         totals = self.totals.read(replies)
         return totals[0], grams.spread(totals[1:]).reshape(self.order, -1)
 
@@ -134,9 +141,8 @@ class _ShardWork:
             half_bits = np.rint(-2 * np.log2(np.maximum(estimate, 2.0 ** (-_IMPOSSIBLE / 2))))
             cells = cells << 8 | half_bits.astype(np.int64)
         cells, events = np.unique(cells[is_training], return_counts=True)
-        return pa.table(
-            {"cell": np.append(cells, _VOCABULARY_CELL), "events": np.append(events, vocabulary_share)}
-        )
+        cells, events = np.append(cells, _VOCABULARY_CELL), np.append(events, vocabulary_share)
+        return pa.table({"cell": cells, "events": events})
 
     def score(self, _: int, docs: pa.Table, replies: pa.Table, fit: dict) -> pa.Table:
         tokens, _, grams = _Ngrams.of(docs, self.order)
@@ -197,9 +203,8 @@ def _fit(pooled: pa.Table, order: int) -> pa.Table:
     cells, events = (column.to_numpy() for column in pooled.sort_by("cell").columns)
     vocabulary, cells, events = round(events[0]), cells[1:], events[1:]
     half_bits = cells[:, None] >> 8 * np.arange(order)[::-1] & 255
-    estimates = np.column_stack(
-        [np.full(len(cells), 1 / (vocabulary + 1)), np.where(half_bits < _IMPOSSIBLE, 2.0 ** (-half_bits / 2), 0)]
-    )
+    learnt = np.where(half_bits < _IMPOSSIBLE, 2.0 ** (-half_bits / 2), 0)
+    estimates = np.insert(learnt, 0, 1 / (vocabulary + 1), axis=1)
     bounds = np.searchsorted(cells >> 8 * order, np.arange((order + 1) * _FREQUENCY_CLASSES + 1))
     weights = np.zeros((len(bounds) - 1, order + 1))
     for bucket, row in enumerate(weights):

@@ -1,10 +1,10 @@
 """Mixing sources to target weights, by Sainte-Laguë apportionment of equal blocks of words.
 
 The documents of a source are laid end to end in a seeded order, once per allowed pass, and that
-line is cut into equal blocks, of which only the last may be short. A source's k-th block, counted from 0, bids weight / (2k + 1), and the
-highest bids win the seats of the mix. Consecutive seats make a shard, so every shard, and every run
-of shards from the first, has whole-number quotas that follow the weights. A seeded draw then selects
-the blocks that fill each quota.
+line is cut into equal blocks, of which only the last may be short. A source's k-th block, counted
+from 0, bids weight / (2k + 1), and the highest bids win the seats of the mix. Consecutive seats
+make a shard, so every shard, and every run of shards from the first, has whole-number quotas that
+follow the weights. A seeded draw then selects the blocks that fill each quota.
 
 A source that runs out of blocks stops bidding, which passes its excess to the others by weight. Its
 text repeats only after all of it was taken, and at most one of its documents is cut short.
@@ -55,6 +55,7 @@ class Mix:
     A null source is a source of its own, and one without a positive weight gives nothing. Nor does
     a null or empty text. Repeated rows are documents of their own. Tied bids go to the source that
     sorts first, null last. An empty table gives an empty mix. One recipe always gives the same mix.
+    A long document fills as many blocks as it needs. Other columns play no part.
     """
 
     def __init__(self, docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()):
@@ -75,9 +76,14 @@ class Mix:
         starts_here = F.col("block") * self._recipe.block_words >= F.col("begin")
         blocks = self._cut_into_blocks(self._copies()).where(starts_here)
         bids = join_lookup(blocks, self._sources.select("stream", "weight"), "stream").selectExpr(
-            "stream", "block", "-weight / (2 * block + 1) AS bid", "isnull(stream.source) AS unnamed"
+            "stream",
+            "block",
+            "-weight / (2 * block + 1) AS bid",
+            "isnull(stream.source) AS unnamed",
+        )
+        ranked = number_rows(bids, ["bid", "unnamed", "stream"], "rank").where(
+            F.col("rank") <= seats
         )
-        ranked = number_rows(bids, ["bid", "unnamed", "stream"], "rank").where(F.col("rank") <= seats)
         return ranked.select("stream", "block", (F.col("rank") - 1).alias("seat"))
 
     def _copies(self) -> DataFrame:
@@ -122,7 +128,7 @@ class Mix:
         return self._line.join(taken, "row", "left").withColumn("taken", F.zeroifnull("taken"))
 
     def report(self) -> DataFrame:
-        """Per document: its `size`, its `source_size` and `target`, and the words `taken` from it."""
+        """Per document: its `size`, its `source_size` and `target`, and the words `taken`."""
         rows = left_enrich(self._taken(), self._sources.select("stream", "target"), "stream")
         target = F.coalesce("target", F.lit(0.0)).alias("target")
         return rows.select("doc_id", "size", "source_size", target, "taken", "stream.source")
@@ -173,7 +179,9 @@ def _with_targets(sources: DataFrame, budget: float, passes: int) -> DataFrame:
     """
     room = (F.col("source_size") * passes).cast("double")
     weight = F.col("weight").cast("double")
-    ordered = SortedBlocks.of(sources.withColumn("full_at", room / weight), [], ["full_at", "stream"])
+    ordered = SortedBlocks.of(
+        sources.withColumn("full_at", room / weight), [], ["full_at", "stream"]
+    )
     summed = ordered.running_sum("rooms", room).running_sum("weights", weight, "all_weights").rows()
     open_weight = F.greatest(F.col("all_weights") - F.col("weights") + weight, weight)
     level = summed.agg(F.max((budget - F.col("rooms") + room) / open_weight)).first()[0] or 0.0

@@ -16,7 +16,8 @@ def _digits(match: Column) -> Column:
 
 
 def _has_byte_parts(match: Column) -> Column:
-    return F.forall(F.split(match, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
+    parts = F.split(match, r"\.")
+    return F.forall(parts, lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
 
 
 def _is_card_number(match: Column) -> Column:
@@ -65,7 +66,8 @@ KINDS = (
 def has_personal_data(text: Column) -> Column:
     """Whether a text that isn't null has a valid match of any kind."""
     tests = (
-        text.contains(kind.sign) & F.exists(F.regexp_extract_all(text, F.lit(kind.pattern), 0), kind.valid)
+        text.contains(kind.sign)
+        & F.exists(F.regexp_extract_all(text, F.lit(kind.pattern), 0), kind.valid)
         for kind in KINDS
     )
     return reduce(or_, tests)
@@ -74,8 +76,8 @@ def has_personal_data(text: Column) -> Column:
 def locate(texts: DataFrame, pattern: str) -> DataFrame:
     """The leftmost non-overlapping matches in each `row`'s `text`: `match`, `start` and `end`.
 
-    Positions count code points, and the end is exclusive. They are running sums over the matches and
-    the gaps before them, so the work is in proportion to the text however many matches it has.
+    Positions count code points, and the end is exclusive. They are running sums over the matches
+    and the gaps before them, so the work is in proportion to the text however many matches it has.
     """
     matches = F.regexp_extract_all("text", F.lit(pattern), 0).alias("match")
     parts = F.arrays_zip(F.split("text", pattern).alias("gap"), matches)

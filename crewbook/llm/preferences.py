@@ -12,7 +12,7 @@ _SIDES = ("chosen", "rejected")
 
 @dataclass(frozen=True)
 class Template:
-    """A turn is `opening`, its role, `after_role`, its text and `closing`. The default is ChatML."""
+    """A turn is `opening`, its role, `after_role`, its text and `closing`; ChatML by default."""
 
     opening: str = "<|im_start|>"
     after_role: str = "\n"
@@ -21,27 +21,35 @@ class Template:
     unknown_role: str = "unknown"
 
 
-def format_preferences(chosen: DataFrame, rejected: DataFrame, template: Template = Template()) -> DataFrame:
+def format_preferences(
+    chosen: DataFrame, rejected: DataFrame, template: Template = Template()
+) -> DataFrame:
     """Pair two tables of turns (`conv_id`, `turn`, `role`, `text`) into one row per `conv_id`.
 
-    The leading turns that are equal in role and text, `n_prompt_turns` of them, are rendered once as
-    `prompt`. The other turns of each side make its completion, `chosen` or `rejected`. Its mask,
+    The leading turns that are equal in role and text, `n_prompt_turns` of them, are rendered once
+    as `prompt`. The other turns of each side make its completion, `chosen` or `rejected`. Its mask,
     `chosen_mask` or `rejected_mask`, lists the spans to train on (`start`, `end` exclusive, in code
     points of the completion): the text and closing of each turn of the trained role. A pair is
     `usable` if both masks have a span.
 
-    Turns are compared by their place in the order of `turn`; a null turn number comes last, and ties
-    go by role and text. Repeated rows count once. A null text is empty, a null role is the template's
-    `unknown_role`, and rows without a `conv_id` belong to no pair. A conversation that one side lacks
-    has an empty prompt and an empty completion there. Equal conversations are all prompt.
+    Turns are compared by their place in the order of `turn`; a null turn number comes last, and
+    ties go by role and text. Repeated rows count once. A null text is empty, a null role is the
+    template's `unknown_role`, and rows without a `conv_id` belong to no pair. A conversation that
+    one side lacks has an empty prompt and an empty completion there. Equal conversations are all
+    prompt.
 
-    A task holds no more than the pair that it is rendering.
+    Turns and conversations of any length are rendered whole; a task holds no more than the pair
+    that it is rendering. Other columns are ignored, and empty tables give no pairs.
     """
     turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
-    in_order = Window.partitionBy("conv_id", "side").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy("conv_id", "side").orderBy(
+        F.asc_nulls_last("turn"), "role", "text"
+    )
     # Copies of a row are merged first, so that they cannot flood one task. All later steps share
     # one partitioning.
-    placed = turns.distinct().repartition("conv_id").withColumn("place", F.row_number().over(in_order))
+    placed = turns.distinct().repartition("conv_id").withColumn(
+        "place", F.row_number().over(in_order)
+    )
 
     both_sides = Window.partitionBy("conv_id", "place", "role", "text")
     differs_at = F.when(F.count("*").over(both_sides) < 2, F.col("place"))
@@ -63,7 +71,8 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, template: Templat
         F.concat(header, body).alias("text"),
         F.when(F.col("role") == template.trained_role, span).alias("span"),
     )
-    pairs = parted.withColumn("end", end).groupBy("conv_id").agg(F.sort_array(F.collect_list(rendered)).alias("turns"))
+    all_turns = F.sort_array(F.collect_list(rendered)).alias("turns")
+    pairs = parted.withColumn("end", end).groupBy("conv_id").agg(all_turns)
     return pairs.select(
         "conv_id",
         F.size(_part("prompt")).alias("n_prompt_turns"),

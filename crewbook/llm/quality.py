@@ -4,9 +4,9 @@ The features of a text are the n-grams of its words as written, and of the words
 of characters a word has, how it ends, and whether it repeats. Forms let the model judge junk in a
 language or vocabulary that it has never seen. One more feature stands for the text's length.
 
-The update is that of McMahan et al., "Ad click prediction: a view from the trenches" (2013). In each
-epoch, several tasks learn from their share of the sample, and their states are averaged. Scoring is
-a sparse dot product with weights of fixed size, and shuffles nothing.
+The update is that of McMahan et al., "Ad click prediction: a view from the trenches" (2013). In
+each epoch, several tasks learn from their share of the sample, and their states are averaged.
+Scoring is a sparse dot product with weights of fixed size, and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewbook.llm.arrays import ArrowColumn, Ragged, run_starts, text_slices
-from crewbook.llm.hashing import chain, split_words, string_hashes
+from crewbook.llm.hashing import Grouped, chain, split_words, string_hashes
 from crewbook.llm.shards import texts_of
 from crewbook.scratch import save_step
 
@@ -41,7 +41,7 @@ for _bit, _characters in enumerate(_CHARACTER_KINDS):
 
 @dataclass(frozen=True)
 class Training:
-    """The model has 2**`bits` weights, and is fitted on at most `sample_rows` labelled documents."""
+    """A model of 2**`bits` weights, fitted on at most `sample_rows` labelled documents."""
 
     sample_rows: int = 20_000
     bits: int = 18
@@ -67,7 +67,10 @@ class QualityModel:
         return _sigmoid(slots.sums(self.weights[slots.values] * values))
 
     def score(self, text: Column | str = "text") -> Column:
-        """`probabilities` as a column. Null and empty texts get the score of having no words."""
+        """`probabilities` as a column, from every word of a text however long.
+
+        Null and empty texts get the score of having no words, and equal texts get equal scores.
+        """
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
@@ -81,12 +84,15 @@ class QualityModel:
         return docs.where(self.score() >= least_score)
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
+def train_quality_model(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> QualityModel:
     """Fit the model to `labels` (`doc_id`, `quality` 0 or 1), from the whole texts alone.
 
     The sample is drawn by a hash of `doc_id`, so the same tables always give the same model. Labels
-    that are null, have no document or contradict each other evenly are left out. Repeated rows
-    count once. With no labels left, every text scores 0.5.
+    that are null, have no document or contradict each other evenly are left out. Of the rows with
+    one id, the text that sorts last is learnt from. With no labels or no documents, every text
+    scores 0.5. Other columns play no part.
     """
     sample = save_step(_labelled_sample(docs, labels, training))
     state = np.zeros((2, 1 << training.bits))
@@ -133,38 +139,45 @@ def _forms(vocabulary: pa.Array) -> np.ndarray:
 def _repetition(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Two bits per word: it equals the word before; the two of them occur again in the text."""
     before = np.where(run_starts(owners), 0, np.roll(words, 1))
-    pairs = chain(chain(before, words), owners)
-    _, places, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-    return (2 * (before == words) + (counts[places] > 1)).astype(np.uint64)
+    pairs = Grouped.of(chain(chain(before, words), owners))
+    return (2 * (before == words) + pairs.spread(pairs.members.sizes > 1)).astype(np.uint64)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     votes = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
     decided = votes.agg(F.avg("quality").alias("vote")).where("vote != 0.5")
     drawn = decided.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.sample_rows)
-    rows = texts_of(docs).join(F.broadcast(drawn), "doc_id").distinct()
-    learner = F.pmod(F.hash("doc_id", "text"), F.lit(training.learners)).alias("learner")
+    labelled = texts_of(docs).join(F.broadcast(drawn), "doc_id")
+    rows = labelled.groupBy("doc_id", "vote").agg(F.max("text").alias("text"))
+    learner = F.pmod(F.hash("doc_id"), F.lit(training.learners)).alias("learner")
     return rows.select(learner, "doc_id", "text", F.round("vote").alias("label"))
 
 
-def _epoch_change(sample: DataFrame, state: np.ndarray, training: Training, epoch: int) -> np.ndarray:
+def _epoch_change(
+    sample: DataFrame, state: np.ndarray, training: Training, epoch: int
+) -> np.ndarray:
     shared = sample.sparkSession.sparkContext.broadcast(state)
 
     def learn(examples: pa.Table) -> pa.Table:
         own = shared.value.copy()
         examples = examples.sort_by("turn")
-        for rows in text_slices(examples["text"]):
-            follow_the_leader(own, examples["text"][rows], examples["label"][rows].to_numpy(), training)
-        return pa.table({"change": [(own - shared.value).tobytes()], "learner": examples["learner"][:1]})
-
-    shuffled = sample.withColumn("turn", F.xxhash64(F.lit(epoch), "doc_id", "text"))
+        texts, labels = examples["text"], examples["label"].to_numpy()
+        for rows in text_slices(texts):
+            follow_the_leader(own, texts[rows], labels[rows], training)
+        change = (own - shared.value).tobytes()
+        return pa.table({"learner": examples["learner"][:1], "change": [change]})
+
+    shuffled = sample.withColumn("turn", F.xxhash64(F.lit(epoch), "doc_id"))
+    # One row of fixed size per learner.
     learnt = shuffled.groupBy("learner").applyInArrow(learn, "learner int, change binary").collect()
     changes = [np.frombuffer(row.change).reshape(state.shape) for row in sorted(learnt)]
     return sum(changes) / max(len(changes), 1)
 
 
-def follow_the_leader(state: np.ndarray, texts: ArrowColumn, labels: np.ndarray, training: Training) -> None:
-    """Learn from each text in turn. `state` holds each slot's adjusted and squared gradient sums."""
+def follow_the_leader(
+    state: np.ndarray, texts: ArrowColumn, labels: np.ndarray, training: Training
+) -> None:
+    """Learn from each text in turn. `state` has each slot's adjusted and squared gradient sum."""
     slots, values = features(texts, training)
     for active, inputs, label in zip(slots.rows(), slots._replace(values=values).rows(), labels):
         pull, squares = known = state[:, active]

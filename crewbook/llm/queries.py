@@ -23,6 +23,7 @@ from crewbook.llm.token_files import read_token_files, write_token_files
 from crewbook.scratch import scratch_folder
 from crewbook.sources.inputs import read_table
 
+# The production tokenizer, the id that ends each document, and the weights dealt to sources.
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -33,7 +34,9 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def tokenise(docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def tokenise(
+    docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write the token files to `path`, or to the shared scratch folder, and read them back."""
     spark = docs.sparkSession
     path = path or scratch_folder(spark)
@@ -55,7 +58,7 @@ def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, at weights 3, 1, 2 by source, with no text more than twice."""
+    """One and a half times the corpus, at weights 3, 1, 2 by source; no text more than twice."""
     return Mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
@@ -123,7 +126,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def printed(kinds: list[str]) -> Column:
         spans = F.concat(*map(of_kind, kinds))
-        parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        parts = F.transform(
+            spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+        )
         return F.array_join(parts, ",")
 
     direct = [kind.name for kind in KINDS]

@@ -9,8 +9,8 @@ length. Equal windows have equal anchors, so the suffix array can be split by an
    its pieces and scans it for maximal repeats with all their occurrences.
 3. Shards place these occurrences in their documents.
 
-A shard sends equal pieces once, so copies and boilerplate cost a bucket one row per shard. An anchor
-that is in very many different pieces is split up: each of its windows goes by its own hash.
+A shard sends equal pieces once, so copies and boilerplate cost a bucket one row per shard. An
+anchor that is in very many different pieces is split up: each of its windows goes by its own hash.
 
 Repeats are maximal within pieces. A longer passage is reported as a chain of overlapping repeats
 that covers it exactly.
@@ -46,6 +46,8 @@ class Repeats:
 
     Null, empty and shorter texts repeat nothing. Rows with one `doc_id` are separate documents of
     which neither is the earlier, and a null id is the earliest. An empty table gives empty results.
+    Texts of any length are searched whole, and other columns are ignored.
+
     `hot_pieces` and `shard_bytes` bound the size of a task; what is removed doesn't depend on them.
     """
 
@@ -74,8 +76,8 @@ class Repeats:
     def remove(self) -> DataFrame:
         """Cut from each text all repeats that a document with a smaller `doc_id` has too.
 
-        Per row: `doc_id`, the `kept` bytes, and the `removed` runs (`start`, `end` exclusive). A run
-        may end inside a character, so the kept bytes need not be valid UTF-8.
+        Per row: `doc_id`, the `kept` bytes, and the `removed` runs (`start`, `end` exclusive). A
+        run may end inside a character, so the kept bytes need not be valid UTF-8.
         """
         least = self._work.least
         cuts = self._buckets.applyInArrow(lambda sent: _Bucket(sent, least).cuts(), _CUTS_SCHEMA)
@@ -93,6 +95,7 @@ class _Pieces(NamedTuple):
         return _Pieces(*(column[which] for column in self))
 
     def split(self, most_windows: np.ndarray | int) -> _Pieces:
+        """The same windows in runs of at most `most_windows`."""
         most = np.broadcast_to(most_windows, len(self.starts))
         parts = -(-self.windows // most)
         origin = np.repeat(np.arange(len(parts)), parts)
@@ -121,11 +124,13 @@ class _ShardWork:
         return self.totals.ask(shard, anchors, np.maximum(variants, np.minimum(members.sizes, 2)))
 
     def send_pieces(self, shard: int, docs: pa.Table, counts: pa.Table) -> pa.Table:
+        """Each distinct piece with a recurring anchor, addressed to its bucket."""
         texts = Ragged.of_bytes(docs["text"])
         pieces, places = self._shared(texts, counts)
         lengths = pieces.windows + self.least - 1
         width = lengths.max(initial=1)
         rows = padded_rows(texts.values, pieces.starts, lengths, width)
+        contents = Ragged.of_sizes(rows[np.arange(width) < lengths[:, None]], lengths)
         buckets = (pieces.anchors >> 32) * (self.totals.senders * _BUCKETS_PER_SHARD) >> 32
         return pa.table(
             {
@@ -134,11 +139,12 @@ class _ShardWork:
                 "piece": np.arange(len(lengths), dtype=np.int32),
                 "first_doc_id": _ids(docs)[_row_at(texts, pieces.starts)],
                 "copies": places.sizes.astype(np.int32),
-                "text": Ragged.of_sizes(rows[np.arange(width) < lengths[:, None]], lengths).to_binary(),
+                "text": contents.to_binary(),
             }
         )
 
     def list_groups(self, _: int, docs: pa.Table, counts: pa.Table, found: pa.Table) -> pa.Table:
+        """The occurrences in this shard of the repeats that the buckets `found`."""
         texts = Ragged.of_bytes(docs["text"])
         places = self._occurrences(texts, counts, found)
         rows = _row_at(texts, places.values)
@@ -147,6 +153,7 @@ class _ShardWork:
         return placed.append_column("start", pa.array(places.values - texts.offsets[rows]))
 
     def cut_repeats(self, _: int, docs: pa.Table, counts: pa.Table, cuts: pa.Table) -> pa.Table:
+        """The shard's documents after the `cuts` that the buckets call for."""
         texts = Ragged.of_bytes(docs["text"])
         places = self._occurrences(texts, counts, cuts)
         cut, ids = places.owners(), _ids(docs)[_row_at(texts, places.values)]
@@ -160,6 +167,7 @@ class _ShardWork:
         return pa.table({"doc_id": docs["doc_id"], "kept": kept, "removed": _runs(texts, is_cut)})
 
     def _cut(self, texts: Ragged) -> _Pieces:
+        """All pieces of the texts, in order."""
         anchor_bytes = self.least // 2 - 1
         choices = self.least - anchor_bytes + 1
         # Windows that reach into the next text get the anchor 0, and all others an odd one.
@@ -205,7 +213,7 @@ class _ShardWork:
 
 
 class _Bucket:
-    """The maximal repeats among the pieces that shards sent, and their places in distinct pieces."""
+    """The maximal repeats among the distinct pieces that shards sent, and their places."""
 
     def __init__(self, sent: pa.Table, least: int):
         coded = whole(sent["text"]).dictionary_encode()
@@ -232,7 +240,8 @@ class _Bucket:
     def cuts(self) -> pa.Table:
         """The places that some document loses, without those that a longer cut makes needless.
 
-        A cut that `spares_first` doesn't apply to the first document of the shard that has the piece.
+        A cut that `spares_first` doesn't apply to the first document of the shard that has the
+        piece.
         """
         sent_ids = self._sent["first_doc_id"].to_numpy()
         piece_ids = _minima(self._senders, sent_ids[self._senders.values])[self._holders]
@@ -266,8 +275,10 @@ class _Bucket:
         }
 
 
-def _content_hashes(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, least: int) -> np.ndarray:
-    """Hashes of whole runs of windows. A run is so short that its first and last window cover it."""
+def _content_hashes(
+    data: np.ndarray, starts: np.ndarray, windows: np.ndarray, least: int
+) -> np.ndarray:
+    """Hashes of runs of windows. A run is so short that its first and last window cover it."""
     first, last = (substring_hashes(data, least, at) for at in (starts, starts + windows - 1))
     return chain(chain(first, last), windows.astype(np.uint64))
 

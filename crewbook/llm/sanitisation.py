@@ -45,14 +45,17 @@ class Policy:
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Per row: `doc_id`, the sanitised `text`, and the changed `spans` of the original, in order.
 
-    A span has `start` and `end` in code points, and a `kind`: email, ip, card, phone, generalised or
-    removed. It is replaced by its kind in brackets, or by the stem and an ellipsis; a span inside
-    another disappears with it. A null text becomes empty, with no spans. Repeated rows count as
-    documents of their own. An empty table gives an empty result.
+    A span has `start` and `end` in code points, and a `kind`: email, ip, card, phone, generalised
+    or removed. It is replaced by its kind in brackets, or by the stem and an ellipsis; a span
+    inside another disappears with it. A null text becomes empty, with no spans. Repeated rows count
+    as documents of their own. Texts of any length are searched whole, and other columns are
+    ignored. An empty table gives an empty result.
     """
     texts = texts_of(docs)
     is_personal = has_personal_data(F.col("text"))
-    personal = save_step(texts.where(is_personal).withColumn("row", F.monotonically_increasing_id()))
+    personal = save_step(
+        texts.where(is_personal).withColumn("row", F.monotonically_increasing_id())
+    )
     mentions = save_step(find_mentions(personal))
     masks = mentions.select("row", "start", "end", "kind", _label(F.col("kind")).alias("new"))
     changes = masks.unionByName(_revealing_terms(texts, personal, mentions, policy))
@@ -64,10 +67,14 @@ def _label(kind: Column) -> Column:
     return F.concat(F.lit("["), kind, F.lit("]"))
 
 
-def _revealing_terms(texts: DataFrame, personal: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+def _revealing_terms(
+    texts: DataFrame, personal: DataFrame, mentions: DataFrame, policy: Policy
+) -> DataFrame:
     """The changes (`row`, `start`, `end`, `kind`, `new`) to terms that disclose too much."""
     entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    recurring = join_lookup(mentions, entities.where(F.col("with_entity") >= policy.least_documents), "entity")
+    recurring = join_lookup(
+        mentions, entities.where(F.col("with_entity") >= policy.least_documents), "entity"
+    )
     terms = save_step(_unmasked_terms(keep_known_keys(personal, recurring, "row"), mentions))
     meetings = save_step(_meetings(terms, recurring, policy.reach))
     risks = join_lookup(meetings, _risky_pairs(texts, meetings, policy), ["entity", "term"])
@@ -119,25 +126,33 @@ def _risky_pairs(texts: DataFrame, meetings: DataFrame, policy: Policy) -> DataF
         return (disclosed > 0) & (disclosed >= policy.most_disclosure * information)
 
     own_terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), 0))
-    counted = texts.select(F.explode(own_terms).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = texts.select(F.explode(own_terms).alias("term"))
+    counted = terms.groupBy("term").agg(F.count("*").alias("with_term"))
     vocabulary = save_step(counted).withColumn("stem", F.substring("term", 1, policy.stem_length))
     stems = vocabulary.groupBy("stem").agg(F.max("with_term").alias("with_stem"))
 
     pairs = meetings.groupBy("entity", "with_entity", "term").agg(F.count("*").alias("together"))
-    supported = join_lookup(pairs.where(F.col("together") >= policy.least_documents), vocabulary, "term")
+    supported = join_lookup(
+        pairs.where(F.col("together") >= policy.least_documents), vocabulary, "term"
+    )
     risky = supported.where(discloses_too_much(F.col("together") / F.col("with_term")))
     # At worst a stem is in all documents of the entity, and in no more than its commonest term.
     stem_is_safe = ~discloses_too_much(F.col("with_entity") / F.col("with_stem"))
     is_shorter = F.length("term") > policy.stem_length
-    return join_lookup(risky, stems, "stem").select("entity", "term", (is_shorter & stem_is_safe).alias("stem_is_safe"))
+    return join_lookup(risky, stems, "stem").select(
+        "entity", "term", (is_shorter & stem_is_safe).alias("stem_is_safe")
+    )
 
 
 def _rewrite(texts: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply `changes`, of which every row of `texts` has at least one."""
-    earlier = Window.partitionBy("row").orderBy("start", F.desc("end"), "kind").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("row").orderBy("start", F.desc("end"), "kind")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     placed = changes.withColumn("done_until", F.zeroifnull(F.max("end").over(earlier)))
     listed = placed.groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "kind", "done_until", "new"))).alias("changes"),
+        F.sort_array(
+            F.collect_list(F.struct("start", "end", "kind", "done_until", "new"))
+        ).alias("changes"),
         F.max("end").alias("last_end"),
     )
 

@@ -38,13 +38,15 @@ def piece_count(texts: DataFrame, piece_bytes: int) -> int:
 
 
 class Shards:
-    """Documents grouped by a hash of `doc_id`, so that a repeated task sees the same shard again.
+    """Documents grouped by a hash of id and text, so that a repeated task sees the same shard.
 
     What one visit to a shard found can thus refer to its contents by position. Within one query,
     all visits read the same shuffle, which holds the texts compressed.
     """
 
-    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES, more: Sequence[Column] = ()):
+    def __init__(
+        self, docs: DataFrame, shard_bytes: int = SHARD_BYTES, more: Sequence[Column] = ()
+    ):
         texts = texts_of(docs, *more)
         self.count = piece_count(texts, shard_bytes)
         self.capacity = self.count * shard_bytes
@@ -53,7 +55,7 @@ class Shards:
 
     def shard(self) -> Column:
         """The shard that holds a row of `texts_of(docs)`."""
-        return F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(self.count))
+        return F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
 
     def visit(
         self,

@@ -13,7 +13,7 @@ _WORDS_AT_ONCE = 1 << 17
 
 
 class Nodes(NamedTuple):
-    """One level of a tree: for each node, the OR of its sets' bitmaps and the range of their sizes."""
+    """One level of a tree: per node, the OR of its sets' bitmaps and the range of their sizes."""
 
     bitmaps: np.ndarray
     smallest: np.ndarray
@@ -41,8 +41,10 @@ def bitmaps_of(sets: Ragged) -> np.ndarray:
     return words.reshape(-1, width)
 
 
-def common_bits(ours: np.ndarray, theirs: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each pair of a row `left` of `ours` and a row `right` of `theirs`, the bits set in both."""
+def common_bits(
+    ours: np.ndarray, theirs: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """Per pair of a row `left` of `ours` and a row `right` of `theirs`, the bits set in both."""
     counts = np.zeros(len(left), np.int64)
     step = max(_WORDS_AT_ONCE // ours.shape[1], 1)
     for first in range(0, len(left), step):

@@ -40,14 +40,17 @@ def maximal_repeats(pieces: Ragged, copies: np.ndarray, least: int) -> tuple[np.
     sizes = pieces.sizes[owners]
     is_leaf = np.maximum(common[:-1], common[1:]) < sizes
     folded = np.flatnonzero(at_edge & is_leaf & (copies[owners] > 1))
-    lengths, firsts, lasts = np.vstack([maximal, np.column_stack([sizes[folded], folded, folded])]).T
+    whole_pieces = np.column_stack([sizes[folded], folded, folded])
+    lengths, firsts, lasts = np.vstack([maximal, whole_pieces]).T
     counts = lasts - firsts + 1
     return lengths, Ragged.of_sizes(suffixes[ranges(firsts, counts)], counts)
 
 
 def _enhanced_suffix_array(pieces: Ragged, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted suffixes of at least `least` bytes: their offsets, their pieces, and how many bytes
-    each shares with the one before, followed by a zero."""
+    """The sorted suffixes of at least `least` bytes: offsets, pieces and common prefix lengths.
+
+    The last are the bytes that each suffix shares with the one before, followed by a zero.
+    """
     counts = pieces.sizes - least + 1
     suffixes = ranges(pieces.offsets[:-1], counts)
     owners = np.repeat(np.arange(len(counts)), counts)
@@ -66,14 +69,18 @@ def _enhanced_suffix_array(pieces: Ragged, least: int) -> tuple[np.ndarray, np.n
     return suffixes[order], owners[order], np.concatenate([[0], common, [0]])
 
 
-def padded_rows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+def padded_rows(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
+) -> np.ndarray:
     """Stretches of `data` as the rows of a matrix, filled up with zeros."""
     rows = sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)[starts]
     rows *= np.tri(width + 1, width, -1, np.uint8)[lengths]
     return rows
 
 
-def _intervals(common: np.ndarray, places: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
+def _intervals(
+    common: np.ndarray, places: np.ndarray, least: int
+) -> Iterator[tuple[int, int, int]]:
     """The intervals (prefix length, first, last) that cover `places`, children before parents."""
     open_intervals: list[tuple[int, int]] = []
     first = None

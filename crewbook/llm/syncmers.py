@@ -1,4 +1,4 @@
-"""Document fingerprints made of closed syncmers (Edgar, "Syncmers are more sensitive…", 2021).
+"""Document fingerprints made of closed syncmers (Edgar, PeerJ 9:e10805, 2021).
 
 A stretch of k bytes is an anchor if the smallest of its inner s-byte substrings, by hash, is its
 first or its last. That depends on the stretch alone, so an edit elsewhere never removes an anchor,
@@ -42,7 +42,7 @@ class Syncmers:
             raise ValueError(f"need 0 < s < k: {self}")
 
     def anchors(self, text: np.ndarray) -> np.ndarray:
-        """One row (offset, hash) per anchor. A text that has bytes but no anchor is its own anchor."""
+        """One row (offset, hash) per anchor. A text with bytes but no anchor is its own anchor."""
         found = [np.zeros((0, 2), np.uint32)]
         for start in range(0, len(text) - self.k + 1, _STRETCH):
             stretch = text[start : start + _STRETCH + self.k - 1]
@@ -76,8 +76,8 @@ def align(ours: np.ndarray, theirs: np.ndarray) -> tuple[float, list[tuple[int,
 
     The n-th occurrence of a hash in one text is paired with the n-th in the other, so repetitive
     texts cost no more than others. Likeness is the share of all anchors that have a partner, and 1
-    for two empty texts. A passage (first, last, shift) is a run of neighbouring anchors, from offset
-    `first` to offset `last`, whose partners all lie `shift` bytes further on.
+    for two empty texts. A passage (first, last, shift) is a run of neighbouring anchors, from
+    offset `first` to offset `last`, whose partners all lie `shift` bytes further on.
     """
     if not len(ours) + len(theirs):
         return 1.0, []
@@ -114,14 +114,17 @@ def fingerprint_texts(
 
     These are a list with one entry for each text column in `against`: that text's `fingerprint`,
     and its `likeness` and `passages` as in `align`. A null or empty text has the empty fingerprint.
-    Rows are handled one by one with no shuffle, so repeated rows give repeated results.
+    Rows are handled one by one with no shuffle, so repeated rows give repeated results and an empty
+    table none. Texts of any length are read whole. Columns that aren't named are ignored.
     """
     texts = {f"text_{place}": name for place, name in enumerate([text, *against])}
     inputs = df.select(
         F.struct(*map(quoted, keep)).alias("kept"),
         *(F.col(quoted(name)).cast("string").alias(alias) for alias, name in texts.items()),
     )
-    comparison = pa.struct([("fingerprint", pa.string()), ("likeness", pa.float64()), ("passages", _PASSAGES)])
+    comparison = pa.struct(
+        [("fingerprint", pa.string()), ("likeness", pa.float64()), ("passages", _PASSAGES)]
+    )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, list(texts)):
@@ -129,7 +132,9 @@ def fingerprint_texts(
             for row in zip(*(Ragged.of_bytes(batch[alias]).rows() for alias in texts)):
                 ours, *others = map(syncmers.anchors, row)
                 fingerprints.append(to_fingerprint(ours))
-                comparisons.append([(to_fingerprint(other), *align(ours, other)) for other in others])
+                comparisons.append(
+                    [(to_fingerprint(other), *align(ours, other)) for other in others]
+                )
             yield pa.record_batch(
                 {
                     "kept": batch["kept"],

@@ -54,7 +54,7 @@ def odd_rows(first_id: int = 9000) -> list[Row]:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
-    """Rows of (`doc_id`, `text`) or (`doc_id`, `text`, `source`), with all the `CLASHING` columns."""
+    """Rows of `doc_id`, `text` and optionally `source`, with all the `CLASHING` columns."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     docs = spark.createDataFrame(table).repartition(partitions)

@@ -3,15 +3,18 @@
 import pyarrow.parquet as pq
 import pytest
 
+from crewbook.llm.__main__ import main
 from crewbook.llm.decontamination import Search, decontaminate, find_contamination
-from crewbook.llm.queries import benchmark_contamination
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, edited, odd_rows, prose, shingles_of
 
 TEXTS = [prose(n, length) for n, length in enumerate([5, 6, 9, 14, 21, 37, 59, 130, 400])]
 ITEMS = [*enumerate([*TEXTS, "ha " * 500, "one", None, "", " "]), (3, TEXTS[3]), (50, TEXTS[3])]
 ROWS = [
-    *((n, f"{prose(n + 20, 700 + n)} {text} {prose(n + 40, 3000)}") for n, text in enumerate(TEXTS)),
+    *(
+        (n, f"{prose(n + 20, 700 + n)} {text} {prose(n + 40, 3000)}")
+        for n, text in enumerate(TEXTS)
+    ),
     *((20 + n, f"{prose(n + 60, n)}\n{edited(TEXTS[6], n, n % 5)}") for n in range(40)),
     (70, f"{TEXTS[4]} {TEXTS[5]}".replace("w", "W")),
     (71, TEXTS[7][: len(TEXTS[7]) // 2]),
@@ -24,8 +27,12 @@ def brute_force(rows, items):
     sets = {item_id: shingles_of(text) for item_id, text in items if shingles_of(text)}
     for doc_id, text in rows:
         own = shingles_of(text)
-        shares = ((item_id, len(own & wanted) / len(wanted)) for item_id, wanted in sorted(sets.items()))
-        yield doc_id, [{"item_id": item_id, "containment": share} for item_id, share in shares if share >= 0.75]
+        shares = (
+            (item_id, len(own & wanted) / len(wanted)) for item_id, wanted in sorted(sets.items())
+        )
+        yield doc_id, [
+            {"item_id": item_id, "containment": share} for item_id, share in shares if share >= 0.75
+        ]
 
 
 def benchmark(spark, items):
@@ -52,11 +59,16 @@ def test_empty_sides(spark, rows, items):
     assert_rows(found, [(doc_id, []) for doc_id, _ in rows])
 
 
-def test_the_report_on_the_sample(spark, sample_dir, sample_rows):
-    items = [tuple(item.values()) for item in pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()]
+def test_the_report_on_the_sample(spark, sample_dir, sample_rows, tmp_path):
+    items = [
+        tuple(item.values())
+        for item in pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()
+    ]
     wanted = [
         (doc_id, bool(matches), ",".join(str(match["item_id"]) for match in matches))
         for doc_id, matches in brute_force(sample_rows, items)
     ]
     assert any(contaminated for _, contaminated, _ in wanted)
-    assert_rows(benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated", "items"), wanted)
+    main(["benchmark_contamination", "--data", sample_dir, "--out", str(tmp_path / "report")])
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert_rows(report.select("doc_id", "contaminated", "items"), wanted)

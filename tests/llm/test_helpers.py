@@ -23,7 +23,9 @@ def test_shingle_hashes_are_equal_where_shingles_are(texts):
     found = [set(row.tolist()) for row in hashed.rows()]
     wanted = [shingles_of(text, 3) for text in texts]
     assert hashed.sizes.tolist() == [len(shingles) for shingles in wanted]
-    assert [len(a & b) for a in found for b in found] == [len(a & b) for a in wanted for b in wanted]
+    assert [len(a & b) for a in found for b in found] == [
+        len(a & b) for a in wanted for b in wanted
+    ]
 
 
 @settings(deadline=None)

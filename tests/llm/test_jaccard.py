@@ -29,7 +29,10 @@ def brute_force(rows):
             merged = groups[a] | groups[b]
             for place in merged:
                 groups[place] = merged
-    smallest = [min((rows[at][0] for at in group if rows[at][0] is not None), default=None) for group in groups]
+    smallest = [
+        min((rows[at][0] for at in group if rows[at][0] is not None), default=None)
+        for group in groups
+    ]
     return list(zip((doc_id for doc_id, _ in rows), map(len, sets), smallest, links))
 
 
@@ -51,13 +54,20 @@ def corpus():
 
 def test_dual_traversal_finds_exactly_the_similar_sets():
     rng = random.Random(1)
-    sets = [{rng.randrange(12) + 10 * (n // 30) for _ in range(rng.randrange(1, 30))} for n in range(150)]
-    laid = Ragged.of_sizes(np.array([token for tokens in sets for token in tokens]), list(map(len, sets)))
+    sets = [
+        {rng.randrange(12) + 10 * (n // 30) for _ in range(rng.randrange(1, 30))}
+        for n in range(150)
+    ]
+    laid = Ragged.of_sizes(
+        np.array([token for tokens in sets for token in tokens]), list(map(len, sets))
+    )
     leaves = Nodes(bitmaps_of(laid), laid.sizes, laid.sizes)
     wanted = {(a, b) for a, b in itertools.combinations(range(150), 2) if alike(sets[a], sets[b])}
     assert {(a, b) for a, b in zip(*similar_pairs(leaves, leaves, 75)) if a != b} == wanted
     few, many = (Nodes(*(column[part] for column in leaves)) for part in (slice(3), slice(3, None)))
-    assert {(a, b + 3) for a, b in zip(*similar_pairs(few, many, 75))} == {(a, b) for a, b in wanted if a < 3 <= b}
+    assert {(a, b + 3) for a, b in zip(*similar_pairs(few, many, 75))} == {
+        (a, b) for a, b in wanted if a < 3 <= b
+    }
     inner = leaves.parents()
     assert len(similar_pairs(inner, inner, 75)[0]) < len(inner.smallest) ** 2 / 4
 

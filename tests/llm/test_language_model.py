@@ -52,11 +52,15 @@ def test_weights_and_scores_equal_a_plain_model(spark):
     for text in training:
         own, own_contexts = counts_of([text])
         for event in events(text):
-            bucket, estimates = estimate(event, lambda g: grams[g] - own[g], lambda c: contexts[c] - own_contexts[c])
+            bucket, estimates = estimate(
+                event, lambda g: grams[g] - own[g], lambda c: contexts[c] - own_contexts[c]
+            )
             held_out[bucket].append([1 / outcomes, *estimates])
     for bucket, estimates in held_out.items():
         exact = mixture_weights(np.array(estimates), np.ones(len(estimates)))
-        fits = [np.log2(np.array(estimates) @ w[: len(exact)]).mean() for w in (exact, weights[bucket])]
+        fits = [
+            np.log2(np.array(estimates) @ w[: len(exact)]).mean() for w in (exact, weights[bucket])
+        ]
         assert fits[1] == pytest.approx(fits[0], abs=0.02)
     assert all(sum(bucket) == pytest.approx(1) for bucket in weights.values())
 
@@ -65,10 +69,14 @@ def test_weights_and_scores_equal_a_plain_model(spark):
         score, unigrams = 0.0, [grams[event[0]] for event in events(text)]
         for event in events(text):
             bucket, estimates = estimate(event, grams.__getitem__, contexts.__getitem__)
-            score += math.log10(sum(w * p for w, p in zip(weights[bucket], [1 / outcomes, *estimates])))
+            score += math.log10(
+                sum(w * p for w, p in zip(weights[bucket], [1 / outcomes, *estimates]))
+            )
         base = sum(math.log10((count + 1) / (contexts[()] + outcomes)) for count in unigrams)
         known = sum(count > 0 for count in unigrams)
-        wanted.append((doc_id, bool(doc_id and doc_id % 5), len(unigrams), known, contexts[()], base, score))
+        wanted.append(
+            (doc_id, bool(doc_id and doc_id % 5), len(unigrams), known, contexts[()], base, score)
+        )
     assert_rows(model.scores(), wanted)
 
 

@@ -61,7 +61,9 @@ def test_taken_words_follow_the_targets(mix):
     report, taken = mix.report().collect(), Counter()
     assert_rows([row[:2] for row in report], [(n, len(words_of(text))) for n, text, _ in ROWS])
     for row in report:
-        assert (row.source_size, row.target) == (SIZES[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            SIZES[row.source], pytest.approx(targets[row.source])
+        )
         assert row["size"] * (row.target > row.source_size + 10) <= row.taken <= 2 * row["size"]
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 10 for source, target in targets.items())

@@ -19,8 +19,12 @@ LEAKS = [(300, f"{prose(500, 60)} {ITEM} {prose(501, 9)}", "source 1")]
 def write_inputs(spark, folder, rows):
     labels = [(row[0], int(row in CLEAN)) for row in CLEAN[:60] + JUNK[:30] if rows]
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
@@ -30,7 +34,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == raw.dtypes
         docs = save_step(stage(spark, docs, str(tmp_path)))
-        kept.append(Counter(doc_id for (doc_id,) in docs.where("doc_id < 1000").select("doc_id").collect()))
+        kept.append(
+            Counter(doc_id for (doc_id,) in docs.where("doc_id < 1000").select("doc_id").collect())
+        )
     good, distinct, clean, mixed, written = kept
     assert good == Counter(row[0] for row in CLEAN + COPIES + LEAKS)
     assert distinct == Counter(row[0] for row in CLEAN + LEAKS)

@@ -12,12 +12,18 @@ SHORT = Template(opening="<", after_role=">", closing="|", trained_role="bot")
 
 def turns(spark, rows):
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    return table.withColumns({name: F.lit(0) for name in ("side", "place", "part", "prompt", "end")})
+    return table.withColumns(
+        {name: F.lit(0) for name in ("side", "place", "part", "prompt", "end")}
+    )
 
 
 def plain(conv_id, *sides):
     def in_order(rows):
-        own = {(turn is None, turn, role or "unknown", text or "") for at, turn, role, text in rows if at == conv_id}
+        own = {
+            (turn is None, turn, role or "unknown", text or "")
+            for at, turn, role, text in rows
+            if at == conv_id
+        }
         return [turn[2:] for turn in sorted(own)]
 
     def render(conversation):
@@ -38,7 +44,9 @@ def test_a_worked_example(spark):
     chosen = [*start, (1, 3, "bot", "4"), (1, 4, "user", "ta"), (1, 5, "bot", "ok")]
     rejected = [*start, (1, 3, "bot", "𝟓"), (1, 4, "user", "ta")]
     (pair,) = format_preferences(turns(spark, chosen), turns(spark, rejected), SHORT).collect()
-    assert pair[1:5] == (3, "<user>hi|<bot>yes?|<user>2+2|", "<bot>4|<user>ta|<bot>ok|", "<bot>𝟓|<user>ta|")
+    assert pair[1:5] == (
+        3, "<user>hi|<bot>yes?|<user>2+2|", "<bot>4|<user>ta|<bot>ok|", "<bot>𝟓|<user>ta|"
+    )
     assert [pair.chosen[start:end] for start, end in pair.chosen_mask] == ["4|", "ok|"]
     assert [pair.rejected[start:end] for start, end in pair.rejected_mask] == ["𝟓|"]
 

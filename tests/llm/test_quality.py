@@ -36,8 +36,12 @@ def test_features_do_not_depend_on_neighbouring_texts():
 
 def test_junk_is_told_from_prose_whatever_the_row_order(spark):
     # The junk is prose that was corrupted for the test.
-    rows = [(n, prose(n, 40).replace(" ", " " if n % 2 else "$$ ")) for n in range(200)] + odd_rows()
-    known = [(n, n % 2) for n in range(120)] + [(1, 1), (3, 0), (None, 1), (9000, None), (9001, 0), (-5, 1)]
+    rows = [
+        (n, prose(n, 40).replace(" ", " " if n % 2 else "$$ ")) for n in range(200)
+    ] + odd_rows()
+    known = [(n, n % 2) for n in range(120)] + [
+        (1, 1), (3, 0), (None, 1), (9000, None), (9001, 0), (-5, 1)
+    ]
     docs = documents(spark, rows)
     model = train_quality_model(docs, labels(spark, known), QUICK)
     kept = model.keep_good(docs)

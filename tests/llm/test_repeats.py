@@ -19,7 +19,9 @@ from tests.llm.corpus import documents, edited, odd_rows, prose
 
 
 def brute_force(rows, least):
-    texts = [(-np.inf if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows]
+    texts = [
+        (-np.inf if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows
+    ]
     first = {}
     for rank, text in sorted(texts, reverse=True):
         first.update((text[at : at + least], rank) for at in range(len(text) - least + 1))
@@ -39,14 +41,23 @@ def corpus():
         *(f"{prose(n + 10, 12)} {passage} {prose(n + 50, 12)}" for n in range(25)),
         *(edited(base, n, 3) for n in range(8)),
         base, base, f"<{exactly_fifty}>", f"({exactly_fifty})", f"!{exactly_fifty[:49]}!",
-        exactly_fifty[:25], exactly_fifty[25:], prose(3, 20) * 3, "a" * 70, "ha " * 30 + "\x00" * 60,
-        "\x00" * 55,
+        exactly_fifty[:25], exactly_fifty[25:], prose(3, 20) * 3, "a" * 70,
+        "ha " * 30 + "\x00" * 60, "\x00" * 55,
+    ]
+    return [
+        *enumerate(texts, -3),
+        *odd_rows(),
+        (None, prose(97, 40)),
+        (9500, prose(99, 30_000)[70_000:]),
     ]
-    return [*enumerate(texts, -3), *odd_rows(), (None, prose(97, 40)), (9500, prose(99, 30_000)[70_000:])]
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.dictionaries(st.text("\x00ab", min_size=3, max_size=9), st.integers(1, 2), min_size=1, max_size=6))
+@given(
+    st.dictionaries(
+        st.text("\x00ab", min_size=3, max_size=9), st.integers(1, 2), min_size=1, max_size=6
+    )
+)
 def test_the_scan_finds_all_maximal_repeats_with_all_occurrences(copies):
     pieces = Ragged.of_bytes(pa.array(list(copies)))
     contexts = defaultdict(list)
@@ -63,7 +74,9 @@ def test_the_scan_finds_all_maximal_repeats_with_all_occurrences(copies):
         if len(before) > 1 and len(after) > 1:
             wanted.append((len(repeat), sorted(places)))
     lengths, places = maximal_repeats(pieces, np.array(list(copies.values())), 3)
-    assert sorted(zip(lengths.tolist(), (sorted(row.tolist()) for row in places.rows()))) == sorted(wanted)
+    assert sorted(
+        zip(lengths.tolist(), (sorted(row.tolist()) for row in places.rows()))
+    ) == sorted(wanted)
 
 
 @pytest.mark.parametrize("least, hot_pieces", [(50, 20_000), (50, 3), (13, 20_000)])
@@ -82,7 +95,11 @@ def test_a_group_lists_every_occurrence_not_just_neighbours(spark):
     assert max(map(len, groups.values())) == 15
     for rows in groups.values():
         repeat = texts[rows[0].doc_id][rows[0].start :][: rows[0].length]
-        everywhere = [(n, at.start()) for n, text in enumerate(texts) for at in re.finditer(re.escape(repeat), text)]
+        everywhere = [
+            (n, at.start())
+            for n, text in enumerate(texts)
+            for at in re.finditer(re.escape(repeat), text)
+        ]
         assert sorted((row.doc_id, row.start) for row in rows) == everywhere
         assert len(repeat) >= 50 and {row.n_occurrences for row in rows} == {len(everywhere)}
 
@@ -98,5 +115,7 @@ def test_the_report_on_the_sample(spark, sample_dir, sample_rows):
     wanted = []
     for doc_id, kept, runs in brute_force(sample_rows, 50):
         removed = sum(run["end"] - run["start"] for run in runs)
-        wanted.append((doc_id, len(kept) + removed, removed, len(runs), hashlib.sha256(kept).hexdigest()))
+        wanted.append(
+            (doc_id, len(kept) + removed, removed, len(runs), hashlib.sha256(kept).hexdigest())
+        )
     assert_rows(repeated_passages(spark, sample_dir), wanted)

@@ -22,7 +22,9 @@ def passes_luhn(match):
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and passes_luhn(match)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and passes_luhn(match)
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
 }
 
@@ -38,16 +40,20 @@ def plain_spans(text):
 
 def test_matches_equal_the_plain_patterns(spark):
     bits = [
-        "a@b.c", "x_y@host-1.example.org", "@", "_", ".", "-", " ", "+", "𝔘", "é", "\n", "1", "0", "(",
-        "10.0.0.255", "1.2.3.256", "0001.2.3.4", "99999999999.1.1.1", "4111 1111 1111 1111",
-        "4111-1111-1111-1112", "6011000990139424009", "+1 (202) 555-0100", "+44 20",
+        "a@b.c", "x_y@host-1.example.org", "@", "_", ".", "-", " ", "+", "𝔘", "é", "\n",
+        "1", "0", "(", "10.0.0.255", "1.2.3.256", "0001.2.3.4", "99999999999.1.1.1",
+        "4111 1111 1111 1111", "4111-1111-1111-1112", "6011000990139424009",
+        "+1 (202) 555-0100", "+44 20",
     ]
     rng = random.Random(3)
     rows = [(n, "".join(rng.choices(bits, k=8))) for n in range(1500)] + odd_rows()
     rows += [(None, "a@b.c"), (7, "a@b.c"), (7, "a@b.c")]
     found = sanitise(documents(spark, rows), Policy(least_documents=10**6)).collect()
     assert_rows(
-        [(row.doc_id, sorted((span.kind, span.start, span.end) for span in row.spans)) for row in found],
+        [
+            (row.doc_id, sorted((span.kind, span.start, span.end) for span in row.spans))
+            for row in found
+        ],
         [(doc_id, sorted(plain_spans(text))) for doc_id, text in rows],
     )
     untouched = [(row.doc_id, row.text) for row in found if not row.spans]
@@ -74,7 +80,9 @@ def test_revealing_terms_are_generalised_or_removed(strained):
 
 def test_long_runs_and_long_lists_take_linear_time(spark):
     addresses = " ".join(f"user{n}@example.org" for n in range(10_000))
-    texts = ["7" * 300_000 + " a@b.c", "a" * 300_000 + " @", "a@b" + ".c" * 100_000, addresses, addresses]
+    texts = [
+        "7" * 300_000 + " a@b.c", "a" * 300_000 + " @", "a@b" + ".c" * 100_000, addresses, addresses
+    ]
     found = sorted(sanitise(documents(spark, enumerate(texts))).collect())
     assert [len(row.spans) for row in found] == [1, 0, 1, 10_000, 10_000]
     assert found[3].text == " ".join(["[email]"] * 10_000)

@@ -32,13 +32,22 @@ def test_a_moved_passage_keeps_its_anchors_and_is_located():
 
 
 def test_likeness_at_the_extremes():
-    pairs = [("", ""), ("tiny", "tiny"), ("a" * 10**5, "a" * 10**5), ("", "x"), ("tiny", "tinY"), (prose(5, 99), prose(6, 99))]
+    pairs = [
+        ("", ""),
+        ("tiny", "tiny"),
+        ("a" * 10**5, "a" * 10**5),
+        ("", "x"),
+        ("tiny", "tinY"),
+        (prose(5, 99), prose(6, 99)),
+    ]
     assert [align(anchors(a), anchors(b))[0] for a, b in pairs] == [1, 1, 1, 0, 0, 0]
 
 
 def test_every_row_gets_its_fingerprint(spark):
     rows = [(*row, row[1]) for row in [*odd_rows(), (None, "no id")]]
-    found = fingerprint_texts(documents(spark, rows), against=["source"], keep=["doc_id", "a.b"]).collect()
+    found = fingerprint_texts(
+        documents(spark, rows), against=["source"], keep=["doc_id", "a.b"]
+    ).collect()
     assert_rows(
         [(row.doc_id, from_fingerprint(row.fingerprint).tolist()) for row in found],
         [(doc_id, anchors(text).tolist()) for doc_id, text, _ in rows],
