@@ -7,12 +7,15 @@ all its columns. Null texts count as empty, and an empty table gives an empty co
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crewbook.llm.decontamination import decontaminate
 from crewbook.llm.jaccard import drop_near_duplicates
 from crewbook.llm.queries import quality_model, standard_mix, tokenise
 from crewbook.scratch import save_step
+from crewbook.session import build_session
 from crewbook.sources.inputs import read_table
 
 
@@ -36,9 +39,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return standard_mix(docs).documents()
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write every row as token ids, and return the files: `doc_id`, `start`, `n_tokens`, `ids`."""
-    return tokenise(docs)
+    return tokenise(docs, out_dir)
 
 
 STAGES = [
@@ -50,10 +55,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing what each keeps in the shared scratch folder."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`, storing what each keeps in the shared scratch folder.
+
+    The token files go there too, unless the new folder `out_dir` is given.
+    """
     *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in filters:
         docs = save_step(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    return last(spark, docs, sf_dir, out_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of the <table>.parquet")
+    parser.add_argument("--out", required=True, help="new folder for the token files")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.out)
