@@ -19,9 +19,13 @@ _SHORT_STRETCH = 32
 
 
 def chain(hashes: np.ndarray, following: np.ndarray | int) -> np.ndarray:
-    """The hashes of sequences that are one element longer."""
-    mixed = hashes * _MULTIPLIER
-    mixed ^= mixed >> 32
+    """The hashes of sequences that are one element longer.
+
+    A product carries changes only upward, so each is followed by a shift before more is added.
+    """
+    mixed = hashes ^ hashes >> 32
+    mixed *= _MULTIPLIER
+    mixed ^= mixed >> 29
     return (mixed + following) * _MULTIPLIER
 
 

@@ -1,6 +1,8 @@
 """Hashing, shards and corpus-wide totals."""
 
+import string
 from collections import Counter
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crewbook.llm.arrays import sliding_min
-from crewbook.llm.hashing import shingle_hashes, substring_hashes, word_hashes
+from crewbook.llm.hashing import shingle_hashes, string_hashes, substring_hashes, word_hashes
 from crewbook.llm.shards import Shards
 from crewbook.llm.totals import QUESTION_SCHEMA, Totals
 from tests.compare import assert_rows
@@ -40,6 +42,15 @@ def test_substring_hashes_and_minima(values, width):
     assert sliding_min(data, width).tolist() == [min(window) for window in windows]
 
 
+def test_strings_that_differ_in_a_few_bytes_do_not_collide():
+    characters = np.array(list(product(string.hexdigits.encode(), repeat=3)), np.uint8)
+    for places in combinations([0, 3, 4, 7, 8, 11, 12, 15, 19, 23], 3):
+        rows = np.full((len(characters), 24), ord("x"), np.uint8)
+        rows[:, places] = characters
+        hashes = np.sort(string_hashes(pa.array(rows.view("S24").ravel())))
+        assert np.diff(hashes).all()
+
+
 @pytest.mark.parametrize("fan", [512, 3])
 def test_every_shard_learns_the_totals_with_or_without_relays(spark, fan):
     rows = [(n, prose(n, 50, 40)) for n in range(60)] + odd_rows() + [(None, "w1a w2a")]
