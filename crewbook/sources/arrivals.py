@@ -21,16 +21,20 @@ def pending_loads(
 
     A row is known by its `key` and its arrival time. A ledger beside `target` lists the load of
     every row. Rows that it lacks are cut into `loads` stretches of arrival time and entered first,
-    so a stopped run is continued with the same loads. `source` must hold the rows of unfinished
-    loads; it may hold applied ones too.
+    so a stopped run is continued with the same loads. It fails if `source` lacks rows of these
+    unfinished loads. Rows that were applied may be in `source` or not.
     """
     ledger = Table(target.spark, f"{target.path}/ledger")
+    entered_earlier = ledger.last_batch() or 0
     _enter_new_rows(ledger, source.select(key, _ARRIVAL), loads)
     for number in range((target.last_batch() or 0) + 1, ledger.last_batch() + 1):
         entries = ledger.read().where(F.col("load") == number)
         first, last = _arrival_range(entries)
         in_range = F.col(_ARRIVAL).between(*(F.timestamp_micros(F.lit(t)) for t in (first, last)))
-        yield number, source.where(in_range).join(entries, [key, _ARRIVAL], "left_semi")
+        due = source.where(in_range)
+        if number <= entered_earlier and not entries.join(due, [key, _ARRIVAL], "anti").isEmpty():
+            raise ValueError(f"{target.path}: the rows of unfinished load {number} are missing")
+        yield number, due.join(entries, [key, _ARRIVAL], "left_semi")
 
 
 def _arrival_range(rows: DataFrame) -> tuple[int, int]:
@@ -45,9 +49,8 @@ def _enter_new_rows(ledger: Table, arrivals: DataFrame, loads: int) -> None:
         first, last = _arrival_range(rows)
         if first <= last or not ledger.exists():
             before = ledger.last_batch() or 0
-            stretch = F.expr(
-                f"(unix_micros({_ARRIVAL}) - {first}) div {abs(last - first) // loads + 1}"
-            )
+            length = abs(last - first) // loads + 1
+            stretch = F.expr(f"(unix_micros({_ARRIVAL}) - {first}) div {length}")
             ledger.append(rows.withColumn("load", before + 1 + stretch), batch=before + loads)
             ledger.compact()
 

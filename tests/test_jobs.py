@@ -132,6 +132,8 @@ def test_pay_totals_count_no_batch_twice(spark, messy_dir, duck, tmp_path):
     with pytest.raises(Stopped), stop_at_commit(3):
         PayTotals(spark, str(tmp_path)).catch_up(*tables, batches=5)
     totals = PayTotals(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="unfinished load 2"):
+        totals.catch_up(tables[0].limit(0), tables[1])
     totals.catch_up(*tables, batches=2)
     totals.catch_up(*tables)
     assert_matches_sql(totals.read(), duck, SQL["salary_summary_refresh"])
