@@ -68,23 +68,28 @@ class Mix:
         self._sources = save_step(
             _with_targets(sizes.join(weighted.where("weight > 0"), "stream"), budget, recipe.passes)
         )
-        self._seats = save_step(self._apportion(round(budget / recipe.block_words)))
+        self._seats = save_step(self._apportion(budget))
 
-    def _apportion(self, seats: int) -> DataFrame:
-        """The winning bids: `stream`, `block`, and the `seat` from 0."""
+    def _apportion(self, budget: float) -> DataFrame:
+        """The bids (`stream`, `block`) that win a `seat`: those of which half fits the budget."""
+        size, passes = self._recipe.block_words, self._recipe.passes
         # A block is listed by the copy that holds its first word, so no row lists a whole source.
-        starts_here = F.col("block") * self._recipe.block_words >= F.col("begin")
-        blocks = self._cut_into_blocks(self._copies()).where(starts_here)
+        blocks = self._cut_into_blocks(self._copies()).where(f"block * {size} >= begin")
         bids = join_lookup(blocks, self._sources.select("stream", "weight"), "stream").selectExpr(
             "stream",
             "block",
+            f"least({size}, source_size * {passes} - block * {size}) AS words",
             "-weight / (2 * block + 1) AS bid",
             "isnull(stream.source) AS unnamed",
         )
-        ranked = number_rows(bids, ["bid", "unnamed", "stream"], "rank").where(
-            F.col("rank") <= seats
+        return (
+            SortedBlocks.of(bids, [], ["bid", "unnamed", "stream"])
+            .running_sum("filled", F.col("words"))
+            .running_sum("rank", F.lit(1))
+            .rows()
+            .where(F.expr("filled - words / 2") <= budget)
+            .selectExpr("stream", "block", "rank - 1 AS seat")
         )
-        return ranked.select("stream", "block", (F.col("rank") - 1).alias("seat"))
 
     def _copies(self) -> DataFrame:
         """Each document with words once per `pass`, and where it `begin`s on its source's line."""
@@ -135,12 +140,13 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The input rows, each as often as the mix takes it; a part counts from one half."""
-        alike = self._taken().where("size > 0").groupBy(
-            F.struct("doc_id", "stream", "digest").alias("identity")
+        wanted = (
+            self._taken()
+            .where("size > 0")
+            .groupBy(F.struct("doc_id", "stream", "digest").alias("identity"))
+            .agg(F.expr("int(round(sum(taken) / sum(size))) AS times"))
+            .where("times > 0")
         )
-        wanted = alike.agg(
-            F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")
-        ).where("times > 0")
         identity = F.struct(_doc_id(), _stream(), _digest()).alias("identity")
         rows = self._docs.select(F.struct("*").alias("doc"), identity)
         repeated = F.inline(F.array_repeat("doc", F.col("times")))
@@ -179,9 +185,8 @@ def _with_targets(sources: DataFrame, budget: float, passes: int) -> DataFrame:
     """
     room = (F.col("source_size") * passes).cast("double")
     weight = F.col("weight").cast("double")
-    ordered = SortedBlocks.of(
-        sources.withColumn("full_at", room / weight), [], ["full_at", "stream"]
-    )
+    filling = sources.withColumn("full_at", room / weight)
+    ordered = SortedBlocks.of(filling, [], ["full_at", "stream"])
     summed = ordered.running_sum("rooms", room).running_sum("weights", weight, "all_weights").rows()
     open_weight = F.greatest(F.col("all_weights") - F.col("weights") + weight, weight)
     level = summed.agg(F.max((budget - F.col("rooms") + room) / open_weight)).first()[0] or 0.0

@@ -31,11 +31,14 @@ def mix(strained):
 
 
 def seats():
-    won = Counter()
-    for _ in range(round(1.5 * SIZES.total() / 10)):
-        bidding = [source for source in WEIGHTS if 10 * won[source] < 2 * SIZES[source]]
+    won, words = Counter(), Counter()
+    while True:
+        bidding = [source for source in WEIGHTS if words[source] < 2 * SIZES[source]]
         winner = max(bidding, key=lambda source: Fraction(WEIGHTS[source], 2 * won[source] + 1))
-        won[winner] += 1
+        block = min(10, 2 * SIZES[winner] - words[winner])
+        if words.total() + block / 2 > 1.5 * SIZES.total():
+            return
+        won[winner], words[winner] = won[winner] + 1, words[winner] + block
         yield winner
 
 
@@ -87,6 +90,14 @@ def test_the_seed_alone_decides(mix, spark):
     assert set(other.report().collect()) != set(mix.report().collect())
 
 
+def test_many_sources_smaller_than_a_block_leave_the_budget_whole(spark):
+    rows = [(n, "a few words", f"tiny {n}") for n in range(300)] + [(300, prose(1, 20_000), "big")]
+    docs = documents(spark, rows)
+    report = Mix(docs, cyclic_weights(docs, [1])).report().collect()
+    assert {row.taken for row in report if row.source != "big"} == {6}
+    assert abs(sum(row.taken for row in report) - 1.5 * 20_900) <= 64
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert Mix(docs, cyclic_weights(docs, [1])).report().isEmpty()
