@@ -5,9 +5,8 @@
    their prefix; a set whose prefix occurs nowhere else drops out, as most do.
 3. Each prefix shingle names the first node that holds it as its hub. The nodes of one hub are a
    forest of signature trees, and any two similar nodes are in some forest together.
-4. A forest is cut by size into trees of bounded weight. Spark pairs the trees whose size ranges are
-   close enough, and a task traverses each pair, pruning by bitmaps and sizes down to exact
-   overlaps.
+4. A forest is cut by size into trees of bounded weight. Spark pairs the trees whose roots allow
+   enough overlap. A task traverses each pair, pruning by bitmaps and sizes down to exact overlaps.
 5. A task returns counts and a spanning star for its links, never the links themselves.
 
 Counting the links in a group of n different near copies takes n²/2 bitmap comparisons, spread
@@ -137,16 +136,16 @@ class _Join:
     def _forest_members(self) -> DataFrame:
         """One row per `hub` of each `node`, with the node's `earlier` hubs."""
         prefix = F.explode(F.slice("shared", 1, F.col("prefix"))).alias("shingle")
-        holders = self._sets.select("node", "size", prefix)
+        holders = self._sets.select("node", "size", F.size("shared").alias("n_shared"), prefix)
         ends = F.min("node").alias("hub"), F.max("node").alias("last")
         hubs = holders.groupBy("shingle").agg(*ends).where("hub < last")
-        joined = join_lookup(holders, hubs, "shingle").select("node", "size", "hub").distinct()
+        joined = join_lookup(holders, hubs, "shingle").drop("shingle", "last").distinct()
         return (
             _with_peers(save_step(joined), self._similarity.percent)
-            .groupBy("node", "size")
+            .groupBy("node", "size", "n_shared")
             .agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
             .select("*", F.posexplode("hubs").alias("place", "hub"))
-            .selectExpr("node", "size", "hub", "slice(hubs, 1, place) AS earlier")
+            .selectExpr("node", "size", "n_shared", "hub", "slice(hubs, 1, place) AS earlier")
         )
 
     def all_links(self) -> DataFrame:
@@ -181,22 +180,8 @@ class _Join:
         filled = ordered.running_sum("filled", self._weight()).rows()
         tree = F.expr(f"(filled - 1) div {self._similarity.tree_shingles}")
         leaves = save_step(filled.withColumn("tree", tree))
-
-        roots = leaves.groupBy("hub", "tree").agg(
-            F.min("size").alias("smallest"),
-            F.max("size").alias("largest"),
-            F.max("is_open").alias("is_open"),
-        )
-        # Open members sort last, so the later tree of a pair is open if either is.
-        tree_pairs = (
-            roots.alias("x")
-            .join(roots.where("is_open").alias("y"), "hub")
-            .where(f"x.tree <= y.tree AND 100 * x.largest >= {percent} * y.smallest")
-            .selectExpr("hub", "x.tree AS ours", "y.tree AS theirs")
-        )
-        meetings = tree_pairs.withColumn(
-            "tree", F.explode(F.array_distinct(F.array("ours", "theirs")))
-        )
+        both_trees = F.explode(F.array_distinct(F.array("ours", "theirs")))
+        meetings = tree_pairs(leaves, percent).withColumn("tree", both_trees)
         invited = leaves.select("hub", "tree", "node", "earlier").join(meetings, ["hub", "tree"])
         tasks = invited.join(self._sets.drop("prefix"), "node").groupBy("hub", "ours", "theirs")
         return save_step(tasks.applyInArrow(lambda rows: _traverse(rows, percent), _STARS_SCHEMA))
@@ -204,13 +189,34 @@ class _Join:
     def grouped_nodes(self, stars: DataFrame) -> DataFrame:
         """Each node with the `keeper` of its component: the `first` row of all its nodes."""
         linked = connected_components(stars).select("node", "component")
-        keepers = linked.join(self._nodes, "node").groupBy("component").agg(
-            F.min("first").alias("keeper")
-        )
+        components = linked.join(self._nodes, "node").groupBy("component")
+        keepers = components.agg(F.min("first").alias("keeper"))
         nodes = left_enrich(self._nodes, join_lookup(linked, keepers, "component"), "node")
         return nodes.withColumn("keeper", F.coalesce("keeper", "first"))
 
 
+def tree_pairs(leaves: DataFrame, percent: int) -> DataFrame:
+    """The top of the traversal: in each forest, the trees `ours` and `theirs` that may hold a link.
+
+    Sets overlap by no more than their `n_shared` shingles, so the many documents that have just a
+    long banner in common are ruled out here.
+    """
+    roots = leaves.groupBy("hub", "tree").agg(
+        F.min("size").alias("smallest"),
+        F.max("n_shared").alias("n_shared"),
+        F.max("is_open").alias("is_open"),
+    )
+    overlap = "least(x.n_shared, y.n_shared)"
+    # Open members sort last, so the later tree of a pair is open if either is.
+    return (
+        roots.alias("x")
+        .join(roots.where("is_open").alias("y"), "hub")
+        .where("x.tree <= y.tree")
+        .where(f"100L * {overlap} >= {percent} * (x.smallest + y.smallest - {overlap})")
+        .selectExpr("hub", "x.tree AS ours", "y.tree AS theirs")
+    )
+
+
 def _with_peers(members: DataFrame, percent: int) -> DataFrame:
     """The members with another of about their size in the forest.
 
@@ -285,8 +291,7 @@ def _digests(sets: Ragged) -> pa.Array:
 def _traverse(leaves: pa.Table, percent: int) -> pa.Table:
     """Join two trees, or one with itself.
 
-    Per linked node `a`: the smallest node `b` that it is connected to, and the rows it `links`
-    with.
+    Per linked node `a`: the smallest node `b` connected to it, and its `links` to other rows.
     """
     leaves = leaves.sort_by([("tree", "ascending"), ("size", "ascending")])
     nodes, trees, sizes, copies = (

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from crewbook.llm import jaccard
 from crewbook.llm.arrays import Ragged
 from crewbook.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from crewbook.llm.queries import near_duplicate_groups
@@ -86,6 +87,22 @@ def test_one_row_of_each_group_stays(spark, similarity):
     assert_rows(kept.select("doc_id", "text"), wanted)
 
 
+def test_large_groups_are_deduplicated_without_pairing_all_their_trees(spark, monkeypatch):
+    tree_pairs, paired = jaccard.tree_pairs, []
+
+    def counting(leaves, percent):
+        paired.append(tree_pairs(leaves, percent).count())
+        return tree_pairs(leaves, percent)
+
+    monkeypatch.setattr(jaccard, "tree_pairs", counting)
+    near_copies = [f"{prose(1, 100)} copy{n}" for n in range(700)]
+    with_banner = [f"{prose(2, 84)} {prose(n + 10, 20, 10**9)}" for n in range(700)]
+    kept = drop_near_duplicates(documents(spark, enumerate(near_copies + with_banner)), SMALL_TREES)
+    assert_rows(kept.select("doc_id"), zip([0, *range(700, 1400)]))
+    # Each of the two forests has 100 trees, which make 5,050 pairs.
+    assert sum(paired) < 500
+
+
 def test_an_empty_table(spark):
     assert jaccard_join(documents(spark, [])).isEmpty()
 
