@@ -42,14 +42,11 @@ def format_preferences(
     that it is rendering. Other columns are ignored, and empty tables give no pairs.
     """
     turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
-    in_order = Window.partitionBy("conv_id", "side").orderBy(
-        F.asc_nulls_last("turn"), "role", "text"
-    )
+    one_side = Window.partitionBy("conv_id", "side")
+    place = F.row_number().over(one_side.orderBy(F.asc_nulls_last("turn"), "role", "text"))
     # Copies of a row are merged first, so that they cannot flood one task. All later steps share
     # one partitioning.
-    placed = turns.distinct().repartition("conv_id").withColumn(
-        "place", F.row_number().over(in_order)
-    )
+    placed = turns.distinct().repartition("conv_id").withColumn("place", place)
 
     both_sides = Window.partitionBy("conv_id", "place", "role", "text")
     differs_at = F.when(F.count("*").over(both_sides) < 2, F.col("place"))
