@@ -301,23 +301,26 @@ def _traverse(leaves: pa.Table, percent: int) -> pa.Table:
     cut = np.searchsorted(trees, trees[-1])
     theirs = Nodes(bitmaps[cut:], sizes[cut:], sizes[cut:])
     ours = Nodes(bitmaps[:cut], sizes[:cut], sizes[:cut]) if cut else theirs
-    left, right = similar_pairs(ours, theirs, percent)
-    right += cut
-
     hubs = bitmaps_of(Ragged.of_lists(leaves["earlier"]))
-    is_new = (left != right) & (common_bits(hubs, hubs, left, right) == 0)
-    ends = np.concatenate([left[is_new], right[is_new]])
-    others = np.concatenate([right[is_new], left[is_new]])
-    links = np.bincount(ends, copies[others], len(nodes)).astype(np.int64)
-    centres = _smallest_connected(nodes, ends, others)
-    return pa.table({"a": nodes, "b": centres, "links": links}).filter(links > 0)
-
-
-def _smallest_connected(nodes: np.ndarray, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each node, the smallest that it is connected to by edges given in both directions."""
-    by_rank = np.argsort(nodes)
-    labels = np.argsort(by_rank)
-    while (labels[ends] != labels[others]).any():
-        np.minimum.at(labels, ends, labels[others])
-        labels = labels[by_rank[labels]]
-    return nodes[by_rank[labels]]
+
+    links, groups = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for left, right in similar_pairs(ours, theirs, percent):
+        right = right + cut
+        is_new = (left != right) & (common_bits(hubs, hubs, left, right) == 0)
+        left, right = left[is_new], right[is_new]
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+        groups = _united(groups, left, right)
+    centres = nodes.copy()
+    np.minimum.at(centres, groups, nodes)
+    return pa.table({"a": nodes, "b": centres[groups], "links": links}).filter(links > 0)
+
+
+def _united(groups: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each place's first connected place, as `groups` has it, after some more links."""
+    while (groups[left] != groups[right]).any():
+        ends = groups[left], groups[right]
+        np.minimum.at(groups, np.maximum(*ends), np.minimum(*ends))
+        while (groups != groups[groups]).any():
+            groups = groups[groups]
+    return groups

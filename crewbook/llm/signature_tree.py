@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from crewbook.llm.arrays import Ragged
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 _CHILDREN = 4
+_PARENTS_AT_ONCE = 2048
 _WORDS_AT_ONCE = 1 << 17
 
 
@@ -53,19 +57,26 @@ def common_bits(
     return counts
 
 
-def similar_pairs(ours: Nodes, theirs: Nodes, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def similar_pairs(ours: Nodes, theirs: Nodes, percent: int) -> Iterator[Pairs]:
     """The pairs of nodes, one of each level, under which two sets may be `percent` alike.
 
-    For leaves this is the exact answer. Pass the same object twice to get each unordered pair once;
-    a node is then paired with itself too. Order the leaves so that similar sets are neighbours.
+    For leaves this is the exact answer. It comes in batches of bounded size, depth first. Pass the
+    same object twice to get each unordered pair once; a node is then paired with itself too. Order
+    the leaves so that similar sets are neighbours.
     """
     if len(ours.smallest) <= _CHILDREN and len(theirs.smallest) <= _CHILDREN:
-        left_parents = right_parents = np.zeros(1, np.int64)
+        parents = [np.zeros((2, 1), np.int64)]
     else:
         above = ours.parents()
-        others = above if theirs is ours else theirs.parents()
-        left_parents, right_parents = similar_pairs(above, others, percent)
+        parents = similar_pairs(above, above if theirs is ours else theirs.parents(), percent)
+    for left, right in parents:
+        for first in range(0, len(left), _PARENTS_AT_ONCE):
+            some = slice(first, first + _PARENTS_AT_ONCE)
+            yield _promising_children(ours, theirs, (left[some], right[some]), percent)
+
 
+def _promising_children(ours: Nodes, theirs: Nodes, parents: Pairs, percent: int) -> Pairs:
+    left_parents, right_parents = parents
     left_child, right_child = np.divmod(np.arange(_CHILDREN**2), _CHILDREN)
     left = (left_parents[:, None] * _CHILDREN + left_child).ravel()
     right = (right_parents[:, None] * _CHILDREN + right_child).ravel()

@@ -53,6 +53,17 @@ def corpus():
     return [*enumerate(texts), *odd_rows(), (None, base), (9500, edited(prose(99, 30_000), 1, 300))]
 
 
+def pairs_of(ours, theirs):
+    return [pair for batch in similar_pairs(ours, theirs, 75) for pair in zip(*batch)]
+
+
+def test_a_million_links_come_in_small_batches():
+    sizes = np.ones(1000, int)
+    leaves = Nodes(np.ones((1000, 1), np.uint64), sizes, sizes)
+    batches = [len(left) for left, _ in similar_pairs(leaves, Nodes(*leaves), 75)]
+    assert sum(batches) == 10**6 and max(batches) < 50_000
+
+
 def test_dual_traversal_finds_exactly_the_similar_sets():
     rng = random.Random(1)
     sets = [
@@ -64,13 +75,13 @@ def test_dual_traversal_finds_exactly_the_similar_sets():
     )
     leaves = Nodes(bitmaps_of(laid), laid.sizes, laid.sizes)
     wanted = {(a, b) for a, b in itertools.combinations(range(150), 2) if alike(sets[a], sets[b])}
-    assert {(a, b) for a, b in zip(*similar_pairs(leaves, leaves, 75)) if a != b} == wanted
+    assert {(a, b) for a, b in pairs_of(leaves, leaves) if a != b} == wanted
     few, many = (Nodes(*(column[part] for column in leaves)) for part in (slice(3), slice(3, None)))
-    assert {(a, b + 3) for a, b in zip(*similar_pairs(few, many, 75))} == {
+    assert {(a, b + 3) for a, b in pairs_of(few, many)} == {
         (a, b) for a, b in wanted if a < 3 <= b
     }
     inner = leaves.parents()
-    assert len(similar_pairs(inner, inner, 75)[0]) < len(inner.smallest) ** 2 / 4
+    assert len(pairs_of(inner, inner)) < len(inner.smallest) ** 2 / 4
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), SMALL_TREES])
