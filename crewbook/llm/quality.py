@@ -95,7 +95,7 @@ def train_quality_model(
     scores 0.5. Other columns play no part.
     """
     sample = save_step(_labelled_sample(docs, labels, training))
-    state = np.zeros((2, 1 << training.bits))
+    state = np.zeros((2, 1 << training.bits), np.float32)
     for epoch in range(training.epochs):
         state = state + _epoch_change(sample, state, training, epoch)
     return QualityModel(_weights(state, training), training)
@@ -159,19 +159,29 @@ def _epoch_change(
     shared = sample.sparkSession.sparkContext.broadcast(state)
 
     def learn(examples: pa.Table) -> pa.Table:
-        own = shared.value.copy()
+        own = shared.value.astype(float)
         examples = examples.sort_by("turn")
         texts, labels = examples["text"], examples["label"].to_numpy()
         for rows in text_slices(texts):
             follow_the_leader(own, texts[rows], labels[rows], training)
-        change = (own - shared.value).tobytes()
-        return pa.table({"learner": examples["learner"][:1], "change": [change]})
-
-    shuffled = sample.withColumn("turn", F.xxhash64(F.lit(epoch), "doc_id"))
-    # One row of fixed size per learner.
-    learnt = shuffled.groupBy("learner").applyInArrow(learn, "learner int, change binary").collect()
-    changes = [np.frombuffer(row.change).reshape(state.shape) for row in sorted(learnt)]
-    return sum(changes) / max(len(changes), 1)
+        change = (own - shared.value).astype(np.float32)
+        return pa.table({"learner": examples["learner"][:1], "change": [change.tobytes()]})
+
+    def average(learnt: pa.Table) -> pa.Table:
+        changes = Ragged.of_bytes(learnt.sort_by("learner")["change"]).values.view(np.float32)
+        return pa.table({"change": [changes.reshape(len(learnt), -1).mean(axis=0).tobytes()]})
+
+    # One row of fixed size per learner, and then one in all; none if the sample is empty.
+    averaged = (
+        sample.withColumn("turn", F.xxhash64(F.lit(epoch), "doc_id"))
+        .groupBy("learner")
+        .applyInArrow(learn, "learner int, change binary")
+        .groupBy()
+        .applyInArrow(average, "change binary")
+        .collect()
+    )
+    shared.unpersist()
+    return sum(np.frombuffer(change, np.float32).reshape(state.shape) for (change,) in averaged)
 
 
 def follow_the_leader(
