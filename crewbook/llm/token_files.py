@@ -8,8 +8,9 @@ token. `<path>/parts` tells where each file starts in the token stream; it is wr
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crewbook.llm.arrays import Ragged, small_batches
-from crewbook.llm.hashing import split_words
+from crewbook.llm.hashing import split_words, string_hashes
 from crewbook.llm.shards import piece_count, texts_of
 
 _TOKENS_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
 _PARTS_SCHEMA = "part int, part_start long"
 _REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
+_LETTERS_THEN_MARKS = "^([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:#$%&*]*)$"
 
 
 @dataclass(frozen=True)
@@ -63,24 +65,25 @@ def write_token_files(
     """Encode each whole text, append `end_id`, and write the ids to the new folder `path`.
 
     `tokenizer_file` is a JSON file of the tokenizers library, which only the submitting machine
-    needs. Set `word_by_word` for a tokenizer that splits at white space and drops it: a task then
-    encodes each distinct word once, with the same result, and is many times faster.
+    needs. Set `word_by_word` for a tokenizer that ignores case and white space and splits marks
+    from letters: a task then encodes each distinct word once, with the same result, many times
+    faster.
 
     A null or empty text gives the end id alone. Repeated rows are all written, and rows with one
     `doc_id` are ordered by text; a null id comes first. An empty table gives an empty corpus.
+    No text is truncated, and other columns are ignored.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text("utf-8")
     if word_by_word:
-        _require_blind_to_white_space(_load(definition))
+        _require_word_level(_load(definition))
     shared_definition = spark.sparkContext.broadcast(definition)
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _load(shared_definition.value)
-        encoder = _WordEncoder(tokenizer) if word_by_word else _TextEncoder(tokenizer)
+        encode = _encoder(_load(shared_definition.value), word_by_word)
         written = 0
         for batch in small_batches(batches):
-            bare = encoder.encode(batch["text"])
+            bare = encode(batch["text"])
             ids = Ragged.of_sizes(np.insert(bare.values, bare.offsets[1:], end_id), bare.sizes + 1)
             yield pa.record_batch(
                 {
@@ -132,57 +135,71 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _require_blind_to_white_space(tokenizer: Tokenizer) -> None:
-    probe = pa.array([" It's one,  two\tor\n3 . "])
-    encoded = (kind(tokenizer).encode(probe).values for kind in (_TextEncoder, _WordEncoder))
+def _require_word_level(tokenizer: Tokenizer) -> None:
+    probe = pa.array([" It's One,  TWO!!\tor\n3 . "])
+    encoded = (_encoder(tokenizer, word_by_word)(probe).values for word_by_word in (False, True))
     if not np.array_equal(*encoded):
-        raise ValueError("this tokenizer encodes white space, so it cannot work word by word")
+        raise ValueError("this tokenizer encodes case or white space; it cannot work word by word")
 
 
-class _TextEncoder:
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+def _encoder(tokenizer: Tokenizer, word_by_word: bool) -> Callable[[pa.Array], Ragged]:
+    if not word_by_word:
+        return partial(_encode_texts, tokenizer)
+    plain_words = _WordMemory(partial(_encode_words, tokenizer))
+    return _WordMemory(lambda words: plain_words.encode(_plainly_spelled(words))).encode
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        encode = self._tokenizer.encode
-        ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return Ragged.of_lists(pa.array(ids, pa.list_(pa.int32())))
+
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
+    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+    return Ragged.of_lists(pa.array(ids, pa.list_(pa.int32())))
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
+    parts = [Ragged.empty(np.int32)]
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
+        parts.append(Ragged.of_sizes(np.array(encoding.ids, np.int32), sizes))
+    return Ragged.stacked(parts)
 
 
-class _WordEncoder:
-    """Remembers the ids of the words that it has met, and starts afresh when they fill its room."""
+def _plainly_spelled(words: pa.Array) -> pa.Array:
+    """`Word!!` as `word !!`, whose parts are more likely to be known. Other words stay."""
+    parted = pc.replace_substring_regex(words, _LETTERS_THEN_MARKS, r"\1 \2", max_replacements=1)
+    return pc.if_else(pc.equal(parted, words), words, pc.ascii_lower(parted))
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+
+class _WordMemory:
+    """Encodes texts from the remembered ids of their words. It starts afresh when it is full."""
+
+    def __init__(self, encode_words: Callable[[pa.Array], Ragged]):
+        self._encode_words = encode_words
         self._forget()
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = Ragged.of_sizes(np.zeros(0, np.int32), np.zeros(0, np.int64))
+        # Sorted word hashes, each with its row of ids. The last one only ends every search.
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._ids = Ragged.empty(np.int32)
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if self._words.nbytes + self._ids.values.nbytes > _REMEMBERED_BYTES:
+        if self._hashes.nbytes + self._ids.values.nbytes > _REMEMBERED_BYTES:
             self._forget()
         vocabulary, words = split_words(texts)
-        rows = self._rows_of(vocabulary.cast(pa.large_string()))
+        rows = self._rows_of(vocabulary)
         ids = self._ids.take(rows).take(words.values)
         return Ragged(ids.values, ids.offsets[words.offsets])
 
     def _rows_of(self, vocabulary: pa.Array) -> np.ndarray:
-        places = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        rows = np.full(len(vocabulary), -1)
-        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
-        is_new = rows < 0
-        rows[is_new] = len(self._words) + np.arange(is_new.sum())
-        self._learn(vocabulary.filter(is_new))
+        hashes = string_hashes(vocabulary)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        is_new = self._hashes[places] != hashes[order]
+        new = order[is_new]
+        rows = np.empty(len(order), np.int32)
+        rows[order] = self._rows[places]
+        rows[new] = len(self._hashes) - 1 + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+        self._rows = np.insert(self._rows, places[is_new], rows[new])
+        self._ids = Ragged.stacked([self._ids, self._encode_words(vocabulary.take(new))])
         return rows
-
-    def _learn(self, words: pa.Array) -> None:
-        learnt = [self._ids]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-            learnt.append(Ragged.of_sizes(np.array(encoding.ids, np.int32), sizes))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids = Ragged.stacked(learnt)

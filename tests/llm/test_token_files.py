@@ -1,6 +1,7 @@
 """Token files: an exact round trip, and their layout."""
 
 import os
+import random
 import struct
 import zlib
 from itertools import accumulate
@@ -36,8 +37,13 @@ def test_round_trip(spark, tmp_path, monkeypatch, name, word_by_word):
     monkeypatch.setattr(arrays, "SLICE_BYTES", 500)
     monkeypatch.setattr(token_files, "_REMEMBERED_BYTES", 4000)
     tricky = "It's ΟΔΟΣ e ́ é İx a b\x85c <|endoftext|> x<|endoftext|>y 'll 3.14"
+    rng = random.Random(4)
+    bits = [*"aZÉßÿ×1.,!#' \n", "\u0301", "Word", "<|ENDOFTEXT|>", "<|endoftext|>", "'S"]
+    tricky += "".join(rng.choices(bits, k=20_000))
     rows = [(n * 7 % 100, prose(n, 40, 200)) for n in range(100)] + odd_rows() + [(None, tricky)]
-    write_token_files(documents(spark, rows), str(tmp_path / "out"), tokenizer_file(name), 2, word_by_word)
+    write_token_files(
+        documents(spark, rows), str(tmp_path / "out"), tokenizer_file(name), 2, word_by_word
+    )
     assert_rows(read_token_files(spark, str(tmp_path / "out")), encoded(rows, name))
 
 
@@ -47,7 +53,9 @@ def test_the_layout_allows_selective_reads(spark, tmp_path):
     layout = Layout(row_group_bytes=64 << 10, page_bytes=8 << 10, page_rows=16)
     write_token_files(docs, path, tokenizer_file(WORD_LEVEL), 2, True, layout)
     files = [pq.ParquetFile(file) for file in sorted(Path(path, "tokens").glob("*.parquet"))]
-    assert [n for file in files for n in file.read(["doc_id"])["doc_id"].to_pylist()] == list(range(1200))
+    assert [
+        n for file in files for n in file.read(["doc_id"])["doc_id"].to_pylist()
+    ] == list(range(1200))
     assert max(file.num_row_groups for file in files) > 1
     doc_ids, *_, ids = map(files[0].metadata.row_group(0).column, range(5))
     assert "DELTA_BINARY_PACKED" in doc_ids.encodings and "RLE_DICTIONARY" in ids.encodings
