@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbook.llm.arrays import Ragged, small_batches, whole
+from crewbook.operators.joins import exclude_flagged, keep_known_keys
+from crewbook.scratch import save_step
 
 SHARD_BYTES = 8 << 20
 _BYTES_PER_ROW = 32
@@ -26,36 +29,66 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def _room() -> Column:
+    return F.octet_length("text") + _BYTES_PER_ROW
+
+
+def _row_hash() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def text_bytes(texts: DataFrame) -> int:
     """The room that the rows take: their text, and a little for each row."""
-    return texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
+    return texts.agg(F.sum(_room())).first()[0] or 0
 
 
-def piece_count(texts: DataFrame, piece_bytes: int) -> int:
+def piece_count(spark: SparkSession, total_bytes: int, piece_bytes: int) -> int:
     """Into how many pieces to cut the rows: enough for all cores, and none above `piece_bytes`."""
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    return max(cores, -(-text_bytes(texts) // piece_bytes))
+    return max(spark.sparkContext.defaultParallelism, -(-total_bytes // piece_bytes))
 
 
 class Shards:
     """Documents grouped by a hash of id and text, so that a repeated task sees the same shard.
 
     What one visit to a shard found can thus refer to its contents by position. Within one query,
-    all visits read the same shuffle, which holds the texts compressed.
+    all visits read the same shuffle, which holds the texts compressed. A row that is repeated more
+    often than one shard has room for is counted first, and its copies are dealt over many shards.
     """
 
     def __init__(
         self, docs: DataFrame, shard_bytes: int = SHARD_BYTES, more: Sequence[Column] = ()
     ):
         texts = texts_of(docs, *more)
-        self.count = piece_count(texts, shard_bytes)
+        equal_rows = texts.groupBy(_row_hash().alias("row_hash"))
+        sizes = equal_rows.agg(F.sum(_room()).alias("room"), F.count("*").alias("copies"))
+        is_hot = (F.col("room") > shard_bytes) & (F.col("copies") > 1)
+        total_bytes, has_hot_rows = sizes.agg(F.sum("room"), F.bool_or(is_hot)).first()
+        self.count = piece_count(docs.sparkSession, total_bytes or 0, shard_bytes)
         self.capacity = self.count * shard_bytes
-        placed = texts.withColumns({"shard": self.shard(), "text": F.col("text").cast("binary")})
+
+        placed = texts.withColumns({"shard": self.shard(), "copies": F.lit(1)})
+        if has_hot_rows:
+            placed = self._spread(placed, save_step(sizes.where(is_hot)), shard_bytes)
+        placed = placed.withColumn("text", F.col("text").cast("binary"))
         self._rows = placed.mapInArrow(_compress, placed.schema).repartition("shard")
 
     def shard(self) -> Column:
-        """The shard that holds a row of `texts_of(docs)`."""
-        return F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
+        """The shard that holds a row of `texts_of(docs)`, or at least one of its copies."""
+        return F.pmod(_row_hash(), F.lit(self.count))
+
+    def _spread(self, placed: DataFrame, hot: DataFrame, shard_bytes: int) -> DataFrame:
+        """Bundle the `copies` of each `hot` row, and deal the bundles from its own shard onward."""
+        hashed = placed.withColumn("row_hash", _row_hash())
+        equal_rows = keep_known_keys(hashed, hot, "row_hash").groupBy(placed.drop("copies").columns)
+        per_bundle = F.ceil(shard_bytes / _room())
+        bundle = F.explode(F.sequence(F.lit(0), F.ceil(F.col("count") / per_bundle) - 1))
+        dealt = {
+            "shard": (F.col("shard") + F.col("bundle")) % self.count,
+            "copies": F.least(per_bundle, F.col("count") - F.col("bundle") * per_bundle),
+        }
+        bundles = equal_rows.count().withColumn("bundle", bundle).withColumns(dealt)
+        others = exclude_flagged(hashed, hot, "row_hash")
+        return others.select(placed.columns).union(bundles.select(placed.columns))
 
     def visit(
         self,
@@ -105,7 +138,8 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _decompress(rows: pa.Table) -> pa.Table:
     by_id = [(name, "ascending") for name in rows.column_names]
-    rows = rows.take(pc.sort_indices(rows, by_id, null_placement="at_start"))
+    order = pc.sort_indices(rows, by_id, null_placement="at_start").to_numpy()
+    rows = rows.drop_columns("copies").take(np.repeat(order, rows["copies"].to_numpy()[order]))
     texts = map(zstandard.ZstdDecompressor().decompress, Ragged.of_bytes(rows["text"]).rows())
     plain = pa.array(texts, pa.binary()).view(pa.string())
     return rows.set_column(rows.column_names.index("text"), "text", plain)

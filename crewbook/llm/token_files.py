@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from crewbook.llm.arrays import Ragged, small_batches
 from crewbook.llm.hashing import split_words, string_hashes
-from crewbook.llm.shards import piece_count, texts_of
+from crewbook.llm.shards import piece_count, text_bytes, texts_of
 
 _TOKENS_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
 _PARTS_SCHEMA = "part int, part_start long"
@@ -97,10 +97,13 @@ def write_token_files(
             written += len(ids.values)
 
     texts = texts_of(docs)
+    files = piece_count(spark, text_bytes(texts), layout.file_text_bytes)
+    # The origin lets a file end among the copies of one row, and is the same in a repeated task.
     (
-        texts.repartitionByRange(piece_count(texts, layout.file_text_bytes), "doc_id", "text")
+        texts.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(files, "doc_id", "text", "origin")
         .sortWithinPartitions("doc_id", "text")
-        .withColumn("part", F.spark_partition_id())
+        .select("doc_id", "text", F.spark_partition_id().alias("part"))
         .mapInArrow(encode_part, _TOKENS_SCHEMA)
         .write.options(**layout.writer_options())
         .parquet(f"{path}/tokens")
