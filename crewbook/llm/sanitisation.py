@@ -3,9 +3,9 @@
 Masking an address is of little use if a name that always stands beside it stays. Following Sánchez
 and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016), a term t
 discloses PMI(e, t) = log(p(e | t) / p(e)) of the -log p(e) that identify a protected entity e. The
-probabilities are shares of all documents, and e and t co-occur where they stand close together.
+probabilities are shares of all documents, and e and t co-occur in each document that has both.
 
-In a document that mentions an entity, a nearby term that discloses too much of it is changed
+In a document that mentions an entity, any term that discloses too much of it is changed
 everywhere: generalised to its first letters if these are common enough to be safe, or else removed.
 Documents without personal data are left alone, and their texts are never shuffled.
 """
@@ -32,13 +32,12 @@ _SPANS_TYPE = "array<struct<start: long, end: long, kind: string>>"
 class Policy:
     """A term is changed if it discloses `most_disclosure` of an entity's information, or more.
 
-    It must stand within `reach` characters of the entity in `least_documents` documents, since a
-    single meeting is no evidence. A generalised term keeps `stem_length` characters.
+    It must share `least_documents` documents with the entity, at any distance, since a single
+    meeting is no evidence. A generalised term keeps `stem_length` characters.
     """
 
     most_disclosure: float = 0.9
     least_documents: int = 2
-    reach: int = 200
     stem_length: int = 3
 
 
@@ -71,13 +70,12 @@ def _revealing_terms(
     texts: DataFrame, personal: DataFrame, mentions: DataFrame, policy: Policy
 ) -> DataFrame:
     """The changes (`row`, `start`, `end`, `kind`, `new`) to terms that disclose too much."""
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    recurring = join_lookup(
-        mentions, entities.where(F.col("with_entity") >= policy.least_documents), "entity"
-    )
-    terms = save_step(_unmasked_terms(keep_known_keys(personal, recurring, "row"), mentions))
-    meetings = save_step(_meetings(terms, recurring, policy.reach))
-    risks = join_lookup(meetings, _risky_pairs(texts, meetings, policy), ["entity", "term"])
+    entities = save_step(_entities(mentions).where(F.col("with_entity") >= policy.least_documents))
+    mentioning = keep_known_keys(personal, entities, "row")
+    terms = save_step(_unmasked_terms(mentioning, mentions))
+    # A term counts inside a mention too, as in the vocabulary, unless it is masked everywhere.
+    held = keep_known_keys(mentioning.select("row", _each_term()), terms, "term")
+    risks = _risks(texts, held, entities, policy)
     verdicts = risks.groupBy("row", "term").agg(F.bool_and("stem_is_safe").alias("stem_is_safe"))
     stem = F.concat(F.substring("match", 1, policy.stem_length), F.lit("…"))
     return terms.join(verdicts, ["row", "term"]).select(
@@ -98,26 +96,27 @@ def _unmasked_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     return terms.select("row", "start", "end", "match", F.lower("match").alias("term"))
 
 
-def _meetings(terms: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
-    """Per `row`, each `entity` with each `term` that starts within `reach` of a mention's start.
+def _each_term() -> Column:
+    """One row for each distinct `term` of the whole `text`."""
+    terms = F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), 0)
+    return F.explode(F.array_distinct(terms)).alias("term")
+
 
-    The join is on stretches of the text, so a list of many addresses makes no square of pairs.
+def _entities(mentions: DataFrame) -> DataFrame:
+    """Each `row` with each `entity` in it, and the number of documents `with_entity`.
+
+    Entities that are in just the same documents are disclosed by the same terms. One stands for
+    them all, so a list of many names and addresses makes no square of pairs, nor do its copies.
     """
-    stretch = F.expr(f"start div {reach}")
-    around = mentions.select(
-        "row",
-        "entity",
-        "with_entity",
-        F.col("start").alias("mentioned_at"),
-        F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch"),
-    )
-    near = terms.withColumn("stretch", stretch).join(around, ["row", "stretch"])
-    within = near.where(F.abs(F.col("start") - F.col("mentioned_at")) <= reach)
-    return within.select("row", "entity", "with_entity", "term").distinct()
+    placed = mentions.select("row", "entity").distinct()
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "row")) for seed in range(2)))
+    counted = placed.groupBy("entity").agg(F.count("*").alias("with_entity"), digest.alias("rows"))
+    chosen = counted.groupBy("with_entity", "rows").agg(F.min("entity").alias("entity"))
+    return join_lookup(placed, chosen.drop("rows"), "entity")
 
 
-def _risky_pairs(texts: DataFrame, meetings: DataFrame, policy: Policy) -> DataFrame:
-    """Each `entity` with each `term` that discloses too much, and whether its `stem_is_safe`."""
+def _risks(texts: DataFrame, held: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
+    """Per `row`, each `term` that discloses too much of an `entity`, and if its `stem_is_safe`."""
     documents = texts.count()
 
     def discloses_too_much(chance_given_term: Column) -> Column:
@@ -125,23 +124,27 @@ def _risky_pairs(texts: DataFrame, meetings: DataFrame, policy: Policy) -> DataF
         disclosed = information + F.log(chance_given_term)
         return (disclosed > 0) & (disclosed >= policy.most_disclosure * information)
 
-    own_terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), 0))
-    terms = texts.select(F.explode(own_terms).alias("term"))
-    counted = terms.groupBy("term").agg(F.count("*").alias("with_term"))
-    vocabulary = save_step(counted).withColumn("stem", F.substring("term", 1, policy.stem_length))
-    stems = vocabulary.groupBy("stem").agg(F.max("with_term").alias("with_stem"))
+    counted = texts.select(_each_term()).groupBy("term").agg(F.count("*").alias("with_term"))
+    vocabulary = save_step(counted)
+    stem = F.substring("term", 1, policy.stem_length).alias("stem")
+    stems = vocabulary.groupBy(stem).agg(F.max("with_term").alias("with_stem"))
 
-    pairs = meetings.groupBy("entity", "with_entity", "term").agg(F.count("*").alias("together"))
-    supported = join_lookup(
-        pairs.where(F.col("together") >= policy.least_documents), vocabulary, "term"
-    )
-    risky = supported.where(discloses_too_much(F.col("together") / F.col("with_term")))
+    def is_risky(together: Column) -> Column:
+        is_supported = together >= policy.least_documents
+        return is_supported & discloses_too_much(together / F.col("with_term"))
+
+    # A pair is not counted if it would be safe even with all the meetings that it could have.
+    paired = join_lookup(held, vocabulary, "term").join(entities, "row")
+    meetings = save_step(paired.where(is_risky(F.least("with_entity", "with_term"))))
+    pairs = meetings.groupBy("entity", "with_entity", "term", "with_term").count()
+    risky = pairs.where(is_risky(F.col("count"))).select("*", stem)
     # At worst a stem is in all documents of the entity, and in no more than its commonest term.
     stem_is_safe = ~discloses_too_much(F.col("with_entity") / F.col("with_stem"))
     is_shorter = F.length("term") > policy.stem_length
-    return join_lookup(risky, stems, "stem").select(
+    judged = join_lookup(risky, stems, "stem").select(
         "entity", "term", (is_shorter & stem_is_safe).alias("stem_is_safe")
     )
+    return join_lookup(meetings, judged, ["entity", "term"])
 
 
 def _rewrite(texts: DataFrame, changes: DataFrame) -> DataFrame:

@@ -78,6 +78,32 @@ def test_revealing_terms_are_generalised_or_removed(strained):
     assert not re.search("EvalPython|InPandas|InArrow", plan)
 
 
+def sanitised(spark, texts):
+    return [row.text for row in sorted(sanitise(documents(spark, enumerate(texts))).collect())]
+
+
+def test_terms_meet_entities_anywhere_in_a_document(strained):
+    body = "and so on " * 500
+    texts = [
+        *[f"Quux {body}mq@example.org 10.0.0.1"] * 2,
+        "Xyzzy and xyzzy@example.org",
+        *["xyzzy@example.org"] * 3,
+        *["and so on"] * 60,
+    ]
+    assert sanitised(strained, texts) == [
+        *[f"[removed] {body}[email] [ip]"] * 2,
+        "[removed] and [email]",
+        *["[email]"] * 3,
+        *texts[6:],
+    ]
+
+
+def test_a_repeated_directory_makes_no_square_of_pairs(spark):
+    directory = " ".join(f"name{n} user{n}@example.org" for n in range(10_000))
+    found = sanitised(spark, [directory, directory, "other"])
+    assert found == [*[" ".join(["[removed] [email]"] * 10_000)] * 2, "other"]
+
+
 def test_long_runs_and_long_lists_take_linear_time(spark):
     addresses = " ".join(f"user{n}@example.org" for n in range(10_000))
     texts = [
