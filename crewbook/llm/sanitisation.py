@@ -32,8 +32,9 @@ _SPANS_TYPE = "array<struct<start: long, end: long, kind: string>>"
 class Policy:
     """A term is changed if it discloses `most_disclosure` of an entity's information, or more.
 
-    It must share `least_documents` documents with the entity, at any distance, since a single
-    meeting is no evidence. A generalised term keeps `stem_length` characters.
+    Every entity is scored. Meeting in fewer than `least_documents` documents is weak evidence, so
+    p(e | t) is then smoothed: each missing meeting counts as one more document with the term alone.
+    A generalised term keeps `stem_length` characters.
     """
 
     most_disclosure: float = 0.9
@@ -70,12 +71,10 @@ def _revealing_terms(
     texts: DataFrame, personal: DataFrame, mentions: DataFrame, policy: Policy
 ) -> DataFrame:
     """The changes (`row`, `start`, `end`, `kind`, `new`) to terms that disclose too much."""
-    entities = save_step(_entities(mentions).where(F.col("with_entity") >= policy.least_documents))
-    mentioning = keep_known_keys(personal, entities, "row")
-    terms = save_step(_unmasked_terms(mentioning, mentions))
+    terms = save_step(_unmasked_terms(personal, mentions))
     # A term counts inside a mention too, as in the vocabulary, unless it is masked everywhere.
-    held = keep_known_keys(mentioning.select("row", _each_term()), terms, "term")
-    risks = _risks(texts, held, entities, policy)
+    held = keep_known_keys(personal.select("row", _each_term()), terms, "term")
+    risks = _risks(texts, held, save_step(_entities(mentions)), policy)
     verdicts = risks.groupBy("row", "term").agg(F.bool_and("stem_is_safe").alias("stem_is_safe"))
     stem = F.concat(F.substring("match", 1, policy.stem_length), F.lit("…"))
     return terms.join(verdicts, ["row", "term"]).select(
@@ -130,8 +129,8 @@ def _risks(texts: DataFrame, held: DataFrame, entities: DataFrame, policy: Polic
     stems = vocabulary.groupBy(stem).agg(F.max("with_term").alias("with_stem"))
 
     def is_risky(together: Column) -> Column:
-        is_supported = together >= policy.least_documents
-        return is_supported & discloses_too_much(together / F.col("with_term"))
+        missing = F.greatest(policy.least_documents - together, F.lit(0))
+        return discloses_too_much(together / (F.col("with_term") + missing))
 
     # A pair is not counted if it would be safe even with all the meetings that it could have.
     paired = join_lookup(held, vocabulary, "term").join(entities, "row")

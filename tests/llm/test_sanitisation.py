@@ -98,6 +98,11 @@ def test_terms_meet_entities_anywhere_in_a_document(strained):
     ]
 
 
+def test_an_entity_of_one_document_is_scored(spark):
+    texts = ["Call Zed on +1 202 555 0100 today", *["Call on us today"] * 2000]
+    assert sanitised(spark, texts) == ["Call [removed] on [phone] today", *texts[1:]]
+
+
 def test_a_repeated_directory_makes_no_square_of_pairs(spark):
     directory = " ".join(f"name{n} user{n}@example.org" for n in range(10_000))
     found = sanitised(spark, [directory, directory, "other"])
