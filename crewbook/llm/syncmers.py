@@ -34,8 +34,8 @@ _STRETCH = 1 << 16
 class Syncmers:
     """Anchors of `k` bytes, chosen by their inner substrings of `s` bytes."""
 
-    k: int = 32
-    s: int = 8
+    k: int = 16
+    s: int = 4
 
     def __post_init__(self):
         if not 0 < self.s < self.k:

@@ -31,6 +31,13 @@ def test_a_moved_passage_keeps_its_anchors_and_is_located():
     assert likeness == 2 * len(ours) / (len(ours) + len(theirs)) == align(theirs, ours)[0]
 
 
+def test_a_short_text_is_like_its_edited_version():
+    for seed in range(100):
+        text, other = prose(seed, 20)[:36], prose(seed + 100, 20)[:36]
+        assert align(anchors(text), anchors(text[:27] + other[:9]))[0] > 0
+        assert align(anchors(text), anchors(other))[0] == 0
+
+
 def test_likeness_at_the_extremes():
     pairs = [
         ("", ""),
