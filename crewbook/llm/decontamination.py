@@ -54,8 +54,8 @@ def find_contamination(
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, and its `matches` (`item_id`, `containment`) in ascending order.
 
-    `benchmark` has `item_id` and `text`. A to Z count as lower case. A text of fewer words than a
-    shingle is one shingle, so such an item matches only a document of just its words. Null and
+    `benchmark` has `item_id` and `text`. A to Z count as lower case. An item of fewer words than a
+    shingle is one shingle, and matches each document that has these words in a row. Null and
     empty texts match nothing, on either side. Repeated documents each get their row, and a repeated
     item is listed once. Either table may be empty. Texts of any length are searched whole, a
     containment right at the threshold counts, and other columns are ignored.
@@ -107,12 +107,13 @@ def _short(hashes: np.ndarray) -> np.ndarray:
 
 
 class _Index:
-    """One block of items: their shingle sets, and a `_Partition` per power of two in length."""
+    """One block of items: their shingle sets, and a `_Partition` per shingle width and span."""
 
     def __init__(self, items: pa.Table, search: Search):
         self._search = search
         self._ids = items["item_id"].to_pylist()
-        shingles = shingle_hashes(word_hashes(items["text"]), search.width)
+        words = word_hashes(items["text"])
+        shingles = shingle_hashes(words, search.width)
         self._sets = shingles.distinct()
 
         spans = 1 << np.ceil(np.log2(np.maximum(shingles.sizes, 1))).astype(int)
@@ -125,20 +126,22 @@ class _Index:
         entries = Ragged.stacked([self._sets.take(varied), Ragged.of_sizes(loose.values, ones)])
         owners = np.concatenate([varied, repetitive[loose.owners()]])
         spans = np.concatenate([spans[varied], ones])
-        self._partitions = [
-            _Partition(
-                span, owners[spans == span], entries.take(np.flatnonzero(spans == span)), search
-            )
-            for span in np.unique(spans)
-        ]
+        widths = np.minimum(words.sizes, search.width)[owners]
+        self._partitions: dict[int, list[_Partition]] = {}
+        for width, span in np.unique(np.column_stack([widths, spans]), axis=0).tolist():
+            rows = np.flatnonzero((widths == width) & (spans == span))
+            partition = _Partition(span, owners[rows], entries.take(rows), search)
+            self._partitions.setdefault(width, []).append(partition)
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it contains."""
-        shingles = shingle_hashes(word_hashes(texts), self._search.width)
+        words = word_hashes(texts)
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for partition in self._partitions:
-            for doc, candidates in partition.candidates(shingles):
-                found[doc] += self._verified(candidates, shingles.row(doc))
+        for width, partitions in self._partitions.items():
+            shingles = shingle_hashes(words, width)
+            for partition in partitions:
+                for doc, candidates in partition.candidates(shingles):
+                    found[doc] += self._verified(candidates, shingles.row(doc))
         match = pa.struct([("item_id", pa.int64()), ("containment", pa.float64())])
         return pa.array(found, pa.list_(match))
 

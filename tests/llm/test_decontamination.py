@@ -45,6 +45,17 @@ def test_the_search_equals_exact_containment(spark, search):
     assert_rows(found, list(brute_force(ROWS, ITEMS)))
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    items = list(enumerate(["red", "big cat", "a small dog", "four words in line"]))
+    rows = [(n, f"{prose(n, 300)} {text.upper()} {prose(n + 9, 300)}") for n, text in items]
+    rows += [(4, "big cat saw a small dog"), (5, "cat big reds four words in a line"), (6, "big")]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert_rows(
+        found.select("doc_id", "matches.item_id"),
+        [(0, [0]), (1, [1]), (2, [2]), (3, [3]), (4, [1, 2]), (5, []), (6, [])],
+    )
+
+
 def test_clean_documents_stay_whole(spark):
     docs = documents(spark, ROWS)
     kept = decontaminate(docs, benchmark(spark, ITEMS))
