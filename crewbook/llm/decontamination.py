@@ -6,8 +6,9 @@ document is read in half-overlapping windows twice as long as its largest item.
 a containment threshold then implies a Jaccard similarity, which sets the number of hash functions.
 Items that share a minimum with a window are verified on the exact shingles of the whole document.
 
-The corpus is only scanned, never shuffled. The benchmark is indexed in blocks of bounded size, and
-each block takes one scan.
+Tasks compute the items' signatures and the windows' minima, an equi-join pairs them, and tasks
+verify the pairs. The corpus is scanned three times, whatever the size of the benchmark: for the
+minima, for the texts to verify, and to hand each row its matches.
 """
 
 from __future__ import annotations
@@ -21,10 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewbook.llm.arrays import Ragged, ranges, run_starts, text_slices
+from crewbook.llm.arrays import Ragged, ranges, small_batches
 from crewbook.llm.hashing import chain, shingle_hashes, word_hashes
-from crewbook.llm.shards import text_bytes
-from crewbook.operators.ordering import SortedBlocks
+from crewbook.operators.joins import join_lookup, keep_known_keys
 from crewbook.scratch import save_step
 
 _MATCHES_TYPE = "array<struct<item_id: long, containment: double>>"
@@ -36,6 +36,7 @@ class Search:
 
     `miss_rate` bounds the chance to overlook an item that is just at the threshold, with its shared
     shingles no further apart than its own length. A verbatim copy is overlooked far more rarely.
+    A document is verified against about `block_bytes` of the items' shingles at a time.
     """
 
     width: int = 5
@@ -70,132 +71,194 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, search: Search = Search
 
 
 def _with_matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
-    marked = docs.select(F.struct("*").alias("doc"), F.array().cast(_MATCHES_TYPE).alias("matches"))
-    for number, items in enumerate(_item_blocks(benchmark, search.block_bytes)):
-        # A task holds one block's index at a time.
-        marked = save_step(marked) if number else marked
-        found = _matches_in(_Index(items, search), F.col("doc.text").cast("string"))
-        merged = F.sort_array(F.array_union("matches", found))
-        marked = marked.withColumn("matches", merged)
-    return marked
-
-
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items, in tables of at most `block_bytes` of text and one more item."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    digest = F.unhex(F.sha2(text, 256)).alias("digest")
+    texts = docs.select(digest, text.alias("text"))
+    items = save_step(_item_sets(benchmark, search.width))
+    candidates = save_step(_candidates(texts, items, search))
+    found = save_step(_verified(texts, items, candidates, search))
+    marked = join_lookup(docs.select(F.struct("*").alias("doc"), digest), found, "digest", "left")
+    return marked.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES_TYPE)))
+
+
+def _item_sets(benchmark: DataFrame, width: int) -> DataFrame:
+    """Each `item` with words: its `item_id`, its distinct `shingles`, their `width` and `span`."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words = word_hashes(batch["text"])
+            shingles = shingle_hashes(words, width)
+            sets = shingles.distinct()
+            spans = 1 << np.ceil(np.log2(np.maximum(shingles.sizes, 1))).astype(int)
+            yield pa.record_batch(
+                {
+                    "item_id": batch["item_id"],
+                    "width": np.minimum(words.sizes, width),
+                    # An item that mostly repeats itself would need too many hash functions for its
+                    # windows. Each of its shingles is signed on its own instead.
+                    "span": np.where(4 * sets.sizes > spans, spans, 1),
+                    "shingles": Ragged(sets.values.view(np.int64), sets.offsets).to_lists(),
+                }
+            )
+
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text")
-    items = items.where("text != ''")
-    if text_bytes(items) <= block_bytes:
-        yield items.toArrow()
-        return
-    ordered = SortedBlocks.of(items, [], ["item_id", "text"])
-    summed = ordered.running_sum("through", F.octet_length("text")).rows()
-    blocks = save_step(summed.withColumn("block", F.expr(f"through div {block_bytes}")))
-    for block in range(blocks.agg(F.max("block")).first()[0] + 1):
-        yield blocks.where(F.col("block") == block).select("item_id", "text").toArrow()
+    sets = items.mapInArrow(describe, "item_id long, width long, span long, shingles array<long>")
+    return sets.where("width > 0").withColumn("item", F.monotonically_increasing_id())
+
 
+def _candidates(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    """Each text's `digest` with each `item` that shares a minimum with one of its windows."""
+    partitions: list[_Partition] = []
+    for width, span, least in items.groupBy("width", "span").agg(F.min(_size())).collect():
+        first = partitions[-1].functions.stop if partitions else 0
+        count = search.hashes_needed(min(least, span) / (2 * span))
+        partitions.append(_Partition(width, span, range(first, first + count)))
 
-def _matches_in(index: _Index, text: Column) -> Column:
-    @F.arrow_udf(_MATCHES_TYPE)
-    def matches(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([index.matches(texts[rows]) for rows in text_slices(texts)])
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for partition in partitions:
+                yield from partition.signatures(batch)
+
+    signatures = save_step(items.mapInArrow(sign, "item long, key long"))
+    screen = _Screen(signatures)
 
-    return matches(text)
+    def read_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words = word_hashes(batch["text"])
+            widths = {partition.width for partition in partitions}
+            shingles = {width: shingle_hashes(words, width) for width in widths}
+            for partition in partitions:
+                docs, keys = partition.window_keys(shingles[partition.width], screen)
+                yield pa.record_batch({"digest": batch["digest"].take(docs), "key": keys})
+
+    minima = texts.mapInArrow(read_windows, "digest binary, key long")
+    return join_lookup(minima, signatures, "key").select("digest", "item").distinct()
+
+
+def _verified(
+    texts: DataFrame, items: DataFrame, candidates: DataFrame, search: Search
+) -> DataFrame:
+    """The `matches` of each `digest` that has any, by exact containment."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words, wanted = word_hashes(batch["text"]), batch["items"].flatten()
+            counts = batch["items"].value_lengths().to_numpy()
+            pairs = Ragged.of_sizes(np.arange(len(wanted)), counts)
+            sets, widths = _shingle_sets(wanted.field("shingles")), batch["width"].to_pylist()
+            shingles = {width: shingle_hashes(words, width) for width in set(widths)}
+            shares = np.empty(len(wanted))
+            for doc, rows in enumerate(pairs.rows()):
+                own = sets.take(rows)
+                is_shared = np.isin(own.values, shingles[widths[doc]].row(doc))
+                shares[rows] = own.sums(is_shared) / own.sizes
+            yield pa.record_batch(
+                {
+                    "digest": batch["digest"].take(pairs.owners()),
+                    "item_id": wanted.field("item_id"),
+                    "containment": shares,
+                }
+            )
+
+    blocks = 8 * (items.agg(F.sum(_size())).first()[0] or 0) // search.block_bytes + 1
+    bundles = (
+        join_lookup(candidates, items, "item")
+        .groupBy("digest", "width", F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block"))
+        .agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
+    )
+    suspects = keep_known_keys(texts, candidates, "digest").dropDuplicates(["digest"])
+    scored = suspects.join(bundles, "digest").mapInArrow(
+        verify, "digest binary, item_id long, containment double"
+    )
+    matches = F.sort_array(F.collect_set(F.struct("item_id", "containment"))).alias("matches")
+    return scored.where(F.col("containment") >= search.threshold).groupBy("digest").agg(matches)
+
+
+def _size() -> Column:
+    return F.size("shingles")
+
+
+def _shingle_sets(column: pa.Array) -> Ragged:
+    values, offsets = Ragged.of_lists(column)
+    return Ragged(values.view(np.uint64), offsets)
 
 
 def _short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 32).astype(np.uint32)
 
 
-class _Index:
-    """One block of items: their shingle sets, and a `_Partition` per shingle width and span."""
-
-    def __init__(self, items: pa.Table, search: Search):
-        self._search = search
-        self._ids = items["item_id"].to_pylist()
-        words = word_hashes(items["text"])
-        shingles = shingle_hashes(words, search.width)
-        self._sets = shingles.distinct()
-
-        spans = 1 << np.ceil(np.log2(np.maximum(shingles.sizes, 1))).astype(int)
-        # An item that mostly repeats itself would need too many hash functions for its windows.
-        # Each of its shingles is indexed on its own instead.
-        is_varied = 4 * self._sets.sizes > spans
-        varied, repetitive = np.flatnonzero(is_varied), np.flatnonzero(~is_varied)
-        loose = self._sets.take(repetitive)
-        ones = np.ones(len(loose.values), int)
-        entries = Ragged.stacked([self._sets.take(varied), Ragged.of_sizes(loose.values, ones)])
-        owners = np.concatenate([varied, repetitive[loose.owners()]])
-        spans = np.concatenate([spans[varied], ones])
-        widths = np.minimum(words.sizes, search.width)[owners]
-        self._partitions: dict[int, list[_Partition]] = {}
-        for width, span in np.unique(np.column_stack([widths, spans]), axis=0).tolist():
-            rows = np.flatnonzero((widths == width) & (spans == span))
-            partition = _Partition(span, owners[rows], entries.take(rows), search)
-            self._partitions.setdefault(width, []).append(partition)
-
-    def matches(self, texts: pa.Array) -> pa.Array:
-        """For each text, the items that it contains."""
-        words = word_hashes(texts)
-        found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for width, partitions in self._partitions.items():
-            shingles = shingle_hashes(words, width)
-            for partition in partitions:
-                for doc, candidates in partition.candidates(shingles):
-                    found[doc] += self._verified(candidates, shingles.row(doc))
-        match = pa.struct([("item_id", pa.int64()), ("containment", pa.float64())])
-        return pa.array(found, pa.list_(match))
+class _Screen:
+    """A bitmap of the signatures' keys, of at most 16 MB.
+
+    Nearly all windows match nothing, and it turns these away before the join. It never turns away
+    a key that an item has.
+    """
 
-    def _verified(self, items: np.ndarray, shingles: np.ndarray) -> list[tuple]:
-        wanted = self._sets.take(items)
-        containment = wanted.sums(np.isin(wanted.values, shingles)) / wanted.sizes
-        enough = np.flatnonzero(containment >= self._search.threshold)
-        return [(self._ids[items[place]], containment[place]) for place in enough]
+    def __init__(self, signatures: DataFrame):
+        bits = min(signatures.count().bit_length() + 8, 27)
+        self._shift = 64 - bits
+        slots = signatures.select(F.shiftrightunsigned("key", self._shift).alias("slot"))
+        by_word = slots.groupBy(F.expr("slot div 64").alias("word"))
+        filled = by_word.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits")).toArrow()
+        words = np.zeros(1 << bits - 6, np.int64)
+        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        self._words = words.view(np.uint64)
 
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        """The places of the keys that some item may have."""
+        slots = keys >> self._shift
+        return np.flatnonzero(self._words[(slots >> 6).view(np.int64)] >> (slots & 63) & 1)
 
+
+@dataclass(frozen=True)
 class _Partition:
-    """The MinHash signatures of the items of at most `span` shingles, as one sorted table."""
-
-    def __init__(self, span: int, items: np.ndarray, sets: Ragged, search: Search):
-        self._span = span
-        count = search.hashes_needed(sets.sizes.min() / (2 * span))
-        # Each odd multiplier reorders the 32-bit numbers in its own way.
-        self._multipliers = _short(chain(np.arange(1, count + 1, dtype=np.uint64), 0)) | 1
-        values = _short(sets.values)
-        minima = np.concatenate(
-            [
-                np.minimum.reduceat(values * factor, sets.offsets[:-1])
-                for factor in self._multipliers
-            ]
-        )
-        order = np.argsort(minima)
-        self._minima, self._items = minima[order], np.tile(items, count)[order].astype(np.int32)
-        # Nearly all windows match nothing; this sparse table turns them away without a search.
-        self._maybe = np.zeros(1 << min(len(minima).bit_length() + 6, 24), bool)
-        self._maybe[minima % len(self._maybe)] = True
-
-    def candidates(self, shingles: Ragged) -> Iterator[tuple[int, np.ndarray]]:
-        """The documents in which some window shares a minimum with items, each with these items."""
+    """The items of at most `span` shingles of `width` words, and their own hash `functions`.
+
+    A `key` stands one to one for a function's number and a minimum under that function.
+    """
+
+    width: int
+    span: int
+    functions: range
+
+    def signatures(self, items: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Each `item` that belongs here, with each `key` of its signature."""
+        widths, spans = items["width"].to_numpy(), items["span"].to_numpy()
+        own = items.filter((widths == self.width) & (spans == self.span))
+        sets = _shingle_sets(own["shingles"])
+        starts = sets.offsets[:-1] if self.span > 1 else np.arange(len(sets.values))
+        owners, values = own["item"].take(sets.owners()[starts]), _short(sets.values)
+        for number, factor in self._multipliers():
+            keys = self._keys(number, np.minimum.reduceat(values * factor, starts))
+            yield pa.record_batch({"item": owners, "key": keys.view(np.int64)})
+
+    def window_keys(self, shingles: Ragged, screen: _Screen) -> tuple[np.ndarray, np.ndarray]:
+        """The document and the key of each window's minima, as far as they pass the `screen`."""
         blocks, docs = self._blocks(shingles)
         partners = np.arange(len(docs))
         partners[:-1] += docs[1:] == docs[:-1]
-        hits = []
-        for factor in self._multipliers:
+        owners, passed = [], []
+        for number, factor in self._multipliers():
             lowest = (blocks * factor).min(axis=0)
-            minima = np.minimum(lowest, lowest[partners])
-            windows = np.flatnonzero(self._maybe[minima & len(self._maybe) - 1])
-            places = np.searchsorted(self._minima, minima[windows])
-            shared = self._minima.take(places, mode="clip") == minima[windows]
-            hits.append(docs[windows[shared]] * len(self._minima) + places[shared])
-        hit_docs, firsts = np.divmod(np.unique(np.concatenate(hits)), len(self._minima))
-        bounds = np.flatnonzero(run_starts(hit_docs))
-        for doc, starts in zip(hit_docs[bounds], np.split(firsts, bounds[1:])):
-            ends = np.searchsorted(self._minima, self._minima[starts], "right")
-            yield doc, np.unique(self._items[ranges(starts, ends - starts)])
+            keys = self._keys(number, np.minimum(lowest, lowest[partners]))
+            windows = screen.passes(keys)
+            owners.append(docs[windows])
+            passed.append(keys[windows])
+        return np.concatenate(owners), np.concatenate(passed).view(np.int64)
+
+    def _multipliers(self) -> Iterator[tuple[int, np.uint32]]:
+        """Each odd multiplier reorders the 32-bit numbers in its own way."""
+        seeds = np.arange(1, len(self.functions) + 1, dtype=np.uint64)
+        return zip(self.functions, _short(chain(seeds, 0)) | 1)
+
+    @staticmethod
+    def _keys(number: int, minima: np.ndarray) -> np.ndarray:
+        return chain(minima.astype(np.uint64) | number << 32, 0)
 
     def _blocks(self, shingles: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Half-windows as columns, and their documents. A last shingle repeats as filling."""
-        counts = -(-shingles.sizes // self._span)
+        counts = -(-shingles.sizes // self.span)
         docs = np.repeat(np.arange(len(counts)), counts)
-        starts = shingles.offsets[docs] + ranges(0, counts) * self._span
-        places = np.minimum(starts + np.arange(self._span)[:, None], shingles.offsets[docs + 1] - 1)
+        starts = shingles.offsets[docs] + ranges(0, counts) * self.span
+        places = np.minimum(starts + np.arange(self.span)[:, None], shingles.offsets[docs + 1] - 1)
         return _short(shingles.values)[places], docs

@@ -2,9 +2,12 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
+from crewbook.llm import decontamination
 from crewbook.llm.__main__ import main
 from crewbook.llm.decontamination import Search, decontaminate, find_contamination
+from crewbook.llm.hashing import word_hashes
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, edited, odd_rows, prose, shingles_of
 
@@ -56,6 +59,17 @@ def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
     )
 
 
+def test_items_are_read_only_in_tasks(strained, monkeypatch):
+    def in_a_task(texts):
+        if TaskContext.get() is None:
+            raise RuntimeError("texts were hashed outside a task")
+        return word_hashes(texts)
+
+    monkeypatch.setattr(decontamination, "word_hashes", in_a_task)
+    found = find_contamination(documents(strained, ROWS), benchmark(strained, ITEMS))
+    assert_rows(found, list(brute_force(ROWS, ITEMS)))
+
+
 def test_clean_documents_stay_whole(spark):
     docs = documents(spark, ROWS)
     kept = decontaminate(docs, benchmark(spark, ITEMS))
