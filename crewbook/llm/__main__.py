@@ -12,11 +12,15 @@ REPORTS = (
     queries.quality_scores,
     queries.language_model_scores,
     queries.near_duplicate_groups,
+    queries.near_copy_groups,
     queries.repeated_passages,
     queries.benchmark_contamination,
     queries.personal_data_spans,
     queries.source_mix,
     queries.token_checksums,
+    queries.token_alignment,
+    queries.token_dictionary,
+    queries.embedding_clusters,
 )
 
 

@@ -135,6 +135,16 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def united(groups: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each place's first connected place, as `groups` has it, after some more links."""
+    while (groups[left] != groups[right]).any():
+        ends = groups[left], groups[right]
+        np.minimum.at(groups, np.maximum(*ends), np.minimum(*ends))
+        while (groups != groups[groups]).any():
+            groups = groups[groups]
+    return groups
+
+
 def text_slices(*columns: ArrowColumn) -> Iterator[slice]:
     """Ranges of rows that hold about `SLICE_BYTES` of text. A longer text stays whole."""
     sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in columns)

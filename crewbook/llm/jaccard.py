@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewbook.llm.arrays import ArrowColumn, Ragged, small_batches, text_slices
+from crewbook.llm.arrays import ArrowColumn, Ragged, small_batches, text_slices, united
 from crewbook.llm.hashing import Grouped, shingle_hashes, word_hashes
 from crewbook.llm.shards import SHARD_BYTES, Shards, texts_of
 from crewbook.llm.signature_tree import Nodes, bitmaps_of, common_bits, similar_pairs
@@ -310,17 +310,7 @@ def _traverse(leaves: pa.Table, percent: int) -> pa.Table:
         left, right = left[is_new], right[is_new]
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
-        groups = _united(groups, left, right)
+        groups = united(groups, left, right)
     centres = nodes.copy()
     np.minimum.at(centres, groups, nodes)
     return pa.table({"a": nodes, "b": centres[groups], "links": links}).filter(links > 0)
-
-
-def _united(groups: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each place's first connected place, as `groups` has it, after some more links."""
-    while (groups[left] != groups[right]).any():
-        ends = groups[left], groups[right]
-        np.minimum.at(groups, np.maximum(*ends), np.minimum(*ends))
-        while (groups != groups[groups]).any():
-            groups = groups[groups]
-    return groups

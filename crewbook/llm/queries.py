@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -10,11 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbook.llm.alignment import TokenizerPair, align_tokens
 from crewbook.llm.arrays import Ragged
+from crewbook.llm.centroids import Clusters
 from crewbook.llm.decontamination import find_contamination
 from crewbook.llm.jaccard import jaccard_join
 from crewbook.llm.language_model import InterpolatedModel
 from crewbook.llm.mixing import Mix, cyclic_weights
+from crewbook.llm.near_copies import group_near_copies
+from crewbook.llm.pair_counts import PairCounts
 from crewbook.llm.personal_data import KINDS
 from crewbook.llm.quality import QualityModel, train_quality_model
 from crewbook.llm.repeats import Repeats
@@ -28,6 +33,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 SOURCE_WEIGHTS = (3, 1, 2)
 
+# The byte-level tokenizer and the sentencepiece model whose tokens are aligned.
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
 
 def _fold(folds: int) -> Column:
     """A stable split of the documents, for holding some out of training."""
@@ -139,3 +147,39 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         printed([*direct, GENERALISED, REMOVED]).alias("spans"),
         F.col("text").alias("sanitised_text"),
     )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies that are 85% alike, and whether it is the one to keep."""
+    return group_near_copies(read_table(spark, data_dir, "documents"))
+
+
+def _aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES)
+    docs = read_table(spark, data_dir, "documents")
+    return align_tokens(docs, TokenizerPair(*files, word_by_word=True))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual their links are."""
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    counts = (F.size(f"{side}_ids").cast("long").alias(f"n_{side}") for side in "ab")
+    summaries = _aligned(spark, data_dir).select(
+        "doc_id", *counts, "n_groups", "n_links", digest.alias("groups_sha256"), "pairs"
+    )
+    figures = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return PairCounts(summaries).scores().select("doc_id", *figures, "groups_sha256")
+
+
+def token_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each token of one tokenizer, the tokens of the other that it overlaps, and how often."""
+    return PairCounts(_aligned(spark, data_dir).select("doc_id", "pairs")).table()
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among sixteen, its distance to the centroid, and the inertias."""
+    clusters = Clusters(read_table(spark, data_dir, "embeddings"))
+    printed = (",".join(map(str, centroid)) for centroid in clusters.centroids)
+    digests = F.lit([hashlib.sha256(text.encode()).hexdigest() for text in printed])
+    digest = digests.cast("array<string>")[F.col("cluster")]
+    return clusters.assignments().withColumn("centroid_sha256", digest)
