@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -62,18 +62,29 @@ class SortedBlocks:
 
     def running_sum(self, name: str, value: Column, total: str | None = None) -> SortedBlocks:
         """Add the sum of `value` up to and including each row, and optionally the group's total."""
-        earlier = self._across().rowsBetween(Window.unboundedPreceding, -1)
-        carried = self._carry(
-            F.sum(value),
-            _before=F.sum("_summary").over(earlier),
-            _total=F.sum("_summary").over(Window.partitionBy("_group")),
-        )
-        so_far = F.sum(value).over(self._within().rowsBetween(Window.unboundedPreceding, 0))
-        added = {name: F.zeroifnull("_before") + F.zeroifnull(so_far)}
-        if total:
-            whole = self._within().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            added[total] = F.coalesce("_total", F.sum(value).over(whole), F.lit(0))
-        return replace(self, _rows=carried.withColumns(added).drop("_before", "_total"))
+        return self.running_sums({name: value}, {total: value} if total else {})
+
+    def running_sums(
+        self, running: Mapping[str, Column], totals: Mapping[str, Column] | None = None
+    ) -> SortedBlocks:
+        """Add several `running` sums and group `totals` by name, at the cost of one."""
+        totals = totals or {}
+        start, end = Window.unboundedPreceding, Window.unboundedFollowing
+        values = {**running, **totals}
+        elsewhere, added = {}, {}
+        for place, (name, value) in enumerate(values.items()):
+            pieces = self._across().rowsBetween(start, end if name in totals else -1)
+            rows = self._within().rowsBetween(start, end if name in totals else 0)
+            here = F.sum(value).over(rows)
+            carry = f"_carry_{place}"
+            elsewhere[carry] = F.sum(F.col("_summary")[name]).over(pieces)
+            if name in totals:
+                added[name] = F.coalesce(carry, here, F.lit(0))
+            else:
+                added[name] = F.zeroifnull(carry) + F.zeroifnull(here)
+        summary = F.struct(*(F.sum(value).alias(name) for name, value in values.items()))
+        carried = self._carry(summary, **elsewhere)
+        return replace(self, _rows=carried.withColumns(added).drop(*elsewhere))
 
     def lag(self, name: str, value: Column) -> SortedBlocks:
         """Add the `value` of the group's previous row."""

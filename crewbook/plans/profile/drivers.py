@@ -1,0 +1,37 @@
+"""What goes together in the finished profile, and what sets leavers apart."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crewbook.operators.association import outcome_by_factor, pairwise_correlations
+from crewbook.plans.employees.repair import ACTIVE
+
+LABELS = ("gender", "marital_status")
+MEASURES = (
+    "year_of_birth", "average_work_time", "average_late_hours", "average_leave_early_hours",
+    "absent_count", "average_salary", "half_day_count", "full_day_count", "anual_count",
+    "casual_count",
+)
+
+
+def profile_correlations(profile: DataFrame) -> DataFrame:
+    """Pearson's and Spearman's correlation of each two `MEASURES`, over the rows that have both."""
+    return pairwise_correlations(profile, MEASURES)
+
+
+def attrition_by_factor(profile: DataFrame) -> DataFrame:
+    """The share of leavers per label and per quartile of each measure, with Cramér's V.
+
+    Every record whose status is not `Active` has left, also one without a status.
+    """
+    has_left = ~F.col("status").eqNullSafe(ACTIVE)
+    return outcome_by_factor(profile, has_left, LABELS, MEASURES).selectExpr(
+        "factor",
+        "band",
+        "row_count",
+        "outcome_count AS left_count",
+        "outcome_count / row_count AS left_share",
+        "cramers_v",
+    )
