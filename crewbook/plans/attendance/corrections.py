@@ -8,31 +8,33 @@ from pyspark.sql import functions as F
 from crewbook.operators.columns import select_columns
 from crewbook.sources.arrivals import pending_loads
 from crewbook.sources.schemas import ATTENDANCE
-from crewbook.sources.store import Merge, Table, stripe
+from crewbook.sources.store import Table, stripe
 
 _ID = "attendance_id"
-_LATEST_DELIVERY = Merge(
-    [_ID],
-    {name: f"max_by({name}, received_at)" for name in ATTENDANCE.names if name != _ID}
-    | {"first_received_at": "min(first_received_at)"},
-)
 
 
-def current_attendance(spark: SparkSession, out_dir: str) -> Table:
-    """The stored table. Ids rise over time, so only the most recent stripes need compacting."""
-    return Table(spark, f"{out_dir}/current_attendance", stripe(_ID), _LATEST_DELIVERY)
+def stored_deliveries(spark: SparkSession, out_dir: str) -> Table:
+    """The stored loads. Ids rise over time, so only the most recent stripes need compacting."""
+    return Table(spark, f"{out_dir}/current_attendance", stripe(_ID))
+
+
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """From the stored loads, each record as last delivered, with its `first_received_at`."""
+    fields = (F.max_by(name, "received_at").alias(name) for name in ATTENDANCE.names if name != _ID)
+    first = F.min("first_received_at").alias("first_received_at")
+    return deliveries.groupBy(_ID).agg(*fields, first)
 
 
 def merge_load(table: Table, load: DataFrame, number: int | None = None) -> None:
     """Merge one load. An id's latest delivery wins, so loads may repeat or come in any order."""
     rows = select_columns(load, ATTENDANCE.names)
     table.append(rows.withColumn("first_received_at", F.col("received_at")), batch=number)
-    table.compact()
+    table.compact(latest_deliveries)
 
 
 def merge_deliveries(attendance: DataFrame, out_dir: str, loads: int = 3) -> DataFrame:
-    """Merge the deliveries that no finished load had, in `loads` steps; return the table."""
-    table = current_attendance(attendance.sparkSession, out_dir)
-    for number, load in pending_loads(attendance, _ID, table, loads):
+    """Merge the deliveries that no finished load had, in `loads` steps; return the records."""
+    table = stored_deliveries(attendance.sparkSession, out_dir)
+    for number, load in pending_loads(attendance, [_ID, "received_at"], table, loads):
         merge_load(table, load, number)
-    return table.read()
+    return latest_deliveries(table.read())

@@ -10,29 +10,23 @@ from crewbook.operators.joins import keep_known_groups
 from crewbook.plans.pay.payslips import reconciled
 from crewbook.sources.arrivals import pending_loads
 from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.store import Merge, Table, stripe
+from crewbook.sources.store import Table, stripe
 
-# A total is null, not partial, once one of its parts is.
-_ADDED_UP = Merge(
-    [EMPLOYEE],
-    {
-        "pay_rows": "sum(pay_rows)",
-        "total_cents": "if(count(total_cents) = count(*), try_sum(total_cents), NULL)",
-        "last_received_at": "max(last_received_at)",
-    },
-)
+
+def pay_cents() -> Column:
+    """A payslip's `pay` in cents, as a decimal so that sums of 64-bit amounts cannot overflow."""
+    pay = F.col("pay")
+    return F.coalesce(to_cents(pay), truncate_to_int(pay).cast("decimal(19, 0)") * 100)
 
 
-def _average_salary(total_cents: Column, pay_rows: Column) -> Column:
+def average_salary(total_cents: Column, pay_rows: Column) -> Column:
+    """The exact mean of some payslips, truncated to a whole amount."""
     return whole_quotient(total_cents, pay_rows * 100).alias("average_salary")
 
 
 def salary_summary(salary: DataFrame, employees: DataFrame | None) -> DataFrame:
     """The exact mean of each known employee's reconciled pay, truncated to a whole amount."""
-    pay = F.col("pay")
-    # Summed as decimals, cents cannot overflow while the amounts themselves fit 64 bits.
-    cents = F.coalesce(to_cents(pay), truncate_to_int(pay).cast("decimal(19, 0)") * 100)
-    average = _average_salary(complete_sum(cents), F.count("*"))
+    average = average_salary(complete_sum(pay_cents()), F.count("*"))
     return keep_known_groups(reconciled(salary).groupBy(EMPLOYEE).agg(average), employees, EMPLOYEE)
 
 
@@ -40,25 +34,37 @@ class PayTotals:
     """Stored running totals, from which the average follows without rereading old payslips."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self._table = Table(spark, f"{out_dir}/pay_totals", stripe(EMPLOYEE), _ADDED_UP)
+        self._table = Table(spark, f"{out_dir}/pay_totals", stripe(EMPLOYEE))
 
     def catch_up(self, salary: DataFrame, employees: DataFrame, batches: int = 3) -> None:
         """Add the payslips that no applied batch had, in `batches` steps.
 
-        `salary` may be the whole table or any delivery of it, in any order; a replay adds nothing.
+        `salary` may be the whole table or any delivery of it, in any order; a replay adds nothing,
+        even if it has another arrival time.
         """
-        for number, payslips in pending_loads(salary, "pay_id", self._table, batches):
-            totals = reconciled(payslips).groupBy(EMPLOYEE).agg(
-                F.count("*").alias("pay_rows"),
-                complete_sum(to_cents(F.col("pay"))).alias("total_cents"),
-                F.max("received_at").alias("last_received_at"),
+        for number, payslips in pending_loads(salary, ["pay_id"], self._table, batches):
+            terms = reconciled(payslips).select(
+                EMPLOYEE,
+                F.lit(1).alias("pay_rows"),
+                to_cents(F.col("pay")).alias("total_cents"),
+                F.col("received_at").alias("last_received_at"),
             )
-            self._table.append(keep_known_groups(totals, employees, EMPLOYEE), batch=number)
-            self._table.compact()
+            totals = keep_known_groups(_added_up(terms), employees, EMPLOYEE)
+            self._table.append(totals, batch=number)
+            self._table.compact(_added_up)
 
     def read(self) -> DataFrame:
         """The totals and the average of each employee."""
-        average = _average_salary(F.col("total_cents"), F.col("pay_rows"))
-        return self._table.read().select(
+        average = average_salary(F.col("total_cents"), F.col("pay_rows"))
+        return _added_up(self._table.read()).select(
             EMPLOYEE, "pay_rows", "total_cents", average, "last_received_at"
         )
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    """One row per employee. A total is null, not partial, once one of its parts is."""
+    return totals.groupBy(EMPLOYEE).agg(
+        F.sum("pay_rows").alias("pay_rows"),
+        complete_sum(F.col("total_cents")).alias("total_cents"),
+        F.max("last_received_at").alias("last_received_at"),
+    )

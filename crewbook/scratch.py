@@ -6,12 +6,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewbook.folders import OwnSubfolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +34,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path in the shared folder, for output that the caller named no place for."""
-    return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    return f"{_scope.get() or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when a block ends, the scratch folders that this thread took within it."""
+    folder = OwnSubfolders(spark, shared_folder(spark))
+    outer = _scope.set(f"{folder.path}/{folder.new_name('scope-')}")
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.discard_all_but(set())
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -50,6 +66,20 @@ def save_step(df: DataFrame, path: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def save_and_release(df: DataFrame) -> DataFrame:
+    """`save_step`, after which Spark frees the plan's shuffle files at once.
+
+    Otherwise they fill the executors' disks until the application next collects its garbage.
+    """
+    settings = df.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return save_step(df)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
     """`save_step` for the length of a block, so that an endless stream leaves nothing behind."""

@@ -15,26 +15,28 @@ _ARRIVAL = "received_at"
 
 
 def pending_loads(
-    source: DataFrame, key: str, target: Table, loads: int
+    source: DataFrame, identity: list[str], target: Table, loads: int
 ) -> Iterator[tuple[int, DataFrame]]:
     """The numbered loads that `target` lacks. Commit each to it under its number before the next.
 
-    A row is known by its `key` and its arrival time. A ledger beside `target` lists the load of
+    A row is known by its columns `identity`. A ledger beside `target` lists the load of
     every row. Rows that it lacks are cut into `loads` stretches of arrival time and entered first,
     so a stopped run is continued with the same loads. It fails if `source` lacks rows of these
     unfinished loads. Rows that were applied may be in `source` or not.
     """
     ledger = Table(target.spark, f"{target.path}/ledger")
     entered_earlier = ledger.last_batch() or 0
-    _enter_new_rows(ledger, source.select(key, _ARRIVAL), loads)
+    _enter_new_rows(ledger, source, identity, loads)
     for number in range((target.last_batch() or 0) + 1, ledger.last_batch() + 1):
         entries = ledger.read().where(F.col("load") == number)
-        first, last = _arrival_range(entries)
-        in_range = F.col(_ARRIVAL).between(*(F.timestamp_micros(F.lit(t)) for t in (first, last)))
-        due = source.where(in_range)
-        if number <= entered_earlier and not entries.join(due, [key, _ARRIVAL], "anti").isEmpty():
+        if number > entered_earlier:
+            edges = (F.timestamp_micros(F.lit(edge)) for edge in _arrival_range(entries))
+            due = source.where(F.col(_ARRIVAL).between(*edges))
+            yield number, due.join(entries, identity, "semi")
+        elif entries.join(source, identity, "anti").isEmpty():
+            yield number, source.join(entries, identity, "semi")
+        else:
             raise ValueError(f"{target.path}: the rows of unfinished load {number} are missing")
-        yield number, due.join(entries, [key, _ARRIVAL], "left_semi")
 
 
 def _arrival_range(rows: DataFrame) -> tuple[int, int]:
@@ -43,8 +45,9 @@ def _arrival_range(rows: DataFrame) -> tuple[int, int]:
     return (0, -1) if first is None else (first, last)
 
 
-def _enter_new_rows(ledger: Table, arrivals: DataFrame, loads: int) -> None:
-    new = _unlisted(arrivals, ledger.read()) if ledger.exists() else arrivals
+def _enter_new_rows(ledger: Table, source: DataFrame, identity: list[str], loads: int) -> None:
+    arrivals = source.select(*dict.fromkeys([*identity, _ARRIVAL]))
+    new = _unlisted(arrivals, ledger.read(), identity) if ledger.exists() else arrivals
     with staged(new) as rows:
         first, last = _arrival_range(rows)
         if first <= last or not ledger.exists():
@@ -55,16 +58,17 @@ def _enter_new_rows(ledger: Table, arrivals: DataFrame, loads: int) -> None:
             ledger.compact()
 
 
-def _unlisted(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
+def _unlisted(arrivals: DataFrame, entries: DataFrame, identity: list[str]) -> DataFrame:
     """The arrivals without an entry. Only days whose count or checksum differs are compared."""
-    identity, day = arrivals.columns, utc_date(F.col(_ARRIVAL))
+    day = utc_date(F.col(_ARRIVAL))
 
     def daily(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(day.alias("day")).agg(F.count("*"), F.sum(F.hash(*identity)))
+        return rows.groupBy(day.alias("day")).agg(F.count("*"), F.sum(F.hash(*arrivals.columns)))
 
     # The calendar bounds the broadcast.
     changed = F.broadcast(daily(arrivals).subtract(daily(entries)).select("day"))
     ours, listed = (
         rows.join(changed, day == F.col("day"), "left_semi") for rows in (arrivals, entries)
     )
-    return ours.join(listed, identity, "left_anti")
+    # A row that is known by an id alone may have been entered under any day.
+    return ours.join(listed if _ARRIVAL in identity else entries, identity, "left_anti")

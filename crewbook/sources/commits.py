@@ -18,7 +18,6 @@ class Commit:
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     batch: int | None = None
-    merge: dict | None = None
 
 
 class CommitLog:

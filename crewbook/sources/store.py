@@ -3,28 +3,25 @@
 Spark's overwrite mode deletes the old files before it writes, so a stop leaves nothing to read and
 a job cannot merge into the table that it reads. Here every write goes to a new folder under
 `data/`, and a small file under `commits/` then lists the folders that make up the table.
-
-A table with a `Merge` rule takes changes by appending them, so a write costs only as much as its
-batch. They are merged on reading, and for good by `compact`.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewbook.folders import OwnSubfolders
-from crewbook.operators.columns import quoted, select_columns
+from crewbook.operators.columns import select_columns
 from crewbook.operators.joins import sharing_keys
 from crewbook.sources.commits import Commit, CommitLog
 
 # Partition values as text; None stands for the whole table.
 Partitions = Collection[str] | None
+Combine = Callable[[DataFrame], DataFrame]
 
 _WRITE = "write"
 _DERIVED_PARTITION = "part"
@@ -36,6 +33,11 @@ class RowCountError(RuntimeError):
     """A write held another number of rows than expected, and was not published."""
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The `Combine` of batches that stand on their own."""
+    return rows
+
+
 def stripe(key: str) -> Column:
     """A partition for an integer key that rises over time; there are at most 625.
 
@@ -50,27 +52,6 @@ def period(day: str, days: int = 64) -> Column:
     return F.expr(f"floor(unix_date({day}) / {days})")
 
 
-@dataclass(frozen=True)
-class Merge:
-    """How the stored rows with the same `keys` make one row.
-
-    `rules` are SQL aggregates by column, which must be able to take their own results as input. Any
-    other column has its value from the latest write. A merged row counts only if `keep` holds.
-    """
-
-    keys: Sequence[str]
-    rules: Mapping[str, str] = field(default_factory=dict)
-    keep: str = "true"
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """One row per key."""
-        merged = (
-            F.expr(self.rules.get(name, f"max_by({quoted(name)}, {_WRITE})")).alias(name)
-            for name in rows.drop(*self.keys, _WRITE).columns
-        )
-        return rows.groupBy(*self.keys).agg(*merged).where(self.keep)
-
-
 class Table:
     """A stored table with one writer at a time.
 
@@ -79,20 +60,13 @@ class Table:
     which is committed with the rows; numbers must rise, and `has_applied` recognises a replay.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | Column | None = None,
-        merge: Merge | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | Column | None = None):
         self.spark = spark
         self.path = path
         self._data = OwnSubfolders(spark, f"{path}/data")
         self._log = CommitLog(spark, f"{path}/commits")
         self._derived = partition_by if isinstance(partition_by, Column) else None
         self._partition = partition_by if self._derived is None else _DERIVED_PARTITION
-        self._merge = merge and asdict(merge)
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -108,7 +82,7 @@ class Table:
         return last is not None and batch <= last
 
     def folders(self) -> list[str]:
-        """The stored rows' folders, for other tools. Merge changes first, with `compact(0)`."""
+        """The folders of plain Parquet that hold the rows, for other tools."""
         return [f"{self._data.path}/{folder}" for folder in self._published().folders]
 
     def partitions(self) -> set[str]:
@@ -122,15 +96,11 @@ class Table:
         values = self._with_partition(rows).select(self._partition).distinct()
         return {str(value) for (value,) in values.collect()}
 
-    def read(
-        self, partitions: Partitions = None, only: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The current rows, or those of some partitions. `only` picks keys before the merge."""
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """The current rows, or those of some partitions."""
         commit = self._published()
         schema = StructType.fromJson(commit.schema)
         rows = self._load([f for f in commit.folders if _lies_in(f, partitions)], schema)
-        rows = only(rows) if only else rows
-        rows = Merge(**commit.merge).apply(rows) if commit.merge else rows
         return select_columns(rows, schema.names)
 
     def replace(
@@ -166,15 +136,17 @@ class Table:
         """
         new = rows.distinct()
         if self.exists():
-            stored = self.read(partitions, lambda all_rows: sharing_keys(all_rows, rows, key))
-            new = rows.subtract(stored)
+            new = rows.subtract(sharing_keys(self.read(partitions), rows, key))
         self.append(new, partitions, batch)
 
-    def compact(self, max_folders: int = 50) -> None:
-        """Rewrite the partitions that appends have spread over more than `max_folders` folders."""
+    def compact(self, combine: Combine = unchanged, max_folders: int = 50) -> None:
+        """Rewrite the partitions that appends have spread over more than `max_folders` folders.
+
+        A job whose batches add up or supersede each other can `combine` their rows on the way.
+        """
         spread = Counter(map(_partition_of, self._log.latest().folders))
         if crowded := [partition for partition, folders in spread.items() if folders > max_folders]:
-            self.replace(self.read(crowded), crowded)
+            self.replace(combine(self.read(crowded)), crowded)
 
     def _published(self) -> Commit:
         if not self.exists():
@@ -212,8 +184,7 @@ class Table:
         self, base: Commit, folders: list[str], schema: StructType, batch: int | None
     ) -> None:
         batch = base.batch if batch is None else batch
-        merge = self._merge or base.merge
-        self._log.add(Commit(base.number + 1, schema.jsonValue(), folders, batch, merge))
+        self._log.add(Commit(base.number + 1, schema.jsonValue(), folders, batch))
         # The previous state stays for readers that are still at work on it.
         self._data.discard_all_but({folder.partition("/")[0] for folder in folders + base.folders})
 

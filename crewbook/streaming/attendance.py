@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbook.functions.dates import days_between, utc_date
+from crewbook.operators.aggregates import sums
 from crewbook.operators.columns import stack
 from crewbook.operators.intervals import merge_day_runs
 from crewbook.operators.joins import keep_known_keys, mark_known_keys, sharing_keys
@@ -20,8 +21,8 @@ from crewbook.plans.attendance.records import (
 from crewbook.plans.attendance.summary import summarise_totals, summary_terms, total_terms
 from crewbook.scratch import staged
 from crewbook.sources.schemas import ATTENDANCE, EMPLOYEE
-from crewbook.sources.store import Merge, Table, period, stripe
-from crewbook.streaming.feeds import maintain_table
+from crewbook.sources.store import Table, period, stripe
+from crewbook.streaming.feeds import BATCH, append_versions, maintain_table, newest_versions
 
 # A record is late if it arrives more than this many days after its work date.
 LATE_AFTER_DAYS = 7
@@ -39,22 +40,26 @@ def maintain_attendance_summary(
 ) -> DataFrame:
     """Keep the attendance summary current, upserting the employees that each batch changes."""
     path = f"{out_dir}/live_attendance_summary"
-    table = Table(employees.sparkSession, path, stripe(EMPLOYEE), Merge([EMPLOYEE]))
+    table = Table(employees.sparkSession, path, stripe(EMPLOYEE))
     totals = total_terms(summary_terms(attendance.where(F.isnotnull(EMPLOYEE))))
 
     def upsert(changed: DataFrame, batch: int) -> None:
         with staged(changed) as saved:
             summary = keep_known_keys(summarise_totals(saved), employees, EMPLOYEE)
-            table.append(summary, batch=batch)
+            append_versions(table, summary, batch)
 
-    return maintain_table(table, totals, upsert, every, "update")
+    return maintain_table(table, totals, upsert, every, "update", current_summaries).drop(BATCH)
+
+
+def current_summaries(stored: DataFrame) -> DataFrame:
+    """One row per employee from the stored table of `maintain_attendance_summary`."""
+    return newest_versions(stored, EMPLOYEE)
 
 
 def maintain_project_daily_hours(
     attendance: DataFrame, employees: DataFrame, out_dir: str, every: str | None = None
 ) -> DataFrame:
     """Keep hours and absences per project and work day, revising a day whenever records come."""
-    keys = [PROJECT, "work_date"]
     delay = days_between(utc_date(F.col("received_at")), F.col("day"))
     measures = {
         "worked_rows": F.expr("count_if(hours > 0)"),
@@ -62,9 +67,8 @@ def maintain_project_daily_hours(
         "total_hours": F.sum("hours"),
         "late_rows": F.count_if(delay > LATE_AFTER_DAYS),
     }
-    added_up = Merge(keys, {name: f"sum({name})" for name in measures})
     path = f"{out_dir}/project_daily_hours"
-    table = Table(employees.sparkSession, path, period("work_date"), added_up)
+    table = Table(employees.sparkSession, path, period("work_date"))
 
     def revise(rows: DataFrame, batch: int) -> None:
         days = (
@@ -75,7 +79,13 @@ def maintain_project_daily_hours(
         table.append(days, batch=batch)
 
     needed = attendance.select(*_DATED_HOURS, PROJECT, "received_at")
-    return maintain_table(table, needed, revise, every)
+    return maintain_table(table, needed, revise, every, combine=daily_totals)
+
+
+def daily_totals(stored: DataFrame) -> DataFrame:
+    """One row per project and day from the stored table of `maintain_project_daily_hours`."""
+    keys = [PROJECT, "work_date"]
+    return stored.groupBy(*keys).agg(*sums(*stored.drop(*keys).columns))
 
 
 def landing_tables(spark: SparkSession, out_dir: str) -> tuple[Table, Table]:
@@ -118,8 +128,7 @@ def watch_work_runs(
     their last day: one that ended well before a batch's earliest day cannot change. A batch reads
     the runs of its own employees, and writes only those that it changes.
     """
-    current = Merge(_RUN, keep="total_hours IS NOT NULL")
-    table = Table(employees.sparkSession, f"{out_dir}/work_runs", period("last_day"), current)
+    table = Table(employees.sparkSession, f"{out_dir}/work_runs", period("last_day"))
 
     def extend(rows: DataFrame, batch: int) -> None:
         days = dated(worked_records(rows)).selectExpr(
@@ -131,18 +140,23 @@ def watch_work_runs(
             if table.exists() and (touched := table.partitions_of(spans)):
                 earliest = min(map(int, touched))
                 periods = {stored for stored in table.partitions() if int(stored) >= earliest - 1}
-                runs = table.read(periods, lambda stored: sharing_keys(stored, spans, EMPLOYEE))
-                changes = _run_changes(runs, spans)
-            table.append(changes, batch=batch)
+                runs = current_runs(sharing_keys(table.read(periods), spans, EMPLOYEE))
+                changes = _run_changes(runs.drop(BATCH), spans)
+            append_versions(table, changes, batch)
 
     return (
-        maintain_table(table, attendance.select(*_DATED_HOURS), extend, every)
+        maintain_table(table, attendance.select(*_DATED_HOURS), extend, every, combine=current_runs)
         .withColumn("run_days", F.expr("datediff(last_day, first_day) + 1L"))
         .where(f"run_days >= {LONG_RUN_DAYS}")
         .select(EMPLOYEE, "first_day", "last_day", "run_days", "total_hours")
     )
 
 
+def current_runs(stored: DataFrame) -> DataFrame:
+    """The runs in the stored table of `watch_work_runs` that no longer run has absorbed."""
+    return newest_versions(stored, *_RUN).where("total_hours IS NOT NULL")
+
+
 def _run_changes(stored: DataFrame, spans: DataFrame) -> DataFrame:
     """The runs that hold one of the new `spans`, and with null hours the runs that they absorb."""
     both = stack([stored, spans.withColumn("arrivals", F.lit(1))])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ from crewbook.plans.employees.demographics import (
     with_features,
 )
 from crewbook.sources.schemas import EMPLOYEE
-from crewbook.sources.store import Merge, Table, stripe
-from crewbook.streaming.feeds import maintain_table
+from crewbook.sources.store import Table, stripe
+from crewbook.streaming.feeds import BATCH, append_versions, maintain_table, newest_versions
 
 STATE_FIELDS = ("designation_id", "reporting_emp_1", "status")
 
@@ -33,7 +35,7 @@ def maintain_employee_state(
     A deleted employee stays as a marked row, so that an older upsert cannot bring them back.
     """
     path = f"{out_dir}/employee_state"
-    table = Table(updates.sparkSession, path, stripe(EMPLOYEE), Merge([EMPLOYEE]))
+    table = Table(updates.sparkSession, path, stripe(EMPLOYEE))
     fields = (F.expr(f"if(is_delete, NULL, {name}) AS {name}") for name in STATE_FIELDS)
     state = F.struct("update_id", "effective_at", F.col("is_delete").alias("is_deleted"), *fields)
     latest = (
@@ -42,11 +44,13 @@ def maintain_employee_state(
         .agg(F.max_by(state, F.struct(*UPDATE_ORDER)).alias("state"))
         .select(EMPLOYEE, "state.*")
     )
+    upsert = partial(append_versions, table)
+    return maintain_table(table, latest, upsert, every, "update", current_states).drop(BATCH)
 
-    def upsert(changed: DataFrame, batch: int) -> None:
-        table.append(changed, batch=batch)
 
-    return maintain_table(table, latest, upsert, every, "update")
+def current_states(stored: DataFrame) -> DataFrame:
+    """One row per employee from the stored table of `maintain_employee_state`."""
+    return newest_versions(stored, EMPLOYEE)
 
 
 def complete_updates(

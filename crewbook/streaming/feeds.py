@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crewbook.folders import Folder
 from crewbook.sources.schemas import SCHEMAS
-from crewbook.sources.store import Table
+from crewbook.sources.store import Combine, Table, unchanged
 
 FILES_PER_BATCH = 1000
+BATCH = "batch"
 
 # By default Spark skips a file whose time stamp is a week older than the newest one's.
 _ANY_AGE = "36500d"
@@ -41,8 +43,9 @@ def maintain_table(
     apply_batch: Callable[[DataFrame, int], None],
     every: str | None,
     output_mode: str = "append",
+    combine: Combine = unchanged,
 ) -> DataFrame:
-    """Call `apply_batch(rows, number)` for each micro-batch, and return the table's rows.
+    """Call `apply_batch(rows, number)` for each micro-batch, and `combine` the table's rows.
 
     Its last act must be one write to `table` under that number. Spark repeats a batch that was
     under way at a stop, and the committed number tells whether that batch is in already. Spark
@@ -58,10 +61,21 @@ def maintain_table(
             rows.write.format("noop").mode("append").save()
         else:
             apply_batch(rows, number)
-            table.compact()
+            table.compact(combine)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(once)
     run_stream(writer, f"{table.path}/checkpoint", every)
     if not table.exists():
         apply_batch(table.spark.createDataFrame([], stream.schema).limit(0), -1)
-    return table.read()
+    return combine(table.read())
+
+
+def append_versions(table: Table, rows: DataFrame, batch: int) -> None:
+    """Store a batch's new versions of some rows, marked with its number."""
+    table.append(rows.withColumn(BATCH, F.lit(batch).cast("long")), batch=batch)
+
+
+def newest_versions(versions: DataFrame, *keys: str) -> DataFrame:
+    """Of the rows that `append_versions` stored, each key's from the latest batch."""
+    others = versions.drop(*keys).columns
+    return versions.groupBy(*keys).agg(*(F.max_by(name, BATCH).alias(name) for name in others))

@@ -100,7 +100,7 @@ def test_corrections_resume_after_a_stop(spark, messy_dir, duck, tmp_path):
         corrections.merge_deliveries(attendance, str(tmp_path), loads=4)
     merged = corrections.merge_deliveries(attendance, str(tmp_path), loads=1)
     assert_matches_sql(merged, duck, SQL["attendance_correction_merge"])
-    stored = spark.read.parquet(*corrections.current_attendance(spark, str(tmp_path)).folders())
+    stored = spark.read.parquet(*corrections.stored_deliveries(spark, str(tmp_path)).folders())
     assert stored.count() == attendance.count()
     assert len(list(tmp_path.glob("*/commits/*.json"))) == 4
 
@@ -121,10 +121,11 @@ def test_a_second_run_takes_rows_that_claim_an_earlier_arrival(spark, messy_dir,
 
 def test_loads_may_repeat_and_come_in_any_order(spark, messy_dir, duck, tmp_path):
     attendance = read_table(spark, messy_dir, "attendance")
-    table = corrections.current_attendance(spark, str(tmp_path))
+    table = corrections.stored_deliveries(spark, str(tmp_path))
     for month in (3, 1, 2, 1):
         corrections.merge_load(table, attendance.where(F.month("received_at") == month))
-    assert_matches_sql(table.read(), duck, SQL["attendance_correction_merge"])
+    merged = corrections.latest_deliveries(table.read())
+    assert_matches_sql(merged, duck, SQL["attendance_correction_merge"])
 
 
 def test_pay_totals_count_no_batch_twice(spark, messy_dir, duck, tmp_path):

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from crewbook.scratch import shared_folder, staged
+from crewbook.scratch import save_step, scratch_scope, shared_folder, staged
 from crewbook.sources.commits import Commit, CommitLog
-from crewbook.sources.store import Merge, RowCountError, Table, stripe
+from crewbook.sources.store import RowCountError, Table, stripe
+from crewbook.streaming.feeds import BATCH, append_versions, newest_versions
 from tests.compare import assert_rows
 from tests.rows import small_frame
 
@@ -51,19 +52,21 @@ def test_rows_outside_the_replaced_partitions_are_refused(spark, tmp_path):
 
 
 def test_an_upsert_writes_only_its_own_rows(spark, tmp_path):
-    table = Table(spark, str(tmp_path), stripe("id"), Merge(["id"]))
+    table = Table(spark, str(tmp_path), stripe("id"))
     old = spark.range(100_000).selectExpr("'old' AS month", "id")
-    table.append(old.union(rows(spark, ("old", 10**12), ("old", -(2**63)))), batch=0)
+    append_versions(table, old.union(rows(spark, ("old", 10**12), ("old", -(2**63)))), batch=0)
     before = set(table.folders())
     changes = [(None, 7), ("new", 10**12), ("new", 10**12 + 1)]
-    table.append(rows(spark, *changes), batch=1)
+    append_versions(table, rows(spark, *changes), batch=1)
     assert before < set(table.folders())
     assert spark.read.parquet(*set(table.folders()) - before).count() == 3
     assert table.has_applied(1) and not table.has_applied(2)
 
     for max_folders in (2, 1):
-        table.compact(max_folders)
-        merged = Table(spark, str(tmp_path)).read()
+        table.compact(lambda versions: newest_versions(versions, "id"), max_folders)
+        stored = Table(spark, str(tmp_path)).read()
+        assert_rows(stored.where(f"{BATCH} = 1").select("month", "id"), changes)
+        merged = newest_versions(stored, "id").select("month", "id")
         assert merged.count() == 100_003
         assert_rows(merged.where("NOT month <=> 'old'"), changes)
     assert spark.read.parquet(*table.folders()).count() == 100_003
@@ -113,6 +116,14 @@ def test_staged_rows_are_computed_once_and_then_removed(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_a_scope_removes_its_own_steps_only(spark):
+    before = save_step(spark.range(2))
+    with scratch_scope(spark):
+        files = [Path(name.removeprefix("file:")) for name in save_step(before).inputFiles()]
+    assert files and not any(file.exists() for file in files)
+    assert save_step(before).count() == 2
+
+
 def test_a_cluster_gets_no_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
