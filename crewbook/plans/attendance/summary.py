@@ -51,14 +51,15 @@ def _shift_minutes() -> tuple[Column, Column]:
     return minutes_between(entry, start), minutes_between(end, leave)
 
 
-def summary_terms(attendance: DataFrame) -> DataFrame:
-    """Each valid row's employee, project and contribution to the `TERMS`."""
+def summary_terms(attendance: DataFrame, *more: str) -> DataFrame:
+    """Each valid row's employee, project, columns `more`, and contribution to the `TERMS`."""
     late, early = (F.when(F.expr("hours > 0"), minutes_to_hundredths(m)) for m in _shift_minutes())
     units = F.expr(f"bigint(rint(hours * {_UNITS_PER_HOUR}))")
     measured = valid_records(attendance).withColumns({"late": late, "early": early, "units": units})
     return measured.selectExpr(
         EMPLOYEE,
         PROJECT,
+        *more,
         "int(hours > 0) AS worked_rows",
         "int(hours = 0) AS absent_count",
         f"units div {_LOW_UNITS} AS hours_high",
@@ -78,6 +79,16 @@ def total_terms(terms: DataFrame) -> DataFrame:
 
 def summarise_totals(totals: DataFrame) -> DataFrame:
     """Turn `total_terms` into the summary of each employee who ever worked."""
+    return totals.where("worked_rows > 0").select(
+        EMPLOYEE,
+        *(average.alias(name) for name, average in averages().items()),
+        set_text(F.col("projects")).alias("project_codes"),
+        "absent_count",
+    )
+
+
+def averages() -> dict[str, Column]:
+    """The summary's three means by name, from columns with the totals of the `TERMS`."""
 
     def mean(total: str, per_hundredth: str) -> Column:
         return half_even_quotient(F.expr(total), F.expr(per_hundredth)) / 100
@@ -88,17 +99,14 @@ def summarise_totals(totals: DataFrame) -> DataFrame:
         f"zeroifnull(bigint({edge}(hours_rest, {_UNIT_DECIMALS})::{rest} * {_UNITS_PER_HOUR}))"
         for edge in ("floor", "ceil")
     )
-    return totals.where("worked_rows > 0").select(
-        EMPLOYEE,
-        mean(
+    return {
+        "average_work_time": mean(
             f"2 * (hours_high::decimal(20, 0) * {_LOW_UNITS} + hours_low) + {rest_halves}",
             f"worked_rows::decimal(20, 0) * {2 * _UNITS_PER_HOUR // 100}",
-        ).alias("average_work_time"),
-        mean("late_total", "late_rows").alias("average_late_hours"),
-        mean("early_total", "early_rows").alias("average_leave_early_hours"),
-        set_text(F.col("projects")).alias("project_codes"),
-        "absent_count",
-    )
+        ),
+        "average_late_hours": mean("late_total", "late_rows"),
+        "average_leave_early_hours": mean("early_total", "early_rows"),
+    }
 
 
 def attendance_summary(attendance: DataFrame, employees: DataFrame | None) -> DataFrame:

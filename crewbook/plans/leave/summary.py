@@ -30,16 +30,25 @@ def leave_summary(
     leaves: DataFrame, employees: DataFrame | None, min_lag: int = 1, max_lag: int = MAX_LAG_DAYS
 ) -> DataFrame:
     """Count each employee's leave that was applied for after the fact, by length and category."""
+    counts = group_count_if(backdated_leave(leaves, min_lag, max_lag), EMPLOYEE, leave_kinds())
+    return keep_known_groups(counts, employees, EMPLOYEE)
+
+
+def backdated_leave(leaves: DataFrame, min_lag: int = 1, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
+    """The rows that the summary counts, with their dates parsed."""
     require_columns(leaves, REQUIRED_COLUMNS, "leaves")
+    return filter_range(with_lag(leaves), "lag", min_lag, max_lag)
+
+
+def leave_kinds() -> dict[str, Column]:
+    """The condition behind each of the summary's counts."""
     length, category = F.col("leave_type"), F.col("apply_type")
-    counts = {
+    return {
         "half_day_count": length == HALF_DAY,
         "full_day_count": length == FULL_DAY,
         "anual_count": category == ANNUAL,
         "casual_count": category == CASUAL,
     }
-    backdated = filter_range(with_lag(leaves), "lag", min_lag, max_lag)
-    return keep_known_groups(group_count_if(backdated, EMPLOYEE, counts), employees, EMPLOYEE)
 
 
 def leave_days_by_year(leaves: DataFrame, employees: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
-"""The profile and the panel over a data folder."""
+"""The profile, its analyses and its monthly forms over a data folder."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crewbook.plans.employees.changes import apply_updates
-from crewbook.plans.profile import panel, table
+from crewbook.plans.profile import drivers, panel, snapshots, table
 from crewbook.scratch import save_step, scratch_folder
 from crewbook.sources.inputs import read_table, read_tables
 
@@ -44,3 +46,27 @@ def employee_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance, leave and pay per employee and month."""
     tables = read_tables(spark, data_dir, "attendance", "salary", "leaves", "employees")
     return panel.employee_month_panel(*tables)
+
+
+def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How age, hours, lateness, absence, pay and leave move together across the profile."""
+    profile = table.employee_profile(*read_tables(spark, data_dir, *_INPUTS))
+    return drivers.profile_correlations(profile)
+
+
+def attrition_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who leaves, by each label and measure of the profile, and how strongly each separates."""
+    profile = table.employee_profile(*read_tables(spark, data_dir, *_INPUTS))
+    return drivers.attrition_by_factor(profile)
+
+
+def attrition_training_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    months: Collection[str] | None = None,
+) -> DataFrame:
+    """Publish each employee's measures as known when each month began, and whether they left."""
+    stored = snapshots.StoredSnapshots(spark, out_dir or scratch_folder(spark))
+    stored.backfill(*read_tables(spark, data_dir, *_INPUTS), months=months)
+    return stored.table.read()
