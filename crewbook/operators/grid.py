@@ -32,11 +32,6 @@ class Axes:
 
     count: int
 
-    @property
-    def unit(self) -> int:
-        """A factor that makes the mean over any number of axes a whole number."""
-        return math.lcm(*range(1, self.count + 1))
-
     def each(self, template: str) -> list[str]:
         """`template` once per axis."""
         return [template.replace("#", str(axis)) for axis in range(self.count)]
@@ -61,7 +56,7 @@ class Grid:
     def candidates(self, questions: DataFrame, k: int) -> DataFrame:
         """Pair each distinct question with some points, among which are its k nearest neighbours.
 
-        `near` is their mean squared difference times `Axes.unit`.
+        `near` is their mean squared difference times the number of axes.
         """
         found, keys = questions.selectExpr("*", "bigint(NULL) AS bound"), self._space
         for cells in self._levels[:-1]:
@@ -117,8 +112,8 @@ class Grid:
         return points.groupBy(*self._space, cell).agg(*map(F.expr, summary))
 
     def _scaled_square(self, gap: str) -> Column:
-        weight = f"{self._axes.unit} div {self._axes.total('int(low# IS NOT NULL)')}"
-        return F.expr(f"({weight}) * {self._axes.total(f'pow({gap}, 2)')}")
+        squares, shared = map(self._axes.total, (f"pow({gap}, 2)", "int(low# IS NOT NULL)"))
+        return F.expr(f"{squares} * {self._axes.count} / {shared}")
 
     def _within_bound(self, cells: DataFrame) -> DataFrame:
         """Add the distance to each cell's `near` side, and drop cells beyond the `bound`."""

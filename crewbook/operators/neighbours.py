@@ -1,8 +1,8 @@
 """Exact nearest donors over numeric features with gaps, without comparing all pairs.
 
-A *receiver* lacks a target feature and a *donor* has it. Their squared distance is the mean squared
-difference over the features both have, times the number of features. Between whole numbers
-it is exact. Ties go to the smaller donor key, then to the smaller donor value.
+A *receiver* lacks a target feature and a *donor* has it. Their squared distance is the sum of
+squared differences over the features both have, times the number of features, divided by the number
+they share. Ties go to the smaller donor key, then to the smaller donor value.
 
 1. Receivers with equal features ask the same *question*, so it is answered once.
 2. Questions with the same target and the same known features form a *search*. Within it, donors
@@ -93,7 +93,7 @@ class DonorIndex:
                 "donor_rank",
                 "donor_key",
                 "donor_value",
-                F.expr(f"sqrt(near * {self._axes.count} / {self._axes.unit}) AS distance"),
+                F.sqrt("near").alias("distance"),
             )
         )
 

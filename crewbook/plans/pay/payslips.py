@@ -12,11 +12,13 @@ from crewbook.functions.labels import first_match
 from crewbook.functions.numbers import abs_residual, finite
 from crewbook.operators.cleaning import fallback_on_zero
 from crewbook.operators.columns import quoted, require_numeric, with_parsed
+from crewbook.operators.imputation import knn_impute
 from crewbook.operators.reconciliation import is_unreconciled
 from crewbook.sources.schemas import EMPLOYEE
 
 NET, GROSS, DEDUCTIONS = "net_salary", "total_earnings_2", "total_deduction"
 TOTALS = (GROSS, DEDUCTIONS, NET)
+IMPUTED_AMOUNTS = (*TOTALS, "days_paid", "overtime_hours")
 
 # Net pay that misses gross minus deductions by this much or more is not trusted.
 GAP_TOLERANCE = 1000
@@ -56,3 +58,15 @@ def reconciled(salary: DataFrame) -> DataFrame:
 def monthly(payslips: DataFrame) -> DataFrame:
     """Payslips for a real month, whose first day is added as `month`."""
     return with_parsed(payslips, month=parse_month(F.col("pay_month"))).where("month IS NOT NULL")
+
+
+def impute_amounts(salary: DataFrame, neighbours: int = 10) -> DataFrame:
+    """Each payslip's `IMPUTED_AMOUNTS`, with gaps filled from the payslips nearest in the others.
+
+    Amounts are compared unscaled, and 0 is an amount like any other. `missing_count` tells how many
+    were null, NaN or infinite. Among equally near payslips the smaller `pay_id` gives its value.
+    """
+    require_numeric(salary, ["pay_id", *IMPUTED_AMOUNTS], "salary")
+    missing = sum(F.isnull(finite(F.col(name))).cast("int") for name in IMPUTED_AMOUNTS)
+    amounts = salary.select("pay_id", *IMPUTED_AMOUNTS, missing.alias("missing_count"))
+    return knn_impute(amounts, IMPUTED_AMOUNTS, IMPUTED_AMOUNTS, "pay_id", neighbours)

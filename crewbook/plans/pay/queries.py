@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewbook.plans.pay import audit, components, publish, reports, summary
+from crewbook.plans.pay import audit, components, payslips, publish, reports, summary
 from crewbook.scratch import scratch_folder
 from crewbook.sources.inputs import read_table, read_tables
 
@@ -38,6 +38,11 @@ def salary_numeric_columns(
     return publish.publish_numeric_payroll(salary, out_dir or scratch_folder(spark))
 
 
+def payslip_amount_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payslip's totals, paid days and overtime, with gaps filled from the ten most similar."""
+    return payslips.impute_amounts(read_table(spark, data_dir, "salary"))
+
+
 def pay_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payslips whose net pay is far from gross minus deductions, largest gap first."""
     return audit.pay_gap_report(read_table(spark, data_dir, "salary"))
