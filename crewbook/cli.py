@@ -12,11 +12,15 @@ from crewbook.operators.columns import SchemaError
 from crewbook.plans.catalog import all_queries, publishes_tables
 from crewbook.plans.leave.holidays import load_holiday_list
 from crewbook.plans.leave.records import load_leave_export
+from crewbook.plans.pay.imports import ImportedPayroll
 from crewbook.plans.profile.export import export_profile
+from crewbook.plans.profile.queries import attrition_training_snapshots
 from crewbook.session import build_session
 from crewbook.sources.csv_records import MalformedCsvError
-from crewbook.sources.exports import TimeForms, import_exports
+from crewbook.sources.exports import import_exports
+from crewbook.sources.inputs import read_table, read_tables
 from crewbook.sources.store import Table
+from crewbook.sources.time_forms import COMMON_FORMS, TimeForms, standardise_exports
 from crewbook.streaming.catalog import STREAM_JOBS
 from crewbook.streaming.feeds import FILES_PER_BATCH
 
@@ -57,7 +61,25 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    import_exports(spark, args.input, args.out, TimeForms(args.clocks, args.dates))
+    forms = TimeForms(args.clocks, args.dates)
+    totals = import_exports(spark, args.input, args.out, forms, args.quarantine)
+    Table(spark, f"{args.out}/control_totals").replace(totals)
+
+
+def _standardise(spark: SparkSession, args: argparse.Namespace) -> None:
+    exports = read_tables(spark, args.data, "attendance", "leaves")
+    census = standardise_exports(*exports, args.out, TimeForms(args.clocks, args.dates))
+    Table(spark, f"{args.out}/time_forms").replace(census)
+
+
+def _merge_payroll(spark: SparkSession, args: argparse.Namespace) -> None:
+    employees, payroll = read_table(spark, args.data, "employees"), ImportedPayroll(spark, args.out)
+    payroll.merge(args.csv)
+    Table(spark, f"{args.out}/average_pay").replace(payroll.averages(employees))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    attrition_training_snapshots(spark, args.data, args.out, args.months)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,7 +106,6 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     run = command("run", _run, "run a job or report on Parquet tables", all_queries())
-    run.add_argument("--data", required=True, help="folder of the raw <table>.parquet")
 
     export = command("export", _export, "turn the five CSV exports into the profile CSV")
     tables = command("import", _import, "turn the five CSV exports into tables for `run`")
@@ -98,6 +119,23 @@ def _parser() -> argparse.ArgumentParser:
         "--export-headers", action="store_true", help="name columns in the style of the exports"
     )
 
+    tables.add_argument(
+        "--quarantine", action="store_true", help="set records of the wrong length aside and go on"
+    )
+
+    forms = command("standardise", _standardise, "bring clock times and dates into one form")
+    forms.add_argument("--clocks", nargs="+", default=COMMON_FORMS.clocks, help="accepted patterns")
+    forms.add_argument("--dates", nargs="+", default=COMMON_FORMS.dates, help="accepted patterns")
+
+    payroll = command("merge-payroll", _merge_payroll, "add the new payslips of one CSV export")
+    payroll.add_argument("--csv", required=True, help="the file, or a folder of parts")
+
+    backfill = command("backfill", _backfill, "replace some months of the training snapshots")
+    backfill.add_argument("--months", nargs="+", required=True, help="as in 2022-03")
+
+    for sub in (run, forms, payroll, backfill):
+        sub.add_argument("--data", required=True, help="folder of the raw tables")
+
     load = command("load", _load, "load one CSV export into a typed table", _CSV_LOADS)
     load.add_argument("--csv", required=True, help="the file, or a folder of parts")
 

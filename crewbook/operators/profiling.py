@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField
+from pyspark.sql.types import (
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructField,
+    TimestampType,
+)
 
 from crewbook.functions.numbers import finite, to_integer, to_number
 from crewbook.functions.text import (
@@ -119,3 +125,33 @@ def type_numeric_columns(df: DataFrame, census: DataFrame) -> DataFrame:
         text = F.trim(F.col(quoted(name)))
         typed[name] = to_integer(text) if is_whole[name] else to_number(text)
     return df.withColumns(typed)
+
+
+def control_totals(df: DataFrame) -> DataFrame:
+    """Per `column_name`: its `stored_type`, `row_count`, `null_count` and `control_total`.
+
+    The total adds up numbers, seconds since 1970, or else lengths of text; it is 0 without values.
+    Whole numbers and times are summed exactly. All columns take one pass.
+    """
+    per_column = (
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("stored_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(quoted(field.name))).alias("null_count"),
+            F.coalesce(_control_total(field).cast("double"), F.lit(0.0)).alias("control_total"),
+        )
+        for field in df.schema
+    )
+    return df.agg(F.array(*per_column).alias("per_column")).selectExpr("inline(per_column)")
+
+
+def _control_total(field: StructField) -> Column:
+    cell = F.col(quoted(field.name))
+    if isinstance(field.dataType, FractionalType):
+        return F.sum(cell)
+    if isinstance(field.dataType, IntegralType):
+        return F.sum(cell.cast("decimal(28, 0)"))
+    if isinstance(field.dataType, TimestampType):
+        return F.sum(F.unix_micros(cell).cast("decimal(28, 0)")) / 1_000_000
+    return F.sum(F.length(cell.cast("string")))

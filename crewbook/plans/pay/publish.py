@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbook.functions.dates import parse_month
@@ -18,6 +18,12 @@ from crewbook.sources.store import Table
 UNKNOWN_MONTH = "unknown"
 
 
+def month_folder() -> Column:
+    """The month under which a payslip is stored."""
+    posted = F.col("pay_month")
+    return F.when(F.isnotnull(parse_month(posted)), posted.cast("string")).otherwise(UNKNOWN_MONTH)
+
+
 class CleanPay:
     """Reconciled payslips with one folder per month, and a quarantine for all the others."""
 
@@ -32,9 +38,7 @@ class CleanPay:
 
         The kept rows become visible only if they and the stored quarantine add up to the input.
         """
-        posted = F.col("pay_month")
-        month = F.when(F.isnotnull(parse_month(posted)), posted).otherwise(UNKNOWN_MONTH)
-        due = salary.withColumns({"posted_month": posted, "pay_month": month})
+        due = salary.withColumns({"posted_month": F.col("pay_month"), "pay_month": month_folder()})
         if months is not None:
             due = due.where(F.col("pay_month").isin(list(months)))
         judged = mark_known_keys(judge_payslips(due), employees, EMPLOYEE, "is_known").selectExpr(

@@ -18,8 +18,8 @@ from crewbook.plans.profile.table import attach_summaries
 from crewbook.scratch import save_step
 from crewbook.session import side_by_side
 from crewbook.sources.csv_files import csv_sink, holiday_scan, read_export, read_published_csv
-from crewbook.sources.exports import TimeForms
 from crewbook.sources.schemas import PROFILE_HEADERS
+from crewbook.sources.time_forms import TimeForms
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +52,9 @@ def export_profile(
         forms: Other forms in which the exports write clock times and dates.
     """
     employees = read_export(spark, f"{input_dir}/employees.csv", "employees", extra=keep)
-    attendance = forms.standardise(read_export(spark, f"{input_dir}/attendance.csv", "attendance"))
+    attendance = forms.respell(read_export(spark, f"{input_dir}/attendance.csv", "attendance"))
     salary = read_export(spark, f"{input_dir}/salary.csv", "salary")
-    leaves = forms.standardise(read_export(spark, f"{input_dir}/leaves.csv", "leaves"))
+    leaves = forms.respell(read_export(spark, f"{input_dir}/leaves.csv", "leaves"))
     holidays = holiday_scan(spark, f"{input_dir}/holidays.csv")
     log.info("inputs checked; the calendar has %d holidays", holiday_calendar(holidays).count())
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 # No result depends on these, so the library also runs in a session that somebody else built.
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -39,7 +42,7 @@ def shuffle_width(df: DataFrame) -> int:
     return min(configured, 2 * spark.sparkContext.defaultParallelism)
 
 
-def side_by_side(spark: SparkSession, *stages: Callable[[], DataFrame]) -> list[DataFrame]:
+def side_by_side(spark: SparkSession, *stages: Callable[[], Result]) -> list[Result]:
     """Run independent stages at once, so that one made of small steps leaves no executor idle."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(stage)) for stage in stages]

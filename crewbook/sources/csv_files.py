@@ -15,13 +15,14 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 from crewbook.folders import Folder
 from crewbook.functions.numbers import to_number
 from crewbook.functions.text import missing_to_null, set_text
 from crewbook.operators.columns import columns_of_type, quoted, require_columns
-from crewbook.sources.csv_records import read_fields
+from crewbook.sources.csv_records import Records, read_fields
 from crewbook.sources.schemas import EXPORT_HEADERS, HOLIDAYS, SCHEMAS
 
 # Standard CSV: quotes are doubled, backslashes are ordinary and spaces belong to the value.
@@ -39,11 +40,14 @@ _WHOLE_NUMBER = r"^ *[+-]?[0-9]++(?:\.0*)? *\z"
 
 
 def typed(text: Column, kind: DataType) -> Column:
-    """A field as `kind`; null if it is a missing token or unreadable."""
+    """A field as `kind`; null if it is a missing token or unreadable. Times are UTC by default."""
     if isinstance(kind, DoubleType):
         return to_number(text)
     if isinstance(kind, IntegralType):
         return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
+    if isinstance(kind, TimestampType):
+        completed = (F.concat(F.trim(text), F.lit(end)) for end in ("Z", " 00:00:00Z", ":00Z", ""))
+        return F.coalesce(*(moment.try_cast(kind) for moment in completed))
     return missing_to_null(text).try_cast(kind)
 
 
@@ -58,6 +62,15 @@ def named_columns(fields: DataFrame, headers: Mapping[str, str], path: str) -> D
     return fields.toDF(*(found.get(header, header) for header in fields.columns))
 
 
+def typed_columns(records: Records, table: str) -> DataFrame:
+    """All columns of the fitting records of an export of `table`; undeclared ones are text."""
+    fields = named_columns(records.fitting(), EXPORT_HEADERS.get(table, {}), records.path)
+    declared = {field.name: field.dataType for field in SCHEMAS[table]}
+    return fields.select(
+        *(typed(F.col(quoted(n)), declared.get(n, StringType())).alias(n) for n in fields.columns)
+    )
+
+
 def csv_scan(
     spark: SparkSession, path: str, schema: StructType, headers: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ earlier split. An export in which no line leaves a quote open needs no shuffle.
 from __future__ import annotations
 
 import csv
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,12 +26,50 @@ class MalformedCsvError(ValueError):
     """A file cannot be cut into records."""
 
 
+@dataclass(frozen=True)
+class Records:
+    """The `rows` of the export at `path`: each one's `file`, its text `value`, and its `fields`."""
+
+    path: str
+    names: list[str]
+    rows: DataFrame
+
+    def fitting(self) -> DataFrame:
+        """The records that have one field per name, as columns."""
+        return self._as_columns(F.size("fields") == len(self.names))
+
+    def padded(self) -> DataFrame:
+        """All records as columns. A short one ends in nulls, and a long one fails the read."""
+        surplus = F.concat("file", F.lit(" has a record with more fields than the header"))
+        fits = F.size("fields") <= len(self.names)
+        return self._as_columns(F.isnull(F.assert_true(fits, surplus)))
+
+    def misfits(self) -> DataFrame:
+        """The records that aren't `fitting`: `file`, `record` and `field_count`."""
+        counted = self.rows.selectExpr("file", "value AS record", "size(fields) AS field_count")
+        return counted.where(F.col("field_count") != len(self.names))
+
+    def refuse_misfits(self) -> None:
+        """Raise a `MalformedCsvError` that names a file, unless all records fit."""
+        _refuse(self.misfits(), f"a record that doesn't have {len(self.names)} fields")
+
+    def _as_columns(self, is_wanted: Column) -> DataFrame:
+        first_places = {name: self.names.index(name) for name in self.names}
+        columns = (F.get("fields", at).alias(name) for name, at in first_places.items())
+        return self.rows.where(is_wanted).select(*columns)
+
+
 def read_fields(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
-    """Every field as written, under the header's names, or under `names` if there is no header.
+    """Every field of `read_records` as written, with short records padded."""
+    return read_records(spark, path, names).padded()
+
+
+def read_records(spark: SparkSession, path: str, names: list[str] | None = None) -> Records:
+    """The records of a file or folder of parts, which has a header unless `names` are given.
 
     Lines may end in LF or CRLF, mixed; line breaks inside quotes stay as they are. Blank lines and
-    copies of the header are skipped, and a short record ends in nulls. An unclosed quote, a record
-    with too many fields, or a part with another header fails the read and names the file.
+    copies of the header are skipped. An unclosed quote or a part with another header fails the read
+    and names the file.
     """
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"input file is missing: {path}")
@@ -46,12 +85,7 @@ def read_fields(spark: SparkSession, path: str, names: list[str] | None = None)
     if names is None:
         names = _column_names(first_lines)
         records = records.where(~F.col("value").isin(list(first_lines)))
-
-    surplus = F.concat("file", F.lit(" has a record with more fields than the header"))
-    split = with_parsed(records, fields=split_fields(F.col("value")))
-    fitting = split.where(F.isnull(F.assert_true(F.size("fields") <= len(names), surplus)))
-    first_places = {name: names.index(name) for name in names}
-    return fitting.select(*(F.get("fields", at).alias(name) for name, at in first_places.items()))
+    return Records(path, names, with_parsed(records, fields=split_fields(F.col("value"))))
 
 
 def _without_line_end() -> Column:
@@ -145,6 +179,6 @@ def _joined(order: str) -> list[Column]:
     return [F.array_join(values, "\n").alias("value"), F.max_by("is_open", order).alias("is_open")]
 
 
-def _refuse(malformed: DataFrame) -> None:
+def _refuse(malformed: DataFrame, fault: str = "a quote that is not closed") -> None:
     if file := malformed.agg(F.min("file")).first()[0]:
-        raise MalformedCsvError(f"{file} has a quote that is not closed")
+        raise MalformedCsvError(f"{file} has {fault}")

@@ -2,78 +2,88 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from crewbook.functions.dates import parse_clock, parse_date
-from crewbook.functions.text import first_token, missing_to_null
-from crewbook.operators.columns import quoted
-from crewbook.operators.profiling import numeric_census, type_numeric_columns
-from crewbook.sources.csv_files import holiday_scan, named_columns, typed
-from crewbook.sources.csv_records import read_fields
+from pyspark.sql.types import StringType
+
+from crewbook.functions.numbers import to_number
+from crewbook.operators.columns import columns_of_type, quoted, select_columns, stack
+from crewbook.operators.copies import with_content_id
+from crewbook.operators.profiling import control_totals, numeric_census
+from crewbook.scratch import save_step
+from crewbook.session import side_by_side
+from crewbook.sources.csv_files import typed_columns
+from crewbook.sources.csv_records import Records, read_records
+from crewbook.sources.inputs import publish_tables, read_tables
 from crewbook.sources.schemas import EXPORT_HEADERS, SCHEMAS
+from crewbook.sources.time_forms import TimeForms
 
-_CLOCKS = ("in_time", "out_time", "shift_start", "shift_end")
-_DATES = ("work_date", "out_date", "leave_date", "applied_date")
-
-
-@dataclass(frozen=True)
-class TimeForms:
-    """Spark datetime patterns in which an export writes its `clocks` or `dates`, as in `h:mm a`."""
+EXPORTS = (*EXPORT_HEADERS, "holidays")
+QUARANTINE = "import_quarantine"
 
-    clocks: Sequence[str] = ()
-    dates: Sequence[str] = ()
 
-    def standardise(self, records: DataFrame) -> DataFrame:
-        """Attendance or leave with the values that fit a pattern as `H:mm:ss` or `yyyy-MM-dd`."""
-        clocks = {name: self._clock(name) for name in _CLOCKS if self.clocks}
-        dates = {name: self._date(name) for name in _DATES if self.dates}
-        present = (clocks | dates).keys() & set(records.columns)
-        return records.withColumns(
-            {name: F.coalesce((clocks | dates)[name], name) for name in present}
-        )
-
-    def _clock(self, name: str) -> Column:
-        seconds = F.coalesce(*(parse_clock(F.col(name), pattern) for pattern in self.clocks))
-        moment = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-        return F.substring(moment.cast("string"), -8, 8)
+def import_exports(
+    spark: SparkSession,
+    input_dir: str,
+    data_dir: str,
+    forms: TimeForms = TimeForms(),
+    quarantine: bool = False,
+) -> DataFrame:
+    """Replace the five tables of `data_dir` with the `<table>.csv` of `input_dir`, all or none.
+
+    Columns are found by header and get their declared types. Missing tokens become null, and all
+    other text stays as written. Further columns are kept. A text column of the payroll becomes a
+    double if it holds nothing but numbers. Unless the export says otherwise, rows count as received
+    now, and a payslip's id follows from its content, so it is the same in every import.
+
+    A missing file or column, an unclosed quote, or a record with too few or too many fields stops
+    the import before any table is written, and the error names the file. With `quarantine`, records
+    of the wrong length go to a sixth table instead.
+
+    Returns the `control_totals` of each `source_table`, as read back.
+    """
+    opened = side_by_side(spark, *(partial(_open, spark, input_dir, name) for name in EXPORTS))
+    exports = dict(zip(EXPORTS, opened))
+    fitting = {name: typed_columns(records, name) for name, records in exports.items()}
+    if not quarantine:
+        side_by_side(spark, *(records.refuse_misfits for records in opened))
+
+    fitting["salary"] = _payroll(fitting["salary"])
+    tables = {name: forms.respell(_completed(rows, name)) for name, rows in fitting.items()}
+    misfits = stack(exports[n].misfits().withColumn("source_table", F.lit(n)) for n in EXPORTS)
+    publish_tables(data_dir, {**tables, QUARANTINE: misfits if quarantine else misfits.limit(0)})
+    return stack(
+        control_totals(stored).select(F.lit(name).alias("source_table"), "*")
+        for name, stored in zip(EXPORTS, read_tables(spark, data_dir, *EXPORTS))
+    )
 
-    def _date(self, name: str) -> Column:
-        texts = F.col(name), first_token(F.col(name))
-        return F.coalesce(*(parse_date(text, self.dates) for text in texts)).cast("string")
 
+def _open(spark: SparkSession, input_dir: str, table: str) -> Records:
+    names = None if table in EXPORT_HEADERS else SCHEMAS[table].names
+    return read_records(spark, f"{input_dir}/{table}.csv", names)
 
-def import_exports(
-    spark: SparkSession, input_dir: str, data_dir: str, forms: TimeForms = TimeForms()
-) -> None:
-    """Write each `<table>.csv` of `input_dir` as a new `<table>.parquet` in `data_dir`.
 
-    The tables get their declared columns and types. Further columns stay, as numbers if they hold
-    nothing else. Payslips are numbered, and rows count as received now, unless the export says.
-    """
-    tables = {
-        name: _whole_export(spark, f"{input_dir}/{name}.csv", name) for name in EXPORT_HEADERS
-    }
-    tables["holidays"] = holiday_scan(spark, f"{input_dir}/holidays.csv")
-    for name, rows in tables.items():
-        forms.standardise(rows).write.parquet(f"{data_dir}/{name}.parquet")
+def _payroll(payslips: DataFrame) -> DataFrame:
+    """The payslips with their numeric text columns as doubles, and with a `pay_id`."""
+    # The id is taken first, since a column's type may differ from one export to the next.
+    named = payslips if "pay_id" in payslips.columns else with_content_id(payslips, "pay_id")
+    if not (texts := columns_of_type(named, StringType)):
+        return named
+    named = save_step(named)
+    census = numeric_census(select_columns(named, texts)).where("is_numeric")
+    numeric = [row.column_name for row in census.collect()]
+    return named.withColumns({name: to_number(F.col(quoted(name))) for name in numeric})
 
 
-def _whole_export(spark: SparkSession, path: str, table: str) -> DataFrame:
+def _completed(rows: DataFrame, table: str) -> DataFrame:
+    """All declared columns in their order, followed by the further ones."""
     schema = SCHEMAS[table]
-    fields = named_columns(read_fields(spark, path), EXPORT_HEADERS[table], path)
-    further = [name for name in fields.columns if name not in schema.names]
-    fields = fields.withColumns({name: missing_to_null(F.col(quoted(name))) for name in further})
-    if further:
-        fields = type_numeric_columns(fields, numeric_census(fields.select(*map(quoted, further))))
-    defaults = {"pay_id": F.monotonically_increasing_id(), "received_at": F.current_timestamp()}
-    declared = (
-        typed(F.col(field.name), field.dataType)
-        if field.name in fields.columns
-        else defaults.get(field.name, F.lit(None)).cast(field.dataType)
+    absent = {
+        field.name: (F.now() if field.name == "received_at" else F.lit(None)).cast(field.dataType)
         for field in schema
-    )
-    return fields.select(*declared, *map(quoted, further)).toDF(*schema.names, *further)
+        if field.name not in rows.columns
+    }
+    further = [name for name in rows.columns if name not in schema.names]
+    return select_columns(rows.withColumns(absent), [*schema.names, *further])

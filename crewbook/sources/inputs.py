@@ -1,19 +1,58 @@
-"""The raw tables, kept as `<name>.parquet` files or folders in one data folder."""
+"""The raw tables of a data folder.
+
+They are its `<name>.parquet` files or folders, unless a job has published newer ones there. Those
+are plain Parquet under `releases/`, and the latest file under `commits/` lists the current ones.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewbook.folders import OwnSubfolders
 from crewbook.session import side_by_side
+from crewbook.sources.commits import Commit, CommitLog
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its own schema; a declared one would hide a missing column."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(*table_paths(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several raw tables, in the order given. Their files are listed at the same time."""
-    return side_by_side(spark, *(partial(read_table, spark, data_dir, name) for name in names))
+    paths = table_paths(spark, data_dir, *names)
+    return side_by_side(spark, *(partial(spark.read.parquet, path) for path in paths))
+
+
+def table_paths(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+    """Where these tables are stored, all as of one moment."""
+    published = _by_table(_log(spark, data_dir).latest())
+    return [f"{data_dir}/{published.get(name, f'{name}.parquet')}" for name in names]
+
+
+def publish_tables(data_dir: str, tables: Mapping[str, DataFrame]) -> None:
+    """Replace at least one table of `data_dir`: all of them at once, or on any failure none."""
+    spark = next(iter(tables.values())).sparkSession
+    log, releases = _log(spark, data_dir), OwnSubfolders(spark, f"{data_dir}/releases")
+    base = log.latest()
+    release = releases.new_name(f"{base.number + 1:012}-")
+    written = {name: f"releases/{release}/{name}.parquet" for name in tables}
+    writes = (partial(tables[name].write.parquet, f"{data_dir}/{written[name]}") for name in tables)
+    try:
+        side_by_side(spark, *writes)
+    except Exception:
+        releases.discard_all_but(set())
+        raise
+    log.add(Commit(base.number + 1, folders=list((_by_table(base) | written).values())))
+
+
+def _log(spark: SparkSession, data_dir: str) -> CommitLog:
+    return CommitLog(spark, f"{data_dir}/commits")
+
+
+def _by_table(commit: Commit) -> dict[str, str]:
+    return {PurePosixPath(folder).stem: folder for folder in commit.folders}
