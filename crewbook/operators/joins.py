@@ -1,4 +1,4 @@
-"""Many-to-one joins that never multiply rows and let Spark split a hot key.
+"""Joins that let Spark split a hot key. All but `tiled_join` are many-to-one.
 
 The lookup side grows with the data, so it is broadcast only while its measured size allows, and
 shuffled otherwise.
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewbook.operators.columns import quoted, require_columns
+from crewbook.session import shuffle_width
 
 Keys = str | Sequence[str]
 
@@ -41,6 +42,31 @@ def join_lookup(df: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner"
     return joined.drop(*left, *right)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1000) -> DataFrame:
+    """An inner join for keys with many rows on both sides, each of which is read twice.
+
+    Such a key's rows are dealt into tiles of about `tile_rows` per side, and every two tiles are
+    joined on their own. No task so makes more than a bounded part of one key's product.
+    """
+
+    def tiles(side: DataFrame, name: str) -> DataFrame:
+        count = F.ceil(F.count("*") / tile_rows).cast("int").alias(name)
+        return side.groupBy(key).agg(count).where(F.col(name) > 1)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        places = {
+            own: F.pmod(F.hash(*map(quoted, side.columns)), F.col(own)),
+            other: F.explode(F.sequence(F.lit(0), F.col(other) - 1)),
+        }
+        counted = left_enrich(side, large_keys, key).fillna(1, [own, other])
+        return counted.withColumns(places).repartition(shuffle_width(side), *keys)
+
+    keys = [key, "_across", "_down"]
+    large_keys = tiles(left, "_across").join(tiles(right, "_down"), key, "outer")
+    joined = dealt(left, "_across", "_down").join(dealt(right, "_down", "_across"), keys)
+    return joined.drop(*keys[1:])
+
+
 def distinct_keys(df: DataFrame, keys: Keys) -> DataFrame:
     """Each occurring key once, null included."""
     return df.select(*key_list(keys)).distinct()

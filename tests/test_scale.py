@@ -6,11 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewbook.operators.aggregates import latest_per_key
-from crewbook.operators.joins import exclude_flagged, keep_known_keys, left_enrich, sharing_keys
+from crewbook.operators.joins import (
+    exclude_flagged,
+    keep_known_keys,
+    left_enrich,
+    sharing_keys,
+    tiled_join,
+)
 from crewbook.plans.attendance.queries import attendance_summary
 from crewbook.plans.leave.queries import leave_summary
 from crewbook.plans.pay.queries import salary_summary
 from crewbook.scratch import save_step
+from tests.compare import assert_rows
 
 
 def final_plan(df) -> str:
@@ -64,3 +71,12 @@ def test_stored_rows_are_cut_to_the_keys_of_a_batch_before_any_shuffle(strained)
     plan = final_plan(related)
     assert "BroadcastHashJoin" in plan and "GreaterThanOrEqual(id,70)" in plan
     assert {row.id for row in related.collect()} == {None, 70, 90}
+
+
+def test_the_product_of_one_key_is_made_by_all_tasks(strained):
+    left = strained.range(203).selectExpr("if(id < 200, 0, nullif(id, 202)) AS k", "id AS a")
+    right = strained.range(100, 202).selectExpr("if(id < 200, 0, nullif(id, 201)) AS k", "id AS b")
+    joined = tiled_join(left, right, "k", tile_rows=10)
+    assert_rows(joined, left.join(right, "k"))
+    made = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in made) < 9000
