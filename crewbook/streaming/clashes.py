@@ -43,7 +43,7 @@ def watch_leave_work_clashes(
             if not bookings.has_applied(batch):
                 bookings.append(new, periods, batch)
                 bookings.compact()
-            related = bookings.read(periods, lambda stored: sharing_keys(stored, new, _DAY))
+            related = sharing_keys(bookings.read(periods), new, _DAY)
             clashes.append(_clashes_of(batch, related, employees), periods, batch)
 
     return maintain_table(clashes, arriving, match, every)
