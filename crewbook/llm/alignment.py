@@ -53,7 +53,7 @@ class TokenizerPair:
 def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """Per row: `doc_id`, and how A and B encode a space followed by its text.
 
-    `a_ids` and `b_ids` are the tokens, and `a_ends` and `b_ends` the byte offsets at which they end.
+    `a_ids` and `b_ids` are the tokens, and `a_ends` and `b_ends` the byte offsets where they end.
     `groups` lists the ids of the `n_groups` groups, as in `a1,a2|b1;a3|b2,b3`. `n_links` counts the
     pairs of tokens that overlap, and `pairs` holds their ids for `PairCounts`.
 

@@ -2,7 +2,7 @@
 
 Whole numbers add up alike in any order, so the clusters don't depend on partitioning or on repeated
 tasks. The centroids are literals in the plan. A pass is one scan of the stored vectors, in which
-each task sums up its own; only one row per task and cluster is shuffled, however large a cluster is.
+each task sums up its own; one row per task and cluster is shuffled, however large a cluster is.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """HyperMinHash sketches of sets of 64-bit hashes.
 
 The method is that of Yu and Weber, "HyperMinHash: MinHash in LogLog space" (2017). The leading bits
-of a hash choose its bucket. A bucket keeps its smallest hash like a floating-point number: the count
-of its leading zeros, and the few bits after its first one. That takes 16 bits instead of 64, at the
-price of chance collisions, whose expected number the estimate subtracts.
+of a hash choose its bucket. A bucket keeps its smallest hash like a floating-point number: the
+count of its leading zeros, and the few bits after its first one. That takes 16 bits instead of 64,
+at the price of chance collisions, whose expected number the estimate subtracts.
 """
 
 from __future__ import annotations

@@ -244,7 +244,7 @@ class _Hubs:
     def _meet(self, invited: DataFrame) -> DataFrame:
         """Stars (`a`, `b`) that span the new links within each pair of `tile` and `partner`."""
         search = self.search
-        ends = F.least("tile", "partner").alias("ours"), F.greatest("tile", "partner").alias("theirs")
+        ends = map(F.expr, ["least(tile, partner) AS ours", "greatest(tile, partner) AS theirs"])
         guests = invited.select("hub", "node", "size", "component", "tile", *ends)
         meetings = guests.join(self.contents, "node").groupBy("hub", "ours", "theirs")
         return save_step(meetings.applyInArrow(lambda rows: _link(rows, search), "a long, b long"))
@@ -268,8 +268,9 @@ def _link(guests: pa.Table, search: Search) -> pa.Table:
     sizes, sketches = guests["size"].to_numpy(), _registers(guests["sketch"])
     centres, bitmaps = np.arange(len(names)), None
     for left, right in _pairs(guests):
-        smaller, larger = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
-        is_open = (centres[groups[left]] != centres[groups[right]]) & search.is_enough(smaller, larger)
+        ours, theirs = sizes[left], sizes[right]
+        sizes_allow = search.is_enough(np.minimum(ours, theirs), np.maximum(ours, theirs))
+        is_open = sizes_allow & (centres[groups[left]] != centres[groups[right]])
         left, right = left[is_open], right[is_open]
 
         collisions = expected_collisions(sizes[left], sizes[right])

@@ -37,7 +37,8 @@ class PairCounts:
 
     def __init__(self, aligned: DataFrame, block_bytes: int = BLOCK_BYTES):
         carried = F.struct(*map(quoted, aligned.drop("pairs").columns)).alias("doc")
-        rows = save_step(aligned.select(carried, "pairs", F.monotonically_increasing_id().alias("row")))
+        numbered = F.monotonically_increasing_id().alias("row")
+        rows = save_step(aligned.select(carried, "pairs", numbered))
         room = rows.agg(F.sum(F.length("pairs") + 32)).first()[0] or 0
         blocks = piece_count(rows.sparkSession, room, block_bytes)
         dealt = rows.select(F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("block"), "doc", "pairs")
@@ -72,7 +73,7 @@ class PairCounts:
 
 
 def pack_pairs(a: np.ndarray, b: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """From the ids of the links between `offsets`, each document's `pairs`: about 2.5 bytes each."""
+    """Each document's compressed `pairs`, from the ids of its links between `offsets`."""
     links = Ragged(a.astype(np.int64) << _B_BITS | b, offsets)
     for row in links.rows():
         row.sort()
@@ -105,7 +106,8 @@ def _unpack_pairs(packed: ArrowColumn) -> tuple[Ragged, np.ndarray]:
 
 def _count(key: tuple, docs: pa.Table) -> pa.Table:
     pairs, documents = pc.value_counts(_unpack_pairs(docs["pairs"])[0].values).flatten()
-    return pa.table({"holder": pa.repeat(key[0], len(pairs)), "pair": pairs, "documents": documents})
+    holders = pa.repeat(key[0], len(pairs))
+    return pa.table({"holder": holders, "pair": pairs, "documents": documents})
 
 
 def _score(docs: pa.Table, totals: pa.Table) -> pa.Table:

@@ -14,7 +14,7 @@ REMEMBERED_BYTES = 48 << 20
 
 
 class WordMemory:
-    """Encodes texts from the remembered numbers of their words. It starts afresh when it is full."""
+    """Encodes texts from the remembered numbers of their words. It starts afresh once full."""
 
     def __init__(self, encode_words: Callable[[pa.Array], Ragged], dtype: type = np.int32):
         self._encode_words, self._dtype = encode_words, dtype

@@ -118,8 +118,9 @@ def test_word_by_word_is_refused_where_it_would_change_the_ids(spark, tmp_path):
     tokenizer = Tokenizer.from_file(files()[0])
     tokenizer.add_tokens(["New York"])
     tokenizer.save(f"{tmp_path}/phrases.json")
+    pair = TokenizerPair(f"{tmp_path}/phrases.json", files()[1], word_by_word=True)
     with pytest.raises(ValueError, match="white space"):
-        align_tokens(documents(spark, []), TokenizerPair(f"{tmp_path}/phrases.json", files()[1], True))
+        align_tokens(documents(spark, []), pair)
 
 
 def test_the_reports_on_the_sample(spark, sample_dir, sample_rows):

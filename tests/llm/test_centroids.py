@@ -52,7 +52,8 @@ def embeddings(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     clashing = ("vector", "cluster", "distance", "nearest", "lot", "inertia", "a.b")
-    return spark.createDataFrame(table).repartition(3).select("*", *(F.lit(1).alias(n) for n in clashing))
+    vectors = spark.createDataFrame(table).repartition(3)
+    return vectors.select("*", *(F.lit(1).alias(name) for name in clashing))
 
 
 def grid_rows():

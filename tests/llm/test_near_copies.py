@@ -37,7 +37,7 @@ def test_a_register_holds_the_leading_zeros_and_next_bits_of_its_smallest_hash()
 
 @pytest.mark.parametrize("ours, theirs", [(100, 100), (3000, 3000), (300, 5000)])
 def test_the_correction_removes_the_chance_collisions_of_disjoint_sets(ours, theirs):
-    left, right = sketches(random_hashes(1, 400, ours), 3), sketches(random_hashes(2, 400, theirs), 3)
+    left, right = (sketches(random_hashes(n, 400, size), 3) for n, size in [(1, ours), (2, theirs)])
     expected = expected_collisions(np.full(400, ours), np.full(400, theirs), 3)
     plain, corrected = (estimate_jaccard(left, right, less)[0].mean() for less in (0, expected))
     assert abs(corrected) < 0.15 * plain
