@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewbook.llm.language_model import InterpolatedModel, mixture_weights
+from crewbook.llm.queries import language_model_scores
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, words_of
 
@@ -99,3 +101,17 @@ def test_expectation_maximisation_recovers_a_known_mixture():
 def test_nothing_to_learn_from(spark, rows):
     scores = InterpolatedModel(documents(spark, rows), F.lit(False)).scores()
     assert_rows(scores, [(1, False, 3, 0, 0, 0.0, 0.0)] * len(rows))
+
+
+def test_the_report_on_the_sample(spark, sample_dir, sample_rows):
+    held_out = {doc_id for doc_id, _ in sample_rows if zlib.crc32(b"%d" % doc_id) % 7 == 2}
+    tokens = {doc_id: [*words_of(text), END] for doc_id, text in sample_rows}
+    counts = Counter(token for doc_id in tokens.keys() - held_out for token in tokens[doc_id])
+    total, wanted = counts.total(), []
+    for doc_id, own in tokens.items():
+        base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
+        known = sum(token in counts for token in own)
+        wanted.append((doc_id, doc_id in held_out, len(own), known, total, base))
+    report = language_model_scores(spark, sample_dir).collect()
+    assert_rows([row[:6] for row in report], wanted)
+    assert sum(row.score - row.base_score for row in report if row.held_out) > 0

@@ -1,8 +1,12 @@
 """The quality classifier: its update rule, and its accuracy on held-out documents."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from crewbook.llm.quality import Training, features, follow_the_leader, train_quality_model
 from crewbook.llm.queries import quality_scores
@@ -25,6 +29,33 @@ def test_the_first_update_is_the_gradient_at_zero_weights():
     assert np.count_nonzero(state) == 2 * len(values)
 
 
+def test_training_equals_plain_ftrl(spark):
+    plain = Training(epochs=2, learners=1, bits=10)
+    # The junk is prose that was corrupted for the test.
+    texts = [prose(n, 12, 30).replace(" ", " " if n % 3 else "## ") for n in range(40)] + [None, ""]
+    docs, known = documents(spark, enumerate(texts)), [(n, int(n % 3 > 0)) for n in range(41)]
+    slots, values = features(pa.array(texts), plain)
+    inputs = [dict(zip(*row)) for row in zip(slots.rows(), slots._replace(values=values).rows())]
+    z, squares = Counter(), Counter()
+
+    def weight(slot):
+        rate = (plain.beta + math.sqrt(squares[slot])) / plain.alpha + plain.l2
+        return -math.copysign(max(abs(z[slot]) - plain.l1, 0), z[slot]) / rate
+
+    def predicted(n):
+        return 1 / (1 + math.exp(-sum(weight(slot) * x for slot, x in inputs[n].items())))
+
+    for epoch in range(plain.epochs):
+        for n, label in labels(spark, known).orderBy(F.xxhash64(F.lit(epoch), "doc_id")).collect():
+            error = predicted(n) - label
+            for slot, x in inputs[n].items():
+                step = math.sqrt(squares[slot] + (error * x) ** 2) - math.sqrt(squares[slot])
+                z[slot] += error * x - step / plain.alpha * weight(slot)
+                squares[slot] += (error * x) ** 2
+    scores = docs.select("doc_id", train_quality_model(docs, labels(spark, known), plain).score())
+    assert dict(scores.collect()) == pytest.approx({n: predicted(n) for n in range(42)}, abs=1e-5)
+
+
 def test_features_do_not_depend_on_neighbouring_texts():
     texts = [text for _, text in odd_rows()]
     slots, values = features(pa.array(texts), QUICK)

@@ -1,19 +1,22 @@
 """Syncmer fingerprints, against the definition."""
 
+import itertools
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from crewbook.llm.hashing import substring_hashes
 from crewbook.llm.syncmers import Syncmers, align, fingerprint_texts, from_fingerprint
 from tests.compare import assert_rows
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, edited, odd_rows, prose
 
 
 def anchors(text, syncmers=Syncmers()):
     return syncmers.anchors(np.frombuffer((text or "").encode(), np.uint8))
 
 
-@pytest.mark.parametrize("k, s", [(32, 8), (12, 3)])
+@pytest.mark.parametrize("k, s", [(16, 4), (32, 8), (12, 3)])
 def test_anchors_are_the_stretches_whose_smallest_part_is_at_an_edge(k, s):
     text = prose(1, 11_000) + "ab" * 50
     inner = substring_hashes(np.frombuffer(text.encode(), np.uint8), s).tolist()
@@ -23,6 +26,21 @@ def test_anchors_are_the_stretches_whose_smallest_part_is_at_an_edge(k, s):
     assert max(np.diff(wanted)) <= k - s
 
 
+def test_likeness_is_the_share_of_common_syncmers():
+    def syncmers(text):
+        data = text.encode()
+        inner = substring_hashes(np.frombuffer(data, np.uint8), 4).tolist()
+        parts = (inner[at : at + 13] for at in range(len(data) - 15))
+        closed = (at for at, part in enumerate(parts) if min(part) in (part[0], part[-1]))
+        return Counter(data[at : at + 16] for at in closed)
+
+    base = prose(7, 200)
+    texts = [base, edited(base, 1, 20), base[:300] * 3, "ab" * 90, "ab" * 40 + base, prose(8, 50)]
+    for ours, theirs in itertools.combinations(texts, 2):
+        a, b = syncmers(ours), syncmers(theirs)
+        assert align(anchors(ours), anchors(theirs))[0] == 2 * (a & b).total() / (a + b).total()
+
+
 def test_a_moved_passage_keeps_its_anchors_and_is_located():
     passage, before = prose(2, 100), prose(3, 50)
     ours, theirs = anchors(passage), anchors(before + passage + prose(4, 50))
