@@ -14,6 +14,7 @@ REPORTS = (
     queries.near_duplicate_groups,
     queries.near_copy_groups,
     queries.repeated_passages,
+    queries.repeat_groups,
     queries.benchmark_contamination,
     queries.personal_data_spans,
     queries.source_mix,

@@ -68,6 +68,10 @@ class Ragged(NamedTuple):
         """The row of each value."""
         return np.repeat(np.arange(len(self.offsets) - 1, dtype=np.int32), self.sizes)
 
+    def rows_at(self, places: np.ndarray) -> np.ndarray:
+        """The rows that hold the values at some places."""
+        return np.searchsorted(self.offsets, places, "right") - 1
+
     def sums(self, amounts: np.ndarray) -> np.ndarray:
         """Per row, the sum of `amounts`, which has one entry per value."""
         filled = self.sizes > 0

@@ -103,7 +103,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte passages that an earlier one has."""
-    cleaned = Repeats(read_table(spark, data_dir, "documents")).remove()
+    cleaned = Repeats(read_table(spark, data_dir, "documents")).report()
     removed = F.expr("aggregate(removed, 0L, (total, run) -> total + run.end - run.start)")
     return cleaned.select(
         "doc_id",
@@ -111,9 +111,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeats",
+        "longest_repeat",
     )
 
 
+def repeat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of every maximal repeat of at least 50 bytes."""
+    return Repeats(read_table(spark, data_dir, "documents")).groups()
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and how many documents it is 75% alike with."""
     return jaccard_join(read_table(spark, data_dir, "documents"))

@@ -1,54 +1,39 @@
 """Passages that repeat anywhere in a corpus, found with a partitioned suffix array.
 
-Each window of `least_bytes` has an anchor: the smallest hash among its substrings of half that
-length. Equal windows have equal anchors, so the suffix array can be split by anchor:
-
-1. Shards cut their texts into pieces, each a run of windows with one anchor, and count anchors over
-   the corpus. A piece whose anchor occurs once repeats nothing and goes no further.
-2. The other pieces are dealt to buckets by anchor. Each bucket builds the enhanced suffix array of
-   its pieces and scans it for maximal repeats with all their occurrences.
-3. Shards place these occurrences in their documents.
-
-A shard sends equal pieces once, so copies and boilerplate cost a bucket one row per shard. An
-anchor that is in very many different pieces is split up: each of its windows goes by its own hash.
-
-Repeats are maximal within pieces. A longer passage is reported as a chain of overlapping repeats
-that covers it exactly.
+`stretches` first narrows the corpus down to the text that repeats, and equal stretches become one.
+`repeat_forest` builds the enhanced suffix array of these and scans it for maximal repeats with all
+their occurrences. This module places those in the documents, and cuts them out.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crewbook.llm.arrays import Ragged, ranges, run_starts, sliding_min, whole
-from crewbook.llm.hashing import Grouped, chain, substring_hashes
+from crewbook.llm.arrays import Ragged, run_starts
+from crewbook.llm.repeat_forest import RepeatForest
 from crewbook.llm.shards import SHARD_BYTES, Shards
-from crewbook.llm.suffix_array import maximal_repeats, padded_rows
-from crewbook.llm.totals import QUESTION_SCHEMA, Totals, shortened
+from crewbook.llm.stretches import repeated_stretches
+from crewbook.operators.joins import join_lookup
+from crewbook.scratch import save_and_release
 
-_PIECES_SCHEMA = "bucket long, shard long, piece int, first_doc_id long, copies int, text binary"
-_FOUND_SCHEMA = "shard long, piece int, offset int, length int, repeat_id long, n_occurrences long"
-_CUTS_SCHEMA = "shard long, piece int, offset int, length int, spares_first boolean"
-_GROUPS_SCHEMA = "repeat_id long, length int, n_occurrences long, doc_id long, start long"
-_CLEANED_SCHEMA = "doc_id long, kept binary, removed array<struct<start: long, end: long>>"
-_BUCKETS_PER_SHARD = 8
-_STRETCH = 1 << 15
-_NO_ID = np.iinfo(np.int64).min
+_CLEANED_SCHEMA = """doc_id long, kept binary, removed array<struct<start: long, end: long>>,
+    n_repeats long, longest_repeat long"""
 
 
 class Repeats:
-    """The repeats of at least `least_bytes` in the UTF-8 texts of `docs`; none crosses documents.
+    """The maximal repeats of at least `least_bytes` in the UTF-8 texts of `docs`.
 
-    Null, empty and shorter texts repeat nothing. Rows with one `doc_id` are separate documents of
-    which neither is the earlier, and a null id is the earliest. An empty table gives empty results.
-    Texts of any length are searched whole, and other columns are ignored.
+    A repeat is maximal if its occurrences don't all go on alike, neither to the left nor to the
+    right. None crosses documents. Null, empty and shorter texts repeat nothing. Rows with one
+    `doc_id` are separate documents of which neither is the earlier, and a null id is the earliest.
+    An empty table gives empty results. Texts of any length are searched whole, and other columns
+    are ignored.
 
-    `hot_pieces` and `shard_bytes` bound the size of a task; what is removed doesn't depend on them.
+    `hot_pieces` and `shard_bytes` bound the size of a task; no result depends on them.
     """
 
     def __init__(
@@ -60,18 +45,25 @@ class Repeats:
     ):
         if least_bytes < 4:
             raise ValueError("a repeat needs at least 4 bytes")
-        self._shards = shards = Shards(docs, shard_bytes)
-        totals = Totals(shards.count)
-        self._work = work = _ShardWork(least_bytes, hot_pieces, totals, shards.capacity)
-        self._counts = totals.answer(shards.visit(work.count_anchors, QUESTION_SCHEMA))
-        pieces = shards.visit(work.send_pieces, _PIECES_SCHEMA, self._counts)
-        self._buckets = pieces.groupBy("bucket")
+        self._shards = Shards(docs, shard_bytes)
+        found = repeated_stretches(self._shards, least_bytes, hot_pieces)
+        self._places = save_and_release(found.withColumn("stretch", F.unhex(F.md5("text"))))
+        equal = self._places.groupBy("stretch", "text", "heads")
+        self._stretches = save_and_release(
+            equal.agg(F.count("*").alias("copies"), F.min("rank").alias("rank"))
+        )
+        self._forest = RepeatForest(self._stretches, least_bytes, shard_bytes)
 
     def groups(self) -> DataFrame:
-        """One row per occurrence: `repeat_id`, `length`, `n_occurrences`, `doc_id`, `start`."""
-        least = self._work.least
-        found = self._buckets.applyInArrow(lambda sent: _Bucket(sent, least).found(), _FOUND_SCHEMA)
-        return self._shards.visit(self._work.list_groups, _GROUPS_SCHEMA, self._counts, found)
+        """One row per occurrence: `repeat_id`, `length`, `n_occurrences`, `doc_id`, `start`.
+
+        The id is the `xxhash64` of the repeat's bytes. Repeats nest, so periodic text and large
+        groups of near copies have far more occurrences than bytes.
+        """
+        places = self._places.select("stretch", "doc_id", "start")
+        return join_lookup(places, self._forest.occurrences(), "stretch").selectExpr(
+            "repeat_id", "length", "n_occurrences", "doc_id", "start + offset AS start"
+        )
 
     def remove(self) -> DataFrame:
         """Cut from each text all repeats that a document with a smaller `doc_id` has too.
@@ -79,208 +71,46 @@ class Repeats:
         Per row: `doc_id`, the `kept` bytes, and the `removed` runs (`start`, `end` exclusive). A
         run may end inside a character, so the kept bytes need not be valid UTF-8.
         """
-        least = self._work.least
-        cuts = self._buckets.applyInArrow(lambda sent: _Bucket(sent, least).cuts(), _CUTS_SCHEMA)
-        return self._shards.visit(self._work.cut_repeats, _CLEANED_SCHEMA, self._counts, cuts)
-
-
-class _Pieces(NamedTuple):
-    """Runs of windows, by their place in a shard's joined texts."""
-
-    starts: np.ndarray
-    windows: np.ndarray
-    anchors: np.ndarray
-
-    def take(self, which: np.ndarray) -> _Pieces:
-        return _Pieces(*(column[which] for column in self))
-
-    def split(self, most_windows: np.ndarray | int) -> _Pieces:
-        """The same windows in runs of at most `most_windows`."""
-        most = np.broadcast_to(most_windows, len(self.starts))
-        parts = -(-self.windows // most)
-        origin = np.repeat(np.arange(len(parts)), parts)
-        starts, windows, anchors = self.take(origin)
-        skipped = ranges(0, parts) * most[origin]
-        return _Pieces(starts + skipped, np.minimum(windows - skipped, most[origin]), anchors)
-
-
-@dataclass(frozen=True)
-class _ShardWork:
-    """The visits to a shard. Each cuts the texts anew, which is cheaper than storing the cuts."""
-
-    least: int
-    hot_pieces: int
-    totals: Totals
-    corpus_bytes: int
-
-    def count_anchors(self, shard: int, docs: pa.Table) -> pa.Table:
-        """Count each anchor's different pieces here, and at least two if it occurs twice."""
-        texts = Ragged.of_bytes(docs["text"])
-        pieces = self._cut(texts)
-        anchors, members = Grouped.of(pieces.anchors)
-        recurring = members.where(np.repeat(members.sizes > 1, members.sizes))
-        _, alike = Grouped.of(self._contents(texts, pieces.take(recurring.values)))
-        variants = np.bincount(recurring.owners()[_firsts(alike)], minlength=len(anchors))
-        return self.totals.ask(shard, anchors, np.maximum(variants, np.minimum(members.sizes, 2)))
-
-    def send_pieces(self, shard: int, docs: pa.Table, counts: pa.Table) -> pa.Table:
-        """Each distinct piece with a recurring anchor, addressed to its bucket."""
-        texts = Ragged.of_bytes(docs["text"])
-        pieces, places = self._shared(texts, counts)
-        lengths = pieces.windows + self.least - 1
-        width = lengths.max(initial=1)
-        rows = padded_rows(texts.values, pieces.starts, lengths, width)
-        contents = Ragged.of_sizes(rows[np.arange(width) < lengths[:, None]], lengths)
-        buckets = (pieces.anchors >> 32) * (self.totals.senders * _BUCKETS_PER_SHARD) >> 32
-        return pa.table(
-            {
-                "bucket": buckets.astype(np.int64),
-                "shard": np.full(len(lengths), shard),
-                "piece": np.arange(len(lengths), dtype=np.int32),
-                "first_doc_id": _ids(docs)[_row_at(texts, pieces.starts)],
-                "copies": places.sizes.astype(np.int32),
-                "text": contents.to_binary(),
-            }
-        )
-
-    def list_groups(self, _: int, docs: pa.Table, counts: pa.Table, found: pa.Table) -> pa.Table:
-        """The occurrences in this shard of the repeats that the buckets `found`."""
-        texts = Ragged.of_bytes(docs["text"])
-        places = self._occurrences(texts, counts, found)
-        rows = _row_at(texts, places.values)
-        groups = found.select(["repeat_id", "length", "n_occurrences"]).take(places.owners())
-        placed = groups.append_column("doc_id", docs["doc_id"].take(rows))
-        return placed.append_column("start", pa.array(places.values - texts.offsets[rows]))
-
-    def cut_repeats(self, _: int, docs: pa.Table, counts: pa.Table, cuts: pa.Table) -> pa.Table:
-        """The shard's documents after the `cuts` that the buckets call for."""
-        texts = Ragged.of_bytes(docs["text"])
-        places = self._occurrences(texts, counts, cuts)
-        cut, ids = places.owners(), _ids(docs)[_row_at(texts, places.values)]
-        applies = (ids > ids[places.offsets[cut]]) | ~cuts["spares_first"].to_numpy()[cut]
-        starts, lengths = places.values[applies], cuts["length"].to_numpy()[cut[applies]]
-        depth = np.zeros(len(texts.values) + 1, np.int32)
-        np.add.at(depth, starts, np.int32(1))
-        np.add.at(depth, starts + lengths, np.int32(-1))
-        is_cut = np.cumsum(depth, out=depth)[:-1] > 0
-        kept = texts.where(~is_cut).to_binary()
-        return pa.table({"doc_id": docs["doc_id"], "kept": kept, "removed": _runs(texts, is_cut)})
+        return self.report().select("doc_id", "kept", "removed")
 
-    def _cut(self, texts: Ragged) -> _Pieces:
-        """All pieces of the texts, in order."""
-        anchor_bytes = self.least // 2 - 1
-        choices = self.least - anchor_bytes + 1
-        # Windows that reach into the next text get the anchor 0, and all others an odd one.
-        is_inside = np.ones(len(texts.values), bool)
-        tails = np.minimum(texts.sizes, self.least - 1)
-        is_inside[ranges(texts.offsets[1:] - tails, tails)] = False
-        count = max(len(texts.values) - self.least + 1, 0)
-        starts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for first in range(0, count, _STRETCH):
-            stretch = texts.values[first : first + _STRETCH + self.least - 1]
-            lowest = sliding_min(substring_hashes(stretch, anchor_bytes), choices) | 1
-            lowest *= is_inside[first : first + len(lowest)]
-            changes = np.flatnonzero(run_starts(lowest))
-            starts.append(first + changes)
-            anchors.append(lowest[changes])
-        starts, anchors = np.concatenate(starts), np.concatenate(anchors)
-        is_new = run_starts(anchors)
-        starts, anchors = starts[is_new], anchors[is_new]
-        # A minimum is mostly small; hashed again, it is spread evenly.
-        keys = shortened(chain(anchors, 0), 2 * self.corpus_bytes // choices)
-        return _Pieces(starts, np.diff(starts, append=count), keys).take(anchors > 0).split(choices)
+    def report(self) -> DataFrame:
+        """`remove`, with each document's `n_repeats` rows in `groups`, and its `longest_repeat`.
 
-    def _contents(self, texts: Ragged, pieces: _Pieces) -> np.ndarray:
-        return _content_hashes(texts.values, pieces.starts, pieces.windows, self.least)
-
-    def _shared(self, texts: Ragged, counts: pa.Table) -> tuple[_Pieces, Ragged]:
-        """The first of each set of equal pieces whose anchor recurs, and the starts of them all."""
-        pieces = self._cut(texts)
-        totals = Grouped.of(pieces.anchors).spread(self.totals.read(counts))
-        pieces, is_hot = pieces.take(totals > 1), totals[totals > 1] > self.hot_pieces
-        parts = np.where(is_hot, pieces.windows, 1)
-        pieces, is_hot = pieces.split(pieces.windows // parts), np.repeat(is_hot, parts)
-        contents = self._contents(texts, pieces)
-        pieces = pieces._replace(anchors=np.where(is_hot, contents, pieces.anchors))
-        _, alike = Grouped.of(contents)
-        return pieces.take(_firsts(alike)), alike._replace(values=pieces.starts[alike.values])
-
-    def _occurrences(self, texts: Ragged, counts: pa.Table, stretches: pa.Table) -> Ragged:
-        """For each stretch (`piece`, `offset`), its ascending starts in this shard."""
-        places = self._shared(texts, counts)[1].take(stretches["piece"].to_numpy())
-        offsets = np.repeat(stretches["offset"].to_numpy(), places.sizes)
-        return places._replace(values=places.values + offsets)
-
-
-class _Bucket:
-    """The maximal repeats among the distinct pieces that shards sent, and their places."""
-
-    def __init__(self, sent: pa.Table, least: int):
-        coded = whole(sent["text"]).dictionary_encode()
-        codes = coded.indices.to_numpy()
-        self._sent, self._least = sent, least
-        self._pieces = Ragged.of_bytes(coded.dictionary)
-        self._senders = Ragged.of_sizes(np.argsort(codes), np.bincount(codes))
-        self._copies = self._senders.sums(sent["copies"].to_numpy()[self._senders.values])
-        self._lengths, self._places = maximal_repeats(self._pieces, self._copies, least)
-        self._repeats = self._places.owners()
-        self._holders = _row_at(self._pieces, self._places.values)
-
-    def found(self) -> pa.Table:
-        """Every place of every repeat, for each shard that sent its piece."""
-        windows = self._lengths - self._least + 1
-        ids = _content_hashes(self._pieces.values, _firsts(self._places), windows, self._least)
-        occurrences = self._places.sums(self._copies[self._holders])
-        receivers = self._senders.take(self._holders)
-        places = receivers.owners()
-        repeats = self._repeats[places]
-        groups = {"repeat_id": ids.view(np.int64)[repeats], "n_occurrences": occurrences[repeats]}
-        return pa.table({**self._addressed(receivers.values, places), **groups})
-
-    def cuts(self) -> pa.Table:
-        """The places that some document loses, without those that a longer cut makes needless.
-
-        A cut that `spares_first` doesn't apply to the first document of the shard that has the
-        piece.
+        These are read off the interval tree, without listing any occurrences.
         """
-        sent_ids = self._sent["first_doc_id"].to_numpy()
-        piece_ids = _minima(self._senders, sent_ids[self._senders.values])[self._holders]
-        earliest = _minima(self._places, piece_ids)[self._repeats]
-        starts, lengths = self._places.values, self._lengths[self._repeats]
-        is_whole = lengths == self._pieces.sizes[self._holders]
-
-        # Later holders lose the whole piece, so only its first holder needs to hear of parts.
-        lost = np.flatnonzero(earliest < piece_ids)
-        lost = lost[np.lexsort([-lengths[lost], starts[lost]])]
-        outermost = lost[run_starts(np.maximum.accumulate(starts[lost] + lengths[lost]))]
-        chosen = np.union1d(outermost, np.flatnonzero(is_whole))
-        receivers = self._senders.take(self._holders[chosen])
-        rows, places = receivers.values, chosen[receivers.owners()]
-        spares_first = sent_ids[rows] == earliest[places]
-        matters = np.where(
-            is_whole[places],
-            ~spares_first | (self._sent["copies"].to_numpy()[rows] > 1),
-            sent_ids[rows] == piece_ids[places],
-        )
-        addressed = self._addressed(rows[matters], places[matters])
-        return pa.table({**addressed, "spares_first": spares_first[matters]})
-
-    def _addressed(self, rows: np.ndarray, places: np.ndarray) -> dict[str, np.ndarray]:
-        offsets = self._places.values[places] - self._pieces.offsets[self._holders[places]]
-        return {
-            "shard": self._sent["shard"].to_numpy()[rows],
-            "piece": self._sent["piece"].to_numpy()[rows],
-            "offset": offsets.astype(np.int32),
-            "length": self._lengths[self._repeats[places]].astype(np.int32),
+        firsts = self._stretches.selectExpr("stretch", "rank AS first", "length(text) AS size")
+        summaries = save_and_release(self._forest.summaries().join(firsts, "stretch"))
+        # A stretch with copies is itself a maximal repeat.
+        whole = "array(named_struct('offset', 0L, 'length', bigint(size)))"
+        cuts = F.expr(f"if(rank > first, {whole}, earlier) AS cuts")
+        placed = join_lookup(self._places, summaries, "stretch")
+        notes = placed.select("shard", "row", "start", "repeats", "longest", cuts)
+        return self._shards.visit(_cut_repeats, _CLEANED_SCHEMA, notes)
+
+
+def _cut_repeats(_: int, docs: pa.Table, stretches: pa.Table) -> pa.Table:
+    texts = Ragged.of_bytes(docs["text"])
+    rows, cuts = stretches["row"].to_numpy(), stretches["cuts"]
+    offsets, lengths = (part.to_numpy() for part in pc.list_flatten(cuts).flatten())
+    origins = texts.offsets[rows] + stretches["start"].to_numpy()
+    starts = origins.repeat(pc.list_value_length(cuts).to_numpy()) + offsets
+    depth = np.zeros(len(texts.values) + 1, np.int32)
+    np.add.at(depth, starts, np.int32(1))
+    np.add.at(depth, starts + lengths, np.int32(-1))
+    is_cut = np.cumsum(depth, out=depth)[:-1] > 0
+
+    repeats, longest = np.zeros((2, len(docs)), np.int64)
+    np.add.at(repeats, rows, stretches["repeats"].to_numpy())
+    np.maximum.at(longest, rows, stretches["longest"].to_numpy())
+    return pa.table(
+        {
+            "doc_id": docs["doc_id"],
+            "kept": texts.where(~is_cut).to_binary(),
+            "removed": _runs(texts, is_cut),
+            "n_repeats": repeats,
+            "longest_repeat": longest,
         }
-
-
-def _content_hashes(
-    data: np.ndarray, starts: np.ndarray, windows: np.ndarray, least: int
-) -> np.ndarray:
-    """Hashes of runs of windows. A run is so short that its first and last window cover it."""
-    first, last = (substring_hashes(data, least, at) for at in (starts, starts + windows - 1))
-    return chain(chain(first, last), windows.astype(np.uint64))
+    )
 
 
 def _runs(texts: Ragged, is_marked: np.ndarray) -> pa.Array:
@@ -290,22 +120,6 @@ def _runs(texts: Ragged, is_marked: np.ndarray) -> pa.Array:
     bounds = np.append(np.flatnonzero(breaks), len(is_marked))
     marked = np.flatnonzero(is_marked[bounds[:-1]])
     starts, ends = bounds[marked], bounds[marked + 1]
-    origins = texts.offsets[_row_at(texts, starts)]
+    origins = texts.offsets[texts.rows_at(starts)]
     spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
     return pa.ListArray.from_arrays(np.searchsorted(starts, texts.offsets).astype(np.int32), spans)
-
-
-def _firsts(groups: Ragged) -> np.ndarray:
-    return groups.values[groups.offsets[:-1]]
-
-
-def _minima(groups: Ragged, amounts: np.ndarray) -> np.ndarray:
-    return np.minimum.reduceat(amounts, groups.offsets[:-1])
-
-
-def _row_at(rows: Ragged, places: np.ndarray) -> np.ndarray:
-    return np.searchsorted(rows.offsets, places, "right") - 1
-
-
-def _ids(docs: pa.Table) -> np.ndarray:
-    return docs["doc_id"].fill_null(_NO_ID).to_numpy()

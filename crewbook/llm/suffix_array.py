@@ -1,9 +1,12 @@
-"""Maximal repeats among short pieces of text, from an enhanced suffix array.
+"""Maximal repeats among some texts of any length, from an enhanced suffix array.
 
 The scan is that of Abouelhoda, Kurtz and Ohlebusch, "Replacing suffix trees with enhanced suffix
 arrays" (2004). Suffixes that share a prefix form an interval of the suffix array, and the intervals
 nest like the nodes of a suffix tree. The prefix of an interval cannot be extended to the right; if
 its suffixes also follow different bytes, it is a maximal repeat, and they are all its occurrences.
+
+The array may be sparse: it then holds all the suffixes that start with certain windows. These cut
+equal text into equal segments, so suffixes are sorted by prefix doubling over segments, not bytes.
 """
 
 from __future__ import annotations
@@ -11,86 +14,168 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from crewbook.llm.arrays import Ragged, ranges
+from crewbook.llm.hashing import chain, substring_hashes
+
+_BYTES_AT_ONCE = 1 << 20
 
 
-def maximal_repeats(pieces: Ragged, copies: np.ndarray, least: int) -> tuple[np.ndarray, Ragged]:
-    """The length of each repeat of at least `least` bytes, and its offsets in `pieces.values`.
+class RepeatTree:
+    """The maximal repeats of `least` bytes or more that start at the ascending offsets `starts`.
 
-    The pieces are distinct, and each stands for `copies` equal ones. Nothing extends past an end of
-    a piece.
+    Each text stands for `copies` equal ones, and nothing extends past its ends. Equal windows of
+    `least` bytes must all be among the starts, or none. Each start may have a `least` of its own,
+    if `windows` gives a hash of each window.
+
+    Repeat i has `lengths[i]` bytes and occurs at `suffixes[firsts[i]]` up to `suffixes[lasts[i]]`,
+    which lie in the texts `owners`.
     """
-    suffixes, owners, common = _enhanced_suffix_array(pieces, least)
-    at_edge = suffixes == pieces.offsets[owners]
-    preceding = pieces.values[suffixes - 1]
-    differs = at_edge | np.roll(at_edge, 1) | (preceding != np.roll(preceding, 1))
-    differences = np.cumsum(differs)
-
-    # A subtree whose suffixes all follow one byte holds no maximal repeat, and isn't scanned.
-    is_joined = common[:-1] >= least
-    subtree = np.cumsum(~is_joined)
-    is_diverse = np.bincount(subtree, differs & is_joined) > 0
-    scanned = np.flatnonzero(is_joined & is_diverse[subtree])
-    intervals = np.array(list(_intervals(common, scanned, least)), np.int64).reshape(-1, 3)
-    maximal = intervals[differences[intervals[:, 2]] > differences[intervals[:, 1]]]
-
-    # The copies of a piece are an interval that was folded into one suffix.
-    sizes = pieces.sizes[owners]
-    is_leaf = np.maximum(common[:-1], common[1:]) < sizes
-    folded = np.flatnonzero(at_edge & is_leaf & (copies[owners] > 1))
-    whole_pieces = np.column_stack([sizes[folded], folded, folded])
-    lengths, firsts, lasts = np.vstack([maximal, whole_pieces]).T
-    counts = lasts - firsts + 1
-    return lengths, Ragged.of_sizes(suffixes[ranges(firsts, counts)], counts)
-
-
-def _enhanced_suffix_array(pieces: Ragged, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted suffixes of at least `least` bytes: offsets, pieces and common prefix lengths.
-
-    The last are the bytes that each suffix shares with the one before, followed by a zero.
+
+    def __init__(
+        self,
+        texts: Ragged,
+        copies: np.ndarray,
+        least: np.ndarray | int,
+        starts: np.ndarray,
+        windows: np.ndarray | None = None,
+    ):
+        windows = substring_hashes(texts.values, least, starts) if windows is None else windows
+        owners = texts.rows_at(starts)
+        ends = texts.offsets[owners + 1]
+        order, common = _sort_suffixes(texts.values, starts, starts + least, ends, windows)
+        self.suffixes, self.owners = suffixes, owners = starts[order], owners[order]
+        at_edge = suffixes == texts.offsets[owners]
+        preceding = texts.values[suffixes - 1]
+        differs = at_edge | np.roll(at_edge, 1) | (preceding != np.roll(preceding, 1))
+        differences = np.cumsum(differs)
+        intervals = np.fromiter(_intervals(common), np.dtype((np.int64, 3)))
+        maximal = intervals[differences[intervals[:, 2]] > differences[intervals[:, 1]]]
+
+        # The copies of a text are an interval that was folded into one suffix.
+        sizes = texts.sizes[owners]
+        is_leaf = np.maximum(common[:-1], common[1:]) < sizes
+        folded = np.flatnonzero(at_edge & is_leaf & (copies[owners] > 1))
+        found = np.vstack([maximal, np.column_stack([sizes[folded], folded, folded])])
+        # Each repeat comes before those that extend it.
+        self.lengths, self.firsts, self.lasts = found[np.lexsort(found.T[:2])].T
+
+    def occurrences(self, repeats: slice = slice(None)) -> Ragged:
+        """For each of some repeats, its places in the suffix array."""
+        counts = self.lasts[repeats] - self.firsts[repeats] + 1
+        return Ragged.of_sizes(ranges(self.firsts[repeats], counts), counts)
+
+    def per_suffix(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many repeats start at each suffix, the longest, and the longest in an earlier text.
+
+        A text is earlier if it has a smaller one of `ranks`. No occurrences are listed for this.
+        """
+        places, count = np.arange(len(self.suffixes)), len(self.lengths)
+        opened = np.cumsum(np.bincount(self.firsts, minlength=len(places)))
+        closed = np.cumsum(np.bincount(self.lasts + 1, minlength=len(places) + 1))
+        depths, levels = opened - closed[:-1], np.arange(1, count + 1) - closed[self.firsts]
+        keys = levels * len(places) + self.firsts
+        # The last node is a root of length 0, which is its own parent.
+        by_level = np.append(np.argsort(keys), count)
+
+        def node_at(level: np.ndarray, place: np.ndarray) -> np.ndarray:
+            wanted = level * len(places) + place
+            return by_level[np.searchsorted(keys[by_level[:-1]], wanted, "right") - 1]
+
+        deepest = node_at(depths, places)
+        parents = np.append(node_at(levels - 1, self.firsts), count)
+        own, lengths = ranks[self.owners], np.append(self.lengths, 0)
+        earliest = np.append(_range_minima(own, self.firsts, self.lasts), 0)
+        highest = np.where(earliest[parents] == earliest, parents, np.arange(count + 1))
+        while (highest != highest[highest]).any():
+            highest = highest[highest]
+        earlier = np.where(earliest[deepest] < own, deepest, parents[highest[deepest]])
+        return depths, lengths[deepest], lengths[earlier]
+
+
+def common_lengths(
+    data: np.ndarray, ours: np.ndarray, theirs: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """How many bytes agree from each pair of offsets on, up to its limit."""
+    common = np.zeros(len(ours), np.int64)
+    for first in range(0, len(ours), _BYTES_AT_ONCE // 16):
+        rest, width = first + np.flatnonzero(limits[first : first + _BYTES_AT_ONCE // 16] > 0), 16
+        while len(rest):
+            ahead = common[rest, None] + np.arange(width)
+            left, right = (data.take(at[rest, None] + ahead, mode="clip") for at in (ours, theirs))
+            stops = (left != right) | (ahead >= limits[rest, None])
+            goes_on = ~stops.any(axis=1)
+            common[rest] += np.where(goes_on, width, stops.argmax(axis=1))
+            rest = rest[goes_on]
+            width = min(2 * width, _BYTES_AT_ONCE // (len(rest) + 1))
+    return common
+
+
+def _sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, beyond: np.ndarray, ends: np.ndarray, windows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Their order, and the bytes that each shares with the one before, followed by a zero.
+
+    A suffix goes on `beyond` its window. Suffixes with different windows count as sharing nothing.
     """
-    counts = pieces.sizes - least + 1
-    suffixes = ranges(pieces.offsets[:-1], counts)
-    owners = np.repeat(np.arange(len(counts)), counts)
-    lengths = pieces.offsets[owners + 1] - suffixes
-
-    depth = int(pieces.sizes.max())
-    keys = padded_rows(pieces.values, suffixes, lengths, depth + 4)
-    # The length at the end tells padding from zero bytes in the text.
-    keys[:, depth:] = lengths.astype(">u4").view(np.uint8).reshape(-1, 4)
-    order = np.argsort(keys.view(f"S{depth + 4}").ravel())
-    keys, lengths = keys[order], lengths[order]
-
-    mismatches = keys[1:] != keys[:-1]
-    mismatches[:, depth] = True
-    common = np.minimum(mismatches.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1]))
-    return suffixes[order], owners[order], np.concatenate([[0], common, [0]])
-
-
-def padded_rows(
-    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
+    following = np.searchsorted(ends, ends, "right") - np.arange(1, len(starts) + 1)
+    levels = [_segment_ranks(data, starts, beyond, np.where(following, 0, ends), windows)]
+    while (step := 1 << len(levels) - 1) <= following.max() and levels[-1].max() < len(starts):
+        further = np.where(following >= step, np.roll(levels[-1], -step), 0)
+        doubled = np.unique(levels[-1].astype(np.int64) << 32 | further, return_inverse=True)[1]
+        levels.append(doubled.astype(np.int32) + 1)
+
+    order = np.argsort(levels[-1])
+    joined = np.flatnonzero(windows[order[1:]] == windows[order[:-1]])
+    ours, theirs = order[joined], order[joined + 1]
+    for level, ranks in reversed(list(enumerate(levels))):
+        skipped = ((ranks[ours] == ranks[theirs]) & (following[ours] >= 1 << level)) << level
+        ours, theirs = ours + skipped, theirs + skipped
+    limits = np.minimum(ends[ours] - beyond[ours], ends[theirs] - beyond[theirs])
+    common = np.zeros(len(starts) + 1, np.int64)
+    common[joined + 1] = beyond[ours] - starts[order[joined]]
+    common[joined + 1] += common_lengths(data, beyond[ours], beyond[theirs], limits)
+    return order, common
+
+
+def _segment_ranks(
+    data: np.ndarray, starts: np.ndarray, beyond: np.ndarray, ends: np.ndarray, windows: np.ndarray
 ) -> np.ndarray:
-    """Stretches of `data` as the rows of a matrix, filled up with zeros."""
-    rows = sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)[starts]
-    rows *= np.tri(width + 1, width, -1, np.uint8)[lengths]
-    return rows
-
-
-def _intervals(
-    common: np.ndarray, places: np.ndarray, least: int
-) -> Iterator[tuple[int, int, int]]:
-    """The intervals (prefix length, first, last) that cover `places`, children before parents."""
-    open_intervals: list[tuple[int, int]] = []
-    first = None
-    steps = zip(places.tolist(), common[places].tolist(), common[places + 1].tolist())
-    for place, shared, shared_next in steps:
-        if not open_intervals or open_intervals[-1][0] < shared:
-            open_intervals.append((shared, place - 1 if first is None else first))
-        first = None
-        while open_intervals and open_intervals[-1][0] > shared_next:
+    """From 1 on, the rank of the bytes from each start through the next window.
+
+    The last start of a text has one of `ends` instead; the others have 0 there.
+    """
+    stops = np.where(ends, ends, np.roll(starts, -1))
+    gaps = Ragged(data, np.column_stack([starts, stops]).ravel()).to_binary().dictionary_encode()
+    codes = gaps.indices.to_numpy()[::2].astype(np.uint64)
+    kinds = chain(np.where(ends, 0, np.roll(windows, -1)), codes)
+    _, firsts, kinds = np.unique(kinds, return_index=True, return_inverse=True)
+
+    view, reach = memoryview(data), np.where(ends, stops, np.roll(beyond, -1))[firsts]
+    segments = (bytes(view[start:end]) for start, end in zip(starts[firsts].data, reach.data))
+    return pc.rank(pa.array(segments, pa.large_binary())).to_numpy().astype(np.int32)[kinds]
+
+
+def _intervals(common: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """The intervals (prefix length, first, last), children before parents."""
+    open_intervals = [(0, 0)]
+    changes = np.flatnonzero(np.diff(common))
+    for last, shared_next in zip(changes.data, common[changes + 1].data):
+        first = last
+        while open_intervals[-1][0] > shared_next:
             length, first = open_intervals.pop()
-            yield length, first, place
-        if shared_next < least:
-            first = None
+            yield length, first, last
+        if open_intervals[-1][0] < shared_next:
+            open_intervals.append((shared_next, first))
+
+
+def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """The smallest of the values from each first to each last place."""
+    minima, sizes, width = np.empty(len(firsts), values.dtype), lasts - firsts + 1, 1
+    while (sizes >= width).any():
+        due = np.flatnonzero(sizes // width == 1)
+        minima[due] = np.minimum(values[firsts[due]], values[lasts[due] - width + 1])
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+    return minima

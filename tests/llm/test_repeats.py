@@ -1,19 +1,22 @@
 """Maximal repeats and their removal, against brute force."""
 
 import hashlib
+import os
+import random
 import re
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crewbook.llm.arrays import Ragged
+from crewbook.llm.arrays import Ragged, ranges
 from crewbook.llm.queries import repeated_passages
 from crewbook.llm.repeats import Repeats
-from crewbook.llm.suffix_array import maximal_repeats
+from crewbook.llm.suffix_array import RepeatTree
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, edited, odd_rows, prose
 
@@ -34,6 +37,31 @@ def brute_force(rows, least):
         yield doc_id, bytes(byte for byte, gone in zip(text, cut) if not gone), runs
 
 
+def plain_groups(rows, least):
+    """(id, length, occurrences, row, start) of all maximal repeats, by walking down the trie."""
+    texts, windows = [(text or "").encode() for _, text in rows], defaultdict(list)
+    for row, text in enumerate(texts):
+        for at in range(len(text) - least + 1):
+            windows[text[at : at + least]].append((row, at))
+    pending = list(windows.values())
+    while pending:
+        places = pending.pop()
+        if len({texts[row][at - 1] if at else -1 - row for row, at in places}) > 1:
+            repeat, branches = os.path.commonprefix([texts[row][at:] for row, at in places]), {}
+            repeat_id = int.from_bytes(xxhash.xxh64_digest(repeat, seed=42), signed=True)
+            for row, at in places:
+                yield repeat_id, len(repeat), len(places), row, at
+                branches.setdefault(texts[row][at + len(repeat) :][:1], []).append((row, at))
+            pending += [branch for byte, branch in branches.items() if byte]
+
+
+def plain_counts(rows, groups):
+    lengths = [[] for _ in rows]
+    for _, length, _, row, _ in groups:
+        lengths[row].append(length)
+    return [(len(own), max(own, default=0)) for own in lengths]
+
+
 def corpus():
     passage, base = prose(1, 15), prose(2, 120)
     exactly_fifty = "".join(map(chr, range(48, 98)))
@@ -73,10 +101,13 @@ def test_the_scan_finds_all_maximal_repeats_with_all_occurrences(copies):
         places, before, after = map(set, zip(*found))
         if len(before) > 1 and len(after) > 1:
             wanted.append((len(repeat), sorted(places)))
-    lengths, places = maximal_repeats(pieces, np.array(list(copies.values())), 3)
-    assert sorted(
-        zip(lengths.tolist(), (sorted(row.tolist()) for row in places.rows()))
-    ) == sorted(wanted)
+    heads = {bytes(pieces.values[places[0] :][:3]) for _, places in wanted}
+    starts = ranges(pieces.offsets[:-1], pieces.sizes - 2)
+    sparse = starts[[bytes(pieces.values[start:][:3]) in heads for start in starts]]
+    for chosen in filter(len, (starts, sparse)):
+        tree = RepeatTree(pieces, np.array(list(copies.values())), 3, chosen)
+        places = (sorted(tree.suffixes[row].tolist()) for row in tree.occurrences().rows())
+        assert sorted(zip(tree.lengths.tolist(), places)) == sorted(wanted)
 
 
 @pytest.mark.parametrize("least, hot_pieces", [(50, 20_000), (50, 3), (13, 20_000)])
@@ -104,6 +135,35 @@ def test_a_group_lists_every_occurrence_not_just_neighbours(spark):
         assert len(repeat) >= 50 and {row.n_occurrences for row in rows} == {len(everywhere)}
 
 
+@pytest.mark.parametrize("hot_pieces, shard_bytes", [(20_000, 1 << 20), (1, 3000)])
+def test_groups_are_the_maximal_repeats_of_the_whole_corpus(spark, hot_pieces, shard_bytes):
+    passage, rng = prose(5, 180), random.Random(3)
+    rows = [
+        *(row for row in corpus() if len(row[1] or "") < 9000),
+        *((100 + n, f"{prose(n + 200, 9)}{n}{passage}{n}{prose(n + 300, 9)}") for n in range(6)),
+        *((200 + n, "".join(rng.choices(["ab" * 9, "ab" * 20, "c"], k=12))) for n in range(8)),
+        (300, f"x{'-' * 200}y"),
+        (301, f"v{'-' * 170}w"),
+        (302, "=" * 53),
+        *((310 + n, f"{n % 3}{'-' * (52 + 7 * n)}{n % 2}") for n in range(12)),
+    ]
+    groups = list(plain_groups(rows, 50))
+    assert [group[2] for group in groups if group[1] == len(passage.encode())] == [6] * 6
+    repeats = Repeats(documents(spark, rows), 50, hot_pieces, shard_bytes)
+    assert bool(repeats._forest._on_paths) == (hot_pieces == 1)
+    assert_rows(repeats.groups(), [(*repeat, rows[row][0], at) for *repeat, row, at in groups])
+    counts = plain_counts(rows, groups)
+    assert_rows(repeats.report(), [a + b for a, b in zip(brute_force(rows, 50), counts)])
+
+
+def test_long_periodic_texts_take_no_quadratic_work(spark):
+    report = Repeats(documents(spark, [(1, "a" * 200_000), (2, "a" * 100_000)])).report()
+    longest = [199_999, 100_000]
+    counts = [sum(range(n - most + 1, n - 48)) for n, most in zip((200_000, 100_000), longest)]
+    figures = report.selectExpr("length(kept)", "n_repeats", "longest_repeat")
+    assert_rows(figures, zip([200_000, 0], counts, longest))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_nothing_to_compare(spark, rows):
     repeats = Repeats(documents(spark, rows))
@@ -118,4 +178,5 @@ def test_the_report_on_the_sample(spark, sample_dir, sample_rows):
         wanted.append(
             (doc_id, len(kept) + removed, removed, len(runs), hashlib.sha256(kept).hexdigest())
         )
-    assert_rows(repeated_passages(spark, sample_dir), wanted)
+    counts = plain_counts(sample_rows, plain_groups(sample_rows, 50))
+    assert_rows(repeated_passages(spark, sample_dir), [a + b for a, b in zip(wanted, counts)])
