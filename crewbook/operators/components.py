@@ -27,6 +27,13 @@ def edges_by_shared_value(df: DataFrame, node: str, value: str) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` joined to another by `edges`: its `component`'s smallest node and `size`."""
+    labels = materialise(component_labels(edges))
+    figures = F.min("node").alias("component"), F.count("*").alias("size")
+    return join_lookup(labels, labels.groupBy("label").agg(*figures), "label").drop("label")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """For each `node` joined to another by `edges`, a `label`: some one node of its component."""
     merges = []
     edges = save_step(_simple(edges))
     while not edges.isEmpty():
@@ -37,11 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop() if merges else _merge_targets(edges, seed=0)
     for earlier in reversed(merges):
         labels = _rename(earlier, "target", labels)
-    labels = materialise(labels)
-    groups = labels.groupBy("target").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return join_lookup(labels, groups, "target").drop("target")
+    return labels.withColumnRenamed("target", "label")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

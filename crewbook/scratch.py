@@ -55,27 +55,27 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def save_step(df: DataFrame, path: str | None = None) -> DataFrame:
+def save_step(df: DataFrame, path: str | None = None, compression: str | None = None) -> DataFrame:
     """Write `df` to a new table, and read it back.
 
     A checkpoint inherits the size estimate of its plan, which each step of an iteration multiplies.
     A table has its true size, so Spark also knows when it is small enough to broadcast.
     """
     path = path or scratch_folder(df.sparkSession)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def save_and_release(df: DataFrame) -> DataFrame:
-    """`save_step`, after which Spark frees the plan's shuffle files at once.
+    """A `save_step` that spares the disks: tightly compressed, its shuffle files freed at once.
 
-    Otherwise they fill the executors' disks until the application next collects its garbage.
+    Spark otherwise keeps those until the application next collects its garbage.
     """
     settings = df.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return save_step(df)
+        return save_step(df, compression="zstd")
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 
