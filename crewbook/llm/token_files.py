@@ -1,6 +1,6 @@
 """A tokenised corpus as Parquet list columns that can be read selectively.
 
-`<path>/tokens` has one row per document, ascending by `doc_id` within and across files. The ids
+`<path>/tokens` has one row per document, in one order within and across files. The ids
 are dictionary-coded, and the other columns delta-coded. Row groups and pages have set sizes and
 carry page indexes, so a read by `doc_id` skips to a few pages, and a read without `ids` touches no
 token. `<path>/parts` tells where each file starts in the token stream; it is written last.
@@ -8,7 +8,7 @@ token. `<path>/parts` tells where each file starts in the token stream; it is wr
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -16,17 +16,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crewbook.llm.arrays import Ragged, small_batches
-from crewbook.llm.hashing import split_words, string_hashes
+from crewbook.llm.hashing import split_words
 from crewbook.llm.shards import piece_count, text_bytes, texts_of
+from crewbook.llm.word_memory import WordMemory
 
 _TOKENS_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
 _PARTS_SCHEMA = "part int, part_start long"
-_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
 _LETTERS_THEN_MARKS = "^([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:#$%&*]*)$"
 
@@ -61,6 +61,7 @@ def write_token_files(
     end_id: int,
     word_by_word: bool = False,
     layout: Layout = Layout(),
+    order: Sequence[Column] = (),
 ) -> None:
     """Encode each whole text, append `end_id`, and write the ids to the new folder `path`.
 
@@ -69,9 +70,10 @@ def write_token_files(
     from letters: a task then encodes each distinct word once, with the same result, many times
     faster.
 
-    A null or empty text gives the end id alone. Repeated rows are all written, and rows with one
-    `doc_id` are ordered by text; a null id comes first. An empty table gives an empty corpus.
-    No text is truncated, and other columns are ignored.
+    Rows are written ascending by the short keys `order`, then by `doc_id`, then by a hash of their
+    text; nulls come first. A null or empty text gives the end id alone. Repeated rows are all
+    written. An empty table gives an empty corpus. No text is truncated, and other columns are
+    ignored.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text("utf-8")
@@ -96,13 +98,16 @@ def write_token_files(
             )
             written += len(ids.values)
 
-    texts = texts_of(docs)
-    files = piece_count(spark, text_bytes(texts), layout.file_text_bytes)
+    files = piece_count(spark, text_bytes(texts_of(docs)), layout.file_text_bytes)
+    leading = {f"key_{place}": key for place, key in enumerate(order)}
+    # Spark gathers a sample of these keys to choose the ranges, so the text must not be among them.
+    keys = [*leading, "doc_id", "text_hash"]
     # The origin lets a file end among the copies of one row, and is the same in a repeated task.
     (
-        texts.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(files, "doc_id", "text", "origin")
-        .sortWithinPartitions("doc_id", "text")
+        texts_of(docs, *(key.alias(name) for name, key in leading.items()))
+        .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+        .repartitionByRange(files, *keys, "origin")
+        .sortWithinPartitions(*keys)
         .select("doc_id", "text", F.spark_partition_id().alias("part"))
         .mapInArrow(encode_part, _TOKENS_SCHEMA)
         .write.options(**layout.writer_options())
@@ -119,6 +124,12 @@ def write_token_files(
     )
 
 
+def stored_order() -> list[Column]:
+    """The `order` in which the rows of a table that Spark wrote lie in its numbered files."""
+    file = F.input_file_name()
+    return [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document: `doc_id`, `start` (the ids of all documents before it), `n_tokens`, `ids`."""
     parts = spark.read.schema(_PARTS_SCHEMA).parquet(f"{path}/parts")
@@ -148,8 +159,9 @@ def _require_word_level(tokenizer: Tokenizer) -> None:
 def _encoder(tokenizer: Tokenizer, word_by_word: bool) -> Callable[[pa.Array], Ragged]:
     if not word_by_word:
         return partial(_encode_texts, tokenizer)
-    plain_words = _WordMemory(partial(_encode_words, tokenizer))
-    return _WordMemory(lambda words: plain_words.encode(_plainly_spelled(words))).encode
+    plain = WordMemory(partial(_encode_words, tokenizer))
+    spelled = WordMemory(lambda words: plain.encode(*split_words(_plainly_spelled(words))))
+    return lambda texts: spelled.encode(*split_words(texts))
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
@@ -171,38 +183,3 @@ def _plainly_spelled(words: pa.Array) -> pa.Array:
     """`Word!!` as `word !!`, whose parts are more likely to be known. Other words stay."""
     parted = pc.replace_substring_regex(words, _LETTERS_THEN_MARKS, r"\1 \2", max_replacements=1)
     return pc.if_else(pc.equal(parted, words), words, pc.ascii_lower(parted))
-
-
-class _WordMemory:
-    """Encodes texts from the remembered ids of their words. It starts afresh when it is full."""
-
-    def __init__(self, encode_words: Callable[[pa.Array], Ragged]):
-        self._encode_words = encode_words
-        self._forget()
-
-    def _forget(self) -> None:
-        # Sorted word hashes, each with its row of ids. The last one only ends every search.
-        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
-        self._ids = Ragged.empty(np.int32)
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        if self._hashes.nbytes + self._ids.values.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        vocabulary, words = split_words(texts)
-        rows = self._rows_of(vocabulary)
-        ids = self._ids.take(rows).take(words.values)
-        return Ragged(ids.values, ids.offsets[words.offsets])
-
-    def _rows_of(self, vocabulary: pa.Array) -> np.ndarray:
-        hashes = string_hashes(vocabulary)
-        order = np.argsort(hashes)
-        places = np.searchsorted(self._hashes, hashes[order])
-        is_new = self._hashes[places] != hashes[order]
-        new = order[is_new]
-        rows = np.empty(len(order), np.int32)
-        rows[order] = self._rows[places]
-        rows[new] = len(self._hashes) - 1 + np.arange(len(new))
-        self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
-        self._rows = np.insert(self._rows, places[is_new], rows[new])
-        self._ids = Ragged.stacked([self._ids, self._encode_words(vocabulary.take(new))])
-        return rows

@@ -9,11 +9,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
-from crewbook.llm import arrays, token_files
+from crewbook.llm import arrays, word_memory
 from crewbook.llm.queries import token_checksums
-from crewbook.llm.token_files import Layout, read_token_files, write_token_files
+from crewbook.llm.token_files import Layout, read_token_files, stored_order, write_token_files
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -24,9 +25,13 @@ def tokenizer_file(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def text_hash(text):
+    return int.from_bytes(xxhash.xxh64_digest(text.encode(), seed=42), signed=True)
+
+
 def encoded(rows, name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0], text_hash(row[1] or "")))
     ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
     return [(row[0], start, len(own), own) for row, start, own in zip(rows, starts, ids)]
@@ -35,7 +40,7 @@ def encoded(rows, name):
 @pytest.mark.parametrize("name, word_by_word", [(WORD_LEVEL, True), (BYTE_LEVEL, False)])
 def test_round_trip(spark, tmp_path, monkeypatch, name, word_by_word):
     monkeypatch.setattr(arrays, "SLICE_BYTES", 500)
-    monkeypatch.setattr(token_files, "_REMEMBERED_BYTES", 4000)
+    monkeypatch.setattr(word_memory, "REMEMBERED_BYTES", 4000)
     tricky = "It's ΟΔΟΣ e ́ é İx a b\x85c <|endoftext|> x<|endoftext|>y 'll 3.14"
     rng = random.Random(4)
     bits = [*"aZÉßÿ×1.,!#' \n", "\u0301", "Word", "<|ENDOFTEXT|>", "<|endoftext|>", "'S"]
@@ -66,6 +71,30 @@ def test_the_layout_allows_selective_reads(spark, tmp_path):
     assert "EqualTo(doc_id,700)" in plan and "ids#" not in plan
 
 
+def test_no_text_is_among_the_keys_that_spark_samples(spark, tmp_path, monkeypatch):
+    docs, sampled = documents(spark, odd_rows()), []
+    by_range = type(docs).repartitionByRange
+
+    def recording(df, files, *keys):
+        sampled.extend(kind for _, kind in df.select(*keys).dtypes)
+        return by_range(df, files, *keys)
+
+    monkeypatch.setattr(type(docs), "repartitionByRange", recording)
+    write_token_files(docs, str(tmp_path), tokenizer_file(WORD_LEVEL), 2, True)
+    assert set(sampled) == {"int", "bigint"}
+
+
+def test_a_table_can_be_written_in_its_stored_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    rows = spark.range(0, 9000, 1, 12).selectExpr("id * 7919 % 1000 AS doc_id", "md5(hex(id)) text")
+    rows.write.option("parquet.block.size", 3000).parquet(f"{tmp_path}/in")
+    docs, path = session.read.parquet(f"{tmp_path}/in"), f"{tmp_path}/out"
+    write_token_files(docs, path, tokenizer_file(WORD_LEVEL), 2, True, order=stored_order())
+    written = read_token_files(spark, path).orderBy("start").select("doc_id").collect()
+    assert [doc_id for (doc_id,) in written] == [n * 7919 % 1000 for n in range(9000)]
+
+
 def test_word_by_word_is_refused_where_it_would_change_the_ids(spark, tmp_path):
     with pytest.raises(ValueError, match="white space"):
         write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(BYTE_LEVEL), 2, True)
