@@ -18,6 +18,8 @@ REPORTS = (
     queries.benchmark_contamination,
     queries.personal_data_spans,
     queries.source_mix,
+    queries.shard_quotas,
+    queries.reading_plan,
     queries.token_checksums,
     queries.token_alignment,
     queries.token_dictionary,

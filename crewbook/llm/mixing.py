@@ -1,15 +1,16 @@
 """Mixing sources to target weights, by Sainte-Laguë apportionment of equal blocks of words.
 
-The documents of a source are laid end to end in a seeded order, once per allowed pass, and that
-line is cut into equal blocks, of which only the last may be short. A source's k-th block, counted
-from 0, bids weight / (2k + 1), and the highest bids win the seats of the mix. Consecutive seats
-make a shard, so every shard, and every run of shards from the first, has whole-number quotas that
-follow the weights. A seeded draw then selects the blocks that fill each quota.
+A source's k-th block, counted from 0, bids weight / (2k + 1), and the highest bids win the seats of
+the mix. Consecutive seats make a shard, so every shard, and every run of shards from the first, has
+whole-number quotas that follow the weights. The seed then selects the blocks: it lays the documents
+of a source end to end in a random order, once per allowed pass, and each quota takes the next
+blocks of that line. Only its last block may be short.
 
 A source that runs out of blocks stops bidding, which passes its excess to the others by weight. Its
 text repeats only after all of it was taken, and at most one of its documents is cut short.
 
-Sources may be many, and one may hold most rows: all ranks and running sums use `SortedBlocks`.
+The divisor that separates winning from losing bids follows from the sources' totals, so only the
+bids close to it are ever compared. Sources may be many, and one source or row may hold most rows.
 """
 
 from __future__ import annotations
@@ -17,14 +18,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewbook.llm.hashing import WORD_PATTERN
-from crewbook.operators.joins import join_lookup, left_enrich
+from crewbook.operators.aggregates import drop_duplicate_rows, sums
+from crewbook.operators.columns import stack
+from crewbook.operators.copies import explode_range
+from crewbook.operators.joins import join_lookup
 from crewbook.operators.ordering import SortedBlocks, number_rows
 from crewbook.scratch import save_step
 
+# A source's line is summed up in 2**_STRETCH_BITS stretches, by the first bits of the seeded lots.
+_STRETCH_BITS = 12
+_OF_SOURCE = ("source_size", "weight", "target", "blocks")
+_BIDDING_ORDER = ("quotient", "unnamed", "source")
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -43,7 +52,7 @@ class Recipe:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each `source` with a `weight`, dealt from `cycle` in code point order, null last."""
-    sources = docs.select("source").distinct().withColumn("is_null", F.isnull("source"))
+    sources = save_step(docs.select("source").distinct()).withColumn("is_null", F.isnull("source"))
     ranked = number_rows(sources, ["is_null", "source"], "rank")
     weight = F.lit([float(value) for value in cycle])[(F.col("rank") - 1) % len(cycle)]
     return ranked.select("source", weight.alias("weight"))
@@ -61,133 +70,173 @@ class Mix:
     def __init__(self, docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()):
         self._docs = docs
         self._recipe = recipe
-        self._line = save_step(_lay_out(docs, recipe.seed))
-        budget = recipe.scale * (self._line.agg(F.sum("size")).first()[0] or 0)
-        weighted = weights.groupBy(_stream()).agg(F.max("weight").alias("weight"))
-        sizes = self._line.select("stream", "source_size").distinct()
-        self._sources = save_step(
-            _with_targets(sizes.join(weighted.where("weight > 0"), "stream"), budget, recipe.passes)
-        )
-        self._seats = save_step(self._apportion(budget))
-
-    def _apportion(self, budget: float) -> DataFrame:
-        """The bids (`stream`, `block`) that win a `seat`: those of which half fits the budget."""
-        size, passes = self._recipe.block_words, self._recipe.passes
-        # A block is listed by the copy that holds its first word, so no row lists a whole source.
-        blocks = self._cut_into_blocks(self._copies()).where(f"block * {size} >= begin")
-        bids = join_lookup(blocks, self._sources.select("stream", "weight"), "stream").selectExpr(
-            "stream",
-            "block",
-            f"least({size}, source_size * {passes} - block * {size}) AS words",
-            "-weight / (2 * block + 1) AS bid",
-            "isnull(stream.source) AS unnamed",
+        size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long").alias("size")
+        distinct = drop_duplicate_rows(docs.select(_identity(), "source", size), "copies")
+        sized = save_step(distinct).withColumn("words", F.expr("size * copies"))
+        totals = (
+            stack([sized, weights.select("source", "weight").where("weight > 0")])
+            .groupBy("source")
+            .agg(F.expr("sum(words) AS source_size"), F.expr("double(max(weight)) AS weight"))
         )
-        return (
-            SortedBlocks.of(bids, [], ["bid", "unnamed", "stream"])
-            .running_sum("filled", F.col("words"))
-            .running_sum("rank", F.lit(1))
-            .rows()
-            .where(F.expr("filled - words / 2") <= budget)
-            .selectExpr("stream", "block", "rank - 1 AS seat")
-        )
-
-    def _copies(self) -> DataFrame:
-        """Each document with words once per `pass`, and where it `begin`s on its source's line."""
-        passes = F.explode(F.sequence(F.lit(0), F.lit(self._recipe.passes - 1)))
-        copies = self._line.where("size > 0").withColumn("pass", passes)
-        return copies.withColumn("begin", F.expr("pass * source_size + before"))
-
-    def _cut_into_blocks(self, copies: DataFrame) -> DataFrame:
-        size = self._recipe.block_words
-        touched = F.expr(f"sequence(begin div {size}, (begin + size - 1) div {size})")
-        return copies.withColumn("block", F.explode(touched))
-
-    def _shard(self) -> Column:
-        return F.expr(f"seat div {self._recipe.shard_blocks}").alias("shard")
+        self._sources = save_step(_apportion(save_step(totals), recipe))
+        self._line = _lay_out(sized, self._sources, recipe.seed)
 
     def quotas(self) -> DataFrame:
         """How many `blocks` each `shard` takes from each `source`."""
-        seats = self._seats.groupBy(self._shard(), F.col("stream.source").alias("source"))
-        return seats.agg(F.count("*").alias("blocks"))
-
-    def _pieces(self) -> DataFrame:
-        """The words that each seat takes from each document."""
-        seed, size = F.lit(self._recipe.seed), self._recipe.block_words
-        lots = self._seats.withColumn("lot", F.xxhash64(seed, "stream", "block"))
-        draw = SortedBlocks.of(lots, ["stream"], ["lot", "block"]).running_sum("drawn", F.lit(1))
-        chosen = draw.rows().select("stream", "seat", (F.col("drawn") - 1).alias("block"))
-        pieces = self._cut_into_blocks(self._copies()).join(chosen, ["stream", "block"])
-        block_start = F.col("block") * size - F.col("begin")
-        first = F.greatest(block_start, F.lit(0))
-        return pieces.withColumns(
-            {"first_word": first, "words": F.least(block_start + size, "size") - first}
-        )
+        return self._seats().groupBy("shard", "source").agg(F.count("*").alias("blocks"))
 
     def pieces(self) -> DataFrame:
         """The reading plan: `shard`, `seat`, `source`, `doc_id`, `first_word` (from 0), `words`."""
-        columns = ["seat", "stream.source", "doc_id", "first_word", "words"]
-        return self._pieces().select(self._shard(), *columns)
-
-    def _taken(self) -> DataFrame:
-        taken = self._pieces().groupBy("row").agg(F.sum("words").alias("taken"))
-        return self._line.join(taken, "row", "left").withColumn("taken", F.zeroifnull("taken"))
+        size, passes = self._recipe.block_words, self._recipe.passes
+        block = F.struct("source", "block").alias("key")
+        touched = F.expr(f"sequence(begin div {size}, (begin + size - 1) div {size})")
+        cut = (
+            self._rows()
+            .where("size > 0")
+            .selectExpr("*", f"explode(sequence(0, {passes - 1})) AS pass")
+            .selectExpr("*", "pass * source_size + before AS begin")
+            .withColumn("block", F.explode(touched))
+            .select("*", block, F.expr(f"greatest(block * {size} - begin, 0) AS first_word"))
+        )
+        words = F.expr(f"least((block + 1) * {size} - begin, size) - first_word AS words")
+        seated = cut.join(self._seats().select(block, "shard", "seat"), "key")
+        return seated.select("shard", "seat", "source", "identity.doc_id", "first_word", words)
 
     def report(self) -> DataFrame:
-        """Per document: its `size`, its `source_size` and `target`, and the words `taken`."""
-        rows = left_enrich(self._taken(), self._sources.select("stream", "target"), "stream")
-        target = F.coalesce("target", F.lit(0.0)).alias("target")
-        return rows.select("doc_id", "size", "source_size", target, "taken", "stream.source")
+        """Per document: its `size`, its `source_size` and `target`, and the words `taken`.
+
+        `source_blocks` are the seats that its `source` has won, the sum of its quotas.
+        """
+        return self._rows().select(
+            "identity.doc_id",
+            "size",
+            "source_size",
+            "target",
+            self._taken("size").alias("taken"),
+            "source",
+            F.col("blocks").alias("source_blocks"),
+        )
 
     def documents(self) -> DataFrame:
-        """The input rows, each as often as the mix takes it; a part counts from one half."""
-        wanted = (
-            self._taken()
-            .where("size > 0")
-            .groupBy(F.struct("doc_id", "stream", "digest").alias("identity"))
-            .agg(F.expr("int(round(sum(taken) / sum(size))) AS times"))
-            .where("times > 0")
+        """The input rows, each as often as the mix takes it; a part counts from one half.
+
+        They are sorted by shard and seat, each at the seat of its middle word. Every stretch of the
+        result so keeps each source's quota to within one document.
+        """
+        times = F.round(F.try_divide(self._taken("words"), "words")).cast("int")
+        wanted = self._line.withColumn("times", times).where("times > 0")
+        # The origin lets the sort spread the copies of one row over several tasks.
+        origin = F.spark_partition_id().alias("origin")
+        rows = self._docs.select(F.struct("*").alias("doc"), _identity(), origin)
+        return (
+            join_lookup(rows, wanted, "identity")
+            .selectExpr("*", "explode(sequence(0, times - 1)) AS pass")
+            .selectExpr("*", "pass * source_size + before + words div 2 AS middle")
+            .withColumns(_bid(F.expr(f"middle div {self._recipe.block_words}")))
+            .orderBy(*_BIDDING_ORDER, "middle", "origin")
+            .select("doc.*")
         )
-        identity = F.struct(_doc_id(), _stream(), _digest()).alias("identity")
-        rows = self._docs.select(F.struct("*").alias("doc"), identity)
-        repeated = F.inline(F.array_repeat("doc", F.col("times")))
-        return join_lookup(rows, wanted, "identity").select(repeated)
-
-
-def _stream() -> Column:
-    """The source in a struct, since joins on a struct match null with null."""
-    return F.struct("source").alias("stream")
 
+    def _seats(self) -> DataFrame:
+        """Each winning `block` of each `source`, with its `seat` and `shard`."""
+        won = explode_range(self._sources, F.lit(0), F.col("blocks") - 1, "block")
+        ranked = number_rows(won.withColumns(_bid(F.col("block"))), _BIDDING_ORDER, "rank")
+        shard = f"(rank - 1) div {self._recipe.shard_blocks} AS shard"
+        return ranked.selectExpr("source", "block", "rank - 1 AS seat", shard)
 
-def _doc_id() -> Column:
-    return F.col("doc_id").cast("long").alias("doc_id")
+    def _rows(self) -> DataFrame:
+        """The line with the copies of each row one after the other."""
+        copies = explode_range(self._line, F.lit(0), F.col("copies") - 1, "copy")
+        return copies.withColumn("before", F.expr("before + copy * size"))
 
-
-def _digest() -> Column:
-    return F.xxhash64("text").alias("digest")
-
-
-def _lay_out(docs: DataFrame, seed: int) -> DataFrame:
-    """Each document's `size`, its `source_size`, and its source's words `before` it."""
-    size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long").alias("size")
-    sized = save_step(docs.select(_doc_id(), _stream(), _digest(), size))
-    lots = sized.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "digest"))
-    line = SortedBlocks.of(lots, ["stream"], ["lot", "doc_id"])
-    summed = line.running_sum("through", F.col("size"), total="source_size").rows()
-    places = {"before": F.col("through") - F.col("size"), "row": F.monotonically_increasing_id()}
-    return summed.withColumns(places).drop("lot", "through")
-
-
-def _with_targets(sources: DataFrame, budget: float, passes: int) -> DataFrame:
-    """Share `budget` by weight; no `target` is above `passes` times its source's size.
-
-    With sources ordered by how soon they fill up, each supposes that those before it are full and
-    works out the words per unit of weight that this leaves. The true level is the highest of those.
+    def _taken(self, length: str) -> Column:
+        """What the winning blocks take, over all passes, of the `length` words from `before`."""
+        size, passes = self._recipe.block_words, self._recipe.passes
+        won, lap = f"least(blocks * {size}, source_size * {passes})", "greatest(source_size, 1)"
+        last_pass = f"least(greatest({won} % {lap} - before, 0), {length})"
+        return F.expr(f"({won} div {lap}) * {length} + {last_pass}")
+
+
+def _identity() -> Column:
+    """Tells rows apart. Joins on a struct match null with null."""
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("digest"), "source").alias("identity")
+
+
+def _bid(block: Column) -> dict[str, Column]:
+    """The columns of `_BIDDING_ORDER`. The quotient is inverted, so the highest bid sorts first."""
+    return {"quotient": (2 * block + 1) / F.col("weight"), "unnamed": F.isnull("source")}
+
+
+def _apportion(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each source with its `target` and winning `blocks`: those of which half fits the budget."""
+    size, weight = recipe.block_words, F.col("weight")
+    room = F.when(weight > 0, F.zeroifnull("source_size") * recipe.passes).otherwise(0)
+    total, lightest = sources.agg(F.sum("source_size"), F.min(F.when(room > 0, weight))).first()
+    budget = recipe.scale * (total or 0)
+    level = _level(sources.where(room > 0), room, budget)
+
+    def blocks_at(words_per_weight: float) -> Column:
+        rounded = F.greatest(F.floor(weight * words_per_weight / size + 0.5), F.lit(0))
+        return F.least(rounded, F.ceil(room / size))
+
+    # Rounding moves a source by half a block at most, so the true divisor lies within this margin.
+    margin = size / (lightest or 1)
+    certain, possible = blocks_at(level - margin), blocks_at(level + margin)
+    seated = sources.agg(F.sum(F.least(certain * size, room))).first()[0] or 0
+    close_bids = (
+        sources.where(certain < possible)
+        .withColumn("block", F.explode(F.sequence(certain, possible - 1)))
+        .withColumns(_bid(F.col("block")))
+        .withColumn("words", F.least(room - F.col("block") * size, F.lit(size)))
+    )
+    close_winners = (
+        SortedBlocks.of(close_bids, [], _BIDDING_ORDER)
+        .running_sum("filled", F.col("words"))
+        .rows()
+        .where(seated + F.expr("filled - words / 2") <= budget)
+        .withColumn("blocks", F.col("block") + 1)
+    )
+    return (
+        stack([sources.withColumn("blocks", certain), close_winners])
+        .groupBy(*sources.columns)
+        .agg(F.max("blocks").alias("blocks"))
+        .withColumn("target", F.least(room.cast("double"), weight * level))
+    )
+
+
+def _level(bidders: DataFrame, room: Column, budget: float) -> float:
+    """The words per unit of weight at which the budget is spent and no source exceeds its `room`.
+
+    Each step reshares the excess of the sources that are full so far. This is Newton's method on a
+    concave function, and takes a handful of steps however many sources there are.
     """
-    room = (F.col("source_size") * passes).cast("double")
-    weight = F.col("weight").cast("double")
-    filling = sources.withColumn("full_at", room / weight)
-    ordered = SortedBlocks.of(filling, [], ["full_at", "stream"])
-    summed = ordered.running_sum("rooms", room).running_sum("weights", weight, "all_weights").rows()
-    open_weight = F.greatest(F.col("all_weights") - F.col("weights") + weight, weight)
-    level = summed.agg(F.max((budget - F.col("rooms") + room) / open_weight)).first()[0] or 0.0
-    return sources.withColumn("target", F.least(room, weight * level))
+    level, full_before = 0.0, None
+    while True:
+        is_full = room <= F.col("weight") * level
+        full, filled, open_weight = bidders.agg(
+            F.count_if(is_full),
+            F.sum(F.when(is_full, room)),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        ).first()
+        if full == full_before or open_weight is None:
+            return level
+        level, full_before = max(level, (budget - (filled or 0)) / open_weight), full
+
+
+def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Each distinct row with the figures of its source, and the words `before` it on the line."""
+    lots = sized.withColumn("lot", F.xxhash64(F.lit(seed), "identity.doc_id", "identity.digest"))
+    lots = lots.withColumn("stretch", F.shiftright("lot", 64 - _STRETCH_BITS))
+    stretches = lots.groupBy("source", "stretch").agg(*sums("words"))
+    stretches = _line_up(stretches, sources.withColumn("before", F.lit(0)), ["source"], ["stretch"])
+    return _line_up(lots, stretches, ["source", "stretch"], ["lot", "identity"])
+
+
+def _line_up(parts: DataFrame, heads: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Sort `parts` behind the head of their group, from which they count on. This needs no join."""
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inherited = {name: F.first(name).over(so_far) for name in (*_OF_SOURCE, "before")}
+    inherited["before"] += F.sum("words").over(so_far) - F.col("words")
+    both = stack([parts, heads.select(*keys, *inherited)])
+    return both.withColumns(inherited).where(F.isnotnull(order[0]))

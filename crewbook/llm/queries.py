@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,13 +43,16 @@ def _fold(folds: int) -> Column:
 
 
 def tokenise(
-    docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None
+    docs: DataFrame,
+    path: str | None = None,
+    tokenizer_dir: str | None = None,
+    order: Sequence[Column] = (),
 ) -> DataFrame:
     """Write the token files to `path`, or to the shared scratch folder, and read them back."""
     spark = docs.sparkSession
     path = path or scratch_folder(spark)
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_token_files(docs, path, tokenizer, END_ID, word_by_word=True)
+    write_token_files(docs, path, tokenizer, END_ID, word_by_word=True, order=order)
     return read_token_files(spark, path)
 
 
@@ -75,6 +78,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_table(spark, data_dir, "documents")).report()
 
 
+def shard_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many blocks each shard of the training mix takes from each source."""
+    return standard_mix(read_table(spark, data_dir, "documents")).quotas()
+
+
+def reading_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words of which document fill each seat of each shard of the training mix."""
+    return standard_mix(read_table(spark, data_dir, "documents")).pieces()
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     """The classifier, fitted without the third of the labels that is held out to test it."""
     labels = read_table(docs.sparkSession, data_dir, "labels")

@@ -2,10 +2,13 @@
 
 from collections import Counter
 from fractions import Fraction
+from itertools import cycle
 
+import pyarrow.parquet as pq
 import pytest
 
 from crewbook.llm.mixing import Mix, Recipe, cyclic_weights
+from crewbook.llm.queries import reading_plan, shard_quotas, source_mix
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, prose, words_of
 
@@ -101,3 +104,36 @@ def test_many_sources_smaller_than_a_block_leave_the_budget_whole(spark):
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert Mix(docs, cyclic_weights(docs, [1])).report().isEmpty()
+
+
+def test_a_source_without_weight_gives_nothing(spark):
+    docs = documents(spark, [(n, prose(n, 20), source) for n, source in enumerate("abc")])
+    weights = spark.createDataFrame([("a", 0.0), ("b", 1e-3), ("z", 5.0)], ["source", "weight"])
+    report = Mix(docs, weights).report().select("source", "target", "taken")
+    assert_rows(report, [("a", 0.0, 0), ("b", 40.0, 40), ("c", 0.0, 0)])
+
+
+def test_the_reports_on_the_sample(spark, sample_dir):
+    table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
+    rows = list(zip(table["doc_id"], table["text"], table["source"]))
+    sizes = sum((Counter({source: len(words_of(text))}) for _, text, source in rows), Counter())
+    weights = dict(zip(sorted(sizes), cycle([3, 1, 2])))
+    full = set()
+    for _ in sizes:
+        rest = 1.5 * sizes.total() - sum(2 * sizes[source] for source in full)
+        level = rest / sum(weights[source] for source in sizes.keys() - full)
+        full |= {source for source in sizes if weights[source] * level > 2 * sizes[source]}
+
+    report, taken = source_mix(spark, sample_dir).collect(), Counter()
+    targets = {source: min(2.0 * sizes[source], weights[source] * level) for source in sizes}
+    assert_rows(
+        [row[:4] for row in report],
+        [(n, len(words_of(text)), sizes[source], targets[source]) for n, text, source in rows],
+    )
+    for row in report:
+        taken[row.source] += row.taken
+    assert all(abs(taken[source] - target) <= 128 for source, target in targets.items())
+    planned = reading_plan(spark, sample_dir).groupBy("doc_id").sum("words")
+    assert_rows(planned, [(row.doc_id, row.taken) for row in report if row.taken])
+    quotas = shard_quotas(spark, sample_dir).groupBy("source").sum("blocks")
+    assert_rows(quotas, {(row.source, row.source_blocks) for row in report})
