@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables, where `labels` and `benchmark` are. All but the last return rows of their input, with
-all its columns. Null texts count as empty, and an empty table gives an empty corpus.
+all its columns, whatever their names. Every stage takes a null text for an empty one, reads a text
+of any length whole, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -11,39 +12,58 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewbook.folders import OwnSubfolders
 from crewbook.llm.decontamination import decontaminate
 from crewbook.llm.jaccard import drop_near_duplicates
 from crewbook.llm.queries import quality_model, standard_mix, tokenise
-from crewbook.scratch import save_step
+from crewbook.llm.token_files import stored_order
+from crewbook.scratch import save_step, scratch_scope, shared_folder
 from crewbook.session import build_session
 from crewbook.sources.inputs import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier scores below one half. With no labels, all stay."""
+    """Drop the documents that the classifier scores below one half. With no labels, all stay.
+
+    Empty and very long texts are scored like any other, and repeated rows stay or go together.
+    """
     return quality_model(docs, sf_dir).keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies or repeated rows, keep the one with the smallest id."""
+    """Of each group of near copies or repeated rows, keep the one with the smallest id.
+
+    Texts without words are no copies of each other. Different texts under one id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. A text without words contains none."""
+    """Drop the documents that contain a benchmark item. A text without words contains none.
+
+    An item is found anywhere in a very long text, and repeated rows stay or go together.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, under its own id, to meet the weights. Empty ones go."""
+    """Take each document up to twice, under its own id, to meet the weights. Empty ones go.
+
+    The rows come in the order of the mix's shards and seats. A null source is a source of its own,
+    and a very long document is taken whole or not at all.
+    """
     return standard_mix(docs).documents()
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write every row as token ids, and return the files: `doc_id`, `start`, `n_tokens`, `ids`."""
-    return tokenise(docs, out_dir)
+    """Write every row as token ids, and return the files: `doc_id`, `start`, `n_tokens`, `ids`.
+
+    The rows keep their stored order, so each stretch of the files holds the sources by their
+    quotas. Repeated rows are written as often as they occur, and an empty text as the end id alone.
+    """
+    return tokenise(docs, out_dir, order=stored_order())
 
 
 STAGES = [
@@ -58,13 +78,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to `documents`, storing what each keeps in the shared scratch folder.
 
-    The token files go there too, unless the new folder `out_dir` is given.
+    The token files go there too, unless the new folder `out_dir` is given. Everything else that a
+    stage stores is removed as soon as it is no longer needed.
     """
     *filters, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in filters:
-        docs = save_step(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir, out_dir)
+    docs, steps = read_table(spark, sf_dir, "documents"), OwnSubfolders(spark, shared_folder(spark))
+    try:
+        for name, stage in filters:
+            step = steps.new_name(f"{name}-")
+            with scratch_scope(spark):
+                docs = save_step(stage(spark, docs, sf_dir), f"{steps.path}/{step}")
+            steps.discard_all_but({step})
+        return last(spark, docs, sf_dir, out_dir)
+    finally:
+        steps.discard_all_but(set())
 
 
 if __name__ == "__main__":
