@@ -1,12 +1,16 @@
 """The stages from raw documents to token files."""
 
 from collections import Counter
+from functools import partial
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
-from crewbook.scratch import save_step
-from tests.llm.corpus import documents, edited, odd_rows, prose
+from crewbook.llm import queries
+from crewbook.llm.mixing import Mix, Recipe
+from crewbook.scratch import save_step, shared_folder
+from tests.llm.corpus import documents, edited, odd_rows, prose, words_of
 
 ITEM = prose(1000, 30)
 CLEAN = [(n, prose(n + 100, 80), f"source {n % 3}") for n in range(90)]
@@ -45,6 +49,45 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert written == mixed
 
 
+def test_what_each_stage_does_with_odd_rows(spark, tmp_path):
+    long_leak = (None, f"{prose(96, 30_000)} {ITEM}")
+    odd = Counter([*odd_rows(), long_leak, long_leak, *[(9100, JUNK[35][1])] * 2])
+    docs = write_inputs(spark, tmp_path, [*CLEAN, *JUNK[:30], *odd.elements()])
+    good, distinct, clean, mixed, written = (
+        stage(spark, docs, str(tmp_path)).where("doc_id IS NULL OR doc_id > 1000").collect()
+        for _, stage in corpus_pipeline.STAGES
+    )
+    good, distinct, clean, mixed = (
+        Counter(row[:2] for row in rows) for rows in (good, distinct, clean, mixed)
+    )
+    model = queries.quality_model(docs, str(tmp_path))
+    scores = dict(docs.select("text", model.score()).collect())
+    assert good == Counter({row: copies for row, copies in odd.items() if scores[row[1]] >= 0.5})
+    assert scores[None] == scores[""] and scores[long_leak[1]] > 0.5 > scores[JUNK[35][1]]
+    assert distinct == Counter(row for row in odd if row[1] != "oNE")
+    assert clean == odd - Counter([long_leak] * 2)
+    assert mixed.keys() == {row for row in odd if words_of(row[1])}
+    assert all(mixed[row] in (odd[row], 2 * odd[row]) for row in mixed)
+    assert Counter(row.doc_id for row in written) == Counter(row[0] for row in odd.elements())
+    assert {row.doc_id for row in written if row.ids == [queries.END_ID]} == {9000, 9001, 9002}
+
+
+def test_each_shard_of_the_token_files_has_its_quotas(spark, tmp_path, monkeypatch):
+    # Every document is one block here, so the quotas hold exactly.
+    recipe = Recipe(block_words=80, shard_blocks=12)
+    monkeypatch.setattr(queries, "Mix", partial(Mix, recipe=recipe))
+    docs = write_inputs(spark, tmp_path, CLEAN)
+    quotas = {row[:2]: row.blocks for row in queries.standard_mix(docs).quotas().collect()}
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.rglob("*.parquet"))
+
+    files = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    written = files.orderBy("start").collect()
+    assert Counter((seat // 12, CLEAN[row.doc_id][2]) for seat, row in enumerate(written)) == quotas
+    assert [quotas[0, f"source {n}"] for n in range(3)] == [6, 2, 4]
+    assert set(scratch.rglob("*.parquet")) == before
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_a_corpus_without_words_gives_no_tokens(spark, tmp_path, rows):
     write_inputs(spark, tmp_path, rows)
