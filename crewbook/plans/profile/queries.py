@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from crewbook.plans.employees.changes import apply_updates
-from crewbook.plans.profile import drivers, panel, snapshots, table
+from crewbook.plans.profile import analysis, panel, snapshots, table
 from crewbook.scratch import save_step, scratch_folder
 from crewbook.sources.inputs import read_table, read_tables
 
@@ -51,13 +51,13 @@ def employee_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How age, hours, lateness, absence, pay and leave move together across the profile."""
     profile = table.employee_profile(*read_tables(spark, data_dir, *_INPUTS))
-    return drivers.profile_correlations(profile)
+    return analysis.profile_correlations(profile)
 
 
 def attrition_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who leaves, by each label and measure of the profile, and how strongly each separates."""
     profile = table.employee_profile(*read_tables(spark, data_dir, *_INPUTS))
-    return drivers.attrition_by_factor(profile)
+    return analysis.attrition_by_factor(profile)
 
 
 def attrition_training_snapshots(
