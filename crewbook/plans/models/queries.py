@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewbook.plans.models import anomalies, forecast, net_pay, workforce
+from crewbook.plans.models import anomalies, forecast, net_pay, remark_tags, workforce
 from crewbook.sources.inputs import read_table, read_tables
 
 
@@ -37,3 +37,13 @@ def project_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's forecast and actual daily hours over the latest two weeks."""
     tables = read_tables(spark, data_dir, "attendance", "employees", "holidays")
     return forecast.project_hours_forecast(*tables)
+
+
+def leave_remark_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct leave remark with the topic that the clerks would most likely give it."""
+    return remark_tags.leave_remark_tags(*read_tables(spark, data_dir, "leaves", "remark_labels"))
+
+
+def remark_tag_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of those tags per topic, on wordings held out of training."""
+    return remark_tags.remark_tag_backtest(read_table(spark, data_dir, "remark_labels"))

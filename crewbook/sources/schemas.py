@@ -110,6 +110,8 @@ SALARY_DICTIONARY = _schema(
 
 REASON_PHRASES = _schema(phrase=_TEXT)
 
+REMARK_LABELS = _schema(label_id=_WHOLE, remarks=_TEXT, topic=_TEXT)
+
 SCHEMAS = {
     "employees": EMPLOYEES,
     "employee_updates": EMPLOYEE_UPDATES,
@@ -120,6 +122,7 @@ SCHEMAS = {
     "holidays": HOLIDAYS,
     "salary_dictionary": SALARY_DICTIONARY,
     "reason_phrases": REASON_PHRASES,
+    "remark_labels": REMARK_LABELS,
 }
 
 # The header that the HR system prints over each required column of its CSV exports.

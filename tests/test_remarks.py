@@ -3,9 +3,13 @@
 import re
 from collections import Counter
 
+import pytest
+
 from crewbook.functions.text import MISSING_TOKENS, NO_VALUE
 from crewbook.plans.leave import queries
 from crewbook.plans.leave.topics import leave_remark_topics
+from crewbook.plans.models.queries import remark_tag_backtest
+from crewbook.plans.models.remark_tags import leave_remark_tags
 from tests.brute_force import edit_distance
 from tests.compare import assert_rows
 from tests.rows import frame
@@ -74,3 +78,30 @@ def test_topics_cover_most_sample_remarks(spark, data_root):
     uses = Counter(dict(topics.groupBy("topic").sum("uses").collect()))
     assert uses["other"] < 0.05 * uses.total()
     assert max(uses.values()) < 0.5 * uses.total()
+
+
+TAGGED = [
+    ("Clinic visit", None), ("\\N", "unclear"), (None, "unclear"), ("Bus did not run", ""),
+    *[("Clinic visit", "illness")] * 9, *[("Bus did not run", "transport")] * 5,
+    ("Clinic visit", "transport"), ("Roof repair " * 400, "household"),
+]
+
+
+@pytest.mark.parametrize(
+    ("known", "topics"),
+    [(4, [None] * 3), (9, ["illness"] * 3), (99, ["illness", "transport", "household"])],
+)
+def test_tags_are_learnt_despite_slips_and_typos(spark, known, topics):
+    remarks = ["CLNIC  visit", "Bus did nto run; sorry", "roof repair", "?"]
+    leaves = frame(spark, "leaves", [{"remarks": text} for text in [*remarks * 2, None, "N/A"]])
+    labels = [{"remarks": text, "topic": topic} for text, topic in TAGGED[:known]]
+    tags = leave_remark_tags(leaves, frame(spark, "remark_labels", labels)).collect()
+    assert_rows([row[:2] for row in tags], [(text, 2) for text in remarks])
+    assert set(zip(remarks, topics)) < {(row.remarks, row.topic) for row in tags}
+
+
+def test_tags_agree_with_the_clerks_on_held_out_wordings(spark, data_root):
+    rows = remark_tag_backtest(spark, str(data_root / "sf0.1")).collect()
+    assert sum(row.by_clerk for row in rows) == sum(row.by_model for row in rows) > 1000
+    assert sum(row.by_both for row in rows) > 0.93 * sum(row.by_clerk for row in rows)
+    assert min(row.recall for row in rows) > 0.8
