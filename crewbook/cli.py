@@ -48,6 +48,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         Table(spark, f"{args.out}/{args.name}").replace(query(spark, args.data))
 
 
+def _forms(args: argparse.Namespace) -> TimeForms:
+    return TimeForms(args.clocks, args.dates, args.any_case)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     export_profile(
         spark,
@@ -56,19 +60,18 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
         with_leave=args.with_leave,
         keep=args.keep,
         export_headers=args.export_headers,
-        forms=TimeForms(args.clocks, args.dates),
+        forms=_forms(args),
     )
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    forms = TimeForms(args.clocks, args.dates)
-    totals = import_exports(spark, args.input, args.out, forms, args.quarantine)
+    totals = import_exports(spark, args.input, args.out, _forms(args), args.quarantine)
     Table(spark, f"{args.out}/control_totals").replace(totals)
 
 
 def _standardise(spark: SparkSession, args: argparse.Namespace) -> None:
     exports = read_tables(spark, args.data, "attendance", "leaves")
-    census = standardise_exports(*exports, args.out, TimeForms(args.clocks, args.dates))
+    census = standardise_exports(*exports, args.out, _forms(args))
     Table(spark, f"{args.out}/time_forms").replace(census)
 
 
@@ -118,7 +121,6 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument(
         "--export-headers", action="store_true", help="name columns in the style of the exports"
     )
-
     tables.add_argument(
         "--quarantine", action="store_true", help="set records of the wrong length aside and go on"
     )
@@ -126,6 +128,8 @@ def _parser() -> argparse.ArgumentParser:
     forms = command("standardise", _standardise, "bring clock times and dates into one form")
     forms.add_argument("--clocks", nargs="+", default=COMMON_FORMS.clocks, help="accepted patterns")
     forms.add_argument("--dates", nargs="+", default=COMMON_FORMS.dates, help="accepted patterns")
+    for sub in (export, tables, forms):
+        sub.add_argument("--any-case", action="store_true", help="also read `am` and `JAN`")
 
     payroll = command("merge-payroll", _merge_payroll, "add the new payslips of one CSV export")
     payroll.add_argument("--csv", required=True, help="the file, or a folder of parts")

@@ -8,7 +8,7 @@ Nothing here depends on the session's time zone.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,17 +32,17 @@ _PART = re.compile(r"'(?P<quoted>[^']+)'|(?P<letter>[A-Za-z])(?P=letter)*|.")
 _READING = "struct<form: string, value: int>"
 
 
-def recognise_clock(text: Column, forms: Sequence[str]) -> Column:
+def recognise_clock(text: Column, forms: Sequence[str], any_case: bool = False) -> Column:
     """The first `form` that fits, and the `value` in seconds since midnight; null if none fits.
 
     A date within the form must be a real day, and is then ignored.
     """
-    return _recognise(text, forms, _seconds)
+    return _first_readable({form: _seconds(text, form, any_case) for form in forms})
 
 
-def recognise_date(text: Column, forms: Sequence[str]) -> Column:
+def recognise_date(text: Column, forms: Sequence[str], any_case: bool = False) -> Column:
     """The first `form` that fits, and the `value` in days since 1970; null if none fits."""
-    return _recognise(text, forms, _days)
+    return _first_readable({form: _days(text, form, any_case) for form in forms})
 
 
 def clock_text(seconds: Column) -> Column:
@@ -56,8 +56,7 @@ def date_text(days: Column) -> Column:
     return F.date_from_unix_date(days).cast("string")
 
 
-def _recognise(text: Column, forms: Sequence[str], read: Callable[[Column, str], Column]) -> Column:
-    values = {form: read(text, form) for form in forms}
+def _first_readable(values: dict[str, Column]) -> Column:
     readings = (
         F.when(F.isnotnull(value), F.struct(F.lit(form), value).cast(_READING))
         for form, value in values.items()
@@ -65,22 +64,25 @@ def _recognise(text: Column, forms: Sequence[str], read: Callable[[Column, str],
     return F.coalesce(*readings, F.lit(None).cast(_READING))
 
 
-def _seconds(text: Column, form: str) -> Column:
-    return parse_clock(text) if form == STANDARD_CLOCK else parse_clock(_shaped(text, form), form)
+def _seconds(text: Column, form: str, any_case: bool) -> Column:
+    if form == STANDARD_CLOCK:
+        return parse_clock(text)
+    return parse_clock(_shaped(text, form, any_case), form)
 
 
-def _days(text: Column, form: str) -> Column:
+def _days(text: Column, form: str, any_case: bool) -> Column:
     if form == ISO_DATE:
         return F.unix_date(parse_date(text))
-    in_utc = F.try_to_timestamp(F.concat(_shaped(text, form), F.lit(" Z")), F.lit(f"{form} X"))
-    return F.unix_date(utc_date(in_utc))
+    in_utc = F.concat(_shaped(text, form, any_case), F.lit(" Z"))
+    return F.unix_date(utc_date(F.try_to_timestamp(in_utc, F.lit(f"{form} X"))))
 
 
-def _shaped(text: Column, form: str) -> Column:
+def _shaped(text: Column, form: str, any_case: bool) -> Column:
     """The text if all of it has the shape of `form`, else null."""
 
     def shape(part: re.Match) -> str:
         other = ".+" if part["letter"] else re.escape(part["quoted"] or part[0])
         return _SHAPES.get(part[0], other)
 
-    return F.when(text.rlike(rf"^{_PART.sub(shape, form)}\z"), text)
+    flags = "(?i)" if any_case else ""
+    return F.when(text.rlike(rf"{flags}^{_PART.sub(shape, form)}\z"), text)

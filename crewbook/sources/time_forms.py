@@ -34,12 +34,13 @@ UNREADABLE = "unreadable"
 class TimeForms:
     """Spark datetime patterns in which an export writes its `clocks` or `dates`, as in `h:mm a`.
 
-    The whole text must fit a form, in its exact case, and the first form that fits counts. Only in
-    `applied_date` may white space and a time of day surround the date.
+    The whole text must fit a form, in its exact case unless `any_case` is set. The first form that
+    fits counts. Only in `applied_date` may white space and a time of day surround the date.
     """
 
     clocks: Sequence[str] = ()
     dates: Sequence[str] = ()
+    any_case: bool = False
 
     def standardise(self, records: DataFrame, columns: Sequence[str]) -> DataFrame:
         """All rows, with `columns` as `HH:mm:ss` or `yyyy-MM-dd`; null where no form fits."""
@@ -77,9 +78,9 @@ class TimeForms:
     def _read(self, name: str) -> Column:
         text = F.col(name)
         if name in CLOCKS:
-            return recognise_clock(text, self.clocks)
+            return recognise_clock(text, self.clocks, self.any_case)
         tried = [first_token(text), text] if name == "applied_date" else [text]
-        return F.coalesce(*(recognise_date(part, self.dates) for part in tried))
+        return F.coalesce(*(recognise_date(part, self.dates, self.any_case) for part in tried))
 
     def _standard(self, name: str) -> Column:
         return (clock_text if name in CLOCKS else date_text)(self._read(name)["value"])

@@ -1,5 +1,6 @@
 """Recognising and standardising the forms of clock times and dates."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -70,6 +71,12 @@ def test_the_whole_text_must_fit_a_form(strained, recognise, forms, printed, rea
     assert_rows(texts.select("text", read["form"], printed(read["value"])), wanted)
 
 
+def test_case_can_be_ignored_and_unreadable_text_kept(spark):
+    rows = [{"in_time": "12:05 am", "out_time": "noon", "work_date": "03-JAN-2022"}]
+    respelt = replace(COMMON_FORMS, any_case=True).respell(frame(spark, "attendance", rows))
+    assert_rows(respelt.select(*rows[0]), [("00:05:00", "noon", "2022-01-03")])
+
+
 def test_only_the_given_forms_are_accepted_and_counted(spark, tmp_path):
     punches = ["8.30", "9.00", "2022-01-03T07:15", "8:30", "8x30", None]
     attendance = frame(spark, "attendance", [{"in_time": text} for text in punches])
