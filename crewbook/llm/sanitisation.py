@@ -8,6 +8,10 @@ probabilities are shares of all documents, and e and t co-occur in each document
 In a document that mentions an entity, any term that discloses too much of it is changed
 everywhere: generalised to its first letters if these are common enough to be safe, or else removed.
 Documents without personal data are left alone, and their texts are never shuffled.
+
+Entities that are in just the same documents are disclosed by the same terms, and terms that are in
+just the same documents disclose the same entities. Only these classes are paired, so a long list of
+names and addresses makes no square of pairs. What remains of a document's pairs is made in tiles.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crewbook.llm.personal_data import find_mentions, has_personal_data, locate
 from crewbook.llm.shards import texts_of
-from crewbook.operators.joins import join_lookup, keep_known_keys
+from crewbook.operators.joins import join_lookup, keep_known_keys, tiled_join
 from crewbook.scratch import save_step
 
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]++"
@@ -72,10 +76,20 @@ def _revealing_terms(
 ) -> DataFrame:
     """The changes (`row`, `start`, `end`, `kind`, `new`) to terms that disclose too much."""
     terms = save_step(_unmasked_terms(personal, mentions))
+    counted = texts.select(_each_term()).groupBy("term").agg(F.count("*").alias("with_term"))
+    vocabulary, disclosure = save_step(counted), _Disclosure(texts.count(), policy)
     # A term counts inside a mention too, as in the vocabulary, unless it is masked everywhere.
     held = keep_known_keys(personal.select("row", _each_term()), terms, "term")
-    risks = _risks(texts, held, save_step(_entities(mentions)), policy)
-    verdicts = risks.groupBy("row", "term").agg(F.bool_and("stem_is_safe").alias("stem_is_safe"))
+    classed = save_step(_term_classes(held, vocabulary))
+    risks = _risks(classed, save_step(_entities(mentions)), disclosure)
+
+    start = F.substring("term", 1, policy.stem_length).alias("stem")
+    stems = vocabulary.groupBy(start).agg(F.max("with_term").alias("with_stem"))
+    risky = join_lookup(classed.join(risks, ["row", "class"]).select("*", start), stems, "stem")
+    # At worst a stem is in all documents of the entity, and in no more than its commonest term.
+    stem_is_safe = ~disclosure.is_too_much(F.col("with_entity") / F.col("with_stem"))
+    is_shorter = F.length("term") > policy.stem_length
+    verdicts = risky.select("row", "term", (is_shorter & stem_is_safe).alias("stem_is_safe"))
     stem = F.concat(F.substring("match", 1, policy.stem_length), F.lit("…"))
     return terms.join(verdicts, ["row", "term"]).select(
         "row",
@@ -102,48 +116,56 @@ def _each_term() -> Column:
 
 
 def _entities(mentions: DataFrame) -> DataFrame:
-    """Each `row` with each `entity` in it, and the number of documents `with_entity`.
-
-    Entities that are in just the same documents are disclosed by the same terms. One stands for
-    them all, so a list of many names and addresses makes no square of pairs, nor do its copies.
-    """
+    """Each `row` with one `entity` of each class in it, and the documents `with_entity`."""
     placed = mentions.select("row", "entity").distinct()
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "row")) for seed in range(2)))
-    counted = placed.groupBy("entity").agg(F.count("*").alias("with_entity"), digest.alias("rows"))
+    counted = placed.groupBy("entity").agg(F.count("*").alias("with_entity"), _set_of_rows())
     chosen = counted.groupBy("with_entity", "rows").agg(F.min("entity").alias("entity"))
     return join_lookup(placed, chosen.drop("rows"), "entity")
 
 
-def _risks(texts: DataFrame, held: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
-    """Per `row`, each `term` that discloses too much of an `entity`, and if its `stem_is_safe`."""
-    documents = texts.count()
+def _term_classes(held: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add `with_term`, and a `class` for the equally common terms that the same rows hold."""
+    sets = held.groupBy("term").agg(_set_of_rows()).join(vocabulary, "term")
+    classes = sets.select("term", "with_term", F.xxhash64("rows", "with_term").alias("class"))
+    return join_lookup(held, classes, "term")
+
+
+def _set_of_rows() -> Column:
+    """Aggregate: a digest of the distinct `row`s."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "row")) for seed in range(2))).alias("rows")
+
 
-    def discloses_too_much(chance_given_term: Column) -> Column:
-        information = F.log(documents / F.col("with_entity"))
+@dataclass(frozen=True)
+class _Disclosure:
+    """Tests on rows that have `with_entity` and `with_term`, in a corpus of `documents`."""
+
+    documents: int
+    policy: Policy
+
+    def is_too_much(self, chance_given_term: Column) -> Column:
+        """Whether knowing that the entity has this chance tells too much of it."""
+        information = F.log(self.documents / F.col("with_entity"))
         disclosed = information + F.log(chance_given_term)
-        return (disclosed > 0) & (disclosed >= policy.most_disclosure * information)
+        return (disclosed > 0) & (disclosed >= self.policy.most_disclosure * information)
+
+    def is_risky(self, together: Column) -> Column:
+        """Whether the term discloses too much, given the documents it shares with the entity."""
+        missing = F.greatest(self.policy.least_documents - together, F.lit(0))
+        return self.is_too_much(together / (F.col("with_term") + missing))
 
-    counted = texts.select(_each_term()).groupBy("term").agg(F.count("*").alias("with_term"))
-    vocabulary = save_step(counted)
-    stem = F.substring("term", 1, policy.stem_length).alias("stem")
-    stems = vocabulary.groupBy(stem).agg(F.max("with_term").alias("with_stem"))
 
-    def is_risky(together: Column) -> Column:
-        missing = F.greatest(policy.least_documents - together, F.lit(0))
-        return discloses_too_much(together / (F.col("with_term") + missing))
+def _risks(classed: DataFrame, entities: DataFrame, disclosure: _Disclosure) -> DataFrame:
+    """Each `row`'s risky term `class`es, with the documents `with_entity` of the commonest victim.
 
+    That entity has the least information, so a stem that is safe for it is safe for the others.
+    """
+    paired = tiled_join(save_step(classed.drop("term").distinct()), entities, "row")
     # A pair is not counted if it would be safe even with all the meetings that it could have.
-    paired = join_lookup(held, vocabulary, "term").join(entities, "row")
-    meetings = save_step(paired.where(is_risky(F.least("with_entity", "with_term"))))
-    pairs = meetings.groupBy("entity", "with_entity", "term", "with_term").count()
-    risky = pairs.where(is_risky(F.col("count"))).select("*", stem)
-    # At worst a stem is in all documents of the entity, and in no more than its commonest term.
-    stem_is_safe = ~discloses_too_much(F.col("with_entity") / F.col("with_stem"))
-    is_shorter = F.length("term") > policy.stem_length
-    judged = join_lookup(risky, stems, "stem").select(
-        "entity", "term", (is_shorter & stem_is_safe).alias("stem_is_safe")
-    )
-    return join_lookup(meetings, judged, ["entity", "term"])
+    meetings = save_step(paired.where(disclosure.is_risky(F.least("with_entity", "with_term"))))
+    pairs = meetings.groupBy("entity", "with_entity", "class", "with_term").count()
+    risky = pairs.where(disclosure.is_risky(F.col("count"))).select("entity", "class")
+    found = join_lookup(meetings, risky, risky.columns, "left_semi")
+    return found.groupBy("row", "class").agg(F.max("with_entity").alias("with_entity"))
 
 
 def _rewrite(texts: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
 """Finding and masking personal data. All names, addresses and numbers are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
+from crewbook.llm import sanitisation
 from crewbook.llm.queries import personal_data_spans
 from crewbook.llm.sanitisation import Policy, sanitise
+from crewbook.scratch import save_step
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -38,6 +42,58 @@ def plain_spans(text):
     ]
 
 
+def plain_added_spans(texts):
+    """Per text, the spans of the terms whose PMI with one of its entities is too high."""
+    terms = [list(re.finditer(r"[^\W_]+", text)) for text in texts]
+    held = [{term[0].lower() for term in found} for found in terms]
+    mentions = list(map(plain_spans, texts))
+    entities = [
+        {
+            (kind, text[a:b].lower() if kind in ("email", "ip") else str(digits(text[a:b])))
+            for kind, a, b in spans
+        }
+        for text, spans in zip(texts, mentions)
+    ]
+    with_term, with_entity = (Counter(x for own in sets for x in own) for sets in (held, entities))
+    together = Counter((e, t) for own, words in zip(entities, held) for e in own for t in words)
+    with_stem = {term[:3]: count for term, count in reversed(with_term.most_common())}
+
+    def too_much(entity, chance):
+        information = math.log(len(texts) / with_entity[entity])
+        return 0 < information + math.log(chance) >= 0.9 * information
+
+    def is_risky(entity, term):
+        both = together[entity, term]
+        return too_much(entity, both / (with_term[term] + max(2 - both, 0)))
+
+    for found, own, masked in zip(terms, entities, mentions):
+        spans = []
+        for match in found if own else ():
+            term = match[0].lower()
+            victims = [entity for entity in own if is_risky(entity, term)]
+            if victims and not any(start <= match.start() < end for _, start, end in masked):
+                leaks = any(too_much(e, with_entity[e] / with_stem[term[:3]]) for e in victims)
+                kind = "removed" if leaks or len(term) <= 3 else "generalised"
+                spans.append((kind, *match.span()))
+        yield sorted(spans)
+
+
+def test_added_spans_equal_plain_pmi_and_catch_planted_names(spark):
+    rng = random.Random(7)
+    texts = [prose(n, 12, 150) for n in range(1500)]
+    names = [f"{rng.choice(['W10', 'Zq'])}name{n}" for n in range(60)]
+    for person, name in enumerate(names):
+        for place in rng.sample(range(400), 1 + person % 5):
+            texts[place] = f"{name} {texts[place]} team{person // 2} user{person}@example.org"
+    found = sorted(sanitise(documents(spark, enumerate(texts))).collect())
+    assert [
+        sorted((span.kind, span.start, span.end) for span in row.spans if span.kind != "email")
+        for row in found
+    ] == list(plain_added_spans(texts))
+    for row in found:
+        assert "name" not in row.text and prose(row.doc_id, 12, 150) in row.text
+
+
 def test_matches_equal_the_plain_patterns(spark):
     bits = [
         "a@b.c", "x_y@host-1.example.org", "@", "_", ".", "-", " ", "+", "𝔘", "é", "\n",
@@ -109,6 +165,20 @@ def test_a_repeated_directory_makes_no_square_of_pairs(spark):
     assert found == [*[" ".join(["[removed] [email]"] * 10_000)] * 2, "other"]
 
 
+def test_nor_does_one_whose_addresses_also_stand_elsewhere(spark, monkeypatch):
+    size, stored = 1500, []
+
+    def counting(df):
+        stored.append(save_step(df))
+        return stored[-1]
+
+    monkeypatch.setattr(sanitisation, "save_step", counting)
+    directory = " ".join(f"name{n} user{n}@example.org" for n in range(size))
+    found = sanitised(spark, [directory, directory, *(f"user{n}@example.org" for n in range(size))])
+    assert found == [*[" ".join(["[removed] [email]"] * size)] * 2, *["[email]"] * size]
+    assert max(step.count() for step in stored) <= 3 * size
+
+
 def test_long_runs_and_long_lists_take_linear_time(spark):
     addresses = " ".join(f"user{n}@example.org" for n in range(10_000))
     texts = [
@@ -126,11 +196,12 @@ def test_an_empty_table(spark):
 def test_the_report_on_the_sample(spark, sample_dir, sample_rows):
     found = {row.doc_id: row for row in personal_data_spans(spark, sample_dir).collect()}
     assert len(found) == len(sample_rows)
-    for doc_id, text in sample_rows:
+    added = plain_added_spans([text for _, text in sample_rows])
+    for (doc_id, text), more in zip(sample_rows, added):
         spans = plain_spans(text)
         printed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
         assert list(found[doc_id][1:6]) == [*counts, hashlib.sha256(printed.encode()).hexdigest()]
-        assert found[doc_id].spans.startswith(printed)
+        assert found[doc_id].spans == ",".join(":".join(map(str, span)) for span in spans + more)
         assert (found[doc_id].sanitised_text == text) == (not spans)
     assert any("generalised" in row.spans for row in found.values())
