@@ -31,14 +31,14 @@ from crewbook.llm.hashing import Grouped, shingle_hashes, word_hashes
 from crewbook.llm.shards import SHARD_BYTES, Shards, texts_of
 from crewbook.llm.signature_tree import Nodes, bitmaps_of, common_bits, similar_pairs
 from crewbook.llm.totals import QUESTION_SCHEMA, Totals, shortened
-from crewbook.operators.components import connected_components
+from crewbook.operators.components import component_labels
 from crewbook.operators.joins import join_lookup, left_enrich
 from crewbook.operators.ordering import SortedBlocks
 from crewbook.scratch import save_step
 
 _ROWS_SCHEMA = "doc_id long, text_hash long, shard long, digest binary, n_shingles long"
 _SETS_SCHEMA = "node long, copies long, size long, prefix int, shared array<long>"
-_STARS_SCHEMA = "a long, b long, links long"
+_STARS_SCHEMA = "hub long, a long, b long, circle long, links long"
 
 
 @dataclass(frozen=True)
@@ -160,14 +160,16 @@ class _Join:
         this left outside the forest's main component are compared with the others.
         """
         trees = F.ceil(F.sum(self._weight()) / self._similarity.tree_shingles).alias("trees")
-        members = join_lookup(self._members, self._members.groupBy("hub").agg(trees), "hub")
+        forests = self._members.groupBy("hub").agg(trees)
+        members = save_step(join_lookup(self._members, forests, "hub"))
         is_drawn = F.pmod(F.xxhash64("node"), F.col("trees")) == 0
         stars = self._compare(members.withColumn("is_open", is_drawn))
         rest = members.where(~is_drawn)
         if rest.isEmpty():
             return stars
-        circles = connected_components(stars).selectExpr("node", "component AS circle")
-        return stars.union(self._compare(_outside_main_circle(left_enrich(rest, circles, "node"))))
+        circles = stars.groupBy("hub", F.expr("a AS node")).agg(F.expr("max(circle) AS circle"))
+        placed = save_step(left_enrich(rest, circles, ["hub", "node"]))
+        return stars.union(self._compare(_outside_main_circle(placed)))
 
     def _weight(self) -> Column:
         least = self._similarity.tree_shingles // self._similarity.tree_leaves
@@ -188,10 +190,11 @@ class _Join:
 
     def grouped_nodes(self, stars: DataFrame) -> DataFrame:
         """Each node with the `keeper` of its component: the `first` row of all its nodes."""
-        linked = connected_components(stars).select("node", "component")
-        components = linked.join(self._nodes, "node").groupBy("component")
-        keepers = components.agg(F.min("first").alias("keeper"))
-        nodes = left_enrich(self._nodes, join_lookup(linked, keepers, "component"), "node")
+        firsts = self._nodes.select("node", "first")
+        linked = save_step(component_labels(stars).join(firsts, "node"))
+        keepers = linked.groupBy("label").agg(F.min("first").alias("keeper"))
+        kept_for = join_lookup(linked, keepers, "label").select("node", "keeper")
+        nodes = left_enrich(self._nodes, kept_for, "node")
         return nodes.withColumn("keeper", F.coalesce("keeper", "first"))
 
 
@@ -292,8 +295,9 @@ def _traverse(leaves: pa.Table, percent: int) -> pa.Table:
     """Join two trees, or one with itself.
 
     Per linked node `a`: the smallest node `b` connected to it, and its `links` to other rows.
+    Its `circle` is the last connected leaf, mostly the same wherever the later tree is met.
     """
-    leaves = leaves.sort_by([("tree", "ascending"), ("size", "ascending")])
+    leaves = leaves.sort_by([(name, "ascending") for name in ("tree", "size", "node")])
     nodes, trees, sizes, copies = (
         leaves[name].to_numpy() for name in ("node", "tree", "size", "copies")
     )
@@ -311,6 +315,8 @@ def _traverse(leaves: pa.Table, percent: int) -> pa.Table:
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         groups = united(groups, left, right)
-    centres = nodes.copy()
+    centres, lasts = nodes.copy(), np.zeros_like(groups)
     np.minimum.at(centres, groups, nodes)
-    return pa.table({"a": nodes, "b": centres[groups], "links": links}).filter(links > 0)
+    np.maximum.at(lasts, groups, np.arange(len(nodes)))
+    stars = {"a": nodes, "b": centres[groups], "circle": nodes[lasts[groups]], "links": links}
+    return pa.table({"hub": leaves["hub"], **stars}).filter(links > 0)
