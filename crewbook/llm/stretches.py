@@ -29,8 +29,10 @@ from crewbook.llm.hashing import Grouped, chain, substring_hashes
 from crewbook.llm.shards import Shards
 from crewbook.llm.totals import QUESTION_SCHEMA, Totals, shortened
 
-_PIECES_SCHEMA = """bucket long, shard long, piece int, rank long, copies int, before int,
-    text binary"""
+# Each field takes a shuffled row eight bytes, so three small ones share a `tag`: the piece's number
+# in its shard, the byte before it, and whether the shard has it more than once.
+_PIECES_SCHEMA = "bucket long, shard long, tag long, rank long, text binary"
+_TAG_PARTS = (2**32, 512, 2)
 _NOTES_SCHEMA = "shard long, piece int, offset int, lone_windows int, hub long"
 _STRETCHES_SCHEMA = """shard long, row int, doc_id long, rank long, start long, text binary,
     heads array<struct<hub: long, offsets: array<int>>>"""
@@ -104,14 +106,14 @@ class _ShardWork:
         rows = sliding_window_view(np.pad(texts.values, (0, width)), width)[pieces.starts]
         contents = Ragged.of_sizes(rows[np.arange(width) < lengths[:, None]], lengths)
         buckets = (pieces.anchors >> 32) * (self.totals.senders * _BUCKETS_PER_SHARD) >> 32
+        before = _bytes_before(texts, pieces.starts) - NO_BYTE
+        tags = np.arange(len(lengths)), before, np.minimum(places.sizes, 2) - 1
         return pa.table(
             {
                 "bucket": buckets.astype(np.int64),
                 "shard": np.full(len(lengths), shard),
-                "piece": np.arange(len(lengths), dtype=np.int32),
+                "tag": np.ravel_multi_index(tags, _TAG_PARTS),
                 "rank": _ranks(docs)[texts.rows_at(pieces.starts)],
-                "copies": places.sizes.astype(np.int32),
-                "before": _bytes_before(texts, pieces.starts),
                 "text": contents.to_binary(),
             }
         )
@@ -207,7 +209,8 @@ def _note_windows(sent: pa.Table, least: int) -> pa.Table:
     coded = whole(sent["text"]).dictionary_encode()
     codes, pieces = coded.indices.to_numpy(), Ragged.of_bytes(coded.dictionary)
     senders = Ragged.of_sizes(np.argsort(codes), np.bincount(codes))
-    copies, ranks, before = (sent[name].to_numpy() for name in ("copies", "rank", "before"))
+    numbers, before, is_repeated = np.unravel_index(sent["tag"].to_numpy(), _TAG_PARTS)
+    copies, before, ranks = 1 + is_repeated, before + NO_BYTE, sent["rank"].to_numpy()
 
     counts = pieces.sizes - least + 1
     offsets, owners = ranges(0, counts), np.arange(len(counts)).repeat(counts)
@@ -233,7 +236,8 @@ def _note_windows(sent: pa.Table, least: int) -> pa.Table:
         "lone_windows": np.append(lone_windows, 0 * heads).astype(np.int32),
         "hub": np.append(0 * lone_windows, per_window(np.minimum, ranks)[heads]),
     }
-    addresses = {name: sent[name].take(receivers.values) for name in ("shard", "piece")}
+    rows = receivers.values
+    addresses = {"shard": sent["shard"].take(rows), "piece": numbers[rows].astype(np.int32)}
     return pa.table(addresses | {name: own.repeat(receivers.sizes) for name, own in notes.items()})
 
 

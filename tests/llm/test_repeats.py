@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crewbook.llm.arrays import Ragged, ranges
-from crewbook.llm.queries import repeated_passages
+from crewbook.llm.queries import repeat_groups, repeated_passages
 from crewbook.llm.repeats import Repeats
 from crewbook.llm.suffix_array import RepeatTree
 from tests.compare import assert_rows
@@ -180,3 +180,13 @@ def test_the_report_on_the_sample(spark, sample_dir, sample_rows):
         )
     counts = plain_counts(sample_rows, plain_groups(sample_rows, 50))
     assert_rows(repeated_passages(spark, sample_dir), [a + b for a, b in zip(wanted, counts)])
+    assert repeat_groups(spark, sample_dir).count() == sum(rows for rows, _ in counts)
+
+
+@pytest.mark.parametrize("least", [4, 9])
+def test_texts_of_few_letters_in_which_nearly_everything_repeats(spark, least):
+    rng = random.Random(least)
+    rows = [(n // 2, "".join(rng.choices("aab", k=rng.randrange(70)))) for n in range(30)]
+    repeats, groups = Repeats(documents(spark, rows), least), list(plain_groups(rows, least))
+    assert_rows(repeats.groups(), [(*repeat, rows[row][0], at) for *repeat, row, at in groups])
+    assert_rows(repeats.remove(), list(brute_force(rows, least)))
