@@ -29,11 +29,10 @@ _SHAPES = {
     "]": ")?",
 }
 _PART = re.compile(r"'(?P<quoted>[^']+)'|(?P<letter>[A-Za-z])(?P=letter)*|.")
-_READING = "struct<form: string, value: int>"
 
 
 def recognise_clock(text: Column, forms: Sequence[str], any_case: bool = False) -> Column:
-    """The first `form` that fits, and the `value` in seconds since midnight; null if none fits.
+    """The first `form` that fits, and the `value` in seconds since midnight; nulls if none fits.
 
     A date within the form must be a real day, and is then ignored.
     """
@@ -41,7 +40,7 @@ def recognise_clock(text: Column, forms: Sequence[str], any_case: bool = False)
 
 
 def recognise_date(text: Column, forms: Sequence[str], any_case: bool = False) -> Column:
-    """The first `form` that fits, and the `value` in days since 1970; null if none fits."""
+    """The first `form` that fits, and the `value` in days since 1970; nulls if none fits."""
     return _first_readable({form: _days(text, form, any_case) for form in forms})
 
 
@@ -57,11 +56,12 @@ def date_text(days: Column) -> Column:
 
 
 def _first_readable(values: dict[str, Column]) -> Column:
-    readings = (
-        F.when(F.isnotnull(value), F.struct(F.lit(form), value).cast(_READING))
-        for form, value in values.items()
-    )
-    return F.coalesce(*readings, F.lit(None).cast(_READING))
+    # Form and value travel as one number, so that no text is parsed twice.
+    count = len(values) or 1
+    codes = (value * count + place for place, value in enumerate(values.values()))
+    code = F.coalesce(*codes, F.lit(None).cast("int"))
+    form = F.get(F.lit(list(values)).cast("array<string>"), F.pmod(code, F.lit(count)))
+    return F.struct(form.alias("form"), F.floor(code / count).cast("int").alias("value"))
 
 
 def _seconds(text: Column, form: str, any_case: bool) -> Column:

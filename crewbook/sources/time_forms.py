@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,14 +58,15 @@ class TimeForms:
 
         The total is in seconds since midnight or days since 1970. Null counts as `unreadable`.
         """
-        cells = (F.struct(F.lit(n).alias("name"), self._read(n).alias("read")) for n in columns)
+        readings = records.select(*(self._read(name).alias(name) for name in columns))
+        cells = (F.struct(F.lit(n).alias("name"), F.col(n).alias("read")) for n in columns)
         name, value = F.col("name"), F.col("read.value")
 
         def printed(number: Column) -> Column:
             return F.when(name.isin(*CLOCKS), clock_text(number)).otherwise(date_text(number))
 
         return (
-            records.select(F.inline(F.array(*cells)))
+            readings.select(F.inline(F.array(*cells)))
             .groupBy(name, F.coalesce("read.form", F.lit(UNREADABLE)).alias("source_form"))
             .agg(
                 F.count("*").alias("cell_count"),
@@ -79,8 +81,11 @@ class TimeForms:
         text = F.col(name)
         if name in CLOCKS:
             return recognise_clock(text, self.clocks, self.any_case)
-        tried = [first_token(text), text] if name == "applied_date" else [text]
-        return F.coalesce(*(recognise_date(part, self.dates, self.any_case) for part in tried))
+        recognise = partial(recognise_date, forms=self.dates, any_case=self.any_case)
+        if name == "applied_date":
+            word = first_token(text)
+            text = F.when(F.isnull(recognise(word)["form"]), text).otherwise(word)
+        return recognise(text)
 
     def _standard(self, name: str) -> Column:
         return (clock_text if name in CLOCKS else date_text)(self._read(name)["value"])
