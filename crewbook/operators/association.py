@@ -22,26 +22,29 @@ from crewbook.scratch import save_step
 _CELL = "struct<factor: string, label: string, value: double>"
 
 
-def pairwise_correlations(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+def pairwise_correlations(
+    df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Per pair `measure_a` < `measure_b`: its `pair_count`, `pearson` and `spearman`.
 
     A pair uses the rows in which both its measures are finite numbers, whatever else they lack, and
     is ranked among those rows only; equal values share their mean rank. Both correlations are null
     unless both measures vary there. Every pair is listed, even for an empty table.
+
+    Given columns to group `by`, every pair is listed for each group that occurs, null included.
     """
-    require_numeric(df, measures)
     names = sorted(set(measures))
-    numbered = F.monotonically_increasing_id().alias("row")
-    rows = save_step(df.select(numbered, F.array(*map(_number, names)).alias("values")))
-    cells = rows.select("row", F.posexplode("values").alias("measure", "value")).dropna()
-    ranked = join_lookup(cells, _mid_ranks(rows, len(names)), ["measure", "value"])
+    rows = save_step(_measured(df, names, by).withColumn("row", F.monotonically_increasing_id()))
+    cells = rows.select("row", "stratum", F.posexplode("values").alias("measure", "value")).dropna()
+    ranked = join_lookup(cells, _mid_ranks(rows, len(names)), ["stratum", "measure", "value"])
     pairs = (
-        ranked.groupBy("row")
+        ranked.groupBy("row", "stratum")
         .agg(F.collect_list(F.struct("measure", "value", "ranks")).alias("cells"))
-        .select("cells", F.explode("cells").alias("x"))
-        .select("x", F.explode("cells").alias("y"))
+        .select("stratum", "cells", F.explode("cells").alias("x"))
+        .select("stratum", "x", F.explode("cells").alias("y"))
         .where("x.measure < y.measure")
         .selectExpr(
+            "stratum",
             "array(x.measure, y.measure) AS pair",
             "x.value AS x",
             "y.value AS y",
@@ -49,13 +52,10 @@ def pairwise_correlations(df: DataFrame, measures: Sequence[str]) -> DataFrame:
             "y.ranks[x.measure] AS y_rank",
         )
     )
-    # One entry without values per pair keeps it in the report.
-    all_pairs = F.lit(list(map(list, combinations(range(len(names)), 2)))).cast("array<array<int>>")
-    listed = df.sparkSession.range(1, numPartitions=1).select(F.explode(all_pairs).alias("pair"))
-    name_a, name_b = (F.lit(names)[F.col("pair")[side]] for side in range(2))
+    strata = rows.select("stratum").distinct() if by else _one_stratum(df)
     return (
-        stack([pairs, listed])
-        .groupBy(name_a.alias("measure_a"), name_b.alias("measure_b"))
+        stack([pairs, _every_pair(strata, names)])
+        .groupBy(*(F.col("stratum")[name].alias(name) for name in by), *_pair_names(names))
         .agg(
             F.count("x").alias("pair_count"),
             _correlation("x", "y").alias("pearson"),
@@ -64,30 +64,100 @@ def pairwise_correlations(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
+def adjusted_correlations(df: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per pair: `pair_count`, `group_count`, `pearson`, and what is left of it `within_groups`.
+
+    The latter correlates each value's distance from its own group's mean, so two measures that
+    merely both differ between the groups get about 0. It is null unless each of them varies within
+    some group. Null is a group like any other, and pairs use the rows that they use in
+    `pairwise_correlations`. This is one scan; only a few sums per pair and group are shuffled.
+    """
+    names = sorted(set(measures))
+    first, second = (F.col("values")[F.col("pair")[side]] for side in range(2))
+    paired = _every_pair(_measured(df, names, by), names)
+    pairs = paired.select("stratum", "pair", first.alias("x"), second.alias("y")).dropna()
+    moments = (
+        stack([pairs, _every_pair(_one_stratum(df), names).drop("stratum")])
+        .groupingSets([["pair", "stratum"], ["pair"]], "pair", "stratum")
+        .agg(
+            (F.grouping("stratum") == 0).alias("is_group"),
+            F.count("x").alias("rows"),
+            *(_co_moment(x, y).alias(x + y) for x, y in ("xx", "yy", "xy")),
+        )
+    )
+    is_group = F.col("is_group")
+
+    def pooled(is_used: Column) -> Column:
+        xx, yy, xy = (F.sum(F.when(is_used, F.col(name))) for name in ("xx", "yy", "xy"))
+        return _at_most_one(F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy)))
+
+    return moments.groupBy(*_pair_names(names)).agg(
+        F.max("rows").alias("pair_count"),
+        F.count_if(is_group & (F.col("rows") > 0)).alias("group_count"),
+        pooled(~is_group).alias("pearson"),
+        pooled(is_group).alias("within_groups"),
+    )
+
+
 def _number(name: str) -> Column:
     return finite(F.col(quoted(name)).cast("double"))
 
 
+def _measured(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Each row's group as its `stratum`, which is never null, and its measures as `values`."""
+    require_numeric(df, names)
+    require_columns(df, by)
+    stratum = F.struct(*map(quoted, by)) if by else F.lit(0)
+    return df.select(stratum.alias("stratum"), F.array(*map(_number, names)).alias("values"))
+
+
+def _one_stratum(df: DataFrame) -> DataFrame:
+    return df.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("stratum"))
+
+
+def _every_pair(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each row once per `pair` of places in `names`."""
+    pairs = F.lit(list(map(list, combinations(range(len(names)), 2)))).cast("array<array<int>>")
+    return df.withColumn("pair", F.explode(pairs))
+
+
+def _pair_names(names: list[str]) -> list[Column]:
+    sides = enumerate(["measure_a", "measure_b"])
+    return [F.lit(names)[F.col("pair")[side]].alias(title) for side, title in sides]
+
+
 def _mid_ranks(rows: DataFrame, width: int) -> DataFrame:
     """Each `measure`'s `value`s with their `ranks` among the rows that have each other measure."""
     partners = range(width)
     histogram = (
-        rows.select("values", F.posexplode("values").alias("measure", "value"))
+        rows.select("stratum", "values", F.posexplode("values").alias("measure", "value"))
         .where("value IS NOT NULL")
-        .groupBy("measure", "value")
+        .groupBy("stratum", "measure", "value")
         .agg(*(F.count(F.col("values")[n]).alias(f"tied_{n}") for n in partners))
     )
-    ordered = SortedBlocks.of(histogram, ["measure"], ["value"])
+    ordered = SortedBlocks.of(histogram, ["stratum", "measure"], ["value"])
     summed = ordered.running_sums({f"through_{n}": F.col(f"tied_{n}") for n in partners})
     ranks = F.array(*(F.expr(f"through_{n} - (tied_{n} - 1) / 2") for n in partners))
-    return summed.rows().select("measure", "value", ranks.alias("ranks"))
+    return summed.rows().select("stratum", "measure", "value", ranks.alias("ranks"))
 
 
-def _correlation(x: str, y: str) -> Column:
+def _both_vary(x: str, y: str) -> Column:
     """Aggregate. Rounding can leave a constant a tiny variance, so its extremes are compared."""
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+
+
+def _co_moment(x: str, y: str) -> Column:
+    """Aggregate: the sum of the products of both distances from the mean."""
+    return F.when(_both_vary(x, y), F.covar_pop(x, y) * F.count(x)).otherwise(0.0)
+
+
+def _correlation(x: str, y: str) -> Column:
     ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(both_vary, F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio))
+    return F.when(_both_vary(x, y), _at_most_one(ratio))
+
+
+def _at_most_one(ratio: Column) -> Column:
+    return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
 
 
 def outcome_by_factor(

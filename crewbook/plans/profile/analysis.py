@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewbook.operators.association import outcome_by_factor, pairwise_correlations
+from crewbook.functions.dates import year_suffix
+from crewbook.operators.association import (
+    adjusted_correlations,
+    outcome_by_factor,
+    pairwise_correlations,
+)
 from crewbook.plans.employees.repair import ACTIVE
 
 LABELS = ("gender", "marital_status")
@@ -21,6 +26,23 @@ def profile_correlations(profile: DataFrame) -> DataFrame:
     return pairwise_correlations(profile, MEASURES)
 
 
+def cohort_correlations(profile: DataFrame) -> DataFrame:
+    """The same correlations among those who joined in one year; an unreadable year is null."""
+    return pairwise_correlations(_with_cohort(profile), MEASURES, by=["year_joined"])
+
+
+def cohort_adjusted_correlations(profile: DataFrame) -> DataFrame:
+    """Each two `MEASURES`' correlation, beside what is left of it within the joining years.
+
+    Counts of absence and leave all grow with time in service, which alone makes them look related.
+    """
+    return adjusted_correlations(_with_cohort(profile), MEASURES, by=["year_joined"])
+
+
+def _with_cohort(profile: DataFrame) -> DataFrame:
+    return profile.withColumn("year_joined", year_suffix(F.col("date_joined")))
+
+
 def attrition_by_factor(profile: DataFrame) -> DataFrame:
     """The share of leavers per label and per quartile of each measure, with Cramér's V.
 

@@ -54,6 +54,18 @@ def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.profile_correlations(profile)
 
 
+def cohort_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the profile's measures move together among those who joined in the same year."""
+    profile = table.employee_profile(*read_tables(spark, data_dir, *_INPUTS))
+    return analysis.cohort_correlations(profile)
+
+
+def cohort_adjusted_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the profile's correlations remain once the year of joining is held fixed."""
+    profile = table.employee_profile(*read_tables(spark, data_dir, *_INPUTS))
+    return analysis.cohort_adjusted_correlations(profile)
+
+
 def attrition_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who leaves, by each label and measure of the profile, and how strongly each separates."""
     profile = table.employee_profile(*read_tables(spark, data_dir, *_INPUTS))

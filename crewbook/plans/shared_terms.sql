@@ -193,6 +193,25 @@ cleaned AS (
         new_inactive AS inactive_date, new_status AS status
     FROM encoded JOIN filled USING (row_id)
 ),
+cohort_cells AS (
+    FROM (
+        SELECT row_number() OVER () AS row_no,
+            CASE WHEN date_joined[-4:] SIMILAR TO '\d{4}' THEN date_joined[-4:]::INT END
+                AS year_joined,
+            COLUMNS('^year_of_birth$|^average_|_count$')::DOUBLE
+        FROM (
+            FROM cleaned
+            LEFT JOIN attendance_measures USING (employee_no)
+            LEFT JOIN salary_measures USING (employee_no)
+            LEFT JOIN leave_measures USING (employee_no)
+        )
+    ) UNPIVOT INCLUDE NULLS (amount FOR measure IN (COLUMNS(* EXCLUDE (row_no, year_joined))))
+),
+cohort_pairs AS (
+    SELECT a.year_joined, a.measure AS measure_a, b.measure AS measure_b,
+        if(b.amount IS NULL, NULL, a.amount) AS x, if(a.amount IS NULL, NULL, b.amount) AS y
+    FROM cohort_cells a JOIN cohort_cells b ON a.row_no = b.row_no AND a.measure < b.measure
+),
 changes AS (
     SELECT DISTINCT * FROM employee_updates
     WHERE employee_no IS NOT NULL AND change_kind IN ('upsert', 'delete')

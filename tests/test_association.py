@@ -10,7 +10,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from crewbook.operators.association import outcome_by_factor, pairwise_correlations
+from crewbook.operators.association import (
+    adjusted_correlations,
+    outcome_by_factor,
+    pairwise_correlations,
+)
 from tests.compare import assert_rows
 from tests.rows import small_frame
 
@@ -35,23 +39,69 @@ def known(number):
     return number is not None and math.isfinite(number)
 
 
+def pairs_of(rows):
+    """Each two measures, with their values and the labels of the rows that have both."""
+    for (a, at_a), (b, at_b) in itertools.combinations(sorted(zip(MEASURES, range(7))), 2):
+        both = [row for row in rows if known(row[at_a]) and known(row[at_b])]
+        yield a, b, *([row[at] for row in both] for at in (at_a, at_b, -2))
+
+
+def correlation(x, y, method="linear"):
+    return statistics.correlation(x, y, method=method) if len(set(x)) > 1 < len(set(y)) else None
+
+
+def plain_correlations(rows):
+    for a, b, x, y, _ in pairs_of(rows):
+        yield a, b, len(x), correlation(x, y), correlation(x, y, "ranked")
+
+
 @pytest.mark.parametrize("count", [400, 1, 0])
 def test_each_pair_is_ranked_among_its_own_rows(strained, count):
+    rows = list(table())[:count]
+    df = small_frame(strained, SCHEMA, rows).repartition(5)
+    assert_rows(pairwise_correlations(df, MEASURES), plain_correlations(rows))
+
+
+@pytest.mark.parametrize("count", [400, 0])
+def test_each_group_is_ranked_on_its_own(strained, count):
+    rows = list(table())[:count]
+    wanted = [
+        (*group, *figures)
+        for group in {row[-2:] for row in rows}
+        for figures in plain_correlations([row for row in rows if row[-2:] == group])
+    ]
+    df = small_frame(strained, SCHEMA, rows).withColumnRenamed("label", "pair.x").repartition(5)
+    assert_rows(pairwise_correlations(df, MEASURES, by=["pair.x", "outcome"]), wanted)
+
+
+def centred(values, labels):
+    members = {label: [v for v, own in zip(values, labels) if own == label] for label in {*labels}}
+    means = {label: statistics.mean(own) for label, own in members.items()}
+    return [value - means[label] for value, label in zip(values, labels)]
+
+
+@pytest.mark.parametrize("count", [400, 1, 0])
+def test_adjusting_correlates_the_distances_from_group_means(strained, count):
     rows, wanted = list(table())[:count], []
-    for (a, at_a), (b, at_b) in itertools.combinations(sorted(zip(MEASURES, range(7))), 2):
-        both = [(row[at_a], row[at_b]) for row in rows if known(row[at_a]) and known(row[at_b])]
-        x, y = ([pair[side] for pair in both] for side in range(2))
-        figures = [
-            statistics.correlation(x, y, method=method) if len(set(x)) > 1 < len(set(y)) else None
-            for method in ("linear", "ranked")
-        ]
-        wanted.append((a, b, len(both), *figures))
+    for a, b, x, y, labels in pairs_of(rows):
+        within = correlation(centred(x, labels), centred(y, labels))
+        wanted.append((a, b, len(x), len(set(labels)), correlation(x, y), within))
     df = small_frame(strained, SCHEMA, rows).repartition(5)
-    assert_rows(pairwise_correlations(df, MEASURES), wanted)
+    assert_rows(adjusted_correlations(df, MEASURES, ["label"]), wanted)
+
+
+def test_adjusting_uncovers_a_trend_that_the_groups_reverse(spark):
+    rows = [(site, 100 * site + n, 100 * site - n, site / 10) for site in range(3) for n in (1, 2)]
+    df = small_frame(spark, "site int, x int, y int, z double", rows)
+    found = {row[:2]: row for row in adjusted_correlations(df, [*"xyz"], ["site"]).collect()}
+    assert found["x", "y"].pearson > 0.99 and found["x", "y"].within_groups == pytest.approx(-1)
+    assert found["x", "z"].pearson > 0.99 and found["x", "z"].within_groups is None
 
 
-def test_no_step_of_the_ranking_runs_in_one_task(strained):
-    result = pairwise_correlations(small_frame(strained, SCHEMA, list(table())), MEASURES)
+@pytest.mark.parametrize("by", [[], ["label"]])
+@pytest.mark.parametrize("correlate", [pairwise_correlations, adjusted_correlations])
+def test_no_step_of_correlating_runs_in_one_task(strained, correlate, by):
+    result = correlate(small_frame(strained, SCHEMA, list(table())), MEASURES, by)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
 
