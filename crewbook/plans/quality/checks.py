@@ -18,6 +18,13 @@ from crewbook.plans.employees.tenure import leavers
 from crewbook.plans.leave.records import MAX_LAG_DAYS, with_lag
 from crewbook.plans.pay.payslips import NET, finite_amounts, judge_payslips, monthly
 from crewbook.sources.schemas import EMPLOYEE
+from crewbook.sources.time_forms import (
+    EITHER_ORDER,
+    EMPLOYMENT_DATES,
+    LEAVE_DATES,
+    WORK_DATES,
+    TimeForms,
+)
 
 
 def _by_source(frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -107,3 +114,16 @@ def cleaning_funnel(
         .agg(F.sum("count").alias("row_count"))
         .selectExpr("*", "row_count / sum(row_count) OVER (PARTITION BY source_table) AS row_share")
     )
+
+
+def date_form_evidence(
+    employees: DataFrame, attendance: DataFrame, leaves: DataFrame, forms: TimeForms = EITHER_ORDER
+) -> DataFrame:
+    """For every date column, the `TimeForms.evidence` for each form that it may be written in."""
+    return _by_source(
+        {
+            "employees": forms.evidence(employees, EMPLOYMENT_DATES),
+            "attendance": forms.evidence(attendance, WORK_DATES),
+            "leaves": forms.evidence(leaves, LEAVE_DATES),
+        }
+    )

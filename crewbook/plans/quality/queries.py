@@ -16,6 +16,12 @@ def missing_marker_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.missing_marker_profile(tables)
 
 
+def date_form_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each date column puts the day or the month first, and how many dates hang on it."""
+    tables = read_tables(spark, data_dir, "employees", "attendance", "leaves")
+    return checks.date_form_evidence(*tables)
+
+
 def unknown_employee_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee numbers in attendance, pay and leave that the master lacks."""
     tables = {name: read_table(spark, data_dir, name) for name in _RECORDS}

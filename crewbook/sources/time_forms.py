@@ -2,15 +2,18 @@
 
 To the summaries a punch like `8:30 AM` is junk, and its lateness is lost without a trace. This step
 rewrites what it can read, and reports how much was in which form and how much in none.
+
+Worse than junk is `3/4/2022`, which reads well as the wrong day. Only the rest of its column can
+tell whether day or month comes first; `TimeForms.ranked` lets the whole column decide.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewbook.functions.dates import ISO_DATE, US_DATE
@@ -22,12 +25,13 @@ from crewbook.functions.time_forms import (
     recognise_clock,
     recognise_date,
 )
-from crewbook.operators.columns import require_columns, stack
+from crewbook.operators.columns import require_columns, stack, with_parsed
 from crewbook.sources.inputs import publish_tables
 
 CLOCKS = ("in_time", "out_time", "shift_start", "shift_end")
 LEAVE_DATES = ("leave_date", "applied_date")
 WORK_DATES = ("work_date", "out_date")
+EMPLOYMENT_DATES = ("date_joined", "date_resigned", "inactive_date")
 UNREADABLE = "unreadable"
 
 
@@ -37,11 +41,13 @@ class TimeForms:
 
     The whole text must fit a form, in its exact case unless `any_case` is set. The first form that
     fits counts. Only in `applied_date` may white space and a time of day surround the date.
+    A column that is named in `by_column` has the forms given there instead.
     """
 
     clocks: Sequence[str] = ()
     dates: Sequence[str] = ()
     any_case: bool = False
+    by_column: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def standardise(self, records: DataFrame, columns: Sequence[str]) -> DataFrame:
         """All rows, with `columns` as `HH:mm:ss` or `yyyy-MM-dd`; null where no form fits."""
@@ -77,11 +83,53 @@ class TimeForms:
             .withColumnRenamed("name", "column_name")
         )
 
+    def evidence(self, records: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Per `column_name` and each `source_form` that any of its cells fits: what speaks for it.
+
+        Of its `fitting_cells`, `sole_cells` fit no other form, and `contested_cells` mean something
+        else in another. `preference` ranks the forms by their sole cells, and ties as listed.
+        """
+        require_columns(records, columns)
+        by_support = Window.partitionBy("column_name").orderBy(F.desc("sole_cells"), "place")
+        weighed = stack(self._weigh(records, name) for name in columns)
+        return weighed.withColumn("preference", F.row_number().over(by_support)).drop("place")
+
+    def ranked(self, records: DataFrame, columns: Sequence[str]) -> TimeForms:
+        """These forms, but tried for each of `columns` in the order of its `evidence`."""
+        found = self.evidence(records, columns).collect()
+        support = {(row.column_name, row.source_form): row.sole_cells for row in found}
+
+        def by_support(name: str) -> list[str]:
+            return sorted(self._forms(name), key=lambda form: -support.get((name, form), 0))
+
+        return replace(self, by_column={**self.by_column, **{n: by_support(n) for n in columns}})
+
+    def _weigh(self, records: DataFrame, name: str) -> DataFrame:
+        # Cells are counted by text first, so each distinct text is tried in each form just once.
+        forms = list(dict.fromkeys(self._forms(name)))
+        values = (replace(self, by_column={name: [form]})._read(name)["value"] for form in forms)
+        texts = with_parsed(records.groupBy(name).count(), readings=F.array(*values))
+        fits = F.array_compact("readings").alias("fits")
+        form = F.lit(forms).cast("array<string>")[F.col("place")]
+        return (
+            texts.select("count", fits, F.posexplode("readings").alias("place", "value"))
+            .where("value IS NOT NULL")
+            .groupBy(F.lit(name).alias("column_name"), form.alias("source_form"), "place")
+            .agg(
+                F.sum("count").alias("fitting_cells"),
+                F.expr("sum(if(size(fits) = 1, count, 0)) AS sole_cells"),
+                F.expr("sum(if(array_min(fits) < array_max(fits), count, 0)) AS contested_cells"),
+            )
+        )
+
+    def _forms(self, name: str) -> Sequence[str]:
+        return self.by_column.get(name, self.clocks if name in CLOCKS else self.dates)
+
     def _read(self, name: str) -> Column:
         text = F.col(name)
         if name in CLOCKS:
-            return recognise_clock(text, self.clocks, self.any_case)
-        recognise = partial(recognise_date, forms=self.dates, any_case=self.any_case)
+            return recognise_clock(text, self._forms(name), self.any_case)
+        recognise = partial(recognise_date, forms=self._forms(name), any_case=self.any_case)
         if name == "applied_date":
             word = first_token(text)
             text = F.when(F.isnull(recognise(word)["form"]), text).otherwise(word)
@@ -97,6 +145,9 @@ COMMON_FORMS = TimeForms(
     dates=(ISO_DATE, "d-MMM-yyyy", "yyyy/MM/dd", US_DATE),
 )
 
+# The same, for exports that may put the day first. Let them be `ranked` before use.
+EITHER_ORDER = replace(COMMON_FORMS, dates=(*COMMON_FORMS.dates, "d/M/yyyy"))
+
 
 def standardise_exports(
     attendance: DataFrame, leaves: DataFrame, data_dir: str, forms: TimeForms = COMMON_FORMS
