@@ -13,6 +13,7 @@ REPORTS = (
     queries.language_model_scores,
     queries.near_duplicate_groups,
     queries.near_copy_groups,
+    queries.without_near_copies,
     queries.repeated_passages,
     queries.repeat_groups,
     queries.benchmark_contamination,

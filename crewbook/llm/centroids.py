@@ -48,7 +48,7 @@ class Clusters:
     """
 
     def __init__(self, embeddings: DataFrame, settings: Clustering = Clustering()):
-        self._dimensions = settings.dimensions
+        self._settings = settings
         self._vectors = save_step(_quantised(embeddings, settings))
         self._sum_type = _sum_type(self._vectors)
         self.centroids = _first_centroids(self._vectors, settings)
@@ -64,7 +64,7 @@ class Clusters:
         `cluster_inertia` and `inertia` sum the distances of its cluster and of all vectors. A
         figure too large for a long is `FARTHEST`.
         """
-        assigned = save_step(self._assigned().drop("vector"))
+        assigned = save_step(self._assigned(self._vectors).drop("vector"))
         sums = assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast(_WIDE_SUM)))
         totals = {cluster: int(total) for cluster, total in sums.collect()}
         inertias = [min(totals.get(cluster, 0), FARTHEST) for cluster in range(len(self.centroids))]
@@ -74,19 +74,28 @@ class Clusters:
             F.lit(min(sum(inertias), FARTHEST)).cast("long").alias("inertia"),
         )
 
-    def _assigned(self) -> DataFrame:
+    def assign(self, embeddings: DataFrame) -> DataFrame:
+        """`vec_id`, `cluster` and `distance` of other vectors, such as later arrivals, in one scan.
+
+        The centroids stay where they are, and the same kinds of vectors are left out as in fitting.
+        Without any centroid, cluster and distance are null.
+        """
+        return self._assigned(_quantised(embeddings, self._settings)).drop("vector")
+
+    def _assigned(self, vectors: DataFrame) -> DataFrame:
         choices = F.array(
             *(
                 F.struct(_distance(centroid), F.lit(cluster))
                 for cluster, centroid in enumerate(self.centroids)
             )
         ).cast("array<struct<distance: long, cluster: int>>")
-        nearest = self._vectors.withColumn("nearest", F.array_min(choices))
+        nearest = vectors.withColumn("nearest", F.array_min(choices))
         return nearest.select("vec_id", "vector", "nearest.cluster", "nearest.distance")
 
     def _moved_centroids(self) -> list[Centroid]:
-        sums = (F.sum(F.col("vector")[at].cast(self._sum_type)) for at in range(self._dimensions))
-        totals = self._assigned().groupBy("cluster").agg(F.count("*"), *sums).collect()
+        components = (F.col("vector")[at] for at in range(self._settings.dimensions))
+        sums = (F.sum(component.cast(self._sum_type)) for component in components)
+        totals = self._assigned(self._vectors).groupBy("cluster").agg(F.count("*"), *sums).collect()
         means = {row[0]: [int(total) // row[1] for total in row[2:]] for row in totals}
         return [means.get(cluster, centroid) for cluster, centroid in enumerate(self.centroids)]
 

@@ -82,7 +82,26 @@ def group_near_copies(docs: DataFrame, search: Search = Search()) -> DataFrame:
     and a similarity right at the threshold links. Texts of any length are compared whole, and other
     columns are ignored. An empty table gives no rows.
     """
-    texts = texts_of(docs, F.xxhash64("text").alias("text_hash"))
+    return _grouped(docs, search).drop("text_hash")
+
+
+def drop_near_copies(docs: DataFrame, search: Search = Search()) -> DataFrame:
+    """The rows that `group_near_copies` keeps, with all their columns, whatever these are called.
+
+    Rows that are equal in both id and text stay once. Texts without words otherwise all stay.
+    """
+    row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _text_hash()).alias("row")
+    kept = _grouped(docs, search).where("kept").select(F.struct("doc_id", "text_hash").alias("row"))
+    whole = keep_known_keys(docs.select(F.struct("*").alias("doc"), row), kept, "row")
+    return whole.dropDuplicates(["row"]).select("doc.*")
+
+
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
+def _grouped(docs: DataFrame, search: Search) -> DataFrame:
+    texts = texts_of(docs, _text_hash())
     rows = save_step(texts.mapInArrow(lambda batches: _sketched(batches, search), _ROWS_SCHEMA))
     nodes = save_step(_nodes(rows, search))
     members = save_step(_hub_members(nodes, search))
@@ -93,6 +112,7 @@ def group_near_copies(docs: DataFrame, search: Search = Search()) -> DataFrame:
     component = F.coalesce("keeper", "doc_id")
     return grouped.select(
         "doc_id",
+        "text_hash",
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("doc_id")).alias("kept"),

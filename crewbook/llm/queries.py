@@ -18,7 +18,7 @@ from crewbook.llm.decontamination import find_contamination
 from crewbook.llm.jaccard import jaccard_join
 from crewbook.llm.language_model import InterpolatedModel
 from crewbook.llm.mixing import Mix, cyclic_weights
-from crewbook.llm.near_copies import group_near_copies
+from crewbook.llm.near_copies import drop_near_copies, group_near_copies
 from crewbook.llm.pair_counts import PairCounts
 from crewbook.llm.personal_data import KINDS
 from crewbook.llm.quality import QualityModel, train_quality_model
@@ -174,6 +174,11 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_copies(read_table(spark, data_dir, "documents"))
 
 
+def without_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with all their columns, but only one of each group that is 85% alike."""
+    return drop_near_copies(read_table(spark, data_dir, "documents"))
+
+
 def _aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES)
     docs = read_table(spark, data_dir, "documents")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crewbook.llm.centroids import FARTHEST, Clustering, Clusters
 from crewbook.llm.queries import embedding_clusters
+from crewbook.scratch import save_step
 from tests.compare import assert_rows
 
 SMALL = Clustering(dimensions=3, clusters=5, iterations=4, scale=2)
@@ -84,8 +85,24 @@ def test_clusters_equal_plain_lloyd(strained, case):
     assert_rows(clusters.assignments(), wanted)
 
 
+@pytest.mark.parametrize("case", ["ties", "empty"])
+def test_later_vectors_go_to_the_nearest_fitted_centroid(spark, case):
+    centroids, _ = lloyd(CASES[case], SMALL)
+    later = [(None, [-7.0, 2.0, 0.0]), *grid_rows()[:40] * 2]
+
+    def nearest(vector):
+        point = [math.floor(SMALL.scale * x) for x in vector]
+        distances = [sum((x - y) ** 2 for x, y in zip(point, other)) for other in centroids]
+        return min(enumerate(distances), key=lambda found: found[1], default=(None, None))
+
+    clusters = Clusters(embeddings(spark, CASES[case]), SMALL)
+    assigned = clusters.assign(embeddings(spark, later + UNUSABLE))
+    assert_rows(assigned, [(vec_id, *nearest(vector)) for vec_id, vector in later])
+
+
 def test_assigning_needs_no_python_join_or_shuffle(spark):
-    assigned = Clusters(embeddings(spark, grid_rows()), SMALL)._assigned()
+    vectors = save_step(embeddings(spark, grid_rows()))
+    assigned = Clusters(vectors, SMALL).assign(vectors)
     plan = assigned._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|InArrow|Join|Exchange", plan) and plan.count("array_min") == 1
 

@@ -9,10 +9,10 @@ import pytest
 from crewbook.llm import near_copies
 from crewbook.llm.arrays import Ragged
 from crewbook.llm.hyperminhash import band_keys, estimate_jaccard, expected_collisions, sketch
-from crewbook.llm.near_copies import Search, group_near_copies
+from crewbook.llm.near_copies import Search, drop_near_copies, group_near_copies
 from crewbook.llm.queries import near_copy_groups
 from tests.compare import assert_rows
-from tests.llm.corpus import documents, edited, odd_rows, prose, shingles_of
+from tests.llm.corpus import CLASHING, documents, edited, odd_rows, prose, shingles_of
 
 SMALL_TILES = Search(tile_shingles=900, tile_nodes=6)
 
@@ -96,6 +96,16 @@ def test_groups_equal_brute_force(strained, search):
     assert_rows(group_near_copies(documents(strained, corpus()), search), brute_force(corpus()))
 
 
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_dropping_leaves_each_kept_row_whole_and_once(spark, is_empty):
+    rows = [] if is_empty else corpus()
+    kept = {row for row, (*_, is_kept) in zip(rows, brute_force(rows)) if is_kept}
+    docs = documents(spark, rows)
+    left = drop_near_copies(docs)
+    assert left.dtypes == docs.dtypes
+    assert_rows(left, [(*row, None, *CLASHING) for row in kept])
+
+
 def test_large_groups_and_templates_need_no_square_of_meetings(spark, monkeypatch):
     meet, guests = near_copies._Hubs._meet, []
 
