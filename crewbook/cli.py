@@ -17,10 +17,16 @@ from crewbook.plans.profile.export import export_profile
 from crewbook.plans.profile.queries import attrition_training_snapshots
 from crewbook.session import build_session
 from crewbook.sources.csv_records import MalformedCsvError
-from crewbook.sources.exports import import_exports
+from crewbook.sources.exports import LossyImportError, audit_exports, import_exports
 from crewbook.sources.inputs import read_table, read_tables
 from crewbook.sources.store import Table
-from crewbook.sources.time_forms import COMMON_FORMS, TimeForms, standardise_exports
+from crewbook.sources.time_forms import (
+    COMMON_FORMS,
+    EITHER_ORDER,
+    LEAVE_DATES,
+    TimeForms,
+    standardise_exports,
+)
 from crewbook.streaming.catalog import STREAM_JOBS
 from crewbook.streaming.feeds import FILES_PER_BATCH
 
@@ -65,13 +71,23 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    totals = import_exports(spark, args.input, args.out, _forms(args), args.quarantine)
+    forms = _forms(args)
+    totals = import_exports(spark, args.input, args.out, forms, args.quarantine, args.most_lost)
     Table(spark, f"{args.out}/control_totals").replace(totals)
 
 
+def _audit_import(spark: SparkSession, args: argparse.Namespace) -> None:
+    audit = audit_exports(spark, args.input, args.data, _forms(args))
+    Table(spark, f"{args.out}/import_audit").replace(audit)
+
+
 def _standardise(spark: SparkSession, args: argparse.Namespace) -> None:
-    exports = read_tables(spark, args.data, "attendance", "leaves")
-    census = standardise_exports(*exports, args.out, _forms(args))
+    attendance, leaves = read_tables(spark, args.data, "attendance", "leaves")
+    dates = args.dates or (EITHER_ORDER if args.by_evidence else COMMON_FORMS).dates
+    forms = TimeForms(args.clocks, dates, args.any_case)
+    if args.by_evidence:
+        forms = forms.ranked(leaves, LEAVE_DATES)
+    census = standardise_exports(attendance, leaves, args.out, forms)
     Table(spark, f"{args.out}/time_forms").replace(census)
 
 
@@ -94,6 +110,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.run(spark, args.feeds, args.data, args.out, args.every, args.files_per_batch)
 
 
+def _share(text: str) -> float:
+    if not 0 <= float(text) <= 1:
+        raise argparse.ArgumentTypeError(f"{text} is not a share from 0 to 1")
+    return float(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crewbook", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -112,7 +134,8 @@ def _parser() -> argparse.ArgumentParser:
 
     export = command("export", _export, "turn the five CSV exports into the profile CSV")
     tables = command("import", _import, "turn the five CSV exports into tables for `run`")
-    for sub in (export, tables):
+    audit = command("audit-import", _audit_import, "show what importing the exports would change")
+    for sub in (export, tables, audit):
         sub.add_argument("--input", required=True, help="folder of the raw <table>.csv")
         sub.add_argument("--clocks", nargs="+", default=[], help="clock patterns, as in 'h:mm a'")
         sub.add_argument("--dates", nargs="+", default=[], help="date patterns, as in d.M.yyyy")
@@ -124,11 +147,17 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument(
         "--quarantine", action="store_true", help="set records of the wrong length aside and go on"
     )
+    tables.add_argument(
+        "--most-lost", type=_share, help="stop if more than this share of a table's rows would go"
+    )
 
     forms = command("standardise", _standardise, "bring clock times and dates into one form")
     forms.add_argument("--clocks", nargs="+", default=COMMON_FORMS.clocks, help="accepted patterns")
-    forms.add_argument("--dates", nargs="+", default=COMMON_FORMS.dates, help="accepted patterns")
-    for sub in (export, tables, forms):
+    forms.add_argument("--dates", nargs="+", help="accepted patterns")
+    forms.add_argument(
+        "--by-evidence", action="store_true", help="let each column show if its day comes first"
+    )
+    for sub in (export, tables, audit, forms):
         sub.add_argument("--any-case", action="store_true", help="also read `am` and `JAN`")
 
     payroll = command("merge-payroll", _merge_payroll, "add the new payslips of one CSV export")
@@ -137,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, "replace some months of the training snapshots")
     backfill.add_argument("--months", nargs="+", required=True, help="as in 2022-03")
 
-    for sub in (run, forms, payroll, backfill):
+    for sub in (run, audit, forms, payroll, backfill):
         sub.add_argument("--data", required=True, help="folder of the raw tables")
 
     load = command("load", _load, "load one CSV export into a typed table", _CSV_LOADS)
@@ -162,6 +191,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     log.setLevel(logging.INFO)
     try:
         args.action(build_session(args.master), args)
-    except (SchemaError, MalformedCsvError, FileNotFoundError) as error:
+    except (SchemaError, MalformedCsvError, LossyImportError, FileNotFoundError) as error:
         parser.exit(1, f"crewbook: {error}\n")
     log.info("done; the output is under %s", args.out)

@@ -71,6 +71,20 @@ def typed_columns(records: Records, table: str) -> DataFrame:
     )
 
 
+def unreadable_cells(records: Records, table: str) -> DataFrame:
+    """The `column_name` and `text` of each field that `typed_columns` makes null, though stated."""
+    fields = named_columns(records.fitting(), EXPORT_HEADERS.get(table, {}), records.path)
+
+    def lost(field: StructField) -> Column:
+        text = F.col(quoted(field.name))
+        is_lost = F.isnull(typed(text, field.dataType))
+        return F.struct(F.lit(field.name), F.when(is_lost, missing_to_null(text)))
+
+    parsed = (f for f in SCHEMAS[table] if f.name in fields.columns and f.dataType != StringType())
+    cells = F.array(*map(lost, parsed)).cast("array<struct<column_name: string, text: string>>")
+    return fields.select(F.inline(cells)).where("text IS NOT NULL")
+
+
 def csv_scan(
     spark: SparkSession, path: str, schema: StructType, headers: Mapping[str, str] | None = None
 ) -> DataFrame:

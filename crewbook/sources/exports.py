@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from crewbook.folders import Folder
 from crewbook.functions.numbers import to_number
 from crewbook.operators.columns import columns_of_type, quoted, select_columns, stack
 from crewbook.operators.copies import with_content_id
+from crewbook.operators.differences import WHOLE_ROW, table_changes
 from crewbook.operators.profiling import control_totals, numeric_census
 from crewbook.scratch import save_step
 from crewbook.session import side_by_side
-from crewbook.sources.csv_files import typed_columns
+from crewbook.sources.csv_files import typed_columns, unreadable_cells
 from crewbook.sources.csv_records import Records, read_records
-from crewbook.sources.inputs import publish_tables, read_tables
+from crewbook.sources.inputs import publish_tables, read_tables, table_paths
 from crewbook.sources.schemas import EXPORT_HEADERS, SCHEMAS
 from crewbook.sources.time_forms import TimeForms
 
 EXPORTS = (*EXPORT_HEADERS, "holidays")
 QUARANTINE = "import_quarantine"
 
+# An import fills these in itself where the export lacks them.
+_STAMPED = ("received_at", "pay_id")
+
+
+class LossyImportError(ValueError):
+    """An export lacks too many of the rows that it would replace."""
+
 
 def import_exports(
     spark: SparkSession,
@@ -30,6 +40,7 @@ def import_exports(
     data_dir: str,
     forms: TimeForms = TimeForms(),
     quarantine: bool = False,
+    most_lost: float | None = None,
 ) -> DataFrame:
     """Replace the five tables of `data_dir` with the `<table>.csv` of `input_dir`, all or none.
 
@@ -42,13 +53,20 @@ def import_exports(
     the import before any table is written, and the error names the file. With `quarantine`, records
     of the wrong length go to a sixth table instead.
 
+    A file that was cut off between two records, or whose amounts have changed their spelling, is
+    still well-formed. With `most_lost`, the import also stops if it would remove or alter more than
+    that share of any stored table's rows. `audit_exports` then shows which columns are to blame.
+
     Returns the `control_totals` of each `source_table`, as read back.
     """
-    opened = side_by_side(spark, *(partial(_open, spark, input_dir, name) for name in EXPORTS))
-    exports = dict(zip(EXPORTS, opened))
+    if most_lost is not None and not 0 <= most_lost <= 1:
+        raise ValueError(f"most_lost must be a share from 0 to 1, not {most_lost}")
+    exports = _open_all(spark, input_dir)
     fitting = {name: typed_columns(records, name) for name, records in exports.items()}
     if not quarantine:
-        side_by_side(spark, *(records.refuse_misfits for records in opened))
+        side_by_side(spark, *(records.refuse_misfits for records in exports.values()))
+    if most_lost is not None:
+        _refuse_losses(_changes(spark, exports, data_dir, forms, by_column=False), most_lost)
 
     fitting["salary"] = _payroll(fitting["salary"])
     tables = {name: forms.respell(_completed(rows, name)) for name, rows in fitting.items()}
@@ -60,6 +78,64 @@ def import_exports(
     )
 
 
+def audit_exports(
+    spark: SparkSession, input_dir: str, data_dir: str, forms: TimeForms = TimeForms()
+) -> DataFrame:
+    """What importing the exports would do to the tables of `data_dir`, which stay as they are.
+
+    Per `source_table` and `column_name`: the values that would be `kept`, `removed` and `added`,
+    and how many fields are `unreadable` as the column's type, with the smallest as an `example`.
+    The column `*` stands for whole rows; there, records of the wrong length are the unreadable
+    ones. A table that isn't stored yet counts as empty.
+    """
+    exports = _open_all(spark, input_dir)
+
+    def faults(table: str) -> DataFrame:
+        misfits = exports[table].misfits().select(F.lit(WHOLE_ROW), "record")
+        found = unreadable_cells(exports[table], table).union(misfits)
+        return found.withColumn("source_table", F.lit(table))
+
+    place = ["source_table", "column_name"]
+    figures = F.count("*").alias("unreadable"), F.min("text").alias("example")
+    unreadable = stack(map(faults, EXPORTS)).groupBy(place).agg(*figures)
+    changes = _changes(spark, exports, data_dir, forms, by_column=True)
+    return changes.join(unreadable, place, "left").fillna(0, "unreadable")
+
+
+def _changes(
+    spark: SparkSession,
+    exports: Mapping[str, Records],
+    data_dir: str,
+    forms: TimeForms,
+    by_column: bool,
+) -> DataFrame:
+    """The `table_changes` from each stored `source_table` to its export."""
+
+    def compared(table: str, path: str) -> DataFrame:
+        exported = forms.respell(typed_columns(exports[table], table))
+        stored = spark.read.parquet(path) if Folder(spark, path).exists() else exported.limit(0)
+        stated = stored.drop(*(name for name in _STAMPED if name not in exported.columns))
+        changes = table_changes(stated, exported, by_column)
+        return changes.select(F.lit(table).alias("source_table"), "*")
+
+    return stack(map(compared, EXPORTS, table_paths(spark, data_dir, *EXPORTS)))
+
+
+def _refuse_losses(row_changes: DataFrame, most_lost: float) -> None:
+    losses = [
+        f"{row.source_table}.csv lacks {row.removed} of the {row.kept + row.removed} stored rows"
+        for row in sorted(row_changes.collect())
+        if row.removed and row.removed / (row.kept + row.removed) > most_lost
+    ]
+    if losses:
+        raise LossyImportError("; ".join(losses))
+
+
+def _open_all(spark: SparkSession, input_dir: str) -> dict[str, Records]:
+    opened = side_by_side(spark, *(partial(_open, spark, input_dir, name) for name in EXPORTS))
+    return dict(zip(EXPORTS, opened))
+
+
 def _open(spark: SparkSession, input_dir: str, table: str) -> Records:
     names = None if table in EXPORT_HEADERS else SCHEMAS[table].names
     return read_records(spark, f"{input_dir}/{table}.csv", names)

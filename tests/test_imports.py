@@ -19,12 +19,18 @@ from crewbook.plans.pay.imports import ImportedPayroll
 from crewbook.plans.pay.queries import salary_summary_refresh
 from crewbook.plans.pay.summary import salary_summary
 from crewbook.sources.csv_records import MalformedCsvError
-from crewbook.sources.exports import EXPORTS, QUARANTINE, import_exports
+from crewbook.sources.exports import (
+    EXPORTS,
+    QUARANTINE,
+    LossyImportError,
+    audit_exports,
+    import_exports,
+)
 from crewbook.sources.inputs import publish_tables, read_table, read_tables, table_paths
 from crewbook.sources.schemas import SCHEMAS
 from crewbook.sources.store import Table
 from tests.compare import assert_rows
-from tests.rows import frame
+from tests.rows import frame, moment, write_file
 from tests.stops import Stopped, stop_at_commit
 
 EXPORTED = [name for name in SCHEMAS["salary"].names if name not in ("pay_id", "received_at")]
@@ -118,6 +124,52 @@ def test_a_rerun_replaces_the_tables_and_their_quarantine(spark, messy, exports,
     assert_rows(totals.where("column_name = 'remarks'").select("row_count"), [(9,)])
 
 
+def test_a_lossy_export_is_refused_and_explained(spark, tmp_path, capsys):
+    exports, source, data = tmp_path, str(tmp_path), str(tmp_path / "data")
+    payslips = [{"employee_no": n, "net_salary": 1000.0 + n, "pay_grade": "3"} for n in range(10)]
+    leaves = [{"employee_no": n} for n in range(10)]
+    stamped = [row | {"pay_id": n, "received_at": moment(n)} for n, row in enumerate(payslips)]
+    write_file(tmp_path / "data" / "salary.parquet", "salary", stamped)
+    write_file(tmp_path / "data" / "leaves.parquet", "leaves", leaves)
+    for table in EXPORTS:
+        write_csv(exports / f"{table}.csv", SCHEMAS[table].names, [])
+    write_csv(exports / "employees.csv", SCHEMAS["employees"].names, [{"employee_no": 1}])
+    first_release = table_paths(spark, data, *EXPORTS)
+
+    # Three amounts gain a thousands separator, and the leave file is cut off.
+    respelled = [row | {"net_salary": f"{row['net_salary']:,}"} for row in payslips[:3]]
+    write_csv(exports / "salary.csv", EXPORTED, respelled + payslips[3:], seed=1)
+    write_csv(exports / "leaves.csv", SCHEMAS["leaves"].names, leaves[:6])
+    with open(exports / "leaves.csv", "a") as file:
+        file.write("6,2022")
+
+    main(["audit-import", "--input", source, "--data", data, "--out", str(tmp_path)])
+    audit = Table(spark, f"{tmp_path}/import_audit").read().where("removed + added > 0")
+    assert_rows(
+        audit.where("source_table = 'salary' OR column_name = '*'"),
+        [
+            ("employees", "*", 0, 0, 1, 0, None),
+            ("leaves", "*", 6, 4, 0, 1, "6,2022"),
+            ("salary", "*", 7, 3, 3, 0, None),
+            ("salary", "net_salary", 7, 3, 3, 3, "1,000.0"),
+        ],
+    )
+
+    with pytest.raises(SystemExit) as stop:
+        main(["import", "--input", source, "--out", data, "--quarantine", "--most-lost", "0.3"])
+    assert isinstance(stop.value.__context__, LossyImportError)
+    assert capsys.readouterr().err.endswith("crewbook: leaves.csv lacks 4 of the 10 stored rows\n")
+    assert table_paths(spark, data, *EXPORTS) == first_release
+
+    import_exports(spark, source, data, quarantine=True, most_lost=0.4)
+    assert read_table(spark, data, "leaves").count() == 6
+
+
+def test_a_percentage_is_not_taken_for_a_share(spark, exports):
+    with pytest.raises(ValueError, match="from 0 to 1"):
+        import_exports(spark, str(exports), str(exports / "out"), most_lost=5)
+
+
 def test_tables_are_replaced_together_or_not_at_all(spark, tmp_path):
     data = str(tmp_path)
     spark.range(1).write.parquet(f"{data}/c.parquet")

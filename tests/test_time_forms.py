@@ -16,6 +16,7 @@ from crewbook.sources.store import Table
 from crewbook.sources.time_forms import (
     CLOCKS,
     COMMON_FORMS,
+    EITHER_ORDER,
     LEAVE_DATES,
     TimeForms,
     standardise_exports,
@@ -136,3 +137,51 @@ def test_a_missing_column_is_named_before_anything_is_written(spark, messy_dir,
     with pytest.raises(SchemaError, match="leaves lacks required columns: applied_date"):
         standardise_exports(attendance, leaves.drop("applied_date"), str(tmp_path))
     assert not any(tmp_path.iterdir())
+
+
+DAY_FIRST = EITHER_ORDER.dates[-1]
+# Leave dates with the day first, beside application stamps with the month first.
+MIXED_ORDERS = [
+    dict(zip(LEAVE_DATES, dates))
+    for dates in [
+        *[("3/4/2022", "3/4/2022 9:15")] * 3,
+        *[("25/4/2022", " 4/25/2022 17:00")] * 2,
+        ("4/26/2022", "2022-04-26"),
+        ("5/5/2022", None),
+        ("31/2/2022", "soon"),
+    ]
+]
+
+
+def test_evidence_tells_sole_from_contested_cells(strained):
+    assert_rows(
+        EITHER_ORDER.evidence(frame(strained, "leaves", MIXED_ORDERS), LEAVE_DATES),
+        [
+            ("leave_date", DAY_FIRST, 6, 2, 3, 1),
+            ("leave_date", US, 5, 1, 3, 2),
+            ("applied_date", US, 5, 2, 3, 1),
+            ("applied_date", ISO, 1, 1, 0, 2),
+            ("applied_date", DAY_FIRST, 3, 0, 3, 3),
+        ],
+    )
+
+
+@pytest.mark.parametrize("rows", [MIXED_ORDERS[:3], []])
+def test_without_evidence_the_forms_keep_their_order(spark, rows):
+    forms = EITHER_ORDER.ranked(frame(spark, "leaves", rows), LEAVE_DATES)
+    assert forms.by_column == dict.fromkeys(LEAVE_DATES, list(EITHER_ORDER.dates))
+
+
+def test_each_column_is_read_in_the_order_that_its_own_cells_show(spark, tmp_path):
+    data = write_tables(tmp_path, leaves=MIXED_ORDERS)
+    main(["standardise", "--data", data, "--out", data, "--by-evidence"])
+    assert_rows(
+        read_table(spark, data, "leaves").select(*LEAVE_DATES),
+        [
+            *[("2022-04-03", "2022-03-04")] * 3,
+            *[("2022-04-25", "2022-04-25")] * 2,
+            ("2022-04-26", "2022-04-26"),
+            ("2022-05-05", None),
+            (None, None),
+        ],
+    )
