@@ -78,6 +78,15 @@ def with_parsed(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(fields)))
 
 
+def compiled_apart(column: Column) -> Column:
+    """A costly column, computed by a Java method of its own.
+
+    Spark writes a whole projection as one method, which the JVM only interprets once it exceeds
+    8,000 bytes. An expression that occurs twice is moved out of it, and computed once.
+    """
+    return F.greatest(column, column)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

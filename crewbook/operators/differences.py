@@ -1,7 +1,8 @@
 """How two versions of a table differ, for tables that have no reliable key.
 
-Values are counted on each side before the shuffle, and the two counts are compared. Nothing is
-joined, and a value or row that fills a third of the table costs one row per task.
+Rows are counted by digest on each side before the shuffle. Those that both sides have equally often
+change no column, so only the others are taken apart and counted by value. No row is shuffled, and
+a value or row that fills a third of the table costs one row per task.
 """
 
 from __future__ import annotations
@@ -11,10 +12,16 @@ from pyspark.sql import functions as F
 
 from crewbook.functions.numbers import to_number
 from crewbook.operators.aggregates import sums
-from crewbook.operators.columns import quoted
+from crewbook.operators.columns import quoted, stack
+from crewbook.scratch import save_step
 
 WHOLE_ROW = "*"
 
+# Digests fall into this many lots, which bounds the broadcast of those that hold a change.
+LOTS = 2**21
+
+_HASHED_AS_STORED = ("bigint", "int", "double", "timestamp")
+
 
 def table_changes(before: DataFrame, after: DataFrame, by_column: bool = True) -> DataFrame:
     """Per `column_name`, how many values were `kept`, `removed` and `added`; rows go under `*`.
@@ -27,28 +34,54 @@ def table_changes(before: DataFrame, after: DataFrame, by_column: bool = True) -
     old, new = dict(before.dtypes), dict(after.dtypes)
     names = sorted(old | new)
     retyped = {name for name in old.keys() & new.keys() if old[name] != new[name]}
-    listed = [WHOLE_ROW, *names] if by_column else [WHOLE_ROW]
-
-    def values(side: DataFrame, kinds: dict[str, str]) -> DataFrame:
-        cells = F.array(*(_as_text(name, kinds.get(name), name in retyped) for name in names))
-        compared = F.slice(F.array_prepend("cells", F.md5(F.to_json("cells"))), 1, len(listed))
-        return side.select(cells.alias("cells")).select(F.posexplode(compared))
-
-    # One entry that counts on neither side keeps each column in the report.
-    nothing = before.sparkSession.range(len(listed), numPartitions=1)
-    counts = (
-        nothing.selectExpr("int(id) AS place", "'' AS value", "0 AS before", "0 AS after")
-        .union(values(before, old).selectExpr("*", "1", "0"))
-        .union(values(after, new).selectExpr("*", "0", "1"))
+
+    def digested(side: DataFrame, kinds: dict[str, str], is_new: bool) -> DataFrame:
+        texts = {name: _as_text(name, kinds.get(name), name in retyped) for name in names}
+        plain = (n for n in names if kinds.get(n) in _HASHED_AS_STORED and n not in retyped)
+        cells = (texts | {name: F.col(quoted(name)) for name in plain}).values()
+        # A hash skips nulls, so it is told where they are.
+        parts = [*cells, *map(F.isnull, cells)]
+        return side.select(
+            F.xxhash64(F.lit(1), *parts).alias("high"),
+            F.xxhash64(F.lit(2), *reversed(parts)).alias("low"),
+            F.array(*texts.values()).alias("cells"),
+            F.lit(int(not is_new)).alias("before"),
+            F.lit(int(is_new)).alias("after"),
+        )
+
+    sides = [digested(before, old, False), digested(after, new, True)]
+    digests = stack(sides).groupBy("high", "low").agg(*sums("before", "after"))
+    whole_row = F.lit(WHOLE_ROW).alias("column_name")
+    if not by_column:
+        return digests.agg(whole_row, *_balance())
+
+    lot = F.col("low").bitwiseAND(LOTS - 1)
+    changed_lot = F.when(F.col("before") != F.col("after"), lot).alias("lot")
+    lots = save_step(digests.groupBy(changed_lot).agg(*_balance()))
+    changed = F.broadcast(lots.select("lot").dropna())
+    # With a plain `posexplode`, Spark would first build every row's cells to see that it has some.
+    cell = F.posexplode_outer("cells").alias("place", "value")
+    is_changed = lot == F.col("lot")
+    columns = (
+        stack(side.join(changed, is_changed).select(cell, "before", "after") for side in sides)
         .groupBy("place", "value")
         .agg(*sums("before", "after"))
+        .groupBy(F.lit(names)[F.col("place")].alias("column_name"))
+        .agg(*_balance())
     )
-    kept = F.sum(F.least("before", "after"))
-    return counts.groupBy(F.lit(listed)[F.col("place")].alias("column_name")).agg(
-        kept.alias("kept"),
-        (F.sum("before") - kept).alias("removed"),
-        (F.sum("after") - kept).alias("added"),
-    )
+    totals = lots.agg(whole_row, *sums("kept", "removed", "added")).fillna(0)
+    # Every column has one earlier value per earlier row, and keeps those that aren't removed.
+    earlier = F.expr("kept + removed AS earlier")
+    listed = totals.select(F.explode(F.lit(names)).alias("column_name"), earlier)
+    columns = listed.join(columns, "column_name", "left").fillna(0)
+    return totals.union(columns.selectExpr("column_name", "earlier - removed", "removed", "added"))
+
+
+def _balance() -> list[Column]:
+    """Aggregates over the counts `before` and `after` of distinct items."""
+    kept = F.least("before", "after")
+    shares = {"kept": kept, "removed": F.col("before") - kept, "added": F.col("after") - kept}
+    return [F.coalesce(F.sum(share), F.lit(0)).alias(name) for name, share in shares.items()]
 
 
 def _as_text(name: str, kind: str | None, is_retyped: bool) -> Column:

@@ -21,7 +21,8 @@ from pyspark.sql.types import (
 from crewbook.folders import Folder
 from crewbook.functions.numbers import to_number
 from crewbook.functions.text import missing_to_null, set_text
-from crewbook.operators.columns import columns_of_type, quoted, require_columns
+from crewbook.operators.columns import columns_of_type, compiled_apart, quoted, require_columns
+from crewbook.scratch import save_step
 from crewbook.sources.csv_records import Records, read_fields
 from crewbook.sources.schemas import EXPORT_HEADERS, HOLIDAYS, SCHEMAS
 
@@ -71,18 +72,31 @@ def typed_columns(records: Records, table: str) -> DataFrame:
     )
 
 
-def unreadable_cells(records: Records, table: str) -> DataFrame:
-    """The `column_name` and `text` of each field that `typed_columns` makes null, though stated."""
-    fields = named_columns(records.fitting(), EXPORT_HEADERS.get(table, {}), records.path)
-
-    def lost(field: StructField) -> Column:
-        text = F.col(quoted(field.name))
-        is_lost = F.isnull(typed(text, field.dataType))
-        return F.struct(F.lit(field.name), F.when(is_lost, missing_to_null(text)))
+def typed_with_faults(records: Records, table: str, whole_row: str) -> tuple[DataFrame, DataFrame]:
+    """The `typed_columns` of an export and its faults, both saved from one pass over the text.
 
-    parsed = (f for f in SCHEMAS[table] if f.name in fields.columns and f.dataType != StringType())
-    cells = F.array(*map(lost, parsed)).cast("array<struct<column_name: string, text: string>>")
-    return fields.select(F.inline(cells)).where("text IS NOT NULL")
+    A fault is the `column_name` and `text` of a field that becomes null, though stated. A record of
+    the wrong length is one too, under the name `whole_row`.
+    """
+    schema = typed_columns(records, table).schema
+    texts = [F.get("fields", records.names.index(name)) for name in records.fitting().columns]
+    cells = [compiled_apart(typed(text, field.dataType)) for text, field in zip(texts, schema)]
+    faults = {whole_row: F.when(~records.fits(), F.col("value"))} | {
+        field.name: F.when(records.fits() & F.isnull(cell), missing_to_null(text))
+        for field, text, cell in zip(schema, texts, cells)
+        if field.dataType != StringType()
+    }
+    by_place = {f"cell{at}": cell for at, cell in enumerate(cells)}
+    by_fault = {f"fault{at}": text for at, text in enumerate(faults.values())}
+    parsed = records.rows.select(*(c.alias(name) for name, c in (by_place | by_fault).items()))
+    saved = save_step(parsed, compression="zstd")
+
+    found = saved.where(F.isnotnull(F.coalesce(*by_fault)))
+    found = found.select(F.posexplode(F.array(*by_fault)).alias("place", "text")).dropna()
+    return (
+        saved.where("fault0 IS NULL").select(*by_place).toDF(*schema.names),
+        found.select(F.lit(list(faults))[F.col("place")].alias("column_name"), "text"),
+    )
 
 
 def csv_scan(

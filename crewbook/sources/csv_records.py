@@ -34,9 +34,13 @@ class Records:
     names: list[str]
     rows: DataFrame
 
+    def fits(self) -> Column:
+        """Whether one of the `rows` has one field per name."""
+        return F.size("fields") == len(self.names)
+
     def fitting(self) -> DataFrame:
         """The records that have one field per name, as columns."""
-        return self._as_columns(F.size("fields") == len(self.names))
+        return self._as_columns(self.fits())
 
     def padded(self) -> DataFrame:
         """All records as columns. A short one ends in nulls, and a long one fails the read."""
@@ -89,20 +93,24 @@ def read_records(spark: SparkSession, path: str, names: list[str] | None = None)
 
 
 def _without_line_end() -> Column:
-    return F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    # Cutting bytes spares two walks over the characters.
+    cut = "string(substr(binary(value), 1, octet_length(value) - 1))"
+    return F.expr(rf"if(endswith(value, '\r'), {cut}, value)")
 
 
 def _survey(lines: DataFrame, has_header: bool) -> tuple[dict[str, str], bool]:
     """Each distinct header with a file that has it, and whether a line leaves a quote open."""
-    header = F.min_by(_without_line_end(), "line") if has_header else F.lit("")
+    first = F.min_by("value", "line") if has_header else F.lit("")
+    # Beside a collecting aggregate, Spark finds the first line by hashing instead of sorting all.
+    any_opens = F.array_max(F.collect_set("opens")).alias("opens")
     opens = F.bool_or("opens").alias("opens")
     layouts = (
         lines.where(F.trim(_without_line_end()) != "")
         .withColumn("opens", ends_inside_quotes(F.col("value")))
         .groupBy(*_SPLIT)
-        .agg(header.alias("header"), opens)
+        .agg(first.alias("value"), any_opens)
         .groupBy("file")
-        .agg(F.min_by("header", "block").alias("header"), opens)
+        .agg(F.min_by(_without_line_end(), "block").alias("header"), opens)
         .groupBy("header")
         .agg(F.min("file").alias("file"), opens)
         .collect()

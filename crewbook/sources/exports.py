@@ -17,7 +17,7 @@ from crewbook.operators.differences import WHOLE_ROW, table_changes
 from crewbook.operators.profiling import control_totals, numeric_census
 from crewbook.scratch import save_step
 from crewbook.session import side_by_side
-from crewbook.sources.csv_files import typed_columns, unreadable_cells
+from crewbook.sources.csv_files import typed_columns, typed_with_faults
 from crewbook.sources.csv_records import Records, read_records
 from crewbook.sources.inputs import publish_tables, read_tables, table_paths
 from crewbook.sources.schemas import EXPORT_HEADERS, SCHEMAS
@@ -66,7 +66,7 @@ def import_exports(
     if not quarantine:
         side_by_side(spark, *(records.refuse_misfits for records in exports.values()))
     if most_lost is not None:
-        _refuse_losses(_changes(spark, exports, data_dir, forms, by_column=False), most_lost)
+        _refuse_losses(_changes(spark, fitting, data_dir, forms, by_column=False), most_lost)
 
     fitting["salary"] = _payroll(fitting["salary"])
     tables = {name: forms.respell(_completed(rows, name)) for name, rows in fitting.items()}
@@ -89,36 +89,35 @@ def audit_exports(
     ones. A table that isn't stored yet counts as empty.
     """
     exports = _open_all(spark, input_dir)
-
-    def faults(table: str) -> DataFrame:
-        misfits = exports[table].misfits().select(F.lit(WHOLE_ROW), "record")
-        found = unreadable_cells(exports[table], table).union(misfits)
-        return found.withColumn("source_table", F.lit(table))
+    reads = (partial(typed_with_faults, exports[name], name, WHOLE_ROW) for name in EXPORTS)
+    fitting, faults = zip(*side_by_side(spark, *reads))
+    named = (found.withColumn("source_table", F.lit(name)) for name, found in zip(EXPORTS, faults))
 
     place = ["source_table", "column_name"]
     figures = F.count("*").alias("unreadable"), F.min("text").alias("example")
-    unreadable = stack(map(faults, EXPORTS)).groupBy(place).agg(*figures)
-    changes = _changes(spark, exports, data_dir, forms, by_column=True)
+    unreadable = stack(named).groupBy(place).agg(*figures)
+    changes = _changes(spark, dict(zip(EXPORTS, fitting)), data_dir, forms, by_column=True)
     return changes.join(unreadable, place, "left").fillna(0, "unreadable")
 
 
 def _changes(
     spark: SparkSession,
-    exports: Mapping[str, Records],
+    exports: Mapping[str, DataFrame],
     data_dir: str,
     forms: TimeForms,
     by_column: bool,
 ) -> DataFrame:
-    """The `table_changes` from each stored `source_table` to its export."""
+    """The `table_changes` from each stored `source_table` to its typed export."""
 
     def compared(table: str, path: str) -> DataFrame:
-        exported = forms.respell(typed_columns(exports[table], table))
+        exported = forms.respell(exports[table])
         stored = spark.read.parquet(path) if Folder(spark, path).exists() else exported.limit(0)
         stated = stored.drop(*(name for name in _STAMPED if name not in exported.columns))
         changes = table_changes(stated, exported, by_column)
         return changes.select(F.lit(table).alias("source_table"), "*")
 
-    return stack(map(compared, EXPORTS, table_paths(spark, data_dir, *EXPORTS)))
+    places = zip(EXPORTS, table_paths(spark, data_dir, *EXPORTS))
+    return stack(side_by_side(spark, *(partial(compared, *place) for place in places)))
 
 
 def _refuse_losses(row_changes: DataFrame, most_lost: float) -> None:

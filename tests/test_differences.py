@@ -6,8 +6,10 @@ from datetime import UTC, datetime
 
 import pytest
 
+from crewbook.operators import differences
 from crewbook.operators.differences import WHOLE_ROW, table_changes
 from tests.compare import assert_rows
+from tests.costs import task_costs
 from tests.rows import small_frame
 
 NAMES = ["cells", "a.b", "value"]
@@ -55,3 +57,22 @@ def test_the_hour_that_a_clock_change_repeats_is_two_hours(strained):
     before, after = (small_frame(strained, "at timestamp", [(moment,)]) for moment in moments)
     assert before.selectExpr("string(at)").first() == after.selectExpr("string(at)").first()
     assert_rows(table_changes(before, after), [(WHOLE_ROW, 0, 1, 1), ("at", 0, 1, 1)])
+
+
+def test_unchanged_rows_are_not_taken_apart(spark):
+    before = spark.range(5000).selectExpr("id", "-id AS a", "string(id) AS b", "id / 2 AS c")
+    after = before.replace("7", "seven", "b")
+    wanted = [(WHOLE_ROW, 4999, 1, 1), ("b", 4999, 1, 1)]
+    wanted += [(name, 5000, 0, 0) for name in ("id", "a", "c")]
+    with task_costs(spark) as costs:
+        assert_rows(table_changes(before, after), wanted)
+    assert 10_000 <= costs["shuffled"] < 11_000
+
+
+def test_unchanged_rows_may_share_a_lot_with_changed_ones(spark, monkeypatch):
+    monkeypatch.setattr(differences, "LOTS", 4)
+    old = version(1, 200)
+    new = [*old[2:], ("new", None, 2.5)]
+    columns = [(name, *counted(a, b)) for name, a, b in zip(NAMES, zip(*old), zip(*new))]
+    changes = table_changes(small_frame(spark, SCHEMA, old), small_frame(spark, SCHEMA, new))
+    assert_rows(changes, [(WHOLE_ROW, *counted(old, new)), *columns])
