@@ -10,6 +10,9 @@ they share. Ties go to the smaller donor key, then to the smaller donor value.
 3. A `Grid` over each search's points gives every question a few candidates to rank.
 
 Only the first two steps see every row, and both reduce the rows before their shuffle.
+
+Points are made anew for each search, and a larger table has more patterns of gaps. Donors with many
+distinct features are therefore kept in `Blocks` instead, which all searches share.
 """
 
 from __future__ import annotations
@@ -22,11 +25,15 @@ from pyspark.sql.types import IntegerType
 
 from crewbook.functions.numbers import finite
 from crewbook.operators.aggregates import top_per_key
+from crewbook.operators.blocks import Blocks
 from crewbook.operators.columns import columns_of_type, quoted, require_numeric
 from crewbook.operators.grid import Axes, Grid
-from crewbook.scratch import materialise
+from crewbook.scratch import materialise, save_step
 from crewbook.session import shuffle_width
 
+# Up to about this many distinct donors, each search can afford its own copy of them.
+GRID_VECTORS = 20_000
+
 
 def feature_value(name: str) -> Column:
     """A feature as a double. NaN and the infinities are gaps."""
@@ -63,8 +70,15 @@ class DonorIndex:
         self._k = k
         self._within = list(within)
         self._search = [*within, "target", "known"]
-        points = materialise(self._points(donors, key, self._searches(donors, receivers)))
-        self._grid = Grid(points, self._search, self._axes)
+        numbered, vector = self._numbered(donors, key), [*within, *self._axes.each("x#")]
+        self._value_type = self._per_target(numbered).schema["value"].dataType
+        firsts = self._first_k(numbered, vector, [key])
+        if numbered.agg(F.approx_count_distinct(F.xxhash64(*vector))).first()[0] > GRID_VECTORS:
+            stored = save_step(firsts.select(*vector, F.col(key).alias("donor_key")))
+            self._index = Blocks(stored, within, self._axes)
+        else:
+            points = materialise(self._points(firsts, key, self._searches(donors, receivers)))
+            self._index = Grid(points, self._search, self._axes)
 
     def nearest(self, receivers: DataFrame) -> DataFrame:
         """Up to k rows for each distinct `within`, feature `vector` and `target` that it lacks.
@@ -79,13 +93,9 @@ class DonorIndex:
             .selectExpr("xxhash64(*) AS lot", "*")
             .repartition(shuffle_width(receivers), "lot")
         )
-        question = questions.columns
         return (
-            self._grid.candidates(questions, self._k)
-            .selectExpr(*question, "near", "donors", "donors[0] AS first")
-            .transform(self._first_k, question, ["near", "first"])
-            .selectExpr(*question, "near", "inline(donors)")
-            .transform(self._first_k, question, ["near", "donor_key", "donor_value"])
+            self._candidates(questions)
+            .transform(self._first_k, questions.columns, ["near", "donor_key", "donor_value"])
             .select(
                 *self._within,
                 feature_vector(self._axes.each("x#")).alias("vector"),
@@ -97,6 +107,17 @@ class DonorIndex:
             )
         )
 
+    def _candidates(self, questions: DataFrame) -> DataFrame:
+        """Each question with some donors, among which are its k nearest."""
+        found, question = self._index.candidates(questions, self._k), questions.columns
+        if isinstance(self._index, Blocks):
+            return found.withColumn("donor_value", F.col("donor_value").cast(self._value_type))
+        return (
+            found.selectExpr(*question, "near", "donors", "donors[0] AS first")
+            .transform(self._first_k, question, ["near", "first"])
+            .selectExpr(*question, "near", "inline(donors)")
+        )
+
     def _first_k(self, df: DataFrame, keys: list[str], order: Sequence[Column | str]) -> DataFrame:
         return top_per_key(df, keys, order, self._k, "donor_rank")
 
@@ -130,14 +151,10 @@ class DonorIndex:
             .where("getbit(known, target) = 0")
         )
 
-    def _points(self, donors: DataFrame, key: str, searches: DataFrame) -> DataFrame:
-        """Each search's points `p#`, with their first k `donors` in order."""
-        vector = [*self._within, *self._axes.each("x#")]
-        vectors = (
-            self._first_k(self._numbered(donors, key), vector, [key])
-            .groupBy(*vector)
-            .agg(F.sort_array(F.collect_list(F.struct(key)))[key].alias("donor_key"))
-        )
+    def _points(self, firsts: DataFrame, key: str, searches: DataFrame) -> DataFrame:
+        """From each vector's first k donors: each search's points `p#`, with theirs as `donors`."""
+        keys = F.sort_array(F.collect_list(F.struct(key)))[key].alias("donor_key")
+        vectors = firsts.groupBy(*self._within, *self._axes.each("x#")).agg(keys)
         projected = (
             self._per_target(vectors)
             .where("value IS NOT NULL")

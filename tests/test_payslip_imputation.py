@@ -7,9 +7,11 @@ from operator import add
 
 import pytest
 
+from crewbook.operators import blocks, neighbours
 from crewbook.plans.pay.payslips import IMPUTED_AMOUNTS, impute_amounts
 from tests.compare import assert_rows
-from tests.rows import frame
+from tests.costs import task_costs
+from tests.rows import frame, small_frame
 
 GAPS = [None, math.nan, -math.inf]
 INCOMPARABLE = [[1.5, None, None, None, None], [None, 0.0, None, None, None]]
@@ -46,3 +48,37 @@ def test_gaps_are_filled_from_the_ten_nearest(spark, slips):
     ]
     rows = [{"pay_id": n, **dict(zip(IMPUTED_AMOUNTS, slip))} for n, slip in enumerate(slips)]
     assert_rows(impute_amounts(frame(spark, "salary", rows)), wanted)
+
+
+@pytest.mark.parametrize("slips", [list(payslips()), INCOMPARABLE])
+def test_shared_blocks_give_the_same_fills(spark, monkeypatch, slips):
+    monkeypatch.setattr(neighbours, "GRID_VECTORS", 0)
+    monkeypatch.setattr(blocks, "TILE_QUESTIONS", 100)
+    test_gaps_are_filled_from_the_ten_nearest(spark, slips)
+
+
+def test_blocks_and_grid_agree_on_ties_groups_and_null_keys(spark, monkeypatch):
+    rng = random.Random(4)
+    values = [None, *range(7)]
+    rows = [(rng.randrange(2), *(rng.choice(values) for _ in range(4))) for _ in range(400)]
+    df = small_frame(spark, "site int, key long, a int, b int, c int", rows)
+
+    def nearest():
+        return neighbours.DonorIndex(df, "abc", "ab", "key", 3, within=["site"]).nearest(df)
+
+    by_grid = nearest()
+    monkeypatch.setattr(neighbours, "GRID_VECTORS", 0)
+    by_blocks = nearest()
+    assert by_blocks.dtypes == by_grid.dtypes
+    assert_rows(by_blocks, by_grid)
+
+
+def test_many_donors_are_not_copied_for_each_pattern_of_gaps(spark):
+    amounts = (
+        f"if(id < 31 AND getbit(id, {at}) = 1, NULL, id * {at + 1}D) AS {name}"
+        for at, name in enumerate(IMPUTED_AMOUNTS)
+    )
+    with task_costs(spark) as costs:
+        complete = impute_amounts(spark.range(30_000).selectExpr("id AS pay_id", *amounts)).dropna()
+        assert complete.count() == 30_000
+    assert costs["shuffled"] < 6 * 30_000
