@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from crewbook.folders import OwnSubfolders
 from crewbook.operators.columns import select_columns
 from crewbook.operators.joins import sharing_keys
+from crewbook.operators.sieve import repeat_sieve, sift
+from crewbook.scratch import staged
 from crewbook.sources.commits import Commit, CommitLog
 
 # Partition values as text; None stands for the whole table.
@@ -121,23 +123,48 @@ class Table:
         self._commit(base, others + written, rows.schema, batch)
 
     def append(
-        self, rows: DataFrame, partitions: Partitions = None, batch: int | None = None
+        self,
+        rows: DataFrame,
+        partitions: Partitions = None,
+        batch: int | None = None,
+        is_arranged: bool = False,
     ) -> None:
-        """Add `rows`, which lie in `partitions` if those are given."""
+        """Add `rows`, which lie in `partitions` if those are given, and may be `arranged`."""
         base = self._log.latest()
-        self._commit(base, base.folders + self._save(rows, partitions), rows.schema, batch)
+        written = self._save(rows, partitions, is_arranged)
+        self._commit(base, base.folders + written, rows.schema, batch)
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """`rows` fit for writing: shuffled only if their tasks hold many partitions each.
+
+        Finding that out reads them once more.
+        """
+        if self._partition is None:
+            return rows
+        files = self._with_partition(rows).select(F.spark_partition_id(), self._partition)
+        per_task = Counter(task for task, _ in files.distinct().collect())
+        return rows if per_task.total() <= _FEW_PARTITIONS * len(per_task) else self._gathered(rows)
 
     def append_new(
         self, rows: DataFrame, key: str, partitions: Partitions, batch: int | None = None
     ) -> None:
         """Add the distinct `rows` that aren't stored yet. They are read several times.
 
-        Only the stored rows of `partitions` that share a value of `key` with them are compared.
+        A row whose `key` occurs neither in another of them nor in the stored `partitions` is new
+        for certain, so only the others are shuffled and compared.
         """
-        new = rows.distinct()
+        keys = rows.select(key)
         if self.exists():
-            new = rows.subtract(sharing_keys(self.read(partitions), rows, key))
-        self.append(new, partitions, batch)
+            keys = keys.union(sharing_keys(self.read(partitions).select(key), rows, key))
+        with staged(repeat_sieve(keys, key)) as sieve:
+            lone, doubtful = sift(rows, sieve, key)
+            new = doubtful.distinct()
+            if self.exists():
+                _, rivals = sift(self.read(partitions), sieve, key)
+                new = doubtful.subtract(sharing_keys(rivals, doubtful, key))
+            if not _are_few(partitions):
+                lone, new = self.arranged(lone), self._gathered(new)
+            self.append(lone.union(new), partitions, batch, is_arranged=True)
 
     def compact(self, combine: Combine = unchanged, max_folders: int = 50) -> None:
         """Rewrite the partitions that appends have spread over more than `max_folders` folders.
@@ -163,18 +190,24 @@ class Table:
         reader = self.spark.read.option("basePath", self._data.path).schema(schema)
         return reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
 
-    def _save(self, rows: DataFrame, partitions: Partitions) -> list[str]:
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        if self._partition is None:
+            return rows
+        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
+        balanced = self._with_partition(rows).hint("rebalance", self._partition)
+        return select_columns(balanced, rows.columns)
+
+    def _save(
+        self, rows: DataFrame, partitions: Partitions, is_arranged: bool = False
+    ) -> list[str]:
         # Named like a partition, so that Spark reads the folders of many writes as one table.
         name = self._data.new_name(f"{_WRITE}=w{self._log.latest().number + 1:012}-")
         target = f"{self._data.path}/{name}"
         if self._partition is None:
             rows.write.parquet(target)
             return [name]
-        rows = self._with_partition(rows)
-        if partitions is None or len(partitions) > _FEW_PARTITIONS:
-            # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-            rows = rows.hint("rebalance", self._partition)
-        rows.write.parquet(target, partitionBy=self._partition)
+        rows = rows if is_arranged or _are_few(partitions) else self._gathered(rows)
+        self._with_partition(rows).write.parquet(target, partitionBy=self._partition)
         written = [f"{name}/{partition}" for partition in self._data.names(name)]
         if strays := [_partition_of(f) for f in written if not _lies_in(f, partitions)]:
             raise ValueError(f"{self.path}: rows lie outside the given partitions: {strays}")
@@ -189,6 +222,10 @@ class Table:
         self._data.discard_all_but({folder.partition("/")[0] for folder in folders + base.folders})
 
 
+def _are_few(partitions: Partitions) -> bool:
+    return partitions is not None and len(partitions) <= _FEW_PARTITIONS
+
+
 def _partition_of(folder: str) -> str | None:
     return folder.rpartition("=")[2] if "/" in folder else None
 

@@ -9,7 +9,13 @@ from crewbook.functions.dates import days_between, utc_date
 from crewbook.operators.aggregates import sums
 from crewbook.operators.columns import stack
 from crewbook.operators.intervals import merge_day_runs
-from crewbook.operators.joins import keep_known_keys, mark_known_keys, sharing_keys
+from crewbook.operators.joins import (
+    BROADCAST_KEYS,
+    keep_known_keys,
+    key_difference,
+    mark_known_keys,
+    sharing_keys,
+)
 from crewbook.plans.attendance.records import (
     PROJECT,
     dated,
@@ -19,7 +25,7 @@ from crewbook.plans.attendance.records import (
     worked_records,
 )
 from crewbook.plans.attendance.summary import summarise_totals, summary_terms, total_terms
-from crewbook.scratch import staged
+from crewbook.scratch import save_step, scratch_scope, staged
 from crewbook.sources.schemas import ATTENDANCE, EMPLOYEE
 from crewbook.sources.store import Table, period, stripe
 from crewbook.streaming.feeds import BATCH, append_versions, maintain_table, newest_versions
@@ -102,11 +108,16 @@ def land_attendance(
 ) -> DataFrame:
     """Append each distinct record once: to the accepted table, or with a reason to quarantine."""
     accepted, quarantine = landing_tables(employees.sparkSession, out_dir)
-    reason = F.when(F.col("is_known"), hours_problem()).otherwise("unknown_employee")
+    is_unknown = F.col("is_stranger") | F.isnull(EMPLOYEE)
+    reason = F.when(is_unknown, "unknown_employee").otherwise(hours_problem())
 
     def land(rows: DataFrame, batch: int) -> None:
-        records = mark_known_keys(with_hours(rows), employees, EMPLOYEE, "is_known")
-        with staged(records.withColumn("reason", reason)) as judged:
+        with scratch_scope(rows.sparkSession):
+            # The numbers that the master lacks can be broadcast long after the master cannot.
+            strangers = save_step(key_difference(rows, employees, EMPLOYEE))
+            strangers = F.broadcast(strangers) if strangers.count() <= BROADCAST_KEYS else strangers
+            records = mark_known_keys(with_hours(rows), strangers, EMPLOYEE, "is_stranger")
+            judged = save_step(records.withColumn("reason", reason))
             stripes = accepted.partitions_of(judged)
             # A repeated batch finds its rejects stored already, and adds nothing.
             rejects = judged.where("reason IS NOT NULL").select(*_RECORD, "reason")

@@ -6,11 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from crewbook.operators import sieve
 from crewbook.scratch import save_step, scratch_scope, shared_folder, staged
 from crewbook.sources.commits import Commit, CommitLog
 from crewbook.sources.store import RowCountError, Table, stripe
 from crewbook.streaming.feeds import BATCH, append_versions, newest_versions
 from tests.compare import assert_rows
+from tests.costs import task_costs
 from tests.rows import small_frame
 
 
@@ -79,6 +81,25 @@ def test_only_new_rows_are_appended(spark, tmp_path):
     assert_rows(table.read(), [("a", 1), ("a", 2), (None, None)])
 
 
+def test_rows_with_a_lone_key_are_appended_without_a_shuffle(spark, tmp_path):
+    table = Table(spark, str(tmp_path), F.expr("id div 250"))
+    batch = spark.range(5000, numPartitions=4).selectExpr("'a' AS month", "id")
+    with task_costs(spark) as costs:
+        table.append_new(batch.union(batch.where("id < 10")), "id", set(map(str, range(20))))
+    # Each key is shuffled once, to find those that repeat.
+    assert costs["shuffled"] < 5500
+    assert_rows(table.read(), batch)
+
+
+def test_a_crowded_sieve_loses_and_repeats_no_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 1)
+    table = Table(spark, str(tmp_path), partition_by="month")
+    first, second = [("a", n) for n in range(100)], [("ab"[n % 2], n) for n in range(60, 200)]
+    for batch in (first + first[:30], second):
+        table.append_new(rows(spark, *batch), "id", None)
+    assert_rows(table.read(), {*first, *second})
+
+
 def test_compaction_keeps_the_rows_and_the_batch_number(spark, tmp_path):
     table = Table(spark, str(tmp_path), partition_by="month")
     for batch, month in enumerate("aaab"):
