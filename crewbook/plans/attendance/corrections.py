@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbook.operators.columns import select_columns
+from crewbook.operators.sieve import repeat_sieve, sift
 from crewbook.sources.arrivals import pending_loads
 from crewbook.sources.schemas import ATTENDANCE
 from crewbook.sources.store import Table, stripe
@@ -19,16 +20,23 @@ def stored_deliveries(spark: SparkSession, out_dir: str) -> Table:
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """From the stored loads, each record as last delivered, with its `first_received_at`."""
-    fields = (F.max_by(name, "received_at").alias(name) for name in ATTENDANCE.names if name != _ID)
+    """From the stored loads, each record as last delivered, with its `first_received_at`.
+
+    A record that was delivered just once is not shuffled.
+    """
+    fields = [name for name in ATTENDANCE.names if name != _ID]
+    lone, repeated = sift(deliveries, repeat_sieve(deliveries, _ID), _ID)
+    latest = F.max_by(F.struct(*fields), "received_at").alias("latest")
     first = F.min("first_received_at").alias("first_received_at")
-    return deliveries.groupBy(_ID).agg(*fields, first)
+    merged = repeated.groupBy(_ID).agg(latest, first).select(_ID, "latest.*", "first_received_at")
+    return lone.select(merged.columns).union(merged)
 
 
 def merge_load(table: Table, load: DataFrame, number: int | None = None) -> None:
     """Merge one load. An id's latest delivery wins, so loads may repeat or come in any order."""
     rows = select_columns(load, ATTENDANCE.names)
-    table.append(rows.withColumn("first_received_at", F.col("received_at")), batch=number)
+    rows = rows.withColumn("first_received_at", F.col("received_at"))
+    table.append(table.arranged(rows), batch=number, is_arranged=True)
     table.compact(latest_deliveries)
 
 

@@ -32,7 +32,10 @@ def pending_loads(
         if number > entered_earlier:
             edges = (F.timestamp_micros(F.lit(edge)) for edge in _arrival_range(entries))
             due = source.where(F.col(_ARRIVAL).between(*edges))
-            yield number, due.join(entries, identity, "semi")
+            # Unless earlier loads had rows of this stretch, it is the load, and needs no join.
+            is_whole = due.count() == entries.count()
+            due = due.dropna(subset=identity)
+            yield number, due if is_whole else due.join(entries, identity, "semi")
         elif entries.join(source, identity, "anti").isEmpty():
             yield number, source.join(entries, identity, "semi")
         else:

@@ -20,9 +20,11 @@ from crewbook.plans.plain_sql import statements
 from crewbook.plans.profile.queries import employee_profile_refresh
 from crewbook.plans.profile.table import StoredProfile
 from crewbook.sources.inputs import read_table, read_tables
+from crewbook.sources.schemas import ATTENDANCE
 from crewbook.sources.store import Table
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, duck_over
+from tests.costs import task_costs
 from tests.stops import Stopped, stop_at_commit
 
 SQL = statements()
@@ -128,6 +130,21 @@ def test_loads_may_repeat_and_come_in_any_order(spark, messy_dir, duck, tmp_path
     assert_matches_sql(merged, duck, SQL["attendance_correction_merge"])
 
 
+def test_only_corrected_records_are_shuffled(strained, tmp_path):
+    deliveries = strained.range(5010, numPartitions=2).selectExpr(
+        "id % 5000 AS attendance_id",
+        "id AS employee_no",
+        *(f"string(id) AS {name}" for name in ATTENDANCE.names[2:-1]),
+        "timestamp_seconds(id) AS received_at",
+    )
+    with task_costs(strained) as costs:
+        merged = corrections.merge_deliveries(deliveries, str(tmp_path)).collect()
+    # Each id is shuffled once, to find those that repeat.
+    assert costs["shuffled"] < 5500
+    assert sorted(record.employee_no for record in merged) == list(range(10, 5010))
+    assert sum(record.first_received_at < record.received_at for record in merged) == 10
+
+
 def test_pay_totals_count_no_batch_twice(spark, messy_dir, duck, tmp_path):
     tables = read_tables(spark, messy_dir, "salary", "employees")
     with pytest.raises(Stopped), stop_at_commit(3):
