@@ -61,11 +61,20 @@ def parse_clock(text: Column, pattern: str | None = None) -> Column:
     if pattern:
         in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
         return F.pmod(F.unix_seconds(in_utc), DAY_SECONDS).cast("int")
+    return F.when(is_clock(text), clock_seconds(text))
+
+
+def is_clock(text: Column) -> Column:
+    """Whether `text` is a time of day as `H:mm[:ss]`; null for null."""
+    return text.rlike(_CLOCK_SHAPE)
+
+
+def clock_seconds(text: Column) -> Column:
+    """The seconds since midnight of a text that is known to be `H:mm[:ss]`."""
     hour = F.substring_index(text, ":", 1).try_cast("int")
     last = F.substring(text, -2, 2).try_cast("int")
     middle = F.substring(text, -5, 2).try_cast("int")
-    within_hour = F.when(F.octet_length(text) > 5, middle * 60 + last).otherwise(last * 60)
-    return F.when(text.rlike(_CLOCK_SHAPE), hour * 3600 + within_hour)
+    return hour * 3600 + F.when(F.octet_length(text) > 5, middle * 60 + last).otherwise(last * 60)
 
 
 def parse_instant(date_text: Column, clock_text: Column) -> Column:

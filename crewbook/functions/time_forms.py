@@ -13,9 +13,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crewbook.functions.dates import ISO_DATE, parse_clock, parse_date, utc_date
+from crewbook.functions.dates import (
+    DAY_SECONDS,
+    ISO_DATE,
+    clock_seconds,
+    parse_clock,
+    parse_date,
+    utc_date,
+)
 
 STANDARD_CLOCK = "H:mm[:ss]"
+HALF_DAY_CLOCK = "h:mm[:ss] a"
+DATED_CLOCK = "yyyy-MM-dd H:mm[:ss]"
+
+# These shapes admit only real times of day, so their digits are read without Spark's slow parser.
+_AFTER_HOUR = ":[0-5][0-9](?::[0-5][0-9])?"
+_HALF_DAY_SHAPE = rf"^(?:0?[1-9]|1[0-2]){_AFTER_HOUR} [AP]M\z"
+_DATED_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} " rf"(?:[01]?[0-9]|2[0-3]){_AFTER_HOUR}\z"
 
 # What each part of a pattern may look like. Whether it names a real day or time is for the parser.
 _SHAPES = {
@@ -39,15 +53,23 @@ def recognise_clock(text: Column, forms: Sequence[str], any_case: bool = False)
     return _first_readable({form: _seconds(text, form, any_case) for form in forms})
 
 
-def recognise_date(text: Column, forms: Sequence[str], any_case: bool = False) -> Column:
-    """The first `form` that fits, and the `value` in days since 1970; nulls if none fits."""
-    return _first_readable({form: _days(text, form, any_case) for form in forms})
+def recognise_date(
+    text: Column, forms: Sequence[str], any_case: bool = False, otherwise: Column | None = None
+) -> Column:
+    """The first `form` that fits, and the `value` in days since 1970; nulls if none fits.
+
+    If none fits `text`, all are tried on the text `otherwise`.
+    """
+    texts = [text] if otherwise is None else [text, otherwise]
+    return _first_readable(*({form: _days(t, form, any_case) for form in forms} for t in texts))
 
 
 def clock_text(seconds: Column) -> Column:
     """Seconds since midnight as `HH:mm:ss`."""
-    moment = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return F.substring(moment.cast("string"), -8, 8)
+    digits = F.split(F.lit(",".join(f"{number:02}" for number in range(60))), ",")
+    of_day = F.pmod(seconds, DAY_SECONDS)
+    hour, minute, second = (F.get(digits, (of_day / n).cast("int") % 60) for n in (3600, 60, 1))
+    return F.concat(hour, F.lit(":"), minute, F.lit(":"), second)
 
 
 def date_text(days: Column) -> Column:
@@ -55,18 +77,27 @@ def date_text(days: Column) -> Column:
     return F.date_from_unix_date(days).cast("string")
 
 
-def _first_readable(values: dict[str, Column]) -> Column:
+def _first_readable(*attempts: dict[str, Column]) -> Column:
     # Form and value travel as one number, so that no text is parsed twice.
-    count = len(values) or 1
-    codes = (value * count + place for place, value in enumerate(values.values()))
+    forms = list(attempts[0])
+    count = len(forms) or 1
+    codes = (values[f] * count + place for values in attempts for place, f in enumerate(forms))
     code = F.coalesce(*codes, F.lit(None).cast("int"))
-    form = F.get(F.lit(list(values)).cast("array<string>"), F.pmod(code, F.lit(count)))
+    form = F.get(F.lit(forms).cast("array<string>"), F.pmod(code, F.lit(count)))
     return F.struct(form.alias("form"), F.floor(code / count).cast("int").alias("value"))
 
 
 def _seconds(text: Column, form: str, any_case: bool) -> Column:
     if form == STANDARD_CLOCK:
         return parse_clock(text)
+    if form == HALF_DAY_CLOCK:
+        half_day = DAY_SECONDS // 2
+        in_half = clock_seconds(F.substring_index(text, " ", 1)) % half_day
+        noon = F.when(F.substring(text, -2, 1).isin("P", "p"), half_day).otherwise(0)
+        return F.when(text.rlike(("(?i)" if any_case else "") + _HALF_DAY_SHAPE), in_half + noon)
+    if form == DATED_CLOCK:
+        is_real = text.rlike(_DATED_SHAPE) & F.isnotnull(F.substring(text, 1, 10).try_cast("date"))
+        return F.when(is_real, clock_seconds(F.substring_index(text, " ", -1)))
     return parse_clock(_shaped(text, form, any_case), form)
 
 

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from crewbook.functions.dates import ISO_DATE, US_DATE
 from crewbook.functions.text import first_token
 from crewbook.functions.time_forms import (
+    DATED_CLOCK,
+    HALF_DAY_CLOCK,
     STANDARD_CLOCK,
     clock_text,
     date_text,
     recognise_clock,
     recognise_date,
 )
-from crewbook.operators.columns import require_columns, stack, with_parsed
+from crewbook.operators.columns import compiled_apart, require_columns, stack, with_parsed
 from crewbook.sources.inputs import publish_tables
 
 CLOCKS = ("in_time", "out_time", "shift_start", "shift_end")
@@ -64,21 +66,19 @@ class TimeForms:
 
         The total is in seconds since midnight or days since 1970. Null counts as `unreadable`.
         """
-        readings = records.select(*(self._read(name).alias(name) for name in columns))
-        cells = (F.struct(F.lit(n).alias("name"), F.col(n).alias("read")) for n in columns)
         name, value = F.col("name"), F.col("read.value")
 
         def printed(number: Column) -> Column:
             return F.when(name.isin(*CLOCKS), clock_text(number)).otherwise(date_text(number))
 
         return (
-            readings.select(F.inline(F.array(*cells)))
+            stack(self._readings(records, column) for column in columns)
             .groupBy(name, F.coalesce("read.form", F.lit(UNREADABLE)).alias("source_form"))
             .agg(
-                F.count("*").alias("cell_count"),
+                F.sum("count").alias("cell_count"),
                 printed(F.min(value)).alias("smallest_value"),
                 printed(F.max(value)).alias("largest_value"),
-                F.sum(value).alias("control_total"),
+                F.sum(value * F.col("count")).alias("control_total"),
             )
             .withColumnRenamed("name", "column_name")
         )
@@ -104,6 +104,12 @@ class TimeForms:
 
         return replace(self, by_column={**self.by_column, **{n: by_support(n) for n in columns}})
 
+    def _readings(self, records: DataFrame, name: str) -> DataFrame:
+        # Cells are counted by text first, so each distinct text is read just once.
+        counted = records.groupBy(F.col(name).alias("text")).count()
+        texts = with_parsed(counted, **{name: F.col("text")})
+        return texts.select(F.lit(name).alias("name"), self._read(name).alias("read"), "count")
+
     def _weigh(self, records: DataFrame, name: str) -> DataFrame:
         # Cells are counted by text first, so each distinct text is tried in each form just once.
         forms = list(dict.fromkeys(self._forms(name)))
@@ -131,17 +137,17 @@ class TimeForms:
             return recognise_clock(text, self._forms(name), self.any_case)
         recognise = partial(recognise_date, forms=self._forms(name), any_case=self.any_case)
         if name == "applied_date":
-            word = first_token(text)
-            text = F.when(F.isnull(recognise(word)["form"]), text).otherwise(word)
+            return recognise(first_token(text), otherwise=text)
         return recognise(text)
 
     def _standard(self, name: str) -> Column:
-        return (clock_text if name in CLOCKS else date_text)(self._read(name)["value"])
+        value = self._read(name)["value"]
+        return clock_text(value) if name in CLOCKS else date_text(compiled_apart(value))
 
 
 # The forms in which time clocks and leave portals commonly export.
 COMMON_FORMS = TimeForms(
-    clocks=(STANDARD_CLOCK, "h:mm[:ss] a", "yyyy-MM-dd H:mm[:ss]"),
+    clocks=(STANDARD_CLOCK, HALF_DAY_CLOCK, DATED_CLOCK),
     dates=(ISO_DATE, "d-MMM-yyyy", "yyyy/MM/dd", US_DATE),
 )
 

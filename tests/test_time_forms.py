@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewbook.cli import main
+from crewbook.functions.dates import parse_clock
 from crewbook.functions.time_forms import clock_text, date_text, recognise_clock, recognise_date
 from crewbook.operators.columns import SchemaError
 from crewbook.plans.attendance.queries import attendance_summary
@@ -72,6 +73,25 @@ def test_the_whole_text_must_fit_a_form(strained, recognise, forms, printed, rea
     assert_rows(texts.select("text", read["form"], printed(read["value"])), wanted)
 
 
+@pytest.mark.parametrize("form", [HALVES, STAMP])
+def test_common_clocks_read_as_by_sparks_own_parser(spark, form):
+    hours = [*map(str, range(25)), "00", "07"]
+    clocks = [hour + rest for hour in hours for rest in (":00", ":59:59", ":60", ":07:60")]
+    days = ["2020-02-29", "1900-02-29", "1582-10-10", "2021-04-31", "2021-13-01", "2021-01-00"]
+    texts = [f"{clock} {half}" for clock in clocks for half in ("AM", "PM")]
+    texts += [f"{day} {clock}" for day in days for clock in clocks]
+    cells, text = small_frame(spark, "text string", list(zip(texts))), F.col("text")
+    read = cells.select(text, recognise_clock(text, [form])["value"])
+    assert_rows(read, cells.select(text, parse_clock(text, form)))
+
+
+def test_clocks_are_standardised_by_methods_that_the_jvm_compiles(spark):
+    punches = spark.range(9).selectExpr(*(f"id || '{name}' AS {name}" for name in CLOCKS))
+    standard = COMMON_FORMS.standardise(punches.localCheckpoint(), CLOCKS)
+    stages = standard._jdf.queryExecution().debug().codegenToSeq()
+    assert 0 < stages.head()._3().maxMethodCodeSize() < 8000
+
+
 def test_case_can_be_ignored_and_unreadable_text_kept(spark):
     rows = [{"in_time": "12:05 am", "out_time": "noon", "work_date": "03-JAN-2022"}]
     respelt = replace(COMMON_FORMS, any_case=True).respell(frame(spark, "attendance", rows))
