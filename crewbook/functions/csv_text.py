raw_exports_load: count fields while checking quotes

Symptom: An import read every export three times: for its layout, for records of the wrong length, and to load it.
Evidence: On 0.08 GB of tables it read 31,967,330 rows in 41 scans and 86 stages; 5.8 million of those rows were read only to count their fields.
Fix: The pass that checks quotes now also notes the fewest and most fields of a record. Misfits are searched for only if those differ from the header.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1837 -> 1886 s, shuffle 0.51 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 21.85 -> 14.86 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 176 -> 185 MB; at 6 GB of input CPU 8782 -> 8278 s, shuffle 3.05 -> 2.78 GB, spill 3.48 -> 2.96 GB, read 133.21 -> 90.54 GB, longest task 98 -> 112 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 1783 -> 1848 s, shuffle 0.50 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 21.72 -> 14.77 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 252 -> 143 MB.

@@ -35,6 +35,13 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
+def count_fields(line: Column) -> Column:
+    """How many `split_fields` a line has, without cutting them out."""
+    with_quotes = F.regexp_count(F.concat(F.lit(","), line), F.lit(_FIELD))
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), with_quotes).otherwise(commas + 1)
+
+
 def ends_inside_quotes(line: Column) -> Column:
     """Whether the last field of `line` opens a quote and doesn't close it."""
     return line.contains('"') & line.rlike(_OPEN_LINE)

@@ -15,7 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crewbook.folders import Folder
-from crewbook.functions.csv_text import ends_inside_quotes, is_well_quoted, split_fields
+from crewbook.functions.csv_text import (
+    count_fields,
+    ends_inside_quotes,
+    is_well_quoted,
+    split_fields,
+)
 from crewbook.operators.columns import SchemaError, with_parsed
 from crewbook.scratch import save_step
 
@@ -28,11 +33,15 @@ class MalformedCsvError(ValueError):
 
 @dataclass(frozen=True)
 class Records:
-    """The `rows` of the export at `path`: each one's `file`, its text `value`, and its `fields`."""
+    """The `rows` of the export at `path`: each one's `file`, its text `value`, and its `fields`.
+
+    If they are `known_to_fit`, nothing is read to look for misfits.
+    """
 
     path: str
     names: list[str]
     rows: DataFrame
+    known_to_fit: bool = False
 
     def fits(self) -> Column:
         """Whether one of the `rows` has one field per name."""
@@ -50,12 +59,14 @@ class Records:
 
     def misfits(self) -> DataFrame:
         """The records that aren't `fitting`: `file`, `record` and `field_count`."""
-        counted = self.rows.selectExpr("file", "value AS record", "size(fields) AS field_count")
+        rows = self.rows.limit(0) if self.known_to_fit else self.rows
+        counted = rows.selectExpr("file", "value AS record", "size(fields) AS field_count")
         return counted.where(F.col("field_count") != len(self.names))
 
     def refuse_misfits(self) -> None:
         """Raise a `MalformedCsvError` that names a file, unless all records fit."""
-        _refuse(self.misfits(), f"a record that doesn't have {len(self.names)} fields")
+        if not self.known_to_fit:
+            _refuse(self.misfits(), f"a record that doesn't have {len(self.names)} fields")
 
     def _as_columns(self, is_wanted: Column) -> DataFrame:
         first_places = {name: self.names.index(name) for name in self.names}
@@ -68,12 +79,17 @@ def read_fields(spark: SparkSession, path: str, names: list[str] | None = None)
     return read_records(spark, path, names).padded()
 
 
-def read_records(spark: SparkSession, path: str, names: list[str] | None = None) -> Records:
+def read_records(
+    spark: SparkSession, path: str, names: list[str] | None = None, check_widths: bool = False
+) -> Records:
     """The records of a file or folder of parts, which has a header unless `names` are given.
 
     Lines may end in LF or CRLF, mixed; line breaks inside quotes stay as they are. Blank lines and
     copies of the header are skipped. An unclosed quote or a part with another header fails the read
     and names the file.
+
+    With `check_widths`, the pass that checks the quotes also counts each record's fields. That
+    spares a caller who asks for the misfits another pass, unless there are any.
     """
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"input file is missing: {path}")
@@ -83,13 +99,15 @@ def read_records(spark: SparkSession, path: str, names: list[str] | None = None)
         F.monotonically_increasing_id().alias("line"),
         "value",
     )
-    first_lines, spans_lines = _survey(lines, has_header=names is None)
-    records = _joined_lines(lines) if spans_lines else lines
+    width = count_fields(F.col("value")) if check_widths else F.lit(None).cast("int")
+    first_lines, spans_lines, widths = _survey(lines, width, has_header=names is None)
+    records, widths = _joined_lines(lines, width) if spans_lines else (lines, widths)
     records = records.withColumn("value", _without_line_end()).where(F.trim("value") != "")
     if names is None:
         names = _column_names(first_lines)
         records = records.where(~F.col("value").isin(list(first_lines)))
-    return Records(path, names, with_parsed(records, fields=split_fields(F.col("value"))))
+    rows = with_parsed(records, fields=split_fields(F.col("value")))
+    return Records(path, names, rows, known_to_fit=widths == {len(names)})
 
 
 def _without_line_end() -> Column:
@@ -98,24 +116,37 @@ def _without_line_end() -> Column:
     return F.expr(rf"if(endswith(value, '\r'), {cut}, value)")
 
 
-def _survey(lines: DataFrame, has_header: bool) -> tuple[dict[str, str], bool]:
-    """Each distinct header with a file that has it, and whether a line leaves a quote open."""
+def _has_text() -> Column:
+    return F.trim(_without_line_end()) != ""
+
+
+def _width_range(fewest: Column | str, most: Column | str) -> list[Column]:
+    return [F.min(fewest).alias("fewest"), F.max(most).alias("most")]
+
+
+def _survey(
+    lines: DataFrame, width: Column, has_header: bool
+) -> tuple[dict[str, str], bool, set[int | None]]:
+    """Each header with a file that has it, whether a line leaves a quote open, and the extremes
+    of the lines' `width`.
+    """
     first = F.min_by("value", "line") if has_header else F.lit("")
     # Beside a collecting aggregate, Spark finds the first line by hashing instead of sorting all.
     any_opens = F.array_max(F.collect_set("opens")).alias("opens")
-    opens = F.bool_or("opens").alias("opens")
+    opens, width_range = F.bool_or("opens").alias("opens"), _width_range("fewest", "most")
     layouts = (
-        lines.where(F.trim(_without_line_end()) != "")
-        .withColumn("opens", ends_inside_quotes(F.col("value")))
+        lines.where(_has_text())
+        .withColumns({"opens": ends_inside_quotes(F.col("value")), "width": width})
         .groupBy(*_SPLIT)
-        .agg(first.alias("value"), any_opens)
+        .agg(first.alias("value"), any_opens, *_width_range("width", "width"))
         .groupBy("file")
-        .agg(F.min_by(_without_line_end(), "block").alias("header"), opens)
+        .agg(F.min_by(_without_line_end(), "block").alias("header"), opens, *width_range)
         .groupBy("header")
-        .agg(F.min("file").alias("file"), opens)
+        .agg(F.min("file").alias("file"), opens, *width_range)
         .collect()
     )
-    return {row.header: row.file for row in layouts}, any(row.opens for row in layouts)
+    widths = {extreme for row in layouts for extreme in (row.fewest, row.most)}
+    return {row.header: row.file for row in layouts}, any(row.opens for row in layouts), widths
 
 
 def _column_names(first_lines: dict[str, str]) -> list[str]:
@@ -126,8 +157,8 @@ def _column_names(first_lines: dict[str, str]) -> list[str]:
     return list(next(iter(layouts), ()))
 
 
-def _joined_lines(lines: DataFrame) -> DataFrame:
-    """The lines of each record joined into one `value`, with its `file`."""
+def _joined_lines(lines: DataFrame, width: Column) -> tuple[DataFrame, set[int | None]]:
+    """Each record's `file` and its lines joined into one `value`, and the extremes of `width`."""
     fragments = save_step(_fragments(lines))
     in_file = Window.partitionBy("file").orderBy("block", "record")
     stitched = (
@@ -141,8 +172,16 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     _refuse(fragments.groupBy("file").agg(last_open).where("is_open"))
     whole = fragments.where("has_start AND NOT is_open")
     records = whole.select("file", "value").union(stitched.select("file", "value"))
-    _refuse(records.where(F.col("value").contains("\n") & ~is_well_quoted(_without_line_end())))
-    return records
+    is_broken = F.col("value").contains("\n") & ~is_well_quoted(_without_line_end())
+    broken_file, *widths = (
+        records.where(_has_text())
+        .select(F.when(is_broken, F.col("file")).alias("broken_file"), width.alias("width"))
+        .agg(F.min("broken_file"), *_width_range("width", "width"))
+        .first()
+    )
+    if broken_file:
+        raise MalformedCsvError(f"{broken_file} has a quote that is not closed")
+    return records, set(widths)
 
 
 def _fragments(lines: DataFrame) -> DataFrame:

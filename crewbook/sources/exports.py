@@ -61,7 +61,7 @@ def import_exports(
     """
     if most_lost is not None and not 0 <= most_lost <= 1:
         raise ValueError(f"most_lost must be a share from 0 to 1, not {most_lost}")
-    exports = _open_all(spark, input_dir)
+    exports = _open_all(spark, input_dir, check_widths=True)
     fitting = {name: typed_columns(records, name) for name, records in exports.items()}
     if not quarantine:
         side_by_side(spark, *(records.refuse_misfits for records in exports.values()))
@@ -130,14 +130,16 @@ def _refuse_losses(row_changes: DataFrame, most_lost: float) -> None:
         raise LossyImportError("; ".join(losses))
 
 
-def _open_all(spark: SparkSession, input_dir: str) -> dict[str, Records]:
-    opened = side_by_side(spark, *(partial(_open, spark, input_dir, name) for name in EXPORTS))
-    return dict(zip(EXPORTS, opened))
+def _open_all(
+    spark: SparkSession, input_dir: str, check_widths: bool = False
+) -> dict[str, Records]:
+    reads = (partial(_open, spark, input_dir, name, check_widths) for name in EXPORTS)
+    return dict(zip(EXPORTS, side_by_side(spark, *reads)))
 
 
-def _open(spark: SparkSession, input_dir: str, table: str) -> Records:
+def _open(spark: SparkSession, input_dir: str, table: str, check_widths: bool) -> Records:
     names = None if table in EXPORT_HEADERS else SCHEMAS[table].names
-    return read_records(spark, f"{input_dir}/{table}.csv", names)
+    return read_records(spark, f"{input_dir}/{table}.csv", names, check_widths)
 
 
 def _payroll(payslips: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from crewbook.plans.leave.records import load_leave_export
 from crewbook.plans.profile.export import export_profile
 from crewbook.plans.profile.queries import employee_profile_table
 from crewbook.sources.csv_files import csv_sink, read_export, read_published_csv
-from crewbook.sources.csv_records import MalformedCsvError, read_fields
+from crewbook.sources.csv_records import MalformedCsvError, read_fields, read_records
 from crewbook.sources.inputs import read_table
 from crewbook.sources.schemas import SCHEMAS
 from tests.compare import assert_rows
@@ -189,6 +189,17 @@ def test_a_short_record_ends_in_nulls_and_a_long_one_is_reported(spark, tmp_path
         read_fields(spark, str(tmp_path)).select("a").collect()
 
 
+@pytest.mark.parametrize("note", ["plain", '"a,""b"""', '"two,\nlines"'])
+@pytest.mark.parametrize("misfit", [None, "1", '"1,2"', "1,2,", '5",",",x'])
+def test_widths_are_checked_along_with_the_quotes(spark, tmp_path, note, misfit):
+    lines = ["a,b", f"1,{note}\r", "", "  \r", ",", ",", '5" pipe,6"', "a,b", misfit or ""]
+    (tmp_path / "file.csv").write_bytes("\n".join(lines).encode())
+    records = read_records(spark, str(tmp_path), check_widths=True)
+    assert records.known_to_fit == (misfit is None)
+    assert [row.record for row in records.misfits().collect()] == ([misfit] if misfit else [])
+    assert records.fitting().count() == 4
+
+
 def test_exports_with_other_time_forms_become_tables_for_all_jobs(spark, exports, tmp_path):
     def respell(table, spellings):
         text = (exports / table).read_text()

@@ -30,6 +30,7 @@ from crewbook.sources.inputs import publish_tables, read_table, read_tables, tab
 from crewbook.sources.schemas import SCHEMAS
 from crewbook.sources.store import Table
 from tests.compare import assert_rows
+from tests.costs import task_costs
 from tests.rows import frame, moment, write_file
 from tests.stops import Stopped, stop_at_commit
 
@@ -98,6 +99,19 @@ def test_a_malformed_file_is_named_and_nothing_written(spark, exports, table, ad
     assert not (exports / "out").exists()
 
 
+@pytest.mark.parametrize("quarantine", [False, True])
+def test_a_sound_export_is_read_once_to_check_it_and_once_to_load_it(spark, tmp_path, quarantine):
+    records = [{"attendance_id": n // 2, "project_code": [None, "a,b"][n % 2]} for n in range(2000)]
+    for table in EXPORTS:
+        rows = records if table == "attendance" else []
+        write_csv(tmp_path / f"{table}.csv", SCHEMAS[table].names, rows)
+    with task_costs(spark) as costs:
+        import_exports(spark, str(tmp_path), str(tmp_path / "out"), quarantine=quarantine)
+    assert costs["read"] < 2.1 * len(records)
+    stored = read_table(spark, str(tmp_path / "out"), "attendance")
+    assert_rows(stored.select(*records[0]), [tuple(row.values()) for row in records])
+
+
 def test_a_missing_file_or_column_is_named_and_nothing_written(spark, messy, exports):
     with pytest.raises(FileNotFoundError, match="employees.csv"):
         import_exports(spark, str(exports.parent), str(exports / "out"))
