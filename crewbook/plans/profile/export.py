@@ -58,8 +58,6 @@ def export_profile(
     holidays = holiday_scan(spark, f"{input_dir}/holidays.csv")
     log.info("inputs checked; the calendar has %d holidays", holiday_calendar(holidays).count())
 
-    # Imputation reads the master several times, so it is parsed once.
-    employees = save_step(employees)
     people, *summaries, leave_counts = side_by_side(
         spark,
         partial(_run_stage, "employee", partial(clean_employees, keep=keep), employees),

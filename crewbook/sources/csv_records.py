@@ -3,15 +3,17 @@
 Spark's own reader takes each file in one task if fields may span lines, guesses one line end per
 file, and lets an unclosed quote swallow the rest. Here files are read as lines. Whether a line
 starts inside quotes follows from the lines before it in its split, and from a summary of each
-earlier split. An export in which no line leaves a quote open needs no shuffle.
+earlier split. One pass makes those summaries and finds the headers, and a second reads the records.
+An export in which no line leaves a quote open needs no shuffle.
 """
 
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crewbook.folders import Folder
@@ -74,6 +76,19 @@ class Records:
         return self.rows.where(is_wanted).select(*columns)
 
 
+@dataclass(frozen=True)
+class _Survey:
+    """Each header with a file that has it, and whether a line leaves a quote open.
+
+    `open_splits` start inside quotes, and `widths` are the extremes of the lines' field counts.
+    """
+
+    first_lines: dict[str, str]
+    spans_lines: bool
+    open_splits: list[str]
+    widths: set[int | None]
+
+
 def read_fields(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
     """Every field of `read_records` as written, with short records padded."""
     return read_records(spark, path, names).padded()
@@ -100,14 +115,16 @@ def read_records(
         "value",
     )
     width = count_fields(F.col("value")) if check_widths else F.lit(None).cast("int")
-    first_lines, spans_lines, widths = _survey(lines, width, has_header=names is None)
-    records, widths = _joined_lines(lines, width) if spans_lines else (lines, widths)
+    survey = _survey(lines, width, has_header=names is None)
+    records, widths = lines, survey.widths
+    if survey.spans_lines:
+        records, widths = _joined_lines(lines, width, survey.open_splits)
     records = records.withColumn("value", _without_line_end()).where(F.trim("value") != "")
     if names is None:
-        names = _column_names(first_lines)
-        records = records.where(~F.col("value").isin(list(first_lines)))
+        names = _column_names(survey.first_lines)
+        records = records.where(~F.col("value").isin(list(survey.first_lines)))
     rows = with_parsed(records, fields=split_fields(F.col("value")))
-    return Records(path, names, rows, known_to_fit=widths == {len(names)})
+    return Records(path, names, rows, known_to_fit=widths - {None} == {len(names)})
 
 
 def _without_line_end() -> Column:
@@ -124,29 +141,67 @@ def _width_range(fewest: Column | str, most: Column | str) -> list[Column]:
     return [F.min(fewest).alias("fewest"), F.max(most).alias("most")]
 
 
-def _survey(
-    lines: DataFrame, width: Column, has_header: bool
-) -> tuple[dict[str, str], bool, set[int | None]]:
-    """Each header with a file that has it, whether a line leaves a quote open, and the extremes
-    of the lines' `width`.
-    """
-    first = F.min_by("value", "line") if has_header else F.lit("")
-    # Beside a collecting aggregate, Spark finds the first line by hashing instead of sorting all.
-    any_opens = F.array_max(F.collect_set("opens")).alias("opens")
-    opens, width_range = F.bool_or("opens").alias("opens"), _width_range("fewest", "most")
+def _split_name() -> Column:
+    return F.concat_ws(" ", *_SPLIT)
+
+
+def _survey(lines: DataFrame, width: Column, has_header: bool) -> _Survey:
+    """What one pass over the lines tells of their headers, quotes and `width`."""
+    in_file = Window.partitionBy("file").orderBy("block")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = _compose(_splits(lines, width, has_header), in_file).withColumn(
+        "is_open", F.coalesce("resets", "flips") == 1
+    )
+    in_context = {
+        "header": F.first(_without_line_end(), ignorenulls=True).over(whole_file),
+        "starts_open": F.lag("is_open").over(in_file),
+        "is_last": F.isnull(F.lead("block").over(in_file)),
+    }
     layouts = (
-        lines.where(_has_text())
-        .withColumns({"opens": ends_inside_quotes(F.col("value")), "width": width})
-        .groupBy(*_SPLIT)
-        .agg(first.alias("value"), any_opens, *_width_range("width", "width"))
-        .groupBy("file")
-        .agg(F.min_by(_without_line_end(), "block").alias("header"), opens, *width_range)
+        placed.withColumns(in_context)
+        .where("header IS NOT NULL")
         .groupBy("header")
-        .agg(F.min("file").alias("file"), opens, *width_range)
+        .agg(
+            F.min("file").alias("file"),
+            F.bool_or("opens").alias("opens"),
+            F.collect_list(F.when(F.col("starts_open"), _split_name())).alias("open_splits"),
+            F.expr("min(file) FILTER (WHERE is_last AND is_open) AS unclosed_file"),
+            *_width_range("fewest", "most"),
+        )
         .collect()
     )
-    widths = {extreme for row in layouts for extreme in (row.fewest, row.most)}
-    return {row.header: row.file for row in layouts}, any(row.opens for row in layouts), widths
+    # A quote that never closes is reported before the rest of its file is gathered in one row.
+    _refuse_quotes(row.unclosed_file for row in layouts)
+    return _Survey(
+        first_lines={row.header: row.file for row in layouts},
+        spans_lines=any(row.opens for row in layouts),
+        open_splits=[name for row in layouts for name in row.open_splits],
+        widths={extreme for row in layouts for extreme in (row.fewest, row.most)},
+    )
+
+
+def _splits(lines: DataFrame, width: Column, has_header: bool) -> DataFrame:
+    """Per split: its first `value`, its widths, and what its lines do to the quote state."""
+    line = F.col("line")
+    marked = _with_effects(lines).withColumns(
+        {
+            "text_line": F.when(_has_text(), line),
+            "reset_line": F.when(F.isnotnull("resets"), line),
+            "flip_line": F.when(F.col("flips") == 1, line),
+            "width": F.when(_has_text(), width),
+        }
+    )
+    splits = marked.groupBy(*_SPLIT).agg(
+        (F.min_by("value", "text_line") if has_header else F.lit("")).alias("value"),
+        (F.max("outside") == 1).alias("opens"),
+        F.max_by("resets", "reset_line").alias("resets"),
+        F.max("reset_line").alias("last_reset"),
+        F.collect_list("flip_line").alias("flip_lines"),
+        *_width_range("width", "width"),
+    )
+    # Only the flips after the last reset count.
+    flips = F.expr("size(filter(flip_lines, at -> last_reset IS NULL OR at > last_reset)) % 2")
+    return splits.withColumns({"flips": flips, "resets": F.col("resets").bitwiseXOR(flips)})
 
 
 def _column_names(first_lines: dict[str, str]) -> list[str]:
@@ -157,52 +212,43 @@ def _column_names(first_lines: dict[str, str]) -> list[str]:
     return list(next(iter(layouts), ()))
 
 
-def _joined_lines(lines: DataFrame, width: Column) -> tuple[DataFrame, set[int | None]]:
+def _joined_lines(
+    lines: DataFrame, width: Column, open_splits: list[str]
+) -> tuple[DataFrame, set[int | None]]:
     """Each record's `file` and its lines joined into one `value`, and the extremes of `width`."""
-    fragments = save_step(_fragments(lines))
-    in_file = Window.partitionBy("file").orderBy("block", "record")
-    stitched = (
-        fragments.where("NOT has_start OR is_open")
-        .withColumn("number", F.count_if("has_start").over(in_file))
-        .groupBy("file", "number")
-        .agg(*_joined("block"))
-    )
-    # A quote that never closes is reported before the rest of its file is gathered in one row.
-    last_open = F.max_by("is_open", F.struct("block", "record")).alias("is_open")
-    _refuse(fragments.groupBy("file").agg(last_open).where("is_open"))
-    whole = fragments.where("has_start AND NOT is_open")
-    records = whole.select("file", "value").union(stitched.select("file", "value"))
-    is_broken = F.col("value").contains("\n") & ~is_well_quoted(_without_line_end())
-    broken_file, *widths = (
-        records.where(_has_text())
-        .select(F.when(is_broken, F.col("file")).alias("broken_file"), width.alias("width"))
-        .agg(F.min("broken_file"), *_width_range("width", "width"))
-        .first()
-    )
-    if broken_file:
-        raise MalformedCsvError(f"{broken_file} has a quote that is not closed")
-    return records, set(widths)
-
-
-def _fragments(lines: DataFrame) -> DataFrame:
+    is_whole, on_saving = F.expr("has_start AND NOT is_open"), Observation()
+    checked = _fragments(lines, open_splits).observe(on_saving, *_checks(width, is_whole))
+    fragments = save_step(checked)
+    records, found = fragments.where(is_whole).select("file", "value"), [on_saving.get]
+    if open_splits:
+        in_file = Window.partitionBy("file").orderBy("block", "record")
+        stitched = (
+            fragments.where(~is_whole)
+            .withColumn("number", F.count_if("has_start").over(in_file))
+            .groupBy("file", "number")
+            .agg(*_joined("block"))
+        )
+        found.append(stitched.agg(*_checks(width, F.lit(True))).first().asDict())
+        records = records.union(stitched.select("file", "value"))
+    _refuse_quotes(part["broken_file"] for part in found)
+    return records, {part[extreme] for part in found for extreme in ("fewest", "most")}
+
+
+def _checks(width: Column, is_record: Column) -> list[Column]:
+    """Aggregates over joined records: a `broken_file` with a stray quote, and the widths."""
+    is_broken = is_record & F.col("value").contains("\n") & ~is_well_quoted(_without_line_end())
+    width = F.when(is_record & _has_text(), width)
+    broken_file = F.min(F.when(is_broken, F.col("file"))).alias("broken_file")
+    return [broken_file, *_width_range(width, width)]
+
+
+def _fragments(lines: DataFrame, open_splits: list[str]) -> DataFrame:
     """The part of each `record` in each split: whether it `has_start`, and `is_open` at its end."""
-    from_outside = ends_inside_quotes(F.col("value")).cast("int")
-    from_inside = ends_inside_quotes(F.concat(F.lit('"'), "value")).cast("int")
-    effects = with_parsed(lines, outside=from_outside, inside=from_inside).selectExpr(
-        "*", "if(outside = inside, outside, NULL) AS resets", "int(outside > inside) AS flips"
-    )
     in_split = Window.partitionBy(*_SPLIT).orderBy("line")
-    so_far = _compose(effects, in_split)
-    splits = so_far.groupBy(*_SPLIT).agg(
-        *(F.max_by(name, "line").alias(name) for name in ("resets", "flips"))
-    )
-    in_file = Window.partitionBy("file").orderBy("block")
-    entry = F.lag(F.coalesce("resets", "flips"), default=0).over(in_file).alias("entry")
-    # One row per split.
-    entries = F.broadcast(_compose(splits, in_file).select(*_SPLIT, entry))
     starts_record = ~F.coalesce(F.lag("is_open").over(in_split), F.col("entry") == 1)
     return (
-        so_far.join(entries, _SPLIT)
+        _compose(_with_effects(lines), in_split)
+        .withColumn("entry", _split_name().isin(open_splits).cast("int"))
         .withColumn("is_open", F.expr("coalesce(resets, flips ^ entry) = 1"))
         .withColumn("is_start", starts_record)
         .withColumn("record", F.count_if("is_start").over(in_split))
@@ -211,6 +257,16 @@ def _fragments(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_effects(lines: DataFrame) -> DataFrame:
+    """Add whether each line `resets` the quote state or `flips` it, as `_compose` takes them."""
+    value = F.col("value")
+    from_outside = ends_inside_quotes(value).cast("int")
+    from_inside = ~value.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), value))
+    return with_parsed(lines, outside=from_outside, inside=from_inside.cast("int")).selectExpr(
+        "*", "if(outside = inside, outside, NULL) AS resets", "int(outside > inside) AS flips"
+    )
+
+
 def _compose(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """From what each step does to the quote state, what all steps up to it do together.
 
@@ -226,6 +282,11 @@ def _joined(order: str) -> list[Column]:
     return [F.array_join(values, "\n").alias("value"), F.max_by("is_open", order).alias("is_open")]
 
 
-def _refuse(malformed: DataFrame, fault: str = "a quote that is not closed") -> None:
+def _refuse(malformed: DataFrame, fault: str) -> None:
     if file := malformed.agg(F.min("file")).first()[0]:
         raise MalformedCsvError(f"{file} has {fault}")
+
+
+def _refuse_quotes(files: Iterable[str | None]) -> None:
+    if file := min(filter(None, files), default=None):
+        raise MalformedCsvError(f"{file} has a quote that is not closed")

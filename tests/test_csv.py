@@ -20,6 +20,7 @@ from crewbook.sources.csv_records import MalformedCsvError, read_fields, read_re
 from crewbook.sources.inputs import read_table
 from crewbook.sources.schemas import SCHEMAS
 from tests.compare import assert_rows
+from tests.costs import task_costs
 from tests.messy import REMARKS
 from tests.rows import small_frame
 
@@ -181,6 +182,33 @@ def test_an_unclosed_quote_is_reported(small_splits, tmp_path, later_line):
         read_fields(small_splits, str(tmp_path))
 
 
+def test_line_breaks_cost_one_more_read_of_the_records(spark, tmp_path):
+    rows = [(str(n // 2), "two\nlines" if n % 100 == 0 else "") for n in range(1000)]
+    (tmp_path / "file.csv").write_text("\n".join(["a,b", *(f'{a},"{b}"' for a, b in rows)]))
+    with task_costs(spark) as costs:
+        found = read_fields(spark, str(tmp_path)).collect()
+    assert costs["read"] < 3.1 * len(rows)
+    assert_rows([tuple(row) for row in found], rows)
+
+
+def test_splits_of_blank_lines_keep_the_header_and_an_open_quote(small_splits, tmp_path):
+    gap = "\n" * 2000
+    (tmp_path / "file.csv").write_text(f'{gap}a,b\n1,"x{gap}y"\n,\n,\n{gap}')
+    (tmp_path / "blank.csv").write_text(gap)
+    (tmp_path / "empty.csv").write_text("")
+    records = read_records(small_splits, str(tmp_path), check_widths=True)
+    assert records.names == ["a", "b"] and records.known_to_fit
+    assert_rows(records.fitting(), [("1", f"x{gap}y"), ("", ""), ("", "")])
+
+
+@pytest.mark.parametrize("lines_between", [0, 200])
+def test_a_quote_that_a_later_record_closes_is_reported(small_splits, tmp_path, lines_between):
+    lines = ["a,b", '1,"oops', *["2,plain"] * lines_between, '3,"quoted"']
+    (tmp_path / "broken.csv").write_text("\n".join(lines))
+    with pytest.raises(MalformedCsvError, match="broken.csv has a quote that is not closed"):
+        read_fields(small_splits, str(tmp_path))
+
+
 def test_a_short_record_ends_in_nulls_and_a_long_one_is_reported(spark, tmp_path):
     (tmp_path / "short.csv").write_text("a,b\n1\n")
     assert_rows(read_fields(spark, str(tmp_path)), [("1", None)])
