stream_attendance_landing: hold fewer rows in each task

Symptom: A task's memory grew with its share of a batch, so large batches spill.
Evidence: On 0.07 GB each write task sorted all its records by partition (104 MB), and matching stored ids on a struct key took 218 MB in a task and a 187 MB broadcast.
Fix: New records stream into one open file per partition, without the sort. Ids are joined as plain numbers unless the batch has a null one.
Effect: at 1 GB of input CPU 1658 -> 1562 s, shuffle 1.43 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 8.88 -> 8.88 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 892 -> 369 MB; at 6 GB of input CPU 8099 -> 7797 s, shuffle 11.47 -> 10.84 GB, spill 9.35 -> 0.00 GB, read 56.66 -> 56.63 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 945 -> 709 MB; with hot keys, at 1 GB of input CPU 1653 -> 1427 s, shuffle 1.44 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 8.85 -> 8.85 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 892 -> 369 MB.

@@ -96,12 +96,14 @@ def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
     """
     names = key_list(keys)
     edges = (F.array(F.min(name), F.max(name)) for name in names)
-    count, *ranges = batch.agg(F.count("*"), *edges).first()
+    count, filled, *ranges = batch.agg(F.count("*"), F.count(names[0]), *edges).first()
     for name, (low, high) in zip(names, ranges):
         stored = stored.where(F.col(name).between(low, high) | F.isnull(name))
-    wanted = batch.select(F.struct(*names).alias("_key")).distinct()
+    # A struct lets null match null, but takes far more memory to hash or sort than a plain key.
+    key = F.col(names[0]) if len(names) == 1 and filled == count else F.struct(*names)
+    wanted = batch.select(key.alias("_key")).distinct()
     wanted = F.broadcast(wanted) if count <= BROADCAST_KEYS else wanted
-    keyed = stored.withColumn("_key", F.struct(*names))
+    keyed = stored.withColumn("_key", key)
     return join_lookup(keyed, wanted, "_key", "left_semi").drop("_key")
 
 

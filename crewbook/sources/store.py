@@ -8,7 +8,8 @@ a job cannot merge into the table that it reads. Here every write goes to a new
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ _WRITE = "write"
 _DERIVED_PARTITION = "part"
 # Each task may write a file to this many partitions; for more, rows are first brought together.
 _FEW_PARTITIONS = 16
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class RowCountError(RuntimeError):
@@ -151,7 +153,7 @@ class Table:
         """Add the distinct `rows` that aren't stored yet. They are read several times.
 
         A row whose `key` occurs neither in another of them nor in the stored `partitions` is new
-        for certain, so only the others are shuffled and compared.
+        for certain, so only the others are shuffled and compared. The rest stream into their files.
         """
         keys = rows.select(key)
         if self.exists():
@@ -164,7 +166,8 @@ class Table:
                 new = doubtful.subtract(sharing_keys(rivals, doubtful, key))
             if not _are_few(partitions):
                 lone, new = self.arranged(lone), self._gathered(new)
-            self.append(lone.union(new), partitions, batch, is_arranged=True)
+            with _unsorted_writes(rows.sparkSession):
+                self.append(lone.union(new), partitions, batch, is_arranged=True)
 
     def compact(self, combine: Combine = unchanged, max_folders: int = 50) -> None:
         """Rewrite the partitions that appends have spread over more than `max_folders` folders.
@@ -222,6 +225,20 @@ class Table:
         self._data.discard_all_but({folder.partition("/")[0] for folder in folders + base.folders})
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let each task keep a file open per partition, instead of sorting all its rows by partition.
+
+    Spark still sorts what is left in a task that meets more than `_FEW_PARTITIONS`.
+    """
+    before = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, _FEW_PARTITIONS + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+
+
 def _are_few(partitions: Partitions) -> bool:
     return partitions is not None and len(partitions) <= _FEW_PARTITIONS
 

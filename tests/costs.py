@@ -11,7 +11,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def task_costs(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the counter holds the rows that were `read` and `shuffled` within it."""
+    """After the block, the counter holds the rows that were `read` and `shuffled` within it.
+
+    It also has the bytes that tasks `spilled` to disk.
+    """
     context, costs = spark.sparkContext._jsc.sc(), Counter()
 
     def newest_first():
@@ -27,3 +30,4 @@ def task_costs(spark: SparkSession) -> Iterator[Counter]:
         if stage.stageId() <= earlier:
             break
         costs.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        costs.update(spilled=stage.diskBytesSpilled())

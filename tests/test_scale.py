@@ -73,6 +73,15 @@ def test_stored_rows_are_cut_to_the_keys_of_a_batch_before_any_shuffle(strained)
     assert {row.id for row in related.collect()} == {None, 70, 90}
 
 
+@pytest.mark.parametrize("wanted", [[], [7, 7, 9], [7, None], [None]])
+def test_a_batch_without_null_keys_is_joined_on_plain_numbers(strained, wanted):
+    stored = save_step(strained.range(40).selectExpr("nullif(id div 2, 0) AS id"))
+    batch = strained.range(1).select(F.explode(F.lit(wanted).cast("array<bigint>")).alias("id"))
+    related = sharing_keys(stored, batch, "id")
+    assert ("struct<id:bigint>, " in final_plan(related)) == (None in wanted)
+    assert_rows(related, [(key,) for key in set(wanted)] * 2)
+
+
 def test_the_product_of_one_key_is_made_by_all_tasks(strained):
     left = strained.range(203).selectExpr("if(id < 200, 0, nullif(id, 202)) AS k", "id AS a")
     right = strained.range(100, 202).selectExpr("if(id < 200, 0, nullif(id, 201)) AS k", "id AS b")

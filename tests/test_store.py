@@ -91,6 +91,24 @@ def test_rows_with_a_lone_key_are_appended_without_a_shuffle(spark, tmp_path):
     assert_rows(table.read(), batch)
 
 
+@pytest.mark.parametrize(("parts", "spills"), [(16, False), (17, True)])
+def test_a_task_holds_no_rows_while_it_writes_to_few_partitions(spark, tmp_path, parts, spills):
+    # The second task has one partition, which keeps the rows from being brought together.
+    table = Table(spark, str(tmp_path), F.expr(f"if(id < 3000, id % {parts}, 0)"))
+    batch = spark.range(6000, numPartitions=2)
+    settings = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    # Any sort of more rows than this spills.
+    settings.set("spark.shuffle.spill.numElementsForceSpillThreshold", "1000")
+    try:
+        with task_costs(spark) as costs:
+            table.append_new(batch, "id", set(map(str, range(parts))))
+    finally:
+        settings.remove("spark.shuffle.spill.numElementsForceSpillThreshold")
+    assert (costs["spilled"] > 0) == spills
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert_rows(table.read(), batch)
+
+
 def test_a_crowded_sieve_loses_and_repeats_no_row(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sieve, "SIEVE_WORDS", 1)
     table = Table(spark, str(tmp_path), partition_by="month")
